@@ -36,21 +36,31 @@ def first_contained(text: Column | str, phrases: Sequence[str]) -> Column:
     return F.coalesce(*matches, F.lit(None).cast("string"))
 
 
-def fill_in_turn(template: str, values: Mapping[str, Column]) -> Column:
-    """Replace each `{name}` literally, one name after another, so later names see inserted text."""
-    text = F.lit(template)
-    for name, value in values.items():
-        text = F.replace(text, F.lit(f"{{{name}}}"), or_default(value, ""))
-    return text
+def _by_mark(values: Mapping[str, Column]) -> dict[str, Column]:
+    return {f"{{{name}}}": or_default(value, "") for name, value in values.items()}
 
 
 def fill_at_once(template: str, values: Mapping[str, Column]) -> Column:
     """Replace every `{name}` in a single pass, so inserted text stays as it is."""
-    marks = {f"{{{name}}}": or_default(value, "") for name, value in values.items()}
+    marks = _by_mark(values)
     pieces = re.split(r"(\{[^{}]*\})", template)
     return F.concat(*(marks[piece] if piece in marks else F.lit(piece) for piece in pieces))
 
 
+def fill_in_turn(template: str, values: Mapping[str, Column]) -> Column:
+    """Replace each `{name}` literally, one name after another, so later names see inserted text.
+
+    That differs from a single pass only where the single pass leaves a mark behind. Only those rare rows pay for
+    one pass per name.
+    """
+    marks, in_turn = _by_mark(values), F.lit(template)
+    for mark, value in marks.items():
+        in_turn = F.replace(in_turn, F.lit(mark), value)
+    at_once = fill_at_once(template, values)
+    any_mark = rf"\{{(?:{'|'.join(map(re.escape, values))})\}}"
+    return F.when(at_once.rlike(any_mark), in_turn).otherwise(at_once)
+
+
 def fixed_decimals(number: Column, places: int) -> Column:
     """A double as text with exactly `places` decimals; only exact halves go to the even digit."""
     return F.call_function("format_number", number.cast("double"), F.lit("0." + "0" * places))

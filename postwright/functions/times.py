@@ -10,7 +10,8 @@ from postwright.functions.numbers import floor_div
 
 # Lengths of time in microseconds, the resolution of a timestamp.
 SECOND = 1_000_000
-HOUR = 3600 * SECOND
+MINUTE = 60 * SECOND
+HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # The zone in which runs are scheduled and audit logs are stamped.
@@ -90,7 +91,8 @@ class DailySlot:
 
     @property
     def clock(self) -> int:
-        return (self.at.hour * 3600 + self.at.minute * 60 + self.at.second) * SECOND
+        """The slot's time of day in microseconds."""
+        return self.at.hour * HOUR + self.at.minute * MINUTE + self.at.second * SECOND
 
     def on(self, day: Column) -> Column:
         """The instant of the slot on a local date."""

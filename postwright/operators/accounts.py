@@ -51,13 +51,18 @@ def account_settings(accounts: DataFrame, settings: MailSettings = DEFAULT_SETTI
 
 def setting_by_address(accounts: DataFrame, setting: str) -> DataFrame:
     """One stored setting per address. Where an address is listed twice, the first entry counts."""
-    return accounts.groupBy("sender_email").agg(F.min_by(setting, "pos").alias(setting))
+    addressed = accounts.where(F.col("sender_email").isNotNull())
+    return addressed.groupBy("sender_email").agg(F.min_by(setting, "pos").alias(setting))
 
 
 def _release_time(hit: str) -> Column:
     return shifted(hit, REST_HOURS * HOUR)
 
 
+def with_release_time(hits: DataFrame, hit: str = "exhausted_at") -> DataFrame:
+    return hits.withColumn("blocked_until", _release_time(hit))
+
+
 def quota_hits(exhausted: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The saved quota errors together with those in a batch of outcomes."""
     fresh = outcomes.where("exhausted").select("sender_email", F.col("ts").alias("exhausted_at"))
@@ -65,10 +70,9 @@ def quota_hits(exhausted: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def resting_senders(hits: DataFrame, as_of: datetime) -> DataFrame:
-    """The senders whose rest after their latest quota error is not over, and when it will be."""
+    """The senders whose rest is not over, each with its latest quota error."""
     recent = hits.where(F.col("exhausted_at") > instant(as_utc(as_of) - timedelta(hours=REST_HOURS)))
-    latest = recent.groupBy("sender_email").agg(F.max("exhausted_at").alias("exhausted_at"))
-    return latest.withColumn("blocked_until", _release_time("exhausted_at"))
+    return recent.groupBy("sender_email").agg(F.max("exhausted_at").alias("exhausted_at"))
 
 
 def available_senders(accounts: DataFrame, exhausted: DataFrame, as_of: datetime) -> DataFrame:
@@ -77,6 +81,7 @@ def available_senders(accounts: DataFrame, exhausted: DataFrame, as_of: datetime
 
 
 def sends_today(send_log: DataFrame, as_of: datetime) -> DataFrame:
+    """Each sender's log records of any status on the UTC day of `as_of`."""
     today = send_log.where(on_day("date_sent", as_utc(as_of).date()))
     return today.groupBy("sender_email").agg(F.count("*").alias("sent_today"))
 
@@ -97,7 +102,7 @@ def sender_states(outcomes: DataFrame) -> DataFrame:
     latest = outcomes.groupBy("sender_email").agg(
         F.max("ts").alias("last_seen"), F.max(F.when(F.col("exhausted"), F.col("ts"))).alias("last_exhausted_at")
     )
-    return latest.withColumn("blocked_until", _release_time("last_exhausted_at"))
+    return with_release_time(latest, "last_exhausted_at")
 
 
 def flag_blocked(states: DataFrame, as_of: datetime) -> DataFrame:

@@ -30,42 +30,58 @@ def _after(text: Column | str, length: int) -> Column:
     return F.substr(text, F.lit(length + 1))
 
 
+def _stamp(zone: str) -> Column:
+    """The instant with which a line begins; null unless that is a real time followed by the separator."""
+    separated = _after("line", _TIME_LENGTH).startswith(SEPARATOR)
+    return F.when(separated, parse_time(F.left("line", F.lit(_TIME_LENGTH)), zone))
+
+
+def _rest() -> Column:
+    return _after("line", _TIME_LENGTH + len(SEPARATOR))
+
+
+def _login_result() -> Column:
+    return F.coalesce(*(F.when(F.col("rest").endswith(SEPARATOR + result), result) for result in LOGIN_RESULTS))
+
+
+def _username() -> Column:
+    return F.left("rest", F.length("rest") - F.length("result") - len(SEPARATOR))
+
+
 def parse_audit_lines(lines: DataFrame, zone: str = OFFICE_ZONE) -> DataFrame:
     """One typed record per line. A line that is not `well_formed` has nulls only."""
-    separated = _after("line", _TIME_LENGTH).startswith(SEPARATOR)
-    split = lines.withColumns(
-        {
-            "ts": F.when(separated, parse_time(F.left("line", F.lit(_TIME_LENGTH)), zone)),
-            "rest": _after("line", _TIME_LENGTH + len(SEPARATOR)),
-        }
-    )
-    rest, is_login, timed = F.col("rest"), F.col("kind") == "login", F.col("ts").isNotNull()
-    ending = F.coalesce(*(F.when(rest.endswith(SEPARATOR + result), result) for result in LOGIN_RESULTS))
-    result = F.when(is_login & timed, ending)
-    well_formed = timed & (~is_login | ending.isNotNull())
-    return split.select(
+    is_login, timed = F.col("kind") == "login", F.col("ts").isNotNull()
+    split = lines.withColumns({"ts": _stamp(zone), "rest": _rest()})
+    well_formed = timed & (~is_login | F.col("result").isNotNull())
+    return split.withColumn("result", F.when(is_login & timed, _login_result())).select(
         "log_file",
         "line_no",
         "kind",
         well_formed.alias("well_formed"),
         F.when(well_formed, F.col("ts")).alias("ts"),
-        F.when(timed & ~is_login, rest).alias("message"),
-        F.left(rest, F.length(rest) - F.length(result) - len(SEPARATOR)).alias("username"),
-        result.alias("result"),
+        F.when(timed & ~is_login, F.col("rest")).alias("message"),
+        _username().alias("username"),
+        "result",
     )
 
 
-def _records(lines: DataFrame, kind: str, zone: str) -> DataFrame:
-    return parse_audit_lines(lines.where(F.col("kind") == kind), zone).where("well_formed")
+def _timed_lines(lines: DataFrame, kind: str, zone: str) -> DataFrame:
+    """The lines of a kind that begin with a time, as that `ts` and the `rest`."""
+    split = lines.where(F.col("kind") == kind).withColumns({"ts": _stamp(zone), "rest": _rest()})
+    return split.where(F.col("ts").isNotNull())
 
 
 def run_events(lines: DataFrame, zone: str = OFFICE_ZONE) -> DataFrame:
     """The lines that tell of a run's 'start', 'end' or 'error', the last with its text."""
-    message = F.col("message")
+    message = F.col("rest")
     is_error = message.startswith(ERROR_PREFIX)
-    event = F.when(message == STARTED, "start").when(message == ENDED, "end").when(is_error, "error")
-    error = F.when(is_error, _after(message, len(ERROR_PREFIX)))
-    events = _records(lines, "run", zone).select("log_file", "line_no", "ts", event.alias("event"), error.alias("error"))
+    events = _timed_lines(lines, "run", zone).select(
+        "log_file",
+        "line_no",
+        "ts",
+        F.when(message == STARTED, "start").when(message == ENDED, "end").when(is_error, "error").alias("event"),
+        F.when(is_error, _after(message, len(ERROR_PREFIX))).alias("error"),
+    )
     return events.where(F.col("event").isNotNull())
 
 
@@ -123,9 +139,9 @@ def missed_run_slots(lines: DataFrame, slot: DailySlot, grace_seconds: int = 60)
     """For every workday that a log spans, whether its run started 'on_time', 'late' or was 'missed'."""
     delay = quotient(local_clock("ts", slot.zone) - slot.clock, SECOND)
     days = (
-        _records(lines, "run", slot.zone)
+        _timed_lines(lines, "run", slot.zone)
         .groupBy("log_file", local_day("ts", slot.zone).alias("day"))
-        .agg(F.min(F.when((F.col("message") == STARTED) & (delay >= 0), delay)).alias("delay"))
+        .agg(F.min(F.when((F.col("rest") == STARTED) & (delay >= 0), delay)).alias("delay"))
     )
     next_day_with_lines = F.lead("day").over(Window.partitionBy("log_file").orderBy("day"))
     dates = (
@@ -136,7 +152,7 @@ def missed_run_slots(lines: DataFrame, slot: DailySlot, grace_seconds: int = 60)
     )
     seconds = F.col("delay_seconds")
     verdict = F.when(seconds < grace_seconds, "on_time").when(seconds.isNotNull(), "late").otherwise("missed")
-    return dates.where(is_workday("slot_date")).select("log_file", "slot_date", "delay_seconds", verdict.alias("verdict"))
+    return dates.where(is_workday("slot_date")).select("log_file", "slot_date", seconds, verdict.alias("verdict"))
 
 
 def login_failure_streaks(lines: DataFrame, min_failures: int = 5, zone: str = OFFICE_ZONE) -> DataFrame:
@@ -145,7 +161,12 @@ def login_failure_streaks(lines: DataFrame, min_failures: int = 5, zone: str = O
     Read backwards, the failures of one streak are those that share the same next success.
     """
     user = ["log_file", "username"]
-    logins = _records(lines, "login", zone).select(*user, "line_no", "ts", (F.col("result") == "FAIL").alias("failed"))
+    logins = (
+        _timed_lines(lines, "login", zone)
+        .withColumn("result", _login_result())
+        .where(F.col("result").isNotNull())
+        .select("log_file", _username().alias("username"), "line_no", "ts", (F.col("result") == "FAIL").alias("failed"))
+    )
     success_line = F.when(~F.col("failed"), F.col("line_no"))
     streaks = (
         carry_forward(logins, user, [F.desc("line_no")], success_line, "next_success")

@@ -9,18 +9,24 @@ from postwright.functions.numbers import count_status, percent
 from postwright.functions.text import or_default
 from postwright.functions.times import instant, midnight
 from postwright.operators.ordering import number_rows
-from postwright.operators.relational import next_id
 from postwright.tables import CAMPAIGNS, SCHEDULED_CAMPAIGNS
 
 REQUEST_ORDER = ("modified_at", "path")
 DEFAULT_TEMPLATE = "default"
+RESULT_COLUMNS = ("total_sent", "total_failed", "success_rate")
 
 
-def _first_new_requests(requests: DataFrame, stored: DataFrame, *fields: str) -> DataFrame:
+def campaign_id_of(campaigns: DataFrame, name: str) -> int | None:
+    """The id of the campaign of exactly that name, if there is one."""
+    found = campaigns.where(F.col("name") == name).select("id").first()
+    return found.id if found else None
+
+
+def _first_new_requests(requests: DataFrame, stored: DataFrame, fields: list[str], first_id: int) -> DataFrame:
     """The first request of each name that is not stored, with the id that it will get."""
     first = F.min(F.struct(*REQUEST_ORDER, *fields)).alias("first")
     named = requests.where(F.col("name").isNotNull()).groupBy("name").agg(first).select("name", "first.*")
-    return number_rows(named.join(stored.select("name"), "name", "left_anti"), REQUEST_ORDER, "id", next_id(stored))
+    return number_rows(named.join(stored.select("name"), "name", "left_anti"), REQUEST_ORDER, "id", first_id)
 
 
 def started_campaigns(rows: DataFrame, as_of: datetime) -> DataFrame:
@@ -32,13 +38,12 @@ def started_campaigns(rows: DataFrame, as_of: datetime) -> DataFrame:
         "total_companies": or_default("total_companies", 0),
         "status": F.lit("active"),
     }
-    results = dict.fromkeys(["total_sent", "total_failed", "success_rate"], F.lit(0))
-    return CAMPAIGNS.project(rows.withColumns(started | results))
+    return CAMPAIGNS.project(rows.withColumns(started | dict.fromkeys(RESULT_COLUMNS, F.lit(0))))
 
 
-def new_campaigns(campaigns: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
+def new_campaigns(campaigns: DataFrame, requests: DataFrame, as_of: datetime, first_id: int) -> DataFrame:
     """An active campaign for each requested name that does not exist yet."""
-    return started_campaigns(_first_new_requests(requests, campaigns, "template", "total_companies"), as_of)
+    return started_campaigns(_first_new_requests(requests, campaigns, ["template", "total_companies"], first_id), as_of)
 
 
 def requested_ids(campaigns: DataFrame, requests: DataFrame) -> DataFrame:
@@ -56,13 +61,15 @@ def _schedule_fault() -> Column:
 
 
 def unschedulable_requests(requests: DataFrame) -> DataFrame:
+    """path and reason of the requests that cannot be scheduled."""
     return requests.select("path", _schedule_fault().alias("reason")).where(F.col("reason").isNotNull())
 
 
-def newly_scheduled(scheduled: DataFrame, requests: DataFrame) -> DataFrame:
+def newly_scheduled(scheduled: DataFrame, requests: DataFrame, first_id: int) -> DataFrame:
     """A pending schedule entry, with its whole configuration, for each requested name that has none."""
     usable = requests.where(_schedule_fault().isNull())
-    entries = _first_new_requests(usable, scheduled, "template", "scheduled_time", "config_json").withColumns(
+    firsts = _first_new_requests(usable, scheduled, ["template", "scheduled_time", "config_json"], first_id)
+    entries = firsts.withColumns(
         {
             "template_used": or_default("template", DEFAULT_TEMPLATE),
             "created_date": F.col("modified_at"),
@@ -83,7 +90,7 @@ def final_totals() -> list[Column]:
 
 def completed_campaigns(campaigns: DataFrame, totals: DataFrame, as_of: datetime) -> DataFrame:
     """The campaigns that have a row of `totals` (id and `final_totals`), closed with them."""
-    closing = campaigns.drop("total_sent", "total_failed", "success_rate").join(totals, "id")
+    closing = campaigns.drop(*RESULT_COLUMNS).join(totals, "id")
     return CAMPAIGNS.project(closing.withColumns({"end_date": instant(as_of), "status": F.lit("completed")}))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postwright.functions.addresses import is_valid_address
 from postwright.functions.text import fold, or_default, strip
 from postwright.operators.ordering import number_rows
-from postwright.operators.relational import next_id, stack
+from postwright.operators.relational import stack
 from postwright.tables import (
     COMPANIES,
     COMPANY_DEFAULTS,
@@ -57,7 +57,7 @@ def first_per_contact(cleaned: DataFrame, cells: Sequence[str]) -> DataFrame:
 
     This is an aggregate and not a window, so a much-repeated contact shrinks before the shuffle.
     """
-    first = F.min(F.struct(*SHEET_ORDER, *cells)).alias("first")
+    first = F.min_by(F.struct(*SHEET_ORDER, *cells), F.struct(*SHEET_ORDER)).alias("first")
     contacts = cleaned.groupBy(*CONTACT_KEY).agg(first, F.count("*").alias("times_seen"))
     return contacts.select(*CONTACT_KEY, "first.*", "times_seen")
 
@@ -78,11 +78,11 @@ def companies_from_sheets(raw: DataFrame) -> DataFrame:
     return _as_companies(first_per_contact(clean_contacts(raw), _optional_cells(raw)), 1)
 
 
-def new_companies(companies: DataFrame, raw: DataFrame) -> DataFrame:
-    """The rows to append for contacts that are not stored yet, numbered after the highest id."""
+def new_companies(companies: DataFrame, raw: DataFrame, first_id: int) -> DataFrame:
+    """The rows to append for contacts that are not stored yet, numbered in sheet order."""
     stored = with_contact_key(companies).select(*CONTACT_KEY).distinct()
     contacts = first_per_contact(clean_contacts(raw), _optional_cells(raw))
-    return _as_companies(contacts.join(stored, list(CONTACT_KEY), "left_anti"), next_id(companies))
+    return _as_companies(contacts.join(stored, list(CONTACT_KEY), "left_anti"), first_id)
 
 
 def reload_impact(raw: DataFrame, companies: DataFrame) -> DataFrame:

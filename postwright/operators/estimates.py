@@ -31,7 +31,7 @@ def approx_rolling_reach(ledger: DataFrame, days: int = 30) -> DataFrame:
 
     The windows run over one sketch per calendar day, however large the ledger is.
     """
-    delivered = ledger.where((F.col("status") == "sent") & F.col("sent_date").isNotNull() & F.col("hr_email").isNotNull())
+    delivered = ledger.where(F.col("status") == "sent").dropna(subset=["sent_date", "hr_email"])
     daily = delivered.groupBy(utc_day("sent_date").alias("day")).agg(
         F.count("*").alias("sends"), _sketch(fold("hr_email")).alias("sketch")
     )

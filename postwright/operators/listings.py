@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwright.functions.times import on_day
+from postwright.functions.times import midnight, on_day, utc_day
+from postwright.operators.campaigns import campaign_id_of
 from postwright.operators.ordering import first_rows, number_rows, running_totals
+from postwright.operators.relational import scalar
 from postwright.tables import CONTACT_KEY, SEND_LOG
 
 _EMAIL_COLUMNS = (*CONTACT_KEY, "sent_date", "status", "is_followup", "error_message")
@@ -38,9 +40,22 @@ def email_details(ledger: DataFrame, campaigns: DataFrame) -> DataFrame:
     return ledger.join(names, "campaign_id").select(*ledger.columns, "campaign_name")
 
 
+def _newest_days(ledger: DataFrame, campaigns: DataFrame, rows_needed: int) -> DataFrame:
+    """The ledger rows of the fewest newest days that have enough with a campaign; all rows if no days do.
+
+    This takes only counts of two columns, and spares the ledger's whole history the join with the campaigns.
+    """
+    counts = ledger.groupBy(F.col("campaign_id").alias("id"), utc_day("sent_date").alias("day")).count()
+    days = counts.join(campaigns, "id", "left_semi").groupBy("day").agg(F.sum("count").alias("rows"))
+    since = days.withColumn("rows_since", F.sum("rows").over(Window.orderBy(F.desc("day"))))
+    first_day = scalar(since.where(F.col("rows_since") >= rows_needed), F.max("day"))
+    return ledger.where(F.col("sent_date") >= midnight(first_day)) if first_day else ledger
+
+
 def latest_emails(ledger: DataFrame, campaigns: DataFrame, limit: int = 1000) -> DataFrame:
     """The newest e-mails across all campaigns."""
-    top = first_rows(email_details(ledger, campaigns), newest_first("sent_date"), limit, "place")
+    candidates = email_details(_newest_days(ledger, campaigns, limit), campaigns)
+    top = first_rows(candidates, newest_first("sent_date"), limit, "place")
     return top.select("id", F.col("place").cast("int"), *_EMAIL_COLUMNS, "campaign_name")
 
 
@@ -52,8 +67,7 @@ def latest_failures(ledger: DataFrame, campaigns: DataFrame, limit: int = 500) -
 
 def campaign_rows(ledger: DataFrame, campaigns: DataFrame, name: str) -> DataFrame:
     """The ledger rows of the named campaign. Its id is fetched first, so the filter reaches the scan."""
-    found = campaigns.where(F.col("name") == name).select("id").first()
-    return ledger.where(F.col("campaign_id") == found.id) if found else ledger.limit(0)
+    return ledger.where(F.col("campaign_id") == F.lit(campaign_id_of(campaigns, name)))
 
 
 def numbered_emails(ledger: DataFrame) -> DataFrame:

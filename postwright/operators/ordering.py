@@ -101,7 +101,7 @@ def first_rows(rows: DataFrame, order: Order, limit: int, name: str) -> DataFram
 
 
 def first_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
-    """The first `limit` rows of each key, which must not be null, numbered from 1 in column `name`."""
+    """The first `limit` rows of each key, numbered from 1 in column `name`."""
     if limit <= _PARTIAL_TOP_LIMIT:
         ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:

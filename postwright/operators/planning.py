@@ -17,6 +17,9 @@ from postwright.session import materialize
 
 DEFAULT_DAILY_LIMIT = 500
 
+# A sender is two numbers and an address, so this many make a few megabytes.
+MAX_BROADCAST_SENDERS = 100_000
+
 # A capacity plan aims at four batches of at most 50 mails, spread over a working day of eight hours.
 TARGET_BATCHES = 4
 MAX_BATCH_SIZE = 50
@@ -46,11 +49,13 @@ def daily_batch(companies: DataFrame, run_at: datetime, daily_limit: int, cursor
     A run that resumes on the same day passes over the rows up to the saved cursor, which an earlier run
     has dealt with. They still use up room. The day's first run ignores the cursor.
     """
-    attempted = companies.where(on_day("sent_timestamp", as_utc(run_at).date())).count()
-    room, candidates = daily_limit - attempted, _recipients(companies)
+    today = on_day("sent_timestamp", as_utc(run_at).date())
+    behind_cursor = F.col("sent_timestamp").isNull() & (F.col("id") <= cursor)
+    counts = F.struct(F.count_if(today), F.count_if(behind_cursor))
+    attempted, passed = scalar(companies.where(today | behind_cursor), counts)
+    room, candidates = daily_limit, _recipients(companies)
     if attempted:
-        room -= candidates.where(F.col("id") <= cursor).count()
-        candidates = candidates.where(F.col("id") > cursor)
+        room, candidates = daily_limit - attempted - passed, candidates.where(F.col("id") > cursor)
     batch = first_rows(candidates, ["id"], max(room, 0), "queue_no")
     return batch.withColumn("queue_no", F.col("queue_no") - 1)
 
@@ -65,9 +70,14 @@ def cursor_after(outcomes: DataFrame, finished: bool) -> int | None:
 
 
 def _in_rotation(rows: DataFrame, turn: Column, senders: DataFrame, how: str) -> DataFrame:
-    """Give each row sender number `turn` modulo the number of senders, counted from 0 in list order."""
-    rota = number_rows(senders.select(F.col("pos").alias("sender_pos"), "sender_email"), ["sender_pos"], "seat", 0)
-    return rows.withColumn("seat", F.try_mod(turn, F.lit(rota.count()))).join(rota, "seat", how).drop("seat")
+    """Give each row sender number `turn` modulo the number of senders, counted from 0 in list order.
+
+    Few senders are broadcast. Many are joined, and then each of them draws only a small share of the rows.
+    """
+    seats = senders.count()
+    rota = first_rows(senders.select(F.col("pos").alias("sender_pos"), "sender_email"), ["sender_pos"], seats, "seat")
+    seated = rows.withColumn("seat", F.try_mod(turn, F.lit(seats)) + 1)
+    return seated.join(F.broadcast(rota) if seats <= MAX_BROADCAST_SENDERS else rota, "seat", how).drop("seat")
 
 
 def assign_senders(queue: DataFrame, senders: DataFrame) -> DataFrame:

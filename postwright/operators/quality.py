@@ -93,4 +93,4 @@ def audit_attachments(templates: DataFrame, files: DataFrame, max_bytes: int = M
         .otherwise("ok")
     )
     size = or_default("size", 0)
-    return sizes.select("path", verdict.alias("verdict"), size.alias("size_bytes"), size_label(size).alias("size_label"))
+    return sizes.withColumns({"verdict": verdict, "size_bytes": size, "size_label": size_label(size)}).drop("size")

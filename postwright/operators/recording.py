@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postwright.functions.text import fold, or_default
 from postwright.functions.times import as_utc, instant, on_day
 from postwright.operators.ordering import Order, number_rows, running_totals
-from postwright.operators.relational import expand, lookup, next_id, stack
+from postwright.operators.relational import expand, lookup
 from postwright.tables import COMPANIES, CONTACT_KEY, LEDGER
 
 OUTCOME_ORDER = ("ts", "message_id")
@@ -63,32 +63,44 @@ def updated_companies(companies: DataFrame, results: DataFrame) -> DataFrame:
     return COMPANIES.project(companies.drop("sent_timestamp", "status", "error_message").join(taken, "id"))
 
 
-def _as_ledger_rows(sends: DataFrame) -> DataFrame:
+def attempts_as_sends(companies: DataFrame) -> DataFrame:
+    """The last attempt of each attempted company, in the ledger's terms."""
+    return companies.where(F.col("sent_timestamp").isNotNull()).select(
+        F.col("id").alias("company_id"),
+        *CONTACT_KEY,
+        F.col("sent_timestamp").alias("sent_date"),
+        "status",
+        "error_message",
+    )
+
+
+def _with_ledger_columns(sends: DataFrame) -> DataFrame:
     """A send belongs to no campaign and is no follow-up unless it says so."""
-    absent = [name for name in LEDGER.columns if name not in sends.columns]
-    return LEDGER.project(sends.withColumns({name: F.lit(False if name == "is_followup" else None) for name in absent}))
+    defaults = {name: F.lit(None).cast(kind) for name, kind in LEDGER.types.items()} | {"is_followup": F.lit(False)}
+    return sends.withColumns({name: value for name, value in defaults.items() if name not in sends.columns})
 
 
 def new_ledger_rows(sends: DataFrame, order: Order, first_id: int) -> DataFrame:
     """Sends as ledger rows to append, with consecutive ids in the given order."""
-    return _as_ledger_rows(number_rows(sends, order, "id", first_id))
-
+    return _with_ledger_columns(number_rows(sends, order, "id", first_id))
 
-def upserted_ledger_rows(ledger: DataFrame, results: DataFrame, first_id: int) -> DataFrame:
-    """Every ledger row of a company takes its result; a company without any gets its first.
 
-    `results` are `last_results` that carry the company's name and address.
-    """
+def updated_ledger_rows(ledger: DataFrame, sends: DataFrame) -> DataFrame:
+    """Every ledger row of a company that has one of the `sends`, with that send's contact, time and result."""
     kept = ledger.select("id", "campaign_id", "company_id", "template_used", "is_followup")
-    updated = LEDGER.project(lookup(kept, results.drop("first_outcome"), "company_id", "inner"))
-    newcomers = results.join(ledger.select("company_id").distinct(), "company_id", "left_anti")
-    return stack(updated, new_ledger_rows(newcomers, ["first_outcome"], first_id))
+    return LEDGER.project(kept.join(sends, "company_id"))
+
+
+def first_ledger_rows(sends: DataFrame, updated_rows: DataFrame, results: DataFrame, first_id: int) -> DataFrame:
+    """A ledger row for each of the `sends` that found none to update, in the order of their first outcomes."""
+    newcomers = sends.join(updated_rows.select("company_id").distinct(), "company_id", "left_anti")
+    in_order = newcomers.join(results.select("company_id", "first_outcome"), "company_id")
+    return new_ledger_rows(in_order, ["first_outcome"], first_id)
 
 
 def messages_as_sends(outcomes: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each recordable message of a known company once, in the ledger's terms."""
-    messages = recordable(outcomes).select("message_id", "company_id", "sender_email", *_as_send())
-    return with_contact(messages.distinct(), companies)
+    """The recordable outcomes of known companies, in the ledger's terms."""
+    return with_contact(recordable(outcomes).select("message_id", "company_id", "sender_email", *_as_send()), companies)
 
 
 def send_log_records(sends: DataFrame) -> DataFrame:
@@ -109,7 +121,7 @@ def marked_through(companies: DataFrame, target_id: int, as_of: datetime) -> Dat
     return due.withColumns({"email_sent": F.lit(1), "sent_timestamp": instant(as_of), "status": F.lit("sent")})
 
 
-def sends_by_name(names: DataFrame, companies: DataFrame, ledger: DataFrame, as_of: datetime) -> DataFrame:
+def sends_by_name(names: DataFrame, companies: DataFrame, as_of: datetime, first_id: int) -> DataFrame:
     """A new ledger row for each listed `company_name`, for the first company of exactly that name.
 
     Repeats of a name are counted, given a range of ids and expanded again, so they are never sorted.
@@ -118,8 +130,9 @@ def sends_by_name(names: DataFrame, companies: DataFrame, ledger: DataFrame, as_
     first = namesakes.agg(F.min("company_id").alias("company_id"), F.min_by("hr_email", "company_id").alias("hr_email"))
     listed = names.groupBy("company_name").count().join(first, "company_name")
     entries = expand(running_totals(listed, ["company_id"], {"listed_to": F.col("count")}), F.col("count"), "copy")
-    new_id = next_id(ledger) + F.col("listed_to") - F.col("count") + F.col("copy")
-    return _as_ledger_rows(entries.withColumns({"id": new_id, "sent_date": instant(as_of), "status": F.lit("success")}))
+    new_id = first_id + F.col("listed_to") - F.col("count") + F.col("copy")
+    sends = entries.withColumns({"id": new_id, "sent_date": instant(as_of), "status": F.lit("success")})
+    return LEDGER.project(_with_ledger_columns(sends))
 
 
 def loose_contact() -> Column:
@@ -127,22 +140,11 @@ def loose_contact() -> Column:
     return F.struct(*(fold(name).alias(name) for name in CONTACT_KEY)).alias("contact")
 
 
-def attempts_as_sends(companies: DataFrame) -> DataFrame:
-    """The last attempt of each attempted company, in the ledger's terms."""
-    return companies.where(F.col("sent_timestamp").isNotNull()).select(
-        F.col("id").alias("company_id"),
-        *CONTACT_KEY,
-        F.col("sent_timestamp").alias("sent_date"),
-        "status",
-        "error_message",
-    )
-
-
-def backfill_rows(companies: DataFrame, ledger: DataFrame) -> DataFrame:
+def backfill_rows(companies: DataFrame, ledger: DataFrame, first_id: int) -> DataFrame:
     """New ledger rows for the attempted companies whose name and address the ledger does not have."""
     candidates = attempts_as_sends(companies).select("*", loose_contact())
     lacking = lookup(candidates, ledger.select(loose_contact()).distinct(), "contact", "left_anti")
-    return new_ledger_rows(lacking.drop("contact"), ["company_id"], next_id(ledger))
+    return new_ledger_rows(lacking.drop("contact"), ["company_id"], first_id)
 
 
 def latest_ledger_rows(ledger: DataFrame, *columns: str) -> DataFrame:

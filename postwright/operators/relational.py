@@ -13,16 +13,16 @@ _EXPANSION_CHUNK = 10_000
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, of which one key may hold a large share, to an aggregate with one row per key.
+    """Join rows, of which one key may hold a large share, to an aggregate with one row per key. Null is a key too.
 
-    Adaptive execution splits a hot join partition only if both sides come straight from a shuffle and no
-    later step relies on the join's partitioning. An aggregate on the join key, before or after the join,
-    rules that out and leaves the hot key in one task. Joining on a struct of the keys gives the join a
-    partitioning of its own. Spark still broadcasts `per_key` when it measures it to be small.
+    Adaptive execution splits a hot join partition over many tasks, but only if both sides come straight from a
+    shuffle and no later step relies on the join's partitioning. An aggregate on the join key, before or after a
+    plain join, rules that out. A null-safe join has a partitioning of its own and so can always be split. Spark
+    still broadcasts `per_key` where it measures it to be small.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_key", F.struct(*keys)) for side in (rows, per_key.dropna(subset=keys)))
-    return left.join(right.drop(*keys), "_key", how).drop("_key")
+    theirs = {key: f"_their_{key}" for key in ([on] if isinstance(on, str) else on)}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return rows.join(per_key.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -40,6 +40,11 @@ def next_id(rows: DataFrame) -> int:
     return scalar(rows, or_default(F.max("id"), 0)) + 1
 
 
+def flag_ids(rows: DataFrame, listed: DataFrame, name: str) -> DataFrame:
+    """Add column `name`, which tells whether a row's id is among the `listed` rows, whose ids are unique."""
+    return rows.join(listed.select("id", F.lit(True).alias(name)), "id", "left").fillna(False, [name])
+
+
 def in_scope(rows: DataFrame, scope: str) -> DataFrame:
     return rows.select(F.lit(scope).alias("scope"), "*")
 
@@ -53,17 +58,18 @@ def totals_of(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly ahead of work that is costly for their size, which adaptive execution cannot foresee."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def expand(rows: DataFrame, copies: Column, name: str) -> DataFrame:
     """Repeat each row `copies` times, numbered from 0 in column `name`.
 
     A row with very many copies is first cut into chunks, which are spread over the cluster.
     """
     last, first = F.col("_last_copy"), F.col("_first_copy")
-    return (
-        rows.withColumn("_last_copy", copies.cast("bigint") - 1)
-        .where(last >= 0)
-        .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_EXPANSION_CHUNK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .withColumn(name, F.explode(F.sequence(first, F.least(first + _EXPANSION_CHUNK - 1, last))))
-        .drop("_first_copy", "_last_copy")
-    )
+    wanted = rows.withColumn("_last_copy", copies.cast("bigint") - 1).where(last >= 0)
+    chunks = spread(wanted.withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_EXPANSION_CHUNK)))))
+    numbers = F.sequence(first, F.least(first + _EXPANSION_CHUNK - 1, last))
+    return chunks.withColumn(name, F.explode(numbers)).drop("_first_copy", "_last_copy")

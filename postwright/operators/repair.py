@@ -36,6 +36,7 @@ STATUS_SPELLINGS = {"sent": ("sent", "success"), "failed": ("failed", "bounced")
 # The two tables are stamped one after the other, so times this close belong to the same send.
 SAME_SEND_SECONDS = 60
 
+# Ledger rows that agree in these columns record the same send.
 _SEND = ("company_id", "campaign_id", "template_used", "sent_date", "status", "is_followup")
 
 
@@ -89,10 +90,10 @@ def _examine_ledger(ledger: DataFrame, companies: DataFrame, campaigns: DataFram
         )
         .select(*LEDGER.columns, "faults")
     )
-    sends = corrected.withColumn("send", F.when(F.col("sent_date").isNotNull(), F.struct(*_SEND)))
-    repeated = sends.groupBy("send").agg(F.min("id").alias("original"), F.count("*").alias("records"))
+    dated = corrected.where(F.col("sent_date").isNotNull())
+    repeated = dated.groupBy(*_SEND).agg(F.min("id").alias("original"), F.count("*").alias("records"))
     removed_as = F.when(F.col("company_id").isNull(), "orphan").when(F.col("id") > F.col("original"), "double_record")
-    return lookup(sends, repeated.where(F.col("records") > 1), "send").select(
+    return lookup(corrected, repeated.where(F.col("records") > 1), _SEND).select(
         *corrected.columns, removed_as.alias("removed_as")
     )
 
@@ -149,7 +150,7 @@ def repair(companies: DataFrame, ledger: DataFrame, campaigns: DataFrame, as_of:
     )
     action = F.coalesce(*(F.when(F.col("fault") == fault, text) for fault, text in ACTIONS.items()))
     return Repairs(
-        ledger=stack(LEDGER.project(dated), added),
+        ledger=stack(LEDGER.project(dated), LEDGER.project(added)),
         quarantined=ledger.join(removed, "id"),
         companies=COMPANIES.project(affected.where(F.size("faults") > 0)),
         fixes=fixes.withColumn("action", action),

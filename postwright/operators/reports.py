@@ -12,7 +12,7 @@ from postwright.functions.industries import industry_group
 from postwright.functions.numbers import count_status, ledger_counts, percent, quotient
 from postwright.functions.text import or_default
 from postwright.functions.times import SECOND, instant, micros_between, midnight, on_day, utc_day
-from postwright.operators.relational import in_scope, overall, stack, totals_of
+from postwright.operators.relational import in_scope, lookup, overall, stack, totals_of
 
 
 def with_success_rate(counts: DataFrame) -> DataFrame:
@@ -72,16 +72,11 @@ def campaign_stats(ledger: DataFrame, campaigns: DataFrame) -> DataFrame:
         "total_failed": count_status("failed"),
         "total_followups": F.count_if("is_followup"),
     }
-    by_id = ledger.groupBy(F.col("campaign_id").alias("id")).agg(*(each.alias(n) for n, each in counts.items()))
-    known = F.col("campaign_name").isNotNull()
-    rows = (
-        campaigns.select("id", F.col("name").alias("campaign_name"))
-        .join(by_id, "id", "full")
-        .fillna(0, list(counts))
-        .select("campaign_name", *counts, known.cast("bigint").alias("total_campaigns"))
-    )
+    by_id = ledger.groupBy(F.col("campaign_id").alias("id")).agg(*(count.alias(name) for name, count in counts.items()))
+    named = campaigns.select("id", F.col("name").alias("campaign_name"), F.lit(1).alias("total_campaigns"))
     stats = stack(
-        in_scope(rows.where(known), "campaign"), overall(rows, "campaign_name", *totals_of(*counts, "total_campaigns"))
+        in_scope(lookup(named, by_id, "id").fillna(0, list(counts)), "campaign"),
+        overall(stack(by_id, named), "campaign_name", *totals_of(*counts, "total_campaigns")),
     )
     rate = percent("total_successful", "total_sent").alias("success_rate")
     return stats.select("scope", "campaign_name", *counts, rate, "total_campaigns")
@@ -151,7 +146,8 @@ def with_sent_to_date(metrics: DataFrame) -> DataFrame:
 
 def sliding_campaign_counts(ledger: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
     """Sends per campaign id and sliding window; windows are aligned to UTC. Works on streams too."""
-    windows = ledger.where(F.col("campaign_id").isNotNull()).groupBy("campaign_id", F.window("sent_date", length, slide))
+    assigned = ledger.where(F.col("campaign_id").isNotNull())
+    windows = assigned.groupBy("campaign_id", F.window("sent_date", length, slide))
     return windows.agg(*ledger_counts()).withColumn("window_start", F.col("window.start")).drop("window")
 
 

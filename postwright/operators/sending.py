@@ -1,6 +1,6 @@
 """How accounts really send, according to the send log: timing, volume, pace and deliverability."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postwright.functions.addresses import (
@@ -14,6 +14,7 @@ from postwright.functions.numbers import count_status, floor_div, percent, total
 from postwright.functions.text import fold, or_default
 from postwright.functions.times import (
     HOUR,
+    MINUTE,
     OFFICE_ZONE,
     SECOND,
     is_workday,
@@ -24,7 +25,7 @@ from postwright.functions.times import (
 )
 from postwright.operators.accounts import DEFAULT_SETTINGS, setting_by_address
 from postwright.operators.ordering import first_rows_per_key
-from postwright.operators.relational import lookup, stack, totals_of
+from postwright.operators.relational import lookup, totals_of
 
 # The sending policy: local hours as (from, before), and the best days with Monday as 1.
 OPTIMAL_WORKDAY_HOURS = ((9, 11), (14, 16))
@@ -33,7 +34,7 @@ HOURS_TO_AVOID = ((0, 8), (18, 24))
 BEST_WEEKDAYS = (2, 3, 4)
 
 # A longer silence than this ends a sending session.
-SESSION_GAP_SECONDS = 1800
+SESSION_GAP_MINUTES = 30
 
 GAP_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -53,7 +54,9 @@ def _within(hours: tuple[tuple[int, int], ...]) -> Column:
 def send_time_audit(send_log: DataFrame, zone: str = OFFICE_ZONE) -> DataFrame:
     """Sends per weekday in the policy's 'optimal', 'neutral' and 'avoid' hours."""
     local = send_log.where(F.col("date_sent").isNotNull()).select(
-        local_day("date_sent", zone).alias("day"), floor_div(local_clock("date_sent", zone), HOUR).alias("hour"), "status"
+        local_day("date_sent", zone).alias("day"),
+        floor_div(local_clock("date_sent", zone), HOUR).alias("hour"),
+        "status",
     )
     optimal = F.when(is_workday("day"), _within(OPTIMAL_WORKDAY_HOURS)).otherwise(_within(OPTIMAL_WEEKEND_HOURS))
     label = F.when(optimal, "optimal").when(_within(HOURS_TO_AVOID), "avoid").otherwise("neutral")
@@ -112,49 +115,44 @@ def domain_deliverability(send_log: DataFrame) -> DataFrame:
     )
 
 
-def _moments(sends: DataFrame, block_seconds: int) -> DataFrame:
-    """One row per sender and instant, with the `gap` in microseconds since the last one in its time `block`.
+def _in_time_order(*keys: Column | str) -> WindowSpec:
+    return Window.partitionBy("sender_email", *keys).orderBy("date_sent")
 
-    Windows run over blocks, not over a sender's whole history, and simultaneous sends are counted first.
-    That keeps a relay with a large share of the log out of any single task.
+
+def _moments(sends: DataFrame) -> DataFrame:
+    """One row per sender and instant, with its `minute`.
+
+    Simultaneous sends are counted first, and windows run within a minute or over a few rows per minute, never over
+    all of a sender's sends. So the clock bounds their size, even for a relay with a large share of the log.
     """
     moments = sends.groupBy("sender_email", "date_sent").agg(
         F.count("*").alias("sends"), count_status("failed").alias("failed")
     )
-    blocked = moments.withColumn("block", floor_div(F.unix_micros("date_sent"), block_seconds * SECOND))
-    previous = F.lag("date_sent").over(Window.partitionBy("sender_email", "block").orderBy("date_sent"))
-    return blocked.withColumn("gap", micros_between(previous, "date_sent"))
-
-
-def _blocks(moments: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per sender and block, with its `first` and `last` send and the `gap` since the block before."""
-    blocks = moments.groupBy("sender_email", "block").agg(
-        F.min("date_sent").alias("first"), F.max("date_sent").alias("last"), *aggregates
-    )
-    previous = F.lag("last").over(Window.partitionBy("sender_email").orderBy("block"))
-    return blocks.withColumn("gap", micros_between(previous, "first"))
-
+    return moments.withColumn("minute", floor_div(F.unix_micros("date_sent"), MINUTE))
 
-def sender_sessions(send_log: DataFrame, accounts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each sender's sessions, and how many of their sends were `rushed`: sooner than its configured pause.
 
-    A block is as long as the gap that ends a session, so sessions can only begin where a block does.
-    """
-    moments = _moments(_sends(send_log).distinct(), gap_seconds)
-    paced = lookup(moments, setting_by_address(accounts, "batch_delay"), "sender_email")
+def sender_sessions(send_log: DataFrame, accounts: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each sender's sessions, and how many of their sends were `rushed`: sooner than its configured pause."""
+    if gap_minutes < 1:
+        raise ValueError("The gap that ends a session must be at least one minute")
+    moments = lookup(_moments(_sends(send_log).distinct()), setting_by_address(accounts, "batch_delay"), "sender_email")
     pause = or_default("batch_delay", DEFAULT_SETTINGS.batch_delay).cast("bigint") * SECOND
     too_soon = or_default(F.col("gap") < pause, False).cast("int")
     simultaneous = F.when(pause > 0, F.col("sends") - 1).otherwise(0)
-    blocks = _blocks(
-        paced,
-        *totals_of("sends", "failed"),
-        total(too_soon + simultaneous).alias("rushed"),
-        F.max("batch_delay").alias("batch_delay"),
+    minutes = (
+        moments.withColumn("gap", micros_between(F.lag("date_sent").over(_in_time_order("minute")), "date_sent"))
+        .groupBy("sender_email", "minute", "batch_delay")
+        .agg(
+            F.min("date_sent").alias("date_sent"),
+            F.max("date_sent").alias("last"),
+            *totals_of("sends", "failed"),
+            total(too_soon + simultaneous).alias("rushed"),
+        )
     )
-    continues = or_default(F.col("gap") <= gap_seconds * SECOND, False)
-    opening = F.max(F.when(~continues, F.col("first"))).over(Window.partitionBy("sender_email").orderBy("block"))
+    continues = or_default(F.col("gap") <= gap_minutes * MINUTE, False)
     return (
-        blocks.withColumn("session_start", opening)
+        minutes.withColumn("gap", micros_between(F.lag("last").over(_in_time_order()), "date_sent"))
+        .withColumn("session_start", F.max(F.when(~continues, F.col("date_sent"))).over(_in_time_order()))
         .groupBy("sender_email", "session_start")
         .agg(
             F.max("last").alias("session_end"),
@@ -164,21 +162,30 @@ def sender_sessions(send_log: DataFrame, accounts: DataFrame, gap_seconds: int =
     )
 
 
+def _with_gap_in_day(moments: DataFrame) -> DataFrame:
+    """Add the `gap` in microseconds since the sender's previous moment on the same UTC day.
+
+    The first moment of a minute finds its predecessor among the first and last moments of all minutes.
+    """
+    in_minute = _in_time_order("minute")
+    linked = moments.withColumns(
+        {"prior": F.lag("date_sent").over(in_minute), "next": F.lead("date_sent").over(in_minute)}
+    )
+    inner_minute = F.when(F.col("prior").isNotNull() & F.col("next").isNotNull(), F.col("minute"))
+    previous = F.coalesce("prior", F.lag("date_sent").over(_in_time_order(utc_day("date_sent"), inner_minute)))
+    return linked.select(*moments.columns, micros_between(previous, "date_sent").alias("gap"))
+
+
 def send_gap_quantiles(send_log: DataFrame) -> DataFrame:
     """Per provider, estimated quantiles of the seconds between a sender's consecutive sends on one day.
 
     Simultaneous sends make gaps of zero. Those are only counted; the sketch sees the other gaps, and each
     quantile is read from it at the rank that remains after the zeros.
     """
-    moments = _moments(_sends(send_log).where(F.col("sender_email").contains("@")), block_seconds=3600)
-    same_day = utc_day("first") == utc_day(F.timestamp_micros(F.unix_micros("first") - F.col("gap")))
-    gaps = stack(
-        moments.select("sender_email", "gap", (F.col("sends") - 1).alias("zeros")),
-        _blocks(moments).where(same_day).select("sender_email", "gap"),
-    )
+    gaps = _with_gap_in_day(_moments(_sends(send_log).where(F.col("sender_email").contains("@"))))
     steps = F.expr(f"array({', '.join(f'{n / _QUANTILE_STEPS}D' for n in range(1, _QUANTILE_STEPS + 1))})")
     providers = gaps.groupBy(F.lower(domain_of("sender_email")).alias("sender_domain")).agg(
-        total("zeros").alias("zeros"),
+        total(F.col("sends") - 1).alias("zeros"),
         F.count("gap").alias("others"),
         or_default(F.max("gap"), 0).alias("longest"),
         F.percentile_approx("gap", steps, _SKETCH_ACCURACY).alias("ladder"),

@@ -1 +1 @@
-"""Whole jobs: each reads a store, runs operators and commits what changed."""
+"""Whole jobs. Each reads a store, applies operators and writes back, so that a stop midway does no harm."""

@@ -9,9 +9,9 @@ from postwright.operators import campaigns as operators
 from postwright.operators import recording, reports
 from postwright.operators.ordering import number_rows
 from postwright.operators.relational import next_id, scalar
-from postwright.session import materialize
+from postwright.session import cached
 from postwright.sources.json_files import campaign_requests
-from postwright.sources.store import Append, Replace, Store, Upsert
+from postwright.sources.store import Store
 from postwright.tables import (
     CAMPAIGNS,
     COMPANIES,
@@ -23,61 +23,72 @@ from postwright.tables import (
 )
 
 
-def register_campaigns(store: Store, files: DataFrame, as_of: datetime) -> DataFrame:
+def register_campaigns(store: Store, request_files: DataFrame, as_of: datetime) -> DataFrame:
     """Get or create a campaign for each JSON request file. Returns every requested name with its id."""
-    requests = campaign_requests(files)
-    store.commit(Append(CAMPAIGNS, operators.new_campaigns(store.read_or_empty(CAMPAIGNS), requests, as_of)))
+    requests, stored = campaign_requests(request_files), store.read_or_empty(CAMPAIGNS)
+    store.append(CAMPAIGNS, operators.new_campaigns(stored, requests, as_of, store.next_id(CAMPAIGNS)))
     return operators.requested_ids(store.read(CAMPAIGNS), requests)
 
 
-def schedule_campaigns(store: Store, files: DataFrame) -> DataFrame:
+def schedule_campaigns(store: Store, request_files: DataFrame) -> DataFrame:
     """Add JSON request files to the schedule, once per name. Returns the rejected files with the reason."""
-    requests = campaign_requests(files)
-    store.commit(
-        Append(SCHEDULED_CAMPAIGNS, operators.newly_scheduled(store.read_or_empty(SCHEDULED_CAMPAIGNS), requests)),
-        Replace(REJECTED_REQUESTS, operators.unschedulable_requests(requests)),
-    )
-    return store.read(REJECTED_REQUESTS)
+    stored, first_id = store.read_or_empty(SCHEDULED_CAMPAIGNS), store.next_id(SCHEDULED_CAMPAIGNS)
+    with cached(campaign_requests(request_files)) as requests, store.transaction():
+        store.append(SCHEDULED_CAMPAIGNS, operators.newly_scheduled(stored, requests, first_id))
+        return store.replace(REJECTED_REQUESTS, operators.unschedulable_requests(requests))
 
 
 def start_campaign(store: Store, name: str, template: str, total_companies: int, as_of: datetime) -> int:
     """Store an active campaign unless one of that name exists, and return its id."""
-    campaigns = store.read_or_empty(CAMPAIGNS)
-    campaign_id = scalar(campaigns.where(F.col("name") == name), F.min("id"))
+    campaign_id = operators.campaign_id_of(store.read_or_empty(CAMPAIGNS), name)
     if campaign_id is None:
-        campaign_id = next_id(campaigns)
+        campaign_id = store.next_id(CAMPAIGNS)
         values = dict(id=campaign_id, name=name, template=template, total_companies=total_companies)
         row = store.spark.range(1, numPartitions=1).select(*(F.lit(value).alias(key) for key, value in values.items()))
-        store.commit(Append(CAMPAIGNS, operators.started_campaigns(row, as_of)))
+        store.append(CAMPAIGNS, operators.started_campaigns(row, as_of))
     return campaign_id
 
 
-def _track(store: Store, sends: DataFrame, campaign_id: int, template: str) -> None:
-    ledger = store.read_or_empty(LEDGER)
-    fresh = sends.join(store.read_or_empty(TRACKED_MESSAGES).select("message_id"), "message_id", "left_anti")
-    tracked = fresh.withColumns({"campaign_id": F.lit(campaign_id), "template_used": F.lit(template)})
-    rows = recording.new_ledger_rows(tracked, ["sent_date", "message_id"], next_id(ledger))
-    store.commit(Append(LEDGER, rows), Append(TRACKED_MESSAGES, tracked))
+def track_messages(
+    store: Store, campaign_id: int, template: str, outcomes: DataFrame, is_followup: bool = False
+) -> DataFrame:
+    """Append one ledger row per message to a campaign, and return the rows. Nothing is merged with earlier rows.
 
+    A message is noted as tracked together with its row, so a rerun or a redelivery tracks none twice.
+    """
+    unseen = outcomes.distinct().join(store.read_or_empty(TRACKED_MESSAGES), "message_id", "left_anti")
+    labels = {"campaign_id": F.lit(campaign_id), "template_used": F.lit(template), "is_followup": F.lit(is_followup)}
+    sends = recording.messages_as_sends(unseen, store.read(COMPANIES))
+    rows = recording.new_ledger_rows(sends, ["sent_date", "message_id"], store.next_id(LEDGER)).withColumns(labels)
+    with store.transaction():
+        store.append(TRACKED_MESSAGES, rows)
+        return store.append(LEDGER, rows)
+
+
+def complete_campaign(store: Store, campaign_id: int, sends: DataFrame, as_of: datetime) -> DataFrame:
+    """Close a campaign with the totals of the given sends, each of which has a `status`. Returns its row."""
+    totals = sends.agg(F.lit(campaign_id).cast("bigint").alias("id"), *operators.final_totals())
+    return store.upsert(CAMPAIGNS, operators.completed_campaigns(store.read(CAMPAIGNS), totals, as_of))
 
-def run_campaign(store: Store, name: str, template: str, outcomes: DataFrame, as_of: datetime) -> int:
-    """Start a campaign, append each of its messages to the ledger, and complete it. Returns its id.
 
-    The three steps commit separately. A message is noted as tracked in the commit that appends it, so a
-    rerun after a stop tracks none twice and still arrives at the full totals.
+def run_campaign(
+    store: Store, name: str, template: str, outcomes: DataFrame, as_of: datetime, is_followup: bool = False
+) -> DataFrame:
+    """Start a campaign, append each of its messages to the ledger, and complete it. Returns the appended rows.
+
+    The three steps take effect one by one. The totals cover all that was ever tracked for the campaign, so a rerun
+    after a stop still arrives at the full figures.
     """
-    sends = materialize(recording.messages_as_sends(outcomes, store.read(COMPANIES)))
-    campaign_id = start_campaign(store, name, template, scalar(sends, F.count_distinct("company_id")), as_of)
-    _track(store, sends, campaign_id, template)
+    campaign_id = start_campaign(store, name, template, scalar(outcomes, F.count_distinct("company_id")), as_of)
+    appended = track_messages(store, campaign_id, template, outcomes, is_followup)
     tracked = store.read(TRACKED_MESSAGES).where(F.col("campaign_id") == campaign_id)
-    totals = tracked.agg(F.lit(campaign_id).cast("bigint").alias("id"), *operators.final_totals())
-    store.commit(Upsert(CAMPAIGNS, operators.completed_campaigns(store.read(CAMPAIGNS), materialize(totals), as_of)))
-    return campaign_id
+    complete_campaign(store, campaign_id, tracked, as_of)
+    return appended
 
 
-def complete_campaigns(store: Store, as_of: datetime) -> None:
-    """Close the active campaigns that have sends, with their totals from the ledger."""
-    store.commit(Upsert(CAMPAIGNS, operators.completed_from_ledger(store.read(CAMPAIGNS), store.read(LEDGER), as_of)))
+def complete_campaigns(store: Store, as_of: datetime) -> DataFrame:
+    """Close the active campaigns that have sends, with their totals from the ledger. Returns the closed ones."""
+    return store.upsert(CAMPAIGNS, operators.completed_from_ledger(store.read(CAMPAIGNS), store.read(LEDGER), as_of))
 
 
 def fill_daily_metrics(store: Store, day: date | None = None) -> DataFrame:
@@ -86,9 +97,9 @@ def fill_daily_metrics(store: Store, day: date | None = None) -> DataFrame:
     Days that retention has removed from the ledger keep their metrics. Returns the whole table, with each
     campaign's successes to date.
     """
-    metrics = reports.daily_metrics(store.read(LEDGER, days=(day, day) if day else None), store.read(CAMPAIGNS))
+    metrics = reports.daily_metrics(store.read(LEDGER, day, day), store.read(CAMPAIGNS))
     numbered = number_rows(metrics, ["metric_date", "campaign_id"], "id", start=0)
     days = numbered.select("metric_date").distinct()
     other_days = store.read_or_empty(PERFORMANCE_METRICS).join(days, "metric_date", "left_anti")
-    store.commit(Upsert(PERFORMANCE_METRICS, numbered.withColumn("id", F.col("id") + next_id(other_days))))
+    store.upsert(PERFORMANCE_METRICS, numbered.withColumn("id", F.col("id") + next_id(other_days)))
     return reports.with_sent_to_date(store.read(PERFORMANCE_METRICS))

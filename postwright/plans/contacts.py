@@ -1,6 +1,7 @@
 """Loading, merging and migrating the companies table."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -10,49 +11,67 @@ from postwright.session import materialize
 from postwright.sources.folders import Folder
 from postwright.sources.layouts import read_company_files
 from postwright.sources.sheets import read_sheets
-from postwright.sources.store import Append, Change, Replace, Store
+from postwright.sources.store import Store
 from postwright.sources.workbooks import decode_workbooks, rejected_workbooks, workbook_contacts
 from postwright.tables import COMPANIES, LEDGER, REJECTED_WORKBOOKS
 
 log = logging.getLogger(__name__)
 
 
-def _reload(store: Store, raw: DataFrame, *also: Change) -> int:
-    """Ids start again from 1, so the ledger and the cursor, which refer to the old ids, go in the same commit."""
-    fresh = companies_from_sheets(raw)
-    store.commit(Replace(COMPANIES, fresh), Replace(LEDGER, LEDGER.empty(store.spark)), *also, state={CURSOR: 0})
-    loaded = store.read(COMPANIES).count()
+@dataclass(frozen=True)
+class WorkbookReport:
+    """The number of companies loaded, and the path and reason of each rejected file."""
+
+    loaded: int
+    rejected: DataFrame
+
+
+@dataclass(frozen=True)
+class MergeReport:
+    """The number of companies added. They have ids from `first_new_id` on."""
+
+    added: int
+    first_new_id: int
+
+
+def _reload(store: Store, raw: DataFrame) -> int:
+    """Ids start again from 1, so the ledger and the cursor, which refer to the old ids, go at the same moment."""
+    with store.transaction():
+        loaded = store.replace(COMPANIES, companies_from_sheets(raw)).count()
+        store.clear(LEDGER)
+        store.save_state(CURSOR, 0)
     log.info("Loaded %d companies", loaded)
     return loaded
 
 
-def load_workbooks(store: Store, folder: Folder) -> int:
+def load_workbooks(store: Store, folder: Folder) -> WorkbookReport:
     """Replace the companies with the contacts of a folder of workbooks, and empty the ledger.
 
-    Files that cannot be loaded are listed in the table rejected_workbooks. Returns the number loaded.
+    A file that is unreadable or lacks a required column is left out and listed in the table rejected_workbooks.
     """
     decoded = materialize(decode_workbooks(folder.files(store.spark)))
-    return _reload(store, workbook_contacts(decoded), Replace(REJECTED_WORKBOOKS, rejected_workbooks(decoded)))
+    faulty = rejected_workbooks(decoded).unionByName(folder.empty_files(store.spark))
+    with store.transaction():
+        return WorkbookReport(_reload(store, workbook_contacts(decoded)), store.replace(REJECTED_WORKBOOKS, faulty))
 
 
 def refresh_companies(store: Store, folder: Folder, file_format: str = "parquet") -> int:
     """Replace the companies with the contacts of CSV or Parquet sheets, and empty the ledger.
 
-    Returns the number loaded.
+    A sheet without a required column fails the job before anything is written. Returns the number loaded.
     """
     return _reload(store, read_sheets(store.spark, folder, file_format))
 
 
-def merge_contacts(store: Store, folder: Folder, file_format: str = "parquet") -> int:
-    """Add the sheets' new contacts and keep all mailing history. Returns the number added."""
-    raw = read_sheets(store.spark, folder, file_format)
-    store.commit(Append(COMPANIES, new_companies(store.read_or_empty(COMPANIES), raw)))
-    added = store.last_written(COMPANIES).count()
+def merge_contacts(store: Store, folder: Folder, file_format: str = "parquet") -> MergeReport:
+    """Add the new contacts of CSV or Parquet sheets, and keep the mailing history that a reload would wipe."""
+    raw, first_id = read_sheets(store.spark, folder, file_format), store.next_id(COMPANIES)
+    added = store.append(COMPANIES, new_companies(store.read_or_empty(COMPANIES), raw, first_id)).count()
     log.info("Added %d companies", added)
-    return added
+    return MergeReport(added, first_id)
 
 
-def migrate_companies(store: Store) -> None:
-    """Rewrite a companies table whose files have older layouts in the current schema."""
-    stored = store.patched(COMPANIES, read_company_files(store.spark, *store.paths(COMPANIES, patches=False)))
-    store.commit(Replace(COMPANIES, conform_companies(stored)))
+def migrate_companies(store: Store) -> DataFrame:
+    """Rewrite a companies table whose files have older layouts in the current schema, and return it."""
+    stored = store.with_patches(COMPANIES, read_company_files(store.spark, *store.paths(COMPANIES)))
+    return store.replace(COMPANIES, conform_companies(stored))

@@ -3,7 +3,7 @@
 import logging
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwright.functions.times import DailySlot, as_utc, instant
@@ -12,19 +12,17 @@ from postwright.operators.accounts import DEFAULT_SETTINGS, available_senders
 from postwright.operators.content import render_messages
 from postwright.operators.delivery import resolve_attempts
 from postwright.operators.reconcile import consistency_check
-from postwright.plans.ledger import result_changes
-from postwright.plans.run_state import CURSOR, next_exhausted, saved_cursor, saved_exhausted
-from postwright.session import materialize
+from postwright.plans.ledger import record_results
+from postwright.plans.run_state import CURSOR, saved_cursor, saved_exhausted, update_exhausted
 from postwright.sources.filesystem import Location
-from postwright.sources.store import Append, Replace, Store
+from postwright.sources.store import Store
 from postwright.sources.templates import find_template
 from postwright.tables import (
     COMPANIES,
-    EXHAUSTED_SENDERS,
     LEDGER,
     MAIL_TEMPLATES,
     OUTBOX,
-    RECORDED_MESSAGES,
+    RECORDED_OUTCOMES,
     SEND_LOG,
     SEND_OUTCOMES,
     SENDER_ACCOUNTS,
@@ -32,6 +30,9 @@ from postwright.tables import (
 
 log = logging.getLogger(__name__)
 
+# The mails of one scheduled run. A run that is started by hand sends fewer by default.
+SCHEDULED_DAILY_LIMIT = 850
+
 
 def next_batch(store: Store, run_at: datetime, daily_limit: int = planning.DEFAULT_DAILY_LIMIT) -> DataFrame:
     """The companies that a run at this time would mail, judging by the stored state alone."""
@@ -47,53 +48,57 @@ def write_outbox(
 ) -> DataFrame:
     """Pick the day's batch, rotate the senders, render, and add the messages to the outbox table.
 
-    No mail is sent. A run that is in the outbox already is not planned again. Returns the run's messages.
+    No mail is sent. An unknown template or a missing attachment fails the job before it plans anything, and a run
+    that is in the outbox already is not planned again. Returns the run's messages.
     """
     chosen = find_template(store.read(MAIL_TEMPLATES), template)
     if attachment is not None and not Location(store.spark, attachment).is_file():
         raise FileNotFoundError(f"The attachment {attachment} does not exist")
-    this_run = F.col("run_at") == instant(run_at)
-    if not store.has(OUTBOX) or store.read(OUTBOX).where(this_run).isEmpty():
-        senders = available_senders(store.read(SENDER_ACCOUNTS), saved_exhausted(store), run_at)
-        messages = render_messages(planning.assign_senders(next_batch(store, run_at, daily_limit), senders), chosen)
-        addressed = messages.withColumnsRenamed({"id": "company_id", "hr_email": "recipient_email"})
-        store.commit(Append(OUTBOX, addressed.withColumns({"run_at": instant(run_at), "attachment": F.lit(attachment)})))
-    return store.read(OUTBOX).where(this_run)
+    planned = store.read_or_empty(OUTBOX).where(F.col("run_at") == instant(run_at))
+    if not planned.isEmpty():
+        return planned
+    senders = available_senders(store.read(SENDER_ACCOUNTS), saved_exhausted(store), run_at)
+    messages = render_messages(planning.assign_senders(next_batch(store, run_at, daily_limit), senders), chosen)
+    addressed = messages.withColumnsRenamed({"id": "company_id", "hr_email": "recipient_email"})
+    return store.append(OUTBOX, addressed.withColumns({"run_at": instant(run_at), "attachment": F.lit(attachment)}))
 
 
-def record_outcomes(store: Store, outcomes: DataFrame, as_of: datetime, finished: bool = True) -> None:
-    """Enter a run's outcomes in companies, ledger, send log, exhausted senders and cursor, in one commit.
+def record_outcomes(store: Store, outcomes: DataFrame, as_of: datetime, finished: bool = True) -> DataFrame:
+    """Enter a run's outcomes in companies, ledger, send log, exhausted senders and cursor, all or nothing.
 
-    Messages that were recorded before are passed over. Set `finished` to false for a run that was stopped
-    midway, so that the next one resumes right after its last recorded company.
+    Messages that were recorded before are passed over. Set `finished` to false for a run that was stopped midway,
+    so that the next one resumes right after its last recorded company. Returns the updated companies.
     """
-    companies = store.read(COMPANIES)
-    recorded_before = store.read_or_empty(RECORDED_MESSAGES).select("message_id")
-    fresh = materialize(SEND_OUTCOMES.project(outcomes).join(recorded_before, "message_id", "left_anti"))
-    sends = recording.messages_as_sends(fresh, companies)
-    cursor = planning.cursor_after(recording.with_contact(fresh, companies), finished)
-    store.commit(
-        *result_changes(store, recording.last_results(fresh)),
-        Append(SEND_LOG, recording.send_log_records(sends)),
-        Append(RECORDED_MESSAGES, sends),
-        Replace(EXHAUSTED_SENDERS, next_exhausted(store, fresh, as_of)),
-        state={} if cursor is None else {CURSOR: cursor},
-    )
-
-
-def check_counts(store: Store, as_of: datetime) -> Row:
+    companies, recorded = store.read(COMPANIES), store.read_or_empty(RECORDED_OUTCOMES)
+    unseen = SEND_OUTCOMES.project(outcomes).distinct().join(recorded, "message_id", "left_anti")
+    with store.transaction():
+        fresh = store.append(RECORDED_OUTCOMES, unseen)
+        updated = record_results(store, recording.last_results(fresh))
+        store.append(SEND_LOG, recording.send_log_records(recording.messages_as_sends(fresh, updated)))
+        update_exhausted(store, fresh, as_of)
+        cursor = planning.cursor_after(recording.with_contact(fresh, companies), finished)
+        if cursor is not None:
+            store.save_state(CURSOR, cursor)
+    return updated
+
+
+def check_counts(store: Store, as_of: datetime) -> dict:
     """Compare the counts of companies and ledger, and log a warning if they differ."""
-    counts = consistency_check(store.read(COMPANIES), store.read(LEDGER), as_utc(as_of).date()).collect()[0]
-    if not (counts.companies_tracking_match and counts.today_match):
-        log.warning("The companies and the ledger differ in their counts: %s", counts.asDict())
+    counts = consistency_check(store.read(COMPANIES), store.read(LEDGER), as_utc(as_of).date()).first().asDict()
+    if not (counts["companies_tracking_match"] and counts["today_match"]):
+        log.warning("The companies and the ledger differ in their counts: %s", counts)
     return counts
 
 
 def record_attempts(
-    store: Store, attempts: DataFrame, as_of: datetime, max_tries: int = DEFAULT_SETTINGS.max_retries
-) -> Row:
-    """Resolve a finished run's delivery tries, record the outcomes and check the tables' counts."""
-    record_outcomes(store, resolve_attempts(attempts, max_tries=max_tries), as_of)
+    store: Store,
+    attempts: DataFrame,
+    as_of: datetime,
+    max_tries: int = DEFAULT_SETTINGS.max_retries,
+    finished: bool = True,
+) -> dict:
+    """Resolve a run's delivery tries to one outcome per message, record those, and check the tables' counts."""
+    record_outcomes(store, resolve_attempts(attempts, max_tries=max_tries), as_of, finished)
     return check_counts(store, as_of)
 
 
@@ -102,9 +107,9 @@ def plan_calendar(
     start: date,
     slot: time = DailySlot.at,
     zone: str = DailySlot.zone,
-    daily_limit: int = 850,
+    daily_limit: int = SCHEDULED_DAILY_LIMIT,
     skip_weekends: bool = True,
 ) -> DataFrame:
-    """Give every queued company the time of the run that will mail it, and its sender."""
+    """Give every queued company the time of the scheduled run that will mail it, and its sender."""
     companies, accounts = store.read(COMPANIES), store.read(SENDER_ACCOUNTS)
     return planning.run_calendar(companies, accounts, start, DailySlot(slot, zone), daily_limit, skip_weekends)

@@ -14,7 +14,7 @@ from postwright.functions.times import as_utc, instant, utc_text
 from postwright.operators import listings, reports
 from postwright.sources.csv_files import write_csv
 from postwright.sources.filesystem import Location
-from postwright.sources.store import Replace, Store
+from postwright.sources.store import Store
 from postwright.tables import CAMPAIGNS, CONTACT_KEY, LEDGER, Table
 
 _COUNTS = dict(total_sent="bigint", successful="bigint", failed="bigint")
@@ -33,19 +33,22 @@ OVERALL_STATISTICS = Table("overall_statistics", dict(total_sent="bigint", succe
 
 @dataclass(frozen=True)
 class CampaignReport:
-    """A campaign's stored row, all its e-mails and its failures. Both lists run from the newest."""
+    """A campaign's stored row, its figures by the ledger, all its e-mails and its failures, from the newest."""
 
     summary: DataFrame
+    stats: DataFrame
     emails: DataFrame
     failures: DataFrame
 
 
 def campaign_report(store: Store, name: str) -> CampaignReport:
-    """The full report of one campaign. An unknown name gives three empty tables."""
-    campaigns = store.read(CAMPAIGNS)
-    emails = listings.numbered_emails(listings.campaign_rows(store.read(LEDGER), campaigns, name))
+    """The full report of one campaign. An unknown name gives empty tables."""
+    summary = reports.campaign_summary(store.read(CAMPAIGNS), name)
+    sends = listings.campaign_rows(store.read(LEDGER), summary, name)
+    stats = reports.campaign_stats(sends, summary).where(F.col("scope") == "campaign").drop("scope")
+    emails = listings.numbered_emails(sends)
     failures = emails.where(F.col("failed_place").isNotNull())
-    return CampaignReport(reports.campaign_summary(campaigns, name), emails.orderBy("place"), failures.orderBy("place"))
+    return CampaignReport(summary, stats, emails.orderBy("place"), failures.orderBy("place"))
 
 
 def export_analytics(store: Store, folder: str) -> dict[str, str]:
@@ -61,7 +64,9 @@ def export_analytics(store: Store, folder: str) -> dict[str, str]:
         TEMPLATE_PERFORMANCE: reports.template_counts(ledger),
     }
     export = Store(store.spark, folder)
-    export.commit(*(Replace(table, rows) for table, rows in datasets.items()))
+    with export.transaction():
+        for table, rows in datasets.items():
+            export.replace(table, rows)
     return {table.name: export.paths(table)[0] for table in datasets}
 
 

@@ -9,40 +9,46 @@ from pyspark.sql import functions as F
 
 from postwright.functions.times import instant
 from postwright.operators import recording
-from postwright.operators.relational import next_id, scalar
+from postwright.operators.relational import scalar
 from postwright.operators.repair import repair
-from postwright.session import materialize
-from postwright.sources.store import Append, Change, Replace, Store, Upsert
+from postwright.session import scratch_table
+from postwright.sources.store import Store
 from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, QUARANTINED_LEDGER, REPAIR_LOG, SEND_LOG
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class UpsertReport:
+    """Inserted ledger rows have ids from `first_new_id` on. `skipped` counts the outcomes of unknown companies."""
+
+    updated_rows: DataFrame
+    first_new_id: int
+    skipped: int
+
+
 @dataclass(frozen=True)
 class BackfillReport:
-    """`processed` counts the attempted companies; `counts_match` tells if the ledger now has as many rows."""
+    """How many companies a backfill looked at, added and skipped, and the counts of both tables after it."""
 
     processed: int
     added: int
     skipped: int
+    first_new_id: int
+    attempted_companies: int
     ledger_rows: int
     counts_match: bool
 
 
 @dataclass(frozen=True)
 class MarkReport:
+    """How many companies were marked, which ones, and what the backfill after it did."""
+
     marked: int
+    marked_rows: DataFrame
     backfill: BackfillReport
 
 
-@dataclass(frozen=True)
-class UpsertReport:
-    """Inserted rows have ids from `first_new_id` on; `skipped` counts outcomes of unknown companies."""
-
-    first_new_id: int
-    skipped: int
-
-
 @dataclass(frozen=True)
 class SyncReport:
     """`sources` has the id of each updated company and the `source_ledger_id` that it took its result from."""
@@ -51,47 +57,56 @@ class SyncReport:
     sources: DataFrame
 
 
-def result_changes(store: Store, results: DataFrame) -> list[Change]:
-    """What `recording.last_results` change in companies and ledger. Committed together, the two cannot drift."""
-    companies, ledger = store.read(COMPANIES), store.read_or_empty(LEDGER)
-    known = materialize(recording.with_contact(results, companies))
-    return [
-        Upsert(COMPANIES, recording.updated_companies(companies, known)),
-        Upsert(LEDGER, recording.upserted_ledger_rows(ledger, known, next_id(ledger))),
-    ]
+def _merge_into_ledger(store: Store, updated_companies: DataFrame, results: DataFrame, first_id: int) -> DataFrame:
+    """`updated_companies` come from files, whose size lets Spark broadcast a small batch to a huge ledger."""
+    sends = recording.attempts_as_sends(updated_companies)
+    with store.transaction():
+        updated_rows = store.upsert(LEDGER, recording.updated_ledger_rows(store.read_or_empty(LEDGER), sends))
+        store.append(LEDGER, recording.first_ledger_rows(sends, updated_rows, results, first_id))
+    return updated_rows
 
 
-def apply_outcomes(store: Store, outcomes: DataFrame) -> None:
-    """Set each company's time, status and error from its last outcome."""
-    store.commit(Upsert(COMPANIES, recording.updated_companies(store.read(COMPANIES), recording.last_results(outcomes))))
+def record_results(store: Store, results: DataFrame) -> DataFrame:
+    """Enter `recording.last_results` in companies and ledger at once, so that the two cannot drift apart.
+
+    Returns the updated companies.
+    """
+    with store.transaction():
+        updated = store.upsert(COMPANIES, recording.updated_companies(store.read(COMPANIES), results))
+        _merge_into_ledger(store, updated, results, store.next_id(LEDGER))
+    return updated
+
+
+def apply_outcomes(store: Store, outcomes: DataFrame) -> DataFrame:
+    """Set each company's time, status and error from its last outcome. Returns the updated companies."""
+    return store.upsert(COMPANIES, recording.updated_companies(store.read(COMPANIES), recording.last_results(outcomes)))
 
 
 def upsert_ledger(store: Store, outcomes: DataFrame) -> UpsertReport:
     """Write each company's last outcome to all of its ledger rows, or insert its first row."""
-    companies, ledger = store.read(COMPANIES), store.read(LEDGER)
-    results = materialize(recording.with_contact(recording.last_results(outcomes), companies))
-    report = UpsertReport(next_id(ledger), recording.unknown_company_outcomes(outcomes, companies).count())
-    store.commit(Upsert(LEDGER, recording.upserted_ledger_rows(ledger, results, report.first_new_id)))
-    log.info("Skipped %d outcomes of unknown companies", report.skipped)
-    return report
+    companies, results, first_id = store.read(COMPANIES), recording.last_results(outcomes), store.next_id(LEDGER)
+    with_results = scratch_table(recording.updated_companies(companies, results))
+    updated_rows = _merge_into_ledger(store, with_results, results, first_id)
+    skipped = recording.unknown_company_outcomes(outcomes, with_results).count()
+    log.info("Skipped %d outcomes of unknown companies", skipped)
+    return UpsertReport(updated_rows, first_id, skipped)
 
 
-def append_send_log(store: Store, outcomes: DataFrame) -> None:
-    """Add a record of each message to the CSV send log, creating the log if it is absent."""
-    sends = recording.messages_as_sends(outcomes, store.read(COMPANIES))
-    store.commit(Append(SEND_LOG, recording.send_log_records(sends)))
+def append_send_log(store: Store, outcomes: DataFrame) -> DataFrame:
+    """Add a record of each message to the CSV send log, creating the log if it is absent. Returns the records."""
+    sends = recording.messages_as_sends(outcomes.distinct(), store.read(COMPANIES))
+    return store.append(SEND_LOG, recording.send_log_records(sends))
 
 
 def backfill_ledger(store: Store, min_id: int | None = None) -> BackfillReport:
     """Add the attempted companies, all or those from `min_id` on, whose name and address the ledger lacks."""
-    companies, ledger = store.read(COMPANIES), store.read(LEDGER)
+    companies, ledger, first_id = store.read(COMPANIES), store.read(LEDGER), store.next_id(LEDGER)
     in_range = F.lit(True) if min_id is None else F.col("id") >= min_id
-    store.commit(Append(LEDGER, recording.backfill_rows(companies.where(in_range), ledger)))
+    added = store.append(LEDGER, recording.backfill_rows(companies.where(in_range), ledger, first_id)).count()
     stamped = companies.where(F.col("sent_timestamp").isNotNull())
     attempted, processed = scalar(stamped, F.struct(F.count("*"), F.count_if(in_range)))
-    added = store.last_written(LEDGER).count()
-    ledger_rows = ledger.count() + added
-    report = BackfillReport(processed, added, processed - added, ledger_rows, attempted == ledger_rows)
+    recorded = ledger.count() + added
+    report = BackfillReport(processed, added, processed - added, first_id, attempted, recorded, attempted == recorded)
     log.info("%s", report)
     return report
 
@@ -101,23 +116,21 @@ def mark_sent_through(store: Store, target_id: int, as_of: datetime) -> MarkRepo
 
     Either step changes nothing when repeated, so a rerun completes a job that stopped between them.
     """
-    store.commit(Upsert(COMPANIES, recording.marked_through(store.read(COMPANIES), target_id, as_of)))
-    marked = store.last_written(COMPANIES).count()
+    marked_rows = store.upsert(COMPANIES, recording.marked_through(store.read(COMPANIES), target_id, as_of))
+    marked = marked_rows.count()
     log.info("Marked %d companies", marked)
-    return MarkReport(marked, backfill_ledger(store))
+    return MarkReport(marked, marked_rows, backfill_ledger(store))
 
 
 def mark_sent_by_name(store: Store, names: DataFrame, as_of: datetime) -> DataFrame:
     """Record mails sent outside the system, given a `company_name` for each. Returns the new ledger rows."""
-    store.commit(Append(LEDGER, recording.sends_by_name(names, store.read(COMPANIES), store.read(LEDGER), as_of)))
-    return store.last_written(LEDGER)
+    return store.append(LEDGER, recording.sends_by_name(names, store.read(COMPANIES), as_of, store.next_id(LEDGER)))
 
 
 def sync_companies(store: Store) -> SyncReport:
     """Carry newer ledger results back to the companies, so that those already mailed leave the queue."""
-    synced = materialize(recording.synced_companies(store.read(COMPANIES), store.read(LEDGER)))
-    store.commit(Upsert(COMPANIES, synced))
-    updated = store.last_written(COMPANIES).count()
+    synced = scratch_table(recording.synced_companies(store.read(COMPANIES), store.read(LEDGER)))
+    updated = store.upsert(COMPANIES, synced).count()
     log.info("Updated %d companies from the ledger", updated)
     return SyncReport(updated, synced.select("id", "source_ledger_id"))
 
@@ -127,11 +140,9 @@ def repair_store(store: Store, as_of: datetime) -> DataFrame:
 
     Removed ledger rows are kept in a quarantine table. Returns the fixes, which are added to the repair log.
     """
-    repairs = repair(store.read(COMPANIES), store.read(LEDGER), store.read(CAMPAIGNS), as_of)
-    store.commit(
-        Replace(LEDGER, repairs.ledger),
-        Upsert(COMPANIES, repairs.companies),
-        Append(QUARANTINED_LEDGER, repairs.quarantined),
-        Append(REPAIR_LOG, repairs.fixes.withColumn("repaired_at", instant(as_of))),
-    )
-    return store.last_written(REPAIR_LOG).drop("repaired_at")
+    repairs = repair(store.read(COMPANIES), store.read(LEDGER), store.read_or_empty(CAMPAIGNS), as_of)
+    with store.transaction():
+        store.replace(LEDGER, repairs.ledger)
+        store.upsert(COMPANIES, repairs.companies)
+        store.append(QUARANTINED_LEDGER, repairs.quarantined)
+        return store.append(REPAIR_LOG, repairs.fixes.withColumn("repaired_at", instant(as_of))).drop("repaired_at")

@@ -11,7 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from postwright.operators import accounts
-from postwright.sources.store import Replace, Store
+from postwright.session import materialize
+from postwright.sources.store import Store
 from postwright.tables import EXHAUSTED_SENDERS, SEND_LOG, SENDER_ACCOUNTS
 
 log = logging.getLogger(__name__)
@@ -23,15 +24,15 @@ _UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
 
 def saved_cursor(store: Store) -> int:
+    """The id of the last company that a run dealt with."""
     cursor = store.state.get(CURSOR)
     return cursor if isinstance(cursor, int) else 0
 
 
 def saved_exhausted(store: Store) -> DataFrame:
+    """The saved quota errors. They are read in full here, so that a damaged file cannot fail a later step."""
     try:
-        exhausted = store.read_or_empty(EXHAUSTED_SENDERS)
-        log.info("%d saved quota errors", exhausted.count())
-        return exhausted
+        return materialize(store.read_or_empty(EXHAUSTED_SENDERS))
     except (PySparkException, Py4JJavaError) as error:
         if not any(condition in str(error) for condition in _UNREADABLE):
             raise
@@ -39,14 +40,10 @@ def saved_exhausted(store: Store) -> DataFrame:
         return EXHAUSTED_SENDERS.empty(store.spark)
 
 
-def next_exhausted(store: Store, outcomes: DataFrame, as_of: datetime) -> DataFrame:
-    return accounts.resting_senders(accounts.quota_hits(saved_exhausted(store), outcomes), as_of)
-
-
 def update_exhausted(store: Store, outcomes: DataFrame, as_of: datetime) -> DataFrame:
     """Add the senders that just hit a quota, release those that have rested, and return the stored set."""
-    store.commit(Replace(EXHAUSTED_SENDERS, next_exhausted(store, outcomes, as_of)))
-    return accounts.resting_senders(store.read(EXHAUSTED_SENDERS), as_of)
+    resting = accounts.resting_senders(accounts.quota_hits(saved_exhausted(store), outcomes), as_of)
+    return accounts.with_release_time(store.replace(EXHAUSTED_SENDERS, resting))
 
 
 def account_status(store: Store, as_of: datetime) -> DataFrame:

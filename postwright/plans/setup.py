@@ -1,34 +1,16 @@
-"""Creating a store, keeping it in shape, and importing what operators kept in files."""
+"""Creating a store and keeping it in shape."""
 
 import logging
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwright.functions.text import or_default
-from postwright.functions.times import instant, utc_day
+from postwright.functions.times import utc_day
 from postwright.operators.campaigns import campaign_is_retained, send_is_retained
-from postwright.operators.ordering import number_rows
-from postwright.operators.relational import scalar, stack
-from postwright.plans.run_state import CURSOR
-from postwright.sources import json_files
-from postwright.sources.folders import Folder
-from postwright.sources.logs import read_send_log_records
-from postwright.sources.store import Append, Replace, Store
-from postwright.tables import (
-    CAMPAIGNS,
-    EXHAUSTED_SENDERS,
-    LEDGER,
-    MAIL_TEMPLATES,
-    PERFORMANCE_METRICS,
-    REJECTED_ACCOUNT_FILES,
-    REJECTED_LOG_RECORDS,
-    SCHEDULED_CAMPAIGNS,
-    SEND_LOG,
-    SENDER_ACCOUNTS,
-    require_columns,
-)
+from postwright.operators.relational import stack
+from postwright.sources.store import Store
+from postwright.tables import CAMPAIGNS, LEDGER, PERFORMANCE_METRICS, SCHEDULED_CAMPAIGNS, Table, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -37,94 +19,49 @@ TRACKING_TABLES = {CAMPAIGNS: "start_date", LEDGER: "sent_date", SCHEDULED_CAMPA
 
 
 def init_store(store: Store) -> list[str]:
-    """Create the tracking tables that are absent and check the others. Returns the names created."""
-    created = store.create(*TRACKING_TABLES)
-    store.require(*TRACKING_TABLES)
-    return [table.name for table in created]
+    """Create the tracking tables that are absent and check the columns of the others. Returns the names created."""
+    absent = [table for table in TRACKING_TABLES if not store.has(table)]
+    with store.transaction():
+        for table in absent:
+            store.clear(table)
+        store.require(*TRACKING_TABLES)
+    return [table.name for table in absent]
 
 
 def import_history(store: Store, ledger: DataFrame, campaigns: DataFrame) -> None:
     """Take over an existing ledger and its campaigns unchanged, in place of the stored ones."""
     require_columns(ledger.columns, LEDGER.columns, LEDGER.name)
     require_columns(campaigns.columns, CAMPAIGNS.columns, CAMPAIGNS.name)
-    store.commit(Replace(LEDGER, ledger), Replace(CAMPAIGNS, campaigns))
+    with store.transaction():
+        store.replace(LEDGER, ledger)
+        store.replace(CAMPAIGNS, campaigns)
+
+
+def _description(store: Store, table: Table, dated_by: str | None) -> DataFrame:
+    rows = store.read(table)
+    day = utc_day(dated_by) if dated_by else F.lit(None).cast("date")
+    return rows.agg(
+        F.lit(table.name).alias("table_name"),
+        F.lit(sorted(rows.columns)).alias("column_names"),
+        F.count("*").alias("row_count"),
+        F.max("id").alias("max_id"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+    )
 
 
 def describe_store(store: Store) -> DataFrame:
     """Scan each tracking table and tell its columns, rows, highest id and the days that it spans."""
     store.require(*TRACKING_TABLES)
-    descriptions = []
-    for table, dated_by in TRACKING_TABLES.items():
-        rows = store.read(table)
-        day = utc_day(dated_by) if dated_by else F.lit(None).cast("date")
-        descriptions.append(
-            rows.agg(
-                F.lit(table.name).alias("table_name"),
-                F.lit(sorted(rows.columns)).alias("column_names"),
-                F.count("*").alias("row_count"),
-                F.max("id").alias("max_id"),
-                F.min(day).alias("first_day"),
-                F.max(day).alias("last_day"),
-            )
-        )
-    return stack(*descriptions)
+    return stack(*(_description(store, table, dated_by) for table, dated_by in TRACKING_TABLES.items()))
 
 
 def apply_retention(store: Store, today: date, days: int = 30) -> int:
-    """Drop sends older than `days`, and campaigns completed twice as long ago. Returns the sends dropped."""
+    """Drop sends older than `days`, and campaigns completed twice as long ago. Returns the number of sends dropped."""
     ledger = store.read(LEDGER)
-    store.commit(
-        Replace(LEDGER, ledger.where(send_is_retained(today, days))),
-        Replace(CAMPAIGNS, store.read(CAMPAIGNS).where(campaign_is_retained(today, days))),
-    )
+    with store.transaction():
+        store.replace(LEDGER, ledger.where(send_is_retained(today, days)))
+        store.replace(CAMPAIGNS, store.read(CAMPAIGNS).where(campaign_is_retained(today, days)))
     removed = ledger.where(~send_is_retained(today, days)).count()
     log.info("Removed %d ledger rows", removed)
     return removed
-
-
-def import_templates(store: Store, templates: DataFrame) -> None:
-    """Replace the stored mail templates."""
-    store.commit(Replace(MAIL_TEMPLATES, templates))
-
-
-def import_send_logs(store: Store, folder: Folder) -> DataFrame:
-    """Append the good records of a folder of CSV send logs, and set the others aside with their path.
-
-    Returns the good records with their paths.
-    """
-    records = read_send_log_records(store.spark, folder)
-    good = records.where(F.col("reason").isNull()).select("path", *SEND_LOG.columns)
-    store.commit(Append(SEND_LOG, good), Append(REJECTED_LOG_RECORDS, records.where(F.col("reason").isNotNull())))
-    return good
-
-
-def import_accounts(store: Store, folder: Folder) -> DataFrame:
-    """Replace the sender accounts with those of a folder of JSON files, and list the unreadable files.
-
-    Returns the accounts with their files and their places in them. Passwords are never read.
-    """
-    files = folder.files(store.spark)
-    accounts = number_rows(json_files.account_records(files), ["path", "pos"], "list_pos", start=0)
-    store.commit(
-        Replace(SENDER_ACCOUNTS, accounts.withColumn("pos", F.col("list_pos"))),
-        Replace(REJECTED_ACCOUNT_FILES, json_files.rejected_account_files(files)),
-    )
-    return accounts.drop("list_pos")
-
-
-def import_run_state(store: Store, folder: str, as_of: datetime) -> int:
-    """Take over the exhausted senders and the cursor saved in a folder, and return the cursor.
-
-    The files do not say when a sender hit its quota, so each starts its rest now.
-    """
-    files = stack(
-        *(
-            Folder(folder, f"*{kind}*.json").files(store.spark).withColumn("kind", F.lit(kind))
-            for kind in ("exhausted", "progress")
-        )
-    )
-    states = json_files.run_states(files)
-    senders = states.select(F.explode("exhausted_senders").alias("sender_email"), instant(as_of).alias("exhausted_at"))
-    cursor = scalar(states, or_default(F.max("last_processed_id"), 0))
-    store.commit(Replace(EXHAUSTED_SENDERS, senders.distinct()), state={CURSOR: cursor})
-    return cursor

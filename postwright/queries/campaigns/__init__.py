@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwright.operators import listings, reconcile, reports
+from postwright.operators.campaigns import RESULT_COLUMNS
+from postwright.operators.relational import flag_ids
 from postwright.plans import campaigns as jobs
 from postwright.queries.snapshot import AS_OF, archived, read, read_each, trial_store
-from postwright.tables import CAMPAIGNS, COMPANIES, CONTACT_KEY, LEDGER, SCHEDULED_CAMPAIGNS, SEND_OUTCOMES
+from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, SCHEDULED_CAMPAIGNS, SEND_OUTCOMES
 
 
 def register_campaigns(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """All campaigns after one is `created` for each requested name that had none."""
     store = trial_store(spark, folder, CAMPAIGNS)
+    first_new_id = store.next_id(CAMPAIGNS)
     jobs.register_campaigns(store, archived(spark, folder, "campaign"), as_of)
-    return store.read(CAMPAIGNS, changed="created")
+    return store.read(CAMPAIGNS).withColumn("created", F.col("id") >= first_new_id)
 
 
 def schedule_campaigns(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,22 +29,25 @@ def schedule_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_lifecycle(
-    spark: SparkSession, folder: str, name: str = "january_close", template: str = "job_inquiry", as_of: datetime = AS_OF
+    spark: SparkSession,
+    folder: str,
+    name: str = "january_close",
+    template: str = "job_inquiry",
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
     """The ledger rows appended by running the outcomes as one campaign, each with its final totals."""
     store = trial_store(spark, folder, CAMPAIGNS, LEDGER, COMPANIES)
-    campaign_id = jobs.run_campaign(store, name, template, read(spark, folder, SEND_OUTCOMES), as_of)
-    results = ["total_sent", "total_failed", "success_rate"]
-    totals = store.read(CAMPAIGNS).where(F.col("id") == campaign_id).select(F.col("id").alias("campaign_id"), *results)
-    appended = store.last_written(LEDGER).join(F.broadcast(totals), "campaign_id")
-    return appended.select("id", "campaign_id", "company_id", *CONTACT_KEY, "sent_date", "status", "error_message", *results)
+    appended = jobs.run_campaign(store, name, template, read(spark, folder, SEND_OUTCOMES), as_of)
+    stored = reports.campaign_summary(store.read(CAMPAIGNS), name).first()
+    totals = {result: F.lit(stored[result]).cast(CAMPAIGNS.types[result]) for result in RESULT_COLUMNS}
+    return appended.drop("template_used", "is_followup").withColumns(totals)
 
 
 def complete_campaigns(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """All campaigns after the active ones with sends are `closed` with the ledger's totals."""
     store = trial_store(spark, folder, CAMPAIGNS, LEDGER)
-    jobs.complete_campaigns(store, as_of)
-    return store.read(CAMPAIGNS, changed="closed")
+    closed = jobs.complete_campaigns(store, as_of)
+    return flag_ids(store.read(CAMPAIGNS), closed, "closed")
 
 
 def campaign_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Contact sheets: their quality, and what loading or merging them does."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postwright.operators import contacts, quality
 from postwright.plans import contacts as jobs
@@ -19,8 +20,8 @@ def refresh_companies(spark: SparkSession, folder: str) -> DataFrame:
 def merge_new_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """The companies after the sheets' new contacts are `added`, with all mailing history kept."""
     store = trial_store(spark, folder, COMPANIES)
-    jobs.merge_contacts(store, Folder(table_path(folder, RAW_CONTACTS)))
-    merged = store.read(COMPANIES, changed="added")
+    report = jobs.merge_contacts(store, Folder(table_path(folder, RAW_CONTACTS)))
+    merged = store.read(COMPANIES).withColumn("added", F.col("id") >= report.first_new_id)
     return merged.select("id", *CONTACT_KEY, "industry", "position", "status", "sent_timestamp", "added")
 
 

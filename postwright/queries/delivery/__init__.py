@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from postwright.operators import delivery
 from postwright.operators.reconcile import states_with_ledger_counts
+from postwright.operators.relational import flag_ids
 from postwright.plans import daily_run, ledger
 from postwright.queries.snapshot import AS_OF, read, read_each, trial_store
-from postwright.sources.store import Append
 from postwright.tables import (
     COMPANIES,
     DELIVERY_ATTEMPTS,
@@ -39,8 +39,8 @@ def retry_yield(spark: SparkSession, folder: str) -> DataFrame:
 def apply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every company's state after the outcomes are applied, and whether it was `updated`."""
     store = trial_store(spark, folder, COMPANIES)
-    ledger.apply_outcomes(store, read(spark, folder, SEND_OUTCOMES))
-    companies = store.read(COMPANIES, changed="updated")
+    updated = ledger.apply_outcomes(store, read(spark, folder, SEND_OUTCOMES))
+    companies = flag_ids(store.read(COMPANIES), updated, "updated")
     return companies.select("id", "email_sent", "sent_timestamp", "status", "error_message", "updated")
 
 
@@ -49,13 +49,12 @@ def upsert_ledger(spark: SparkSession, folder: str) -> DataFrame:
     store = trial_store(spark, folder, COMPANIES, LEDGER)
     report = ledger.upsert_ledger(store, read(spark, folder, SEND_OUTCOMES))
     action = F.when(F.col("id") >= report.first_new_id, "inserted").when(F.col("changed"), "updated").otherwise("kept")
-    return store.read(LEDGER, changed="changed").select(*LEDGER.columns, action.alias("action"))
+    return flag_ids(store.read(LEDGER), report.updated_rows, "changed").select(*LEDGER.columns, action.alias("action"))
 
 
 def append_send_log(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV send log after the outcomes are appended to it, with empty fields as null."""
-    store = trial_store(spark, folder, COMPANIES)
-    store.commit(Append(SEND_LOG, read(spark, folder, SEND_LOG)))
+    store = trial_store(spark, folder, COMPANIES, SEND_LOG)
     ledger.append_send_log(store, read(spark, folder, SEND_OUTCOMES))
     return store.read(SEND_LOG).replace("", None)
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postwright.operators import quality
-from postwright.plans import contacts, setup
+from postwright.operators.relational import spread
+from postwright.plans import contacts, imports
 from postwright.queries.snapshot import archived, read, restored, trial_store
 from postwright.sources import json_files, workbooks
 from postwright.tables import COMPANIES, DATA_FILES, LEDGER, MAIL_TEMPLATES
@@ -18,17 +19,19 @@ def load_contact_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_contact_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Which workbooks are unreadable, which lack required columns, and how complete the others are."""
-    return workbooks.workbook_verdicts(workbooks.decode_workbooks(archived(spark, folder, "workbook")))
+    # Decoding costs far more than moving the bytes, so the files are first dealt out evenly.
+    files = spread(archived(spark, folder, "workbook"))
+    return workbooks.workbook_verdicts(workbooks.decode_workbooks(files))
 
 
 def import_send_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The good records of all CSV send logs with their files; torn ones are set aside in the store."""
-    return setup.import_send_logs(trial_store(spark, folder), restored(spark, folder, "send_log"))
+    return imports.import_send_logs(trial_store(spark, folder), restored(spark, folder, "send_log")).imported
 
 
 def import_account_files(spark: SparkSession, folder: str) -> DataFrame:
     """The sender accounts of all JSON account files in list order, without passwords."""
-    return setup.import_accounts(trial_store(spark, folder), restored(spark, folder, "accounts"))
+    return imports.import_accounts(trial_store(spark, folder), restored(spark, folder, "accounts")).imported
 
 
 def import_run_state(spark: SparkSession, folder: str) -> DataFrame:

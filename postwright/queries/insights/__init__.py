@@ -41,7 +41,8 @@ def approx_send_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_delivery_failure(spark: SparkSession, folder: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """Every company's risk of a failed delivery, learned from the results before `test_from`."""
-    training = models.train_failure_model(trial_store(spark, folder, COMPANIES), test_from, scratch_folder(spark, "model"))
+    store = trial_store(spark, folder, COMPANIES)
+    training = models.train_failure_model(store, test_from, scratch_folder(spark, "model"))
     return training.scored.select(F.col("id").alias("company_id"), "split", "failed", "failure_probability")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwright.operators import reconcile
-from postwright.operators.relational import scalar, stack
+from postwright.operators.relational import flag_ids, scalar, stack
 from postwright.plans import ledger, setup
 from postwright.queries.snapshot import AS_OF, TODAY, read, read_each, trial_store
 from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, SEND_LOG
@@ -24,22 +24,19 @@ def init_tracking_store(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after the attempted companies that it lacked are `added`."""
     store = trial_store(spark, folder, COMPANIES, LEDGER)
-    ledger.backfill_ledger(store)
-    return store.read(LEDGER, changed="added")
+    report = ledger.backfill_ledger(store)
+    return store.read(LEDGER).withColumn("added", F.col("id") >= report.first_new_id)
 
 
 def manual_mark_and_sync(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every company after those up to the middle id are `marked` as sent and the ledger is `backfilled`."""
     store = trial_store(spark, folder, COMPANIES, LEDGER)
     lowest, highest = scalar(store.read(COMPANIES), F.struct(F.min("id"), F.max("id")))
-    ledger.mark_sent_through(store, ((lowest or 0) + (highest or 0)) // 2, as_of)
-    backfilled = store.last_written(LEDGER).select(F.col("company_id").alias("id"), F.lit(True).alias("backfilled"))
-    return (
-        store.read(COMPANIES, changed="marked")
-        .select("id", "email_sent", "sent_timestamp", "status", "error_message", "marked")
-        .join(backfilled, "id", "left")
-        .fillna(False, ["backfilled"])
-    )
+    report = ledger.mark_sent_through(store, ((lowest or 0) + (highest or 0)) // 2, as_of)
+    added = store.read(LEDGER).where(F.col("id") >= report.backfill.first_new_id)
+    states = store.read(COMPANIES).select("id", "email_sent", "sent_timestamp", "status", "error_message")
+    marked = flag_ids(states, report.marked_rows, "marked")
+    return flag_ids(marked, added.select(F.col("company_id").alias("id")), "backfilled")
 
 
 def mark_sent_by_name(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

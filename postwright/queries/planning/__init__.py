@@ -41,8 +41,9 @@ def assign_senders(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 def daily_run_outbox(spark: SparkSession, folder: str, run_at: datetime = NEXT_RUN, cursor: int = 20) -> DataFrame:
     """The rendered messages that the next run, resuming from a saved cursor, puts into the outbox."""
     store = trial_store(spark, folder, COMPANIES, SENDER_ACCOUNTS, EXHAUSTED_SENDERS, MAIL_TEMPLATES)
-    store.commit(state={CURSOR: cursor})
-    return daily_run.write_outbox(store, run_at).select("company_id", "sender_email", "recipient_email", "subject", "body")
+    store.save_state(CURSOR, cursor)
+    outbox = daily_run.write_outbox(store, run_at)
+    return outbox.select("company_id", "sender_email", "recipient_email", "subject", "body")
 
 
 def scheduled_run_calendar(spark: SparkSession, folder: str, start: date = CALENDAR_START) -> DataFrame:

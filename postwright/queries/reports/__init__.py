@@ -1,6 +1,6 @@
 """Dashboards, lists and exports."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from postwright.sources.store import Store
 from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, SEND_LOG
 
 
-def daily_trends(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+def daily_trends(spark: SparkSession, folder: str, today: date = TODAY, days: int = 30) -> DataFrame:
     """Sends and success rate per day over the last 30 days, newest first."""
-    return reports.daily_trends(read(spark, folder, LEDGER), today)
+    return reports.daily_trends(read(spark, folder, LEDGER, first_day=today - timedelta(days=days)), today, days)
 
 
 def template_performance(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from postwright.operators import accounts, sending
 from postwright.plans import run_state
 from postwright.queries.snapshot import AS_OF, read, read_each, trial_store
-from postwright.sources.store import Append
 from postwright.tables import EXHAUSTED_SENDERS, SEND_LOG, SEND_OUTCOMES, SENDER_ACCOUNTS
 
 
@@ -25,9 +24,7 @@ def available_senders(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 
 def account_status(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """For each account, whether it is exhausted and how many records it has in today's CSV send log."""
-    store = trial_store(spark, folder, SENDER_ACCOUNTS, EXHAUSTED_SENDERS)
-    store.commit(Append(SEND_LOG, read(spark, folder, SEND_LOG)))
-    return run_state.account_status(store, as_of)
+    return run_state.account_status(trial_store(spark, folder, SENDER_ACCOUNTS, EXHAUSTED_SENDERS, SEND_LOG), as_of)
 
 
 def update_exhausted(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

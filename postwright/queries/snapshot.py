@@ -1,14 +1,19 @@
-"""Opening a snapshot folder, and the moment at which queries look at it unless told otherwise."""
+"""Opening the folder that a query is given, and the moment at which it looks at the tables unless told otherwise.
 
-from datetime import UTC, datetime
+The folder is a snapshot, with one `NAME.parquet` per table, or the root of a store.
+"""
+
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postwright.plans.imports import whole_send_log
 from postwright.session import scratch_folder
+from postwright.sources.filesystem import Location
 from postwright.sources.folders import Folder, restore_files
 from postwright.sources.store import Store
-from postwright.tables import DATA_FILES, Table
+from postwright.tables import DATA_FILES, SEND_LOG, Table
 
 AS_OF = datetime(2024, 1, 30, 23, 59, 59, tzinfo=UTC)
 TODAY = AS_OF.date()
@@ -19,8 +24,16 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+def _in_snapshot(spark: SparkSession, folder: str, table: Table) -> bool:
+    return Location(spark, table_path(folder, table)).exists()
+
+
+def read(spark: SparkSession, folder: str, table: Table, first_day: date | None = None) -> DataFrame:
+    """A table with its declared schema. Where it is stored by day, the days before `first_day` are skipped."""
+    if _in_snapshot(spark, folder, table):
+        return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+    store = Store(spark, folder)
+    return whole_send_log(store) if table is SEND_LOG and store.version else store.read(table, first_day)
 
 
 def read_each(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -28,10 +41,17 @@ def read_each(spark: SparkSession, folder: str, *tables: Table) -> list[DataFram
 
 
 def trial_store(spark: SparkSession, folder: str, *tables: Table) -> Store:
-    """A new store in the shared scratch folder that starts out with the given tables of the snapshot."""
-    store = Store(spark, scratch_folder(spark, "store"))
-    store.attach({table: table_path(folder, table) for table in tables})
-    return store
+    """A new store in the shared scratch folder that starts out on the folder's files and never changes them."""
+    trial = Store(spark, folder).branch(scratch_folder(spark, "store"))
+    with trial.transaction():
+        for table in tables:
+            if not _in_snapshot(spark, folder, table):
+                continue
+            if table.file_format == "parquet":
+                trial.attach(table, table_path(folder, table), table.columns)
+            else:
+                trial.replace(table, read(spark, folder, table))
+    return trial
 
 
 def archived(spark: SparkSession, folder: str, kind: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postwright.operators.accounts import flag_blocked
 from postwright.operators.reconcile import states_with_ledger_counts
 from postwright.queries.snapshot import AS_OF, read, trial_store
-from postwright.streaming import jobs
+from postwright.streaming import jobs, tables
 from postwright.streaming.replay import replay
 from postwright.tables import (
     AUDIT_LINES,
@@ -27,7 +27,7 @@ def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The running counts of sends and failures per sender and day, once the whole log has arrived."""
     store = trial_store(spark, folder)
     replay(read(spark, folder, SEND_LOG), jobs.stream_daily_counts, store)
-    return store.read_or_empty(jobs.SENDER_DAILY_COUNTS)
+    return store.read_or_empty(tables.SENDER_DAILY_COUNTS)
 
 
 def stream_apply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,21 +41,21 @@ def stream_sender_state(spark: SparkSession, folder: str, as_of: datetime = AS_O
     """Which senders are blocked by a quota error, and when each is released."""
     store = trial_store(spark, folder)
     replay(read(spark, folder, SEND_OUTCOMES), jobs.stream_sender_states, store)
-    return flag_blocked(store.read_or_empty(jobs.SENDER_STATES), as_of)
+    return flag_blocked(store.read_or_empty(tables.SENDER_STATES), as_of)
 
 
 def stream_resolve_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """One current outcome per message, from repeated and out-of-order delivery tries."""
     store = trial_store(spark, folder)
     replay(read(spark, folder, DELIVERY_ATTEMPTS), jobs.stream_attempts, store)
-    return store.read_or_empty(jobs.MESSAGE_OUTCOMES)
+    return store.read_or_empty(tables.MESSAGE_OUTCOMES)
 
 
 def stream_contact_intake(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned row per contact and how often it was seen, from sheets as they landed."""
     store = trial_store(spark, folder)
     replay(read(spark, folder, RAW_CONTACTS), jobs.stream_contacts, store)
-    contacts = store.read_or_empty(jobs.CURRENT_CONTACTS)
+    contacts = store.read_or_empty(tables.CURRENT_CONTACTS)
     return contacts.select(*CONTACT_KEY, *SHEET_ORDER, "location", "position", "times_seen")
 
 
@@ -63,11 +63,11 @@ def stream_campaign_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's success rate over 24-hour windows that slide by six hours."""
     store = trial_store(spark, folder, CAMPAIGNS)
     replay(read(spark, folder, LEDGER), jobs.stream_campaign_windows, store)
-    return store.read_or_empty(jobs.CAMPAIGN_WINDOWS).drop("campaign_id")
+    return store.read_or_empty(tables.CAMPAIGN_WINDOWS).drop("campaign_id")
 
 
 def stream_run_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each host's latest run with its start, end and error, from audit lines as they arrived."""
     store = trial_store(spark, folder)
     replay(read(spark, folder, AUDIT_LINES), jobs.stream_run_status, store)
-    return store.read_or_empty(jobs.RUN_STATUS)
+    return store.read_or_empty(tables.RUN_STATUS)

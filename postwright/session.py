@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these settings. They only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,20 +18,24 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has the statistics that time filters are pushed down to.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark drops a checkpoint once nothing refers to it, so a stream does not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python call site of every column expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("postwright").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("postwright").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for intermediate data. Only a local session may leave it unset."""
+    """The folder that the cluster names for intermediate data. Only a session on one machine may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="postwright-")
     if not spark.sparkContext.getCheckpointDir():
@@ -45,3 +52,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write `rows` as Parquet into the shared folder and read them back.
+
+    This costs more than `materialize`, but Spark then knows their real size. If they turn out to be few, it
+    broadcasts them, and the large table that they are joined to is never shuffled.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a block. Their lineage stays, so lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -25,7 +25,11 @@ class Location:
         return self._system.exists(self._path)
 
     def is_file(self) -> bool:
-        return self._system.isFile(self._path)
+        return self.exists() and self._system.getFileStatus(self._path).isFile()
+
+    def names(self) -> list[str]:
+        """The names in this folder; none if it is absent."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

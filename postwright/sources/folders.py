@@ -1,5 +1,6 @@
 """Folders of delivered files, and restoring such folders from an archive table."""
 
+import re
 from dataclasses import dataclass
 from urllib.parse import quote
 from uuid import uuid4
@@ -42,28 +43,23 @@ class Folder:
             return _percent_decode(F.regexp_replace(relative, "(^|/).", ""))
         return F.when(relative == "", F.substring_index(full, "/", -1)).otherwise(relative)
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """path, modified_at, size_bytes and content of every file. Content is read only if it is selected.
+    def _binary(self, spark: SparkSession) -> DataFrame:
+        return self.reader(spark).format("binaryFile").load(self.path)
 
-        Spark lists empty files but gives no row for them, so they are added from the listing.
-        """
-        found = self.reader(spark).format("binaryFile").load(self.path)
-        listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
-        filled = found.select(
+    def files(self, spark: SparkSession) -> DataFrame:
+        """path, modified_at, size_bytes and content of the files that have any. Content is read only if it is used."""
+        return self._binary(spark).select(
             self.name_of(spark).alias("path"),
             F.col("modificationTime").alias("modified_at"),
             F.col("length").alias("size_bytes"),
             "content",
         )
-        empty = listed.select(self.name_of(spark, "path").alias("path")).join(filled, "path", "left_anti")
-        blank = {"size_bytes": F.lit(0).cast("bigint"), "content": F.lit(b"")}
-        return filled.unionByName(empty.withColumns(blank), allowMissingColumns=True)
-
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core some rows ahead of costly parsing, if they come from too few files to do so."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    def empty_files(self, spark: SparkSession) -> DataFrame:
+        """path and reason of the files without content, which Spark lists but gives no row for."""
+        listed = spark.createDataFrame(pa.table({"uri": pa.array(self._binary(spark).inputFiles(), pa.string())}))
+        paths = listed.select(self.name_of(spark, "uri").alias("path"))
+        return paths.join(self.files(spark), "path", "left_anti").withColumn("reason", F.lit("empty file"))
 
 
 def restore_files(archive: DataFrame, path: str) -> Folder:
@@ -72,7 +68,9 @@ def restore_files(archive: DataFrame, path: str) -> Folder:
     Archived paths are data, so they are escaped: none can leave the folder or be hidden from Spark. A file
     appears only once it is whole, and a retried task writes the same files again.
     """
-    uri = Location(archive.sparkSession, path).uri
+    target = Location(archive.sparkSession, path)
+    target.create_folder()
+    uri = re.sub("^s3a:", "s3:", target.uri)
 
     def write(batches):
         system, root = FileSystem.from_uri(uri)
@@ -89,6 +87,5 @@ def restore_files(archive: DataFrame, path: str) -> Folder:
                 system.move(draft, f"{parent}/f{last}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    Location(archive.sparkSession, path).create_folder()
     archive.select("path", "content").mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
     return Folder(path, escaped=True)

@@ -1,6 +1,6 @@
 """The JSON files that operators keep: sender accounts, saved run state and campaign requests.
 
-Each function takes rows with `path` and `content`, from `Folder.files` or from an archive table.
+Files are given as rows with `path` and `content`, from `Folder.files` or from an archive table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,21 +15,22 @@ from postwright.tables import SENDER_ACCOUNTS
 _ACCOUNT_FIELDS = ", ".join(f"{name}: {kind}" for name, kind in SENDER_ACCOUNTS.types.items() if name != "pos")
 
 
-def _account_document() -> Column:
-    return parse_document(F.col("content"), f"struct<email_accounts: array<struct<{_ACCOUNT_FIELDS}>>>")
+def parse_account_files(files: DataFrame) -> DataFrame:
+    """Each file's `path` and its `document`, which is null unless the file is one JSON object."""
+    document = parse_document(F.col("content"), f"struct<email_accounts: array<struct<{_ACCOUNT_FIELDS}>>>")
+    return files.select("path", document.alias("document"))
 
 
-def account_records(files: DataFrame) -> DataFrame:
+def account_records(parsed: DataFrame) -> DataFrame:
     """One row per listed account, with its file's path and its place in the list from 0."""
-    listed = files.select("path", F.posexplode(_account_document()["email_accounts"]).alias("pos", "account"))
+    listed = parsed.select("path", F.posexplode("document.email_accounts").alias("pos", "account"))
     return listed.select("path", "pos", "account.*")
 
 
-def rejected_account_files(files: DataFrame) -> DataFrame:
+def rejected_account_files(parsed: DataFrame) -> DataFrame:
     """path and reason of the files without a readable account list. It quotes none of their content."""
-    document = _account_document()
-    reason = F.when(document.isNull(), "not a JSON object").otherwise("no email_accounts list")
-    return files.where(document["email_accounts"].isNull()).select("path", reason.alias("reason"))
+    reason = F.when(F.col("document").isNull(), "not a JSON object").otherwise("no email_accounts list")
+    return parsed.where(F.col("document.email_accounts").isNull()).select("path", reason.alias("reason"))
 
 
 def run_states(files: DataFrame) -> DataFrame:

@@ -1,28 +1,27 @@
-"""A set of tables that jobs change together or not at all.
+"""A set of tables in plain Parquet and CSV folders, which a job changes together or not at all.
 
-Parquet cannot be updated in place, and a job such as recording a day's outcomes has to change several
-tables at once. So a commit lets Spark write new folders and then adds one small JSON file that lists the
-current folders of every table. Until that file exists, readers see the old tables. Nothing is ever
-overwritten or deleted, and a DataFrame read before a commit stays valid after it.
+Files cannot be updated in place, and a job such as recording a day's outcomes has to change several tables at
+once. So Spark always writes to a new folder, and the job ends by adding one small JSON file that lists the current
+folders of every table. Until that file exists, readers see the old tables. Nothing is overwritten or deleted, and a
+DataFrame that was read before a change stays valid after it.
 
-An update costs only the rows it changes: they are written as a patch that readers lay over the table.
-`compact` folds patches back in. A store takes one writer at a time.
+An update writes only the rows that it changes, as a patch that readers join over the table. `compact` folds the
+patches in. A store takes one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwright.functions.times import midnight, utc_day
-from postwright.operators.relational import stack
+from postwright.operators.relational import lookup, next_id, stack
 from postwright.sources.csv_files import read_csv, write_csv
 from postwright.sources.filesystem import Location
 from postwright.tables import LayoutError, Table, require_columns
@@ -30,57 +29,43 @@ from postwright.tables import LayoutError, Table, require_columns
 # With this many patches on a table, the next upsert first merges them into one.
 MAX_PATCHES = 8
 
-_DAY, _PATCH, _LATEST = "utc_day", "_patch", "_latest"
+_DAY, _PATCH = "utc_day", "patch_no"
 
 
 class StaleStoreError(RuntimeError):
-    """Another writer committed after this store was opened."""
+    """Another writer changed the store after this one opened it."""
 
 
-@dataclass(frozen=True)
-class Change:
-    table: Table
-    rows: DataFrame
-
-
-class Replace(Change):
-    """The rows become the whole table."""
-
-
-class Append(Change):
-    """The rows are added. Their keys, if the table has any, must be new."""
-
-
-class Upsert(Change):
-    """The rows take the place of all stored rows with the same key; those with new keys are added."""
-
-
-@dataclass(frozen=True)
+@dataclass
 class _Folders:
-    """Where one table's rows lie. `latest` is the folder that its last change wrote."""
+    """The columns that a table was stored with, and where its rows lie."""
 
     columns: list[str]
     by_day: str | None = None
     parts: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
-    latest: str | None = None
 
 
 class Store:
-    """The tables under `root` as of the last commit that this object has seen."""
+    """The tables under `root`, as of the last version that this object has seen.
+
+    `replace`, `append` and `upsert` return the rows as they were written. Each takes effect at once, unless it is
+    part of a `transaction`.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = str(Location(spark, str(root)))
+        self._in_transaction = False
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with commits made through other objects or processes."""
+        """Catch up with the changes of other writers. The last version is searched for, as listing all is slow."""
         beyond = 1
-        while self._commit_file(beyond).exists():
+        while self._version_file(beyond).exists():
             beyond *= 2
-        self.version = bisect_left(range(1, beyond), True, key=lambda n: not self._commit_file(n).exists())
-        saved = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
+        self.version = bisect_left(range(1, beyond), True, key=lambda n: not self._version_file(n).exists())
+        saved = json.loads(self._version_file(self.version).read_text()) if self.version else {}
         self.state: dict = saved.get("state", {})
         self._tables = {name: _Folders(**folders) for name, folders in saved.get("tables", {}).items()}
 
@@ -95,72 +80,151 @@ class Store:
         for table in tables:
             require_columns(self._tables[table.name].columns, table.columns, table.name)
 
-    def paths(self, table: Table, patches: bool = True) -> list[str]:
-        """The folders that hold a table now."""
+    def paths(self, table: Table) -> list[str]:
+        """The folders that hold a table, without its patches."""
         folders = self._tables.get(table.name, _Folders([]))
-        listed = (folders.by_day, *folders.parts, *(folders.patches if patches else []))
-        return [self._path(folder) for folder in listed if folder]
-
-    def read(self, table: Table, days: tuple[date, date] | None = None, changed: str | None = None) -> DataFrame:
-        """A table with its declared schema.
+        return [self._path(folder) for folder in (folders.by_day, *folders.parts) if folder]
 
-        `days` keeps the rows from a first to a last UTC day and skips the folders of all other days.
-        `changed` names an extra column that tells which rows the table's last change wrote.
-        """
+    def read(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """A table with its declared schema. For a dated table, a first or last UTC day skips the other folders."""
         self.require(table)
-        rows = self.patched(table, self._read_parts(table, self._tables[table.name], days))
-        if days:
-            stamp = F.col(table.day_column)
-            rows = rows.where((stamp >= midnight(days[0])) & (stamp < midnight(days[1] + timedelta(days=1))))
-        return rows.select(*table.columns, *([F.col(_LATEST).alias(changed)] if changed else []))
-
-    def patched(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Lay a table's patches over rows read from its other folders."""
-        folders = self._tables[table.name]
-        if not folders.patches:
-            return rows
-        untouched = rows.join(self._scan(table, folders.patches), list(table.key), "left_anti")
-        return stack(untouched, self._read_patches(table, folders))
+        rows = self.with_patches(table, self._unpatched(table, first_day, last_day))
+        if first_day:
+            rows = rows.where(F.col(table.day_column) >= midnight(first_day))
+        if last_day:
+            rows = rows.where(F.col(table.day_column) < midnight(last_day + timedelta(days=1)))
+        return rows.select(*table.columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else table.empty(self.spark)
 
-    def last_written(self, table: Table) -> DataFrame:
-        """The rows that the table's last change wrote."""
-        latest = self._tables[table.name].latest
-        return self._scan(table, [latest] if latest else []).select(*table.columns)
-
-    def create(self, *tables: Table) -> list[Table]:
-        """Create those of the tables that are absent, empty, and return them."""
-        absent = [table for table in tables if not self.has(table)]
-        if absent:
-            self._publish({table.name: _Folders(table.columns) for table in absent}, {})
-        return absent
-
-    def attach(self, paths: Mapping[Table, str]) -> None:
-        """Make existing Parquet files the content of tables without copying them. They are only ever read."""
-        located = {table: str(Location(self.spark, path)) for table, path in paths.items()}
-        self._publish({table.name: _Folders(table.columns, parts=[path]) for table, path in located.items()}, {})
-
-    def commit(self, *changes: Change, state: Mapping | None = None) -> None:
-        """Make all changes and set entries of `state` at once. The tables are written side by side."""
-        if len({change.table.name for change in changes}) < len(changes):
-            raise ValueError("A commit takes one change per table")
-        with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(self._apply), each) for each in changes]
-        self._publish({change.table.name: write.result() for change, write in zip(changes, writes)}, state or {})
+    def with_patches(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Lay a table's patches over rows that were read from its `paths`."""
+        patches = self._tables[table.name].patches
+        if not patches:
+            return rows
+        untouched = rows.join(self._scan(table, patches), list(table.key), "left_anti")
+        return stack(untouched, self._merged(table, patches))
+
+    def next_id(self, table: Table) -> int:
+        """The id after a table's highest. Outdated rows may count as well, which spares the join with patches."""
+        if not self.has(table):
+            return 1
+        return next_id(stack(self._unpatched(table), self._scan(table, self._tables[table.name].patches)))
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Publish all changes made in the block at its end, or none if it raises. Blocks may be nested."""
+        if self._in_transaction:
+            yield
+            return
+        self._in_transaction = True
+        try:
+            yield
+            self._publish()
+        except BaseException:
+            self.refresh()
+            raise
+        finally:
+            self._in_transaction = False
+
+    def save_state(self, name: str, value: int) -> None:
+        """Keep a number, such as a cursor, in `state`."""
+        with self.transaction():
+            self.state[name] = value
+
+    def clear(self, table: Table) -> None:
+        """Make a table empty, creating it if it is absent."""
+        with self.transaction():
+            self._tables[table.name] = _Folders(table.columns)
+
+    def attach(self, table: Table, path: str, columns: Sequence[str] | None = None) -> None:
+        """Make existing Parquet files the content of a table without copying them. They are only ever read.
+
+        Their `columns` are looked up in the files unless they are given.
+        """
+        columns = columns or self.spark.read.option("mergeSchema", True).parquet(path).columns
+        with self.transaction():
+            self._tables[table.name] = _Folders(list(columns), parts=[str(Location(self.spark, path))])
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole table. A dated table is written as one folder per day."""
+        with self.transaction():
+            self.clear(table)
+            if not table.day_column:
+                return self.append(table, rows)
+            folder = self._tables[table.name].by_day = self._new_folder(table)
+            dated = table.project(rows).withColumn(_DAY, utc_day(table.day_column))
+            # Unlike a repartition by day, a rebalance splits a busy day over several tasks.
+            dated.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(self._path(folder))
+            return self.read(table)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, whose keys must be new. They are not split by day, which would scatter tiny files."""
+        with self.transaction():
+            folder = self._write(table, rows)
+            self._tables.setdefault(table.name, _Folders(table.columns)).parts.append(folder)
+            return self._scan(table, [folder])
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Put rows in the place of all stored rows with the same key, and add those whose key is new."""
+        if not self.paths(table):
+            return self.append(table, rows)
+        with self.transaction():
+            folders = self._tables[table.name]
+            if len(folders.patches) >= MAX_PATCHES:
+                folders.patches = [self._write(table, self._merged(table, folders.patches))]
+            folders.patches.append(self._write(table, rows))
+            return self._scan(table, folders.patches[-1:])
 
     def compact(self, table: Table) -> None:
         """Rewrite a table as one folder without patches."""
-        self.commit(Replace(table, self.read(table)))
-
-    def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_commits/{version:010}.json")
+        self.replace(table, self.read(table))
+
+    def branch(self, root: str) -> "Store":
+        """A new store that starts out on this one's files. What is done to either does not affect the other."""
+        other = Store(self.spark, root)
+        if other.version:
+            raise FileExistsError(f"{other.root} holds a store already")
+        with other.transaction():
+            other.state = dict(self.state)
+            for name, own in self._tables.items():
+                parts, patches = ([self._path(folder) for folder in listed] for listed in (own.parts, own.patches))
+                other._tables[name] = _Folders(own.columns, own.by_day and self._path(own.by_day), parts, patches)
+        return other
+
+    def outdated_paths(self) -> list[str]:
+        """The folders that only earlier versions use. They may be removed once no job or branch reads them."""
+        used = {folder for each in self._tables.values() for folder in (each.by_day, *each.parts, *each.patches)}
+        found = (f"{name}/{child}" for name in self._tables for child in Location(self.spark, self._path(name)).names())
+        return sorted(self._path(folder) for folder in found if folder not in used)
+
+    def _version_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_versions/{version:010}.json")
+
+    def _publish(self) -> None:
+        saved = {"tables": {name: asdict(folders) for name, folders in self._tables.items()}, "state": self.state}
+        try:
+            self._version_file(self.version + 1).create_text(json.dumps(saved, indent=1))
+        except FileExistsError as taken:
+            raise StaleStoreError(f"{self.root} has moved past version {self.version}") from taken
+        self.version += 1
 
     def _path(self, folder: str) -> str:
-        """Attached files are listed by URI, the store's own folders relative to its root."""
+        """Foreign files are listed by URI, and the store's own folders relative to its root."""
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
+    def _new_folder(self, table: Table) -> str:
+        return f"{table.name}/{self.version + 1:010}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        folder = self._new_folder(table)
+        if table.file_format == "csv":
+            write_csv(rows, table, self._path(folder))
+        else:
+            table.project(rows).write.parquet(self._path(folder))
+        return folder
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         paths = [self._path(folder) for folder in folders]
         if not paths:
@@ -169,67 +233,20 @@ class Store:
             return read_csv(self.spark, table, *paths)
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
-    def _read_parts(self, table: Table, folders: _Folders, days: tuple[date, date] | None) -> DataFrame:
-        earlier = [part for part in folders.parts if part != folders.latest]
-        scans = [(self._scan(table, earlier), False)]
-        if folders.latest in folders.parts:
-            scans.append((self._scan(table, [folders.latest]), True))
-        if folders.by_day:
-            by_day = self.spark.read.schema(f"{table.ddl}, {_DAY} date").parquet(self._path(folders.by_day))
-            wanted = by_day.where(F.col(_DAY).between(*days)) if days else by_day
-            scans.append((wanted.drop(_DAY), folders.by_day == folders.latest))
-        return stack(*(rows.withColumn(_LATEST, F.lit(latest)) for rows, latest in scans))
-
-    def _read_patches(self, table: Table, folders: _Folders) -> DataFrame:
-        """The rows of each patched key in the newest patch that has it."""
-        rows = stack(
-            *(
-                self._scan(table, [patch]).withColumns({_PATCH: F.lit(n), _LATEST: F.lit(patch == folders.latest)})
-                for n, patch in enumerate(folders.patches)
-            )
-        )
-        if len(folders.patches) > 1:
-            newest = rows.groupBy(*table.key).agg(F.max(_PATCH).alias(_PATCH))
-            rows = rows.join(newest, [*table.key, _PATCH], "left_semi")
-        return rows.drop(_PATCH)
-
-    def _write(self, table: Table, rows: DataFrame, by_day: bool = False) -> str:
-        folder = f"{table.name}/{self.version + 1:010}-{uuid.uuid4().hex[:12]}"
-        if table.file_format == "csv":
-            write_csv(rows, table, self._path(folder))
-        elif by_day:
-            # Unlike a repartition by day, a rebalance splits a busy day over several tasks.
-            dated = table.project(rows).withColumn(_DAY, utc_day(table.day_column))
-            dated.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(self._path(folder))
-        else:
-            table.project(rows).write.parquet(self._path(folder))
-        return folder
-
-    def _apply(self, change: Change) -> _Folders:
-        """Write a change's rows and return the table's folders after it.
+    def _unpatched(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        folders = self._tables[table.name]
+        rows = self._scan(table, folders.parts)
+        if not folders.by_day:
+            return rows
+        days = self.spark.read.schema(f"{table.ddl}, {_DAY} date").parquet(self._path(folders.by_day))
+        if first_day or last_day:
+            days = days.where(F.col(_DAY).between(first_day or F.col(_DAY), last_day or F.col(_DAY)))
+        return stack(days.drop(_DAY), rows)
 
-        Only a whole table is split by day. Splitting every batch would scatter tiny files over many days.
-        """
-        table = change.table
-        if isinstance(change, Replace) and table.day_column:
-            written = self._write(table, change.rows, by_day=True)
-            return _Folders(table.columns, by_day=written, latest=written)
-        written = self._write(table, change.rows)
-        if isinstance(change, Replace) or not self.paths(table):
-            return _Folders(table.columns, parts=[written], latest=written)
-        before = self._tables[table.name]
-        if isinstance(change, Append):
-            return replace(before, parts=[*before.parts, written], latest=written)
-        patches = before.patches
-        if len(patches) >= MAX_PATCHES:
-            patches = [self._write(table, self._read_patches(table, before))]
-        return replace(before, patches=[*patches, written], latest=written)
-
-    def _publish(self, changed: Mapping[str, _Folders], state: Mapping) -> None:
-        tables, state = self._tables | changed, self.state | dict(state)
-        saved = {"tables": {name: asdict(folders) for name, folders in tables.items()}, "state": state}
-        try:
-            self._commit_file(self.version + 1).create_text(json.dumps(saved, indent=1))
-        except FileExistsError as taken:
-            raise StaleStoreError(f"{self.root} has moved past version {self.version}") from taken
-        self.version, self._tables, self.state = self.version + 1, tables, state
+    def _merged(self, table: Table, patches: Sequence[str]) -> DataFrame:
+        """The rows of each patched key in the newest patch that has it."""
+        if len(patches) == 1:
+            return self._scan(table, patches)
+        rows = stack(*(self._scan(table, [patch]).withColumn(_PATCH, F.lit(n)) for n, patch in enumerate(patches)))
+        newest = rows.groupBy(*table.key).agg(F.max(_PATCH).alias(_PATCH))
+        return lookup(rows, newest, [*table.key, _PATCH], "left_semi").drop(_PATCH)

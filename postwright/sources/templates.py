@@ -2,9 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postwright.sources.folders import Folder
+
+# The subject of a template that is read from a file, which holds only a body.
+DEFAULT_SUBJECT = "Application for {position} at {company_name}"
+
 
 class UnknownTemplateError(LookupError):
     """No template has the requested name."""
@@ -19,6 +24,17 @@ class Template:
     is_html: bool = True
 
 
+def read_templates(spark: SparkSession, folder: Folder, subject: str = DEFAULT_SUBJECT) -> DataFrame:
+    """One template per UTF-8 file of a folder, named by its path without the extension."""
+    return folder.files(spark).select(
+        F.regexp_replace("path", r"\.[^./]*\z", "").alias("name"),
+        F.lit(subject).alias("subject"),
+        F.col("content").cast("string").alias("body"),
+        F.col("path").rlike(r"(?i)\.html?\z").alias("is_html"),
+        F.array().cast("array<string>").alias("attachments"),
+    )
+
+
 def find_template(templates: DataFrame, name: str) -> Template:
     """Fetch the one template of that exact name, so that it can be compiled into a column expression."""
     found = templates.where(F.col("name") == name).select("subject", "body", "is_html").first()

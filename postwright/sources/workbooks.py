@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwright.sources import xlsx
-from postwright.sources.folders import spread
 from postwright.tables import CONTACT_KEY, RAW_CONTACTS, SHEET_COLUMNS
 
 # Cell texts that stand for no value.
@@ -55,7 +54,7 @@ def decode_workbooks(files: DataFrame, missing_markers: frozenset[str] = MISSING
             for some in batched(rows, _ROWS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(some, _DECODED)
 
-    return spread(files.select("path", "content")).mapInArrow(decode, _DECODED_DDL)
+    return files.select("path", "content").mapInArrow(decode, _DECODED_DDL)
 
 
 def workbook_verdicts(decoded: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Following a folder of arriving files, and committing each micro-batch to a store exactly once."""
+"""Following a folder of arriving files, and entering each micro-batch in a store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postwright.sources.csv_files import csv_reader, with_times
-from postwright.sources.store import Change, Store
+from postwright.sources.filesystem import Location
+from postwright.sources.store import Store
 from postwright.tables import Table
 
 
@@ -33,22 +34,28 @@ class Feed:
 
 
 def follow(
-    rows: DataFrame, feed: Feed, store: Store, name: str, changes_for: Callable[[DataFrame], Sequence[Change]]
+    rows: DataFrame, feed: Feed, store: Store, name: str, enter: Callable[[DataFrame], object]
 ) -> StreamingQuery:
-    """Start a query that commits `changes_for` each micro-batch, resuming where the last one of its name stopped.
+    """Start a query that lets `enter` write each micro-batch, resuming where the last query of its name stopped.
 
-    The batch's number is saved in the same commit as its changes. When Spark replays a batch that was
-    committed just before a stop, the number shows it, and the batch only rebuilds the query's own state.
+    The batch's number is saved in the same transaction as its changes. When Spark replays a batch that was entered
+    just before a stop, the number shows it, and the batch only rebuilds the query's own state.
     """
+    checkpoint = f"{store.root}/_streams/{name}"
     last_batch = f"{name}.last_batch"
+    store.refresh()
+    if last_batch in store.state and not Location(store.spark, checkpoint).exists():
+        raise FileNotFoundError(f"The store has batches of {name}, but their checkpoint {checkpoint} is gone")
 
-    def commit(batch: DataFrame, number: int) -> None:
+    def enter_once(batch: DataFrame, number: int) -> None:
         store.refresh()
-        if number > store.state.get(last_batch, -1):
-            store.commit(*changes_for(batch), state={last_batch: number})
-        else:
+        if number <= store.state.get(last_batch, -1):
             batch.write.format("noop").mode("append").save()
+            return
+        with store.transaction():
+            enter(batch)
+            store.save_state(last_batch, number)
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_streams/{name}")
-    return writer.foreachBatch(commit).trigger(**trigger).start()
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(enter_once).trigger(**trigger).start()

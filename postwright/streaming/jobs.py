@@ -1,8 +1,8 @@
 """The live jobs. Each runs the same operators as its batch counterpart and ends with the same result.
 
-A late row counts however late it is, so there are no watermarks: state grows with the number of keys, not
-with the number of rows. Aggregates combine each batch before the shuffle, so a hot key costs one row per
-task. On a cluster, keep that state in the RocksDB state store.
+A late row counts however late it is, so there are no watermarks: state grows with the number of keys, not with the
+number of rows. Aggregates combine each batch before the shuffle, so a hot key costs one row per task, and a batch
+writes only the keys that it changed.
 """
 
 from pyspark.sql import DataFrame
@@ -11,12 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postwright.operators import audit, contacts, delivery, recording, reports
 from postwright.operators.accounts import DEFAULT_SETTINGS, sender_states
-from postwright.operators.relational import stack
+from postwright.operators.relational import lookup, stack
 from postwright.operators.sending import sender_daily_counts
-from postwright.plans.ledger import result_changes
+from postwright.plans.ledger import record_results
 from postwright.session import materialize
-from postwright.sources.store import Change, Store, Upsert
+from postwright.sources.store import Store
 from postwright.streaming.feeds import Feed, follow
+from postwright.streaming.tables import (
+    CAMPAIGN_WINDOWS,
+    CURRENT_CONTACTS,
+    CURRENT_RUN_EVENTS,
+    LEADING_TRIES,
+    MESSAGE_OUTCOMES,
+    RUN_STATUS,
+    SENDER_DAILY_COUNTS,
+    SENDER_STATES,
+)
 from postwright.tables import (
     AUDIT_LINES,
     CAMPAIGNS,
@@ -30,77 +40,24 @@ from postwright.tables import (
     Table,
 )
 
-SENDER_DAILY_COUNTS = Table(
-    "sender_daily_counts",
-    dict(sender_email="string", day="date", sends="bigint", failed="bigint"),
-    key=("sender_email", "day"),
-)
-SENDER_STATES = Table(
-    "sender_states",
-    dict(sender_email="string", last_seen="timestamp", last_exhausted_at="timestamp", blocked_until="timestamp"),
-    key=("sender_email",),
-)
-CURRENT_CONTACTS = Table("current_contacts", RAW_CONTACTS.types | dict(times_seen="bigint"), key=CONTACT_KEY)
-CAMPAIGN_WINDOWS = Table(
-    "campaign_windows",
-    dict(
-        campaign_id="bigint",
-        campaign_name="string",
-        window_start="timestamp",
-        total_sent="bigint",
-        successful="bigint",
-        failed="bigint",
-        success_rate="double",
-    ),
-    key=("campaign_id", "window_start"),
-)
-LEADING_TRIES = Table(
-    "leading_tries",
-    dict(
-        attempt_id="bigint",
-        message_id="bigint",
-        company_id="bigint",
-        sender_email="string",
-        ts="timestamp",
-        result="string",
+# For a session that runs live jobs: their state is kept on the executors' disks and not on their heaps.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    key=("message_id",),
-)
-MESSAGE_OUTCOMES = Table(
-    "message_outcomes",
-    dict(
-        message_id="bigint",
-        attempt_id="bigint",
-        company_id="bigint",
-        sender_email="string",
-        ts="timestamp",
-        success="boolean",
-        exhausted="boolean",
-        error="string",
-    ),
-    key=("message_id",),
-)
-CURRENT_RUN_EVENTS = Table(
-    "current_run_events",
-    dict(log_file="string", line_no="bigint", ts="timestamp", event="string", error="string"),
-    key=("log_file",),
-)
-RUN_STATUS = Table(
-    "run_status",
-    dict(log_file="string", started_at="timestamp", ended_at="timestamp", error="string", state="string"),
-    key=("log_file",),
-)
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _mirror(aggregate: DataFrame, feed: Feed, store: Store, table: Table) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting the rows that each batch changes."""
-    return follow(aggregate, feed, store, table.name, lambda changed: [Upsert(table, changed)])
+    return follow(aggregate, feed, store, table.name, lambda changed: store.upsert(table, changed))
 
 
 def _with_stored(store: Store, table: Table, arrived: DataFrame) -> DataFrame:
     """The arrived rows together with the stored rows of the same keys."""
-    touched = arrived.select(*table.key).distinct()
-    return stack(store.read_or_empty(table).join(touched, list(table.key), "left_semi"), arrived)
+    stored = lookup(store.read_or_empty(table), arrived.select(*table.key).distinct(), table.key, "left_semi")
+    return stack(stored.select(*arrived.columns), arrived)
 
 
 def stream_daily_counts(store: Store, feed: Feed) -> StreamingQuery:
@@ -123,12 +80,12 @@ def stream_contacts(store: Store, feed: Feed) -> StreamingQuery:
 def stream_campaign_windows(store: Store, feed: Feed) -> StreamingQuery:
     """Keep each stored campaign's success rate over sliding 24-hour windows of arriving ledger rows."""
 
-    def changes_for(counts: DataFrame) -> list[Change]:
+    def enter(counts: DataFrame) -> None:
         names = store.read(CAMPAIGNS).select(F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"))
-        return [Upsert(CAMPAIGN_WINDOWS, reports.with_success_rate(names.join(materialize(counts), "campaign_id")))]
+        store.upsert(CAMPAIGN_WINDOWS, reports.with_success_rate(names.join(materialize(counts), "campaign_id")))
 
     counts = reports.sliding_campaign_counts(feed.read(store.spark, LEDGER))
-    return follow(counts, feed, store, CAMPAIGN_WINDOWS.name, changes_for)
+    return follow(counts, feed, store, CAMPAIGN_WINDOWS.name, enter)
 
 
 def stream_outcomes(store: Store, feed: Feed) -> StreamingQuery:
@@ -137,7 +94,7 @@ def stream_outcomes(store: Store, feed: Feed) -> StreamingQuery:
     The query's state holds each company's last outcome by time, so an older one that arrives late loses.
     """
     results = recording.last_results(feed.read(store.spark, SEND_OUTCOMES))
-    return follow(results, feed, store, "outcomes", lambda changed: result_changes(store, materialize(changed)))
+    return follow(results, feed, store, "outcomes", lambda changed: record_results(store, materialize(changed)))
 
 
 def stream_attempts(store: Store, feed: Feed, max_tries: int = DEFAULT_SETTINGS.max_retries) -> StreamingQuery:
@@ -146,19 +103,20 @@ def stream_attempts(store: Store, feed: Feed, max_tries: int = DEFAULT_SETTINGS.
     Only a message's first tries can ever decide it, so only those are stored to be weighed against late ones.
     """
 
-    def changes_for(attempts: DataFrame) -> list[Change]:
+    def enter(attempts: DataFrame) -> None:
         tries = _with_stored(store, LEADING_TRIES, delivery.classified_tries(attempts)).distinct()
-        leading = materialize(delivery.leading_tries(tries, max_tries))
-        return [Upsert(LEADING_TRIES, leading), Upsert(MESSAGE_OUTCOMES, delivery.decide(leading))]
+        leading = store.upsert(LEADING_TRIES, delivery.leading_tries(tries, max_tries))
+        store.upsert(MESSAGE_OUTCOMES, delivery.decide(leading))
 
-    return follow(feed.read(store.spark, DELIVERY_ATTEMPTS), feed, store, MESSAGE_OUTCOMES.name, changes_for)
+    return follow(feed.read(store.spark, DELIVERY_ATTEMPTS), feed, store, MESSAGE_OUTCOMES.name, enter)
 
 
 def stream_run_status(store: Store, feed: Feed) -> StreamingQuery:
     """Show each host's latest run from arriving audit lines."""
 
-    def changes_for(events: DataFrame) -> list[Change]:
-        current = materialize(audit.since_last_start(_with_stored(store, CURRENT_RUN_EVENTS, events)))
-        return [Upsert(CURRENT_RUN_EVENTS, current), Upsert(RUN_STATUS, audit.run_status(current))]
+    def enter(events: DataFrame) -> None:
+        known = materialize(_with_stored(store, CURRENT_RUN_EVENTS, events))
+        current = store.upsert(CURRENT_RUN_EVENTS, audit.since_last_start(known))
+        store.upsert(RUN_STATUS, audit.run_status(current))
 
-    return follow(audit.run_events(feed.read(store.spark, AUDIT_LINES)), feed, store, RUN_STATUS.name, changes_for)
+    return follow(audit.run_events(feed.read(store.spark, AUDIT_LINES)), feed, store, RUN_STATUS.name, enter)

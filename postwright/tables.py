@@ -241,9 +241,12 @@ OUTBOX = Table(
 )
 
 # The messages that a job has entered already, so that neither a rerun nor a redelivery counts one twice.
-RECORDED_MESSAGES = Table("recorded_messages", dict(message_id="bigint", company_id="bigint"))
+RECORDED_OUTCOMES = Table("recorded_outcomes", SEND_OUTCOMES.types)
 TRACKED_MESSAGES = Table("tracked_messages", dict(message_id="bigint", campaign_id="bigint", status="string"))
 
+# The records of send logs that other programs wrote, each with its file.
+IMPORTED_SEND_LOG = Table("imported_send_log", dict(path="string") | SEND_LOG.types)
+
 # Input that a job set aside, with the reason.
 REJECTED_WORKBOOKS = Table("rejected_workbooks", dict(path="string", reason="string"))
 REJECTED_REQUESTS = Table("rejected_requests", dict(path="string", reason="string"))
