@@ -106,7 +106,7 @@ def sender_states(outcomes: DataFrame) -> DataFrame:
 
 
 def flag_blocked(states: DataFrame, as_of: datetime) -> DataFrame:
-    """Judge stored sender states at a time. Doing so on reading releases a sender without any new event."""
+    """Tell who is `blocked` at a time. Doing so on reading releases a sender without any new event."""
     return states.withColumn("blocked", or_default(F.col("blocked_until") > instant(as_of), False))
 
 

@@ -14,6 +14,9 @@ from postwright.operators.relational import expand, lookup, scalar
 # Parts of a server's reply that mean the sending account, not the recipient, is at fault.
 QUOTA_PHRASES = ("user limit exceeded", "quota", "daily limit", "550", "rate limit", "suspicious activity")
 
+# A server's reply opens with its code: 4xx for a passing refusal and 5xx for a lasting one.
+REPLY_CODE_PATTERN = r"\A[^0-9A-Za-z]*([45][0-9]{2})(?![0-9])"
+
 TRY_ORDER = ("ts", "attempt_id")
 
 
@@ -31,6 +34,27 @@ def classify_errors(attempts: DataFrame, phrases: Sequence[str] = QUOTA_PHRASES)
     return _with_result(attempts, phrases).select("attempt_id", "message_id", "result", "matched_phrase").distinct()
 
 
+def reply_code_summary(attempts: DataFrame, phrases: Sequence[str] = QUOTA_PHRASES) -> DataFrame:
+    """Unsuccessful tries by reply code and by the phrase that marked them as a quota error, most frequent first.
+
+    It shows which phrases rest senders for no good reason, as '550' does in 'timed out after 5500 ms'.
+    """
+    code = F.regexp_extract("error_text", REPLY_CODE_PATTERN, 1).try_cast("int")
+    refusals = _with_result(attempts.where(F.col("error_text").isNotNull()), phrases).withColumn("reply_code", code)
+    kinds = ["reply_code", "result", "matched_phrase"]
+    return (
+        refusals.select("attempt_id", "sender_email", "ts", *kinds)
+        .distinct()
+        .groupBy(*kinds)
+        .agg(
+            F.count("*").alias("tries"),
+            F.count_distinct("sender_email").alias("senders"),
+            F.max("ts").alias("last_seen"),
+        )
+        .orderBy(F.desc("tries"), *kinds)
+    )
+
+
 def classified_tries(attempts: DataFrame, phrases: Sequence[str] = QUOTA_PHRASES) -> DataFrame:
     """Each try once, with its `result` in place of the reply, so that long replies are never shuffled."""
     return _with_result(attempts, phrases).drop("error_text", "matched_phrase").distinct()

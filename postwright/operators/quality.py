@@ -79,7 +79,7 @@ def profile_warnings(profiles: DataFrame) -> DataFrame:
 
 
 def audit_attachments(templates: DataFrame, files: DataFrame, max_bytes: int = MAX_ATTACHMENT_BYTES) -> DataFrame:
-    """Judge each listed file (path, size_bytes) and each path that a template attaches.
+    """Check each listed file (path, size_bytes) and each path that a template attaches.
 
     `verdict` is the first that applies of 'missing', 'too_large', 'bad_type' and 'ok'.
     """

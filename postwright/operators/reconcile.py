@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from postwright.functions.numbers import count_status
 from postwright.functions.text import fold, or_default
-from postwright.functions.times import on_day, seconds_between, utc_day
-from postwright.operators.ordering import latest_before
-from postwright.operators.planning import queued
+from postwright.functions.times import on_day, utc_day
+from postwright.operators.history import first_mails
 from postwright.operators.recording import latest_ledger_rows
 from postwright.operators.relational import stack, totals_of
 
 
-def _initial_mails(ledger: DataFrame) -> DataFrame:
-    return ledger.where(~F.col("is_followup").eqNullSafe(True))
-
-
 def consistency_check(companies: DataFrame, ledger: DataFrame, today: date) -> DataFrame:
     """One row of counts from both tables, and whether attempts and ledger rows are equal in number."""
     of_companies = companies.agg(
@@ -86,7 +81,7 @@ def reconcile_send_log(send_log: DataFrame, ledger: DataFrame) -> DataFrame:
     in_log, failed = F.col("is_log"), F.col("failed")
     both = stack(
         side(send_log, "recipient_email", "date_sent", True),
-        side(_initial_mails(ledger), "hr_email", "sent_date", False),
+        side(first_mails(ledger), "hr_email", "sent_date", False),
     )
     counts = both.groupBy("address", "day").agg(
         F.count_if(in_log).alias("log_rows"),
@@ -128,40 +123,6 @@ def campaign_totals_drift(campaigns: DataFrame, ledger: DataFrame) -> DataFrame:
     return counted.withColumn("agrees", or_default(agrees, False))
 
 
-def repeat_contacts(ledger: DataFrame, companies: DataFrame) -> DataFrame:
-    """The addresses that got a first mail more than once, or got one and are queued for another."""
-    address = fold("hr_email").alias("address")
-    mailed = (
-        _initial_mails(ledger)
-        .where(F.col("status") == "sent")
-        .groupBy(address)
-        .agg(
-            F.count("*").alias("first_mails"),
-            F.count_distinct("campaign_id").alias("campaign_count"),
-            F.min("sent_date").alias("first_sent"),
-            F.max("sent_date").alias("last_sent"),
-        )
-    )
-    waiting = queued(companies).groupBy(address).agg(F.count("*").alias("still_queued"))
-    both = mailed.join(waiting, "address", "left").fillna(0, ["still_queued"])
-    return both.where((F.col("address") != "") & (F.col("first_mails") + F.col("still_queued") > 1))
-
-
-def followup_delays(ledger: DataFrame) -> DataFrame:
-    """Link each follow-up to the company's latest delivered first mail before it, and measure the wait."""
-    originals = (
-        _initial_mails(ledger)
-        .where(F.col("status") == "sent")
-        .select("company_id", "sent_date", F.struct("id", "sent_date").alias("original"))
-    )
-    followups = ledger.where("is_followup").select("id", "company_id", "sent_date")
-    return latest_before(followups, originals, "company_id", "sent_date", "id", "original").select(
-        *followups.columns,
-        F.col("original.id").alias("original_id"),
-        seconds_between("original.sent_date", "sent_date").alias("delay_seconds"),
-    )
-
-
 def states_with_ledger_counts(companies: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each company's time, status and error beside the number of its ledger rows and of its failed ones."""
     counts = ledger.groupBy(F.col("company_id").alias("id")).agg(

@@ -183,18 +183,18 @@ def send_gap_quantiles(send_log: DataFrame) -> DataFrame:
     quantile is read from it at the rank that remains after the zeros.
     """
     gaps = _with_gap_in_day(_moments(_sends(send_log).where(F.col("sender_email").contains("@"))))
-    steps = F.expr(f"array({', '.join(f'{n / _QUANTILE_STEPS}D' for n in range(1, _QUANTILE_STEPS + 1))})")
+    midpoints = F.expr(f"array({', '.join(f'{(n + 0.5) / _QUANTILE_STEPS}D' for n in range(_QUANTILE_STEPS))})")
     providers = gaps.groupBy(F.lower(domain_of("sender_email")).alias("sender_domain")).agg(
         total(F.col("sends") - 1).alias("zeros"),
         F.count("gap").alias("others"),
         or_default(F.max("gap"), 0).alias("longest"),
-        F.percentile_approx("gap", steps, _SKETCH_ACCURACY).alias("ladder"),
+        F.percentile_approx("gap", midpoints, _SKETCH_ACCURACY).alias("ladder"),
     )
     count = F.col("zeros") + F.col("others")
 
     def quantile(share: float) -> Column:
         rank = F.ceil(count * share) - F.col("zeros")
-        step = F.ceil(rank * _QUANTILE_STEPS / F.col("others")).cast("int")
+        step = F.ceil((rank - 0.5) * _QUANTILE_STEPS / F.col("others")).cast("int")
         return F.when(rank > 0, F.element_at("ladder", step) / SECOND).otherwise(0.0)
 
     return providers.where(count > 0).select(

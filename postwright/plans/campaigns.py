@@ -10,6 +10,7 @@ from postwright.operators import recording, reports
 from postwright.operators.ordering import number_rows
 from postwright.operators.relational import next_id, scalar
 from postwright.session import cached
+from postwright.sources.folders import Folder
 from postwright.sources.json_files import campaign_requests
 from postwright.sources.store import Store
 from postwright.tables import (
@@ -23,17 +24,22 @@ from postwright.tables import (
 )
 
 
-def register_campaigns(store: Store, request_files: DataFrame, as_of: datetime) -> DataFrame:
+def _requests(store: Store, files: Folder | DataFrame) -> DataFrame:
+    """Requests come as a folder, or as the rows of an archive with path, modified_at and content."""
+    return campaign_requests(files.all_files(store.spark) if isinstance(files, Folder) else files)
+
+
+def register_campaigns(store: Store, request_files: Folder | DataFrame, as_of: datetime) -> DataFrame:
     """Get or create a campaign for each JSON request file. Returns every requested name with its id."""
-    requests, stored = campaign_requests(request_files), store.read_or_empty(CAMPAIGNS)
+    requests, stored = _requests(store, request_files), store.read_or_empty(CAMPAIGNS)
     store.append(CAMPAIGNS, operators.new_campaigns(stored, requests, as_of, store.next_id(CAMPAIGNS)))
     return operators.requested_ids(store.read(CAMPAIGNS), requests)
 
 
-def schedule_campaigns(store: Store, request_files: DataFrame) -> DataFrame:
+def schedule_campaigns(store: Store, request_files: Folder | DataFrame) -> DataFrame:
     """Add JSON request files to the schedule, once per name. Returns the rejected files with the reason."""
     stored, first_id = store.read_or_empty(SCHEDULED_CAMPAIGNS), store.next_id(SCHEDULED_CAMPAIGNS)
-    with cached(campaign_requests(request_files)) as requests, store.transaction():
+    with cached(_requests(store, request_files)) as requests, store.transaction():
         store.append(SCHEDULED_CAMPAIGNS, operators.newly_scheduled(stored, requests, first_id))
         return store.replace(REJECTED_REQUESTS, operators.unschedulable_requests(requests))
 

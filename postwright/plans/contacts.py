@@ -1,23 +1,32 @@
-"""Loading, merging and migrating the companies table."""
+"""Checking delivered contacts, and loading, merging and migrating the companies table."""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postwright.operators.contacts import companies_from_sheets, conform_companies, new_companies
+from postwright.operators.quality import profile_contacts, profile_warnings
 from postwright.plans.run_state import CURSOR
 from postwright.session import materialize
 from postwright.sources.folders import Folder
 from postwright.sources.layouts import read_company_files
 from postwright.sources.sheets import read_sheets
 from postwright.sources.store import Store
-from postwright.sources.workbooks import decode_workbooks, rejected_workbooks, workbook_contacts
+from postwright.sources.workbooks import decode_workbooks, rejected_workbooks, workbook_contacts, workbook_verdicts
 from postwright.tables import COMPANIES, LEDGER, REJECTED_WORKBOOKS
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class SheetReport:
+    """The quality figures of each sheet and of all together, and a warning for each problem found."""
+
+    profiles: DataFrame
+    warnings: DataFrame
+
+
 @dataclass(frozen=True)
 class WorkbookReport:
     """The number of companies loaded, and the path and reason of each rejected file."""
@@ -34,6 +43,17 @@ class MergeReport:
     first_new_id: int
 
 
+def check_workbooks(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Tell which workbooks of a delivery could be loaded, and how complete their rows are."""
+    return workbook_verdicts(decode_workbooks(folder.all_files(spark)))
+
+
+def check_sheets(spark: SparkSession, folder: Folder, file_format: str = "parquet") -> SheetReport:
+    """Report the empty cells and the malformed and repeated addresses of Parquet, CSV or xlsx sheets."""
+    profiles = materialize(profile_contacts(read_sheets(spark, folder, file_format)))
+    return SheetReport(profiles, profile_warnings(profiles))
+
+
 def _reload(store: Store, raw: DataFrame) -> int:
     """Ids start again from 1, so the ledger and the cursor, which refer to the old ids, go at the same moment."""
     with store.transaction():
@@ -49,14 +69,14 @@ def load_workbooks(store: Store, folder: Folder) -> WorkbookReport:
 
     A file that is unreadable or lacks a required column is left out and listed in the table rejected_workbooks.
     """
-    decoded = materialize(decode_workbooks(folder.files(store.spark)))
-    faulty = rejected_workbooks(decoded).unionByName(folder.empty_files(store.spark))
+    decoded = materialize(decode_workbooks(folder.all_files(store.spark)))
     with store.transaction():
-        return WorkbookReport(_reload(store, workbook_contacts(decoded)), store.replace(REJECTED_WORKBOOKS, faulty))
+        rejected = store.replace(REJECTED_WORKBOOKS, rejected_workbooks(decoded))
+        return WorkbookReport(_reload(store, workbook_contacts(decoded)), rejected)
 
 
 def refresh_companies(store: Store, folder: Folder, file_format: str = "parquet") -> int:
-    """Replace the companies with the contacts of CSV or Parquet sheets, and empty the ledger.
+    """Replace the companies with the contacts of Parquet, CSV or xlsx sheets, and empty the ledger.
 
     A sheet without a required column fails the job before anything is written. Returns the number loaded.
     """
@@ -64,7 +84,7 @@ def refresh_companies(store: Store, folder: Folder, file_format: str = "parquet"
 
 
 def merge_contacts(store: Store, folder: Folder, file_format: str = "parquet") -> MergeReport:
-    """Add the new contacts of CSV or Parquet sheets, and keep the mailing history that a reload would wipe."""
+    """Add the new contacts of Parquet, CSV or xlsx sheets, and keep the mailing history that a reload wipes."""
     raw, first_id = read_sheets(store.spark, folder, file_format), store.next_id(COMPANIES)
     added = store.append(COMPANIES, new_companies(store.read_or_empty(COMPANIES), raw, first_id)).count()
     log.info("Added %d companies", added)

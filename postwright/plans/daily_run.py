@@ -11,10 +11,12 @@ from postwright.operators import planning, recording
 from postwright.operators.accounts import DEFAULT_SETTINGS, available_senders
 from postwright.operators.content import render_messages
 from postwright.operators.delivery import resolve_attempts
+from postwright.operators.quality import MAX_ATTACHMENT_BYTES, audit_attachments
 from postwright.operators.reconcile import consistency_check
 from postwright.plans.ledger import record_results
 from postwright.plans.run_state import CURSOR, saved_cursor, saved_exhausted, update_exhausted
 from postwright.sources.filesystem import Location
+from postwright.sources.folders import Folder
 from postwright.sources.store import Store
 from postwright.sources.templates import find_template
 from postwright.tables import (
@@ -34,8 +36,14 @@ log = logging.getLogger(__name__)
 SCHEDULED_DAILY_LIMIT = 850
 
 
+def check_attachments(store: Store, folder: Folder, max_bytes: int = MAX_ATTACHMENT_BYTES) -> DataFrame:
+    """Check the files of a folder, and the paths in it that the stored templates attach, for size and type."""
+    sizes = folder.all_files(store.spark).fillna(0, ["size_bytes"])
+    return audit_attachments(store.read_or_empty(MAIL_TEMPLATES), sizes, max_bytes)
+
+
 def next_batch(store: Store, run_at: datetime, daily_limit: int = planning.DEFAULT_DAILY_LIMIT) -> DataFrame:
-    """The companies that a run at this time would mail, judging by the stored state alone."""
+    """The companies that a run at this time would mail, going by the stored state alone."""
     return planning.daily_batch(store.read(COMPANIES), run_at, daily_limit, saved_cursor(store))
 
 

@@ -10,13 +10,26 @@ from postwright.functions.times import utc_day
 from postwright.operators.campaigns import campaign_is_retained, send_is_retained
 from postwright.operators.relational import stack
 from postwright.sources.store import Store
-from postwright.tables import CAMPAIGNS, LEDGER, PERFORMANCE_METRICS, SCHEDULED_CAMPAIGNS, Table, require_columns
+from postwright.streaming.tables import LIVE_TABLES
+from postwright.tables import (
+    CAMPAIGNS,
+    COMPANIES,
+    LEDGER,
+    PERFORMANCE_METRICS,
+    SCHEDULED_CAMPAIGNS,
+    STORED_TABLES,
+    LayoutError,
+    Table,
+    require_columns,
+)
 
 log = logging.getLogger(__name__)
 
 # The tracking tables, each with the column that dates its rows.
 TRACKING_TABLES = {CAMPAIGNS: "start_date", LEDGER: "sent_date", SCHEDULED_CAMPAIGNS: None, PERFORMANCE_METRICS: None}
 
+KNOWN_TABLES = {table.name: table for table in (*STORED_TABLES, *LIVE_TABLES)}
+
 
 def init_store(store: Store) -> list[str]:
     """Create the tracking tables that are absent and check the columns of the others. Returns the names created."""
@@ -37,6 +50,11 @@ def import_history(store: Store, ledger: DataFrame, campaigns: DataFrame) -> Non
         store.replace(CAMPAIGNS, campaigns)
 
 
+def attach_companies(store: Store, path: str) -> None:
+    """Take over an existing companies table in Parquet, ids and history included, without copying it."""
+    store.attach(COMPANIES, path)
+
+
 def _description(store: Store, table: Table, dated_by: str | None) -> DataFrame:
     rows = store.read(table)
     day = utc_day(dated_by) if dated_by else F.lit(None).cast("date")
@@ -56,6 +74,14 @@ def describe_store(store: Store) -> DataFrame:
     return stack(*(_description(store, table, dated_by) for table, dated_by in TRACKING_TABLES.items()))
 
 
+def read_table(store: Store, name: str) -> DataFrame:
+    """The current rows of the stored table of that name."""
+    stored = [table.name for table in KNOWN_TABLES.values() if store.has(table)]
+    if name not in stored:
+        raise LayoutError(f"{store.root}: missing table {name}; it has {', '.join(stored) or 'none'}")
+    return store.read(KNOWN_TABLES[name])
+
+
 def apply_retention(store: Store, today: date, days: int = 30) -> int:
     """Drop sends older than `days`, and campaigns completed twice as long ago. Returns the number of sends dropped."""
     ledger = store.read(LEDGER)
@@ -65,3 +91,11 @@ def apply_retention(store: Store, today: date, days: int = 30) -> int:
     removed = ledger.where(~send_is_retained(today, days)).count()
     log.info("Removed %d ledger rows", removed)
     return removed
+
+
+def compact_store(store: Store) -> list[str]:
+    """Rewrite the Parquet tables that updates have scattered over folders. Returns the folders no longer in use."""
+    for table in KNOWN_TABLES.values():
+        if table.file_format == "parquet":
+            store.compact(table)
+    return store.outdated_paths()

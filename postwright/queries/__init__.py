@@ -1,13 +1,42 @@
-"""Every job and report, ready to run on a snapshot: a folder with one `NAME.parquet` per table.
+"""Every job and report, ready to run on a snapshot (a folder with one `NAME.parquet` per table) or on a store.
 
-Each function takes `(spark, folder)` and returns a DataFrame. A job that writes does so in a trial store
-in the shared scratch folder, so the snapshot is never changed. Where SQL can state a query's result, a
-DuckDB file of the same name lies beside it, and the tests hold the query to it.
+Each function takes `(spark, folder)` and returns a DataFrame. A job that writes does so in a trial store in the
+shared scratch folder, so a query shows what the job would do and never changes the folder. Where SQL can state a
+query's result, a DuckDB file of the same name lies beside it, and the tests hold the query to it.
 """
 
+import inspect
 from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame
+
+from postwright.queries import (
+    audit,
+    campaigns,
+    contacts,
+    delivery,
+    files,
+    insights,
+    ledger,
+    planning,
+    reports,
+    senders,
+    streams,
+)
+
+TOPICS = (contacts, files, planning, delivery, ledger, campaigns, reports, senders, audit, streams, insights)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The query functions of all topics, by name."""
+    return {
+        name: member
+        for topic in TOPICS
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
 
 def sql_for(query: Callable) -> str | None:
     """The SQL that states a query's result, if it has any."""

@@ -4,7 +4,8 @@ WITH lines AS (
                 THEN timezone('Asia/Kolkata', try_strptime(left(line, 19), '%Y-%m-%d %H:%M:%S')) END AS ts
     FROM audit_lines
 ), assigned AS (
-    SELECT *, max(line_no) FILTER (rest = 'Campaign STARTED') OVER (PARTITION BY log_file ORDER BY line_no) AS start_line
+    SELECT *, max(line_no) FILTER (rest = 'Campaign STARTED')
+              OVER (PARTITION BY log_file ORDER BY line_no) AS start_line
     FROM lines WHERE kind = 'run' AND ts IS NOT NULL
 ), inside AS (
     SELECT * FROM assigned WHERE start_line IS NOT NULL

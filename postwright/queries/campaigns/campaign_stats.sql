@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT 'campaign' AS scope, name AS campaign_name, count(l.id) AS total_sent,
-           count(*) FILTER (l.status = 'sent') AS total_successful, count(*) FILTER (l.status = 'failed') AS total_failed,
+           count(*) FILTER (l.status = 'sent') AS total_successful,
+           count(*) FILTER (l.status = 'failed') AS total_failed,
            count(*) FILTER (is_followup) AS total_followups, 1 AS total_campaigns
     FROM campaigns LEFT JOIN sent_emails AS l ON campaign_id = campaigns.id GROUP BY name
     UNION ALL

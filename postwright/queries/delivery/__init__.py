@@ -26,6 +26,11 @@ def classify_errors(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.classify_errors(read(spark, folder, DELIVERY_ATTEMPTS))
 
 
+def reply_code_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which reply codes servers refuse mail with, and which of them are taken for a sender's quota error."""
+    return delivery.reply_code_summary(read(spark, folder, DELIVERY_ATTEMPTS))
+
+
 def resolve_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """One outcome per message, under the retry limit of the account that sent it."""
     return delivery.resolve_attempts(*read_each(spark, folder, DELIVERY_ATTEMPTS, SENDER_ACCOUNTS)).drop("attempt_id")

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.operators import reconcile
+from postwright.operators import history, reconcile
 from postwright.operators.relational import flag_ids, scalar, stack
 from postwright.plans import ledger, setup
 from postwright.queries.snapshot import AS_OF, TODAY, read, read_each, trial_store
@@ -87,9 +87,14 @@ def reconcile_send_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_contact_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses that got a first mail more than once, or got one and are queued again."""
-    return reconcile.repeat_contacts(*read_each(spark, folder, LEDGER, COMPANIES))
+    return history.repeat_contacts(*read_each(spark, folder, LEDGER, COMPANIES))
 
 
 def followup_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Each follow-up with the mail that it follows and the wait; nulls where that mail never went out."""
-    return reconcile.followup_delays(read(spark, folder, LEDGER))
+    return history.followup_delays(read(spark, folder, LEDGER))
+
+
+def followups_due(spark: SparkSession, folder: str, as_of: datetime = AS_OF, wait_days: int = 7) -> DataFrame:
+    """The companies that got a first mail at least a week ago and have had nothing since."""
+    return history.followups_due(read(spark, folder, LEDGER), as_of, wait_days)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwright.functions.times import DailySlot
-from postwright.operators import content, planning
+from postwright.operators import content, history, planning
 from postwright.operators.accounts import available_senders
 from postwright.plans import daily_run
 from postwright.plans.run_state import CURSOR
@@ -30,6 +30,11 @@ def pending_queue(spark: SparkSession, folder: str) -> DataFrame:
     return planning.pending_queue(read(spark, folder, COMPANIES))
 
 
+def queue_preflight(spark: SparkSession, folder: str) -> DataFrame:
+    """Which queued companies would waste a send: invalid, reached before, only ever failing or queued twice."""
+    return history.queue_preflight(*read_each(spark, folder, COMPANIES, LEDGER))
+
+
 def assign_senders(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The whole queue, dealt out in turn to the senders that are available."""
     senders = available_senders(*read_each(spark, folder, SENDER_ACCOUNTS, EXHAUSTED_SENDERS), as_of)
@@ -39,9 +44,9 @@ def assign_senders(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 
 
 def daily_run_outbox(spark: SparkSession, folder: str, run_at: datetime = NEXT_RUN, cursor: int = 20) -> DataFrame:
-    """The rendered messages that the next run, resuming from a saved cursor, puts into the outbox."""
+    """The rendered messages that the next run puts into the outbox. `cursor` serves where none is saved."""
     store = trial_store(spark, folder, COMPANIES, SENDER_ACCOUNTS, EXHAUSTED_SENDERS, MAIL_TEMPLATES)
-    store.save_state(CURSOR, cursor)
+    store.save_state(CURSOR, store.state.get(CURSOR, cursor))
     outbox = daily_run.write_outbox(store, run_at)
     return outbox.select("company_id", "sender_email", "recipient_email", "subject", "body")
 

@@ -7,7 +7,8 @@ WITH days AS (
     FROM send_log WHERE sender_email IS NOT NULL AND date_sent IS NOT NULL GROUP BY 1, 2
 )
 SELECT sender_email, day, sends, daily_limit,
-       CASE WHEN sends > daily_limit THEN 'over' WHEN sends > 0.8 * daily_limit THEN 'near' ELSE 'safe' END AS usage_level,
+       CASE WHEN sends > daily_limit THEN 'over' WHEN sends > 0.8 * daily_limit THEN 'near'
+            ELSE 'safe' END AS usage_level,
        times[daily_limit + 1] AS broken_at,
        (sum(sends) OVER (PARTITION BY sender_email ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING))::BIGINT AS sends_7d
 FROM days

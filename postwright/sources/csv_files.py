@@ -7,17 +7,18 @@ from pyspark.sql.streaming import DataStreamReader
 from postwright.functions.times import parse_time, utc_text
 from postwright.tables import Table
 
-# UTF-8 with a header and doubled quotes. The fixed line separator keeps Spark from rewriting line
-# breaks inside quoted fields.
+# UTF-8 with a header and doubled quotes.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Unless it is told how lines end, Spark finds out per file, and then rewrites line breaks inside quoted fields.
+LINE_END = "\n"
+
 # Null is written as an empty field and '' as two quotes. Spark keeps the two apart on reading only if
 # some other text is named as the null marker, so this one is made of Unicode noncharacters.
 _UNUSED_NULL_MARKER = "\uffff\ufffe"
@@ -33,7 +34,7 @@ def _timestamps(table: Table) -> list[str]:
 def write_csv(rows: DataFrame, table: Table, folder: str) -> None:
     """Write a new folder of CSV files. Times become UTC text in whole seconds."""
     as_text = table.project(rows).withColumns({name: utc_text(name) for name in _timestamps(table)})
-    as_text.write.options(**DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
+    as_text.write.options(**DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder, lineSep=LINE_END)
 
 
 def csv_reader[Reader: (DataFrameReader, DataStreamReader)](reader: Reader, table: Table) -> Reader:
@@ -48,4 +49,4 @@ def with_times(rows: DataFrame, table: Table) -> DataFrame:
 
 def read_csv(spark: SparkSession, table: Table, *folders: str) -> DataFrame:
     """Read back what `write_csv` wrote."""
-    return with_times(csv_reader(spark.read, table).csv(list(folders)), table)
+    return with_times(csv_reader(spark.read, table).csv(list(folders), lineSep=LINE_END), table)

@@ -43,30 +43,29 @@ class Folder:
             return _percent_decode(F.regexp_replace(relative, "(^|/).", ""))
         return F.when(relative == "", F.substring_index(full, "/", -1)).otherwise(relative)
 
-    def _binary(self, spark: SparkSession) -> DataFrame:
-        return self.reader(spark).format("binaryFile").load(self.path)
-
     def files(self, spark: SparkSession) -> DataFrame:
         """path, modified_at, size_bytes and content of the files that have any. Content is read only if it is used."""
-        return self._binary(spark).select(
+        found = self.reader(spark).format("binaryFile").load(self.path)
+        return found.select(
             self.name_of(spark).alias("path"),
             F.col("modificationTime").alias("modified_at"),
             F.col("length").alias("size_bytes"),
             "content",
         )
 
-    def empty_files(self, spark: SparkSession) -> DataFrame:
-        """path and reason of the files without content, which Spark lists but gives no row for."""
-        listed = spark.createDataFrame(pa.table({"uri": pa.array(self._binary(spark).inputFiles(), pa.string())}))
-        paths = listed.select(self.name_of(spark, "uri").alias("path"))
-        return paths.join(self.files(spark), "path", "left_anti").withColumn("reason", F.lit("empty file"))
+    def all_files(self, spark: SparkSession) -> DataFrame:
+        """`files` and the empty ones, which Spark lists but gives no row for. Only their path is known."""
+        filled = self.files(spark)
+        listed = spark.createDataFrame(pa.table({"uri": pa.array(filled.inputFiles(), pa.string())}))
+        empty = listed.select(self.name_of(spark, "uri").alias("path")).join(filled, "path", "left_anti")
+        return filled.unionByName(empty, allowMissingColumns=True)
 
 
 def restore_files(archive: DataFrame, path: str) -> Folder:
     """Write the (path, content) rows of an archive table as files, from the executors.
 
-    Archived paths are data, so they are escaped: none can leave the folder or be hidden from Spark. A file
-    appears only once it is whole, and a retried task writes the same files again.
+    Archived paths are data, so they are escaped: none can leave the folder, or look hidden or compressed to Spark.
+    A file appears only once it is whole, and a retried task writes the same files again.
     """
     target = Location(archive.sparkSession, path)
     target.create_folder()
@@ -76,7 +75,7 @@ def restore_files(archive: DataFrame, path: str) -> Folder:
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                escaped = quote(name.as_py(), safe="").replace("_", "%5F")
+                escaped = quote(name.as_py(), safe="").replace(".", "%2E")
                 *above, last = [escaped[i : i + _NAME_LENGTH] for i in range(0, len(escaped) + 1, _NAME_LENGTH)]
                 parent = "/d".join([root, *above])
                 if above:

@@ -1,4 +1,4 @@
-"""Bulk contact sheets in CSV or Parquet, read as raw contact rows that know their file and place."""
+"""Contact sheets in Parquet, CSV or xlsx, read as raw contact rows that know their file and place."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from postwright.operators.relational import lookup
 from postwright.session import materialize
 from postwright.sources.folders import Folder
 from postwright.sources.layouts import ABSENT, required, schema_with_defaults
+from postwright.sources.workbooks import decode_workbooks, rejected_workbooks, workbook_contacts
 from postwright.tables import CONTACT_KEY, RAW_CONTACTS, SHEET_COLUMNS, LayoutError, require_columns
 
 MAX_CSV_COLUMNS = 64
@@ -18,12 +19,19 @@ def read_sheets(spark: SparkSession, folder: Folder, file_format: str = "parquet
     Sheets may differ in their columns; `absent_columns` lists the optional ones that a row's sheet lacks.
     A sheet without the name or the address column is an error.
     """
-    readers = {"parquet": _parquet_sheets, "csv": _csv_sheets}
+    readers = {"parquet": _parquet_sheets, "csv": _csv_sheets, "xlsx": _workbook_sheets}
     if file_format not in readers:
         raise ValueError(f"Contact sheets are read from {' or '.join(readers)}, not from {file_format}")
     return readers[file_format](spark, folder).select(*RAW_CONTACTS.columns, "absent_columns")
 
 
+def _workbook_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
+    decoded = materialize(decode_workbooks(folder.files(spark)))
+    for bad in rejected_workbooks(decoded).take(1):
+        raise LayoutError(f"{bad.path}: {bad.reason}")
+    return workbook_contacts(decoded)
+
+
 def _parquet_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
     """A file that consolidates several sheets may carry src_file and src_row itself."""
     stored = folder.reader(spark).option("mergeSchema", True).parquet(folder.path).columns

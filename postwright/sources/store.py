@@ -178,8 +178,9 @@ class Store:
             return self._scan(table, folders.patches[-1:])
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder without patches."""
-        self.replace(table, self.read(table))
+        """Rewrite a table as one folder without patches, unless it is one already."""
+        if self.has(table) and len(self.paths(table) + self._tables[table.name].patches) > 1:
+            self.replace(table, self.read(table))
 
     def branch(self, root: str) -> "Store":
         """A new store that starts out on this one's files. What is done to either does not affect the other."""

@@ -46,3 +46,14 @@ RUN_STATUS = Table(
     dict(log_file="string", started_at="timestamp", ended_at="timestamp", error="string", state="string"),
     key=("log_file",),
 )
+
+LIVE_TABLES = (
+    SENDER_DAILY_COUNTS,
+    SENDER_STATES,
+    CURRENT_CONTACTS,
+    CAMPAIGN_WINDOWS,
+    LEADING_TRIES,
+    MESSAGE_OUTCOMES,
+    CURRENT_RUN_EVENTS,
+    RUN_STATUS,
+)

@@ -257,3 +257,27 @@ QUARANTINED_LEDGER = Table("quarantined_sent_emails", LEDGER.types | dict(fault=
 REPAIR_LOG = Table(
     "repair_log", dict(repaired_at="timestamp", table_name="string", id="bigint", fault="string", action="string")
 )
+
+# What the batch jobs keep in a store.
+STORED_TABLES = (
+    COMPANIES,
+    LEDGER,
+    CAMPAIGNS,
+    SCHEDULED_CAMPAIGNS,
+    PERFORMANCE_METRICS,
+    SEND_LOG,
+    SENDER_ACCOUNTS,
+    EXHAUSTED_SENDERS,
+    AUDIT_LINES,
+    MAIL_TEMPLATES,
+    OUTBOX,
+    RECORDED_OUTCOMES,
+    TRACKED_MESSAGES,
+    IMPORTED_SEND_LOG,
+    REJECTED_WORKBOOKS,
+    REJECTED_REQUESTS,
+    REJECTED_ACCOUNT_FILES,
+    REJECTED_LOG_RECORDS,
+    QUARANTINED_LEDGER,
+    REPAIR_LOG,
+)

@@ -1,30 +1,12 @@
 """Comparing a query's result with the DuckDB SQL that states it."""
 
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postwright import queries
-
-
-def library_queries() -> list[Callable]:
-    """Every query function of the library."""
-    names = [found.name for found in pkgutil.iter_modules(queries.__path__) if found.ispkg]
-    modules = [import_module(f"{queries.__name__}.{name}") for name in names]
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
