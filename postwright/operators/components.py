@@ -6,7 +6,8 @@ a logarithmic number of passes. Tasks shorten this further by first merging what
 the edges they hold. A hub's edges are never brought together: they meet only in aggregates and joins.
 """
 
-from itertools import batched, count
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,24 @@ _BATCHES_AT_ONCE = 200
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Edges that connect the same nodes: from each node to the lowest-ranked one that its task can reach."""
 
-    def stars(batches):
+    def lowest_reachable(size: int, ends: np.ndarray) -> np.ndarray:
+        """For the nodes 0 to size - 1: hook the higher root of every edge under the lower, flatten, and repeat."""
+        root = np.arange(size)
+        while ends.size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            ends = root[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return root
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _BATCHES_AT_ONCE):
             a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
             nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
             by_rank = np.argsort(np.concatenate([rank_a, rank_b])[first], kind="stable")
             nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (ends := root[ends[:, root[ends[0]] != root[ends[1]]]]).size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch({"a": nodes, "b": nodes[root]})
+            yield pa.record_batch({"a": nodes, "b": nodes[lowest_reachable(len(nodes), ends)]})
 
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
     return ranked.mapInArrow(stars, "a bigint, b bigint")
@@ -47,6 +54,7 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def _simple(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats."""
     proper = edges.where(F.col("a") != F.col("b"))
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -54,9 +62,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For bigint edges (a, b): every `node` that has a neighbour, and one node of its `component` as a label."""
     edges, contractions = _simple(edges), []
-    for seed in count():
-        if edges.isEmpty():
-            break
+    while not edges.isEmpty():
+        seed = len(contractions)
         stars = materialize(_local_stars(edges, seed))
         contraction = materialize(stars.groupBy("a").agg(F.min_by("b", F.xxhash64(F.lit(seed), "b")).alias("b")))
         contractions.append(contraction)

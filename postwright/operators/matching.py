@@ -40,7 +40,7 @@ def contact_clusters(companies: DataFrame, placeholders: Sequence[str] = PLACEHO
         F.col("sent_timestamp").isNotNull().alias("attempted"),
     )
     members = materialize(_with_lowest(keyed, "name", "id", "group").drop("name"))
-    addressed = members.where(F.col("address").isNotNull()).select("address", F.col("group").alias("a"))
+    addressed = members.where(F.col("address").isNotNull()).select("address", F.col("group").alias("a")).distinct()
     components = connected_components(_with_lowest(addressed, "address", "a", "b").select("a", "b"))
     labelled = relabel(members.drop("address"), "group", components)
     clusters = labelled.groupBy("group").agg(

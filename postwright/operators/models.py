@@ -27,12 +27,16 @@ GROUP_LABELS = [GENERAL_GROUP, *INDUSTRY_GROUPS]
 # Every fifth company with a known industry is held out to measure the industry model.
 HOLD_OUT_EVERY = 5
 
+# Both models have a fixed size, however many companies they learn from.
 _RISK_FEATURES = 2**14
+_VOCABULARY_SIZE = 2**16
+_MIN_NAMES_PER_WORD = 5
+
+# Each iteration is a pass over the training rows, and the held-out quality stops improving at about this many.
+_RISK_ITERATIONS = 15
 _RISK_PENALTY = 2e-3
 _RISK_MARGIN = 1e-6
 _RISK_BINS = 10_000
-_VOCABULARY_SIZE = 2**16
-_MIN_NAMES_PER_WORD = 5
 
 
 def _training_rows(labelled: DataFrame, tokens: Column, label: Column, labels: Sequence) -> DataFrame:
@@ -76,7 +80,7 @@ def label_failures(companies: DataFrame, test_from: datetime) -> DataFrame:
 def fit_failure_model(labelled: DataFrame) -> PipelineModel:
     """A ridge logistic regression. Without standardisation, rarely seen traits get weights near zero."""
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_RISK_FEATURES)
-    regression = LogisticRegression(regParam=_RISK_PENALTY, standardization=False, maxIter=50, tol=1e-4)
+    regression = LogisticRegression(regParam=_RISK_PENALTY, standardization=False, maxIter=_RISK_ITERATIONS)
     rows = _training_rows(labelled, _risk_tokens(), F.col("failed"), [False, True])
     return Pipeline(stages=[hashing, regression]).fit(rows)
 

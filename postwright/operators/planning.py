@@ -60,13 +60,15 @@ def daily_batch(companies: DataFrame, run_at: datetime, daily_limit: int, cursor
     return batch.withColumn("queue_no", F.col("queue_no") - 1)
 
 
-def cursor_after(outcomes: DataFrame, finished: bool) -> int | None:
+def cursor_after(outcomes: DataFrame, companies: DataFrame, finished: bool) -> int | None:
     """Where a run with these outcomes leaves the cursor; None if it recorded nothing.
 
     A finished run has passed its whole batch. A stopped one has come as far as its last recorded company.
     """
-    last_recorded = F.max(F.when(~F.col("exhausted"), F.col("company_id")))
-    return scalar(outcomes, F.when(last_recorded.isNotNull(), F.max("company_id")) if finished else last_recorded)
+    reached = outcomes.select(F.col("company_id").alias("id"), "exhausted").distinct().join(companies, "id")
+    recorded = F.when(~F.col("exhausted"), F.col("id"))
+    last_recorded, last_reached = scalar(reached, F.struct(F.max(recorded), F.max("id")))
+    return last_reached if finished and last_recorded is not None else last_recorded
 
 
 def _in_rotation(rows: DataFrame, turn: Column, senders: DataFrame, how: str) -> DataFrame:

@@ -84,7 +84,7 @@ def record_outcomes(store: Store, outcomes: DataFrame, as_of: datetime, finished
         updated = record_results(store, recording.last_results(fresh))
         store.append(SEND_LOG, recording.send_log_records(recording.messages_as_sends(fresh, updated)))
         update_exhausted(store, fresh, as_of)
-        cursor = planning.cursor_after(recording.with_contact(fresh, companies), finished)
+        cursor = planning.cursor_after(fresh, companies, finished)
         if cursor is not None:
             store.save_state(CURSOR, cursor)
     return updated
@@ -103,10 +103,15 @@ def record_attempts(
     attempts: DataFrame,
     as_of: datetime,
     max_tries: int = DEFAULT_SETTINGS.max_retries,
+    account_limits: bool = False,
     finished: bool = True,
 ) -> dict:
-    """Resolve a run's delivery tries to one outcome per message, record those, and check the tables' counts."""
-    record_outcomes(store, resolve_attempts(attempts, max_tries=max_tries), as_of, finished)
+    """Resolve a run's delivery tries to one outcome per message, record those, and check the tables' counts.
+
+    A message gets `max_tries` tries, or with `account_limits` as many as its sending account allows.
+    """
+    accounts = store.read(SENDER_ACCOUNTS) if account_limits else None
+    record_outcomes(store, resolve_attempts(attempts, accounts, max_tries), as_of, finished)
     return check_counts(store, as_of)
 
 

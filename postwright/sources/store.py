@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwright.functions.times import midnight, utc_day
-from postwright.operators.relational import lookup, next_id, stack
+from postwright.operators.relational import next_id, stack
 from postwright.sources.csv_files import read_csv, write_csv
 from postwright.sources.filesystem import Location
 from postwright.tables import LayoutError, Table, require_columns
@@ -29,7 +29,7 @@ from postwright.tables import LayoutError, Table, require_columns
 # With this many patches on a table, the next upsert first merges them into one.
 MAX_PATCHES = 8
 
-_DAY, _PATCH = "utc_day", "patch_no"
+_DAY, _LAYER = "utc_day", "layer"
 
 
 class StaleStoreError(RuntimeError):
@@ -99,12 +99,19 @@ class Store:
         return self.read(table) if self.has(table) else table.empty(self.spark)
 
     def with_patches(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Lay a table's patches over rows that were read from its `paths`."""
+        """Add a table's patches to rows read from its `paths`, and drop each row whose key a later patch has."""
         patches = self._tables[table.name].patches
         if not patches:
             return rows
-        untouched = rows.join(self._scan(table, patches), list(table.key), "left_anti")
-        return stack(untouched, self._merged(table, patches))
+        scans = [rows, *(self._scan(table, [patch]) for patch in patches)]
+        layers = [scan.withColumn(_LAYER, F.lit(n)) for n, scan in enumerate(scans)]
+        patched, equals = stack(*layers[1:]).select(*table.key, _LAYER), "="
+        if table.key != ("id",):
+            # Unlike an id, such a key may be hot, so the join takes the form of a `lookup`.
+            patched, equals = patched.distinct(), "<=>"
+        outdated = [f"old.{_LAYER} < new.{_LAYER}", *(f"old.{key} {equals} new.{key}" for key in table.key)]
+        current = stack(*layers).alias("old").join(patched.alias("new"), F.expr(" AND ".join(outdated)), "left_anti")
+        return current.drop(_LAYER)
 
     def next_id(self, table: Table) -> int:
         """The id after a table's highest. Outdated rows may count as well, which spares the join with patches."""
@@ -173,7 +180,7 @@ class Store:
         with self.transaction():
             folders = self._tables[table.name]
             if len(folders.patches) >= MAX_PATCHES:
-                folders.patches = [self._write(table, self._merged(table, folders.patches))]
+                folders.patches = [self._write(table, self.with_patches(table, table.empty(self.spark)))]
             folders.patches.append(self._write(table, rows))
             return self._scan(table, folders.patches[-1:])
 
@@ -243,11 +250,3 @@ class Store:
         if first_day or last_day:
             days = days.where(F.col(_DAY).between(first_day or F.col(_DAY), last_day or F.col(_DAY)))
         return stack(days.drop(_DAY), rows)
-
-    def _merged(self, table: Table, patches: Sequence[str]) -> DataFrame:
-        """The rows of each patched key in the newest patch that has it."""
-        if len(patches) == 1:
-            return self._scan(table, patches)
-        rows = stack(*(self._scan(table, [patch]).withColumn(_PATCH, F.lit(n)) for n, patch in enumerate(patches)))
-        newest = rows.groupBy(*table.key).agg(F.max(_PATCH).alias(_PATCH))
-        return lookup(rows, newest, [*table.key, _PATCH], "left_semi").drop(_PATCH)

@@ -10,10 +10,13 @@ from tests import awkward
 from tests.building import arrow_table
 
 # A session far from UTC, with partitions that are never merged, so that even a few rows cross task boundaries.
+# The larger code cache and the smaller memory pages only make many tiny jobs faster.
 TEST_SETTINGS = {
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -21,7 +24,7 @@ TEST_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folders = {name: str(tmp_path_factory.mktemp("spark")) for name in ("spark.checkpoint.dir", "spark.local.dir")}
-    session = build_session("local[4]", TEST_SETTINGS | folders)
+    session = build_session("local[*]", TEST_SETTINGS | folders)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

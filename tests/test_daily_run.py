@@ -106,6 +106,13 @@ def test_a_run_is_recorded_everywhere_once_despite_a_stop_and_a_rerun(desk, fram
         assert (tuples(desk.read(EXHAUSTED_SENDERS)), run_state.saved_cursor(desk)) == ([("c", NINE)], 3)
 
 
+def test_an_account_may_allow_more_tries_than_the_global_limit(desk, frame):
+    desk.upsert(SENDER_ACCOUNTS, frame(SENDER_ACCOUNTS, dict(pos=0, sender_email="a", max_retries=3)))
+    attempts = frame(DELIVERY_ATTEMPTS, *tries((1, "a", "busy", "busy", None), (2, "b", "busy", "busy", None)))
+    daily_run.record_attempts(desk, attempts, TEN, account_limits=True)
+    assert tuples(desk.read(LEDGER), "company_id", "status") == [(1, "sent"), (2, "failed")]
+
+
 def test_a_run_of_quota_errors_alone_keeps_the_cursor_and_a_count_mismatch_warns(desk, frame, caplog):
     desk.append(LEDGER, frame(LEDGER, dict(id=1)))
     daily_run.record_attempts(desk, frame(DELIVERY_ATTEMPTS, *tries((4, "a", "550"))), TEN)

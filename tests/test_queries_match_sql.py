@@ -1,6 +1,11 @@
 """Every query that has SQL beside it returns what that SQL states, without a step that cannot scale."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
 from postwright.queries import all_queries, sql_for
 from tests.building import plan_of
@@ -10,11 +15,25 @@ STATED = {name: query for name, query in all_queries().items() if sql_for(query)
 SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The comparisons of all selected tests. Small queries leave most cores idle, so they run side by side."""
+
+    @inheritable_thread_target(spark)
+    def compare(folder: str, name: str) -> DataFrame:
+        result = STATED[name](spark, folder)
+        assert_matches_sql(result, sql_for(STATED[name]), folder)
+        return result
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["snapshot"], case["name"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(snapshot, name): pool.submit(compare, request.getfixturevalue(snapshot), name) for snapshot, name in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("snapshot", ["awkward_tables", "sample_tables", "empty_tables"])
-def test_query_matches_its_sql(spark, request, snapshot, name):
-    folder = request.getfixturevalue(snapshot)
-    result = STATED[name](spark, folder)
-    assert_matches_sql(result, sql_for(STATED[name]), folder)
-    plan = plan_of(result)
+def test_query_matches_its_sql(comparisons, snapshot, name):
+    plan = plan_of(comparisons[snapshot, name].result())
     assert not [step for step in SLOW_STEPS if step in plan]
