@@ -82,14 +82,14 @@ def available_senders(accounts: DataFrame, exhausted: DataFrame, as_of: datetime
 
 def sends_today(send_log: DataFrame, as_of: datetime) -> DataFrame:
     """Each sender's log records of any status on the UTC day of `as_of`."""
-    today = send_log.where(on_day("date_sent", as_utc(as_of).date()))
+    today = send_log.where(F.col("sender_email").isNotNull() & on_day("date_sent", as_utc(as_of).date()))
     return today.groupBy("sender_email").agg(F.count("*").alias("sent_today"))
 
 
 def account_status(accounts: DataFrame, send_log: DataFrame, exhausted: DataFrame, as_of: datetime) -> DataFrame:
     """For every account, disabled ones too: whether it is resting, and how much it has sent today."""
     activity = sends_today(send_log, as_of).join(resting_senders(exhausted, as_of), "sender_email", "full")
-    return accounts.join(activity, "sender_email", "left").select(
+    return lookup(accounts, activity, "sender_email").select(
         "pos",
         "sender_email",
         F.col("exhausted_at").isNotNull().alias("exhausted"),

@@ -54,33 +54,37 @@ def check_sheets(spark: SparkSession, folder: Folder, file_format: str = "parque
     return SheetReport(profiles, profile_warnings(profiles))
 
 
-def _reload(store: Store, raw: DataFrame) -> int:
+def _reload(store: Store, raw: DataFrame, allow_empty: bool) -> int:
     """Ids start again from 1, so the ledger and the cursor, which refer to the old ids, go at the same moment."""
     with store.transaction():
         loaded = store.replace(COMPANIES, companies_from_sheets(raw)).count()
+        if not loaded and not allow_empty:
+            raise ValueError("The delivery holds no contacts, so the stored tables were kept")
         store.clear(LEDGER)
         store.save_state(CURSOR, 0)
     log.info("Loaded %d companies", loaded)
     return loaded
 
 
-def load_workbooks(store: Store, folder: Folder) -> WorkbookReport:
+def load_workbooks(store: Store, folder: Folder, allow_empty: bool = False) -> WorkbookReport:
     """Replace the companies with the contacts of a folder of workbooks, and empty the ledger.
 
     A file that is unreadable or lacks a required column is left out and listed in the table rejected_workbooks.
+    A delivery without any contact is most likely a mistake, and is refused unless `allow_empty` is set.
     """
     decoded = materialize(decode_workbooks(folder.all_files(store.spark)))
     with store.transaction():
         rejected = store.replace(REJECTED_WORKBOOKS, rejected_workbooks(decoded))
-        return WorkbookReport(_reload(store, workbook_contacts(decoded)), rejected)
+        return WorkbookReport(_reload(store, workbook_contacts(decoded), allow_empty), rejected)
 
 
-def refresh_companies(store: Store, folder: Folder, file_format: str = "parquet") -> int:
+def refresh_companies(store: Store, folder: Folder, file_format: str = "parquet", allow_empty: bool = False) -> int:
     """Replace the companies with the contacts of Parquet, CSV or xlsx sheets, and empty the ledger.
 
-    A sheet without a required column fails the job before anything is written. Returns the number loaded.
+    A sheet without a required column fails the job before anything is written. A delivery without any contact is
+    refused unless `allow_empty` is set. Returns the number loaded.
     """
-    return _reload(store, read_sheets(store.spark, folder, file_format))
+    return _reload(store, read_sheets(store.spark, folder, file_format), allow_empty)
 
 
 def merge_contacts(store: Store, folder: Folder, file_format: str = "parquet") -> MergeReport:
@@ -93,5 +97,7 @@ def merge_contacts(store: Store, folder: Folder, file_format: str = "parquet") -
 
 def migrate_companies(store: Store) -> DataFrame:
     """Rewrite a companies table whose files have older layouts in the current schema, and return it."""
+    if not store.paths(COMPANIES):
+        return store.read(COMPANIES)
     stored = store.with_patches(COMPANIES, read_company_files(store.spark, *store.paths(COMPANIES)))
     return store.replace(COMPANIES, conform_companies(stored))

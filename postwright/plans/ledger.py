@@ -71,6 +71,7 @@ def record_results(store: Store, results: DataFrame) -> DataFrame:
 
     Returns the updated companies.
     """
+    results = materialize(results)
     with store.transaction():
         updated = store.upsert(COMPANIES, recording.updated_companies(store.read(COMPANIES), results))
         _merge_into_ledger(store, updated, results, store.next_id(LEDGER))

@@ -13,7 +13,7 @@ from postwright.tables import COMPANIES, CONTACT_KEY, LEDGER, RAW_CONTACTS
 def refresh_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The companies table after it is rebuilt from the sheets: each contact's first row, numbered in order."""
     store = trial_store(spark, folder, COMPANIES, LEDGER)
-    jobs.refresh_companies(store, Folder(table_path(folder, RAW_CONTACTS)))
+    jobs.refresh_companies(store, Folder(table_path(folder, RAW_CONTACTS)), allow_empty=True)
     return store.read(COMPANIES)
 
 

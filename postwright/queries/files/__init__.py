@@ -13,7 +13,7 @@ from postwright.tables import COMPANIES, DATA_FILES, LEDGER, MAIL_TEMPLATES
 def load_contact_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The companies table after a folder of workbooks is validated, cleaned, deduplicated and loaded."""
     store = trial_store(spark, folder, COMPANIES, LEDGER)
-    contacts.load_workbooks(store, restored(spark, folder, "workbook"))
+    contacts.load_workbooks(store, restored(spark, folder, "workbook"), allow_empty=True)
     return store.read(COMPANIES)
 
 

@@ -21,6 +21,12 @@ class Location:
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
+    @property
+    def hides_non_ascii_names(self) -> bool:
+        """Whether this is a local disk and the JVM started without a UTF-8 locale, so that it skips such files."""
+        encoding = self._spark._jvm.java.lang.System.getProperty("sun.jnu.encoding", "UTF-8")
+        return self.uri.startswith("file:") and encoding != "UTF-8"
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

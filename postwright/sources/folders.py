@@ -1,5 +1,6 @@
 """Folders of delivered files, and restoring such folders from an archive table."""
 
+import logging
 import re
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from postwright.sources.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 # File systems allow about 255 bytes in a name, so a longer escaped path continues in a subfolder.
 _NAME_LENGTH = 200
 
@@ -33,6 +36,8 @@ class Folder:
     escaped: bool = False
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
+        if not self.escaped and Location(spark, self.path).hides_non_ascii_names:
+            log.warning("Files under %s with non-ASCII names are skipped; start Spark with LC_ALL=C.UTF-8", self.path)
         return spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
 
     def name_of(self, spark: SparkSession, uri: str = "_metadata.file_path") -> Column:
@@ -54,7 +59,7 @@ class Folder:
         )
 
     def all_files(self, spark: SparkSession) -> DataFrame:
-        """`files` and the empty ones, which Spark lists but gives no row for. Only their path is known."""
+        """`files` and the empty ones. Spark gives no row for those, so their paths come from its file listing."""
         filled = self.files(spark)
         listed = spark.createDataFrame(pa.table({"uri": pa.array(filled.inputFiles(), pa.string())}))
         empty = listed.select(self.name_of(spark, "uri").alias("path")).join(filled, "path", "left_anti")

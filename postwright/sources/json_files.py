@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from postwright.functions.json_values import json_integer, json_string, parse_document
 from postwright.functions.text import or_default
 from postwright.functions.times import parse_time
+from postwright.operators.relational import stack
 from postwright.tables import SENDER_ACCOUNTS
 
+RUN_STATE_KINDS = ("exhausted", "progress")
+
 # The declared fields do not include the password, so it is never decoded.
 _ACCOUNT_FIELDS = ", ".join(f"{name}: {kind}" for name, kind in SENDER_ACCOUNTS.types.items() if name != "pos")
 
@@ -42,13 +45,13 @@ def run_states(files: DataFrame) -> DataFrame:
     senders = F.when(kind == "exhausted", F.transform(parse_document(content, "array<variant>"), json_string))
     progress = F.when(kind == "progress", parse_document(content, "struct<last_processed_id: variant>"))
     name_length = F.length(F.substring_index("path", "/", -1))
+    folder = F.left("path", F.length("path") - name_length - 1).alias("folder")
+    # Of all other files only the path is read.
+    saved = files.where(kind.isin(*RUN_STATE_KINDS)).select(
+        folder, json_integer(progress["last_processed_id"]).alias("cursor"), senders.alias("senders")
+    )
     return (
-        files.select(
-            F.left("path", F.length("path") - name_length - 1).alias("folder"),
-            json_integer(progress["last_processed_id"]).alias("cursor"),
-            senders.alias("senders"),
-        )
-        .withColumn("sender", F.explode_outer("senders"))
+        stack(saved.withColumn("sender", F.explode_outer("senders")), files.select(folder))
         .groupBy("folder")
         .agg(
             F.sort_array(F.collect_set("sender")).alias("exhausted_senders"),

@@ -94,7 +94,7 @@ def stream_outcomes(store: Store, feed: Feed) -> StreamingQuery:
     The query's state holds each company's last outcome by time, so an older one that arrives late loses.
     """
     results = recording.last_results(feed.read(store.spark, SEND_OUTCOMES))
-    return follow(results, feed, store, "outcomes", lambda changed: record_results(store, materialize(changed)))
+    return follow(results, feed, store, "outcomes", lambda changed: record_results(store, changed))
 
 
 def stream_attempts(store: Store, feed: Feed, max_tries: int = DEFAULT_SETTINGS.max_retries) -> StreamingQuery:

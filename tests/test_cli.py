@@ -1,6 +1,8 @@
 """A day's work through the command line, from delivered files to reports."""
 
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,3 +72,8 @@ def test_every_job_and_query_explains_itself(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*(word.replace("_", "-") for word in line), "--help"])
         assert "usage: postwright" in capsys.readouterr().out
+
+
+def test_the_documentation_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(all_queries())

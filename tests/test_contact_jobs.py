@@ -60,6 +60,14 @@ def test_one_sheet_without_a_required_column_fails_before_any_write(store, tmp_p
     assert not (tmp_path / "a store").exists()
 
 
+def test_a_pattern_that_matches_no_sheet_does_not_wipe_the_store(store, frame, tmp_path):
+    store.append(COMPANIES, frame(COMPANIES, dict(id=7)))
+    mistyped = Folder(sheet_folder(tmp_path, "csv", FIRST_SHEET).path, "*.cvs")
+    with pytest.raises(ValueError, match="no contacts"):
+        contacts.refresh_companies(store, mistyped, "csv")
+    assert tuples(store.read(COMPANIES), "id") == [(7,)]
+
+
 def test_a_merge_keeps_history_and_a_second_one_adds_nothing(store, frame, tmp_path):
     mailed = dict(id=40, company_name="Beta", hr_email=" HR@beta.example", sent_timestamp=utc("2024-01-05"))
     store.append(COMPANIES, frame(COMPANIES, mailed))
