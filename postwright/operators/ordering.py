@@ -31,6 +31,11 @@ def _slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}))
 
 
+def _one_task_each(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window within slices. Left to hash them, Spark would give some tasks several and others none."""
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+
+
 def _over_earlier_slices(aggregate: Column) -> Column:
     return aggregate.over(Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1))
 
@@ -53,7 +58,8 @@ def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column])
     before = F.struct(*(or_default(_over_earlier_slices(F.sum(name)), 0).alias(name) for name in amounts))
     so_far = Window.partitionBy(_SLICE).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        _one_task_each(sliced)
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .join(F.broadcast(sums.select(_SLICE, before.alias("_before"))), _SLICE)
         .withColumns({name: F.col(name) + F.col("_before")[name] for name in amounts})
         .drop(_SLICE, _ROW, "_before")
@@ -72,7 +78,8 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], order: Order, value: Col
     so_far = Window.partitionBy(_SLICE, *keys).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
     from_earlier_slice = F.when(F.col("_inherited.key") == F.struct(*keys), F.col("_inherited")[name])
     return (
-        sliced.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
+        _one_task_each(sliced)
+        .withColumn(name, F.last(name, ignorenulls=True).over(so_far))
         .join(F.broadcast(inherited), _SLICE)
         .withColumn(name, F.coalesce(name, from_earlier_slice))
         .drop(_SLICE, _ROW, "_inherited")

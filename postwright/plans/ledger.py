@@ -11,7 +11,7 @@ from postwright.functions.times import instant
 from postwright.operators import recording
 from postwright.operators.relational import scalar
 from postwright.operators.repair import repair
-from postwright.session import scratch_table
+from postwright.session import materialize, scratch_table
 from postwright.sources.store import Store
 from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, QUARANTINED_LEDGER, REPAIR_LOG, SEND_LOG
 

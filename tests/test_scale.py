@@ -54,8 +54,17 @@ def test_a_huge_campaign_is_split_when_its_sends_are_checked(skewed):
     assert "skew=true" in executed_plan(reconcile.campaign_totals_drift(claims, sends))
 
 
-def test_no_task_gets_all_of_a_hot_key_when_rows_are_numbered(skewed):
-    assert largest_share(ordering.number_rows(skewed, ["key", "id"], "n")) < 2 / PARTITIONS
+@pytest.mark.parametrize(
+    "add_column",
+    [
+        lambda rows: ordering.number_rows(rows, ["key", "id"], "n"),
+        lambda rows: ordering.running_totals(rows, ["key", "id"], {"n": F.col("id")}),
+        lambda rows: ordering.carry_forward(rows, ["key"], ["id"], F.col("id"), "n"),
+    ],
+    ids=["number_rows", "running_totals", "carry_forward"],
+)
+def test_work_in_row_order_is_spread_evenly_despite_a_hot_key(skewed, add_column):
+    assert largest_share(add_column(skewed).where("n >= 0")) < 2 / PARTITIONS
 
 
 def test_the_top_rows_of_a_key_are_cut_before_the_shuffle(spark, sample_tables):
