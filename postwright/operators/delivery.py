@@ -10,6 +10,7 @@ from postwright.functions.text import first_contained, or_default
 from postwright.operators.accounts import DEFAULT_SETTINGS, setting_by_address
 from postwright.operators.ordering import first_rows_per_key
 from postwright.operators.relational import expand, lookup, scalar
+from postwright.tables import DELIVERY_ATTEMPTS
 
 # Parts of a server's reply that mean the sending account, not the recipient, is at fault.
 QUOTA_PHRASES = ("user limit exceeded", "quota", "daily limit", "550", "rate limit", "suspicious activity")
@@ -57,7 +58,8 @@ def reply_code_summary(attempts: DataFrame, phrases: Sequence[str] = QUOTA_PHRAS
 
 def classified_tries(attempts: DataFrame, phrases: Sequence[str] = QUOTA_PHRASES) -> DataFrame:
     """Each try once, with its `result` in place of the reply, so that long replies are never shuffled."""
-    return _with_result(attempts, phrases).drop("error_text", "matched_phrase").distinct()
+    details = [name for name in DELIVERY_ATTEMPTS.columns if name in attempts.columns and name != "error_text"]
+    return _with_result(attempts, phrases).select(*details, "result").distinct()
 
 
 def leading_tries(tries: DataFrame, limit: int) -> DataFrame:

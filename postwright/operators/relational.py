@@ -40,6 +40,11 @@ def next_id(rows: DataFrame) -> int:
     return scalar(rows, or_default(F.max("id"), 0)) + 1
 
 
+def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows between a batch's lowest and highest key. If keys grow over time, the scan skips old files."""
+    return stored.where(F.col(key).between(*scalar(batch, F.struct(F.min(key), F.max(key)))))
+
+
 def flag_ids(rows: DataFrame, listed: DataFrame, name: str) -> DataFrame:
     """Add column `name`, which tells whether a row's id is among the `listed` rows, whose ids are unique."""
     return rows.join(listed.select("id", F.lit(True).alias(name)), "id", "left").fillna(False, [name])

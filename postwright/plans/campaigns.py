@@ -9,6 +9,7 @@ from postwright.operators import campaigns as operators
 from postwright.operators import recording, reports
 from postwright.operators.ordering import number_rows
 from postwright.operators.relational import next_id, scalar
+from postwright.plans.ledger import unseen_outcomes
 from postwright.session import cached
 from postwright.sources.folders import Folder
 from postwright.sources.json_files import campaign_requests
@@ -62,7 +63,7 @@ def track_messages(
 
     A message is noted as tracked together with its row, so a rerun or a redelivery tracks none twice.
     """
-    unseen = outcomes.distinct().join(store.read_or_empty(TRACKED_MESSAGES), "message_id", "left_anti")
+    unseen = unseen_outcomes(store, TRACKED_MESSAGES, outcomes)
     labels = {"campaign_id": F.lit(campaign_id), "template_used": F.lit(template), "is_followup": F.lit(is_followup)}
     sends = recording.messages_as_sends(unseen, store.read(COMPANIES))
     rows = recording.new_ledger_rows(sends, ["sent_date", "message_id"], store.next_id(LEDGER)).withColumns(labels)

@@ -13,7 +13,7 @@ from postwright.operators.content import render_messages
 from postwright.operators.delivery import resolve_attempts
 from postwright.operators.quality import MAX_ATTACHMENT_BYTES, audit_attachments
 from postwright.operators.reconcile import consistency_check
-from postwright.plans.ledger import record_results
+from postwright.plans.ledger import record_results, unseen_outcomes
 from postwright.plans.run_state import CURSOR, saved_cursor, saved_exhausted, update_exhausted
 from postwright.sources.filesystem import Location
 from postwright.sources.folders import Folder
@@ -26,7 +26,6 @@ from postwright.tables import (
     OUTBOX,
     RECORDED_OUTCOMES,
     SEND_LOG,
-    SEND_OUTCOMES,
     SENDER_ACCOUNTS,
 )
 
@@ -77,10 +76,9 @@ def record_outcomes(store: Store, outcomes: DataFrame, as_of: datetime, finished
     Messages that were recorded before are passed over. Set `finished` to false for a run that was stopped midway,
     so that the next one resumes right after its last recorded company. Returns the updated companies.
     """
-    companies, recorded = store.read(COMPANIES), store.read_or_empty(RECORDED_OUTCOMES)
-    unseen = SEND_OUTCOMES.project(outcomes).distinct().join(recorded, "message_id", "left_anti")
+    companies = store.read(COMPANIES)
     with store.transaction():
-        fresh = store.append(RECORDED_OUTCOMES, unseen)
+        fresh = store.append(RECORDED_OUTCOMES, unseen_outcomes(store, RECORDED_OUTCOMES, outcomes))
         updated = record_results(store, recording.last_results(fresh))
         store.append(SEND_LOG, recording.send_log_records(recording.messages_as_sends(fresh, updated)))
         update_exhausted(store, fresh, as_of)

@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from postwright.functions.times import instant
 from postwright.operators import recording
-from postwright.operators.relational import scalar
+from postwright.operators.relational import in_range_of, scalar
 from postwright.operators.repair import repair
 from postwright.session import materialize, scratch_table
 from postwright.sources.store import Store
-from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, QUARANTINED_LEDGER, REPAIR_LOG, SEND_LOG
+from postwright.tables import (
+    CAMPAIGNS,
+    COMPANIES,
+    LEDGER,
+    QUARANTINED_LEDGER,
+    REPAIR_LOG,
+    SEND_LOG,
+    SEND_OUTCOMES,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +66,15 @@ class SyncReport:
     sources: DataFrame
 
 
+def unseen_outcomes(store: Store, seen: Table, outcomes: DataFrame) -> DataFrame:
+    """The outcomes, once each, of the messages that the table `seen` does not have yet."""
+    once = SEND_OUTCOMES.project(outcomes).distinct()
+    if not store.has(seen):
+        return once
+    once = materialize(once)
+    return once.join(in_range_of(store.read(seen), once, "message_id"), "message_id", "left_anti")
+
+
 def _merge_into_ledger(store: Store, updated_companies: DataFrame, results: DataFrame, first_id: int) -> DataFrame:
     """`updated_companies` come from files, whose size lets Spark broadcast a small batch to a huge ledger."""
     sends = recording.attempts_as_sends(updated_companies)
@@ -95,7 +113,7 @@ def upsert_ledger(store: Store, outcomes: DataFrame) -> UpsertReport:
 
 def append_send_log(store: Store, outcomes: DataFrame) -> DataFrame:
     """Add a record of each message to the CSV send log, creating the log if it is absent. Returns the records."""
-    sends = recording.messages_as_sends(outcomes.distinct(), store.read(COMPANIES))
+    sends = recording.messages_as_sends(SEND_OUTCOMES.project(outcomes).distinct(), store.read(COMPANIES))
     return store.append(SEND_LOG, recording.send_log_records(sends))
 
 

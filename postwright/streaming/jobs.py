@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postwright.operators import audit, contacts, delivery, recording, reports
 from postwright.operators.accounts import DEFAULT_SETTINGS, sender_states
-from postwright.operators.relational import lookup, stack
+from postwright.operators.relational import in_range_of, lookup, stack
 from postwright.operators.sending import sender_daily_counts
 from postwright.plans.ledger import record_results
 from postwright.session import materialize
@@ -54,10 +54,9 @@ def _mirror(aggregate: DataFrame, feed: Feed, store: Store, table: Table) -> Str
     return follow(aggregate, feed, store, table.name, lambda changed: store.upsert(table, changed))
 
 
-def _with_stored(store: Store, table: Table, arrived: DataFrame) -> DataFrame:
+def _with_stored(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The arrived rows together with the stored rows of the same keys."""
-    stored = lookup(store.read_or_empty(table), arrived.select(*table.key).distinct(), table.key, "left_semi")
-    return stack(stored.select(*arrived.columns), arrived)
+    return stack(arrived, lookup(stored, arrived.select(key).distinct(), key, "left_semi").select(*arrived.columns))
 
 
 def stream_daily_counts(store: Store, feed: Feed) -> StreamingQuery:
@@ -104,7 +103,8 @@ def stream_attempts(store: Store, feed: Feed, max_tries: int = DEFAULT_SETTINGS.
     """
 
     def enter(attempts: DataFrame) -> None:
-        tries = _with_stored(store, LEADING_TRIES, delivery.classified_tries(attempts)).distinct()
+        stored = in_range_of(store.read_or_empty(LEADING_TRIES), attempts, "message_id")
+        tries = _with_stored(delivery.classified_tries(attempts), stored, "message_id").distinct()
         leading = store.upsert(LEADING_TRIES, delivery.leading_tries(tries, max_tries))
         store.upsert(MESSAGE_OUTCOMES, delivery.decide(leading))
 
@@ -115,7 +115,7 @@ def stream_run_status(store: Store, feed: Feed) -> StreamingQuery:
     """Show each host's latest run from arriving audit lines."""
 
     def enter(events: DataFrame) -> None:
-        known = materialize(_with_stored(store, CURRENT_RUN_EVENTS, events))
+        known = materialize(_with_stored(events, store.read_or_empty(CURRENT_RUN_EVENTS), "log_file"))
         current = store.upsert(CURRENT_RUN_EVENTS, audit.since_last_start(known))
         store.upsert(RUN_STATUS, audit.run_status(current))
 

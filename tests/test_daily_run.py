@@ -3,9 +3,11 @@
 from datetime import date, time, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from postwright import Store
 from postwright.operators import content, delivery, planning
+from postwright.operators.relational import stack
 from postwright.plans import daily_run, run_state
 from postwright.sources.templates import Template, UnknownTemplateError
 from postwright.tables import (
@@ -106,6 +108,12 @@ def test_a_run_is_recorded_everywhere_once_despite_a_stop_and_a_rerun(desk, fram
         assert (tuples(desk.read(EXHAUSTED_SENDERS)), run_state.saved_cursor(desk)) == ([("c", NINE)], 3)
 
 
+def test_a_redelivered_try_counts_once_even_if_a_column_of_the_feed_differs(frame):
+    first, second = (frame(DELIVERY_ATTEMPTS, attempt) for attempt in tries((1, "a", "busy", None)))
+    feed = stack(*(rows.withColumn("received", F.lit(n)) for n, rows in enumerate([first, first, second])))
+    assert tuples(delivery.resolve_attempts(feed), "tries_used", "success") == [(2, True)]
+
+
 def test_an_account_may_allow_more_tries_than_the_global_limit(desk, frame):
     desk.upsert(SENDER_ACCOUNTS, frame(SENDER_ACCOUNTS, dict(pos=0, sender_email="a", max_retries=3)))
     attempts = frame(DELIVERY_ATTEMPTS, *tries((1, "a", "busy", "busy", None), (2, "b", "busy", "busy", None)))
