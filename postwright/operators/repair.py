@@ -14,7 +14,7 @@ from postwright.functions.text import fold, or_default
 from postwright.functions.times import instant, seconds_between
 from postwright.operators.recording import attempts_as_sends, latest_ledger_rows, loose_contact, new_ledger_rows
 from postwright.operators.relational import lookup, next_id, stack
-from postwright.session import materialize
+from postwright.session import scratch_table
 from postwright.tables import COMPANIES, LEDGER
 
 # What each fault is and what a repair does about it.
@@ -31,6 +31,7 @@ ACTIONS = {
     "unrecorded_attempt": "row added from the company's attempt",
 }
 
+# The standard statuses and what each is also written as, in any case.
 STATUS_SPELLINGS = {"sent": ("sent", "success"), "failed": ("failed", "bounced")}
 
 # The two tables are stamped one after the other, so times this close belong to the same send.
@@ -60,44 +61,47 @@ def _faults(**conditions: Column) -> Column:
     return F.array_compact(F.array(*(F.when(condition, fault) for fault, condition in conditions.items())))
 
 
-def _linked(ledger: DataFrame, companies: DataFrame) -> DataFrame:
-    """Ledger rows with the id of a stored company where one can be found, and null where not."""
-    ids = companies.select(F.col("id").alias("company_id"))
-    by_contact = companies.groupBy(loose_contact()).agg(F.min("id").alias("company_id"))
-    strays = ledger.join(ids, "company_id", "left_anti").drop("company_id").select("*", loose_contact())
-    relinked = lookup(strays, by_contact, "contact").drop("contact")
-    return stack(
-        ledger.join(ids, "company_id", "left_semi"), relinked.withColumn("relinked", F.col("company_id").isNotNull())
-    )
+def _dangling(ledger: DataFrame, link: str, targets: DataFrame) -> DataFrame:
+    return ledger.join(targets.select(F.col("id").alias(link)), link, "left_anti")
+
+
+def _broken_links(ledger: DataFrame, companies: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The ids of rows that are `stray` (no stored company) or `misfiled` (an unknown campaign).
+
+    A stray row's `owner` is the first company of the same name and address, if there is one.
+    """
+    owners = companies.groupBy(loose_contact()).agg(F.min("id").alias("owner"))
+    strays = _dangling(ledger, "company_id", companies).select("id", loose_contact(), F.lit(True).alias("stray"))
+    filed = ledger.where(F.col("campaign_id").isNotNull())
+    misfiled = _dangling(filed, "campaign_id", campaigns).select("id", F.lit(True).alias("misfiled"))
+    return lookup(strays, owners, "contact").drop("contact").join(misfiled, "id", "full")
 
 
-def _examine_ledger(ledger: DataFrame, companies: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Each row's corrected values, its `faults`, and in `removed_as` why it has to go, if it does."""
-    known_campaigns = campaigns.select(F.col("id").alias("campaign_id"), F.col("id").alias("known_campaign"))
-    corrected = materialize(
-        _linked(ledger, companies)
-        .join(known_campaigns, "campaign_id", "left")
-        .withColumns(
-            {
-                "faults": _faults(
-                    odd_status=~F.col("status").eqNullSafe(_standard_status()),
-                    unknown_campaign=~F.col("campaign_id").eqNullSafe(F.col("known_campaign")),
-                    lost_link=F.col("relinked"),
-                ),
-                "status": _standard_status(),
-                "campaign_id": F.col("known_campaign"),
-            }
-        )
-        .select(*LEDGER.columns, "faults")
+def _corrected(ledger: DataFrame, broken_links: DataFrame) -> DataFrame:
+    """Every ledger row with a standard status and sound links, and the `faults` that it had."""
+    faults = _faults(
+        odd_status=~F.col("status").eqNullSafe(_standard_status()),
+        unknown_campaign=F.col("misfiled"),
+        lost_link=F.col("owner").isNotNull(),
     )
-    dated = corrected.where(F.col("sent_date").isNotNull())
-    repeated = dated.groupBy(*_SEND).agg(F.min("id").alias("original"), F.count("*").alias("records"))
-    removed_as = F.when(F.col("company_id").isNull(), "orphan").when(F.col("id") > F.col("original"), "double_record")
-    return lookup(corrected, repeated.where(F.col("records") > 1), _SEND).select(
-        *corrected.columns, removed_as.alias("removed_as")
+    return ledger.join(broken_links, "id", "left").withColumns(
+        {
+            "faults": faults,
+            "status": _standard_status(),
+            "company_id": F.when(F.col("stray"), F.col("owner")).otherwise(F.col("company_id")),
+            "campaign_id": F.when(F.col("misfiled").isNull(), F.col("campaign_id")),
+        }
     )
 
 
+def _surplus(corrected: DataFrame) -> DataFrame:
+    """id and `fault` of the rows that have to go: those of no company, and all but the first record of a send."""
+    dated = corrected.where(F.col("sent_date").isNotNull())
+    sends = dated.groupBy(*_SEND).agg(F.min("id").alias("original"), F.count("*").alias("records"))
+    fault = F.when(F.col("company_id").isNull(), "orphan").when(F.col("id") > F.col("original"), "double_record")
+    return lookup(corrected, sends.where(F.col("records") > 1), _SEND).select("id", fault.alias("fault")).dropna()
+
+
 def _examine_companies(companies: DataFrame, ledger: DataFrame, as_of: datetime) -> DataFrame:
     """The companies that need a fix or cause one in the ledger, with their corrected values and `faults`."""
     latest = latest_ledger_rows(ledger, "status", "error_message").withColumnRenamed("company_id", "id")
@@ -131,12 +135,16 @@ def _fixes(rows: DataFrame, table_name: str, fault: Column) -> DataFrame:
 
 
 def repair(companies: DataFrame, ledger: DataFrame, campaigns: DataFrame, as_of: datetime) -> Repairs:
-    """Work out every fix in `ACTIONS`. Rows that leave the ledger go to quarantine as they were."""
-    examined = materialize(_examine_ledger(ledger, companies, campaigns))
-    kept = examined.where(F.col("removed_as").isNull())
-    removed = examined.select("id", F.col("removed_as").alias("fault")).dropna()
+    """Work out every fix in `ACTIONS`. Rows that leave the ledger go to quarantine as they were.
+
+    Each search reads only the columns that it needs and writes down only the faulty rows. The whole ledger meets
+    those by id, without a shuffle as long as they are few.
+    """
+    corrected = _corrected(ledger, scratch_table(_broken_links(ledger, companies, campaigns)))
+    removed = scratch_table(_surplus(corrected))
+    kept = corrected.join(removed, "id", "left_anti")
 
-    affected = materialize(_examine_companies(companies, kept, as_of))
+    affected = scratch_table(_examine_companies(companies, kept, as_of))
     dates = affected.select(F.col("undated_row").alias("id"), "sent_timestamp").dropna()
     dated = kept.join(dates, "id", "left").withColumn("sent_date", F.coalesce("sent_date", "sent_timestamp"))
     added = new_ledger_rows(attempts_as_sends(affected.where("unrecorded")), ["company_id"], next_id(ledger))
