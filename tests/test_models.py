@@ -32,7 +32,8 @@ def test_the_failure_model_beats_the_base_rate_and_scores_without_results(mailed
     def log_loss(predicted) -> float:
         return -np.log(np.where(failed, predicted, 1 - predicted)).mean()
 
-    area = (np.sign(np.subtract.outer(risk[failed], risk[~failed])).mean() + 1) / 2
+    successes = np.sort(risk[~failed])
+    area = np.mean([successes.searchsorted(risk[failed], side) for side in ("left", "right")]) / len(successes)
     assert area >= 0.65 and log_loss(risk) < log_loss(base_rate)
     exact = dict(test_rows=len(risk), area_under_roc=area, log_loss=log_loss(risk))
     assert training.quality == pytest.approx(exact, abs=1e-3)
