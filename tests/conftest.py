@@ -19,12 +19,10 @@ TEST_SETTINGS = {
     "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
 }
-SMALL_HEAP = "-XX:+UseParallelGC -Xms100m -XX:MaxNewSize=256m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", SMALL_HEAP)
     folders = {name: str(tmp_path_factory.mktemp("spark")) for name in ("spark.checkpoint.dir", "spark.local.dir")}
     session = build_session("local[*]", TEST_SETTINGS | folders)
     session.sparkContext.setLogLevel("OFF")
