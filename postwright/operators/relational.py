@@ -63,9 +63,9 @@ def totals_of(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly ahead of work that is costly for their size, which adaptive execution cannot foresee."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out, by any keys, ahead of work that is costly for their size, which Spark cannot foresee."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def expand(rows: DataFrame, copies: Column, name: str) -> DataFrame:
