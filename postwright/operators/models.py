@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ HOLD_OUT_EVERY = 5
 
 # Both models have a fixed size, however many companies they learn from.
 _RISK_FEATURES = 2**14
-_VOCABULARY_SIZE = 2**16
-_MIN_NAMES_PER_WORD = 5
+_NAME_FEATURES = 2**18
+_MIN_NAMES_PER_FEATURE = 5
 
 # Each iteration is a pass over the training rows, and the held-out quality stops improving at about this many.
 _RISK_ITERATIONS = 15
@@ -127,12 +127,13 @@ def label_industries(companies: DataFrame) -> DataFrame:
 
 
 def fit_industry_model(labelled: DataFrame) -> PipelineModel:
-    """Naive Bayes over the mail domain and the words of the name. It needs two passes and no iteration."""
-    words = CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, minDF=_MIN_NAMES_PER_WORD, vocabSize=_VOCABULARY_SIZE
-    )
+    """Naive Bayes over the hashed mail domain and words of the name. It needs two passes and no vocabulary."""
+    hashing = HashingTF(inputCol="tokens", outputCol="hashed", binary=True, numFeatures=_NAME_FEATURES)
+    weighting = IDF(inputCol="hashed", outputCol="features", minDocFreq=_MIN_NAMES_PER_FEATURE)
     label = F.array_position(F.lit(GROUP_LABELS), F.col("known_group")) - 1
-    return Pipeline(stages=[words, NaiveBayes()]).fit(_training_rows(labelled, _name_tokens(), label, GROUP_LABELS))
+    rows = _training_rows(labelled, _name_tokens(), label, GROUP_LABELS)
+    # Most features are empty, and the usual smoothing of 1 would let them drown out a small group's words.
+    return Pipeline(stages=[hashing, weighting, NaiveBayes(smoothing=0.01)]).fit(rows)
 
 
 def score_industries(model: PipelineModel, companies: DataFrame) -> DataFrame:

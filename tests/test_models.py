@@ -1,6 +1,8 @@
 """The models are measured on held-out companies, with the figures worked out again in plain Python."""
 
 from collections import Counter
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -71,3 +73,12 @@ def test_every_company_gets_a_usable_score(spark, request, snapshot, companies):
     assert insights.predict_delivery_failure(spark, folder).where((risk > 0) & (risk < 1)).count() == companies
     guessed = insights.infer_missing_industry(spark, folder).where(F.col("predicted_group").isin(*ALL_GROUPS))
     assert guessed.count() == companies
+
+
+def test_a_rare_word_counts_however_many_commoner_ones_there_are(store, frame, tmp_path):
+    commoner = " ".join(map("".join, islice(product(ascii_lowercase, repeat=4), 70_000)))
+    names = [(commoner, "Retail")] * 7 + [("Windpark", "Energy")] * 6
+    rows = (dict(id=5 * n + 1, company_name=name, industry=industry) for n, (name, industry) in enumerate(names))
+    store.append(COMPANIES, frame(COMPANIES, *rows, dict(id=0, company_name="Windpark")))
+    scored = models.train_industry_model(store, str(tmp_path / "model")).scored
+    assert tuples(scored.where("id = 0"), "predicted_group") == [("energy",)]
