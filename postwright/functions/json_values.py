@@ -10,11 +10,14 @@ def parse_document(content: Column, value_type: str) -> Column:
     """UTF-8 content as one JSON value of the declared type; null unless all of it is that one value.
 
     Spark's parser keeps the front of a cut document and ignores whatever follows a whole one. Parsing the
-    content inside an envelope exposes both, because the envelope's closing mark is then never reached.
+    content inside an envelope exposes both, because the envelope's closing seal is then never reached. The seal is a
+    digest of the content, so no content can supply it.
     """
-    envelope = F.concat(F.lit('{"values":['), F.try_validate_utf8(content.cast("string")), F.lit('],"whole":true}'))
-    parsed = F.from_json(envelope, f"values array<{value_type}>, whole boolean", _STANDARD_JSON)
-    return F.when(parsed["whole"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+    text, seal = F.try_validate_utf8(content.cast("string")), F.sha2(content, 256)
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"seal":"'), seal, F.lit('"}'))
+    parsed = F.from_json(envelope, f"values array<{value_type}>, seal string", _STANDARD_JSON)
+    is_whole = (parsed["seal"] == seal) & (F.size(F.json_object_keys(envelope)) == 2) & (F.size(parsed["values"]) == 1)
+    return F.when(is_whole, parsed["values"][0])
 
 
 def json_string(value: Column) -> Column:

@@ -49,6 +49,8 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample snapshots", pytest.ExitCode.USAGE_ERROR)
     return os.environ["TEST_DATA_DIR"]
 
 
