@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from postwright.functions.numbers import percent
 from postwright.functions.text import first_contained, or_default
 from postwright.operators.accounts import DEFAULT_SETTINGS, setting_by_address
-from postwright.operators.ordering import first_rows_per_key
-from postwright.operators.relational import expand, lookup, scalar
+from postwright.operators.ordering import PARTIAL_TOP_LIMIT, first_rows_per_key
+from postwright.operators.relational import expand, lookup, scalar, stack
+from postwright.session import materialize
 from postwright.tables import DELIVERY_ATTEMPTS
 
 # Parts of a server's reply that mean the sending account, not the recipient, is at fault.
@@ -86,24 +87,43 @@ def decide(leading: DataFrame) -> DataFrame:
     )
 
 
+def _within_own_limits(tries: DataFrame, accounts: DataFrame, max_tries: int) -> DataFrame:
+    """Each message's tries up to its `limit`, which is that of the account behind its first try."""
+
+    def leading(rows: DataFrame, bound: int) -> DataFrame:
+        own_limit = F.first("max_retries").over(Window.partitionBy("message_id").orderBy(*TRY_ORDER))
+        limited = leading_tries(rows, bound).withColumn("limit", F.greatest(or_default(own_limit, max_tries), F.lit(1)))
+        return limited.where(F.col("tries_used") <= F.col("limit"))
+
+    tries = lookup(tries, setting_by_address(accounts, "max_retries"), "sender_email")
+    highest_limit = scalar(accounts, F.greatest(F.max("max_retries"), F.lit(max_tries)))
+    if highest_limit <= PARTIAL_TOP_LIMIT:
+        return leading(tries, highest_limit)
+    # One account with a huge limit must not force all messages through a sort, so only those that use it are.
+    usual = materialize(leading(tries, PARTIAL_TOP_LIMIT))
+    longer = usual.where((F.col("tries_used") == PARTIAL_TOP_LIMIT) & (F.col("limit") > PARTIAL_TOP_LIMIT))
+    of_longer = leading_tries(lookup(tries, longer.select("message_id", "limit"), "message_id", "inner"), highest_limit)
+    return stack(usual, of_longer.where(F.col("tries_used").between(PARTIAL_TOP_LIMIT + 1, F.col("limit"))))
+
+
 def resolve_attempts(
     attempts: DataFrame,
     accounts: DataFrame | None = None,
     max_tries: int = DEFAULT_SETTINGS.max_retries,
     phrases: Sequence[str] = QUOTA_PHRASES,
+    finished: bool = True,
 ) -> DataFrame:
     """Reduce each message's tries to one outcome, ignoring tries beyond its limit.
 
-    The limit is `max_tries`, unless `accounts` gives the sender of the first try one of its own.
+    The limit is `max_tries`, unless `accounts` gives the sender of the first try one of its own. Unless the tries are
+    `finished`, a message has no outcome yet if all its tries failed and it may have more.
     """
     tries = classified_tries(attempts, phrases)
     if accounts is None:
-        return decide(leading_tries(tries, max_tries))
-    highest_limit = scalar(accounts, F.greatest(F.max("max_retries"), F.lit(max_tries)))
-    leading = leading_tries(lookup(tries, setting_by_address(accounts, "max_retries"), "sender_email"), highest_limit)
-    own_limit = F.first("max_retries").over(Window.partitionBy("message_id").orderBy(*TRY_ORDER))
-    limited = leading.withColumn("limit", F.greatest(or_default(own_limit, max_tries), F.lit(1)))
-    return decide(limited.where(F.col("tries_used") <= F.col("limit")))
+        leading = leading_tries(tries, max_tries).withColumn("limit", F.lit(max_tries))
+    else:
+        leading = _within_own_limits(tries, accounts, max_tries)
+    return decide(leading if finished else leading.where(_is_final() | (F.col("tries_used") >= F.col("limit"))))
 
 
 def retry_yield(attempts: DataFrame, phrases: Sequence[str] = QUOTA_PHRASES) -> DataFrame:

@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwright.functions.text import or_default
-from postwright.operators.relational import lookup
+from postwright.operators.relational import lookup, scalar
 from postwright.session import materialize
 
 Order = Sequence[Column | str]
 
 # Up to this many rows, Spark cuts a top-n inside every input partition before it shuffles.
-_PARTIAL_TOP_LIMIT = 1000
+PARTIAL_TOP_LIMIT = 1000
+
+# A search for a cutoff cuts what is left of the ids into about 2 ** _RANGE_BITS ranges at a time.
+_RANGE_BITS = 12
 
 _SLICE, _ROW = "_slice", "_row"
 
@@ -101,15 +104,30 @@ def latest_before(rows: DataFrame, events: DataFrame, key: str, at: str, row_id:
 
 def first_rows(rows: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
     """The first `limit` rows, numbered from 1 in column `name`."""
-    if limit > _PARTIAL_TOP_LIMIT:
+    if limit > PARTIAL_TOP_LIMIT:
         return number_rows(rows, order, name).where(F.col(name) <= limit)
     top = rows.orderBy(*order).limit(limit)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+def lowest_ids(rows: DataFrame, limit: int, name: str) -> DataFrame:
+    """As `first_rows` by id. For a large limit, counts per range of ids find a cutoff, and only rows below it move."""
+    if limit > PARTIAL_TOP_LIMIT:
+        (low, high, count), wanted = scalar(rows, F.struct(F.min("id"), F.max("id"), F.count("*"))), limit
+        while count - wanted > limit / 10 and low < high:
+            id_range = F.shiftright("id", max((high - low).bit_length() - _RANGE_BITS, 0))
+            ranges = rows.where(F.col("id").between(low, high)).groupBy(id_range)
+            for _, low, high, count in sorted(ranges.agg(F.min("id"), F.max("id"), F.count("*")).collect()):
+                if count >= wanted:
+                    break
+                wanted -= count
+        rows = rows.where(F.col("id") <= high)
+    return first_rows(rows, ["id"], limit, name)
+
+
 def first_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in column `name`."""
-    if limit <= _PARTIAL_TOP_LIMIT:
+    if limit <= PARTIAL_TOP_LIMIT:
         ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         numbered = number_rows(rows, [*keys, *order], name)

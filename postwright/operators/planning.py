@@ -11,7 +11,7 @@ from postwright.functions.text import or_default
 from postwright.functions.times import DailySlot, as_utc, nth_workday, on_day, seconds_between, workday_from
 from postwright.operators.accounts import sends_today, usable_senders
 from postwright.operators.content import wanted_position
-from postwright.operators.ordering import first_rows, number_rows, running_totals
+from postwright.operators.ordering import first_rows, lowest_ids, number_rows, running_totals
 from postwright.operators.relational import expand, in_scope, overall, scalar, stack, totals_of
 from postwright.session import materialize
 
@@ -39,7 +39,7 @@ def pending_queue(companies: DataFrame, limit: int | None = None) -> DataFrame:
     """The queue in id order, with `queue_no` from 0. Without a limit, or with 0, all of it."""
     if not limit:
         return number_rows(_recipients(companies), ["id"], "queue_no", start=0)
-    front = first_rows(_recipients(companies), ["id"], limit, "queue_no")
+    front = lowest_ids(_recipients(companies), limit, "queue_no")
     return front.withColumn("queue_no", F.col("queue_no") - 1)
 
 
@@ -56,7 +56,7 @@ def daily_batch(companies: DataFrame, run_at: datetime, daily_limit: int, cursor
     room, candidates = daily_limit, _recipients(companies)
     if attempted:
         room, candidates = daily_limit - attempted - passed, candidates.where(F.col("id") > cursor)
-    batch = first_rows(candidates, ["id"], max(room, 0), "queue_no")
+    batch = lowest_ids(candidates, max(room, 0), "queue_no")
     return batch.withColumn("queue_no", F.col("queue_no") - 1)
 
 

@@ -26,6 +26,7 @@ from postwright.functions.times import (
 from postwright.operators.accounts import DEFAULT_SETTINGS, setting_by_address
 from postwright.operators.ordering import first_rows_per_key
 from postwright.operators.relational import lookup, totals_of
+from postwright.session import scratch_table
 
 # The sending policy: local hours as (from, before), and the best days with Monday as 1.
 OPTIMAL_WORKDAY_HOURS = ((9, 11), (14, 16))
@@ -73,19 +74,27 @@ def sender_daily_counts(send_log: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("sends"), count_status("failed").alias("failed"))
 
 
+def _first_sends_beyond_limit(send_log: DataFrame) -> DataFrame:
+    """Per sender and day over the limit, the `date_sent` that broke it. Only that send's minute is ever ranked."""
+    keys, limit = ["sender_email", "day", "minute"], provider_limit("sender_email")
+    minute = floor_div(F.unix_micros("date_sent"), MINUTE).alias("minute")
+    sends = _sends(send_log).select("sender_email", utc_day("date_sent").alias("day"), minute, "date_sent")
+    earlier = F.sum("count").over(Window.partitionBy("sender_email", "day").orderBy("minute")) - F.col("count")
+    minutes = sends.groupBy(keys).count().withColumn("wanted", limit + 1 - earlier)
+    crossing = scratch_table(minutes.where(F.col("wanted").between(1, F.col("count"))))
+    highest_limit = max(*PROVIDER_LIMITS.values(), OTHER_PROVIDER_LIMIT)
+    ranked = first_rows_per_key(lookup(sends, crossing, keys, "inner"), keys, ["date_sent"], highest_limit + 1, "place")
+    return ranked.where(F.col("place") == F.col("wanted"))
+
+
 def sender_limit_usage(send_log: DataFrame) -> DataFrame:
     """Each sender's daily volume against its provider's limit, and the time of the first send beyond it."""
     keys, limit, sends = ["sender_email", "day"], provider_limit("sender_email"), F.col("sends")
-    highest_limit = max(*PROVIDER_LIMITS.values(), OTHER_PROVIDER_LIMIT)
-    dated = _sends(send_log).select("sender_email", utc_day("date_sent").alias("day"), "date_sent")
-    breaches = first_rows_per_key(dated, keys, ["date_sent"], highest_limit + 1, "send_no").where(
-        F.col("send_no") == limit + 1
-    )
     week = Window.partitionBy("sender_email").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     level = F.when(sends > limit, "over").when(sends * 100 > limit * SAFE_PERCENT, "near").otherwise("safe")
     return (
         sender_daily_counts(send_log)
-        .join(breaches, keys, "left")
+        .join(_first_sends_beyond_limit(send_log), keys, "left")
         .select(
             *keys,
             "sends",

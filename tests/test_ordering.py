@@ -57,6 +57,7 @@ def test_the_latest_event_lies_strictly_before_the_row(events):
 def test_first_rows_overall_and_per_key_for_small_and_large_limits(events, limit):
     ids = sorted(row["id"] for row in ROWS)
     assert tuples(ordering.first_rows(events, ["id"], limit, "n"), "n", "id") == list(enumerate(ids[:limit], 1))
+    assert tuples(ordering.lowest_ids(events, limit, "n"), "n", "id") == list(enumerate(ids[:limit], 1))
 
     groups = groupby(sorted((row["key"], row["id"]) for row in ROWS), key=lambda pair: pair[0])
     expected = [(*pair, n) for _, pairs in groups for n, pair in enumerate(pairs, 1) if n <= limit]

@@ -67,6 +67,13 @@ def test_work_in_row_order_is_spread_evenly_despite_a_hot_key(skewed, add_column
     assert largest_share(add_column(skewed).where("n >= 0")) < 2 / PARTITIONS
 
 
+def test_a_large_limit_sorts_about_as_many_rows_as_it_keeps(spark, monkeypatch):
+    sorted_rows = []
+    monkeypatch.setattr(ordering, "first_rows", lambda rows, *_: sorted_rows.append(rows.count()))
+    ordering.lowest_ids(spark.range(-ROWS, 9 * ROWS).union(spark.range(2**62, 2**62 + 5)), 50_000, "n")
+    assert 50_000 <= sorted_rows[0] <= 55_000
+
+
 def test_the_top_rows_of_a_key_are_cut_before_the_shuffle(spark, sample_tables):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(audit.log_tails(read(spark, sample_tables, AUDIT_LINES))))
 
