@@ -11,9 +11,11 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postwright.operators.content import Tailoring
 from postwright.plans import campaigns, contacts, daily_run, exports, imports, ledger, models, run_state, setup
 from postwright.queries import all_queries
 from postwright.session import build_session
+from postwright.sources.filesystem import Location
 from postwright.sources.folders import Folder
 from postwright.sources.store import StaleStoreError, Store
 from postwright.sources.templates import UnknownTemplateError
@@ -25,6 +27,7 @@ JOBS = (
     setup.import_history,
     setup.attach_companies,
     setup.describe_store,
+    setup.analyze_store,
     setup.read_table,
     setup.apply_retention,
     setup.compact_store,
@@ -44,6 +47,7 @@ JOBS = (
     daily_run.record_attempts,
     daily_run.record_outcomes,
     daily_run.plan_calendar,
+    run_state.abandon_run,
     run_state.update_exhausted,
     run_state.account_status,
     ledger.apply_outcomes,
@@ -57,6 +61,8 @@ JOBS = (
     campaigns.register_campaigns,
     campaigns.schedule_campaigns,
     campaigns.run_campaign,
+    campaigns.record_external_campaign,
+    campaigns.complete_campaign,
     campaigns.complete_campaigns,
     campaigns.fill_daily_metrics,
     exports.campaign_report,
@@ -77,21 +83,23 @@ JOBS = (
 )
 
 # The library never reads the clock. On the command line, these parameters stand for now unless they are given.
-CLOCK_PARAMETERS = ("as_of", "run_at", "report_time", "today", "start")
+# The time of a run is not among them: it identifies the run, so a repeated command must have the same.
+CLOCK_PARAMETERS = ("as_of", "report_time", "today", "start")
 
-_PARSERS = {int: int, datetime: datetime.fromisoformat, date: date.fromisoformat, time: time.fromisoformat}
+_PARSERS = {int: int, float: float} | {kind: kind.fromisoformat for kind in (datetime, date, time)}
 _HELP = {
     Store: "the root folder of the store",
     Folder: "a folder of input files",
     Feed: "the folder in which files arrive",
     DataFrame: "a Parquet file or folder",
+    Tailoring: "a JSON file with the sender's profile and wording by industry",
     datetime: "a time such as 2024-01-31T09:00, in UTC unless it has an offset",
     date: "a day such as 2024-01-31",
     time: "a time of day such as 14:30",
 }
 
 # Faults of the input, which get a message in place of a traceback.
-_INPUT_ERRORS = (FileNotFoundError, StaleStoreError, UnknownTemplateError, ValueError)
+_INPUT_ERRORS = (FileNotFoundError, StaleStoreError, UnknownTemplateError, run_state.UnrecordedRunError, ValueError)
 
 
 def _kind(parameter: inspect.Parameter) -> type:
@@ -109,11 +117,14 @@ def _default(parameter: inspect.Parameter) -> object:
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, default = _kind(parameter), _default(parameter)
     reading = dict(action=argparse.BooleanOptionalAction) if kind is bool else dict(type=_PARSERS.get(kind, str))
-    if default is parameter.empty:
+    option = f"--{parameter.name.replace('_', '-')}"
+    if default is parameter.empty and kind is datetime:
+        command.add_argument(option, required=True, help=_HELP[kind], **reading)
+    elif default is parameter.empty:
         command.add_argument(parameter.name, help=_HELP.get(kind), **reading)
     else:
         explained = f"{_HELP.get(kind, '')} (default: %(default)s)"
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=explained, **reading)
+        command.add_argument(option, default=default, help=explained, **reading)
     if kind is Folder:
         command.add_argument("--pattern", default=Folder.pattern, help="read only files whose names match this glob")
     if kind is Feed:
@@ -153,6 +164,7 @@ def _value(spark: SparkSession, parameter: inspect.Parameter, given: argparse.Na
         Folder: lambda: Folder(text, given.pattern),
         Feed: lambda: Feed(text, given.file_format, given.files_per_batch, given.interval),
         DataFrame: lambda: spark.read.parquet(text),
+        Tailoring: lambda: text and Tailoring.from_json(Location(spark, text).read_text()),
     }
     return builders.get(_kind(parameter), lambda: text)()
 
@@ -189,5 +201,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postwright").setLevel(logging.INFO)
-    with build_session(given.master, live.STREAMING_SETTINGS) as spark:
+    with build_session(given.master) as spark:
         run(spark, given)

@@ -9,6 +9,7 @@ from postwright.functions.numbers import count_status, percent
 from postwright.functions.text import or_default
 from postwright.functions.times import instant, midnight
 from postwright.operators.ordering import number_rows
+from postwright.operators.relational import scalar
 from postwright.tables import CAMPAIGNS, SCHEDULED_CAMPAIGNS
 
 REQUEST_ORDER = ("modified_at", "path")
@@ -18,8 +19,7 @@ RESULT_COLUMNS = ("total_sent", "total_failed", "success_rate")
 
 def campaign_id_of(campaigns: DataFrame, name: str) -> int | None:
     """The id of the campaign of exactly that name, if there is one."""
-    found = campaigns.where(F.col("name") == name).select("id").first()
-    return found.id if found else None
+    return scalar(campaigns.where(F.col("name") == name), F.min("id"))
 
 
 def _first_new_requests(requests: DataFrame, stored: DataFrame, fields: list[str], first_id: int) -> DataFrame:
@@ -100,10 +100,6 @@ def completed_from_ledger(campaigns: DataFrame, ledger: DataFrame, as_of: dateti
     return completed_campaigns(campaigns.where(F.col("status") == "active"), totals, as_of)
 
 
-def send_is_retained(today: date, days: int) -> Column:
-    return F.col("sent_date").isNull() | (F.col("sent_date") >= midnight(today - timedelta(days=days)))
-
-
 def campaign_is_retained(today: date, days: int) -> Column:
     """A completed campaign is kept twice as long as sends are; any other is kept for good."""
     ended_long_ago = F.col("end_date") < midnight(today - timedelta(days=2 * days))

@@ -1,5 +1,6 @@
 """Writing the messages. A template is compiled into one column expression, so rendering needs no shuffle."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -52,6 +53,25 @@ PLAIN_WORDING = {
 }
 
 
+@dataclass(frozen=True)
+class Tailoring:
+    """The user's own profile, and wording by industry group. 'general' serves every industry that has none."""
+
+    profile: SenderProfile = SenderProfile()
+    wording: Mapping[str, IndustryWording] = field(default_factory=lambda: PLAIN_WORDING)
+
+    def __post_init__(self):
+        if GENERAL_GROUP not in self.wording:
+            raise ValueError(f"The wording needs an entry for {GENERAL_GROUP!r}")
+
+    @classmethod
+    def from_json(cls, text: str) -> "Tailoring":
+        """From {"profile": {"name": ...}, "wording": {"general": {"industry_note": ..., "role_interest": ...}}}."""
+        given = json.loads(text)
+        wording = {group: IndustryWording(**words) for group, words in given.get("wording", {}).items()}
+        return cls(SenderProfile(**given.get("profile", {})), wording or PLAIN_WORDING)
+
+
 def wanted_position() -> Column:
     """The job asked for at a company, or the default one where none is stored."""
     return or_default(F.nullif("position", F.lit("")), DEFAULT_POSITION)
@@ -73,25 +93,32 @@ def render_messages(companies: DataFrame, template: Template, extra: Mapping[str
     )
 
 
-def personalize_messages(
-    companies: DataFrame, template: Template, profile: SenderProfile, wording: Mapping[str, IndustryWording]
-) -> DataFrame:
-    """Add `industry_group`, a `body` tailored to it, and the group's `keywords`.
+def _by_group(wording: Mapping[str, IndustryWording], phrase: str, kind: str = "string") -> Column:
+    texts = {group: F.lit(getattr(words, phrase)).cast(kind) for group, words in wording.items()}
+    chosen = (F.when(F.col("industry_group") == group, text) for group, text in texts.items())
+    return F.coalesce(*chosen, texts[GENERAL_GROUP])
 
-    `wording` needs an entry for 'general', which also serves every group that has none.
-    """
-
-    def by_group(phrase: str, kind: str = "string") -> Column:
-        texts = {group: F.lit(getattr(words, phrase)).cast(kind) for group, words in wording.items()}
-        chosen = (F.when(F.col("industry_group") == group, text) for group, text in texts.items())
-        return F.coalesce(*chosen, texts[GENERAL_GROUP])
 
+def _tailored_values(companies: DataFrame, tailoring: Tailoring) -> dict[str, Column]:
     values = {
         name: or_default(name, fallback) if name in companies.columns else F.lit(fallback)
         for name, fallback in COMPANY_FALLBACKS.items()
     }
-    values |= {f"sender_{name}": F.lit(text) for name, text in asdict(profile).items()}
-    values |= {phrase: by_group(phrase) for phrase in ("industry_note", "role_interest")}
-    return companies.withColumn("industry_group", industry_group()).withColumns(
-        {"body": fill_in_turn(template.body, values), "keywords": by_group("keywords", "array<string>")}
-    )
+    values |= {f"sender_{name}": F.lit(text) for name, text in asdict(tailoring.profile).items()}
+    return values | {phrase: _by_group(tailoring.wording, phrase) for phrase in ("industry_note", "role_interest")}
+
+
+def personalize_messages(companies: DataFrame, template: Template, tailoring: Tailoring) -> DataFrame:
+    """Add `industry_group`, a `body` tailored to it, and the group's `keywords`."""
+    body = fill_in_turn(template.body, _tailored_values(companies, tailoring))
+    keywords = _by_group(tailoring.wording, "keywords", "array<string>")
+    return companies.withColumn("industry_group", industry_group()).withColumns({"body": body, "keywords": keywords})
+
+
+def tailor_messages(batch: DataFrame, companies: DataFrame, template: Template, tailoring: Tailoring) -> DataFrame:
+    """Add `subject`, `body` and `is_html` to a batch of the queue, with every known placeholder filled in both."""
+    described = batch.join(companies.select("id", "industry", "location", "company_size"), "id")
+    values = _tailored_values(described, tailoring) | {"position": wanted_position()}
+    texts = {part: fill_in_turn(getattr(template, part), values) for part in ("subject", "body")}
+    grouped = described.withColumn("industry_group", industry_group())
+    return grouped.withColumns(texts | {"is_html": F.lit(template.is_html)})

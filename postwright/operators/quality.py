@@ -1,11 +1,14 @@
 """How good delivered contact sheets and attachments are, before anything is loaded or mailed."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwright.functions.addresses import is_valid_address
 from postwright.functions.numbers import percent, total
 from postwright.functions.text import fold, or_default, size_label
+from postwright.functions.times import utc_day
 from postwright.operators.relational import in_scope, overall, stack, totals_of
 from postwright.tables import CONTACT_KEY, SHEET_ORDER, require_columns
 
@@ -94,3 +97,39 @@ def audit_attachments(templates: DataFrame, files: DataFrame, max_bytes: int = M
     )
     size = or_default("size", 0)
     return sizes.withColumns({"verdict": verdict, "size_bytes": size, "size_label": size_label(size)}).drop("size")
+
+
+def _exact_text(name: str, kind: str) -> Column:
+    """Text that is equal just where the values are. Local times repeat when clocks go back, and zero has two signs."""
+    value = F.unix_micros(name) if kind == "timestamp" else F.col(name) + 0 if kind == "double" else F.col(name)
+    return value.cast("string").alias(name)
+
+
+def column_statistics(rows: DataFrame, table_name: str, dated_by: str, today: date, recent_days: int = 10) -> DataFrame:
+    """One row per column with its type and its null, empty and distinct values, beside the figures of its table."""
+
+    def of_column(name: str, kind: str) -> Column:
+        is_empty = F.col(name) == "" if kind == "string" else F.lit(False)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(name).isNull()).alias("null_count"),
+            F.count_if(is_empty).alias("empty_count"),
+        )
+
+    recent = utc_day(dated_by).between(today - timedelta(days=recent_days - 1), today)
+    activity = F.count_if(recent).alias("recent_rows"), F.max(dated_by).alias("last_activity")
+    totals = rows.agg(F.array(*(of_column(*column) for column in rows.dtypes)).alias("columns"), *activity)
+    texts = rows.select(*(_exact_text(*column) for column in rows.dtypes))
+    cells = texts.unpivot([], None, "column_name", "value").dropna().distinct()
+    return (
+        totals.select(F.inline("columns"), "recent_rows", "last_activity")
+        .join(cells.groupBy("column_name").count(), "column_name", "left")
+        .select(
+            F.lit(table_name).alias("table_name"),
+            *("column_name", "data_type", "row_count", "null_count", "empty_count"),
+            or_default("count", 0).alias("distinct_count"),
+            *("recent_rows", "last_activity"),
+        )
+    )

@@ -114,6 +114,23 @@ def send_log_records(sends: DataFrame) -> DataFrame:
     )
 
 
+def untrackable_because() -> Column:
+    """Why a send log record cannot become a ledger row; null if it can."""
+    needed = ("company_name", "recipient_email", "status")
+    return F.coalesce(*(F.when(F.col(name).isNull(), f"no {name}") for name in needed))
+
+
+def outside_ledger_rows(records: DataFrame, as_of: datetime, first_id: int) -> DataFrame:
+    """Send log records as new ledger rows that belong to no company."""
+    in_ledger_terms = {
+        "hr_email": F.col("recipient_email"),
+        "sent_date": F.coalesce("date_sent", instant(as_of)),
+        "status": F.when(F.col("status") == "success", "sent").otherwise(F.col("status")),
+    }
+    order = ["sent_date", "hr_email", "company_name", "status"]
+    return new_ledger_rows(records.withColumns(in_ledger_terms), order, first_id)
+
+
 def marked_through(companies: DataFrame, target_id: int, as_of: datetime) -> DataFrame:
     """The companies up to an id, marked as sent by hand. Those marked before or attempted today are spared."""
     attempted_today = or_default(on_day("sent_timestamp", as_utc(as_of).date()), False)

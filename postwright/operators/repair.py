@@ -19,7 +19,8 @@ from postwright.tables import COMPANIES, LEDGER
 
 # What each fault is and what a repair does about it.
 ACTIONS = {
-    "odd_status": "status rewritten as sent or failed",
+    "odd_status": "status rewritten in its standard spelling, or as unknown",
+    "unknown_status": "moved to quarantine",
     "unknown_campaign": "campaign cleared",
     "lost_link": "linked to the company of the same name and address",
     "orphan": "moved to quarantine",
@@ -32,7 +33,7 @@ ACTIONS = {
 }
 
 # The standard statuses and what each is also written as, in any case.
-STATUS_SPELLINGS = {"sent": ("sent", "success"), "failed": ("failed", "bounced")}
+STATUS_SPELLINGS = {"sent": ("sent", "success"), "failed": ("failed", "bounced"), "unknown": ("unknown",)}
 
 # The two tables are stamped one after the other, so times this close belong to the same send.
 SAME_SEND_SECONDS = 60
@@ -52,9 +53,8 @@ class Repairs:
 
 
 def _standard_status() -> Column:
-    """A status that says nothing is decided by whether an error was noted."""
-    spelled = [F.when(fold("status").isin(*spellings), status) for status, spellings in STATUS_SPELLINGS.items()]
-    return F.coalesce(*spelled, F.when(F.col("error_message") != "", "failed").otherwise("sent"))
+    """Null for a status that is none of the known spellings. A result is never guessed."""
+    return F.coalesce(*(F.when(fold("status").isin(*written), status) for status, written in STATUS_SPELLINGS.items()))
 
 
 def _faults(**conditions: Column) -> Column:
@@ -87,6 +87,7 @@ def _corrected(ledger: DataFrame, broken_links: DataFrame) -> DataFrame:
     return ledger.join(broken_links, "id", "left").withColumns(
         {
             "faults": faults,
+            "old_status": F.col("status"),
             "status": _standard_status(),
             "company_id": F.when(F.col("stray"), F.col("owner")).otherwise(F.col("company_id")),
             "campaign_id": F.when(F.col("misfiled").isNull(), F.col("campaign_id")),
@@ -95,11 +96,16 @@ def _corrected(ledger: DataFrame, broken_links: DataFrame) -> DataFrame:
 
 
 def _surplus(corrected: DataFrame) -> DataFrame:
-    """id and `fault` of the rows that have to go: those of no company, and all but the first record of a send."""
+    """The rows that have to go, with their `fault`: those of no company or known status, and repeats of a send."""
     dated = corrected.where(F.col("sent_date").isNotNull())
     sends = dated.groupBy(*_SEND).agg(F.min("id").alias("original"), F.count("*").alias("records"))
-    fault = F.when(F.col("company_id").isNull(), "orphan").when(F.col("id") > F.col("original"), "double_record")
-    return lookup(corrected, sends.where(F.col("records") > 1), _SEND).select("id", fault.alias("fault")).dropna()
+    fault = (
+        F.when(F.col("company_id").isNull(), "orphan")
+        .when(F.col("status").isNull(), "unknown_status")
+        .when(F.col("id") > F.col("original"), "double_record")
+    )
+    judged = lookup(corrected, sends.where(F.col("records") > 1), _SEND)
+    return judged.select("id", fault.alias("fault"), "old_status").dropna(subset="fault")
 
 
 def _examine_companies(companies: DataFrame, ledger: DataFrame, as_of: datetime) -> DataFrame:
@@ -109,20 +115,22 @@ def _examine_companies(companies: DataFrame, ledger: DataFrame, as_of: datetime)
     ledger_time = F.coalesce("latest.sent_date", stamp, instant(as_of))
     follows_ledger = recorded & or_default(seconds_between(ledger_time, stamp) < SAME_SEND_SECONDS, True)
     leads_ledger = stamp.isNotNull() & ~follows_ledger
+    own_status = or_default(_standard_status(), "unknown")
     faults = _faults(
         behind_ledger=follows_ledger & ~stamp.eqNullSafe(ledger_time),
         contradicts_ledger=follows_ledger & (stamp == ledger_time) & ~status.eqNullSafe(F.col("latest.status")),
-        odd_status=leads_ledger & ~status.eqNullSafe(_standard_status()),
+        odd_status=leads_ledger & ~status.eqNullSafe(own_status),
         status_without_attempt=stamp.isNull() & ~recorded & ~status.eqNullSafe("pending"),
     )
     examined = companies.join(latest, "id", "left").withColumns(
         {
             "faults": faults,
+            "old_status": F.col("status"),
             "unrecorded": leads_ledger,
             "undated_row": F.when(F.col("latest.sent_date").isNull(), F.col("latest.id")),
             "sent_timestamp": F.when(follows_ledger, ledger_time).otherwise(stamp),
             "status": F.when(follows_ledger, F.col("latest.status"))
-            .when(leads_ledger, _standard_status())
+            .when(leads_ledger, own_status)
             .otherwise("pending"),
             "error_message": F.when(follows_ledger, F.col("latest.error_message")).otherwise(F.col("error_message")),
         }
@@ -131,7 +139,8 @@ def _examine_companies(companies: DataFrame, ledger: DataFrame, as_of: datetime)
 
 
 def _fixes(rows: DataFrame, table_name: str, fault: Column) -> DataFrame:
-    return rows.select(F.lit(table_name).alias("table_name"), "id", fault.alias("fault"))
+    old_status = ["old_status"] if "old_status" in rows.columns else []
+    return rows.select(F.lit(table_name).alias("table_name"), "id", fault.alias("fault"), *old_status)
 
 
 def repair(companies: DataFrame, ledger: DataFrame, campaigns: DataFrame, as_of: datetime) -> Repairs:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from postwright.operators import campaigns as operators
 from postwright.operators import recording, reports
 from postwright.operators.ordering import number_rows
-from postwright.operators.relational import next_id, scalar
+from postwright.operators.relational import next_id, scalar, stack
 from postwright.plans.ledger import unseen_outcomes
+from postwright.plans.setup import RETAINED_FROM
 from postwright.session import cached
 from postwright.sources.folders import Folder
 from postwright.sources.json_files import campaign_requests
@@ -20,14 +21,21 @@ from postwright.tables import (
     LEDGER,
     PERFORMANCE_METRICS,
     REJECTED_REQUESTS,
+    REJECTED_SENDS,
     SCHEDULED_CAMPAIGNS,
+    SEND_LOG,
+    TRACKED_DELIVERIES,
     TRACKED_MESSAGES,
 )
 
 
+def _row(store: Store, **values: object) -> DataFrame:
+    return store.spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def _requests(store: Store, files: Folder | DataFrame) -> DataFrame:
     """Requests come as a folder, or as the rows of an archive with path, modified_at and content."""
-    return campaign_requests(files.all_files(store.spark) if isinstance(files, Folder) else files)
+    return campaign_requests(files.files(store.spark) if isinstance(files, Folder) else files)
 
 
 def register_campaigns(store: Store, request_files: Folder | DataFrame, as_of: datetime) -> DataFrame:
@@ -50,8 +58,7 @@ def start_campaign(store: Store, name: str, template: str, total_companies: int,
     campaign_id = operators.campaign_id_of(store.read_or_empty(CAMPAIGNS), name)
     if campaign_id is None:
         campaign_id = store.next_id(CAMPAIGNS)
-        values = dict(id=campaign_id, name=name, template=template, total_companies=total_companies)
-        row = store.spark.range(1, numPartitions=1).select(*(F.lit(value).alias(key) for key, value in values.items()))
+        row = _row(store, id=campaign_id, name=name, template=template, total_companies=total_companies)
         store.append(CAMPAIGNS, operators.started_campaigns(row, as_of))
     return campaign_id
 
@@ -72,9 +79,11 @@ def track_messages(
         return store.append(LEDGER, rows)
 
 
-def complete_campaign(store: Store, campaign_id: int, sends: DataFrame, as_of: datetime) -> DataFrame:
-    """Close a campaign with the totals of the given sends, each of which has a `status`. Returns its row."""
-    totals = sends.agg(F.lit(campaign_id).cast("bigint").alias("id"), *operators.final_totals())
+def complete_campaign(
+    store: Store, campaign_id: int, total_sent: int, total_failed: int, success_rate: float, as_of: datetime
+) -> DataFrame:
+    """Close a campaign with the caller's totals, which are stored as they are given. Returns its row."""
+    totals = _row(store, id=campaign_id, total_sent=total_sent, total_failed=total_failed, success_rate=success_rate)
     return store.upsert(CAMPAIGNS, operators.completed_campaigns(store.read(CAMPAIGNS), totals, as_of))
 
 
@@ -89,24 +98,57 @@ def run_campaign(
     campaign_id = start_campaign(store, name, template, scalar(outcomes, F.count_distinct("company_id")), as_of)
     appended = track_messages(store, campaign_id, template, outcomes, is_followup)
     tracked = store.read(TRACKED_MESSAGES).where(F.col("campaign_id") == campaign_id)
-    complete_campaign(store, campaign_id, tracked, as_of)
+    complete_campaign(store, campaign_id, *tracked.agg(*operators.final_totals()).first(), as_of)
     return appended
 
 
+def record_external_campaign(
+    store: Store,
+    name: str,
+    sends: DataFrame,
+    total_sent: int,
+    total_failed: int,
+    success_rate: float,
+    as_of: datetime,
+    template: str = operators.DEFAULT_TEMPLATE,
+) -> DataFrame:
+    """Record a campaign that was mailed outside the contact list, and complete it with the caller's own totals.
+
+    `sends` have the columns of the send log. They enter the ledger without a company, dated `as_of` if they have no
+    time; those without a name, address or status go to rejected_sends. The same sends are tracked for a campaign only
+    once, so the job can be rerun. Returns the appended ledger rows.
+    """
+    sends = SEND_LOG.project(sends)
+    row_hash = F.xxhash64(*sends.columns, *(F.isnull(column) for column in sends.columns)).cast("decimal(20)")
+    count, checksum = scalar(sends, F.struct(F.count("*"), F.sum(row_hash)))
+    campaign_id = start_campaign(store, name, template, count, as_of)
+    delivery = _row(store, campaign_id=campaign_id, fingerprint=f"{count}:{checksum}")
+    if not store.read_or_empty(TRACKED_DELIVERIES).intersect(delivery).isEmpty():
+        sends, delivery = sends.limit(0), delivery.limit(0)
+
+    judged = sends.withColumns({"campaign_id": F.lit(campaign_id), "reason": recording.untrackable_because()})
+    usable = judged.where(F.col("reason").isNull()).withColumn("template_used", F.lit(template))
+    with store.transaction():
+        store.append(TRACKED_DELIVERIES, delivery)
+        store.append(REJECTED_SENDS, judged.where(F.col("reason").isNotNull()))
+        complete_campaign(store, campaign_id, total_sent, total_failed, success_rate, as_of)
+        return store.append(LEDGER, recording.outside_ledger_rows(usable, as_of, store.next_id(LEDGER)))
+
+
 def complete_campaigns(store: Store, as_of: datetime) -> DataFrame:
     """Close the active campaigns that have sends, with their totals from the ledger. Returns the closed ones."""
     return store.upsert(CAMPAIGNS, operators.completed_from_ledger(store.read(CAMPAIGNS), store.read(LEDGER), as_of))
 
 
 def fill_daily_metrics(store: Store, day: date | None = None) -> DataFrame:
-    """Compute the performance metrics of one day, or of every day in the ledger, replacing those days' rows.
+    """Compute the performance metrics of one day, or of all, replacing their rows even where a day is now empty.
 
     Days that retention has removed from the ledger keep their metrics. Returns the whole table, with each
     campaign's successes to date.
     """
+    expired = F.col("metric_date") < F.lit(store.state.get(RETAINED_FROM)).cast("date")
+    kept = store.read_or_empty(PERFORMANCE_METRICS).where(expired | (F.col("metric_date") != F.lit(day)))
     metrics = reports.daily_metrics(store.read(LEDGER, day, day), store.read(CAMPAIGNS))
-    numbered = number_rows(metrics, ["metric_date", "campaign_id"], "id", start=0)
-    days = numbered.select("metric_date").distinct()
-    other_days = store.read_or_empty(PERFORMANCE_METRICS).join(days, "metric_date", "left_anti")
-    store.upsert(PERFORMANCE_METRICS, numbered.withColumn("id", F.col("id") + next_id(other_days)))
-    return reports.with_sent_to_date(store.read(PERFORMANCE_METRICS))
+    fresh = metrics.join(kept.select("metric_date").distinct(), "metric_date", "left_anti")
+    numbered = number_rows(fresh, ["metric_date", "campaign_id"], "id", next_id(kept))
+    return reports.with_sent_to_date(store.replace(PERFORMANCE_METRICS, stack(kept, numbered)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postwright.operators.contacts import companies_from_sheets, conform_companies, new_companies
 from postwright.operators.quality import profile_contacts, profile_warnings
-from postwright.plans.run_state import CURSOR
+from postwright.plans.run_state import CURSOR, abandon_run, require_recorded
 from postwright.session import materialize
 from postwright.sources.folders import Folder
 from postwright.sources.layouts import read_company_files
@@ -45,7 +45,7 @@ class MergeReport:
 
 def check_workbooks(spark: SparkSession, folder: Folder) -> DataFrame:
     """Tell which workbooks of a delivery could be loaded, and how complete their rows are."""
-    return workbook_verdicts(decode_workbooks(folder.all_files(spark)))
+    return workbook_verdicts(decode_workbooks(folder.files(spark)))
 
 
 def check_sheets(spark: SparkSession, folder: Folder, file_format: str = "parquet") -> SheetReport:
@@ -55,13 +55,15 @@ def check_sheets(spark: SparkSession, folder: Folder, file_format: str = "parque
 
 
 def _reload(store: Store, raw: DataFrame, allow_empty: bool) -> int:
-    """Ids start again from 1, so the ledger and the cursor, which refer to the old ids, go at the same moment."""
+    """Ids start again from 1, so all that refers to the old ids must be recorded first or go at the same moment."""
+    require_recorded(store)
     with store.transaction():
         loaded = store.replace(COMPANIES, companies_from_sheets(raw)).count()
         if not loaded and not allow_empty:
             raise ValueError("The delivery holds no contacts, so the stored tables were kept")
         store.clear(LEDGER)
         store.save_state(CURSOR, 0)
+        abandon_run(store)
     log.info("Loaded %d companies", loaded)
     return loaded
 
@@ -72,7 +74,7 @@ def load_workbooks(store: Store, folder: Folder, allow_empty: bool = False) -> W
     A file that is unreadable or lacks a required column is left out and listed in the table rejected_workbooks.
     A delivery without any contact is most likely a mistake, and is refused unless `allow_empty` is set.
     """
-    decoded = materialize(decode_workbooks(folder.all_files(store.spark)))
+    decoded = materialize(decode_workbooks(folder.files(store.spark)))
     with store.transaction():
         rejected = store.replace(REJECTED_WORKBOOKS, rejected_workbooks(decoded))
         return WorkbookReport(_reload(store, workbook_contacts(decoded), allow_empty), rejected)
@@ -99,5 +101,5 @@ def migrate_companies(store: Store) -> DataFrame:
     """Rewrite a companies table whose files have older layouts in the current schema, and return it."""
     if not store.paths(COMPANIES):
         return store.read(COMPANIES)
-    stored = store.with_patches(COMPANIES, read_company_files(store.spark, *store.paths(COMPANIES)))
+    stored = store.with_delta(COMPANIES, read_company_files(store.spark, *store.paths(COMPANIES)))
     return store.replace(COMPANIES, conform_companies(stored))

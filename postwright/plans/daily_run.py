@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from postwright.functions.times import DailySlot, as_utc, instant
 from postwright.operators import planning, recording
 from postwright.operators.accounts import DEFAULT_SETTINGS, available_senders
-from postwright.operators.content import render_messages
+from postwright.operators.content import Tailoring, render_messages, tailor_messages
 from postwright.operators.delivery import resolve_attempts
 from postwright.operators.quality import MAX_ATTACHMENT_BYTES, audit_attachments
 from postwright.operators.reconcile import consistency_check
+from postwright.plans import run_state
 from postwright.plans.ledger import record_results, unseen_outcomes
 from postwright.plans.run_state import CURSOR, saved_cursor, saved_exhausted, update_exhausted
 from postwright.sources.filesystem import Location
@@ -37,7 +38,7 @@ SCHEDULED_DAILY_LIMIT = 850
 
 def check_attachments(store: Store, folder: Folder, max_bytes: int = MAX_ATTACHMENT_BYTES) -> DataFrame:
     """Check the files of a folder, and the paths in it that the stored templates attach, for size and type."""
-    sizes = folder.all_files(store.spark).fillna(0, ["size_bytes"])
+    sizes = folder.files(store.spark).fillna(0, ["size_bytes"])
     return audit_attachments(store.read_or_empty(MAIL_TEMPLATES), sizes, max_bytes)
 
 
@@ -52,22 +53,34 @@ def write_outbox(
     daily_limit: int = planning.DEFAULT_DAILY_LIMIT,
     attachment: str | None = None,
     template: str = "job_inquiry",
+    tailoring: Tailoring | None = None,
+    whole_queue: bool = False,
 ) -> DataFrame:
     """Pick the day's batch, rotate the senders, render, and add the messages to the outbox table.
 
-    No mail is sent. An unknown template or a missing attachment fails the job before it plans anything, and a run
-    that is in the outbox already is not planned again. Returns the run's messages.
+    With `tailoring`, messages are fitted to each industry and signed with its profile. `whole_queue` lifts the limit.
+
+    No mail is sent. An unknown template or a missing attachment fails the job before it plans anything. A run that is
+    in the outbox already is not planned again, and a new one is refused until the last is recorded, so nobody is
+    queued twice. Returns the run's messages.
     """
     chosen = find_template(store.read(MAIL_TEMPLATES), template)
     if attachment is not None and not Location(store.spark, attachment).is_file():
         raise FileNotFoundError(f"The attachment {attachment} does not exist")
-    planned = store.read_or_empty(OUTBOX).where(F.col("run_at") == instant(run_at))
+    planned = run_state.run_messages(store, run_at)
     if not planned.isEmpty():
         return planned
+    run_state.require_recorded(store, stopped_will_do=True)
     senders = available_senders(store.read(SENDER_ACCOUNTS), saved_exhausted(store), run_at)
-    messages = render_messages(planning.assign_senders(next_batch(store, run_at, daily_limit), senders), chosen)
+    companies = store.read(COMPANIES)
+    batch = planning.pending_queue(companies) if whole_queue else next_batch(store, run_at, daily_limit)
+    dealt = planning.assign_senders(batch, senders)
+    messages = tailor_messages(dealt, companies, chosen, tailoring) if tailoring else render_messages(dealt, chosen)
     addressed = messages.withColumnsRenamed({"id": "company_id", "hr_email": "recipient_email"})
-    return store.append(OUTBOX, addressed.withColumns({"run_at": instant(run_at), "attachment": F.lit(attachment)}))
+    with store.transaction():
+        store.save_state(run_state.OPEN_RUN, as_utc(run_at).isoformat())
+        store.save_state(run_state.RUN_STOPPED, False)
+        return store.append(OUTBOX, addressed.withColumns({"run_at": instant(run_at), "attachment": F.lit(attachment)}))
 
 
 def record_outcomes(store: Store, outcomes: DataFrame, as_of: datetime, finished: bool = True) -> DataFrame:
@@ -85,6 +98,7 @@ def record_outcomes(store: Store, outcomes: DataFrame, as_of: datetime, finished
         cursor = planning.cursor_after(fresh, companies, finished)
         if cursor is not None:
             store.save_state(CURSOR, cursor)
+        run_state.note_results(store, outcomes, finished)
     return updated
 
 
@@ -106,10 +120,13 @@ def record_attempts(
 ) -> dict:
     """Resolve a run's delivery tries to one outcome per message, record those, and check the tables' counts.
 
-    A message gets `max_tries` tries, or with `account_limits` as many as its sending account allows.
+    A message gets `max_tries` tries, or with `account_limits` as many as its sending account allows. If the run
+    is not `finished`, a message that has failed so far but has tries left is held back until a later recording.
     """
     accounts = store.read(SENDER_ACCOUNTS) if account_limits else None
-    record_outcomes(store, resolve_attempts(attempts, accounts, max_tries), as_of, finished)
+    with store.transaction():
+        run_state.note_results(store, attempts, finished)
+        record_outcomes(store, resolve_attempts(attempts, accounts, max_tries, finished=finished), as_of, finished)
     return check_counts(store, as_of)
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from postwright.functions.numbers import ledger_counts
 from postwright.functions.text import or_default, percent_label
-from postwright.functions.times import as_utc, instant, utc_text
+from postwright.functions.times import as_utc, instant, utc_day, utc_text
 from postwright.operators import listings, reports
+from postwright.operators.relational import totals_of
+from postwright.session import materialize
 from postwright.sources.csv_files import write_csv
 from postwright.sources.filesystem import Location
 from postwright.sources.store import Store
@@ -57,11 +59,13 @@ def export_analytics(store: Store, folder: str) -> dict[str, str]:
     The export folder is a store of its own, so a rerun replaces all four datasets at once.
     """
     campaigns, ledger = store.read(CAMPAIGNS), store.read(LEDGER)
+    cells = ledger.groupBy(utc_day("sent_date").alias("day"), F.col("template_used").alias("template"))
+    counts, totals = materialize(cells.agg(*ledger_counts())), totals_of(*_COUNTS)
     datasets = {
         CAMPAIGNS: campaigns.orderBy(*listings.newest_first("start_date")),
         EMAIL_DETAILS: listings.email_details(ledger, campaigns).orderBy(*listings.newest_first("sent_date")),
-        DAILY_TRENDS: reports.daily_counts(ledger),
-        TEMPLATE_PERFORMANCE: reports.template_counts(ledger),
+        DAILY_TRENDS: counts.groupBy("day").agg(*totals).orderBy(F.desc_nulls_last("day")),
+        TEMPLATE_PERFORMANCE: counts.dropna(subset="template").groupBy("template").agg(*totals),
     }
     export = Store(store.spark, folder)
     with export.transaction():

@@ -78,8 +78,9 @@ def unseen_outcomes(store: Store, seen: Table, outcomes: DataFrame) -> DataFrame
 def _merge_into_ledger(store: Store, updated_companies: DataFrame, results: DataFrame, first_id: int) -> DataFrame:
     """`updated_companies` come from files, whose size lets Spark broadcast a small batch to a huge ledger."""
     sends = recording.attempts_as_sends(updated_companies)
+    nearby = in_range_of(store.read_or_empty(LEDGER), sends, "company_id")
     with store.transaction():
-        updated_rows = store.upsert(LEDGER, recording.updated_ledger_rows(store.read_or_empty(LEDGER), sends))
+        updated_rows = store.upsert(LEDGER, recording.updated_ledger_rows(nearby, sends))
         store.append(LEDGER, recording.first_ledger_rows(sends, updated_rows, results, first_id))
     return updated_rows
 

@@ -1,28 +1,66 @@
-"""What one daily run leaves for the next: the cursor and the senders that hit a quota.
+"""What one daily run leaves for the next: its unrecorded messages, the cursor and the senders that hit a quota.
 
-Losing this state costs a few wasted tries at most, so state that is absent or unreadable means a fresh start.
+Planning without the last two costs a few wasted tries at most, so there absent or unreadable state means a fresh start.
 """
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from postwright.functions.times import as_utc, instant
 from postwright.operators import accounts
+from postwright.operators.planning import queued
+from postwright.operators.relational import stack
 from postwright.session import materialize
 from postwright.sources.store import Store
-from postwright.tables import EXHAUSTED_SENDERS, SEND_LOG, SENDER_ACCOUNTS
+from postwright.tables import COMPANIES, EXHAUSTED_SENDERS, IMPORTED_SEND_LOG, OUTBOX, SEND_LOG, SENDER_ACCOUNTS
 
 log = logging.getLogger(__name__)
 
 CURSOR = "cursor"
 
+# The time of the run whose results are still to come, and whether its workers are known to have stopped.
+OPEN_RUN, RUN_STOPPED = "open_run", "run_stopped"
+
 # The error conditions with which Spark reports a missing or damaged file.
 _UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
 
+class UnrecordedRunError(RuntimeError):
+    """Messages of an earlier run may have gone out without being recorded."""
+
+
+def run_messages(store: Store, run_at: datetime) -> DataFrame:
+    return store.read_or_empty(OUTBOX).where(F.col("run_at") == instant(run_at))
+
+
+def require_recorded(store: Store, stopped_will_do: bool = False) -> None:
+    """Raise an UnrecordedRunError while the open run has a message for a company that is still queued."""
+    run_at = store.state.get(OPEN_RUN)
+    if run_at and not (stopped_will_do and store.state.get(RUN_STOPPED)):
+        waiting = queued(store.read(COMPANIES)).select(F.col("id").alias("company_id"))
+        if not waiting.join(run_messages(store, datetime.fromisoformat(run_at)), "company_id", "left_semi").isEmpty():
+            raise UnrecordedRunError(f"The run of {run_at} is not recorded; record its results or abandon it first")
+
+
+def note_results(store: Store, results: DataFrame, finished: bool) -> None:
+    """Close the open run, or mark it as stopped, if any of these tries or outcomes is one of its own."""
+    if store.state.get(OPEN_RUN):
+        run_at = datetime.fromisoformat(store.state[OPEN_RUN])
+        since = results.where(F.col("ts") >= instant(run_at))
+        if not since.join(run_messages(store, run_at), "company_id", "left_semi").isEmpty():
+            store.save_state(*((OPEN_RUN, None) if finished else (RUN_STOPPED, True)))
+
+
+def abandon_run(store: Store) -> None:
+    """Declare that no more results of the last run will come. Its unrecorded companies may then be mailed again."""
+    store.save_state(OPEN_RUN, None)
+
+
 def saved_cursor(store: Store) -> int:
     """The id of the last company that a run dealt with."""
     cursor = store.state.get(CURSOR)
@@ -42,11 +80,18 @@ def saved_exhausted(store: Store) -> DataFrame:
 
 def update_exhausted(store: Store, outcomes: DataFrame, as_of: datetime) -> DataFrame:
     """Add the senders that just hit a quota, release those that have rested, and return the stored set."""
-    resting = accounts.resting_senders(accounts.quota_hits(saved_exhausted(store), outcomes), as_of)
+    resting = accounts.resting_senders(accounts.quota_hits(store.read_or_empty(EXHAUSTED_SENDERS), outcomes), as_of)
     return accounts.with_release_time(store.replace(EXHAUSTED_SENDERS, resting))
 
 
+def whole_send_log(store: Store, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """The store's own send log together with the imported ones."""
+    own, imported = (store.read_or_empty(table, first_day, last_day) for table in (SEND_LOG, IMPORTED_SEND_LOG))
+    return stack(own, imported.drop("path"))
+
+
 def account_status(store: Store, as_of: datetime) -> DataFrame:
     """Tell for each account whether it is resting and how much it sent today. An absent log counts as empty."""
-    send_log = store.read_or_empty(SEND_LOG)
+    today = as_utc(as_of).date()
+    send_log = whole_send_log(store, today, today)
     return accounts.account_status(store.read(SENDER_ACCOUNTS), send_log, saved_exhausted(store), as_of)

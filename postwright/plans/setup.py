@@ -1,13 +1,14 @@
 """Creating a store and keeping it in shape."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwright.functions.times import utc_day
-from postwright.operators.campaigns import campaign_is_retained, send_is_retained
+from postwright.operators.campaigns import campaign_is_retained
+from postwright.operators.quality import column_statistics
 from postwright.operators.relational import stack
 from postwright.sources.store import Store
 from postwright.streaming.tables import LIVE_TABLES
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 # The tracking tables, each with the column that dates its rows.
 TRACKING_TABLES = {CAMPAIGNS: "start_date", LEDGER: "sent_date", SCHEDULED_CAMPAIGNS: None, PERFORMANCE_METRICS: None}
 
+# The saved day before which retention has emptied the ledger.
+RETAINED_FROM = "retained_from"
+
 KNOWN_TABLES = {table.name: table for table in (*STORED_TABLES, *LIVE_TABLES)}
 
 
@@ -82,13 +86,20 @@ def read_table(store: Store, name: str) -> DataFrame:
     return store.read(KNOWN_TABLES[name])
 
 
+def analyze_store(store: Store, today: date) -> DataFrame:
+    """Report the structure, column statistics and recent activity of the companies, the ledger and the campaigns."""
+    dated_by = {COMPANIES: "sent_timestamp", LEDGER: "sent_date", CAMPAIGNS: "start_date"}
+    return stack(*(column_statistics(store.read(table), table.name, ts, today) for table, ts in dated_by.items()))
+
+
 def apply_retention(store: Store, today: date, days: int = 30) -> int:
     """Drop sends older than `days`, and campaigns completed twice as long ago. Returns the number of sends dropped."""
-    ledger = store.read(LEDGER)
+    first_kept = today - timedelta(days=days)
+    removed = store.read(LEDGER, last_day=first_kept - timedelta(days=1)).count()
     with store.transaction():
-        store.replace(LEDGER, ledger.where(send_is_retained(today, days)))
+        store.drop_days_before(LEDGER, first_kept)
+        store.save_state(RETAINED_FROM, max(str(first_kept), store.state.get(RETAINED_FROM, "")))
         store.replace(CAMPAIGNS, store.read(CAMPAIGNS).where(campaign_is_retained(today, days)))
-    removed = ledger.where(~send_is_retained(today, days)).count()
     log.info("Removed %d ledger rows", removed)
     return removed
 
@@ -96,6 +107,6 @@ def apply_retention(store: Store, today: date, days: int = 30) -> int:
 def compact_store(store: Store) -> list[str]:
     """Rewrite the Parquet tables that updates have scattered over folders. Returns the folders no longer in use."""
     for table in KNOWN_TABLES.values():
-        if table.file_format == "parquet":
-            store.compact(table)
+        if table.file_format == "parquet" and store.is_scattered(table):
+            store.replace(table, store.read(table))
     return store.outdated_paths()

@@ -2,15 +2,23 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwright.operators import listings, reconcile, reports
-from postwright.operators.campaigns import RESULT_COLUMNS
+from postwright.operators.campaigns import RESULT_COLUMNS, campaign_id_of
 from postwright.operators.relational import flag_ids
 from postwright.plans import campaigns as jobs
-from postwright.queries.snapshot import AS_OF, archived, read, read_each, trial_store
-from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, SCHEDULED_CAMPAIGNS, SEND_OUTCOMES
+from postwright.queries.snapshot import AS_OF, NEXT_RUN, archived, read, read_each, trial_store
+from postwright.sources.store import Store
+from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, SCHEDULED_CAMPAIGNS, SEND_LOG, SEND_OUTCOMES
+
+
+def _stored_values(store: Store, name: str) -> dict[str, Column]:
+    """The stored row of a campaign as constants."""
+    campaigns = store.read(CAMPAIGNS)
+    stored = campaigns.where(F.col("id") == campaign_id_of(campaigns, name)).first()
+    return {column: F.lit(stored[column]).cast(CAMPAIGNS.types[column]) for column in ("status", *RESULT_COLUMNS)}
 
 
 def register_campaigns(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -38,9 +46,25 @@ def campaign_lifecycle(
     """The ledger rows appended by running the outcomes as one campaign, each with its final totals."""
     store = trial_store(spark, folder, CAMPAIGNS, LEDGER, COMPANIES)
     appended = jobs.run_campaign(store, name, template, read(spark, folder, SEND_OUTCOMES), as_of)
-    stored = reports.campaign_summary(store.read(CAMPAIGNS), name).first()
-    totals = {result: F.lit(stored[result]).cast(CAMPAIGNS.types[result]) for result in RESULT_COLUMNS}
-    return appended.drop("template_used", "is_followup").withColumns(totals)
+    stored = _stored_values(store, name)
+    return appended.drop("template_used", "is_followup").withColumns({each: stored[each] for each in RESULT_COLUMNS})
+
+
+def record_external_campaign(
+    spark: SparkSession,
+    folder: str,
+    name: str = "outside_mailing",
+    total_sent: int = 1200,
+    total_failed: int = 34,
+    success_rate: float = 97.5,
+    as_of: datetime = NEXT_RUN,
+) -> DataFrame:
+    """The ledger rows appended by recording the send log as an outside campaign, each with the totals claimed."""
+    store, sends = trial_store(spark, folder, CAMPAIGNS, LEDGER), read(spark, folder, SEND_LOG)
+    appended = jobs.record_external_campaign(store, name, sends, total_sent, total_failed, success_rate, as_of)
+    stored = _stored_values(store, name)
+    results = {"campaign_status": stored["status"]} | {result: stored[result] for result in RESULT_COLUMNS}
+    return appended.drop("error_message", "is_followup").withColumns(results)
 
 
 def complete_campaigns(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -1,13 +1,16 @@
-"""The files in operators' folders: workbooks, send logs, accounts, saved state and attachments."""
+"""The files in operators' folders: workbooks, logs, accounts, saved state, templates and attachments."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postwright.operators import quality
 from postwright.operators.relational import spread
 from postwright.plans import contacts, imports
 from postwright.queries.snapshot import archived, read, restored, trial_store
+from postwright.session import scratch_folder
 from postwright.sources import json_files, workbooks
-from postwright.tables import COMPANIES, DATA_FILES, LEDGER, MAIL_TEMPLATES
+from postwright.sources.folders import restore_files
+from postwright.tables import COMPANIES, DATA_FILES, HOST_FILES, LEDGER, MAIL_TEMPLATES, REJECTED_TEMPLATES
 
 
 def load_contact_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +42,21 @@ def import_run_state(spark: SparkSession, folder: str) -> DataFrame:
     return json_files.run_states(read(spark, folder, DATA_FILES))
 
 
+def import_audit_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of all the hosts' run and login audit logs."""
+    return imports.import_audit_logs(trial_store(spark, folder), restored(spark, folder, "audit_log", HOST_FILES))
+
+
+def import_template_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The hosts' HTML templates with the placeholders that each needs; unreadable ones are listed in the store."""
+    store, files = trial_store(spark, folder), archived(spark, folder, "template", HOST_FILES)
+    restorable = files.where(F.col("content").isNotNull())
+    report = imports.import_templates(store, restore_files(restorable, scratch_folder(spark, "template")))
+    lost = files.where(F.col("content").isNull() & F.col("path").endswith(".html"))
+    store.append(REJECTED_TEMPLATES, lost.withColumn("reason", F.lit("content was not archived")))
+    return report.imported
+
+
 def audit_attachments(spark: SparkSession, folder: str) -> DataFrame:
     """Every attachment checked for existence, size and file type."""
     return quality.audit_attachments(read(spark, folder, MAIL_TEMPLATES), archived(spark, folder, "attachment"))

@@ -21,6 +21,11 @@ def init_tracking_store(spark: SparkSession, folder: str) -> DataFrame:
     return setup.describe_store(store)
 
 
+def analyze_store(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """The type and the null, empty and distinct values of every column of companies, ledger and campaigns."""
+    return setup.analyze_store(trial_store(spark, folder, COMPANIES, LEDGER, CAMPAIGNS), today)
+
+
 def backfill_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after the attempted companies that it lacked are `added`."""
     store = trial_store(spark, folder, COMPANIES, LEDGER)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postwright.functions.times import DailySlot
 from postwright.operators import content, history, planning
 from postwright.operators.accounts import available_senders
+from postwright.operators.content import IndustryWording, SenderProfile, Tailoring
 from postwright.plans import daily_run
 from postwright.plans.run_state import CURSOR
 from postwright.queries.snapshot import AS_OF, NEXT_RUN, TODAY, read, read_each, trial_store
@@ -24,6 +25,16 @@ from postwright.tables import (
 
 CALENDAR_START = NEXT_RUN.date() + timedelta(days=1)
 
+# A made-up applicant, for trying a tailored template out.
+SAMPLE_TAILORING = Tailoring(
+    SenderProfile(name="Nika Tolvane", role="Analyst", experience="7 years", skills="C++, R&D"),
+    {
+        "technology": IndustryWording("I ship software", "platforms"),
+        "finance": IndustryWording("I know payments", "risk"),
+        "general": IndustryWording("I learn fast", "engineering"),
+    },
+)
+
 
 def pending_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Every company that is still to be mailed, with its number in the queue."""
@@ -73,15 +84,29 @@ def render_messages(spark: SparkSession, folder: str, template: str = "job_inqui
     return messages.select(F.col("id").alias("company_id"), "subject", "body", "is_html")
 
 
-def personalize_messages(spark: SparkSession, folder: str, template: str = "industry_pitch") -> DataFrame:
+def personalize_messages(
+    spark: SparkSession, folder: str, template: str = "industry_pitch", tailoring: Tailoring | None = None
+) -> DataFrame:
     """A message for every company, tailored to its industry and signed with the sender's profile."""
     companies, templates = read_each(spark, folder, COMPANIES, MAIL_TEMPLATES)
-    messages = content.personalize_messages(
-        companies, find_template(templates, template), content.SenderProfile(), content.PLAIN_WORDING
-    )
+    messages = content.personalize_messages(companies, find_template(templates, template), tailoring or Tailoring())
     return messages.select(F.col("id").alias("company_id"), "industry_group", "body", "keywords")
 
 
+def tailored_outbox(
+    spark: SparkSession,
+    folder: str,
+    run_at: datetime = NEXT_RUN,
+    template: str = "industry_pitch",
+    tailoring: Tailoring | None = None,
+) -> DataFrame:
+    """The outbox for the entire queue from a tailored template, with every known placeholder filled."""
+    store = trial_store(spark, folder, COMPANIES, SENDER_ACCOUNTS, EXHAUSTED_SENDERS, MAIL_TEMPLATES)
+    tailoring = tailoring or SAMPLE_TAILORING
+    outbox = daily_run.write_outbox(store, run_at, template=template, tailoring=tailoring, whole_queue=True)
+    return outbox.select("company_id", "sender_email", "recipient_email", "subject", "body")
+
+
 def next_run_slots(spark: SparkSession, folder: str) -> DataFrame:
     """For each send, the next scheduler slot after it: the earliest time for a retry or a follow-up."""
     sends = read(spark, folder, LEDGER).select("id", "sent_date")

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.plans.imports import whole_send_log
+from postwright.plans.run_state import whole_send_log
 from postwright.session import scratch_folder
 from postwright.sources.filesystem import Location
 from postwright.sources.folders import Folder, restore_files
@@ -33,7 +33,7 @@ def read(spark: SparkSession, folder: str, table: Table, first_day: date | None
     if _in_snapshot(spark, folder, table):
         return spark.read.schema(table.ddl).parquet(table_path(folder, table))
     store = Store(spark, folder)
-    return whole_send_log(store) if table is SEND_LOG and store.version else store.read(table, first_day)
+    return whole_send_log(store, first_day) if table is SEND_LOG and store.version else store.read(table, first_day)
 
 
 def read_each(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -42,8 +42,9 @@ def read_each(spark: SparkSession, folder: str, *tables: Table) -> list[DataFram
 
 def trial_store(spark: SparkSession, folder: str, *tables: Table) -> Store:
     """A new store in the shared scratch folder that starts out on the folder's files and never changes them."""
-    trial = Store(spark, folder).branch(scratch_folder(spark, "store"))
+    trial = Store(spark, scratch_folder(spark, "store"))
     with trial.transaction():
+        trial.attach_all(Store(spark, folder))
         for table in tables:
             if not _in_snapshot(spark, folder, table):
                 continue
@@ -54,11 +55,11 @@ def trial_store(spark: SparkSession, folder: str, *tables: Table) -> Store:
     return trial
 
 
-def archived(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+def archived(spark: SparkSession, folder: str, kind: str, archive: Table = DATA_FILES) -> DataFrame:
     """The snapshot's archived files of one kind."""
-    return read(spark, folder, DATA_FILES).where(F.col("kind") == kind)
+    return read(spark, folder, archive).where(F.col("kind") == kind)
 
 
-def restored(spark: SparkSession, folder: str, kind: str) -> Folder:
+def restored(spark: SparkSession, folder: str, kind: str, archive: Table = DATA_FILES) -> Folder:
     """The snapshot's archived files of one kind, as real files in the shared scratch folder."""
-    return restore_files(archived(spark, folder, kind), scratch_folder(spark, kind))
+    return restore_files(archived(spark, folder, kind, archive), scratch_folder(spark, kind))

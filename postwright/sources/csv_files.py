@@ -31,10 +31,11 @@ def _timestamps(table: Table) -> list[str]:
     return [name for name, kind in table.types.items() if kind == "timestamp"]
 
 
-def write_csv(rows: DataFrame, table: Table, folder: str) -> None:
-    """Write a new folder of CSV files. Times become UTC text in whole seconds."""
-    as_text = table.project(rows).withColumns({name: utc_text(name) for name in _timestamps(table)})
-    as_text.write.options(**DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder, lineSep=LINE_END)
+def write_csv(rows: DataFrame, table: Table, folder: str, *split_by: str) -> None:
+    """Write a new folder of CSV files, with subfolders by any further columns. Times become UTC text in seconds."""
+    as_text = rows.select(*table.columns, *split_by).withColumns({name: utc_text(name) for name in _timestamps(table)})
+    writer = as_text.write.options(**DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).partitionBy(*split_by)
+    writer.csv(folder, lineSep=LINE_END)
 
 
 def csv_reader[Reader: (DataFrameReader, DataStreamReader)](reader: Reader, table: Table) -> Reader:

@@ -1,6 +1,8 @@
 """The few file operations that jobs need besides reading and writing DataFrames, on any Hadoop file system."""
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,9 +11,10 @@ class Location:
     """A path on whatever file system the session resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
+        self._settings = spark._jsc.hadoopConfiguration()
+        unqualified = self._hadoop.Path(path)
+        self._system = unqualified.getFileSystem(self._settings)
         self._path = self._system.makeQualified(unqualified)
 
     def __str__(self) -> str:
@@ -33,9 +36,32 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it is absent."""
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
+    def folders(self) -> list[str]:
+        """The names of the folders in this one; none if it is absent."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def count_files(self) -> int:
+        return self._system.getContentSummary(self._path).getFileCount()
+
+    def find(self, name_glob: str) -> Iterator["Location"]:
+        """The files and folders at any depth whose names match. The search runs in the JVM and hands over only them."""
+        parents = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self))
+        while len(self._glob(f"{parents}/*")):
+            for entry in self._glob(f"{parents}/{name_glob}"):
+                yield Location(self._spark, entry.getPath().toString())
+            parents += "/*"
+
+    def _glob(self, pattern: str):
+        return self._system.globStatus(self._hadoop.Path(pattern)) or []
+
+    def is_named(self, name_glob: str) -> bool:
+        return self._hadoop.GlobFilter(name_glob).accept(self._path)
+
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file with its time of modification."""
+        self._hadoop.FileUtil.copy(self._system, self._path, target._system, target._path, False, self._settings)
+        target._system.setTimes(target._path, self._system.getFileStatus(self._path).getModificationTime(), -1)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -52,19 +78,25 @@ class Location:
         return Location(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
 
     def move_to(self, target: "Location") -> None:
-        """Rename in one step. An existing target is an error and is left as it is."""
+        """Rename this folder in one step. An existing target is an error, and its files stay as they are.
+
+        Renaming a file may overwrite a rival's. A folder that comes second lands inside the first, where that shows.
+        """
         self._system.mkdirs(target._path.getParent())
         if target.exists():
             raise FileExistsError(str(target))
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
+        if Location(self._spark, f"{target}/{self._path.getName()}").exists():
+            raise FileExistsError(str(target))
 
     def create_text(self, text: str) -> None:
-        """Create this file so that a reader sees either all of it or nothing."""
-        draft = self.draft()
-        stream = self._system.create(draft._path, False)
+        """Create this file together with its folder. A reader sees all of it or nothing, and one rival alone wins."""
+        folder = Location(self._spark, self._path.getParent().toString())
+        draft = folder.draft()
+        stream = self._system.create(self._hadoop.Path(draft._path, self._path.getName()), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        draft.move_to(folder)

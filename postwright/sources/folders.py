@@ -1,7 +1,8 @@
 """Folders of delivered files, and restoring such folders from an archive table."""
 
-import logging
+import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote
 from uuid import uuid4
@@ -11,9 +12,15 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from postwright.operators.relational import stack
+from postwright.session import scratch_folder
 from postwright.sources.filesystem import Location
 
-log = logging.getLogger(__name__)
+# What writers and desktops leave in a folder that is no part of a delivery.
+_BOOKKEEPING = re.compile(
+    r"(^|/)(_SUCCESS|_temporary|_(common_|spark_)?metadata|_(started_|committed_|draft-)[0-9a-f]+"
+    r"|\.[^/]*\.crc|\.DS_Store|\._[^/]*|__MACOSX|\.git\w*)(/|$)"
+)
 
 # File systems allow about 255 bytes in a name, so a longer escaped path continues in a subfolder.
 _NAME_LENGTH = 200
@@ -36,10 +43,40 @@ class Folder:
     escaped: bool = False
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
-        if not self.escaped and Location(spark, self.path).hides_non_ascii_names:
-            log.warning("Files under %s with non-ASCII names are skipped; start Spark with LC_ALL=C.UTF-8", self.path)
         return spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
 
+    def scan(self, spark: SparkSession, read: Callable[["Folder"], DataFrame]) -> DataFrame:
+        """What `read` gets from all the files, whatever their names.
+
+        Spark's readers pass over names that begin with '_' or '.'. Such files are copied to the shared folder under
+        other names and read from there. A file that cannot be read at all is an error, so none is lost in silence.
+        """
+        hidden = [] if self.escaped else self._hidden_files(spark)
+        if not hidden:
+            return read(self)
+        copies = Folder(scratch_folder(spark, "hidden"), escaped=True)
+        for name in hidden:
+            visible = "%2F/".join(f"f{part.replace('%', '%25')}" for part in name.split("/"))
+            Location(spark, f"{self.path}/{name}").copy_to(Location(spark, f"{copies.path}/{visible}"))
+        return stack(read(self), read(copies))
+
+    def _hidden_files(self, spark: SparkSession) -> list[str]:
+        root = Location(spark, self.path)
+        if root.hides_non_ascii_names:
+            for parent, folders, files in os.walk(str(root).removeprefix("file:")):
+                if not "".join(folders + files).isascii():
+                    raise ValueError(f"{parent} holds names that are not ASCII; start Spark with LC_ALL=C.UTF-8")
+        if root.is_file() and root.is_named("[_.]*"):
+            raise ValueError(f"Spark cannot read {root} by its name; give the folder that holds it")
+        hidden = set()
+        for found in root.find("{[_.]*,*._COPYING_}"):
+            if found.is_named("*._COPYING_"):
+                raise ValueError(f"{found} is still being delivered")
+            if not _BOOKKEEPING.search(str(found).removeprefix(str(root))):
+                files = (file for file in (found, *found.find("*")) if file.is_file() and file.is_named(self.pattern))
+                hidden.update(str(file).removeprefix(f"{root}/") for file in files)
+        return sorted(name for name in hidden if not _BOOKKEEPING.search(name))
+
     def name_of(self, spark: SparkSession, uri: str = "_metadata.file_path") -> Column:
         """The name of the file that a row was read from."""
         full = F.regexp_replace(_percent_decode(F.col(uri)), r"^(\w+):///", "$1:/")
@@ -49,21 +86,28 @@ class Folder:
         return F.when(relative == "", F.substring_index(full, "/", -1)).otherwise(relative)
 
     def files(self, spark: SparkSession) -> DataFrame:
-        """path, modified_at, size_bytes and content of the files that have any. Content is read only if it is used."""
+        """path, modified_at, size_bytes and content of the files, with only a path for empty ones.
+
+        Content is read only if it is used.
+        """
+        return self.scan(spark, lambda part: part._visible_files(spark))
+
+    def _visible_files(self, spark: SparkSession) -> DataFrame:
+        """Spark gives no row for an empty file, so those are taken from its own listing, which stays in the JVM."""
         found = self.reader(spark).format("binaryFile").load(self.path)
-        return found.select(
+        filled = found.select(
             self.name_of(spark).alias("path"),
             F.col("modificationTime").alias("modified_at"),
             F.col("length").alias("size_bytes"),
             "content",
         )
-
-    def all_files(self, spark: SparkSession) -> DataFrame:
-        """`files` and the empty ones. Spark gives no row for those, so their paths come from its file listing."""
-        filled = self.files(spark)
-        listed = spark.createDataFrame(pa.table({"uri": pa.array(filled.inputFiles(), pa.string())}))
-        empty = listed.select(self.name_of(spark, "uri").alias("path")).join(filled, "path", "left_anti")
-        return filled.unionByName(empty, allowMissingColumns=True)
+        uris, jvm = found._jdf.inputFiles(), spark._jvm
+        if len(uris) == found.count():
+            return filled
+        sequence, as_text = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris), jvm.Encoders.STRING()
+        listed = DataFrame(spark._jsparkSession.createDataset(sequence, as_text).toDF(), spark)
+        paths = listed.select(self.name_of(spark, "value").alias("path"))
+        return stack(filled, paths.join(filled, "path", "left_anti"))
 
 
 def restore_files(archive: DataFrame, path: str) -> Folder:

@@ -1,23 +1,24 @@
 """Contact sheets in Parquet, CSV or xlsx, read as raw contact rows that know their file and place."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from postwright.operators.relational import lookup
-from postwright.session import materialize
+from postwright.session import materialize, scratch_table
 from postwright.sources.folders import Folder
 from postwright.sources.layouts import ABSENT, required, schema_with_defaults
+from postwright.sources.text_files import ANY_RECORD, ends_in_quotes, field_value, raw_fields, read_records, without_cr
 from postwright.sources.workbooks import decode_workbooks, rejected_workbooks, workbook_contacts
-from postwright.tables import CONTACT_KEY, RAW_CONTACTS, SHEET_COLUMNS, LayoutError, require_columns
-
-MAX_CSV_COLUMNS = 64
+from postwright.tables import CONTACT_KEY, RAW_CONTACTS, SHEET_COLUMNS, LayoutError
 
 
 def read_sheets(spark: SparkSession, folder: Folder, file_format: str = "parquet") -> DataFrame:
     """The rows of all sheets, with text cells and without unknown columns.
 
     Sheets may differ in their columns; `absent_columns` lists the optional ones that a row's sheet lacks.
-    A sheet without the name or the address column is an error.
+    A sheet without the name or the address column is an error. A Parquet or CSV file that consolidates several
+    sheets may carry src_file and src_row itself.
     """
     readers = {"parquet": _parquet_sheets, "csv": _csv_sheets, "xlsx": _workbook_sheets}
     if file_format not in readers:
@@ -25,6 +26,20 @@ def read_sheets(spark: SparkSession, folder: Folder, file_format: str = "parquet
     return readers[file_format](spark, folder).select(*RAW_CONTACTS.columns, "absent_columns")
 
 
+def stream_sheets(spark: SparkSession, reader: DataStreamReader, path: str, file_format: str) -> DataFrame:
+    """As `read_sheets`, for Parquet or CSV sheets that arrive in a folder. Here a task holds a CSV sheet whole."""
+    file = Folder(path).name_of(spark)
+    if file_format == "parquet":
+        return _parquet_rows(reader, path, file)
+    text = F.ltrim(F.col("value"), F.lit("\ufeff"))
+    found = F.regexp_extract_all(text, F.lit(f"({ANY_RECORD})\n?"), 1)
+    records = F.array_remove(F.transform(found, without_cr), "")
+    files = reader.text(path, wholetext=True).select(file.alias("path"), F.explode(F.array(records)).alias("records"))
+    headed = files.withColumn("places", _places(F.get("records", 0)))
+    rows = headed.select("path", "places", F.posexplode("records").alias("place", "record")).where(F.col("place") > 0)
+    return _cells_by_header(rows.withColumn("line_no", F.col("place") + 1))
+
+
 def _workbook_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
     decoded = materialize(decode_workbooks(folder.files(spark)))
     for bad in rejected_workbooks(decoded).take(1):
@@ -33,13 +48,13 @@ def _workbook_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
 
 
 def _parquet_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
-    """A file that consolidates several sheets may carry src_file and src_row itself."""
-    stored = folder.reader(spark).option("mergeSchema", True).parquet(folder.path).columns
-    require_columns(stored, CONTACT_KEY, folder.path)
+    return folder.scan(spark, lambda part: _parquet_rows(part.reader(spark), part.path, part.name_of(spark)))
+
+
+def _parquet_rows(reader: DataFrameReader | DataStreamReader, path: str, file: Column) -> DataFrame:
     schema = schema_with_defaults(RAW_CONTACTS, dict.fromkeys(SHEET_COLUMNS, ABSENT))
     absent = {name: F.col(name) == ABSENT for name in SHEET_COLUMNS}
-    file = folder.name_of(spark)
-    return folder.reader(spark).schema(schema).parquet(folder.path).withColumns(
+    return reader.schema(schema).parquet(path).withColumns(
         {
             "src_file": F.coalesce("src_file", file),
             "src_row": F.coalesce("src_row", F.col("_metadata.row_index") + 1),
@@ -50,38 +65,39 @@ def _parquet_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
-def _cell_under(name: str) -> Column:
-    return F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(name)
+def _fail(problem: Column) -> Column:
+    return F.raise_error(F.concat_ws(": ", "path", problem))
 
 
-def _csv_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Spark maps CSV columns by position, so cells are read unnamed and joined to their own file's header."""
-    places = [f"cell_{n}" for n in range(MAX_CSV_COLUMNS + 1)]
-    reader = folder.reader(spark).schema(", ".join(f"{place} string" for place in places))
-    records = materialize(
-        reader.options(multiLine=True, escape='"')
-        .csv(folder.path)
-        .select(
-            folder.name_of(spark).alias("src_file"),
-            F.monotonically_increasing_id().alias("record"),
-            F.array(*places).alias("cells"),
-        )
-    )
-    starts = records.groupBy("src_file").agg(F.min("record").alias("record"))
-    headers = materialize(
-        records.join(starts, ["src_file", "record"]).toDF("src_file", "header_record", "header")
-    )
-    lacking = F.size(F.array_except(F.lit(list(CONTACT_KEY)), "header")) > 0
-    for bad in headers.where(lacking | F.col("header")[MAX_CSV_COLUMNS].isNotNull()).take(1):
-        require_columns(bad.header, CONTACT_KEY, bad.src_file)
-        raise LayoutError(f"{bad.src_file}: more than {MAX_CSV_COLUMNS} columns")
+def _places(header: Column) -> Column:
+    """Where each known column stands in a header, or -1. Only this travels with the rows, however wide they are."""
+    names = F.transform(raw_fields(header), field_value)
+    places = F.struct(*((F.array_position(names, name) - 1).cast("int").alias(name) for name in RAW_CONTACTS.columns))
+    lacking = F.array_join(F.array_except(F.lit(list(CONTACT_KEY)), names), ", ")
+    has_bare_cr = F.exists(raw_fields(header), lambda raw: raw.rlike(r'\A(?:"[^"]*+")*+[^\r]*\r'))
     return (
-        lookup(records, headers, "src_file", "inner")
-        .where(F.col("record") > F.col("header_record"))
-        .select(
-            "src_file",
-            (F.col("record") - F.col("header_record") + 1).alias("src_row"),
-            *map(_cell_under, SHEET_COLUMNS),
-            F.array_except(F.lit(list(SHEET_COLUMNS)), "header").alias("absent_columns"),
-        )
+        F.when(has_bare_cr, _fail(F.lit("lines must end in LF or CRLF")))
+        .when(lacking != "", _fail(F.concat(F.lit("missing required columns "), lacking)))
+        .otherwise(places)
+    )
+
+
+def _cells_by_header(records: DataFrame) -> DataFrame:
+    """Records with their path, line_no and the `places` of their header, as raw contact rows."""
+    torn = _fail(F.concat(F.lit("quotes are never closed in line "), "line_no"))
+    fields = F.when(ends_in_quotes(F.col("record")), torn).otherwise(raw_fields(F.col("record")))
+    cells = {name: field_value(F.get("fields", F.col("places")[name])) for name in RAW_CONTACTS.columns}
+    absent = F.array_compact(F.array(*(F.when(F.col("places")[name] < 0, name) for name in SHEET_COLUMNS)))
+    return records.withColumn("fields", fields).select(
+        F.coalesce(cells["src_file"], "path").alias("src_file"),
+        F.coalesce(cells["src_row"].try_cast("bigint"), "line_no").alias("src_row"),
+        *(cells[name].alias(name) for name in SHEET_COLUMNS),
+        absent.alias("absent_columns"),
     )
+
+
+def _csv_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
+    records = read_records(spark, folder)
+    firsts = records.groupBy("path").agg(F.min(F.struct("line_no", "record")).alias("first"))
+    headers = firsts.select("path", F.col("first.line_no").alias("top"), _places(F.col("first.record")).alias("places"))
+    return _cells_by_header(lookup(records, scratch_table(headers), "path").where(F.col("line_no") > F.col("top")))

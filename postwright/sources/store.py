@@ -1,35 +1,32 @@
 """A set of tables in plain Parquet and CSV folders, which a job changes together or not at all.
 
 Files cannot be updated in place, and a job such as recording a day's outcomes has to change several tables at
-once. So Spark always writes to a new folder, and the job ends by adding one small JSON file that lists the current
-folders of every table. Until that file exists, readers see the old tables. Nothing is overwritten or deleted, and a
-DataFrame that was read before a change stays valid after it.
+once. So Spark always writes to a new folder, and the job ends by publishing one small pointer that lists the current
+folders of every table. Until then readers see the old tables. Nothing is overwritten or deleted.
 
-An update writes only the rows that it changes, as a patch that readers join over the table. `compact` folds the
-patches in. A store takes one writer at a time.
+A table may be partitioned, as the ledger is by day, and an update rewrites only the partitions that it touches. A
+small update does not even do that: its rows wait in the table's one delta, which is folded in before it outgrows a
+broadcast. Reading a table therefore never shuffles it. A store takes one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.functions.times import midnight, utc_day
-from postwright.operators.relational import next_id, stack
+from postwright.functions.times import midnight
+from postwright.operators.relational import lookup, next_id, scalar, stack
 from postwright.sources.csv_files import read_csv, write_csv
 from postwright.sources.filesystem import Location
 from postwright.tables import LayoutError, Table, require_columns
 
-# With this many patches on a table, the next upsert first merges them into one.
-MAX_PATCHES = 8
-
-_DAY, _LAYER = "utc_day", "layer"
+MAX_DELTA_ROWS = 200_000
 
 
 class StaleStoreError(RuntimeError):
@@ -37,17 +34,17 @@ class StaleStoreError(RuntimeError):
 
 
 @dataclass
-class _Folders:
-    """The columns that a table was stored with, and where its rows lie."""
+class _Stored:
+    """A table's columns, and its folders with the partition that each holds. None stands for any rows."""
 
     columns: list[str]
-    by_day: str | None = None
-    parts: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    folders: dict[str, str | None] = field(default_factory=dict)
+    delta: str | None = None
+    next_id: int | None = None
 
 
 class Store:
-    """The tables under `root`, as of the last version that this object has seen.
+    """The tables under `root`, as of the last pointer that this object has seen.
 
     `replace`, `append` and `upsert` return the rows as they were written. Each takes effect at once, unless it is
     part of a `transaction`.
@@ -60,14 +57,14 @@ class Store:
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with the changes of other writers. The last version is searched for, as listing all is slow."""
+        """Catch up with the changes of other writers. The last pointer is searched for, as listing all is slow."""
         beyond = 1
-        while self._version_file(beyond).exists():
+        while self._pointer(beyond).exists():
             beyond *= 2
-        self.version = bisect_left(range(1, beyond), True, key=lambda n: not self._version_file(n).exists())
-        saved = json.loads(self._version_file(self.version).read_text()) if self.version else {}
+        self.version = bisect_left(range(1, beyond), True, key=lambda n: not self._pointer(n).exists())
+        saved = json.loads(self._pointer(self.version).read_text()) if self.version else {}
         self.state: dict = saved.get("state", {})
-        self._tables = {name: _Folders(**folders) for name, folders in saved.get("tables", {}).items()}
+        self._tables = {name: _Stored(**stored) for name, stored in saved.get("tables", {}).items()}
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -81,43 +78,41 @@ class Store:
             require_columns(self._tables[table.name].columns, table.columns, table.name)
 
     def paths(self, table: Table) -> list[str]:
-        """The folders that hold a table, without its patches."""
-        folders = self._tables.get(table.name, _Folders([]))
-        return [self._path(folder) for folder in (folders.by_day, *folders.parts) if folder]
+        """The folders that hold a table, without its delta."""
+        return [self._path(folder) for folder in self._tables.get(table.name, _Stored([])).folders]
+
+    def is_scattered(self, table: Table) -> bool:
+        """Whether a table has a delta, or a partition in several folders."""
+        stored = self._tables.get(table.name, _Stored([]))
+        return bool(stored.delta) or len(stored.folders) > len(set(stored.folders.values()))
 
     def read(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """A table with its declared schema. For a dated table, a first or last UTC day skips the other folders."""
-        self.require(table)
-        rows = self.with_patches(table, self._unpatched(table, first_day, last_day))
+        rows = self._read(table, lambda day: str(first_day or day) <= day <= str(last_day or day))
         if first_day:
             rows = rows.where(F.col(table.day_column) >= midnight(first_day))
         if last_day:
             rows = rows.where(F.col(table.day_column) < midnight(last_day + timedelta(days=1)))
-        return rows.select(*table.columns)
-
-    def read_or_empty(self, table: Table) -> DataFrame:
-        return self.read(table) if self.has(table) else table.empty(self.spark)
-
-    def with_patches(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add a table's patches to rows read from its `paths`, and drop each row whose key a later patch has."""
-        patches = self._tables[table.name].patches
-        if not patches:
-            return rows
-        scans = [rows, *(self._scan(table, [patch]) for patch in patches)]
-        layers = [scan.withColumn(_LAYER, F.lit(n)) for n, scan in enumerate(scans)]
-        patched, equals = stack(*layers[1:]).select(*table.key, _LAYER), "="
-        if table.key != ("id",):
-            # Unlike an id, such a key may be hot, so the join takes the form of a `lookup`.
-            patched, equals = patched.distinct(), "<=>"
-        outdated = [f"old.{_LAYER} < new.{_LAYER}", *(f"old.{key} {equals} new.{key}" for key in table.key)]
-        current = stack(*layers).alias("old").join(patched.alias("new"), F.expr(" AND ".join(outdated)), "left_anti")
-        return current.drop(_LAYER)
+        return rows
+
+    def read_or_empty(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        return self.read(table, first_day, last_day) if self.has(table) else table.empty(self.spark)
+
+    def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that the given rows belong to."""
+        return self._read(table, _partitions_of(table, rows)) if self.has(table) else table.empty(self.spark)
+
+    def with_delta(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Bring rows that were read from a table's `paths` up to date."""
+        delta = self._tables[table.name].delta
+        return _updated(table, rows, self._scan(table, [delta]), F.broadcast) if delta else rows
 
     def next_id(self, table: Table) -> int:
-        """The id after a table's highest. Outdated rows may count as well, which spares the join with patches."""
-        if not self.has(table):
-            return 1
-        return next_id(stack(self._unpatched(table), self._scan(table, self._tables[table.name].patches)))
+        """The id after a table's highest. The table is scanned for it once, and later writes keep count."""
+        stored = self._tables.get(table.name, _Stored([], next_id=1))
+        if stored.next_id is None:
+            stored.next_id = next_id(self._scan(table, filter(None, [*stored.folders, stored.delta])))
+        return stored.next_id
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -135,15 +130,15 @@ class Store:
         finally:
             self._in_transaction = False
 
-    def save_state(self, name: str, value: int) -> None:
-        """Keep a number, such as a cursor, in `state`."""
+    def save_state(self, name: str, value: int | str | None) -> None:
+        """Keep a small value, such as a cursor, in `state`."""
         with self.transaction():
             self.state[name] = value
 
     def clear(self, table: Table) -> None:
         """Make a table empty, creating it if it is absent."""
         with self.transaction():
-            self._tables[table.name] = _Folders(table.columns)
+            self._tables[table.name] = _Stored(table.columns)
 
     def attach(self, table: Table, path: str, columns: Sequence[str] | None = None) -> None:
         """Make existing Parquet files the content of a table without copying them. They are only ever read.
@@ -152,68 +147,81 @@ class Store:
         """
         columns = columns or self.spark.read.option("mergeSchema", True).parquet(path).columns
         with self.transaction():
-            self._tables[table.name] = _Folders(list(columns), parts=[str(Location(self.spark, path))])
+            self._tables[table.name] = _Stored(list(columns), {str(Location(self.spark, path)): None})
+
+    def attach_all(self, other: "Store") -> None:
+        """Start a new store out on the files of another, which is never changed through this one."""
+        if self.version:
+            raise FileExistsError(f"{self.root} holds a store already")
+        with self.transaction():
+            self.state = dict(other.state)
+            for name, stored in other._tables.items():
+                folders = {other._path(folder): partition for folder, partition in stored.folders.items()}
+                self._tables[name] = replace(stored, folders=folders, delta=stored.delta and other._path(stored.delta))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table. A dated table is written as one folder per day."""
+        """Make the rows the whole table."""
         with self.transaction():
             self.clear(table)
-            if not table.day_column:
-                return self.append(table, rows)
-            folder = self._tables[table.name].by_day = self._new_folder(table)
-            dated = table.project(rows).withColumn(_DAY, utc_day(table.day_column))
-            # Unlike a repartition by day, a rebalance splits a busy day over several tasks.
-            dated.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(self._path(folder))
-            return self.read(table)
+            return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, whose keys must be new. They are not split by day, which would scatter tiny files."""
+        """Add rows, whose keys must be new, to their partitions."""
         with self.transaction():
-            folder = self._write(table, rows)
-            self._tables.setdefault(table.name, _Folders(table.columns)).parts.append(folder)
-            return self._scan(table, [folder])
+            stored, folders = self._tables.setdefault(table.name, _Stored(table.columns)), self._write(table, rows)
+            stored.folders |= folders
+            written = self._scan(table, folders)
+            if stored.next_id is not None and folders:
+                stored.next_id = max(stored.next_id, next_id(written))
+            return written
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put rows in the place of all stored rows with the same key, and add those whose key is new."""
-        if not self.paths(table):
+        if not self.has(table):
             return self.append(table, rows)
         with self.transaction():
-            folders = self._tables[table.name]
-            if len(folders.patches) >= MAX_PATCHES:
-                folders.patches = [self._write(table, self.with_patches(table, table.empty(self.spark)))]
-            folders.patches.append(self._write(table, rows))
-            return self._scan(table, folders.patches[-1:])
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder without patches, unless it is one already."""
-        if self.has(table) and len(self.paths(table) + self._tables[table.name].patches) > 1:
-            self.replace(table, self.read(table))
-
-    def branch(self, root: str) -> "Store":
-        """A new store that starts out on this one's files. What is done to either does not affect the other."""
-        other = Store(self.spark, root)
-        if other.version:
-            raise FileExistsError(f"{other.root} holds a store already")
-        with other.transaction():
-            other.state = dict(self.state)
-            for name, own in self._tables.items():
-                parts, patches = ([self._path(folder) for folder in listed] for listed in (own.parts, own.patches))
-                other._tables[name] = _Folders(own.columns, own.by_day and self._path(own.by_day), parts, patches)
-        return other
+            stored = self._tables[table.name]
+            earlier, stored.delta = stored.delta, self._write_whole(table, rows)
+            changed = delta = self._scan(table, [stored.delta])
+            if earlier:
+                stored.delta = self._write_whole(table, _updated(table, self._scan(table, [earlier]), changed))
+                delta = self._scan(table, [stored.delta])
+            highest_id = F.lit(None) if stored.next_id is None else F.greatest(F.max("id") + 1, F.lit(stored.next_id))
+            delta_rows, stored.next_id = scalar(delta, F.struct(F.count("*"), highest_id))
+            if delta_rows > MAX_DELTA_ROWS:
+                self._fold_delta(table)
+            elif not delta_rows:
+                stored.delta = None
+            return changed
+
+    def drop_days_before(self, table: Table, day: date) -> None:
+        """Forget the folders of a dated table's earlier days. Undated rows stay."""
+        expired = (F.col(table.day_column) < midnight(day)).eqNullSafe(True)
+        with self.transaction():
+            if not self.with_delta(table, table.empty(self.spark)).where(expired).isEmpty():
+                self._fold_delta(table)
+            taken = self._take_folders(table, lambda stored_day: stored_day < str(day))
+            if of_any_day := [folder for folder, stored_day in taken.items() if stored_day is None]:
+                self.append(table, self._scan(table, of_any_day).where(~expired))
 
     def outdated_paths(self) -> list[str]:
-        """The folders that only earlier versions use. They may be removed once no job or branch reads them."""
-        used = {folder for each in self._tables.values() for folder in (each.by_day, *each.parts, *each.patches)}
-        found = (f"{name}/{child}" for name in self._tables for child in Location(self.spark, self._path(name)).names())
-        return sorted(self._path(folder) for folder in found if folder not in used)
+        """The folders that only earlier pointers list. They may be removed once no job or other store reads them."""
+        used = {folder for stored in self._tables.values() for folder in (*stored.folders, stored.delta or "")}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for folder in {f"{parent}/{name}" for name in Location(self.spark, self._path(parent)).folders()} - used:
+                yield from unused_in(folder) if folder in partly_used else [self._path(folder)]
 
-    def _version_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_versions/{version:010}.json")
+        return sorted(path for name in self._tables for path in unused_in(name))
+
+    def _pointer(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_pointers/{version:010}/tables.json")
 
     def _publish(self) -> None:
-        saved = {"tables": {name: asdict(folders) for name, folders in self._tables.items()}, "state": self.state}
+        saved = {"tables": {name: asdict(stored) for name, stored in self._tables.items()}, "state": self.state}
         try:
-            self._version_file(self.version + 1).create_text(json.dumps(saved, indent=1))
+            self._pointer(self.version + 1).create_text(json.dumps(saved, indent=1))
         except FileExistsError as taken:
             raise StaleStoreError(f"{self.root} has moved past version {self.version}") from taken
         self.version += 1
@@ -222,31 +230,62 @@ class Store:
         """Foreign files are listed by URI, and the store's own folders relative to its root."""
         return folder if ":/" in folder else f"{self.root}/{folder}"
 
+    def _folders(self, table: Table, is_wanted: Callable[[str], bool]) -> dict[str, str | None]:
+        listed = self._tables[table.name].folders.items()
+        return {folder: partition for folder, partition in listed if partition is None or is_wanted(partition)}
+
+    def _take_folders(self, table: Table, is_wanted: Callable[[str], bool]) -> dict[str, str | None]:
+        return {folder: self._tables[table.name].folders.pop(folder) for folder in self._folders(table, is_wanted)}
+
+    def _read(self, table: Table, is_wanted: Callable[[str], bool]) -> DataFrame:
+        self.require(table)
+        return self.with_delta(table, self._scan(table, self._folders(table, is_wanted)))
+
+    def _fold_delta(self, table: Table) -> None:
+        """Rewrite the partitions that hold an outdated row. The others only gain a folder, or nothing."""
+        stored = self._tables[table.name]
+        delta, stored.delta = self._scan(table, [stored.delta]), None
+        outdated = lookup(self._scan(table, stored.folders), delta.select(*table.key), table.key, "left_semi")
+        touched = self._scan(table, self._take_folders(table, _partitions_of(table, outdated)))
+        stored.folders |= self._write(table, _updated(table, touched, delta))
+
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/{self.version + 1:010}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write_whole(self, table: Table, rows: DataFrame) -> str:
         folder = self._new_folder(table)
+        table.project(rows).write.parquet(self._path(folder))
+        return folder
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, str | None]:
+        folder, rows, split_by = self._new_folder(table), table.project(rows), []
+        if table.is_partitioned:
+            # Unlike a repartition, a rebalance splits a busy partition over several tasks.
+            rows, split_by = rows.withColumn("part", table.partition()).hint("rebalance", "part"), ["part"]
         if table.file_format == "csv":
-            write_csv(rows, table, self._path(folder))
+            write_csv(rows, table, self._path(folder), *split_by)
         else:
-            table.project(rows).write.parquet(self._path(folder))
-        return folder
+            rows.write.partitionBy(split_by).parquet(self._path(folder))
+        if not split_by:
+            return {folder: None}
+        names = Location(self.spark, self._path(folder)).folders()
+        return {f"{folder}/{name}": name.removeprefix("part=") for name in sorted(names)}
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
         paths = [self._path(folder) for folder in folders]
         if not paths:
             return table.empty(self.spark)
         if table.file_format == "csv":
             return read_csv(self.spark, table, *paths)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
-
-    def _unpatched(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        folders = self._tables[table.name]
-        rows = self._scan(table, folders.parts)
-        if not folders.by_day:
-            return rows
-        days = self.spark.read.schema(f"{table.ddl}, {_DAY} date").parquet(self._path(folders.by_day))
-        if first_day or last_day:
-            days = days.where(F.col(_DAY).between(first_day or F.col(_DAY), last_day or F.col(_DAY)))
-        return stack(days.drop(_DAY), rows)
+        return self.spark.read.schema(table.ddl).parquet(*paths).select(*table.columns)
+
+
+def _updated(table: Table, rows: DataFrame, newer: DataFrame, prepare_keys=DataFrame.distinct) -> DataFrame:
+    """The newer rows, and the others whose key is not among them."""
+    return stack(lookup(rows, prepare_keys(newer.select(*table.key)), table.key, "left_anti"), newer)
+
+
+def _partitions_of(table: Table, rows: DataFrame) -> Callable[[str], bool]:
+    """A test for the partitions that the rows belong to. The calendar or the table's layout bounds their number."""
+    found = set(scalar(rows, F.collect_set(table.partition()))) if table.is_partitioned else set()
+    return lambda partition: partition in found

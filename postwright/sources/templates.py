@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from postwright.sources.folders import Folder
 
-# The subject of a template that is read from a file, which holds only a body.
+# The subject and attachments of a template that is read from a file, which holds only a body.
 DEFAULT_SUBJECT = "Application for {position} at {company_name}"
+DEFAULT_ATTACHMENTS = ("resume.pdf",)
 
 
 class UnknownTemplateError(LookupError):
@@ -25,13 +26,18 @@ class Template:
 
 
 def read_templates(spark: SparkSession, folder: Folder, subject: str = DEFAULT_SUBJECT) -> DataFrame:
-    """One template per UTF-8 file of a folder, named by its path without the extension."""
-    return folder.files(spark).select(
-        F.regexp_replace("path", r"\.[^./]*\z", "").alias("name"),
+    """One template per .html file, with its `path`, its `placeholders`, and a `reason` if it is unusable."""
+    text = F.try_validate_utf8(F.coalesce(F.col("content").cast("string"), F.lit("")))
+    files = folder.files(spark).where(F.col("path").endswith(".html"))
+    return files.withColumn("body", F.regexp_replace(text, "\r\n?", "\n")).select(
+        "path",
+        F.regexp_extract("path", r"([^/]*)\.html\z", 1).alias("name"),
         F.lit(subject).alias("subject"),
-        F.col("content").cast("string").alias("body"),
-        F.col("path").rlike(r"(?i)\.html?\z").alias("is_html"),
-        F.array().cast("array<string>").alias("attachments"),
+        "body",
+        F.lit(True).alias("is_html"),
+        F.lit(list(DEFAULT_ATTACHMENTS)).alias("attachments"),
+        F.sort_array(F.array_distinct(F.regexp_extract_all("body", F.lit(r"\{(\w+)\}")))).alias("placeholders"),
+        F.when(F.col("body").isNull(), "not UTF-8").alias("reason"),
     )
 
 

@@ -4,13 +4,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from postwright.sources.csv_files import csv_reader, with_times
 from postwright.sources.filesystem import Location
+from postwright.sources.sheets import stream_sheets
 from postwright.sources.store import Store
 from postwright.tables import Table
 
+_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,12 +28,25 @@ class Feed:
     interval: str | None = None
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The arriving rows of a table. A CSV file whose header is not the table's stops the job."""
+        if self.file_format == "csv":
+            return with_times(csv_reader(self._reader(spark), table).csv(self.path, enforceSchema=False), table)
+        return self._reader(spark).schema(table.ddl).format(self.file_format).load(self.path)
+
+    def read_sheets(self, spark: SparkSession) -> DataFrame:
+        return stream_sheets(spark, self._reader(spark), self.path, self.file_format)
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
         # By default Spark passes over a file that is a week older than the newest; a late one must count.
-        reader = reader.option("maxFileAge", "36500d")
-        if self.file_format == "csv":
-            return with_times(csv_reader(reader, table).csv(self.path), table)
-        return reader.schema(table.ddl).format(self.file_format).load(self.path)
+        return reader.option("maxFileAge", "36500d")
+
+
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """State is never evicted, so Spark's default of keeping it on the executors' heaps is replaced."""
+    if spark.conf.get(_PROVIDER_SETTING).endswith(".HDFSBackedStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        spark.conf.set(_PROVIDER_SETTING, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def follow(
@@ -56,6 +72,7 @@ def follow(
             enter(batch)
             store.save_state(last_batch, number)
 
+    _keep_state_on_disk(rows.sparkSession)
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return writer.foreachBatch(enter_once).trigger(**trigger).start()

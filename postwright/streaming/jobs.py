@@ -33,21 +33,12 @@ from postwright.tables import (
     CONTACT_KEY,
     DELIVERY_ATTEMPTS,
     LEDGER,
-    RAW_CONTACTS,
     SEND_LOG,
     SEND_OUTCOMES,
     SHEET_COLUMNS,
     Table,
 )
 
-# For a session that runs live jobs: their state is kept on the executors' disks and not on their heaps.
-STREAMING_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def _mirror(aggregate: DataFrame, feed: Feed, store: Store, table: Table) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting the rows that each batch changes."""
@@ -70,9 +61,9 @@ def stream_sender_states(store: Store, feed: Feed) -> StreamingQuery:
 
 
 def stream_contacts(store: Store, feed: Feed) -> StreamingQuery:
-    """Keep each contact's first row in sheet order, whenever that row arrives."""
+    """Keep each contact's first row in sheet order, whenever that row arrives. Sheets are read by their headers."""
     cells = [name for name in SHEET_COLUMNS if name not in CONTACT_KEY]
-    cleaned = contacts.clean_contacts(feed.read(store.spark, RAW_CONTACTS))
+    cleaned = contacts.clean_contacts(feed.read_sheets(store.spark))
     return _mirror(contacts.first_per_contact(cleaned, cells), feed, store, CURRENT_CONTACTS)
 
 
@@ -100,10 +91,11 @@ def stream_attempts(store: Store, feed: Feed, max_tries: int = DEFAULT_SETTINGS.
     """Keep one current outcome per message from repeated and out-of-order delivery tries.
 
     Only a message's first tries can ever decide it, so only those are stored to be weighed against late ones.
+    They are partitioned by ranges of message ids, and a batch reads only the ranges that it has tries in.
     """
 
     def enter(attempts: DataFrame) -> None:
-        stored = in_range_of(store.read_or_empty(LEADING_TRIES), attempts, "message_id")
+        stored = in_range_of(store.read_beside(LEADING_TRIES, attempts), attempts, "message_id")
         tries = _with_stored(delivery.classified_tries(attempts), stored, "message_id").distinct()
         leading = store.upsert(LEADING_TRIES, delivery.leading_tries(tries, max_tries))
         store.upsert(MESSAGE_OUTCOMES, delivery.decide(leading))

@@ -22,12 +22,12 @@ def replay(rows: DataFrame, job: Callable[[Store, Feed], StreamingQuery], store:
     folder = scratch_folder(spark, "replay")
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
     dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    files = len(spark.read.schema(dealt.schema).parquet(f"{folder}/waiting").inputFiles())
-    feed = Feed(f"{folder}/inbox", files_per_batch=max(-(-files // deliveries), 1))
+    waiting = [Location(spark, f"{folder}/waiting/delivery={number}") for number in range(deliveries)]
+    largest = max((delivery.count_files() for delivery in waiting if delivery.exists()), default=1)
+    feed = Feed(f"{folder}/inbox", files_per_batch=largest)
     Location(spark, feed.path).create_folder()
     for arriving in (range(deliveries - 1), [deliveries - 1]):
         for number in arriving:
-            delivery = Location(spark, f"{folder}/waiting/delivery={number}")
-            if delivery.exists():
-                delivery.move_to(Location(spark, f"{feed.path}/{number}"))
+            if waiting[number].exists():
+                waiting[number].move_to(Location(spark, f"{feed.path}/{number}"))
         job(store, feed).awaitTermination()

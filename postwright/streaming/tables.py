@@ -28,12 +28,14 @@ CAMPAIGN_WINDOWS = Table(
         success_rate="double",
     ),
     key=("campaign_id", "window_start"),
+    day_column="window_start",
 )
 
 _TRY = dict(message_id="bigint", attempt_id="bigint", company_id="bigint", sender_email="string", ts="timestamp")
-LEADING_TRIES = Table("leading_tries", _TRY | dict(result="string", tries_used="int"), key=("message_id",))
+_BY_MESSAGE = dict(key=("message_id",), range_column="message_id")
+LEADING_TRIES = Table("leading_tries", _TRY | dict(result="string", tries_used="int"), **_BY_MESSAGE)
 MESSAGE_OUTCOMES = Table(
-    "message_outcomes", _TRY | dict(success="boolean", exhausted="boolean", error="string"), key=("message_id",)
+    "message_outcomes", _TRY | dict(success="boolean", exhausted="boolean", error="string"), **_BY_MESSAGE
 )
 
 CURRENT_RUN_EVENTS = Table(

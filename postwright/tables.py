@@ -3,7 +3,13 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postwright.functions.times import utc_day
+
+# Ranges of about a million ids take turns in this many partitions, so recent ids lie in one or two of them.
+_ID_RANGE_BITS, _ID_PARTITIONS = 20, 256
 
 
 class LayoutError(ValueError):
@@ -23,15 +29,26 @@ class Table:
     """A table's name and column types, and how a store keeps it.
 
     An upsert replaces all rows that share a `key` with one of its rows. A table with `day_column` is
-    stored in one folder per UTC day of that timestamp.
+    partitioned by the UTC day of that timestamp, and one with `range_column` by ranges of that id.
     """
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...] = ()
     day_column: str | None = None
+    range_column: str | None = None
     file_format: str = "parquet"
 
+    @property
+    def is_partitioned(self) -> bool:
+        return bool(self.day_column or self.range_column)
+
+    def partition(self) -> Column:
+        """The name of a row's partition. Days sort in time order, with undated rows last."""
+        if self.day_column:
+            return F.coalesce(utc_day(self.day_column).cast("string"), F.lit("undated"))
+        return F.pmod(F.shiftright(self.range_column, _ID_RANGE_BITS), _ID_PARTITIONS).cast("string")
+
     @property
     def columns(self) -> list[str]:
         return list(self.types)
@@ -88,6 +105,7 @@ COMPANIES = Table(
         position="string",
     ),
     key=("id",),
+    range_column="id",
 )
 
 DEFAULT_POSITION = "Software Engineer"
@@ -154,7 +172,6 @@ PERFORMANCE_METRICS = Table(
         bounce_rate="double",
         avg_send_time="double",
     ),
-    key=("metric_date",),
 )
 
 SEND_LOG = Table(
@@ -166,6 +183,7 @@ SEND_LOG = Table(
         status="string",
         company_name="string",
     ),
+    day_column="date_sent",
     file_format="csv",
 )
 
@@ -226,6 +244,8 @@ DATA_FILES = Table(
     dict(path="string", kind="string", modified_at="timestamp", size_bytes="bigint", content="binary"),
 )
 
+HOST_FILES = Table("host_files", DATA_FILES.types)
+
 OUTBOX = Table(
     "outbox",
     dict(
@@ -243,19 +263,28 @@ OUTBOX = Table(
 # The messages that a job has entered already, so that neither a rerun nor a redelivery counts one twice.
 RECORDED_OUTCOMES = Table("recorded_outcomes", SEND_OUTCOMES.types)
 TRACKED_MESSAGES = Table("tracked_messages", dict(message_id="bigint", campaign_id="bigint", status="string"))
+TRACKED_DELIVERIES = Table("tracked_deliveries", dict(campaign_id="bigint", fingerprint="string"))
 
 # The records of send logs that other programs wrote, each with its file.
-IMPORTED_SEND_LOG = Table("imported_send_log", dict(path="string") | SEND_LOG.types)
+IMPORTED_SEND_LOG = Table("imported_send_log", dict(path="string") | SEND_LOG.types, day_column="date_sent")
+
+# Every imported template with its file, and the placeholders that it needs. Names may repeat between folders.
+TEMPLATE_FILES = Table("template_files", dict(path="string", **MAIL_TEMPLATES.types, placeholders="array<string>"))
 
 # Input that a job set aside, with the reason.
 REJECTED_WORKBOOKS = Table("rejected_workbooks", dict(path="string", reason="string"))
 REJECTED_REQUESTS = Table("rejected_requests", dict(path="string", reason="string"))
 REJECTED_ACCOUNT_FILES = Table("rejected_account_files", dict(path="string", reason="string"))
 REJECTED_LOG_RECORDS = Table("rejected_log_records", dict(path="string", record="string", reason="string"))
+REJECTED_TEMPLATES = Table("rejected_templates", dict(path="string", reason="string"))
+REJECTED_SENDS = Table("rejected_sends", dict(campaign_id="bigint", **SEND_LOG.types, reason="string"))
 QUARANTINED_LEDGER = Table("quarantined_sent_emails", LEDGER.types | dict(fault="string"))
 
 REPAIR_LOG = Table(
-    "repair_log", dict(repaired_at="timestamp", table_name="string", id="bigint", fault="string", action="string")
+    "repair_log",
+    dict(
+        repaired_at="timestamp", table_name="string", id="bigint", fault="string", action="string", old_status="string"
+    ),
 )
 
 # What the batch jobs keep in a store.
@@ -273,11 +302,15 @@ STORED_TABLES = (
     OUTBOX,
     RECORDED_OUTCOMES,
     TRACKED_MESSAGES,
+    TRACKED_DELIVERIES,
     IMPORTED_SEND_LOG,
+    TEMPLATE_FILES,
     REJECTED_WORKBOOKS,
     REJECTED_REQUESTS,
     REJECTED_ACCOUNT_FILES,
     REJECTED_LOG_RECORDS,
+    REJECTED_TEMPLATES,
+    REJECTED_SENDS,
     QUARANTINED_LEDGER,
     REPAIR_LOG,
 )

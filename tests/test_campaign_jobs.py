@@ -5,9 +5,18 @@ from datetime import date
 
 import pytest
 
-from postwright.plans import campaigns
+from postwright.plans import campaigns, setup
 from postwright.sources.folders import Folder
-from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, PERFORMANCE_METRICS, SCHEDULED_CAMPAIGNS, SEND_OUTCOMES
+from postwright.tables import (
+    CAMPAIGNS,
+    COMPANIES,
+    LEDGER,
+    PERFORMANCE_METRICS,
+    REJECTED_SENDS,
+    SCHEDULED_CAMPAIGNS,
+    SEND_LOG,
+    SEND_OUTCOMES,
+)
 from tests.building import tuples, utc, write_files
 from tests.stopping import stopped
 
@@ -76,3 +85,29 @@ def test_refilling_one_days_metrics_replaces_that_day_alone(store, frame):
         (1, date(2024, 1, 11), 2, 3),
     ]
     assert tuples(store.read(PERFORMANCE_METRICS), "id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("day", [date(2024, 1, 10), None])
+def test_an_emptied_day_loses_its_metrics_unless_retention_emptied_it(store, frame, day):
+    early, moved = (dict(id=n, campaign_id=1, sent_date=utc(f"2024-01-{n:02}"), status="sent") for n in (1, 10))
+    store.append(CAMPAIGNS, frame(CAMPAIGNS, dict(id=1)))
+    store.append(LEDGER, frame(LEDGER, early, moved))
+    campaigns.fill_daily_metrics(store)
+    setup.apply_retention(store, date(2024, 1, 20), days=15)
+    store.upsert(LEDGER, frame(LEDGER, moved | dict(sent_date=utc("2024-01-20"))))
+    expected = [(date(2024, 1, 1), 1)] if day else [(date(2024, 1, 1), 1), (date(2024, 1, 20), 2)]
+    assert tuples(campaigns.fill_daily_metrics(store, day), "metric_date", "sent_to_date") == expected
+
+
+def test_an_outside_campaign_is_tracked_once_and_keeps_the_callers_totals(store, frame):
+    send = dict(recipient_email="hr@acme.example", company_name="Acme", status="success")
+    sends = frame(SEND_LOG, send, send, send | dict(recipient_email=None))
+    with stopped(after_steps=1):
+        campaigns.record_external_campaign(store, "fair", sends, 90, 10, 90.0, NOW)
+    assert tuples(store.read(CAMPAIGNS), "status") == [("active",)]
+    for _ in range(2):
+        campaigns.record_external_campaign(store, "fair", sends, 90, 10, 90.0, NOW)
+        assert tuples(store.read(CAMPAIGNS)) == [(1, "fair", "default", NOW, NOW, 3, 90, 10, 90.0, "completed")]
+        tracked = tuples(store.read(LEDGER), "id", "company_id", "sent_date", "status")
+        assert tracked == [(1, None, NOW, "sent"), (2, None, NOW, "sent")]
+        assert tuples(store.read(REJECTED_SENDS), "reason") == [("no recipient_email",)]

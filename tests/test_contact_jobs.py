@@ -60,6 +60,30 @@ def test_one_sheet_without_a_required_column_fails_before_any_write(store, tmp_p
     assert not (tmp_path / "a store").exists()
 
 
+def test_a_wide_sheet_with_blank_headers_and_the_wanted_columns_last_loads_in_full(store, tmp_path):
+    header, row = ["company_name", "hr_email", "industry", "position"], ["Acme", "hr@acme.example", "finance", "Chef"]
+    folder = sheet_folder(tmp_path, "csv", [[None] * 296 + header, ["filler, quoted"] * 296 + row])
+    contacts.refresh_companies(store, folder, "csv")
+    assert tuples(store.read(COMPANIES), *header) == [tuple(row)]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "xlsx"])
+def test_a_sheet_whose_name_looks_hidden_is_loaded_in_its_place(store, tmp_path, file_format):
+    sheets = {"_b": sheet_file(FIRST_SHEET, file_format), "c": sheet_file(SECOND_SHEET, file_format)}
+    contacts.refresh_companies(store, Folder(write_files(tmp_path / "sheets", sheets)), file_format)
+    assert tuples(store.read(COMPANIES).where("id > 1"), "id", "company_name") == [(2, "Beta"), (3, "BETA")]
+
+
+@pytest.mark.parametrize(
+    ("damaged", "problem"),
+    [('company_name,hr_email\n"Acme,a\nBeta,b', "never closed in line 2"), ("company_name,hr_email,x\rA,a,", "LF")],
+)
+def test_a_sheet_that_cannot_be_read_whole_fails_before_any_write(store, tmp_path, damaged, problem):
+    with pytest.raises(Exception, match=f"made-up.csv: .*{problem}"):
+        contacts.refresh_companies(store, Folder(write_files(tmp_path / "in", {"made-up.csv": damaged})), "csv")
+    assert not (tmp_path / "a store").exists()
+
+
 def test_a_pattern_that_matches_no_sheet_does_not_wipe_the_store(store, frame, tmp_path):
     store.append(COMPANIES, frame(COMPANIES, dict(id=7)))
     mistyped = Folder(sheet_folder(tmp_path, "csv", FIRST_SHEET).path, "*.cvs")

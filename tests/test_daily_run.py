@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from postwright import Store
 from postwright.operators import content, delivery, planning
 from postwright.operators.relational import stack
-from postwright.plans import daily_run, run_state
+from postwright.plans import contacts, daily_run, imports, run_state
+from postwright.plans.run_state import UnrecordedRunError
+from postwright.sources.folders import Folder
 from postwright.sources.templates import Template, UnknownTemplateError
 from postwright.tables import (
     COMPANIES,
@@ -65,6 +67,59 @@ def test_the_outbox_skips_resting_senders_and_a_rerun_adds_no_copy(desk, frame,
     assert desk.read(OUTBOX).count() == 3
 
 
+def test_a_new_run_waits_until_the_last_is_recorded_or_abandoned(desk, frame):
+    daily_run.write_outbox(desk, NINE, 2)
+    with pytest.raises(UnrecordedRunError):
+        daily_run.write_outbox(desk, NINE + timedelta(seconds=5), 2)
+
+    first_results = frame(DELIVERY_ATTEMPTS, *tries((1, "a", None), (2, "b", "quota")))
+    daily_run.record_attempts(desk, first_results, TEN)
+    assert tuples(daily_run.write_outbox(desk, TEN, 4), "company_id") == [(3,), (4,)]
+    daily_run.record_attempts(desk, first_results, TEN)
+    with pytest.raises(UnrecordedRunError):
+        daily_run.write_outbox(desk, TEN + timedelta(hours=1), 4)
+
+    run_state.abandon_run(desk)
+    assert daily_run.write_outbox(desk, TEN + timedelta(hours=1), 4).count() == 2
+
+
+def test_a_retry_after_a_stop_ends_as_sent_and_no_reload_comes_between(desk, frame, tmp_path):
+    sheets = Folder(write_files(tmp_path / "sheets", {"new.csv": "company_name,hr_email\nNew,hr@new.example"}))
+    attempts = tries((2, "b", "busy", "busy"), (1, "a", "busy", None))
+    daily_run.write_outbox(desk, NINE, 2)
+    with pytest.raises(UnrecordedRunError):
+        contacts.refresh_companies(desk, sheets, "csv")
+
+    daily_run.record_attempts(desk, frame(DELIVERY_ATTEMPTS, *attempts[:-1]), TEN, finished=False)
+    assert tuples(desk.read(LEDGER), "company_id", "status") == [(2, "failed")]
+    run_state.require_recorded(desk, stopped_will_do=True)
+    with pytest.raises(UnrecordedRunError):
+        contacts.refresh_companies(desk, sheets, "csv")
+
+    daily_run.record_attempts(desk, frame(DELIVERY_ATTEMPTS, *attempts), TEN)
+    assert tuples(desk.read(LEDGER), "company_id", "status") == [(1, "sent"), (2, "failed")]
+    assert contacts.refresh_companies(desk, sheets, "csv") == 1
+
+
+def test_a_tailored_outbox_fills_every_known_placeholder(desk, frame):
+    template = dict(name="pitch", subject="{sender_name}: {position}", body="{sender_role}, {industry_note} {other}")
+    desk.append(MAIL_TEMPLATES, frame(MAIL_TEMPLATES, template))
+    wording = '{"general": {"industry_note": "I like {role_interest}", "role_interest": "maps"}}'
+    tailoring = content.Tailoring.from_json(f'{{"profile": {{"name": "Kim"}}, "wording": {wording}}}')
+    messages = daily_run.write_outbox(desk, NINE, 1, template="pitch", tailoring=tailoring, whole_queue=True)
+    expected = ("Kim: Software Engineer", "Software Developer, I like maps {other}")
+    assert tuples(messages, "subject", "body") == [expected] * 10
+
+
+def test_the_account_page_counts_imported_sends_and_reads_only_todays_files(desk, frame, tmp_path):
+    desk.append(SEND_LOG, frame(SEND_LOG, *(dict(sender_email="a", date_sent=at) for at in (NINE, utc("2024-01-30")))))
+    log = ",".join(SEND_LOG.columns) + "\nb,hr@firm.example,2024-01-31 08:00:00,success,Firm" * 2
+    imports.import_send_logs(desk, Folder(write_files(tmp_path / "logs", {"log.csv": log})))
+    (yesterday,) = tmp_path.rglob("part=2024-01-30/*.csv")
+    yesterday.write_bytes(b"made-up damage")
+    assert tuples(run_state.account_status(desk, TEN), "sender_email", "sent_today") == [("a", 1), ("b", 2), ("c", 0)]
+
+
 def test_an_unknown_template_or_a_missing_attachment_fails_before_planning(desk, tmp_path):
     with pytest.raises(UnknownTemplateError):
         daily_run.write_outbox(desk, NINE, template="Job_Inquiry")
@@ -73,12 +128,14 @@ def test_an_unknown_template_or_a_missing_attachment_fails_before_planning(desk,
     assert not desk.has(OUTBOX)
 
 
-def test_unreadable_state_means_a_fresh_start(desk, frame, tmp_path):
+def test_unreadable_state_means_a_fresh_start_but_is_never_overwritten(desk, frame, tmp_path):
     desk.append(EXHAUSTED_SENDERS, frame(EXHAUSTED_SENDERS, dict(sender_email="a", exhausted_at=NINE)))
     for file in tmp_path.rglob(f"{EXHAUSTED_SENDERS.name}/*/*.parquet"):
         file.write_bytes(b"made-up damage")
     assert tuples(daily_run.write_outbox(desk, TEN, 1), "company_id", "sender_email") == [(1, "a")]
     assert tuples(run_state.account_status(desk, TEN), "exhausted", "sent_today") == [(False, 0)] * 3
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_state.update_exhausted(desk, frame(SEND_OUTCOMES), TEN)
 
 
 def test_many_senders_take_turns_without_a_broadcast(frame, monkeypatch):
@@ -121,6 +178,13 @@ def test_an_account_may_allow_more_tries_than_the_global_limit(desk, frame):
     assert tuples(desk.read(LEDGER), "company_id", "status") == [(1, "sent"), (2, "failed")]
 
 
+def test_a_huge_retry_limit_holds_only_for_its_own_account(frame):
+    accounts = frame(SENDER_ACCOUNTS, dict(pos=0, sender_email="a", max_retries=1100))
+    messages = (1, "a", *["busy"] * 1050, None), (2, "a", *["busy"] * 1200, None), (3, "b", *["busy"] * 1050, None)
+    outcomes = delivery.resolve_attempts(frame(DELIVERY_ATTEMPTS, *tries(*messages)), accounts)
+    assert tuples(outcomes, "company_id", "tries_used", "success") == [(1, 1051, True), (2, 1100, False), (3, 2, False)]
+
+
 def test_a_run_of_quota_errors_alone_keeps_the_cursor_and_a_count_mismatch_warns(desk, frame, caplog):
     desk.append(LEDGER, frame(LEDGER, dict(id=1)))
     daily_run.record_attempts(desk, frame(DELIVERY_ATTEMPTS, *tries((4, "a", "550"))), TEN)
@@ -169,8 +233,7 @@ def test_profile_and_wording_are_the_callers_choice(frame):
     messages = content.personalize_messages(
         frame(COMPANIES, dict(id=1, industry="Online Retail"), dict(id=2, industry="Finance")),
         Template("", "{sender_name} to {company_name}: {industry_note}"),
-        content.SenderProfile(name="Kim"),
-        wording,
+        content.Tailoring(content.SenderProfile(name="Kim"), wording),
     )
     assert tuples(messages, "id", "body", "keywords") == [
         (1, "Kim to Your Company: I like shops", ["shops"]),

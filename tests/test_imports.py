@@ -2,16 +2,20 @@
 
 import csv
 import io
+import re
 from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from postwright.plans import daily_run, imports
-from postwright.plans.run_state import saved_cursor
+from postwright.plans.run_state import saved_cursor, whole_send_log
 from postwright.queries import files
 from postwright.sources.folders import Folder, restore_files
-from postwright.tables import DATA_FILES, EXHAUSTED_SENDERS, MAIL_TEMPLATES, SEND_LOG, SENDER_ACCOUNTS
+from postwright.sources.logs import read_send_log_records
+from postwright.tables import DATA_FILES, EXHAUSTED_SENDERS, HOST_FILES, MAIL_TEMPLATES, SEND_LOG, SENDER_ACCOUNTS
 from tests.building import records, snapshot_rows, tuples, utc, write_files
 
 HEADER = ",".join(SEND_LOG.columns)
@@ -43,7 +47,7 @@ def test_torn_records_are_set_aside_and_a_second_import_doubles_nothing(store, t
     folder = Folder(write_files(tmp_path / "logs", {"desk/log.csv": "\r\n".join(lines), "empty.csv": ""}))
     imports.import_send_logs(store, folder)
     report = imports.import_send_logs(store, folder)
-    assert tuples(imports.whole_send_log(store), "company_name") == [("Acme",)] * 2
+    assert tuples(whole_send_log(store), "company_name") == [("Acme",)] * 2
     assert [(path, record.strip(), reason) for path, record, reason in tuples(report.rejected)] == [
         ("desk/log.csv", lines[2], "torn"),
         ("desk/log.csv", lines[4], "no real time"),
@@ -64,6 +68,56 @@ def test_a_record_torn_inside_quotes_does_not_take_its_neighbours_along(store, t
     assert tuples(report.rejected, "path", "reason") == [(path, "torn") for path in sorted(endings)]
 
 
+def test_a_whole_record_is_never_cut_up_even_after_a_torn_one(store, tmp_path):
+    start = "a@x.example,b@y.example,2024-01-30 10:00:00,success,"
+    names = ["Two\nLines", "Real\nq@x.example,r@y.example,2024-01-29 09:00:00,failed,Ghost\n\nLtd", "Acme\r"]
+    log = "\n".join([HEADER, f'{start}"Torn', *(f'{start}"{name}"' for name in names), f'{start}5" disks'])
+    report = imports.import_send_logs(store, Folder(write_files(tmp_path / "logs", {"log.csv": log})))
+    assert tuples(report.imported, "company_name") == sorted((name,) for name in [*names, '5" disks'])
+    assert tuples(report.rejected, "record") == [(f'{start}"Torn',)]
+
+
+FIELDS = st.lists(st.sampled_from([*'",\n\r \\xé😀', "\r\n", ",2024-01-29 09:00:00,"]), max_size=6).map("".join)
+
+
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(written=st.lists(st.tuples(FIELDS, FIELDS, FIELDS, FIELDS), min_size=40, max_size=60))
+def test_whatever_the_csv_module_writes_reads_back_unchanged(spark, tmp_path_factory, written):
+    logs = {}
+    for quoting, line_end in ((csv.QUOTE_MINIMAL, "\r\n"), (csv.QUOTE_ALL, "\n")):
+        writer = csv.writer(text := io.StringIO(), quoting=quoting, lineterminator=line_end)
+        writer.writerows([SEND_LOG.columns, *([*row[:2], "2024-01-30 10:00:00", *row[2:]] for row in written)])
+        logs[f"{quoting}.csv"] = text.getvalue()
+    found = read_send_log_records(spark, Folder(write_files(tmp_path_factory.mktemp("logs"), logs)))
+    texts = Counter(tuples(found, "sender_email", "recipient_email", "status", "company_name", "reason"))
+    assert texts == Counter((*(field or None for field in row), None) for row in written * 2)
+
+
+def test_files_are_read_whatever_their_names_but_bookkeeping_is_not(spark, tmp_path):
+    delivered = ["a.txt", "_b 100%.txt", ".c.txt", "_old/[d].txt", "desk/_old/_e.txt"]
+    others = ["_SUCCESS", "._a.txt", "_temporary/0/f.txt", "_g.other"]
+    folder = write_files(tmp_path / "in", {name: name for name in delivered + others} | {"_empty.txt": ""})
+    expected = [(name, name.encode()) for name in delivered] + [("_empty.txt", None)]
+    assert tuples(Folder(folder, "*.txt").files(spark), "path", "content") == sorted(expected)
+    write_files(tmp_path / "in", {"h.txt._COPYING_": "half"})
+    with pytest.raises(ValueError, match="still being delivered"):
+        Folder(folder).files(spark)
+
+
+def test_the_sample_hosts_logs_and_templates_read_as_plain_python_reads_them(spark, sample_tables):
+    lines, templates = [], []
+    for path, kind, _, _, content in map(dict.values, snapshot_rows(sample_tables, HOST_FILES)):
+        if kind == "audit_log":
+            kind = "login" if "login" in path.rpartition("/")[2] else "run"
+            lines += [(path, n, kind, line.decode(errors="replace")) for n, line in enumerate(content.splitlines(), 1)]
+        elif path.endswith(".html") and content.decode(errors="replace").encode() == content:
+            body = re.sub("\r\n?", "\n", content.decode())
+            templates.append((path, body, sorted(set(re.findall(r"\{(\w+)\}", body, re.ASCII)))))
+    assert tuples(files.import_audit_log_files(spark, sample_tables)) == sorted(lines)
+    imported = files.import_template_files(spark, sample_tables)
+    assert tuples(imported, "path", "body", "placeholders") == sorted(templates)
+
+
 def test_accounts_are_listed_in_file_order_and_passwords_reach_nothing(store, tmp_path):
     entry = '{"sender_email": "%s", "sender_password": "made-up-secret"}'
     contents = {
@@ -88,7 +142,7 @@ def test_audit_lines_keep_their_numbers_when_many_tasks_read_one_log(store, tmp_
     configure({"spark.sql.files.maxPartitionBytes": "600", "spark.sql.files.openCostInBytes": "1"})
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 400)]
     logs = {"host/run_audit.log": "\n".join(lines) + "\n", "host/login_audit.log": "one\r\ntwo", "host/other.log": "x"}
-    imported = imports.import_audit_logs(store, write_files(tmp_path / "logs", logs))
+    imported = imports.import_audit_logs(store, Folder(write_files(tmp_path / "logs", logs), "*_audit.log"))
     assert tuples(imported) == [
         ("host/login_audit.log", 1, "login", "one"),
         ("host/login_audit.log", 2, "login", "two"),
@@ -111,11 +165,14 @@ def test_saved_run_state_is_taken_over_unless_it_is_damaged(store, tmp_path, con
 
 
 def test_templates_are_named_by_their_files(store, tmp_path):
-    folder = Folder(write_files(tmp_path / "templates", {"v1.2.HTML": "<p>Zoë</p>\r\n", "short.txt": "Hello"}))
-    assert tuples(imports.import_templates(store, folder, "Hi"), "name", "subject", "body", "is_html") == [
-        ("short", "Hi", "Hello", False),
-        ("v1.2", "Hi", "<p>Zoë</p>\r\n", True),
+    contents = {"a/v1.2.html": "{{b}}\r\n{A}\r{b} {é}{}", "b/v1.2.html": "", "latin.html": b"Zo\xeb", "note.txt": "x"}
+    report = imports.import_templates(store, Folder(write_files(tmp_path / "templates", contents)), "Hi")
+    assert tuples(report.imported, "path", "name", "body", "placeholders") == [
+        ("a/v1.2.html", "v1.2", "{{b}}\n{A}\n{b} {é}{}", ["A", "b"]),
+        ("b/v1.2.html", "v1.2", "", []),
     ]
+    assert tuples(report.rejected) == [("latin.html", "not UTF-8")]
+    assert tuples(store.read(MAIL_TEMPLATES)) == [("v1.2", "Hi", "{{b}}\n{A}\n{b} {é}{}", True, ["resume.pdf"])]
 
 
 def test_attachments_are_checked_as_files_in_a_folder(store, frame, tmp_path):

@@ -122,6 +122,7 @@ def test_a_repair_finds_each_kind_of_fault(store, frame):
         7: sent,
     }
     sends = {
+        9: sent | dict(company_id=1, status="rejected"),
         10: sent | dict(company_id=1),
         11: sent | dict(company_id=1),
         12: sent | dict(company_id=88, company_name=" BETA"),
@@ -139,6 +140,7 @@ def test_a_repair_finds_each_kind_of_fault(store, frame):
         (4, "contradicts_ledger"),
         (5, "status_without_attempt"),
         (6, "odd_status"),
+        (9, "unknown_status"),
         (11, "double_record"),
         (12, "lost_link"),
         (13, "odd_status"),
@@ -148,7 +150,16 @@ def test_a_repair_finds_each_kind_of_fault(store, frame):
         (17, "unrecorded_attempt"),
     ]
     assert {fault for _, fault in fixes} == set(ACTIONS)
-    assert tuples(store.read(QUARANTINED_LEDGER), "id", "company_id") == [(11, 1), (15, 99)]
+    assert tuples(store.read(QUARANTINED_LEDGER), "id", "company_id") == [(9, 1), (11, 1), (15, 99)]
+
+
+def test_a_repair_never_guesses_that_a_mail_was_sent(store, frame):
+    store.append(COMPANIES, frame(COMPANIES, dict(id=1, status="pending"), dict(id=2, status="?", sent_timestamp=NOON)))
+    store.append(LEDGER, frame(LEDGER, dict(id=7, company_id=1, sent_date=NOON, status="rejected")))
+    assert tuples(ledger.repair_store(store, AS_OF), "id", "old_status") == [(2, "?"), (7, "rejected"), (8, None)]
+    assert tuples(store.read(COMPANIES), "id", "status") == [(1, "pending"), (2, "unknown")]
+    assert tuples(store.read(LEDGER), "company_id", "status") == [(2, "unknown")]
+    assert tuples(store.read(QUARANTINED_LEDGER), "id", "status") == [(7, "rejected")]
 
 
 @pytest.mark.parametrize("snapshot", ["awkward_tables", "sample_tables", "empty_tables"])
