@@ -7,7 +7,6 @@ the edges they hold. A hub's edges are never brought together: they meet only in
 """
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from postwright.operators.relational import lookup
 from postwright.session import materialize
 
-# A task merges this many Arrow batches at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 200
+# A task merges this many edges at a time, which bounds its memory.
+_EDGES_AT_ONCE = 1_000_000
 
 
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
@@ -36,10 +35,13 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
         return root
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _BATCHES_AT_ONCE):
+        for first in batches:
+            some = [first]
+            while sum(map(len, some)) < _EDGES_AT_ONCE and (more := next(batches, None)) is not None:
+                some.append(more)
             a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
-            nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
-            by_rank = np.argsort(np.concatenate([rank_a, rank_b])[first], kind="stable")
+            nodes, seen_at, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+            by_rank = np.argsort(np.concatenate([rank_a, rank_b])[seen_at], kind="stable")
             nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
             yield pa.record_batch({"a": nodes, "b": nodes[lowest_reachable(len(nodes), ends)]})
 
@@ -62,9 +64,13 @@ def _simple(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For bigint edges (a, b): every `node` that has a neighbour, and one node of its `component` as a label."""
     edges, contractions = _simple(edges), []
-    while not edges.isEmpty():
-        seed = len(contractions)
-        stars = materialize(_local_stars(edges, seed))
+    while count := edges.count():
+        # Tasks with few edges each would find little to merge, so their number falls with the edges.
+        seed, tasks = len(contractions), -(-count // _EDGES_AT_ONCE)
+        stars = materialize(_local_stars(edges.coalesce(tasks), seed))
+        if tasks == 1:
+            contractions.append(stars)
+            break
         contraction = materialize(stars.groupBy("a").agg(F.min_by("b", F.xxhash64(F.lit(seed), "b")).alias("b")))
         contractions.append(contraction)
         labels = contraction.toDF("node", "component")

@@ -54,15 +54,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends. Otherwise they stay until some garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Write `rows` as Parquet into the shared folder and read them back.
 
     This costs more than `materialize`, but Spark then knows their real size. If they turn out to be few, it
     broadcasts them, and the large table that they are joined to is never shuffled.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
+    with _shuffle_files_released(spark):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
