@@ -2,9 +2,10 @@
 
 1. Documents with equal shingle sets become one node, so copies cost nothing however many they are.
 2. Nodes with too many shingles that nobody else has cannot reach the threshold and are set aside.
-3. The others are ordered so that nodes which share a rare shingle lie together, and are cut into tiles of bounded size.
-4. For each tile, and each two tiles that may hold partners, a task indexes the count vectors in an R-tree, searches
-   it by the overlap bound and verifies the pairs that survive. It returns counts and a spanning forest, not the pairs.
+3. The others are dealt into tiles of bounded size, similar ones together. Each node visits the tiles in which a smaller
+   partner could be, which are those that hold one of its rarest shingles.
+4. A task indexes the count vectors of a tile in an R-tree, searches it for a bounded shift of visitors by the overlap
+   bound, and verifies the pairs that survive. It returns counts and a spanning forest, not the pairs.
 
 Steps 2 and 3 rest on the prefix principle and lose no link. They only decide which trees a node has to visit: with
 hundreds of dimensions, a single tree over the corpus would be searched almost whole by every document.
@@ -15,9 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postwright.functions.numbers import ceil_div, quotient
 from postwright.llm.batches import list_array
 from postwright.llm.columns import content_address, whole_text, working_names
 from postwright.llm.count_tree import is_similar, similar_sets
@@ -94,63 +96,71 @@ def _nodes(documents: DataFrame, candidates: DataFrame, width: int) -> DataFrame
     return scratch_table(shingled.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
-    """A `neighbourhood` for each `node` that may have a partner, such that partners always have the same one.
+def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
+    """Per node: the rare shingles by which it finds partners `as_larger` and is found `as_smaller`, and an `anchor`.
 
     With shingles ranked from the commonest, the rarest one that two partners share has in each set a rank of at least
     their overlap. In the smaller set that is at least what it would need with a partner of its own size.
+    The anchor is the lowest shared hash, which most near copies have in common.
     """
+    rank, size = F.col("rank"), F.col("size")
+
+    def rare_enough_for(partner_size: Column) -> Column:
+        return F.collect_list(F.when(is_similar(rank, size, partner_size, percent), F.col("shingle")))
+
     entries = nodes.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = lookup(entries, entries.groupBy("shingle").count().where(F.col("count") > 1), "shingle", "inner")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    rank, size = F.col("rank"), F.col("size")
-    ranked = shared.withColumn("rank", F.row_number().over(commonest_first).cast("bigint"))
-    rare = scratch_table(
-        ranked.where(is_similar(rank, size, rank, percent)).select(
-            "node", "shingle", is_similar(rank, size, size, percent).alias("as_smaller")
-        )
+    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("count"), "shingle")
+    prefixes = {"as_larger": rare_enough_for(rank), "as_smaller": rare_enough_for(size), "anchor": F.min("shingle")}
+    return (
+        shared.withColumn("rank", F.row_number().over(commonest_first).cast("bigint"))
+        .groupBy("node", "size")
+        .agg(*(column.alias(name) for name, column in prefixes.items()))
+        .where(F.size("as_larger") > 0)
     )
-    hubs = rare.where("as_smaller").groupBy("shingle").agg(F.min("node").alias("b"))
-    edges = lookup(rare, hubs, "shingle", "inner").select(F.col("node").alias("a"), "b")
-    return connected_components(edges).toDF("node", "neighbourhood")
 
 
-def _tiles(nodes: DataFrame, percent: int) -> DataFrame:
-    """The `tile` of each node. Small neighbourhoods share one, and a large one is cut into many by set size."""
-    members = nodes.select("node", "size").join(_neighbourhoods(nodes, percent), "node")
-    filled = running_totals(members, ["neighbourhood", "size", "node"], {"load": F.col("size") + _SET_OVERHEAD})
-    return filled.select("node", "size", "neighbourhood", F.expr(f"load div {_TILE_SHINGLES}").alias("tile"))
+def _visits(prefixes: DataFrame) -> DataFrame:
+    """One row for each `tile` that a node has to visit, with the node's `load` and the tile that is its `home`."""
+    loaded = prefixes.withColumn("load", F.col("size") + _SET_OVERHEAD)
+    filled = running_totals(loaded, ["anchor", "size", "node"], {"filled": F.col("load")})
+    homed = scratch_table(filled.withColumn("home", quotient(F.col("filled"), _TILE_SHINGLES)))
+    found_by = homed.select("home", F.explode("as_smaller").alias("shingle")).groupBy("shingle")
+    seeking = homed.select("node", "load", "home", F.explode("as_larger").alias("shingle"))
+    return (
+        lookup(seeking, found_by.agg(F.collect_set("home").alias("tiles")), "shingle", "inner")
+        .groupBy("node", "load", "home")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("tiles")))).alias("tile"))
+    )
 
 
-def _meetings(tiles: DataFrame, percent: int) -> DataFrame:
-    """The pairs of tiles (probing, indexed) in which a neighbourhood has sets of compatible sizes."""
-    stretches = tiles.groupBy("neighbourhood", "tile").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    probing = stretches.select("neighbourhood", F.col("tile").alias("probing"), "most")
-    indexed = stretches.select("neighbourhood", F.col("tile").alias("indexed"), "least")
-    compatible = (F.col("probing") <= F.col("indexed")) & (100 * F.col("most") >= percent * F.col("least"))
-    return probing.join(indexed, "neighbourhood").where(compatible).select("probing", "indexed").distinct()
+def _meetings(visits: DataFrame) -> DataFrame:
+    """Split each tile's visitors into `shift`s. A node is `probing` in one, and at its home `indexed` in all."""
+    busy = visits.groupBy("tile").agg(ceil_div(F.sum("load"), 2 * _TILE_SHINGLES).alias("shifts"))
+    own_shift, at_home = F.pmod(F.xxhash64("node"), F.col("shifts")), F.col("home") == F.col("tile")
+    attended = F.when(at_home, F.sequence(F.lit(0), F.col("shifts") - 1)).otherwise(F.array(own_shift))
+    roles = at_home.alias("indexed"), (F.col("shift") == own_shift).alias("probing")
+    return lookup(visits, busy, "tile").withColumn("shift", F.explode(attended)).select("node", "tile", "shift", *roles)
 
 
 def _search_trees(nodes: DataFrame, percent: int) -> DataFrame:
-    """Per meeting of tiles and linked `node`: a `root` that it is connected to, and how many documents it `links`."""
+    """Per meeting and linked `node`: a `root` that it is connected to, and how many documents it `links` there."""
 
     def search(meeting: pa.Table) -> pa.Table:
-        tiles = meeting.sort_by("tile")["members"].combine_chunks()
-        numbers, copies, sets = (field.to_numpy(zero_copy_only=False) for field in tiles.flatten().flatten())
-        places = np.arange(len(numbers))
-        roots, links = places.copy(), np.zeros(len(numbers), np.int64)
-        for own, partners in similar_sets(sets, places[: len(tiles[0])], places[-len(tiles[-1]) :], percent):
+        # Only the larger of two sets looks for the other, so each pair is counted once.
+        present = meeting.sort_by([("size", "descending"), ("node", "descending")])
+        numbers, copies, sets = (present[name].to_numpy() for name in ("node", "copies", "shingles"))
+        probing, indexed = (np.flatnonzero(present[role].to_numpy()) for role in ("probing", "indexed"))
+        roots, links = np.arange(len(numbers)), np.zeros(len(numbers), np.int64)
+        for own, partners in similar_sets(sets, probing, indexed, percent):
             links[own] += copies[partners].sum()
             links[partners] += copies[own]
             roots[np.isin(roots, roots[partners], kind="table")] = roots[own]
         return pa.table({"node": numbers, "root": numbers[roots], "links": links}).filter(links > 0)
 
-    tiles = scratch_table(_tiles(nodes, percent))
-    members = F.collect_list(F.struct("node", "copies", "shingles")).alias("members")
-    loaded = nodes.join(tiles.select("node", "tile"), "node").groupBy("tile").agg(members)
-    visits = _meetings(tiles, percent).withColumn("tile", F.explode(F.array_distinct(F.array("probing", "indexed"))))
-    meetings = spread(loaded.join(visits, "tile"), "probing", "indexed").groupBy("probing", "indexed")
-    return meetings.applyInArrow(search, "node bigint, root bigint, links bigint")
+    visits = scratch_table(_visits(scratch_table(_prefixes(nodes, percent))))
+    meetings = spread(nodes.drop("digest").join(_meetings(visits), "node"), "tile", "shift")
+    return meetings.groupBy("tile", "shift").applyInArrow(search, "node bigint, root bigint, links bigint")
 
 
 def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
