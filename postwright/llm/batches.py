@@ -7,13 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 4 << 20
 
-
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of a few megabytes each, which bounds what a task holds of their words."""
+def slices(texts: pa.Array, megabytes: int = 4) -> Iterator[slice]:
+    """Runs of whole texts of about that size each, which bounds what a task holds of their words."""
     sizes = pc.binary_length(texts).to_numpy()
-    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES, prepend=-1)).tolist()
+    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // (megabytes << 20), prepend=-1)).tolist()
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
 
 

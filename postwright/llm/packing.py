@@ -9,6 +9,7 @@ Pieces are hashed into pools of a fixed size, and each pool is packed on its own
 import zlib
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,10 @@ from postwright.session import scratch_table
 _PIECE_COUNTS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _PIECE_COUNTS), ("ids", pa.binary())])
 
+# The more text is encoded at once, the more of its words repeat.
+_MEGABYTES_AT_ONCE = 40
+_PIECES_AT_ONCE = 1000
+
 (_POOL,) = working_names("pool")
 
 
@@ -64,7 +69,7 @@ def tokenize_pieces(
     definition, end = zlib.compress(Path(tokenizer_file).read_bytes()), np.array(end_id, ID_TYPE).tobytes()
 
     def pieces_of(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[tuple]:
-        prompts, answers = (encoder.encode(batch[name]).to_pylist() for name in ("prompt", "text"))
+        prompts, answers = (encoder.encode(batch[name]) for name in ("prompt", "text"))
         for doc_id, asked, answered in zip(batch["doc_id"].to_pylist(), prompts, answers):
             ids = np.frombuffer(asked + answered + end, ID_TYPE)
             for start, length, loss_tokens in _cuts(len(ids), len(asked) // ID_TYPE.itemsize, limits):
@@ -74,8 +79,9 @@ def tokenize_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(zlib.decompress(definition).decode())
-            for part in slices(batch["text"]):
-                yield pa.record_batch(list(zip(*pieces_of(batch[part], encoder))), _PIECES)
+            for part in slices(batch["text"], _MEGABYTES_AT_ONCE):
+                for pieces in batched(pieces_of(batch[part], encoder), _PIECES_AT_ONCE):
+                    yield pa.record_batch(list(zip(*pieces)), _PIECES)
 
     asked = F.lit("") if prompt is None else F.make_valid_utf8(F.coalesce(prompt, F.lit("")))
     texts = examples.select(F.col("doc_id").cast("bigint"), asked.alias("prompt"), whole_text().alias("text"))

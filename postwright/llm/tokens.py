@@ -1,24 +1,21 @@
 """Token ids by the `tokenizers` library, as little-endian unsigned 32-bit integers."""
 
 import os
-import re
-from collections.abc import Iterable, Sequence
-from itertools import batched, pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from postwright.llm.batches import split_words
+from postwright.llm.batches import slices, split_words
 
 ID_TYPE = np.dtype("<u4")
 
 # A word of Latin-1 letters, and the punctuation that closes it.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<closing>[[:punct:]]*)$"
 _PROBE = " Two  Words, it's\tÉté...\r\nStraße 42 (x)! "
 
-_MAX_CACHED_WORDS = 1 << 20
 _WORDS_AT_ONCE = 500
 
 
@@ -31,51 +28,49 @@ class Encoder:
     """Encodes texts without special tokens.
 
     Some tokenizers ignore case and white space and mark the end of each word. Their ids for a text are those of its
-    words in turn, so each distinct word is encoded only once, which is several times faster.
+    words in turn, so each distinct word of a batch is encoded only once, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
         self.encode = self._encode_whole
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             vocabulary = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-            if self._encode_by_word(pa.array([_PROBE])) == self._encode_whole(pa.array([_PROBE])):
+            if next(self._encode_by_word(pa.array([_PROBE]))) == self._ids(_PROBE).tobytes():
                 self.encode = self._encode_by_word
 
-    def _ids(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
-    def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._ids([text.as_py()])[0] for text in texts], pa.binary())
+    def _encode_whole(self, texts: pa.Array) -> Iterator[bytes]:
+        return (self._ids(text.as_py()).tobytes() for text in texts)
 
-    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+    def _encode_by_word(self, texts: pa.Array) -> Iterator[bytes]:
         words, bounds = split_words(texts)
-        spellings = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        self._learn([word for word in spellings if word not in self._known])
-        ids = pa.array(list(map(self._known.get, spellings)), pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b"")
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Most differ from a known one only in case or punctuation."""
-        plain = {word: (match[1].lower(), match[2]) for word in words if (match := _PLAIN_WORD.fullmatch(word))}
-        self._learn_stems({stem for stem, _ in plain.values() if stem not in self._known})
-        others = {word for word in words if word not in plain} | {closing for _, closing in plain.values()}
-        for some in batched(others, _WORDS_AT_ONCE):
-            self._known.update(zip(some, self._ids(some)))
-        self._known.update({word: self._known[stem] + self._known[closing] for word, (stem, closing) in plain.items()})
-
-    def _learn_stems(self, stems: Iterable[str]) -> None:
+        ids = self._encode_spellings(words.dictionary)
+        for part in slices(texts):
+            edges = bounds[part.start : part.stop + 1]
+            by_text = pa.ListArray.from_arrays(edges - edges[0], ids.take(words.indices[edges[0] : edges[-1]]))
+            yield from pc.binary_join(by_text, b"").to_pylist()
+
+    def _encode_spellings(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Many differ only in case or closing punctuation, and their letters are encoded once."""
+        letters, closings = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        stems, rests = pc.utf8_lower(letters).dictionary_encode(), pc.coalesce(closings, words).dictionary_encode()
+        runs = (stems.dictionary[at : at + _WORDS_AT_ONCE] for at in range(0, len(stems.dictionary), _WORDS_AT_ONCE))
+        stem_ids = pa.chunked_array(map(self._encode_stems, runs), pa.binary()).combine_chunks()
+        rest_ids = pa.array(self._encode_whole(rests.dictionary), pa.binary())
+        parts = stem_ids.take(stems.indices), rest_ids.take(rests.indices)
+        return pc.binary_join_element_wise(*parts, b"", null_handling="replace")
+
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
         """Encode runs of letters as one text, which is cheaper than one by one, and cut it at the word ends."""
-        for some in batched(stems, _WORDS_AT_ONCE):
-            (ids,) = self._ids([" ".join(some)])
-            ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize
-            parts = [ids[first:end] for first, end in pairwise([0, *ends.tolist()])]
-            self._known.update(zip(some, parts if len(parts) == len(some) else self._ids(some)))
+        ids = self._ids(" ".join(stems.to_numpy(zero_copy_only=False)))
+        bounds = np.flatnonzero(np.concatenate([[True], self._ends_word[ids]])).astype(np.int32) * ID_TYPE.itemsize
+        if len(bounds) != len(stems) + 1:
+            return pa.array(self._encode_whole(stems), pa.binary())
+        return pa.Array.from_buffers(pa.binary(), len(stems), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])

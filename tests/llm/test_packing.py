@@ -54,7 +54,7 @@ def expected_pieces(rows, ids_of) -> Counter:
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
 def test_the_encoder_gives_the_tokenizers_own_ids(encoders, texts):
     encoder, tokenizer = encoders
-    encoded = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+    encoded = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode(pa.array(texts))]
     assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
