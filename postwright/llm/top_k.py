@@ -20,8 +20,8 @@ _BIN_BITS = 8
 _BINS = 1 << _BIN_BITS
 _QUERIES_AT_ONCE = 256
 
-# No product of two vectors within this length overflows 64 bits, nor does the difference of two such products.
-MAX_NORM = 2.0**30
+# Scores stop here in both directions, so that their differences fit 64 bits.
+MAX_SCORE = 2**61 - 1
 
 # What a task makes of a few queries, the candidates' ids and their scores.
 _Reducer = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
@@ -42,29 +42,36 @@ def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("vector").cast("array<bigint>")
     norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, component: total + F.pow(component, 2)))
     measured = rows.select(F.col("vec_id").cast("bigint"), vector.alias("vector"), norm.alias("norm"))
-    usable = measured.where(F.col("vec_id").isNotNull() & (F.col("norm") <= MAX_NORM))
-    return scratch_table(usable.withColumn("row", F.monotonically_increasing_id()))
+    return scratch_table(measured.dropna().withColumn("row", F.monotonically_increasing_id()))
 
 
-def _matrix(rows: pa.Table, dtype: type) -> np.ndarray:
+def _matrix(rows: pa.Table) -> np.ndarray:
     """The vectors as rows, filled up with zeros to the longest."""
     vectors = rows["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), dtype)
+    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
     matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
+def _products(left: np.ndarray, right: np.ndarray, doubles_are_exact: bool) -> np.ndarray:
+    rough = left.astype(np.float64) @ right.astype(np.float64)
+    if doubles_are_exact:
+        return rough.astype(np.int64)
+    clamped = np.sign(rough).astype(np.int64) * MAX_SCORE
+    return np.where(np.abs(rough) < 2 * MAX_SCORE, np.clip(left @ right, -MAX_SCORE, MAX_SCORE), clamped)
+
+
 def _scored(queries: pa.Table, candidates: pa.Table, reducer: _Reducer) -> Iterator[pa.Table]:
     """Score two blocks, with the candidates in order of id. A query's own id scores below every range."""
     candidates = candidates.sort_by("vec_id")
     # Doubles are multiplied much faster, and are exact as long as no partial sum can pass 2 ** 53.
     exact = queries["norm"].to_numpy().max() * candidates["norm"].to_numpy().max() < 2**52
-    asking, offered = (_matrix(rows, np.float64 if exact else np.int64) for rows in (queries, candidates))
+    asking, offered = _matrix(queries), _matrix(candidates)
     ids, width = candidates["vec_id"].to_numpy(), min(asking.shape[1], offered.shape[1])
     for first in range(0, len(asking), _QUERIES_AT_ONCE):
         some = slice(first, first + _QUERIES_AT_ONCE)
-        scores = (asking[some, :width] @ offered[:, :width].T).astype(np.int64)
+        scores = _products(asking[some, :width], offered[:, :width].T, exact)
         scores[_per_query(queries[some], "vec_id") == ids] = np.iinfo(np.int64).min
         yield reducer(queries[some], ids, scores)
 
@@ -109,7 +116,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_rows:
     Both tables have a `vec_id` and an integer `vector`; see `quantize`. A query never finds its own id, and ties go to
     the smaller id. Nothing is broadcast, and a task holds about `block_rows` rows of each side.
 
-    Rows take no part if their id, their vector or a component is null, or if the vector is longer than MAX_NORM.
+    Rows take no part if their id, their vector or a component is null. Scores beyond MAX_SCORE count as that.
     Vectors with fewer components are filled up with zeros. Repeated rows are separate queries and candidates. If
     either table is empty, so is the result. Other columns are ignored.
     """
@@ -135,7 +142,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_rows:
         return tiles.applyInArrow(score_tile, ", ".join(f"{name} bigint" for name in names))
 
     # By Cauchy and Schwarz, all scores lie in a range of 2 ** bits around zero.
-    bits = (int(query_norm * candidate_norm) + 1).bit_length() + 1
+    bits = min(int(1.001 * query_norm * candidate_norm) + 1, MAX_SCORE).bit_length() + 1
     ranges = queries.withColumns({"low": F.lit(-(1 << bits - 1)).cast("bigint"), "wanted": F.lit(k).cast("bigint")})
     for shift in reversed(range(0, bits, _BIN_BITS)):
         ranges = ranges.withColumn("shift", F.lit(shift).cast("bigint"))

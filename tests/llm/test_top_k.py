@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postwright.llm import queries
-from postwright.llm.top_k import quantize, top_k_search
+from postwright.llm.top_k import MAX_SCORE, quantize, top_k_search
 from postwright.queries import sql_for
 from tests.comparing import assert_matches_sql
 
@@ -28,14 +28,20 @@ def test_results_equal_brute_force_from_all_ties_to_scores_beyond_doubles(spark,
 
 
 def test_odd_rows_and_empty_tables(spark):
-    usable = [(0, [1, 2]), (1, [3]), (1, [3]), (2, []), (3, [-1, 5, 9])]
-    unusable = [(None, [9, 9]), (4, None), (5, [9, None]), (6, [1 << 62, 0])]
+    usable = [(0, [1, 2]), (1, [3]), (1, [3]), (2, []), (3, [-1, 5, 9]), (6, [(1 << 57) + 1, 0])]
+    unusable = [(None, [9, 9]), (4, None), (5, [9, None])]
     odd = vectors(spark, usable + unusable).withColumns({name: F.lit("mine") for name in ("row", "score", "low")})
     assert sorted(top_k_search(odd, odd, 3).collect()) == sorted(brute_force(usable, usable, 3))
     empty, single = vectors(spark, []), vectors(spark, usable[:1])
     assert all(top_k_search(*sides, 3).isEmpty() for sides in ((odd, empty), (empty, odd), (single, single)))
 
 
+def test_scores_too_large_for_64_bits_are_clamped(spark):
+    huge = vectors(spark, [(0, [1 << 62]), (1, [-(1 << 62)]), (2, [1 << 40])])
+    found = top_k_search(huge.where("vec_id = 0"), huge, 2)
+    assert sorted(found.collect()) == [(0, 1, 2, MAX_SCORE), (0, 2, 1, -MAX_SCORE)]
+
+
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     components = F.lit([-0.01, 0.5, float("nan"), float("inf"), float("-inf"), None, 3e38]).cast("array<float>")
     assert spark.range(1).select(quantize(components, 64)).first()[0] == [-1, 32, None, None, None, None, 2**63 - 1]
