@@ -56,13 +56,15 @@ def count_up_to(ascending: Column, length: int, value: Column) -> Column:
 def splice(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """The text with each span (start, end) replaced. Spans are sorted by start, and overlapping ones count as one."""
 
-    def take(done: Column, span: Column) -> Column:
-        untouched = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        longer = F.when(span["start"] >= done["end"], F.concat(done["text"], untouched, replacement(span)))
-        return F.struct(longer.otherwise(done["text"]).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, nothing, take, finish)).otherwise(text)
+    def spliced(valid: Column) -> Column:
+        def take(done: Column, span: Column) -> Column:
+            untouched = F.substring(valid, done["end"] + 1, span["start"] - done["end"])
+            longer = F.when(span["start"] >= done["end"], F.concat(done["text"], untouched, replacement(span)))
+            end = F.greatest(done["end"], span["end"])
+            return F.struct(longer.otherwise(done["text"]).alias("text"), end.alias("end"))
+
+        nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+        return F.aggregate(spans, nothing, take, lambda done: F.concat(done["text"], F.substr(valid, done["end"] + 1)))
+
+    # Spans were found in the text as valid UTF-8, in which broken bytes may count differently.
+    return F.when(F.size(spans) > 0, let(F.make_valid_utf8(text), spliced)).otherwise(text)

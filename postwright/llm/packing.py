@@ -110,7 +110,10 @@ def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2
     leave less padding and take longer. Ties go to the smaller id and start, so reruns agree. Repeated rows are each
     placed, and an empty table gives an empty result.
     """
-    stored = scratch_table(pieces.drop("sequence_id", "offset"))
+    # Spark cannot hand a column to Python if its name needs quoting, so the others travel under plain names.
+    given = pieces.drop("sequence_id", "offset")
+    plain_names = (name if name in _PIECE_COUNTS else f"{_POOL}_{at}" for at, name in enumerate(given.columns))
+    stored = scratch_table(given.toDF(*plain_names))
     pools, capacity, order = stored.count() // pool_size + 1, np.array(astuple(limits)), _PIECE_COUNTS[:4]
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +130,7 @@ def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2
 
     schema = StructType([*stored.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     pooled = stored.withColumn(_POOL, F.pmod(F.xxhash64(*order), pools))
-    return spread(pooled, _POOL).groupBy(_POOL).applyInArrow(pack, schema)
+    return spread(pooled, _POOL).groupBy(_POOL).applyInArrow(pack, schema).toDF(*given.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:

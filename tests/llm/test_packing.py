@@ -94,8 +94,8 @@ def test_odd_rows_and_empty_tables(spark, ids_of):
 def test_a_pool_of_equal_rows_is_packed_batch_by_batch(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     pieces = tokenize_pieces(documents(spark, numbered("a") * 40), tokenizer_path(queries.TOKENIZER), 1)
-    packed = pack_pieces(pieces.withColumn("offset", F.lit("mine")), Limits(tokens=10))
-    assert sequence_lengths(packed.collect()) == [10] * 8
+    packed = pack_pieces(pieces.withColumns({name: F.lit("mine") for name in ("offset", "a.b c")}), Limits(tokens=10))
+    assert sequence_lengths(packed.collect()) == [10] * 8 and packed.first()["a.b c"] == "mine"
 
 
 def test_the_query_packs_the_sample_with_little_padding(spark, sample_tables, ids_of):

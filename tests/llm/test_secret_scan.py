@@ -73,6 +73,11 @@ def test_known_formats_and_overlapping_spans_are_redacted_once(spark, tmp_path):
     assert by_id(redacted, "text") == list(secrets.values())
 
 
+def test_broken_bytes_before_a_secret_do_not_shift_its_redaction(spark, tmp_path):
+    broken = spark.createDataFrame([(b"\xf0 key " + HEX.encode(),)], "text binary").selectExpr("string(text) AS text")
+    assert redact_secrets(scan_secrets(broken, str(tmp_path))).first().text == "\ufffd key [SECRET]"
+
+
 def test_odd_rows_and_empty_tables(spark, tmp_path):
     assert scan_secrets(documents(spark, []), str(tmp_path)).isEmpty()
     rows = corpus.passed_through(redact_secrets(scan_secrets(corpus.odd_documents(spark, "secrets"), str(tmp_path))))
