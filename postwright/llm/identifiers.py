@@ -8,27 +8,30 @@ from random import Random
 import regex
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HEXTET = "[0-9A-Fa-f]{1,4}"
 _COUNTRY_CODE = r"\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})[ .-]?"
 
 # The group of each kind is the part that identifies someone. Top-level domains and country codes stay as they are.
 _EMAIL = r"(?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]+(?:\.[\w-]+)*)\.\p{L}{2,}"
+_CREDENTIAL = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?\K(?P<credential>[A-Za-z0-9+/_-]{8,})"""
 _NUMBERS = (
     r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)",
-    r"(?P<ipv6>(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4})",
+    rf"(?P<ipv6>(?:{_HEXTET}:){{7}}{_HEXTET}|(?=[23fF]\w{{3}}:)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})",
     rf"(?<![0-9]\.)(?P<ipv4>(?:{_OCTET}\.){{3}}{_OCTET})(?!\.[0-9])",
     r"(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})",
     r"(?<![0-9][.,])(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})",
     rf"(?:{_COUNTRY_CODE})?(?P<phone>(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}})",
     rf"{_COUNTRY_CODE}(?P<phone>\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}})",
+    r"(?<![0-9][ .,-])0(?P<phone>[0-9](?:[ .][0-9]{2}){4}|[0-9]{2,4}[ /-][0-9]{3,4} ?[0-9]{4})",
 )
-_IDENTIFIER = regex.compile(rf"{_EMAIL}|(?<!\w)(?:{'|'.join(_NUMBERS)})(?!\w)")
+_IDENTIFIER = regex.compile(rf"{_EMAIL}|{_CREDENTIAL}|(?<!\w)(?:{'|'.join(_NUMBERS)})(?!\w)")
 
 # Every line with an identifier matches this cheap pattern.
-IDENTIFIER_HINT = "[0-9@:]"
+IDENTIFIER_HINT = "[0-9@:=]"
 _HINT = regex.compile(IDENTIFIER_HINT)
 
 # In these kinds punctuation tells values apart. In the others it is a matter of layout.
-_PUNCTUATED = ("email", "ipv4", "ipv6")
+_PUNCTUATED = ("email", "credential", "ipv4", "ipv6")
 
 # The alphabets that replacements are drawn from. In a shape, the first character stands for any of them.
 _ALPHABETS = {
@@ -39,8 +42,8 @@ _ALPHABETS = {
     r"\p{L}": string.ascii_lowercase,
 }
 _ANY_ALPHABET = regex.compile("|".join(f"({members})" for members in _ALPHABETS))
-_BY_MARK = {alphabet[0]: alphabet for alphabet in _ALPHABETS.values()}
-_MARKS = list(_BY_MARK)
+_MARKS, _HEX_MARK = [alphabet[0] for alphabet in _ALPHABETS.values()], "f"
+_BY_MARK = dict(zip(_MARKS, _ALPHABETS.values())) | {_HEX_MARK: "abcdef"}
 
 # In a layout, these stand for a character of the value as it is and in upper case.
 _SLOT, _UPPER_SLOT = "#", "^"
@@ -61,8 +64,10 @@ class Identifier:
 
     @property
     def shape(self) -> str:
-        """The value's format and scripts, which reveal nothing of it but an account's country."""
+        """The value with each letter and digit reduced to its alphabet. An account keeps its country."""
         shape = _ANY_ALPHABET.sub(lambda match: _MARKS[match.lastindex - 1], self.value)
+        if not self.value.strip(f"{string.hexdigits}:"):
+            shape = shape.replace("a", _HEX_MARK)
         return self.value[:2].upper() + shape[2:] if self.kind == "iban" else shape
 
 
@@ -79,7 +84,7 @@ def _described(match: "regex.Match", offset: int) -> Identifier:
 
 
 def find_identifiers(text: str) -> Iterator[Identifier]:
-    """Mail and IP addresses, and phone, card, bank account and social security numbers, in order."""
+    """Mail and IP addresses, credentials, and phone, card, bank account and social security numbers, in order."""
     offset = 0
     for line in text.split("\n"):
         if _HINT.search(line):
@@ -103,8 +108,7 @@ def draw_value(kind: str, shape: str, attempt: int, random: Random) -> str:
     if kind == "ipv4":
         ranges = ({1: (1, 10), 2: (10, 100), 3: (100, 256)}[len(octet)] for octet in shape.split("."))
         return ".".join(str(random.randrange(low, 256 * widening or high)) for low, high in ranges)
-    alphabets = _BY_MARK | {"a": "abcdef"} if kind == "ipv6" else _BY_MARK
-    value = "".join(random.choice(alphabets.get(mark, mark)) for mark in shape + "0" * widening)
+    value = "".join(random.choice(_BY_MARK.get(mark, mark)) for mark in shape + "0" * widening)
     return {"card": _with_luhn_digit, "iban": _with_iban_digits}.get(kind, str)(value)
 
 

@@ -26,6 +26,8 @@ IDENTIFIERS = {
     "202.555.0147": "phone",
     "192.0.2.17": "ipv4",
     "2001:0db8:0:0:0:ff00:42:8329": "ipv6",
+    "2001:db8::8a2e:7334": "ipv6",
+    "020 7946 0958": "phone",
     "4111 1111 1111 1111": "card",
     "0759539412582376": "card",
     "000-12-3456": "ssn",
@@ -54,6 +56,12 @@ def test_a_surrogate_has_the_kind_format_and_script_of_its_original(mention):
     assert [(again.kind, again.value) for again in find_identifiers(surrogate)] == [(found.kind, value)]
 
 
+def test_a_credential_is_replaced_without_its_label_and_stays_hexadecimal():
+    (found,) = find_identifiers('access_token = "00c0ffee11"')
+    assert (found.kind, found.start, found.end) == ("credential", 16, 26)
+    assert re.fullmatch("[0-9a-f]{10}", draw_value(found.kind, found.shape, 0, Random(1)))
+
+
 def test_check_digits_are_valid():
     card = [int(digit) for digit in draw_value("card", "0" * 16, 0, Random(2))]
     assert (sum(card[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[::2])) % 10 == 0
@@ -107,7 +115,7 @@ def test_odd_rows_and_empty_tables(spark):
 
 
 def test_the_query_replaces_the_samples_personal_data_and_nothing_else(spark, sample_tables):
-    personal = re.compile(r"\S+@\S+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+\b")
+    personal = re.compile(r"\S+@\S+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b[0-9a-fA-F]{40}\b|\b\d+\.\d+\.\d+\.\d+\b")
     texts = corpus.read_rows(sample_tables)
     for row in queries.surrogate_texts(spark, sample_tables).collect():
         original = texts.pop(row.doc_id)["text"]
