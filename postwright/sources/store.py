@@ -247,7 +247,7 @@ class Store:
         delta, stored.delta = self._scan(table, [stored.delta]), None
         outdated = lookup(self._scan(table, stored.folders), delta.select(*table.key), table.key, "left_semi")
         touched = self._scan(table, self._take_folders(table, _partitions_of(table, outdated)))
-        stored.folders |= self._write(table, _updated(table, touched, delta))
+        stored.folders |= self._write(table, _updated(table, touched, delta), regroup=True)
 
     def _new_folder(self, table: Table) -> str:
         return f"{table.name}/{self.version + 1:010}-{uuid.uuid4().hex[:12]}"
@@ -257,11 +257,13 @@ class Store:
         table.project(rows).write.parquet(self._path(folder))
         return folder
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str | None]:
+    def _write(self, table: Table, rows: DataFrame, regroup: bool = False) -> dict[str, str | None]:
         folder, rows, split_by = self._new_folder(table), table.project(rows), []
         if table.is_partitioned:
-            # Unlike a repartition, a rebalance splits a busy partition over several tasks.
-            rows, split_by = rows.withColumn("part", table.partition()).hint("rebalance", "part"), ["part"]
+            rows, split_by = rows.withColumn("part", table.partition()), ["part"]
+            # New ids come in ranges already. Unlike a repartition, a rebalance splits a busy day over several tasks.
+            if regroup or table.day_column:
+                rows = rows.hint("rebalance", "part")
         if table.file_format == "csv":
             write_csv(rows, table, self._path(folder), *split_by)
         else:
