@@ -55,13 +55,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends. Otherwise they stay until some garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Use a setting for a block, unless the session has made its own choice."""
     if spark.conf.get(setting, None) is not None:
         yield
         return
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
@@ -75,7 +74,8 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     broadcasts them, and the large table that they are joined to is never shuffled.
     """
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
-    with _shuffle_files_released(spark):
+    # By default, the shuffle files of a finished query stay on disk until some garbage collection.
+    with preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

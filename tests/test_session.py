@@ -1,5 +1,6 @@
 """Intermediate data goes to the folder that the cluster names, and nowhere else."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -20,3 +21,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scratch_table_leaves_no_shuffle_files_and_no_setting_behind(spark):
+    def shuffle_files() -> set[Path]:
+        return set(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*"))
+
+    files, settings = shuffle_files(), spark.conf.getAll
+    assert scratch_table(spark.range(100).repartition("id")).columns == ["id"]
+    deadline = time.monotonic() + 10
+    while shuffle_files() - files and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - files and spark.conf.getAll == settings
