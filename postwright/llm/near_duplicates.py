@@ -30,9 +30,6 @@ from postwright.operators.ordering import running_totals
 from postwright.operators.relational import lookup, spread
 from postwright.session import scratch_table
 
-# A head is longer than a plain prefix by this much, so that sharing a footer is not enough to stay a candidate.
-_HEAD_MARGIN = 24
-
 # A tile holds this many shingles, plus at most one set. Each set counts for some more, which bounds the pairs.
 _TILE_SHINGLES = 1 << 18
 _SET_OVERHEAD = 512
@@ -40,48 +37,56 @@ _SET_OVERHEAD = 512
 (_KEEPER,) = working_names("keeper")
 
 
-def _spare(size, percent: int):
-    """The most shingles of a set that a partner can lack, before rounding down."""
-    return size * (100 - percent) / 100
+def _head(size: int, percent: int) -> tuple[int, int]:
+    """How many of its lowest hashes make a set's head, and how many may be in no other head if it has a partner.
+
+    A head is as long as the part of the set that a partner can lack, plus a margin. So the lowest hashes that two
+    partners share, up to the smaller margin, lie in both heads. The margin outweighs a footer and common phrases.
+    """
+
+    def margin(of_size: int) -> int:
+        return 24 + of_size // 32
+
+    least_overlap = -(-size * percent // 100)
+    length = min(size - least_overlap + margin(size), size)
+    return length, length - min(margin(least_overlap), least_overlap)
 
 
 def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: the `address` of its text, and the `digest`, `size` and lowest hashes (`head`) of its set."""
+    """Per document: the `address` of its text, and the `digest`, `size`, `head` and `spare` hashes of its set."""
+
+    def signature(shingles: np.ndarray) -> tuple:
+        length, spare = _head(len(shingles), percent)
+        return xxhash.xxh3_128_digest(shingles), len(shingles), spare, shingles[:length].copy()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, sizes, heads = [], [], []
-            for shingles in shingle_sets(batch["text"], width):
-                digests.append(xxhash.xxh3_128_digest(shingles))
-                sizes.append(len(shingles))
-                heads.append(shingles[: int(_spare(len(shingles), percent)) + _HEAD_MARGIN].copy())
-            described = {"digest": digests, "size": sizes, "head": list_array(heads)}
+            digests, sizes, spares, heads = zip(*map(signature, shingle_sets(batch["text"], width)))
+            described = {"digest": digests, "size": sizes, "spare": spares, "head": list_array(heads)}
             yield pa.record_batch({"doc_id": batch["doc_id"], "address": batch["address"], **described})
 
     text = whole_text()
     texts = documents.select(F.col("doc_id").cast("bigint"), content_address(text).alias("address"), text.alias("text"))
-    return texts.mapInArrow(describe, "doc_id bigint, address binary, digest binary, size bigint, head array<bigint>")
+    return texts.mapInArrow(
+        describe, "doc_id bigint, address binary, digest binary, size bigint, spare bigint, head array<bigint>"
+    )
 
 
 def _possible_partners(signatures: DataFrame, percent: int) -> DataFrame:
-    """One row for each distinct set that may have a partner: its `digest`, one `address`, and its `copies`.
-
-    The lowest hashes that two similar sets share lie in both their heads. So a head cannot hold more hashes that are
-    in no other head than its set can spare.
-    """
+    """One row for each distinct set that may have a partner: its `digest`, one `address`, and its `copies`."""
     owner = F.xxhash64("digest").alias("owner")
     owners = signatures.select(owner, F.explode("head").alias("shingle")).groupBy("shingle")
     alone = owners.agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
     sets = (
         signatures.where(F.col("size") > 0)
-        .groupBy("digest", "size")
+        .groupBy("digest", "size", "spare")
         .agg(F.min("address").alias("address"), F.count("*").alias("copies"))
         .select("*", owner)
         .join(alone.groupBy("owner").agg(F.count("*").alias("unshared")), "owner", "left")
         # Owners are short digests. Should two coincide, their count says nothing about either.
         .withColumn("namesakes", F.count("*").over(Window.partitionBy("owner")))
     )
-    hopeless = (F.coalesce("unshared", F.lit(0)) > _spare(F.col("size"), percent)) & (F.col("namesakes") == 1)
+    hopeless = (F.coalesce("unshared", F.lit(0)) > F.col("spare")) & (F.col("namesakes") == 1)
     return sets.where(~hopeless).select("address", "digest", "size", "copies")
 
 
