@@ -28,7 +28,7 @@ from postwright.llm.shingles import shingle_sets
 from postwright.operators.components import connected_components
 from postwright.operators.ordering import running_totals
 from postwright.operators.relational import lookup, spread
-from postwright.session import scratch_table
+from postwright.session import preferring, scratch_table
 
 # A tile holds this many shingles, plus at most one set. Each set counts for some more, which bounds the pairs.
 _TILE_SHINGLES = 1 << 18
@@ -172,8 +172,10 @@ def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: doc_id, address, size, `n_links`, and the `first` (doc_id, address) of its class, if linked."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs at least one word, and the similarity must be from 1 to 100 percent")
-    signatures = scratch_table(_signatures(documents, width, percent))
-    nodes = _nodes(documents, scratch_table(_possible_partners(signatures, percent)), width)
+    # A batch of texts is held several times over, by the JVM, by Python and as shingles.
+    with preferring(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"):
+        signatures = scratch_table(_signatures(documents, width, percent))
+        nodes = _nodes(documents, scratch_table(_possible_partners(signatures, percent)), width)
     forest = scratch_table(_search_trees(nodes, percent))
     linked = (
         connected_components(forest.select("node", "root").toDF("a", "b"))
