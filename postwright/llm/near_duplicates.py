@@ -28,7 +28,7 @@ from postwright.llm.shingles import shingle_sets
 from postwright.operators.components import connected_components
 from postwright.operators.ordering import running_totals
 from postwright.operators.relational import lookup, spread
-from postwright.session import preferring, scratch_table
+from postwright.session import materialize, preferring, scratch_table
 
 # A tile holds this many shingles, plus at most one set. Each set counts for some more, which bounds the pairs.
 _TILE_SHINGLES = 1 << 18
@@ -129,7 +129,7 @@ def _visits(prefixes: DataFrame) -> DataFrame:
     """One row for each `tile` that a node has to visit, with the node's `load` and the tile that is its `home`."""
     loaded = prefixes.withColumn("load", F.col("size") + _SET_OVERHEAD)
     filled = running_totals(loaded, ["anchor", "size", "node"], {"filled": F.col("load")})
-    homed = scratch_table(filled.withColumn("home", quotient(F.col("filled"), _TILE_SHINGLES)))
+    homed = materialize(filled.withColumn("home", quotient(F.col("filled"), _TILE_SHINGLES)))
     found_by = homed.select("home", F.explode("as_smaller").alias("shingle")).groupBy("shingle")
     seeking = homed.select("node", "load", "home", F.explode("as_larger").alias("shingle"))
     return (
@@ -163,7 +163,7 @@ def _search_trees(nodes: DataFrame, percent: int) -> DataFrame:
             roots[np.isin(roots, roots[partners], kind="table")] = roots[own]
         return pa.table({"node": numbers, "root": numbers[roots], "links": links}).filter(links > 0)
 
-    visits = scratch_table(_visits(scratch_table(_prefixes(nodes, percent))))
+    visits = materialize(_visits(materialize(_prefixes(nodes, percent))))
     meetings = spread(nodes.drop("digest").join(_meetings(visits), "node"), "tile", "shift")
     return meetings.groupBy("tile", "shift").applyInArrow(search, "node bigint, root bigint, links bigint")
 
@@ -176,7 +176,7 @@ def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
     with preferring(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"):
         signatures = scratch_table(_signatures(documents, width, percent))
         nodes = _nodes(documents, scratch_table(_possible_partners(signatures, percent)), width)
-    forest = scratch_table(_search_trees(nodes, percent))
+    forest = materialize(_search_trees(nodes, percent))
     linked = (
         connected_components(forest.select("node", "root").toDF("a", "b"))
         .join(forest.groupBy("node").agg(F.sum("links").alias("links")), "node")
