@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from postwright.functions.times import midnight
 from postwright.operators.relational import lookup, next_id, scalar, stack
+from postwright.session import preferring
 from postwright.sources.csv_files import read_csv, write_csv
 from postwright.sources.filesystem import Location
 from postwright.tables import LayoutError, Table, require_columns
@@ -264,10 +265,13 @@ class Store:
             # New ids come in ranges already. Unlike a repartition, a rebalance splits a busy day over several tasks.
             if regroup or table.day_column:
                 rows = rows.hint("rebalance", "part")
-        if table.file_format == "csv":
-            write_csv(rows, table, self._path(folder), *split_by)
-        else:
-            rows.write.partitionBy(split_by).parquet(self._path(folder))
+        # A few rows of many days take long to write for their size, so they are not merged into one task.
+        smallest_task = "1k" if table.day_column else "1m"
+        with preferring(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
+            if table.file_format == "csv":
+                write_csv(rows, table, self._path(folder), *split_by)
+            else:
+                rows.write.partitionBy(split_by).parquet(self._path(folder))
         if not split_by:
             return {folder: None}
         names = Location(self.spark, self._path(folder)).folders()
@@ -277,9 +281,12 @@ class Store:
         paths = [self._path(folder) for folder in folders]
         if not paths:
             return table.empty(self.spark)
-        if table.file_format == "csv":
-            return read_csv(self.spark, table, *paths)
-        return self.spark.read.schema(table.ddl).parquet(*paths).select(*table.columns)
+        # By default, Spark lists many folders with a task for each.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with preferring(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            if table.file_format == "csv":
+                return read_csv(self.spark, table, *paths)
+            return self.spark.read.schema(table.ddl).parquet(*paths).select(*table.columns)
 
 
 def _updated(table: Table, rows: DataFrame, newer: DataFrame, prepare_keys=DataFrame.distinct) -> DataFrame:
