@@ -23,6 +23,10 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    # A second test folder in the same process must not point the running session at other folders.
+    if running := SparkSession.getActiveSession():
+        yield running
+        return
     folders = {name: str(tmp_path_factory.mktemp("spark")) for name in ("spark.checkpoint.dir", "spark.local.dir")}
     session = build_session("local[*]", TEST_SETTINGS | folders)
     session.sparkContext.setLogLevel("OFF")
