@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # In Java, \S is everything but the space and the characters from tab to carriage return.
 WORD = r"\S+"
 
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 def working_names(*names: str) -> list[str]:
     """Names for an operator's own columns that no input can have."""
@@ -54,17 +56,27 @@ def count_up_to(ascending: Column, length: int, value: Column) -> Column:
 
 
 def splice(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
-    """The text with each span (start, end) replaced. Spans are sorted by start, and overlapping ones count as one."""
+    """The text with each span (start, end) replaced. Spans are sorted by start, and overlapping ones count as one.
+
+    The text is cut as UTF-32, in which a position is found without counting, so many spans cost no more than a pass.
+    """
+
+    def spliced(wide: Column, ends: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            # The decoder swallows one leading mark, which must not be the text's own.
+            stretch = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), stretch), "UTF-32")
 
-    def spliced(valid: Column) -> Column:
-        def take(done: Column, span: Column) -> Column:
-            untouched = F.substring(valid, done["end"] + 1, span["start"] - done["end"])
-            longer = F.when(span["start"] >= done["end"], F.concat(done["text"], untouched, replacement(span)))
-            end = F.greatest(done["end"], span["end"])
-            return F.struct(longer.otherwise(done["text"]).alias("text"), end.alias("end"))
+        def up_to(span: Column, earlier: Column) -> Column:
+            """Null unless as many spans have ended as have begun before this one."""
+            clear = span["start"] >= ends[earlier]
+            return F.when(clear, F.concat(between(ends[earlier], span["start"]), replacement(span)))
 
-        nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-        return F.aggregate(spans, nothing, take, lambda done: F.concat(done["text"], F.substr(valid, done["end"] + 1)))
+        rest = between(F.element_at(ends, -1), F.shiftright(F.octet_length(wide), 2))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     # Spans were found in the text as valid UTF-8, in which broken bytes may count differently.
-    return F.when(F.size(spans) > 0, let(F.make_valid_utf8(text), spliced)).otherwise(text)
+    encoded = F.encode(F.make_valid_utf8(text), "UTF-32")
+    ascending_ends = F.sort_array(F.array_prepend(spans["end"], 0))
+    result = let(encoded, lambda wide: let(ascending_ends, lambda ends: spliced(wide, ends)))
+    return F.when(F.size(spans) > 0, result).otherwise(text)
