@@ -3,14 +3,16 @@
 A sequence has three limits at once: tokens, segments, and tokens that bear loss. Sequences are filled one at a time by
 the dot-product heuristic (Panigrahy et al., Heuristics for Vector Bin Packing, 2011): of the pieces that still fit,
 take the one whose demands have the largest dot product with the room that is left, both as shares of the limits.
-Pieces are hashed into pools of a fixed size, and each pool is packed on its own.
+Pieces are hashed into pools of a fixed size, and each pool is packed on its own. Where whole pieces would leave a pool
+with much padding, its emptiest sequences are cut up to fill the others.
 """
 
 import zlib
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from itertools import batched
+from itertools import accumulate, batched
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from postwright.llm.batches import slices
 from postwright.llm.columns import whole_text, working_names
 from postwright.llm.tokens import ID_TYPE, Encoder
-from postwright.operators.relational import spread
+from postwright.operators.relational import lookup, spread
 from postwright.session import scratch_table
 
 _PIECE_COUNTS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens")
@@ -31,7 +33,7 @@ _PIECES = pa.schema([*((name, pa.int64()) for name in _PIECE_COUNTS), ("ids", pa
 _MEGABYTES_AT_ONCE = 40
 _PIECES_AT_ONCE = 1000
 
-(_POOL,) = working_names("pool")
+_POOL, _SKIPPED, _LENGTH, _LOSS_TOKENS = working_names("pool", "skipped", "length", "loss_tokens")
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,20 @@ class Limits:
             raise ValueError("Every limit must be positive")
 
 
+class Segment(NamedTuple):
+    """What a sequence holds of a pool's `piece`: `length` tokens after the `skipped` ones, the last bearing loss."""
+
+    piece: int
+    skipped: int
+    length: int
+    loss_tokens: int
+
+    def cut(self, length: int) -> tuple["Segment", "Segment"]:
+        later_loss = min(self.loss_tokens, self.length - length)
+        head = self._replace(length=length, loss_tokens=self.loss_tokens - later_loss)
+        return head, Segment(self.piece, self.skipped + length, self.length - length, later_loss)
+
+
 def _cuts(tokens: int, prompt_tokens: int, limits: Limits) -> Iterator[tuple[int, int, int]]:
     """(start, length, loss tokens) of the longest pieces that each fit an empty sequence."""
     start = 0
@@ -103,34 +119,115 @@ def dot_product_packing(demands: np.ndarray, capacity: np.ndarray) -> Iterator[l
         yield placed
 
 
-def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2048) -> DataFrame:
+def _tokens(sequence: list[Segment]) -> int:
+    return sum(segment.length for segment in sequence)
+
+
+def _filled(sequence: list[Segment], loose: list[Segment], limits: Limits) -> list[Segment]:
+    """The sequence with all that its limits allow it to take off the end of `loose`."""
+    filled = list(sequence)
+    while loose and len(filled) < limits.segments:
+        loss_room = limits.loss_tokens - sum(segment.loss_tokens for segment in filled)
+        room = min(limits.tokens - _tokens(filled), loose[-1].length - loose[-1].loss_tokens + loss_room)
+        if room < loose[-1].length:
+            if room:
+                head, loose[-1] = loose[-1].cut(room)
+                filled.append(head)
+            break
+        filled.append(loose.pop())
+    return filled
+
+
+def top_up(sequences: list[list[Segment]], limits: Limits, max_padding: float) -> list[list[Segment]]:
+    """Cut up as few of the emptiest sequences as brings the share of padding down to `max_padding`.
+
+    The other limits can stand in the way, and nothing is cut unless that saves a sequence.
+    """
+    tokens = sum(map(_tokens, sequences))
+    allowed = max(-(-tokens // limits.tokens), int(tokens / (limits.tokens * (1 - max_padding))))
+    if (surplus := len(sequences) - allowed) <= 0:
+        return sequences
+    emptiest_first = sorted(sequences, key=_tokens)
+    loose = [segment for sequence in emptiest_first[:surplus] for segment in sequence]
+    fuller = [_filled(sequence, loose, limits) for sequence in emptiest_first[surplus:]]
+    while loose:
+        fuller.append(_filled([], loose, limits))
+    return min(sequences, fuller, key=len)
+
+
+def _some_ids(skipped: Column) -> Column:
+    """As many of a row's ids as its length says, after the skipped ones."""
+    first, size = (tokens.cast("int") * ID_TYPE.itemsize for tokens in (skipped, F.col("length")))
+    return F.substring("ids", first + 1, size)
+
+
+def pack_pieces(
+    pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2048, max_padding: float | None = 0.02
+) -> DataFrame:
     """Add the `sequence_id` of each piece and its `offset` there, gapless from 0. Sequence ids may have gaps.
 
-    Pieces need doc_id, start, length and loss_tokens. Drop their ids first if only the plan is wanted. Larger pools
-    leave less padding and take longer. Ties go to the smaller id and start, so reruns agree. Repeated rows are each
-    placed, and an empty table gives an empty result.
+    Pieces need doc_id, start, length and loss_tokens. They stay whole if `max_padding` is None or their pool needs no
+    larger share of padding. Otherwise some become several rows, with these columns and any `ids` to match. Larger
+    pools need fewer cuts and take longer.
+
+    Ties go to the smaller id and start, so reruns agree. Null counts are taken as 0, repeated rows are each placed,
+    and an empty table gives an empty result.
     """
+    if not 0 <= (max_padding or 0) < 1:
+        raise ValueError("The share of padding must be at least 0 and below 1")
     # Spark cannot hand a column to Python if its name needs quoting, so the others travel under plain names.
-    given = pieces.drop("sequence_id", "offset")
+    given, added = pieces.drop("sequence_id", "offset"), (_SKIPPED, _LENGTH, _LOSS_TOKENS, "sequence_id", "offset")
     plain_names = (name if name in _PIECE_COUNTS else f"{_POOL}_{at}" for at, name in enumerate(given.columns))
     stored = scratch_table(given.toDF(*plain_names))
     pools, capacity, order = stored.count() // pool_size + 1, np.array(astuple(limits)), _PIECE_COUNTS[:4]
 
+    def sequences_of(batch: pa.RecordBatch) -> list[list[Segment]]:
+        lengths, losses = (batch[name].fill_null(0).to_pylist() for name in ("length", "loss_tokens"))
+        bins = dot_product_packing(np.array([lengths, np.ones_like(lengths), losses]), capacity)
+        whole = [[Segment(piece, 0, lengths[piece], losses[piece]) for piece in placed] for placed in bins]
+        return whole if max_padding is None else top_up(whole, limits, max_padding)
+
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A pool that many equal rows have swollen arrives in several batches, which are packed one by one."""
         sequence_id = key[0].as_py()
         for unordered in batches:
-            batch = unordered.drop_columns(_POOL).sort_by([(name, "ascending") for name in order])
-            lengths, losses = (batch[name].fill_null(0).to_numpy() for name in ("length", "loss_tokens"))
-            sequence_ids, offsets = np.empty((2, len(batch)), np.int64)
-            for placed in dot_product_packing(np.array([lengths, np.ones_like(lengths), losses]), capacity):
-                sequence_ids[placed], offsets[placed] = sequence_id, np.cumsum(lengths[placed]) - lengths[placed]
+            batch, places = unordered.drop_columns(_POOL).sort_by([(name, "ascending") for name in order]), []
+            for sequence in sequences_of(batch):
+                offsets = accumulate((segment.length for segment in sequence), initial=0)
+                places += [(*segment, sequence_id, offset) for segment, offset in zip(sequence, offsets)]
                 sequence_id += pools
-            yield batch.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+            rows, *columns = np.array(places, np.int64).T
+            yield pa.record_batch([*batch.take(rows).columns, *columns], [*batch.schema.names, *added])
 
-    schema = StructType([*stored.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    schema = StructType([*stored.schema, *(StructField(name, LongType()) for name in added)])
     pooled = stored.withColumn(_POOL, F.pmod(F.xxhash64(*order), pools))
-    return spread(pooled, _POOL).groupBy(_POOL).applyInArrow(pack, schema).toDF(*given.columns, "sequence_id", "offset")
+    packed = spread(pooled, _POOL).groupBy(_POOL).applyInArrow(pack, schema).toDF(*given.columns, *added)
+    parts = {"start": F.col("start") + F.col(_SKIPPED), "length": F.col(_LENGTH), "loss_tokens": F.col(_LOSS_TOKENS)}
+    ids = {"ids": _some_ids(F.col(_SKIPPED))} if "ids" in given.columns else {}
+    return packed.withColumns(parts).withColumns(ids).drop(_SKIPPED, _LENGTH, _LOSS_TOKENS)
+
+
+def plan_sequences(
+    examples: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), prompt: Column | str | None = None
+) -> DataFrame:
+    """The result of `tokenize_pieces` and `pack_pieces`, with the checksum `ids_crc32` in place of the ids.
+
+    Ids are neither stored nor shuffled for packing. Only examples that packing cuts are tokenized a second time.
+    """
+
+    def pieces_of(rows: DataFrame) -> DataFrame:
+        pieces = tokenize_pieces(rows, tokenizer_file, end_id, limits, prompt).withColumn("ids_crc32", F.crc32("ids"))
+        return pieces.withColumn("origin", F.struct("doc_id", "start", "length", "ids_crc32"))
+
+    plan = scratch_table(pack_pieces(pieces_of(examples).drop("ids"), limits))
+    is_whole = F.col("length") == F.col("origin.length")
+    whole, parts = plan.where(is_whole).drop("origin"), plan.where(~is_whole)
+    if parts.isEmpty():
+        return whole
+    cut_examples = lookup(examples, scratch_table(parts.select("doc_id").distinct()), "doc_id", "left_semi")
+    ids = pieces_of(cut_examples).select("origin", "ids").dropDuplicates(["origin"])
+    checksum = F.crc32(_some_ids(F.col("start") - F.col("origin.start")))
+    return whole.unionByName(lookup(parts, ids, "origin").withColumn("ids_crc32", checksum).drop("origin", "ids"))
 
 
 def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:

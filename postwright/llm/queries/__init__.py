@@ -55,8 +55,7 @@ def mix_by_turns(documents: DataFrame) -> DataFrame:
 
 def plan_packing(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = packing.tokenize_pieces(documents, tokenizer_path(TOKENIZER), END_ID)
-    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    packed = packing.plan_sequences(documents, tokenizer_path(TOKENIZER), END_ID)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postwright.llm import queries
-from postwright.llm.packing import Limits, assemble_sequences, dot_product_packing, pack_pieces, tokenize_pieces
+from postwright.llm.packing import (
+    Limits,
+    Segment,
+    assemble_sequences,
+    dot_product_packing,
+    pack_pieces,
+    tokenize_pieces,
+    top_up,
+)
 from postwright.llm.tokens import ID_TYPE, Encoder, tokenizer_path
 from tests.llm.corpus import ODD_ROWS, documents, numbered, odd_documents, prose, read_rows
 
@@ -84,6 +92,45 @@ def test_instruction_examples_keep_all_three_limits_and_read_back_whole(spark, i
         assert sorted(found[doc_id]) == [(at, *token) for at, token in enumerate(marked)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 8), st.integers(1, 12)), max_size=30), st.integers(1, 5))
+def test_topping_up_keeps_every_token_and_limit(examples, segments):
+    def tokens(sequences) -> list[tuple]:
+        parts = (part for sequence in sequences for part in sequence)
+        return sorted((piece, skip + at, at >= size - loss) for piece, skip, size, loss in parts for at in range(size))
+
+    alone = [[Segment(piece, 0, asked + answered, answered)] for piece, (asked, answered) in enumerate(examples)]
+    fuller = top_up(alone, Limits(20, segments, 12), 0)
+    assert tokens(fuller) == tokens(alone) and (fuller == alone or len(fuller) < len(alone))
+    for sequence in fuller:
+        _, _, lengths, losses = zip(*sequence)
+        assert min(lengths) > 0 and sum(lengths) <= 20 and len(sequence) <= segments and sum(losses) <= 12
+
+
+def test_documents_of_just_over_half_a_sequence_are_cut_to_fill_up(spark, ids_of):
+    rows = numbered(*(prose(seed, 480) for seed in range(100)))
+    rows += [rows[0], rows[0], {"doc_id": 0, "text": prose(100, 440)}, {"text": prose(101, 450)}]
+    encoded = [(row.get("doc_id"), np.array([*ids_of(row["text"]), 1], ID_TYPE)) for row in rows]
+    assert all(1024 < len(ids) < 1300 for _, ids in encoded[:100])
+
+    pieces = queries.plan_packing(documents(spark, rows)).collect()
+    lengths, by_size = sequence_lengths(pieces), {(doc_id, len(ids)): ids for doc_id, ids in encoded}
+    assert max(lengths) <= 2048 and sum(lengths) >= 0.98 * 2048 * len(lengths)
+    unplaced = Counter((doc_id, len(ids), at) for doc_id, ids in encoded for at in range(len(ids)))
+    for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
+        assert checksum == zlib.crc32(by_size[doc_id, doc_tokens][start : start + length])
+        unplaced.subtract((doc_id, doc_tokens, at) for at in range(start, start + length))
+    assert not any(unplaced.values())
+
+
+@pytest.mark.parametrize(("max_padding", "lengths"), [(None, [6] * 5), (0, [10] * 3)])
+def test_examples_are_kept_whole_on_request_and_else_cut_with_their_ids(spark, ids_of, max_padding, lengths):
+    pieces = tokenize_pieces(documents(spark, numbered(*["a b c d e"] * 5)), tokenizer_path(queries.TOKENIZER), 1)
+    packed, ids = pack_pieces(pieces, Limits(tokens=10), max_padding=max_padding).collect(), [*ids_of("a b c d e"), 1]
+    assert sequence_lengths(packed) == lengths
+    assert all(np.frombuffer(row.ids, ID_TYPE).tolist() == ids[row.start : row.start + row.length] for row in packed)
+
+
 def test_odd_rows_and_empty_tables(spark, ids_of):
     pieces = queries.plan_packing(odd_documents(spark, "length", "ids", "prompt")).collect()
     assert Counter(piece[:5] for piece in pieces) == expected_pieces(ODD_ROWS, ids_of)
