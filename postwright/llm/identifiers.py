@@ -48,6 +48,9 @@ _BY_MARK = dict(zip(_MARKS, _ALPHABETS.values())) | {_HEX_MARK: "abcdef"}
 # In a layout, these stand for a character of the value as it is and in upper case.
 _SLOT, _UPPER_SLOT = "#", "^"
 
+# Layouts for a word of any length.
+ALL_CAPITALS, FIRST_CAPITAL = _UPPER_SLOT, _UPPER_SLOT + _SLOT
+
 # A format in which this many draws in turn were taken is all but used up, and is widened.
 _DRAWS_PER_WIDTH = 16
 

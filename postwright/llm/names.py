@@ -1,25 +1,26 @@
-"""Finding the people that a text names, and giving them other names of the same gender and script."""
+"""Finding the people that a text names, and drawing other names of the same gender and script."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 from random import Random
 
 import regex
 
+from postwright.llm.identifiers import ALL_CAPITALS, FIRST_CAPITAL
+
 FEMALE, MALE, UNKNOWN = range(3)
 
 
 @dataclass(frozen=True)
 class Script:
-    """Common given names, and the makings of invented names. Pairs are female first."""
+    """Common given names, and the makings of invented names. Endings are female, male and neutral in turn."""
 
     pattern: str
     given_names: tuple[str, str]
     consonants: str
     vowels: str
-    given_endings: tuple[str, str]
-    family_endings: tuple[str, str]
+    given_endings: tuple[str, str, str]
+    family_endings: tuple[str, str, str]
 
 
 SCRIPTS = (
@@ -31,16 +32,16 @@ SCRIPTS = (
         ),
         "бвгдзклмнпрст",
         "аеиоу",
-        ("лина", "мир"),
-        ("нова", "нов"),
+        ("лина", "мир", "ня"),
+        ("нова", "нов", "ненко"),
     ),
     Script(
         r"\p{Greek}",
         ("Γεωργία Ελένη Κατερίνα Μαρία Σοφία", "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος"),
         "βγδκλμνπρστ",
         "αειο",
-        ("νία", "νός"),
-        ("πούλου", "πουλος"),
+        ("νία", "νός", "νι"),
+        ("πούλου", "πουλος", "γλου"),
     ),
     Script(
         r"\p{L}",
@@ -52,8 +53,8 @@ SCRIPTS = (
         ),
         "bdfgklmnprstv",
         "aeiou",
-        ("lina", "rick"),
-        ("son", "son"),
+        ("lina", "rick", "ley"),
+        ("son", "son", "son"),
     ),
 )
 
@@ -76,44 +77,65 @@ _CAPITALISED = regex.compile(r"\b(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?
 # Every text that names a person matches this cheap pattern.
 NAME_HINT = f"(?:{'|'.join([*_TITLE_GENDERS, *_GENDERS, 'name is'])})[. ]"
 
+_ENDINGS = tuple(ending for script in SCRIPTS for ending in (*script.given_endings, *script.family_endings))
+
+# A given name tries this many common ones before it gets an invented one, which grows as its draws are taken.
+_COMMON_DRAWS = 10
+_DRAWS_PER_SYLLABLE = 4
+
+
+@dataclass(frozen=True)
+class Name:
+    """One word of a name, in lower case. Its `shape` is 'role:gender:script', and its `layout` tells its capitals."""
+
+    start: int
+    end: int
+    value: str
+    shape: str
+    layout: str
+    kind: str = "name"
+
 
-def _roles(text: str) -> dict[str, tuple[bool, int]]:
-    """For each word of a name, in lower case: whether it is a given name, and the gender at its first mention."""
-    roles = {}
+def _shapes(text: str) -> dict[str, str]:
+    """The shape of each word of a name, in lower case. Of several mentions, the one that tells most counts."""
+    shapes = {}
     for person in _PERSON.finditer(text):
         gender = min(_TITLE_GENDERS.get(person["title"], UNKNOWN), _GENDERS.get(person["given"], UNKNOWN))
-        for given in person.captures("given"):
-            roles.setdefault(given.lower(), (True, gender))
-        roles.setdefault(person["family"].lower(), (False, gender))
-    return roles
-
-
-def _proposals(word: str, is_given: bool, gender: int, random: Random) -> Iterator[str]:
-    """Endless names for a word: common ones first, then invented ones that slowly grow longer."""
-    script = next(script for script in SCRIPTS if regex.match(script.pattern, word))
-    gender = random.choice((FEMALE, MALE)) if gender == UNKNOWN else gender
-    if is_given:
-        common = script.given_names[gender].split()
-        yield from random.sample(common, len(common))
-    ending = (script.given_endings if is_given else script.family_endings)[gender]
-    for attempt in count():
-        syllables = (random.choice(script.consonants) + random.choice(script.vowels) for _ in range(2 + attempt // 8))
-        yield ("".join(syllables) + ending).capitalize()
-
-
-def rename_people(text: str, random_for: Callable[[str], Random]) -> Iterator[tuple[int, int, str]]:
-    """(start, end, replacement) for every word of a name, also where it later stands alone or in capitals.
-
-    A person is known by a title, a common given name or the words "name is". A word gets the first of its proposals
-    that is neither in the text nor given to another word, so it has the same one in all texts unless they collide.
+        for role in ("given", "family"):
+            for word in person.captures(role):
+                script = next(number for number, script in enumerate(SCRIPTS) if regex.match(script.pattern, word))
+                ranked = role != "given", f"{role}:{gender}:{script}"
+                shapes[word.lower()] = min(ranked, shapes.get(word.lower(), ranked))
+    return {word: shape for word, (_, shape) in shapes.items()}
+
+
+def find_names(text: str) -> Iterator[Name]:
+    """Every word of a name, also where it stands alone or in capitals elsewhere in the text.
+
+    A person is known by a title, a common given name or the words "name is".
     """
-    if not (roles := _roles(text)):
-        return
-    words = list(_CAPITALISED.finditer(text))
-    taken, chosen = {word[0].lower() for word in words}, {}
-    for word, role in sorted(roles.items()):
-        chosen[word] = next(name for name in _proposals(word, *role, random_for(word)) if name.lower() not in taken)
-        taken.add(chosen[word].lower())
-    for word in words:
-        if name := chosen.get(word[0].lower()):
-            yield *word.span(), name.upper() if word[0].isupper() else name
+    if shapes := _shapes(text):
+        for word in _CAPITALISED.finditer(text):
+            if shape := shapes.get(value := word[0].lower()):
+                yield Name(*word.span(), value, shape, ALL_CAPITALS if word[0].isupper() else FIRST_CAPITAL)
+
+
+def lookalikes(text: str) -> set[str]:
+    """The capitalised words of a text that `draw_name` might come up with, in lower case."""
+    words = map(str.lower, _CAPITALISED.findall(text))
+    return {word for word in words if word.endswith(_ENDINGS) or word.capitalize() in _GENDERS}
+
+
+def draw_name(shapes: str, attempt: int, random: Random) -> str:
+    """A name in lower case for a word of these space-separated shapes. It is neutral unless they tell one gender."""
+    uses = [shape.split(":") for shape in shapes.split()]
+    as_given = [use for use in uses if use[0] == "given"]
+    genders = {int(gender) for _, gender, _ in as_given or uses} - {UNKNOWN}
+    script, gender = SCRIPTS[int(uses[0][2])], genders.pop() if len(genders) == 1 else UNKNOWN
+    if as_given and gender != UNKNOWN:
+        if attempt < _COMMON_DRAWS:
+            return random.choice(script.given_names[gender].split()).lower()
+        attempt -= _COMMON_DRAWS
+    length = 2 + attempt // _DRAWS_PER_SYLLABLE
+    syllables = (random.choice(script.consonants) + random.choice(script.vowels) for _ in range(length))
+    return "".join(syllables) + (script.given_endings if as_given else script.family_endings)[gender]

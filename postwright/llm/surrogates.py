@@ -1,14 +1,15 @@
 """Replacing personal data with keyed surrogates of the same type and format.
 
-An identifier means the same thing in every document, so its surrogate is settled over the whole corpus: each one draws
-candidates from its keyed digest until it has one that is neither a real identifier of the corpus nor another's
-surrogate. A name tells people apart only within a document, and is settled there.
+An identifier or a word of a name is the same entity in every document, so its surrogate is settled over the whole
+corpus: each one draws candidates from its keyed digest until it has one that is neither a real entity of the corpus
+nor another's surrogate.
 
 Intermediate tables hold keyed digests and formats, never the values that are being replaced.
 """
 
 import hmac
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 from random import Random
 
@@ -21,12 +22,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from postwright.llm.columns import content_address, splice, whole_text
 from postwright.llm.identifiers import IDENTIFIER_HINT, draw_value, find_identifiers, lay_out
 from postwright.llm.joins import with_listed
-from postwright.llm.names import NAME_HINT, rename_people
+from postwright.llm.names import NAME_HINT, draw_name, find_names, lookalikes
 from postwright.operators.relational import lookup, stack
 from postwright.session import scratch_table
 
 _MENTIONS = pa.schema(
-    {"address": pa.binary(), "start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "surrogate": pa.string()}
+    {"address": pa.binary(), "start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
     | {"entity": pa.binary(), "shape": pa.string(), "layout": pa.string()}
 )
 _CANDIDATES = pa.schema({"entity": pa.binary(), "attempt": pa.int32(), "value": pa.string(), "digest": pa.binary()})
@@ -39,16 +40,19 @@ def _digest(key: bytes, *parts: object) -> bytes:
 
 
 def _mentions_in(text: str, key: bytes, may_name_people: bool) -> Iterator[dict]:
-    """Identifiers with their digest and format, and names outside of them with their surrogate."""
-    covered = set()
-    for found in find_identifiers(text):
-        covered.update(range(found.start, found.end))
+    """Identifiers and the names outside of them, with their digest and format.
+
+    Words beside a name that could be mistaken for its surrogate follow with a digest alone, so that none is drawn.
+    """
+    mentions = list(find_identifiers(text))
+    if names := may_name_people and list(find_names(text)):
+        covered = {place for found in mentions for place in range(found.start, found.end)}
+        mentions += [name for name in names if covered.isdisjoint(range(name.start, name.end))]
+    for found in mentions:
         described = {"entity": _digest(key, found.kind, found.value), "shape": found.shape, "layout": found.layout}
         yield {"start": found.start, "end": found.end, "kind": found.kind, **described}
-    if may_name_people:
-        for start, end, name in rename_people(text, lambda word: Random(_digest(key, "name", word))):
-            if covered.isdisjoint(range(start, end)):
-                yield {"start": start, "end": end, "kind": "name", "surrogate": name}
+    if names:
+        yield from ({"entity": _digest(key, "name", word)} for word in lookalikes(text))
 
 
 def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -75,20 +79,22 @@ def _candidates(entities: DataFrame, attempts: range, key: bytes) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for row in (row for batch in batches for row in batch.to_pylist()):
+            draw = draw_name if row["kind"] == "name" else partial(draw_value, row["kind"])
             for attempt in attempts:
                 random = Random(_digest(key, row["entity"], attempt))
-                value = draw_value(row["kind"], row["shape"], attempt, random)
+                value = draw(row["shape"], attempt, random)
                 yield row | {"attempt": attempt, "value": value, "digest": _digest(key, row["kind"], value)}
 
     return entities.mapInArrow(lambda batches: _batches(rows(batches), _CANDIDATES), from_arrow_schema(_CANDIDATES))
 
 
 def _settle(entities: DataFrame, key: bytes) -> DataFrame:
-    """A distinct `value` for each `entity`. Of rivals for a free value, the earliest attempt wins.
+    """A distinct `value` for each `entity` that has a kind. Of rivals for a free value, the earliest attempt wins.
 
     Nearly all entities are settled in the first pass. The others draw four times as many candidates in the next.
     """
-    real, waiting, settled, attempts = entities.select(F.col("entity").alias("digest")), entities, [], range(2)
+    real, waiting = entities.select(F.col("entity").alias("digest")), entities.dropna(subset="kind")
+    settled, attempts = [], range(2)
     while True:
         taken = stack(real, *(earlier.select("digest") for earlier in settled))
         free = _candidates(waiting, attempts, key).join(taken, "digest", "left_anti")
@@ -103,9 +109,10 @@ def _settle(entities: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     """Put surrogates into the `text`, and add `replaced`: spans (start, end, kind, surrogate) of the original text.
 
-    All spellings of an identifier get one surrogate, each in its own layout, and different identifiers never share
-    one. Only if a format has no free value left does a surrogate grow longer. Names keep their gender and script. The
-    same key and corpus give the same result; whoever holds the key can test guesses, so keep it secret.
+    All spellings of an identifier or name get one surrogate, each in its own layout, and different ones never share
+    one. Only if a format has no free value left does a surrogate grow longer. Names keep their script, and their
+    gender unless the corpus uses them for both. The same key and corpus give the same result; whoever holds the key
+    can test guesses, so keep it secret.
 
     Null and empty texts, and those without personal data, stay as they are and have no spans. Repeated rows are all
     treated alike. An empty table gives an empty result.
@@ -118,11 +125,12 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("Surrogates need a secret key")
     mentions = scratch_table(_mentions(documents, key))
-    identified, named = mentions.where(F.col("entity").isNotNull()), mentions.where(F.col("entity").isNull())
-    values = _settle(scratch_table(identified.select("entity", "kind", "shape").distinct()), key)
-    spelled = lookup(identified, values, "entity").withColumn("surrogate", laid_out("value", "layout"))
-    spans = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate")))
-    listed = scratch_table(stack(spelled, named).groupBy("address").agg(spans.alias("replaced")))
+    # An identifier has one shape, and a name at most one per role and gender.
+    shapes = F.array_join(F.sort_array(F.collect_set("shape")), " ").alias("shape")
+    values = _settle(scratch_table(mentions.groupBy("entity", "kind").agg(shapes)), key)
+    spelled = lookup(mentions.dropna(subset="kind"), values, "entity").withColumn("new", laid_out("value", "layout"))
+    spans = F.sort_array(F.collect_list(F.struct("start", "end", "kind", F.col("new").alias("surrogate"))))
+    listed = scratch_table(spelled.groupBy("address").agg(spans.alias("replaced")))
     return (
         with_listed(documents, listed)
         .withColumn("replaced", F.coalesce("replaced", F.array().cast(_SPANS)))

@@ -11,7 +11,7 @@ import regex
 
 from postwright.llm import queries
 from postwright.llm.identifiers import draw_value, find_identifiers, lay_out
-from postwright.llm.names import FEMALE, MALE, SCRIPTS, rename_people
+from postwright.llm.names import FEMALE, MALE, SCRIPTS, find_names
 from postwright.llm.surrogates import replace_personal_data
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents, numbered
@@ -71,7 +71,7 @@ def test_check_digits_are_valid():
 
 def test_ordinary_numbers_and_words_are_left_alone():
     text = "On 2024-01-30 at 12:30:45, version 1.2.3.4.5 of a Public License had 1,234,567 users: 3.14159265358979."
-    assert not list(find_identifiers(text)) and not list(rename_people(text, Random))
+    assert not list(find_identifiers(text)) and not list(find_names(text))
 
 
 def test_all_spellings_of_an_identifier_share_a_surrogate_that_depends_on_the_key(spark):
@@ -100,12 +100,31 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert perova.endswith("ова")
 
 
-def test_names_stay_distinct_when_a_text_uses_all_common_ones():
+def test_names_stay_distinct_when_a_text_uses_all_common_ones(spark):
     given = SCRIPTS[-1].given_names[FEMALE].split()
-    renamed = [name for _, _, name in rename_people(", ".join(f"{name} Quill" for name in given), Random)]
+    renamed = re.findall(r"\w+", *replaced(spark, ", ".join(f"{name} Quill" for name in given)))
     assert len(set(renamed[::2]) - set(given)) == len(given) and len(set(renamed[1::2])) == 1
 
 
+def test_names_stay_distinct_and_coreferent_across_documents(spark):
+    families = ["Q" + "".join(letters) for letters in product("abcdefg", repeat=3)]
+    texts = [f"Mr. {family}" for family in families] + [f"Dr. Mary {family}" for family in families]
+    renamed = [text.split()[-1] for text in replaced(spark, *texts)]
+    assert renamed[: len(families)] == renamed[len(families) :]
+    assert len(set(renamed) - set(families)) == len(families)
+
+
+def test_no_name_becomes_a_word_that_stands_beside_it(spark):
+    others = [name for name in SCRIPTS[-1].given_names[MALE].split() if name != "John"]
+    john, _, *untouched = re.findall(r"\w+", *replaced(spark, "John Quill: " + ", ".join(others)))
+    assert untouched == others and john.endswith("rick")
+
+
+def test_a_name_that_is_used_for_both_genders_gets_a_neutral_one(spark):
+    hers, his = (text.split()[1] for text in replaced(spark, "Ms. Alex Quill", "Mr. Alex Vane"))
+    assert hers == his and hers.endswith("ley")
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = corpus.passed_through(replace_personal_data(corpus.odd_documents(spark, "replaced"), KEY))
     assert Counter(row.text for row in rows) == Counter(row.get("text") for row in corpus.ODD_ROWS)
