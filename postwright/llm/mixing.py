@@ -6,56 +6,49 @@ one after the other. That gives whole quotas per shard, and any number of leadin
 A source then hands over its quota of blocks from a seeded one onwards, going around again if it is repeated.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postwright.functions.numbers import ceil_div, total
+from postwright.llm.apportionment import capped_share, sainte_lague
 from postwright.llm.columns import count_up_to, whole_text, word_count, working_names
 from postwright.llm.offsets import with_offsets
+from postwright.operators.relational import lookup, scalar, stack
 from postwright.session import scratch_table
 
+Weights = Mapping[str | None, float] | DataFrame
+
 _LARGEST_BLOCK = 2048
 _FEWEST_BLOCKS = 1000
 
-_SOURCE, _NUMBER, _DRAW, _OFFSET, _BOUNDS = working_names("source", "number", "draw", "offset", "bounds")
-
-
-def capped_shares(budget: Fraction, weights: Sequence[float], caps: Sequence[int]) -> list[float]:
-    """Share a budget by weight. A share stops at its cap, and the excess is shared again among the others."""
-    shares, weight_left = [0.0] * len(weights), sum(map(Fraction, weights))
-    weighted = [(index, Fraction(weight)) for index, weight in enumerate(weights) if weight]
-    for index, weight in sorted(weighted, key=lambda entry: caps[entry[0]] / entry[1]):
-        share = min(budget * weight / weight_left, caps[index])
-        shares[index], budget, weight_left = float(share), budget - share, weight_left - weight
-    return shares
+_DRAW, _OFFSET, _BOUNDS = working_names("draw", "offset", "bounds")
 
 
-def sainte_lague(votes: Sequence[float], caps: Sequence[int], house: int) -> list[int]:
-    """Give `house` seats to the highest quotients, ties to the earlier party, and no party more than its cap."""
-    # All quotients above this divisor are sure to win, so only about one seat per party is left to hand out singly.
-    sure_per_vote = max(house - len(votes), 0) / (sum(votes) or 1)
-    seats = [min(math.ceil(vote * sure_per_vote - 0.5), cap) for vote, cap in zip(votes, caps)]
-    waiting = [(-vote / (2 * held + 1), party) for party, (vote, held) in enumerate(zip(votes, seats)) if vote]
-    heapq.heapify(waiting)
-    free = house - sum(seats)
-    while free and waiting:
-        _, party = heapq.heappop(waiting)
-        if seats[party] < caps[party]:
-            seats[party], free = seats[party] + 1, free - 1
-            heapq.heappush(waiting, (-votes[party] / (2 * seats[party] + 1), party))
-    return seats
+def _targets(outline: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
+    """Per weighted `source`: its `source_size`, the `most` words that it may give, and its `target`."""
+    if isinstance(weights, Mapping):
+        columns = {"source": pa.array(weights.keys(), pa.string()), "weight": pa.array(weights.values(), pa.float64())}
+        weights = outline.sparkSession.createDataFrame(pa.table(columns))
+    by_source = stack(weights.select("source", F.col("weight").cast("double")), outline).groupBy("source")
+    summed = by_source.agg(F.sum("weight").alias("weight"), total("size").alias("source_size"))
+    weight, most = F.col("weight"), max_epochs * F.col("source_size")
+    sources = scratch_table(summed.where(weight.isNotNull()))
+    words, invalid = scalar(sources, F.struct(total("source_size"), F.count_if((weight < 0) | (weight >= math.inf))))
+    if invalid:
+        raise ValueError("Weights must be finite and cannot be negative")
+    return sources.withColumns({"most": most, "target": capped_share(sources, budget * words, weight, most)})
 
 
-def _words_before_shards(targets: list[float], caps: list[int], block: int, shards: int) -> list[list[int]]:
+def _quotas(sources: DataFrame, house: int, block: int, shards: int) -> DataFrame:
     """Per source: the words it has handed over before each shard and after the last. Only a cap cuts a block short."""
-    house, most_blocks = round(sum(targets) / block), [-(-cap // block) for cap in caps]
-    held = [sainte_lague(targets, most_blocks, house * filled // shards) for filled in range(shards + 1)]
-    return [[min(blocks * block, cap) for blocks in by_shard] for by_shard, cap in zip(zip(*held), caps)]
+    parties = sources.select("source", "target", ceil_div(F.col("most"), block)).toDF("party", "votes", "cap")
+    held = sainte_lague(parties, [house * filled // shards for filled in range(shards + 1)]).toDF("source", "blocks")
+    bounds = F.transform("blocks", lambda blocks: F.least(blocks * block, "most")).alias(_BOUNDS)
+    return scratch_table(lookup(held, sources, "source").select("source", "source_size", "target", bounds))
 
 
 def _pieces(shards: int, max_epochs: int) -> Column:
@@ -77,15 +70,9 @@ def _pieces(shards: int, max_epochs: int) -> Column:
     return F.filter(F.flatten(laps), lambda piece: piece["length"] > 0)
 
 
-def _per_source(rows: DataFrame, sources: list[str | None], values: Mapping[str, pa.Array]) -> DataFrame:
-    """Add columns with one value for each source that the caller named."""
-    table = rows.sparkSession.createDataFrame(pa.table({_SOURCE: pa.array(sources, pa.string()), **values}))
-    return rows.drop(*values).join(F.broadcast(table), F.col("source").eqNullSafe(F.col(_SOURCE)), "left").drop(_SOURCE)
-
-
 def mix_sources(
     documents: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Weights,
     budget: float = 1.0,
     max_epochs: int = 2,
     shards: int = 24,
@@ -98,37 +85,33 @@ def mix_sources(
     `taken` adds up a document's pieces; per source it meets the target to within about a block. By default a block
     has 2,048 words, or fewer if the smallest target would otherwise get under a thousand blocks.
 
-    The weight of a null source is that of the key None. A source without a weight has no size, target or pieces, and
-    null or empty texts have no pieces. Repeated rows are separate documents. An empty table gives an empty result.
+    Weights are a mapping, or a table (source, weight) of any size whose repeated rows add up. Null is a source like
+    any other. A source without a weight has no size, target or pieces, and null or empty texts have no pieces.
+    Repeated rows are separate documents. An empty table gives an empty result.
     """
-    if min(budget, *weights.values(), 0) < 0 or min(max_epochs, shards, block_words or 1) < 1:
-        raise ValueError("Weights and budget cannot be negative, and epochs, shards and blocks must be positive")
-    sources = sorted(weights, key=lambda source: (source is None, source))
-    numbers = {_NUMBER: pa.array(range(len(sources)), pa.int32())}
-    sized = _per_source(documents, sources, numbers).withColumns(
+    if budget < 0 or min(max_epochs, shards, block_words or 1) < 1:
+        raise ValueError("The budget cannot be negative, and epochs, shards and blocks must be positive")
+    sized = documents.drop("source_size", "target").withColumns(
         {"size": word_count(whole_text()), _DRAW: F.xxhash64(F.lit(seed), "doc_id", "text")}
     )
-    outline = scratch_table(sized.select(_NUMBER, _DRAW, "size"))
-    found = dict(outline.groupBy(_NUMBER).sum("size").collect())
-    sizes = [found.get(number, 0) for number in range(len(sources))]
-
-    caps = [max_epochs * size for size in sizes]
-    targets = capped_shares(Fraction(budget) * sum(sizes), [weights[source] for source in sources], caps)
-    block = block_words or max(1, min(_LARGEST_BLOCK, int(min(filter(None, targets), default=0) / _FEWEST_BLOCKS)))
-    quotas = {
-        "source_size": pa.array(sizes, pa.int64()),
-        "target": pa.array(targets, pa.float64()),
-        _BOUNDS: pa.array(_words_before_shards(targets, caps, block, shards), pa.list_(pa.int64())),
-    }
-
-    on_ring = with_offsets(sized, outline, F.coalesce(_NUMBER, F.lit(-1)), F.col(_DRAW), F.col("size"), _OFFSET)
+    outline = scratch_table(sized.select("source", _DRAW, "size"))
+    sources = _targets(outline, weights, budget, max_epochs)
+    giving = F.col("target") > 0
+    totals = total("source_size"), total(F.when(giving, F.col("most"))), F.min(F.when(giving, F.col("target")))
+    words, most, smallest = scalar(sources, F.struct(*totals))
+    block = block_words or max(1, min(_LARGEST_BLOCK, int((smallest or 0) / _FEWEST_BLOCKS)))
+    quotas = _quotas(sources, round(min(budget * words, most) / block), block, shards)
+
+    # Unlike the source, the name of its ring is never null.
+    ring = F.concat_ws(" ", F.lit("ring"), "source")
+    on_ring = with_offsets(sized, outline, ring, F.col(_DRAW), F.col("size"), _OFFSET)
     first_block = F.pmod(F.xxhash64(F.lit(seed), "source"), F.greatest(F.expr(f"source_size div {block}"), F.lit(1)))
     return (
-        _per_source(on_ring, sources, quotas)
+        lookup(on_ring, quotas, "source")
         .withColumn(_OFFSET, F.col(_OFFSET) - first_block * block)
         .withColumn("pieces", _pieces(shards, max_epochs))
         .withColumn("taken", F.aggregate("pieces", F.lit(0).cast("bigint"), lambda words, piece: words + piece.length))
-        .drop(_NUMBER, _DRAW, _OFFSET, _BOUNDS)
+        .drop(_DRAW, _OFFSET, _BOUNDS)
     )
 
 

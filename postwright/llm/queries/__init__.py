@@ -4,8 +4,6 @@ The folder holds `documents.parquet`, `labels.parquet` and `embeddings.parquet`.
 a DuckDB file of the same name lies beside it, and the tests hold the query to it.
 """
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from postwright.llm.sharding import assign_shards
 from postwright.llm.surrogates import replace_personal_data
 from postwright.llm.text_metrics import with_text_metrics
 from postwright.llm.tokens import tokenizer_path
+from postwright.operators.ordering import number_rows
 from postwright.session import scratch_folder
 
 SHARDS = 24
@@ -24,9 +23,6 @@ QUALITY_PASS_MARK = 0.3
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
-# Weights and quotas are held in memory for every source, so a corpus with more sources is refused.
-MAX_SOURCES = 100_000
-
 # Spark hides the values of settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.postwright.surrogateSecret"
 _TRIAL_KEY = "for trials only"
@@ -46,10 +42,8 @@ def rate_quality(documents: DataFrame, folder: str) -> DataFrame:
 
 def mix_by_turns(documents: DataFrame) -> DataFrame:
     """Mix documents whose sources, in order with null last, take the weights in turn."""
-    sources = documents.select("source").distinct().orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"Cannot weigh more than {MAX_SOURCES} sources; group them first")
-    weights = {row.source: weight for row, weight in zip(sources, cycle(SOURCE_WEIGHTS))}
+    sources = number_rows(documents.select("source").distinct(), [F.asc_nulls_last("source")], "turn", start=0)
+    weights = sources.withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[F.col("turn") % len(SOURCE_WEIGHTS)])
     return mixing.mix_sources(documents, weights, MIX_BUDGET, MAX_EPOCHS, SHARDS)
 
 
