@@ -1,6 +1,7 @@
 """Arrow helpers for the operators that read texts in Python."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +9,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow's allocator and the C library keep of freed memory."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Release a task's memory when it ends. Spark keeps Python workers alive, also through stages without them."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def slices(texts: pa.Array, megabytes: int = 4) -> Iterator[slice]:
     """Runs of whole texts of about that size each, which bounds what a task holds of their words."""
     sizes = pc.binary_length(texts).to_numpy()
@@ -22,9 +40,10 @@ def bounds_of(lengths: Sequence[int]) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts in one array, and the bounds of each text in it."""
-    trimmed = pc.ascii_trim_whitespace(texts)
-    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    return words.flatten().dictionary_encode(), bounds_of(words.value_lengths().fill_null(0).to_numpy())
+    trimmed = (pc.ascii_trim_whitespace(texts[part]) for part in slices(texts, 1))
+    words = pa.chunked_array(pc.ascii_split_whitespace(pc.if_else(pc.equal(some, ""), None, some)) for some in trimmed)
+    bounds = bounds_of(pc.list_value_length(words).fill_null(0).to_numpy())
+    return pc.list_flatten(words).dictionary_encode().combine_chunks(), bounds
 
 
 def list_array(parts: Sequence[np.ndarray]) -> pa.ListArray:

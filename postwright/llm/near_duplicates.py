@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwright.functions.numbers import ceil_div, quotient
-from postwright.llm.batches import list_array
+from postwright.llm.batches import list_array, releasing
 from postwright.llm.columns import content_address, whole_text, working_names
 from postwright.llm.count_tree import is_similar, similar_sets
 from postwright.llm.joins import with_listed, with_texts
@@ -59,6 +59,7 @@ def _signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
         length, spare = _head(len(shingles), percent)
         return xxhash.xxh3_128_digest(shingles), len(shingles), spare, shingles[:length].copy()
 
+    @releasing
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, sizes, spares, heads = zip(*map(signature, shingle_sets(batch["text"], width)))
@@ -94,8 +95,9 @@ def _nodes(documents: DataFrame, candidates: DataFrame, width: int) -> DataFrame
     """The candidates with their `shingles` and a `node` number. They are stored, which makes the numbers stable."""
 
     @F.arrow_udf("array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return list_array(list(shingle_sets(texts, width)))
+    @releasing
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (list_array(list(shingle_sets(texts, width))) for texts in batches)
 
     shingled = with_texts(candidates, documents).select("digest", "size", "copies", shingles("text").alias("shingles"))
     return scratch_table(shingled.withColumn("node", F.monotonically_increasing_id()))

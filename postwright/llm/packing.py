@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from postwright.llm.batches import slices
+from postwright.llm.batches import releasing, slices
 from postwright.llm.columns import whole_text, working_names
 from postwright.llm.tokens import ID_TYPE, Encoder
 from postwright.operators.relational import lookup, spread
@@ -91,6 +91,7 @@ def tokenize_pieces(
             for start, length, loss_tokens in _cuts(len(ids), len(asked) // ID_TYPE.itemsize, limits):
                 yield doc_id, start, length, loss_tokens, len(ids), ids[start : start + length].tobytes()
 
+    @releasing
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:

@@ -8,6 +8,7 @@ Merits have no natural zero, so the threshold is a quantile of the merits of the
 import math
 import operator
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwright.llm.batches import list_array
+from postwright.llm.batches import list_array, releasing
 from postwright.llm.columns import whole_text
 
 # Kinds of characters whose share of a text is a feature.
@@ -78,8 +79,10 @@ class Ranker:
         weights = self.weights
 
         @F.arrow_udf("double")
-        def merits(texts: pa.Array) -> pa.Array:
-            return pa.array([text_features(text.as_py()) @ weights for text in texts], pa.float64())
+        @releasing
+        def merits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield pa.array([text_features(text.as_py()) @ weights for text in texts], pa.float64())
 
         return merits(text)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from postwright.llm.batches import slices, split_words
+from postwright.llm.batches import release_memory, slices, split_words
 
 ID_TYPE = np.dtype("<u4")
 
@@ -35,13 +35,15 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.encode = self._encode_whole
+        self._by_word = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             vocabulary = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-            if next(self._encode_by_word(pa.array([_PROBE]))) == self._ids(_PROBE).tobytes():
-                self.encode = self._encode_by_word
+            self._by_word = next(self._encode_by_word(pa.array([_PROBE]))) == self._ids(_PROBE).tobytes()
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -51,8 +53,10 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[bytes]:
         words, bounds = split_words(texts)
+        release_memory()
         ids = self._encode_spellings(words.dictionary)
-        for part in slices(texts):
+        release_memory()
+        for part in slices(texts, 1):
             edges = bounds[part.start : part.stop + 1]
             by_text = pa.ListArray.from_arrays(edges - edges[0], ids.take(words.indices[edges[0] : edges[-1]]))
             yield from pc.binary_join(by_text, b"").to_pylist()
