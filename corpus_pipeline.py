@@ -3,11 +3,14 @@
 Each stage takes `(spark, docs, sf_dir)`, where the folder holds the original documents and their labels. All but the
 last return the columns that they were given. A stage's result is written to the shared folder and read again, so no
 later stage ever computes it a second time.
+
+The first stage switches the session to small batches, as the same executors have to hold the leftovers of all five.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postwright.llm.batches import keep_batches_small
 from postwright.llm.columns import working_names
 from postwright.llm.mixing import whole_documents
 from postwright.llm.near_duplicates import drop_near_duplicates
@@ -30,6 +33,7 @@ def _columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality ranker accepts. Null texts are judged as empty, and without labels all stay."""
+    keep_batches_small(spark)
     return _columns_of(docs, rate_quality(_set_aside(docs), sf_dir).where("accepted"))
 
 

@@ -1,12 +1,58 @@
 """Arrow helpers for the operators that read texts in Python."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import wraps
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from postwright.session import preferring
+
+# Spark's default batches suit short rows. A batch of texts is held several times over, by the JVM outside its heap
+# and by Python, and their allocators keep much of that memory afterwards. No result depends on these settings.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1000000",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Move texts in small batches for a block, unless the session has made its own choice."""
+    with ExitStack() as settings:
+        for setting, value in SMALL_BATCHES.items():
+            settings.enter_context(preferring(spark, setting, value))
+        yield
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Like `small_batches`, but for the rest of the session, so that it reaches results that are computed later."""
+    for setting, value in SMALL_BATCHES.items():
+        spark.conf.set(setting, spark.conf.get(setting, None) or value)
+
+
+def gathered(batches: Iterator[pa.RecordBatch], megabytes: int, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """The same rows, with neighbouring batches joined as long as they stay within both limits."""
+    waiting = []
+
+    def fit(*parts: pa.RecordBatch) -> bool:
+        return sum(map(len, parts)) <= rows and sum(part.nbytes for part in parts) <= megabytes << 20
+
+    def joined() -> pa.RecordBatch:
+        whole = pa.concat_batches(waiting) if len(waiting) > 1 else waiting[0]
+        waiting.clear()
+        return whole
+
+    for batch in batches:
+        if waiting and not fit(*waiting, batch):
+            yield joined()
+        waiting.append(batch)
+    if waiting:
+        yield joined()
 
 
 def release_memory() -> None:

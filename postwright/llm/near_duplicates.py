@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwright.functions.numbers import ceil_div, quotient
-from postwright.llm.batches import list_array, releasing
+from postwright.llm.batches import list_array, releasing, small_batches
 from postwright.llm.columns import content_address, whole_text, working_names
 from postwright.llm.count_tree import is_similar, similar_sets
 from postwright.llm.joins import with_listed, with_texts
@@ -28,7 +28,7 @@ from postwright.llm.shingles import shingle_sets
 from postwright.operators.components import connected_components
 from postwright.operators.ordering import running_totals
 from postwright.operators.relational import lookup, spread
-from postwright.session import materialize, preferring, scratch_table
+from postwright.session import materialize, scratch_table
 
 # A tile holds this many shingles, plus at most one set. Each set counts for some more, which bounds the pairs.
 _TILE_SHINGLES = 1 << 18
@@ -174,8 +174,7 @@ def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: doc_id, address, size, `n_links`, and the `first` (doc_id, address) of its class, if linked."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs at least one word, and the similarity must be from 1 to 100 percent")
-    # A batch of texts is held several times over, by the JVM, by Python and as shingles.
-    with preferring(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"):
+    with small_batches(documents.sparkSession):
         signatures = scratch_table(_signatures(documents, width, percent))
         nodes = _nodes(documents, scratch_table(_possible_partners(signatures, percent)), width)
     forest = materialize(_search_trees(nodes, percent))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from postwright.llm.batches import releasing, slices
+from postwright.llm.batches import gathered, releasing, slices, small_batches
 from postwright.llm.columns import whole_text, working_names
 from postwright.llm.tokens import ID_TYPE, Encoder
 from postwright.operators.relational import lookup, spread
@@ -32,6 +32,7 @@ _PIECES = pa.schema([*((name, pa.int64()) for name in _PIECE_COUNTS), ("ids", pa
 # The more text is encoded at once, the more of its words repeat.
 _MEGABYTES_AT_ONCE = 40
 _PIECES_AT_ONCE = 1000
+_POOL_MEGABYTES = 64
 
 _POOL, _SKIPPED, _LENGTH, _LOSS_TOKENS = working_names("pool", "skipped", "length", "loss_tokens")
 
@@ -94,7 +95,7 @@ def tokenize_pieces(
     @releasing
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in gathered(batches, _MEGABYTES_AT_ONCE):
             encoder = encoder or Encoder(zlib.decompress(definition).decode())
             for part in slices(batch["text"], _MEGABYTES_AT_ONCE):
                 for pieces in batched(pieces_of(batch[part], encoder), _PIECES_AT_ONCE):
@@ -189,9 +190,9 @@ def pack_pieces(
         return whole if max_padding is None else top_up(whole, limits, max_padding)
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A pool that many equal rows have swollen arrives in several batches, which are packed one by one."""
+        """A pool that many equal rows have swollen is packed in several parts, one by one."""
         sequence_id = key[0].as_py()
-        for unordered in batches:
+        for unordered in gathered(batches, _POOL_MEGABYTES):
             batch, places = unordered.drop_columns(_POOL).sort_by([(name, "ascending") for name in order]), []
             for sequence in sequences_of(batch):
                 offsets = accumulate((segment.length for segment in sequence), initial=0)
@@ -220,7 +221,8 @@ def plan_sequences(
         pieces = tokenize_pieces(rows, tokenizer_file, end_id, limits, prompt).withColumn("ids_crc32", F.crc32("ids"))
         return pieces.withColumn("origin", F.struct("doc_id", "start", "length", "ids_crc32"))
 
-    plan = scratch_table(pack_pieces(pieces_of(examples).drop("ids"), limits))
+    with small_batches(examples.sparkSession):
+        plan = scratch_table(pack_pieces(pieces_of(examples).drop("ids"), limits))
     is_whole = F.col("length") == F.col("origin.length")
     whole, parts = plan.where(is_whole).drop("origin"), plan.where(~is_whole)
     if parts.isEmpty():
