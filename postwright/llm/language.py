@@ -100,10 +100,12 @@ def _normal_equations(sample: DataFrame, landmark_bits: np.ndarray, languages: l
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _as_columns(landmark_bits)
+        sums = np.zeros((len(landmark_bits), len(landmark_bits) + len(languages)))
         for batch in batches:
             kernels = _products(batch["text"], columns)
             marks = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
-            yield pa.record_batch({"sums": [(kernels.T @ np.hstack([kernels, marks])).tobytes()]})
+            sums += kernels.T @ np.hstack([kernels, marks])
+        yield pa.record_batch({"sums": [sums.tobytes()]})
 
     parts = sample.repartition(_FITTING_TASKS).mapInArrow(summed, "sums binary").collect()
     sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(landmark_bits), -1)
