@@ -1,6 +1,9 @@
 import pyarrow as pa
 
-from postwright.llm.batches import gathered
+from postwright.llm.batches import SMALL_BATCHES, gathered, keep_batches_small, small_batches
+from postwright.llm.packing import pack_pieces
+
+ARROW_BYTES, READER_ROWS = SMALL_BATCHES
 
 
 def test_batches_are_joined_in_order_up_to_the_size_and_a_larger_one_stays_alone():
@@ -9,5 +12,31 @@ def test_batches_are_joined_in_order_up_to_the_size_and_a_larger_one_stays_alone
     assert [batch["text"].to_pylist() for batch in batches] == [texts[:2], texts[2:3], texts[3:4], texts[4:]]
 
 
+def test_batches_are_joined_up_to_the_number_of_rows():
+    batches = (pa.record_batch({"number": [1, 2]}) for _ in range(5))
+    assert list(map(len, gathered(batches, 1, rows=4))) == [4, 4, 2]
+
+
 def test_no_batches_give_none():
     assert not list(gathered(iter([]), 1))
+
+
+def test_a_sessions_own_choice_stands_and_a_block_leaves_nothing_behind(spark, configure):
+    def settings() -> list:
+        return [spark.conf.get(setting, None) for setting in SMALL_BATCHES]
+
+    configure(dict.fromkeys(SMALL_BATCHES, "123"))
+    spark.conf.unset(READER_ROWS)
+    with small_batches(spark):
+        assert settings() == ["123", SMALL_BATCHES[READER_ROWS]]
+    assert settings() == ["123", None]
+    keep_batches_small(spark)
+    assert settings() == ["123", SMALL_BATCHES[READER_ROWS]]
+
+
+def test_packing_does_not_depend_on_the_size_of_batches(spark, configure):
+    lengths = "1 + id * 37 % 900"
+    pieces = spark.range(300).selectExpr("id doc_id", "0L start", f"{lengths} length", f"{lengths} loss_tokens")
+    usual = sorted(pack_pieces(pieces).collect())
+    configure({ARROW_BYTES: "200"})
+    assert sorted(pack_pieces(pieces).collect()) == usual
