@@ -165,7 +165,8 @@ def _search_trees(nodes: DataFrame, percent: int) -> DataFrame:
             roots[np.isin(roots, roots[partners], kind="table")] = roots[own]
         return pa.table({"node": numbers, "root": numbers[roots], "links": links}).filter(links > 0)
 
-    visits = materialize(_visits(materialize(_prefixes(nodes, percent))))
+    # Ranking the shingles takes the largest shuffles, whose files only a written table sets free.
+    visits = materialize(_visits(scratch_table(_prefixes(nodes, percent))))
     meetings = spread(nodes.drop("digest").join(_meetings(visits), "node"), "tile", "shift")
     return meetings.groupBy("tile", "shift").applyInArrow(search, "node bigint, root bigint, links bigint")
 
