@@ -9,6 +9,9 @@ from postwright.session import scratch_table
 
 _PAGE, _REMOVED, _SHARE = working_names("page", "removed", "share")
 
+# On a small host even one document is a large share, and two that share lines are often versions of one text.
+_FEWEST_FOR_SHARE = 3
+
 
 def _hashed_lines(text: Column, host: Column) -> Column:
     """(number, hash, length) of each line that has a letter or digit, judged by these alone with all digits equal."""
@@ -21,11 +24,13 @@ def _hashed_lines(text: Column, host: Column) -> Column:
 
 
 def _frequent_lines(pages: DataFrame, max_documents: int, max_share: float) -> DataFrame:
-    """The hashes of the lines that exceed both limits on their host."""
+    """The hashes of the lines that exceed either limit on their host."""
+    over_count, is_shared = F.col("count") > max_documents, F.col("count") >= _FEWEST_FOR_SHARE
+    over_share = is_shared & (F.col("count") > max_share * F.col("pages"))
     on_pages = pages.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    common = on_pages.groupBy("host", "hash").count().where(F.col("count") > max_documents)
+    common = on_pages.groupBy("host", "hash").count().where(over_count | is_shared)
     hosts = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    return lookup(common, hosts, "host", "inner").where(F.col("count") > max_share * F.col("pages")).select("hash")
+    return lookup(common, hosts, "host", "inner").where(over_count | over_share).select("hash")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -45,8 +50,9 @@ def remove_frequent_lines(
 ) -> DataFrame:
     """Add `clean_text`, `n_removed_lines`, and `depleted` for texts that lose over `max_loss` of letters and digits.
 
-    A line goes if it is in more than `max_documents` distinct documents of the host and in more than `max_share` of
-    them. Lines are compared by 64-bit hash, without regard to case, spacing, punctuation and the value of digits.
+    A line goes if it is in more than `max_documents` distinct documents of the host, however large the host is.
+    On a small host it also goes if it is in more than `max_share` of them, and in at least three.
+    Lines are compared by 64-bit hash, without regard to case, spacing, punctuation and the value of digits.
     For web pages, pass the host as `try_parse_url(url, 'HOST')`.
 
     Copies of a text, repeated rows among them, count as one document, and so does a line repeated in a text. Null is

@@ -54,12 +54,26 @@ def test_lines_go_only_above_the_limit_of_their_own_host(spark):
     ]
 
 
-def test_copies_and_repeats_count_once_and_a_large_host_needs_more(spark):
+def test_copies_and_repeats_count_once_and_either_limit_is_enough(spark):
     copies = documents(spark, numbered(*["footer\nfooter\nfooter"] * 9))
     assert not any(by_id(remove_frequent_lines(copies, max_documents=1), "n_removed_lines"))
     ten = documents(spark, numbered(*(prose(n, 5) + "\nfooter" * (n < 3) for n in range(10))))
-    removed = [sum(by_id(remove_frequent_lines(ten, "source", 1, share), "n_removed_lines")) for share in (0.3, 0.29)]
-    assert removed == [0, 3]
+    expected = {(1, 0.3): 3, (1, 0.29): 3, (3, 0.3): 0, (3, 0.29): 3}
+    for limits, removed in expected.items():
+        assert sum(by_id(remove_frequent_lines(ten, "source", *limits), "n_removed_lines")) == removed
+
+
+def test_a_large_host_does_not_raise_the_limit(spark):
+    in_six, in_five = prose(1001, 30), prose(1002, 30)
+    texts = [prose(n, 5) + f"\n{in_six}" * (n < 6) + f"\n{in_five}" * (6 <= n < 11) for n in range(1000)]
+    cleaned = sorted(remove_frequent_lines(documents(spark, numbered(*texts))).collect())
+    assert [row[-3:] for row in cleaned[:6]] == [(prose(n, 5), 1, True) for n in range(6)]
+    assert [row[-3:] for row in cleaned[6:]] == [(text, 0, False) for text in texts[6:]]
+
+
+def test_a_small_host_loses_its_footer_but_not_the_lines_of_one_or_two_documents(spark):
+    texts = [prose(n, 5) + ("\nfooter" if n < 3 else "\na passage of two") for n in range(5)]
+    assert by_id(remove_frequent_lines(documents(spark, numbered(*texts))), "n_removed_lines") == [1, 1, 1, 0, 0]
 
 
 def test_odd_rows_and_empty_tables(spark):
