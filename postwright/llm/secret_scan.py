@@ -42,9 +42,12 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]{32,}"),
 )
 
+_KEY_BEGIN, _KEY_END = (f"-----{word} [A-Z ]*PRIVATE KEY-----" for word in ("BEGIN", "END"))
+
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\s\S]{0,16384}?-----END [A-Z ]*PRIVATE KEY-----"),
+    # If no END follows, the rest of the text is one match without a secret, so no later BEGIN searches it again.
+    Rule("private_key", rf"(?s)({_KEY_BEGIN}.*?{_KEY_END})|{_KEY_BEGIN}.*+", 1),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),

@@ -73,6 +73,19 @@ def test_known_formats_and_overlapping_spans_are_redacted_once(spark, tmp_path):
     assert by_id(redacted, "text") == list(secrets.values())
 
 
+def test_a_private_key_is_redacted_whatever_its_length_and_body(spark, tmp_path):
+    # Made-up blocks: the body only spells "made up".
+    begin, end, body = "-----BEGIN PRIVATE KEY-----\n", "-----END PRIVATE KEY-----", "bWFkZSB1cA==\n"
+    secrets = {
+        f"a {begin}{body * 100_000}{end} b {begin}{body}{end} c": "a [SECRET] b [SECRET] c",
+        f"{begin}DEK-Info: AES-128-CBC\n{'x-' * 100_000}\n-----\n{body}-{end}": "[SECRET]",
+        f"{begin}{body * 2000}{begin}{body}{end}": "[SECRET]",
+        f"{begin}{body}{end}{begin * 50_000}": f"[SECRET]{begin * 50_000}",
+    }
+    redacted = redact_secrets(scan_secrets(documents(spark, numbered(*secrets)), str(tmp_path)))
+    assert [text == wanted for text, wanted in zip(by_id(redacted, "text"), secrets.values())] == [True] * 4
+
+
 def test_broken_bytes_before_a_secret_do_not_shift_its_redaction(spark, tmp_path):
     broken = spark.createDataFrame([(b"\xf0 key " + HEX.encode(),)], "text binary").selectExpr("string(text) AS text")
     assert redact_secrets(scan_secrets(broken, str(tmp_path))).first().text == "\ufffd key [SECRET]"
