@@ -57,8 +57,17 @@ def first_per_contact(cleaned: DataFrame, cells: Sequence[str]) -> DataFrame:
 
     This is an aggregate and not a window, so a much-repeated contact shrinks before the shuffle.
     """
+    return _first_rows(cleaned, cells, F.count("*"))
+
+
+def first_of_firsts(firsts: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Merge results of `first_per_contact` into the one that all their rows together would give."""
+    return _first_rows(firsts, cells, F.sum("times_seen"))
+
+
+def _first_rows(rows: DataFrame, cells: Sequence[str], times_seen: Column) -> DataFrame:
     first = F.min_by(F.struct(*SHEET_ORDER, *cells), F.struct(*SHEET_ORDER)).alias("first")
-    contacts = cleaned.groupBy(*CONTACT_KEY).agg(first, F.count("*").alias("times_seen"))
+    contacts = rows.groupBy(*CONTACT_KEY).agg(first, times_seen.alias("times_seen"))
     return contacts.select(*CONTACT_KEY, "first.*", "times_seen")
 
 

@@ -1,5 +1,7 @@
 """Contact sheets in Parquet, CSV or xlsx, read as raw contact rows that know their file and place."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -8,7 +10,7 @@ from postwright.operators.relational import lookup
 from postwright.session import materialize, scratch_table
 from postwright.sources.folders import Folder
 from postwright.sources.layouts import ABSENT, required, schema_with_defaults
-from postwright.sources.text_files import ANY_RECORD, ends_in_quotes, field_value, raw_fields, read_records, without_cr
+from postwright.sources.text_files import ends_in_quotes, field_value, raw_fields, read_records
 from postwright.sources.workbooks import decode_workbooks, rejected_workbooks, workbook_contacts
 from postwright.tables import CONTACT_KEY, RAW_CONTACTS, SHEET_COLUMNS, LayoutError
 
@@ -20,24 +22,15 @@ def read_sheets(spark: SparkSession, folder: Folder, file_format: str = "parquet
     A sheet without the name or the address column is an error. A Parquet or CSV file that consolidates several
     sheets may carry src_file and src_row itself.
     """
-    readers = {"parquet": _parquet_sheets, "csv": _csv_sheets, "xlsx": _workbook_sheets}
+    readers = {"parquet": _parquet_sheets, "csv": csv_sheets, "xlsx": _workbook_sheets}
     if file_format not in readers:
         raise ValueError(f"Contact sheets are read from {' or '.join(readers)}, not from {file_format}")
     return readers[file_format](spark, folder).select(*RAW_CONTACTS.columns, "absent_columns")
 
 
-def stream_sheets(spark: SparkSession, reader: DataStreamReader, path: str, file_format: str) -> DataFrame:
-    """As `read_sheets`, for Parquet or CSV sheets that arrive in a folder. Here a task holds a CSV sheet whole."""
-    file = Folder(path).name_of(spark)
-    if file_format == "parquet":
-        return _parquet_rows(reader, path, file)
-    text = F.ltrim(F.col("value"), F.lit("\ufeff"))
-    found = F.regexp_extract_all(text, F.lit(f"({ANY_RECORD})\n?"), 1)
-    records = F.array_remove(F.transform(found, without_cr), "")
-    files = reader.text(path, wholetext=True).select(file.alias("path"), F.explode(F.array(records)).alias("records"))
-    headed = files.withColumn("places", _places(F.get("records", 0)))
-    rows = headed.select("path", "places", F.posexplode("records").alias("place", "record")).where(F.col("place") > 0)
-    return _cells_by_header(rows.withColumn("line_no", F.col("place") + 1))
+def stream_parquet_sheets(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
+    """As `read_sheets`, for Parquet sheets that arrive in a folder."""
+    return _parquet_rows(reader, path, Folder(path).name_of(spark))
 
 
 def _workbook_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -96,8 +89,9 @@ def _cells_by_header(records: DataFrame) -> DataFrame:
     )
 
 
-def _csv_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
-    records = read_records(spark, folder)
+def csv_sheets(spark: SparkSession, folder: Folder, files: Sequence[str] | None = None) -> DataFrame:
+    """As `read_sheets`, for all CSV sheets of a folder or for the `files` with these full paths."""
+    records = read_records(spark, folder, files=files)
     firsts = records.groupBy("path").agg(F.min(F.struct("line_no", "record")).alias("first"))
     headers = firsts.select("path", F.col("first.line_no").alias("top"), _places(F.col("first.record")).alias("places"))
     return _cells_by_header(lookup(records, scratch_table(headers), "path").where(F.col("line_no") > F.col("top")))

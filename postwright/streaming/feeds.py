@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from postwright.sources.csv_files import csv_reader, with_times
 from postwright.sources.filesystem import Location
-from postwright.sources.sheets import stream_sheets
+from postwright.sources.sheets import stream_parquet_sheets
 from postwright.sources.store import Store
 from postwright.tables import Table
 
@@ -33,8 +33,13 @@ class Feed:
             return with_times(csv_reader(self._reader(spark), table).csv(self.path, enforceSchema=False), table)
         return self._reader(spark).schema(table.ddl).format(self.file_format).load(self.path)
 
-    def read_sheets(self, spark: SparkSession) -> DataFrame:
-        return stream_sheets(spark, self._reader(spark), self.path, self.file_format)
+    def read_parquet_sheets(self, spark: SparkSession) -> DataFrame:
+        return stream_parquet_sheets(spark, self._reader(spark), self.path)
+
+    def read_paths(self, spark: SparkSession) -> DataFrame:
+        """The full `path` of each arriving file. No file is opened."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return self._reader(spark).schema(schema).format("binaryFile").load(self.path).select("path")
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)

@@ -14,7 +14,9 @@ from postwright.operators.accounts import DEFAULT_SETTINGS, sender_states
 from postwright.operators.relational import in_range_of, lookup, stack
 from postwright.operators.sending import sender_daily_counts
 from postwright.plans.ledger import record_results
-from postwright.session import materialize
+from postwright.session import materialize, scratch_table
+from postwright.sources.folders import Folder
+from postwright.sources.sheets import csv_sheets
 from postwright.sources.store import Store
 from postwright.streaming.feeds import Feed, follow
 from postwright.streaming.tables import (
@@ -61,9 +63,24 @@ def stream_sender_states(store: Store, feed: Feed) -> StreamingQuery:
 
 
 def stream_contacts(store: Store, feed: Feed) -> StreamingQuery:
-    """Keep each contact's first row in sheet order, whenever that row arrives. Sheets are read by their headers."""
+    """Keep each contact's first row in sheet order, whenever that row arrives. Sheets are read by their headers.
+
+    Of CSV sheets only the paths are streamed. Each batch reads its sheets in blocks and merges them with the table.
+    """
     cells = [name for name in SHEET_COLUMNS if name not in CONTACT_KEY]
-    cleaned = contacts.clean_contacts(feed.read_sheets(store.spark))
+
+    def enter(arrived: DataFrame) -> None:
+        if files := [row.path for row in arrived.collect()]:
+            rows = contacts.clean_contacts(csv_sheets(store.spark, Folder(feed.path), files))
+            new = scratch_table(contacts.first_per_contact(rows, cells))
+            known = lookup(store.read_or_empty(CURRENT_CONTACTS), new.select(*CONTACT_KEY), CONTACT_KEY, "left_semi")
+            store.upsert(CURRENT_CONTACTS, contacts.first_of_firsts(stack(new, known), cells))
+        elif not store.has(CURRENT_CONTACTS):
+            store.clear(CURRENT_CONTACTS)
+
+    if feed.file_format != "parquet":
+        return follow(feed.read_paths(store.spark), feed, store, CURRENT_CONTACTS.name, enter)
+    cleaned = contacts.clean_contacts(feed.read_parquet_sheets(store.spark))
     return _mirror(contacts.first_per_contact(cleaned, cells), feed, store, CURRENT_CONTACTS)
 
 
