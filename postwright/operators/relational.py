@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: st
     plain join, rules that out. A null-safe join has a partitioning of its own and so can always be split. Spark
     still broadcasts `per_key` where it measures it to be small.
     """
-    theirs = {key: f"_their_{key}" for key in ([on] if isinstance(on, str) else on)}
+    theirs = {key: f"_{key}_{uuid4().hex[:8]}" for key in ([on] if isinstance(on, str) else on)}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(per_key.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
