@@ -1,16 +1,19 @@
 """The corpus operators with their production settings, as functions of `(spark, folder)`.
 
-The folder holds `documents.parquet`, `labels.parquet` and `embeddings.parquet`. Where SQL can state a query's result,
-a DuckDB file of the same name lies beside it, and the tests hold the query to it.
+The folder holds the tables `documents`, `labels`, `embeddings` and `pages`, each as `NAME.parquet`. Where SQL can state
+a query's result, a DuckDB file of the same name lies beside it, and the tests hold the query to it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.llm import language, mixing, packing, quality, secret_scan, top_k
+from postwright.llm import language, mixing, packing, quality, secret_scan, top_k, url_filter
 from postwright.llm.columns import in_fold
+from postwright.llm.digests import EMPTY_SHA256, digests_of_ids
 from postwright.llm.line_frequency import remove_frequent_lines
 from postwright.llm.near_duplicates import jaccard_join
+from postwright.llm.periodic_runs import find_periodic_runs
+from postwright.llm.prefix_trie import build_prefix_trie
 from postwright.llm.sharding import assign_shards
 from postwright.llm.surrogates import replace_personal_data
 from postwright.llm.text_metrics import with_text_metrics
@@ -22,6 +25,7 @@ SHARDS = 24
 QUALITY_PASS_MARK = 0.3
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
+URL_RULES = ("allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/")
 
 # Spark hides the values of settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.postwright.surrogateSecret"
@@ -125,3 +129,38 @@ def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None)
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of at most 2,048 tokens."""
     return plan_packing(_read(spark, folder))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The host and path of each page's URL, the longest rule that fits it, and whether the page is allowed."""
+    judged = url_filter.judge_urls(_read(spark, folder, "pages"), url_filter.rules_from(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def report_shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The figures of each node of the conversations' trie, with a checksum of the conv_ids that end there."""
+    trie = build_prefix_trie(turns, conversations)
+    nodes = trie.nodes.join(digests_of_ids(trie.ends, "node", "conv_id", "ends_sha256"), "node", "left")
+    figures = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    return nodes.select(*figures, "ends_sha256").fillna(EMPTY_SHA256, ["ends_sha256"])
+
+
+def report_periodic_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs and its longest, with checksums of all runs and of the words that are kept."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+
+    def longest_first(run: Column) -> Column:
+        return F.struct(-run.length, *(run[name].cast("bigint").alias(name) for name in ("start", "period", "length")))
+
+    kept_words = F.trim(F.regexp_replace(F.coalesce("collapsed_text", F.lit("")), r"[\t-\r]\s*+| \s++", " "))
+    found = find_periodic_runs(documents).withColumn("longest", F.array_min(F.transform("runs", longest_first)))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *(f"longest.{name}" for name in ("start", "length", "period")),
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
