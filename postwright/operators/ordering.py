@@ -25,6 +25,8 @@ PARTIAL_TOP_LIMIT = 1000
 # A search for a cutoff cuts what is left of the ids into about 2 ** _RANGE_BITS ranges at a time.
 _RANGE_BITS = 12
 
+_ONE_SLICE_ROWS = 100_000
+
 _SLICE, _ROW = "_slice", "_row"
 
 
@@ -43,8 +45,13 @@ def _over_earlier_slices(aggregate: Column) -> Column:
     return aggregate.over(Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1))
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Add column `name`, which counts from `start` without gaps in the given order."""
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1, at_most: int | None = None) -> DataFrame:
+    """Add column `name`, which counts from `start` without gaps in the given order.
+
+    Rows that the caller has measured to be `at_most` one slice are spared the sampling and the checkpoint.
+    """
+    if at_most is not None and at_most <= _ONE_SLICE_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint") + (start - 1))
     sliced = _slices(rows, order)
     sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(_ROW).alias("first"))
     rows_before = or_default(_over_earlier_slices(F.sum("size")), 0)

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -67,8 +69,29 @@ def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
         spark.conf.unset(setting)
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Write `rows` as Parquet into the shared folder and read them back.
+class Figures:
+    """Named aggregates that are taken from rows while they are written, so that none is read back to be counted.
+
+    Hand them to one write, and look them up by name after it.
+    """
+
+    def __init__(self, **aggregates: Column):
+        self.aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self.observation = Observation()
+
+    def __getitem__(self, name: str):
+        return self.observation.get[name]
+
+
+def watched(rows: DataFrame, *figures: Figures) -> DataFrame:
+    """Rows that yield the figures. No shuffle may follow: only a job's last stage counts a repeated task once."""
+    for some in figures:
+        rows = rows.observe(some.observation, *some.aggregates)
+    return rows
+
+
+def scratch_table(rows: DataFrame, *figures: Figures) -> DataFrame:
+    """Write `rows` as Parquet into the shared folder, taking any `figures` on the way, and read them back.
 
     This costs more than `materialize`, but Spark then knows their real size. If they turn out to be few, it
     broadcasts them, and the large table that they are joined to is never shuffled.
@@ -76,7 +99,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
     # By default, the shuffle files of a finished query stay on disk until some garbage collection.
     with preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(folder)
+        watched(rows, *figures).write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -87,3 +110,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that small ones share the cluster. All end before this returns or raises."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
