@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postwright.operators.content import Tailoring
-from postwright.plans import campaigns, contacts, daily_run, exports, imports, ledger, models, run_state, setup
+from postwright.plans import (
+    campaigns,
+    contacts,
+    daily_run,
+    exports,
+    imports,
+    ledger,
+    models,
+    recovery,
+    run_state,
+    setup,
+)
 from postwright.queries import all_queries
 from postwright.session import build_session
 from postwright.sources.filesystem import Location
@@ -21,6 +32,8 @@ from postwright.sources.store import StaleStoreError, Store
 from postwright.sources.templates import UnknownTemplateError
 from postwright.streaming import jobs as live
 from postwright.streaming.feeds import Feed
+from postwright.streaming.rollover import roll_over
+from postwright.streaming.send_logs import follow_send_logs
 
 JOBS = (
     setup.init_store,
@@ -47,9 +60,11 @@ JOBS = (
     daily_run.record_attempts,
     daily_run.record_outcomes,
     daily_run.plan_calendar,
+    run_state.adopt_run,
     run_state.abandon_run,
     run_state.update_exhausted,
     run_state.account_status,
+    ledger.check_companies,
     ledger.apply_outcomes,
     ledger.upsert_ledger,
     ledger.append_send_log,
@@ -58,6 +73,7 @@ JOBS = (
     ledger.mark_sent_by_name,
     ledger.sync_companies,
     ledger.repair_store,
+    recovery.rebuild_from_send_log,
     campaigns.register_campaigns,
     campaigns.schedule_campaigns,
     campaigns.run_campaign,
@@ -80,6 +96,8 @@ JOBS = (
     live.stream_outcomes,
     live.stream_attempts,
     live.stream_run_status,
+    follow_send_logs,
+    roll_over,
 )
 
 # The library never reads the clock. On the command line, these parameters stand for now unless they are given.

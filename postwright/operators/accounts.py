@@ -69,10 +69,13 @@ def quota_hits(exhausted: DataFrame, outcomes: DataFrame) -> DataFrame:
     return stack(exhausted.select("sender_email", "exhausted_at"), fresh)
 
 
+def latest_hits(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("sender_email").agg(F.max("exhausted_at").alias("exhausted_at"))
+
+
 def resting_senders(hits: DataFrame, as_of: datetime) -> DataFrame:
     """The senders whose rest is not over, each with its latest quota error."""
-    recent = hits.where(F.col("exhausted_at") > instant(as_utc(as_of) - timedelta(hours=REST_HOURS)))
-    return recent.groupBy("sender_email").agg(F.max("exhausted_at").alias("exhausted_at"))
+    return latest_hits(hits.where(F.col("exhausted_at") > instant(as_utc(as_of) - timedelta(hours=REST_HOURS))))
 
 
 def available_senders(accounts: DataFrame, exhausted: DataFrame, as_of: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from postwright.functions.times import DailySlot, as_utc, nth_workday, on_day, s
 from postwright.operators.accounts import sends_today, usable_senders
 from postwright.operators.content import wanted_position
 from postwright.operators.ordering import first_rows, lowest_ids, number_rows, running_totals
-from postwright.operators.relational import expand, in_scope, overall, scalar, stack, totals_of
+from postwright.operators.relational import expand, highest, in_scope, overall, scalar, stack, totals_of
 from postwright.session import materialize
 
 DEFAULT_DAILY_LIMIT = 500
@@ -60,15 +60,11 @@ def daily_batch(companies: DataFrame, run_at: datetime, daily_limit: int, cursor
     return batch.withColumn("queue_no", F.col("queue_no") - 1)
 
 
-def cursor_after(outcomes: DataFrame, companies: DataFrame, finished: bool) -> int | None:
-    """Where a run with these outcomes leaves the cursor; None if it recorded nothing.
-
-    A finished run has passed its whole batch. A stopped one has come as far as its last recorded company.
-    """
-    reached = outcomes.select(F.col("company_id").alias("id"), "exhausted").distinct().join(companies, "id")
-    recorded = F.when(~F.col("exhausted"), F.col("id"))
-    last_recorded, last_reached = scalar(reached, F.struct(F.max(recorded), F.max("id")))
-    return last_reached if finished and last_recorded is not None else last_recorded
+def last_reached(outcomes: DataFrame, companies: DataFrame, last_recorded: int) -> int:
+    """The highest company that a run has passed: the last recorded one, or a later one that met a quota error."""
+    beyond = outcomes.where(F.col("company_id") > last_recorded).select(F.col("company_id").alias("id"))
+    reached = highest(beyond.join(companies, "id"), "id")
+    return last_recorded if reached is None else reached
 
 
 def _in_rotation(rows: DataFrame, turn: Column, senders: DataFrame, how: str) -> DataFrame:

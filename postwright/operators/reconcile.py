@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwright.functions.numbers import count_status
@@ -10,6 +10,7 @@ from postwright.functions.text import fold, or_default
 from postwright.functions.times import on_day, utc_day
 from postwright.operators.history import first_mails
 from postwright.operators.recording import latest_ledger_rows
+from postwright.operators.reduction import Batch
 from postwright.operators.relational import stack, totals_of
 
 
@@ -34,37 +35,62 @@ def consistency_check(companies: DataFrame, ledger: DataFrame, today: date) -> D
     )
 
 
-def reconcile_rows(companies: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For each company id that either table knows as mailed, whether they agree on status and time."""
-    stored = companies.select(
+def _company_side(companies: DataFrame) -> DataFrame:
+    return companies.select(
         F.col("id").alias("company_id"),
         F.col("status").alias("company_status"),
         F.col("sent_timestamp").alias("company_time"),
         F.lit(True).alias("known"),
     )
-    company_time, in_ledger = F.col("company_time"), F.col("latest").isNotNull()
-    ledger_status, ledger_time = F.col("latest.status"), F.col("latest.sent_date")
-    verdict = (
+
+
+def _side_by_side() -> list[Column | str]:
+    latest = (F.col("latest.status").alias("ledger_status"), F.col("latest.sent_date").alias("ledger_time"))
+    return ["company_id", "company_status", "company_time", *latest, or_default("ledger_rows", 0).alias("ledger_rows")]
+
+
+def _disagreement() -> Column:
+    """How a company and its `latest` ledger row differ; null if they do not."""
+    is_queued, is_unrecorded = F.col("company_time").isNull(), F.col("latest").isNull()
+    return (
         F.when(F.col("known").isNull(), "unknown_company")
-        .when(~in_ledger, "missing_in_ledger")
-        .when(company_time.isNull(), "still_queued")
-        .when(~F.col("company_status").eqNullSafe(ledger_status), "status_differs")
-        .when(~company_time.eqNullSafe(ledger_time), "time_differs")
-        .otherwise("match")
+        .when(is_unrecorded, F.when(~is_queued, "missing_in_ledger"))
+        .when(is_queued, "still_queued")
+        .when(~F.col("company_status").eqNullSafe(F.col("latest.status")), "status_differs")
+        .when(~F.col("company_time").eqNullSafe(F.col("latest.sent_date")), "time_differs")
     )
+
+
+def reconcile_rows(companies: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each company id that either table knows as mailed, whether they agree on status and time."""
     return (
-        stored.join(latest_ledger_rows(ledger, "status"), "company_id", "full")
-        .where(company_time.isNotNull() | in_ledger)
-        .select(
-            "company_id",
-            "company_status",
-            "company_time",
-            ledger_status.alias("ledger_status"),
-            ledger_time.alias("ledger_time"),
-            or_default("ledger_rows", 0).alias("ledger_rows"),
-            verdict.alias("verdict"),
-        )
+        _company_side(companies)
+        .join(latest_ledger_rows(ledger, "status"), "company_id", "full")
+        .where(F.col("company_time").isNotNull() | F.col("latest").isNotNull())
+        .select(*_side_by_side(), or_default(_disagreement(), "match").alias("verdict"))
+    )
+
+
+def reconcile_batch(companies: DataFrame, ledger: DataFrame, batch: Batch) -> DataFrame:
+    """As `reconcile_rows`, for each `company_id` of a batch that has it once. Only those rows of the tables are read.
+
+    Recording makes all of a company's ledger rows alike, so all are compared: `ledger_mismatches` counts those that
+    differ from it in time or status, and if only earlier ones do, the verdict is 'history_differs'. A company that is
+    queued and has no ledger row is a match.
+    """
+    of_batch = batch.rows.select("company_id").dropna()
+    stored = of_batch.join(_company_side(batch.narrow(companies, "id")), "company_id", "left")
+    # Each company gets a row of its own beside those that it shares with the ledger, which is then never shuffled.
+    rows = stack(batch.narrow(ledger, "company_id").join(stored, "company_id"), stored)
+    is_recorded = F.col("id").isNotNull()
+    agrees = F.col("status").eqNullSafe(F.col("company_status")) & F.col("sent_date").eqNullSafe(F.col("company_time"))
+    compared = rows.groupBy(F.struct(*stored.columns).alias("company")).agg(
+        F.max(F.when(is_recorded, F.struct("sent_date", "id", "status"))).alias("latest"),
+        F.count_if(is_recorded).alias("ledger_rows"),
+        F.count_if(is_recorded & ~agrees).alias("ledger_mismatches"),
     )
+    verdict = F.coalesce(_disagreement(), F.when(F.col("ledger_mismatches") > 0, "history_differs").otherwise("match"))
+    return compared.select("company.*", "*").select(*_side_by_side(), "ledger_mismatches", verdict.alias("verdict"))
 
 
 def reconcile_send_log(send_log: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -123,10 +149,10 @@ def campaign_totals_drift(campaigns: DataFrame, ledger: DataFrame) -> DataFrame:
     return counted.withColumn("agrees", or_default(agrees, False))
 
 
-def states_with_ledger_counts(companies: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each company's time, status and error beside the number of its ledger rows and of its failed ones."""
+def states_with_ledger_counts(companies: DataFrame, ledger: DataFrame, *more: Column) -> DataFrame:
+    """Each company's time, status and error beside the number of its ledger rows, of its failed ones, and `more`."""
     counts = ledger.groupBy(F.col("company_id").alias("id")).agg(
-        F.count("*").alias("ledger_rows"), count_status("failed").alias("ledger_failed")
+        F.count("*").alias("ledger_rows"), count_status("failed").alias("ledger_failed"), *more
     )
     states = companies.select("id", "sent_timestamp", "status", "error_message")
     return states.join(counts, "id", "left").fillna(0, ["ledger_rows", "ledger_failed"])

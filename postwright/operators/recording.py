@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from postwright.functions.text import fold, or_default
 from postwright.functions.times import as_utc, instant, on_day
 from postwright.operators.ordering import Order, number_rows, running_totals
+from postwright.operators.reduction import Batch, bloom_filtered
 from postwright.operators.relational import expand, lookup
-from postwright.tables import COMPANIES, CONTACT_KEY, LEDGER
+from postwright.tables import COMPANIES, COMPANY_DEFAULTS, CONTACT_KEY, LEDGER
 
 OUTCOME_ORDER = ("ts", "message_id")
 
@@ -80,9 +81,9 @@ def _with_ledger_columns(sends: DataFrame) -> DataFrame:
     return sends.withColumns({name: value for name, value in defaults.items() if name not in sends.columns})
 
 
-def new_ledger_rows(sends: DataFrame, order: Order, first_id: int) -> DataFrame:
+def new_ledger_rows(sends: DataFrame, order: Order, first_id: int, at_most: int | None = None) -> DataFrame:
     """Sends as ledger rows to append, with consecutive ids in the given order."""
-    return _with_ledger_columns(number_rows(sends, order, "id", first_id))
+    return _with_ledger_columns(number_rows(sends, order, "id", first_id, at_most))
 
 
 def updated_ledger_rows(ledger: DataFrame, sends: DataFrame) -> DataFrame:
@@ -91,11 +92,11 @@ def updated_ledger_rows(ledger: DataFrame, sends: DataFrame) -> DataFrame:
     return LEDGER.project(kept.join(sends, "company_id"))
 
 
-def first_ledger_rows(sends: DataFrame, updated_rows: DataFrame, results: DataFrame, first_id: int) -> DataFrame:
-    """A ledger row for each of the `sends` that found none to update, in the order of their first outcomes."""
-    newcomers = sends.join(updated_rows.select("company_id").distinct(), "company_id", "left_anti")
-    in_order = newcomers.join(results.select("company_id", "first_outcome"), "company_id")
-    return new_ledger_rows(in_order, ["first_outcome"], first_id)
+def first_ledger_rows(sends: DataFrame, ledger: DataFrame, results: Batch, first_id: int) -> DataFrame:
+    """A ledger row for each of the `sends` whose company has none, in the order of their first outcomes."""
+    newcomers = sends.join(ledger.select("company_id").distinct(), "company_id", "left_anti")
+    in_order = newcomers.join(results.rows.select("company_id", "first_outcome"), "company_id")
+    return new_ledger_rows(in_order, ["first_outcome"], first_id, results.size)
 
 
 def messages_as_sends(outcomes: DataFrame, companies: DataFrame) -> DataFrame:
@@ -157,11 +158,16 @@ def loose_contact() -> Column:
     return F.struct(*(fold(name).alias(name) for name in CONTACT_KEY)).alias("contact")
 
 
-def backfill_rows(companies: DataFrame, ledger: DataFrame, first_id: int) -> DataFrame:
-    """New ledger rows for the attempted companies whose name and address the ledger does not have."""
+def recorded_contacts(ledger: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Each `contact` of the ledger that one of the `count` candidates may have. The others never reach the shuffle."""
+    return bloom_filtered(ledger.select(loose_contact()), candidates, "contact", count).distinct()
+
+
+def backfill_rows(companies: DataFrame, ledger: DataFrame, first_id: int, attempted: int) -> DataFrame:
+    """New ledger rows for those of the `attempted` companies whose name and address the ledger does not have."""
     candidates = attempts_as_sends(companies).select("*", loose_contact())
-    lacking = lookup(candidates, ledger.select(loose_contact()).distinct(), "contact", "left_anti")
-    return new_ledger_rows(lacking.drop("contact"), ["company_id"], first_id)
+    lacking = lookup(candidates, recorded_contacts(ledger, candidates, attempted), "contact", "left_anti")
+    return new_ledger_rows(lacking.drop("contact"), ["company_id"], first_id, attempted)
 
 
 def latest_ledger_rows(ledger: DataFrame, *columns: str) -> DataFrame:
@@ -180,3 +186,41 @@ def synced_companies(companies: DataFrame, ledger: DataFrame) -> DataFrame:
     sources = dict(sent_timestamp="sent_date", status="status", error_message="error_message", source_ledger_id="id")
     synced = behind.withColumns({name: F.col("latest")[source] for name, source in sources.items()})
     return synced.select(*COMPANIES.columns, "source_ledger_id")
+
+
+def logged_sends(send_log: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each distinct send log record with its company's id and stored address, or the `reason` why it gives no row.
+
+    A record belongs to the first company with exactly its name and, but for case and outer white space, its address.
+    """
+    contact = ["company_name", "address"]
+    addressed = _contact_details(companies).dropna().withColumn("address", fold("hr_email"))
+    owners = addressed.groupBy(contact).agg(F.min(F.struct("company_id", "hr_email")).alias("owner"))
+    reason = (
+        F.when(F.col("date_sent").isNull(), "no time")
+        .when(~or_default(F.col("status").isin("success", "failed"), False), "unknown status")
+        .when(F.col("owner").isNull(), "no such company")
+    )
+    records = send_log.distinct().withColumn("address", fold("recipient_email"))
+    return lookup(records, owners, contact).select(*send_log.columns, "owner.*", reason.alias("reason"))
+
+
+def recovered_ledger_rows(sends: DataFrame, count: int) -> DataFrame:
+    """The whole ledger for `count` usable `logged_sends`. Ids go by time and company, with failures first on ties."""
+    status = F.when(F.col("status") == "success", "sent").otherwise("failed")
+    in_ledger_terms = sends.withColumnRenamed("date_sent", "sent_date").withColumn("status", status)
+    order = ["sent_date", "company_id", "status", "sender_email", "recipient_email"]
+    return new_ledger_rows(in_ledger_terms, order, 1, count)
+
+
+def recovered_companies(companies: DataFrame, ledger: DataFrame) -> DataFrame:
+    """All companies with the time and status of their latest ledger row, or else queued, whatever they held before."""
+    latest = latest_ledger_rows(ledger, "status").withColumnRenamed("company_id", "id")
+    return companies.join(latest, "id", "left").withColumns(
+        {
+            "sent_timestamp": F.col("latest.sent_date"),
+            "status": or_default("latest.status", COMPANY_DEFAULTS["status"]),
+            "email_sent": F.lit(COMPANY_DEFAULTS["email_sent"]),
+            "error_message": F.lit(None),
+        }
+    )

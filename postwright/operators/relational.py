@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwright.functions.numbers import total
-from postwright.functions.text import or_default
 
 _EXPANSION_CHUNK = 10_000
 
@@ -36,14 +35,15 @@ def scalar(rows: DataFrame, aggregate: Column):
     return rows.agg(aggregate).collect()[0][0]
 
 
-def next_id(rows: DataFrame) -> int:
-    """The id after the highest one in use, counting an empty table's as 0."""
-    return scalar(rows, or_default(F.max("id"), 0)) + 1
+def highest(rows: DataFrame, column: str):
+    """A column's highest value, or None. Unlike an aggregate, the top row is found without a shuffle."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top and top[0]
 
 
-def in_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows between a batch's lowest and highest key. If keys grow over time, the scan skips old files."""
-    return stored.where(F.col(key).between(*scalar(batch, F.struct(F.min(key), F.max(key)))))
+def next_id(rows: DataFrame) -> int:
+    """The id after the highest one in use, counting an empty table's as 0."""
+    return (highest(rows, "id") or 0) + 1
 
 
 def flag_ids(rows: DataFrame, listed: DataFrame, name: str) -> DataFrame:

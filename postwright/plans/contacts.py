@@ -4,16 +4,17 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postwright.operators.contacts import companies_from_sheets, conform_companies, new_companies
 from postwright.operators.quality import profile_contacts, profile_warnings
 from postwright.plans.run_state import CURSOR, abandon_run, require_recorded
-from postwright.session import materialize
+from postwright.session import Figures, materialize
 from postwright.sources.folders import Folder
 from postwright.sources.layouts import read_company_files
 from postwright.sources.sheets import read_sheets
 from postwright.sources.store import Store
-from postwright.sources.workbooks import decode_workbooks, rejected_workbooks, workbook_contacts, workbook_verdicts
+from postwright.sources.workbooks import decode_folder, read_workbooks, workbook_verdicts
 from postwright.tables import COMPANIES, LEDGER, REJECTED_WORKBOOKS
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ class MergeReport:
 
 def check_workbooks(spark: SparkSession, folder: Folder) -> DataFrame:
     """Tell which workbooks of a delivery could be loaded, and how complete their rows are."""
-    return workbook_verdicts(decode_workbooks(folder.files(spark)))
+    return workbook_verdicts(decode_folder(spark, folder))
 
 
 def check_sheets(spark: SparkSession, folder: Folder, file_format: str = "parquet") -> SheetReport:
@@ -57,9 +58,10 @@ def check_sheets(spark: SparkSession, folder: Folder, file_format: str = "parque
 def _reload(store: Store, raw: DataFrame, allow_empty: bool) -> int:
     """Ids start again from 1, so all that refers to the old ids must be recorded first or go at the same moment."""
     require_recorded(store)
+    written = Figures(rows=F.count("*"))
     with store.transaction():
-        loaded = store.replace(COMPANIES, companies_from_sheets(raw)).count()
-        if not loaded and not allow_empty:
+        store.replace(COMPANIES, companies_from_sheets(raw), written)
+        if not (loaded := written["rows"]) and not allow_empty:
             raise ValueError("The delivery holds no contacts, so the stored tables were kept")
         store.clear(LEDGER)
         store.save_state(CURSOR, 0)
@@ -74,10 +76,10 @@ def load_workbooks(store: Store, folder: Folder, allow_empty: bool = False) -> W
     A file that is unreadable or lacks a required column is left out and listed in the table rejected_workbooks.
     A delivery without any contact is most likely a mistake, and is refused unless `allow_empty` is set.
     """
-    decoded = materialize(decode_workbooks(folder.files(store.spark)))
+    workbooks = read_workbooks(store.spark, folder)
     with store.transaction():
-        rejected = store.replace(REJECTED_WORKBOOKS, rejected_workbooks(decoded))
-        return WorkbookReport(_reload(store, workbook_contacts(decoded), allow_empty), rejected)
+        rejected = store.replace(REJECTED_WORKBOOKS, workbooks.rejected)
+        return WorkbookReport(_reload(store, workbooks.contacts, allow_empty), rejected)
 
 
 def refresh_companies(store: Store, folder: Folder, file_format: str = "parquet", allow_empty: bool = False) -> int:
@@ -92,14 +94,14 @@ def refresh_companies(store: Store, folder: Folder, file_format: str = "parquet"
 def merge_contacts(store: Store, folder: Folder, file_format: str = "parquet") -> MergeReport:
     """Add the new contacts of Parquet, CSV or xlsx sheets, and keep the mailing history that a reload wipes."""
     raw, first_id = read_sheets(store.spark, folder, file_format), store.next_id(COMPANIES)
-    added = store.append(COMPANIES, new_companies(store.read_or_empty(COMPANIES), raw, first_id)).count()
-    log.info("Added %d companies", added)
-    return MergeReport(added, first_id)
+    written = Figures(rows=F.count("*"))
+    store.append(COMPANIES, new_companies(store.read_or_empty(COMPANIES), raw, first_id), written)
+    log.info("Added %d companies", written["rows"])
+    return MergeReport(written["rows"], first_id)
 
 
 def migrate_companies(store: Store) -> DataFrame:
     """Rewrite a companies table whose files have older layouts in the current schema, and return it."""
     if not store.paths(COMPANIES):
         return store.read(COMPANIES)
-    stored = store.with_delta(COMPANIES, read_company_files(store.spark, *store.paths(COMPANIES)))
-    return store.replace(COMPANIES, conform_companies(stored))
+    return store.replace(COMPANIES, conform_companies(read_company_files(store.spark, *store.paths(COMPANIES))))

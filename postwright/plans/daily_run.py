@@ -1,7 +1,9 @@
 """The daily run, as two jobs around the mail workers: one writes their outbox, one records their tries."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +15,16 @@ from postwright.operators.content import Tailoring, render_messages, tailor_mess
 from postwright.operators.delivery import resolve_attempts
 from postwright.operators.quality import MAX_ATTACHMENT_BYTES, audit_attachments
 from postwright.operators.reconcile import consistency_check
+from postwright.operators.reduction import Batch, staged
 from postwright.plans import run_state
-from postwright.plans.ledger import record_results, unseen_outcomes
+from postwright.plans.ledger import check_batch, record_results, unseen_outcomes
 from postwright.plans.run_state import CURSOR, saved_cursor, saved_exhausted, update_exhausted
+from postwright.session import Figures, side_by_side
 from postwright.sources.filesystem import Location
 from postwright.sources.folders import Folder
 from postwright.sources.store import Store
-from postwright.sources.templates import find_template
-from postwright.tables import (
-    COMPANIES,
-    LEDGER,
-    MAIL_TEMPLATES,
-    OUTBOX,
-    RECORDED_OUTCOMES,
-    SEND_LOG,
-    SENDER_ACCOUNTS,
-)
+from postwright.sources.templates import Template, find_template
+from postwright.tables import COMPANIES, LEDGER, MAIL_TEMPLATES, OUTBOX, RECORDED_OUTCOMES, SENDER_ACCOUNTS
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +32,15 @@ log = logging.getLogger(__name__)
 SCHEDULED_DAILY_LIMIT = 850
 
 
+@dataclass(frozen=True)
+class _Entry:
+    """The `results` that were entered, the companies that they `updated`, and the highest id among those."""
+
+    results: Batch
+    updated: DataFrame
+    last_id: int | None
+
+
 def check_attachments(store: Store, folder: Folder, max_bytes: int = MAX_ATTACHMENT_BYTES) -> DataFrame:
     """Check the files of a folder, and the paths in it that the stored templates attach, for size and type."""
     sizes = folder.files(store.spark).fillna(0, ["size_bytes"])
@@ -52,7 +57,7 @@ def write_outbox(
     run_at: datetime,
     daily_limit: int = planning.DEFAULT_DAILY_LIMIT,
     attachment: str | None = None,
-    template: str = "job_inquiry",
+    template: str | Template = "job_inquiry",
     tailoring: Tailoring | None = None,
     whole_queue: bool = False,
 ) -> DataFrame:
@@ -64,7 +69,7 @@ def write_outbox(
     in the outbox already is not planned again, and a new one is refused until the last is recorded, so nobody is
     queued twice. Returns the run's messages.
     """
-    chosen = find_template(store.read(MAIL_TEMPLATES), template)
+    chosen = template if isinstance(template, Template) else find_template(store.read(MAIL_TEMPLATES), template)
     if attachment is not None and not Location(store.spark, attachment).is_file():
         raise FileNotFoundError(f"The attachment {attachment} does not exist")
     planned = run_state.run_messages(store, run_at)
@@ -78,28 +83,71 @@ def write_outbox(
     messages = tailor_messages(dealt, companies, chosen, tailoring) if tailoring else render_messages(dealt, chosen)
     addressed = messages.withColumnsRenamed({"id": "company_id", "hr_email": "recipient_email"})
     with store.transaction():
-        store.save_state(run_state.OPEN_RUN, as_utc(run_at).isoformat())
-        store.save_state(run_state.RUN_STOPPED, False)
+        run_state.open_run(store, run_at)
         return store.append(OUTBOX, addressed.withColumns({"run_at": instant(run_at), "attachment": F.lit(attachment)}))
 
 
+def _enter(store: Store, fresh: DataFrame, deciding: DataFrame) -> _Entry:
+    """Give each company the last of its `deciding` outcomes, in both tables, and log the `fresh` messages."""
+    results, written = staged(recording.last_results(deciding), "company_id"), Figures(last_id=F.max("id"))
+    updated = record_results(store, results, fresh, written)
+    return _Entry(results, updated, written["last_id"])
+
+
+def _record(store: Store, outcomes: DataFrame, as_of: datetime, finished: bool) -> _Entry:
+    """A finished run has passed its whole batch. A stopped one has come as far as its last recorded company."""
+    arrived = Figures(last_id=F.max("company_id"))
+    fresh = store.append(RECORDED_OUTCOMES, unseen_outcomes(store, RECORDED_OUTCOMES, outcomes), arrived)
+    steps = partial(_enter, store, fresh, fresh), partial(update_exhausted, store, fresh, as_of)
+    entry, _ = side_by_side(store.spark, *steps)
+    if (cursor := entry.last_id) is not None:
+        if finished and arrived["last_id"] > cursor:
+            passed = store.read(COMPANIES).where(F.col("id") <= arrived["last_id"])
+            cursor = planning.last_reached(fresh, passed, cursor)
+        store.save_state(CURSOR, cursor)
+    return entry
+
+
 def record_outcomes(store: Store, outcomes: DataFrame, as_of: datetime, finished: bool = True) -> DataFrame:
     """Enter a run's outcomes in companies, ledger, send log, exhausted senders and cursor, all or nothing.
 
     Messages that were recorded before are passed over. Set `finished` to false for a run that was stopped midway,
     so that the next one resumes right after its last recorded company. Returns the updated companies.
     """
-    companies = store.read(COMPANIES)
     with store.transaction():
-        fresh = store.append(RECORDED_OUTCOMES, unseen_outcomes(store, RECORDED_OUTCOMES, outcomes))
-        updated = record_results(store, recording.last_results(fresh))
-        store.append(SEND_LOG, recording.send_log_records(recording.messages_as_sends(fresh, updated)))
-        update_exhausted(store, fresh, as_of)
-        cursor = planning.cursor_after(fresh, companies, finished)
-        if cursor is not None:
-            store.save_state(CURSOR, cursor)
         run_state.note_results(store, outcomes, finished)
-    return updated
+        return _record(store, outcomes, as_of, finished).updated
+
+
+def record_arrivals(store: Store, outcomes: DataFrame) -> None:
+    """Enter some of the outcomes of a run that is under way, and close the run if they were its last.
+
+    They may come in any order and more than once. Each is weighed against the recorded outcomes of its company, which
+    are looked up by key, so an older one that arrives late loses.
+    """
+    arrived = Figures(quota_errors=F.count_if("exhausted"))
+    with store.transaction():
+        fresh = store.append(RECORDED_OUTCOMES, unseen_outcomes(store, RECORDED_OUTCOMES, outcomes), arrived)
+        companies = staged(recording.recordable(fresh).select("company_id").distinct(), "company_id")
+        known = companies.narrow(store.read(RECORDED_OUTCOMES), "company_id")
+        entry = _enter(store, fresh, known.join(companies.rows, "company_id", "left_semi"))
+        if arrived["quota_errors"]:
+            run_state.note_quota_hits(store, fresh)
+        if entry.last_id is not None:
+            run_state.advance_cursor(store, entry.last_id)
+        close_answered_run(store)
+
+
+def close_answered_run(store: Store) -> bool:
+    """Close the open run if each of its messages has an outcome, quota errors included, and check its companies.
+
+    Returns whether the store is now without an open run. The findings are in the table run_check.
+    """
+    if store.state.get(run_state.OPEN_RUN) and run_state.awaited_messages(store).isEmpty():
+        with store.transaction():
+            check_batch(store, staged(run_state.open_messages(store).select("company_id").distinct(), "company_id"))
+            store.save_state(run_state.OPEN_RUN, None)
+    return not store.state.get(run_state.OPEN_RUN)
 
 
 def check_counts(store: Store, as_of: datetime) -> dict:
@@ -118,16 +166,20 @@ def record_attempts(
     account_limits: bool = False,
     finished: bool = True,
 ) -> dict:
-    """Resolve a run's delivery tries to one outcome per message, record those, and check the tables' counts.
+    """Resolve a run's delivery tries to one outcome per message, record those, and read them back.
 
     A message gets `max_tries` tries, or with `account_limits` as many as its sending account allows. If the run
     is not `finished`, a message that has failed so far but has tries left is held back until a later recording.
+
+    Returns the counts of both tables, and under `mismatches` the recorded companies on which they disagree.
     """
     accounts = store.read(SENDER_ACCOUNTS) if account_limits else None
     with store.transaction():
         run_state.note_results(store, attempts, finished)
-        record_outcomes(store, resolve_attempts(attempts, accounts, max_tries, finished=finished), as_of, finished)
-    return check_counts(store, as_of)
+        entry = _record(store, resolve_attempts(attempts, accounts, max_tries, finished=finished), as_of, finished)
+        checks = partial(check_counts, store, as_of), partial(check_batch, store, entry.results)
+        counts, mismatches = side_by_side(store.spark, *checks)
+    return counts | {"mismatches": mismatches}
 
 
 def plan_calendar(

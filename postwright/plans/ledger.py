@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 
 from postwright.functions.times import instant
 from postwright.operators import recording
-from postwright.operators.relational import in_range_of, scalar
+from postwright.operators.reconcile import reconcile_batch
+from postwright.operators.reduction import Batch, staged
+from postwright.operators.relational import scalar, stack
 from postwright.operators.repair import repair
-from postwright.session import materialize, scratch_table
+from postwright.session import Figures, scratch_table, side_by_side
 from postwright.sources.store import Store
 from postwright.tables import (
     CAMPAIGNS,
     COMPANIES,
+    CONTACT_KEY,
     LEDGER,
     QUARANTINED_LEDGER,
     REPAIR_LOG,
+    RUN_CHECK,
     SEND_LOG,
     SEND_OUTCOMES,
     Table,
@@ -71,47 +75,81 @@ def unseen_outcomes(store: Store, seen: Table, outcomes: DataFrame) -> DataFrame
     once = SEND_OUTCOMES.project(outcomes).distinct()
     if not store.has(seen):
         return once
-    once = materialize(once)
-    return once.join(in_range_of(store.read(seen), once, "message_id"), "message_id", "left_anti")
+    batch = staged(once, "message_id")
+    return batch.rows.join(batch.narrow(store.read(seen), "message_id"), "message_id", "left_anti")
 
 
-def _merge_into_ledger(store: Store, updated_companies: DataFrame, results: DataFrame, first_id: int) -> DataFrame:
-    """`updated_companies` come from files, whose size lets Spark broadcast a small batch to a huge ledger."""
-    sends = recording.attempts_as_sends(updated_companies)
-    nearby = in_range_of(store.read_or_empty(LEDGER), sends, "company_id")
-    with store.transaction():
-        updated_rows = store.upsert(LEDGER, recording.updated_ledger_rows(nearby, sends))
-        store.append(LEDGER, recording.first_ledger_rows(sends, updated_rows, results, first_id))
+def _companies_after(store: Store, results: Batch) -> DataFrame:
+    return recording.updated_companies(results.narrow(store.read(COMPANIES), "id"), results.rows)
+
+
+def _merge_into_ledger(store: Store, updated_companies: DataFrame, results: Batch, first_id: int) -> DataFrame:
+    """Rewrite the days on which the companies have rows, which are found by key. First mails only add a folder.
+
+    `updated_companies` come from files, whose size lets Spark broadcast a small batch to a huge ledger.
+    """
+    sends, found = recording.attempts_as_sends(updated_companies), Figures(days=F.collect_set(LEDGER.partition()))
+    nearby = results.narrow(store.read_or_empty(LEDGER), "company_id").drop(*CONTACT_KEY, "status", "error_message")
+    outdated = scratch_table(nearby.join(sends, "company_id", "left_semi"), found)
+    updated_rows = recording.updated_ledger_rows(outdated, sends)
+    new_rows = stack(updated_rows, recording.first_ledger_rows(sends, outdated, results, first_id))
+    store.rewrite(LEDGER, found["days"], lambda stored: stack(stored.join(sends, "company_id", "left_anti"), new_rows))
     return updated_rows
 
 
-def record_results(store: Store, results: DataFrame) -> DataFrame:
+def record_results(store: Store, results: Batch, messages: DataFrame, *figures: Figures) -> DataFrame:
     """Enter `recording.last_results` in companies and ledger at once, so that the two cannot drift apart.
 
-    Returns the updated companies.
+    The outcomes of the new `messages` go to the send log. Returns the updated companies, and takes `figures` from them.
     """
-    results = materialize(results)
+    touched = Figures(parts=F.collect_set(COMPANIES.partition()))
+    updated = scratch_table(_companies_after(store, results), touched, *figures)
+
+    def with_updated(stored: DataFrame) -> DataFrame:
+        return stack(stored.join(updated, "id", "left_anti"), updated)
+
     with store.transaction():
-        updated = store.upsert(COMPANIES, recording.updated_companies(store.read(COMPANIES), results))
-        _merge_into_ledger(store, updated, results, store.next_id(LEDGER))
+        side_by_side(
+            store.spark,
+            lambda: store.rewrite(COMPANIES, touched["parts"], with_updated),
+            lambda: _merge_into_ledger(store, updated, results, store.next_id(LEDGER)),
+            lambda: store.append(SEND_LOG, recording.send_log_records(recording.messages_as_sends(messages, updated))),
+        )
     return updated
 
 
 def apply_outcomes(store: Store, outcomes: DataFrame) -> DataFrame:
     """Set each company's time, status and error from its last outcome. Returns the updated companies."""
-    return store.upsert(COMPANIES, recording.updated_companies(store.read(COMPANIES), recording.last_results(outcomes)))
+    return store.upsert(COMPANIES, _companies_after(store, staged(recording.last_results(outcomes), "company_id")))
 
 
 def upsert_ledger(store: Store, outcomes: DataFrame) -> UpsertReport:
     """Write each company's last outcome to all of its ledger rows, or insert its first row."""
-    companies, results, first_id = store.read(COMPANIES), recording.last_results(outcomes), store.next_id(LEDGER)
-    with_results = scratch_table(recording.updated_companies(companies, results))
+    results, first_id = staged(recording.last_results(outcomes), "company_id"), store.next_id(LEDGER)
+    with_results = scratch_table(_companies_after(store, results))
     updated_rows = _merge_into_ledger(store, with_results, results, first_id)
     skipped = recording.unknown_company_outcomes(outcomes, with_results).count()
     log.info("Skipped %d outcomes of unknown companies", skipped)
     return UpsertReport(updated_rows, first_id, skipped)
 
 
+def check_batch(store: Store, batch: Batch) -> DataFrame:
+    """Read a batch's companies back from both tables into run_check. Returns those that disagree, and warns of them."""
+    disagrees = F.col("verdict") != "match"
+    found = Figures(companies=F.count("*"), disagreeing=F.count_if(disagrees))
+    compared = reconcile_batch(store.read(COMPANIES), store.read_or_empty(LEDGER), batch)
+    checked = store.replace(RUN_CHECK, compared, found)
+    if found["disagreeing"]:
+        log.warning("%d of %d companies are unknown or differ in the ledger", found["disagreeing"], found["companies"])
+    return checked.where(disagrees)
+
+
+def check_companies(store: Store, companies: DataFrame) -> DataFrame:
+    """Compare the companies table and the ledger for each `company_id` of a list, such as a run's outbox."""
+    batch = staged(companies.select("company_id").distinct(), "company_id")
+    return reconcile_batch(store.read(COMPANIES), store.read(LEDGER), batch)
+
+
 def append_send_log(store: Store, outcomes: DataFrame) -> DataFrame:
     """Add a record of each message to the CSV send log, creating the log if it is absent. Returns the records."""
     sends = recording.messages_as_sends(SEND_OUTCOMES.project(outcomes).distinct(), store.read(COMPANIES))
@@ -122,9 +160,10 @@ def backfill_ledger(store: Store, min_id: int | None = None) -> BackfillReport:
     """Add the attempted companies, all or those from `min_id` on, whose name and address the ledger lacks."""
     companies, ledger, first_id = store.read(COMPANIES), store.read(LEDGER), store.next_id(LEDGER)
     in_range = F.lit(True) if min_id is None else F.col("id") >= min_id
-    added = store.append(LEDGER, recording.backfill_rows(companies.where(in_range), ledger, first_id)).count()
-    stamped = companies.where(F.col("sent_timestamp").isNotNull())
+    stamped, written = companies.where(F.col("sent_timestamp").isNotNull()), Figures(rows=F.count("*"))
     attempted, processed = scalar(stamped, F.struct(F.count("*"), F.count_if(in_range)))
+    store.append(LEDGER, recording.backfill_rows(companies.where(in_range), ledger, first_id, processed), written)
+    added = written["rows"]
     recorded = ledger.count() + added
     report = BackfillReport(processed, added, processed - added, first_id, attempted, recorded, attempted == recorded)
     log.info("%s", report)
@@ -136,10 +175,10 @@ def mark_sent_through(store: Store, target_id: int, as_of: datetime) -> MarkRepo
 
     Either step changes nothing when repeated, so a rerun completes a job that stopped between them.
     """
-    marked_rows = store.upsert(COMPANIES, recording.marked_through(store.read(COMPANIES), target_id, as_of))
-    marked = marked_rows.count()
-    log.info("Marked %d companies", marked)
-    return MarkReport(marked, marked_rows, backfill_ledger(store))
+    written = Figures(rows=F.count("*"))
+    marked_rows = store.upsert(COMPANIES, recording.marked_through(store.read(COMPANIES), target_id, as_of), written)
+    log.info("Marked %d companies", written["rows"])
+    return MarkReport(written["rows"], marked_rows, backfill_ledger(store))
 
 
 def mark_sent_by_name(store: Store, names: DataFrame, as_of: datetime) -> DataFrame:
@@ -149,10 +188,11 @@ def mark_sent_by_name(store: Store, names: DataFrame, as_of: datetime) -> DataFr
 
 def sync_companies(store: Store) -> SyncReport:
     """Carry newer ledger results back to the companies, so that those already mailed leave the queue."""
-    synced = scratch_table(recording.synced_companies(store.read(COMPANIES), store.read(LEDGER)))
-    updated = store.upsert(COMPANIES, synced).count()
-    log.info("Updated %d companies from the ledger", updated)
-    return SyncReport(updated, synced.select("id", "source_ledger_id"))
+    written = Figures(rows=F.count("*"))
+    synced = scratch_table(recording.synced_companies(store.read(COMPANIES), store.read(LEDGER)), written)
+    store.upsert(COMPANIES, synced)
+    log.info("Updated %d companies from the ledger", written["rows"])
+    return SyncReport(written["rows"], synced.select("id", "source_ledger_id"))
 
 
 def repair_store(store: Store, as_of: datetime) -> DataFrame:

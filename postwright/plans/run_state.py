@@ -8,20 +8,31 @@ from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwright.functions.times import as_utc, instant
 from postwright.operators import accounts
 from postwright.operators.planning import queued
+from postwright.operators.reduction import staged
 from postwright.operators.relational import stack
 from postwright.session import materialize
 from postwright.sources.store import Store
-from postwright.tables import COMPANIES, EXHAUSTED_SENDERS, IMPORTED_SEND_LOG, OUTBOX, SEND_LOG, SENDER_ACCOUNTS
+from postwright.tables import (
+    ADOPTED_MESSAGES,
+    COMPANIES,
+    EXHAUSTED_SENDERS,
+    IMPORTED_SEND_LOG,
+    OUTBOX,
+    RECORDED_OUTCOMES,
+    SEND_LOG,
+    SENDER_ACCOUNTS,
+)
 
 log = logging.getLogger(__name__)
 
-CURSOR = "cursor"
+# The last company that a run dealt with, and the run whose arriving outcomes moved it there.
+CURSOR, CURSOR_RUN = "cursor", "cursor_run"
 
 # The time of the run whose results are still to come, and whether its workers are known to have stopped.
 OPEN_RUN, RUN_STOPPED = "open_run", "run_stopped"
@@ -38,21 +49,61 @@ def run_messages(store: Store, run_at: datetime) -> DataFrame:
     return store.read_or_empty(OUTBOX).where(F.col("run_at") == instant(run_at))
 
 
+def open_run(store: Store, run_at: datetime) -> None:
+    with store.transaction():
+        store.save_state(OPEN_RUN, as_utc(run_at).isoformat())
+        store.save_state(RUN_STOPPED, False)
+
+
+def adopt_run(store: Store, messages: DataFrame, run_at: datetime) -> None:
+    """Open a run that was planned elsewhere, given the message_id and company_id of each of its messages."""
+    if store.state.get(OPEN_RUN) == as_utc(run_at).isoformat():
+        return
+    require_recorded(store, stopped_will_do=True)
+    adopted = messages.select("message_id", "company_id").distinct().withColumn("run_at", instant(run_at))
+    with store.transaction():
+        store.append(ADOPTED_MESSAGES, adopted)
+        open_run(store, run_at)
+
+
+def open_messages(store: Store) -> DataFrame:
+    """The company_id of each message of the open run, with its message_id if the run was adopted."""
+    both = stack(store.read_or_empty(ADOPTED_MESSAGES), store.read_or_empty(OUTBOX).select("run_at", "company_id"))
+    return both.where(F.col("run_at") == _opened_at(store)).drop("run_at")
+
+
+def _opened_at(store: Store) -> Column:
+    return instant(datetime.fromisoformat(store.state[OPEN_RUN]))
+
+
+def awaited_messages(store: Store) -> DataFrame:
+    """The open run's messages that have no recorded outcome.
+
+    Workers choose the ids of outbox messages, so any outcome of its company since the run began answers one of those.
+    """
+    messages, outcomes = open_messages(store), store.read_or_empty(RECORDED_OUTCOMES)
+    answered = outcomes.where(F.col("ts") >= _opened_at(store)).select("company_id").distinct()
+    awaited = messages.where(F.col("message_id").isNull()).join(answered, "company_id", "left_anti")
+    if not store.has(ADOPTED_MESSAGES):
+        return awaited
+    adopted = staged(messages.dropna(subset="message_id"), "message_id")
+    return stack(awaited, adopted.rows.join(adopted.narrow(outcomes, "message_id"), "message_id", "left_anti"))
+
+
 def require_recorded(store: Store, stopped_will_do: bool = False) -> None:
     """Raise an UnrecordedRunError while the open run has a message for a company that is still queued."""
     run_at = store.state.get(OPEN_RUN)
     if run_at and not (stopped_will_do and store.state.get(RUN_STOPPED)):
         waiting = queued(store.read(COMPANIES)).select(F.col("id").alias("company_id"))
-        if not waiting.join(run_messages(store, datetime.fromisoformat(run_at)), "company_id", "left_semi").isEmpty():
+        if not open_messages(store).join(waiting, "company_id", "left_semi").isEmpty():
             raise UnrecordedRunError(f"The run of {run_at} is not recorded; record its results or abandon it first")
 
 
 def note_results(store: Store, results: DataFrame, finished: bool) -> None:
     """Close the open run, or mark it as stopped, if any of these tries or outcomes is one of its own."""
     if store.state.get(OPEN_RUN):
-        run_at = datetime.fromisoformat(store.state[OPEN_RUN])
-        since = results.where(F.col("ts") >= instant(run_at))
-        if not since.join(run_messages(store, run_at), "company_id", "left_semi").isEmpty():
+        since, companies = results.where(F.col("ts") >= _opened_at(store)), open_messages(store).select("company_id")
+        if not since.join(companies.distinct(), "company_id", "left_semi").isEmpty():
             store.save_state(*((OPEN_RUN, None) if finished else (RUN_STOPPED, True)))
 
 
@@ -67,6 +118,15 @@ def saved_cursor(store: Store) -> int:
     return cursor if isinstance(cursor, int) else 0
 
 
+def advance_cursor(store: Store, company_id: int) -> None:
+    """Move the cursor to the highest company that the open run has recorded, in whatever order they come."""
+    if run := store.state.get(OPEN_RUN):
+        so_far = saved_cursor(store) if store.state.get(CURSOR_RUN) == run else company_id
+        with store.transaction():
+            store.save_state(CURSOR, max(so_far, company_id))
+            store.save_state(CURSOR_RUN, run)
+
+
 def saved_exhausted(store: Store) -> DataFrame:
     """The saved quota errors. They are read in full here, so that a damaged file cannot fail a later step."""
     try:
@@ -84,6 +144,12 @@ def update_exhausted(store: Store, outcomes: DataFrame, as_of: datetime) -> Data
     return accounts.with_release_time(store.replace(EXHAUSTED_SENDERS, resting))
 
 
+def note_quota_hits(store: Store, outcomes: DataFrame) -> None:
+    """Keep each sender's latest quota error. This needs no clock, as planning sees for itself whose rest is over."""
+    hits = accounts.quota_hits(store.read_or_empty(EXHAUSTED_SENDERS), outcomes)
+    store.replace(EXHAUSTED_SENDERS, accounts.latest_hits(hits))
+
+
 def whole_send_log(store: Store, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """The store's own send log together with the imported ones."""
     own, imported = (store.read_or_empty(table, first_day, last_day) for table in (SEND_LOG, IMPORTED_SEND_LOG))

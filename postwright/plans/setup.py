@@ -1,16 +1,20 @@
 """Creating a store and keeping it in shape."""
 
 import logging
+from collections import Counter
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwright.functions.times import utc_day
+from postwright.functions.times import midnight, utc_day
 from postwright.operators.campaigns import campaign_is_retained
 from postwright.operators.quality import column_statistics
-from postwright.operators.relational import stack
+from postwright.operators.relational import scalar, stack
+from postwright.sources.filesystem import Location
 from postwright.sources.store import Store
+from postwright.sources.table_files import partition_in, scan_table
 from postwright.streaming.tables import LIVE_TABLES
 from postwright.tables import (
     CAMPAIGNS,
@@ -19,6 +23,7 @@ from postwright.tables import (
     PERFORMANCE_METRICS,
     SCHEDULED_CAMPAIGNS,
     STORED_TABLES,
+    UNDATED,
     LayoutError,
     Table,
     require_columns,
@@ -92,21 +97,41 @@ def analyze_store(store: Store, today: date) -> DataFrame:
     return stack(*(column_statistics(store.read(table), table.name, ts, today) for table, ts in dated_by.items()))
 
 
+def stored_days(store: Store, table: Table) -> list[date]:
+    """The days on which a dated table has rows, in order. Their folders tell them; only attached files are scanned."""
+    names = {partition_in(path) for path in store.paths(table)}
+    if attached := [path for path in store.paths(table) if not partition_in(path)]:
+        days = F.collect_set(utc_day(table.day_column)).cast("array<string>")
+        names.update(scalar(scan_table(store.spark, table, attached), days))
+    return sorted(map(date.fromisoformat, names - {None, UNDATED}))
+
+
 def apply_retention(store: Store, today: date, days: int = 30) -> int:
     """Drop sends older than `days`, and campaigns completed twice as long ago. Returns the number of sends dropped."""
     first_kept = today - timedelta(days=days)
     removed = store.read(LEDGER, last_day=first_kept - timedelta(days=1)).count()
+    expired_days = [str(day) for day in stored_days(store, LEDGER) if day < first_kept]
+    is_kept = (F.col("sent_date") >= midnight(first_kept)) | F.col("sent_date").isNull()
     with store.transaction():
-        store.drop_days_before(LEDGER, first_kept)
+        store.rewrite(LEDGER, expired_days, lambda rows: rows.where(is_kept))
         store.save_state(RETAINED_FROM, max(str(first_kept), store.state.get(RETAINED_FROM, "")))
         store.replace(CAMPAIGNS, store.read(CAMPAIGNS).where(campaign_is_retained(today, days)))
     log.info("Removed %d ledger rows", removed)
     return removed
 
 
+def _unused_folders(store: Store, parent: str, used: set[str]) -> Iterator[str]:
+    partly_used = {path.rpartition("/")[0] for path in used}
+    for folder in {f"{parent}/{name}" for name in Location(store.spark, parent).folders()} - used:
+        yield from _unused_folders(store, folder, used) if folder in partly_used else [folder]
+
+
 def compact_store(store: Store) -> list[str]:
-    """Rewrite the Parquet tables that updates have scattered over folders. Returns the folders no longer in use."""
-    for table in KNOWN_TABLES.values():
-        if table.file_format == "parquet" and store.is_scattered(table):
-            store.replace(table, store.read(table))
-    return store.outdated_paths()
+    """Rewrite the Parquet partitions that appends have scattered over folders. Returns the folders no longer in use."""
+    tables = [table for table in KNOWN_TABLES.values() if store.has(table)]
+    for table in tables:
+        scattered = [part for part, count in Counter(map(partition_in, store.paths(table))).items() if count > 1]
+        if scattered and table.file_format == "parquet":
+            store.rewrite(table, scattered, lambda rows: rows)
+    used = {path for table in tables for path in store.paths(table)}
+    return sorted(folder for table in tables for folder in _unused_folders(store, f"{store.root}/{table.name}", used))

@@ -5,9 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.operators import history, reconcile
+from postwright.operators import history, reconcile, tracing
 from postwright.operators.relational import flag_ids, scalar, stack
-from postwright.plans import ledger, setup
+from postwright.plans import ledger, recovery, setup
 from postwright.queries.snapshot import AS_OF, TODAY, read, read_each, trial_store
 from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, SEND_LOG
 
@@ -63,6 +63,16 @@ def repair_stores(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     return ledger.repair_store(trial_store(spark, folder, COMPANIES, LEDGER, CAMPAIGNS), as_of)
 
 
+def rebuild_from_send_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company's state and ledger rows after the mailing history is recovered from the send log alone."""
+    store = trial_store(spark, folder, COMPANIES)
+    recovery.rebuild_from_send_log(store, read(spark, folder, SEND_LOG))
+    states = reconcile.states_with_ledger_counts(
+        store.read(COMPANIES), store.read(LEDGER), F.max("id").alias("last_ledger_id")
+    )
+    return states.drop("error_message")
+
+
 def apply_retention(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The ledger rows and campaigns that survive a retention of 30 days."""
     store = trial_store(spark, folder, LEDGER, CAMPAIGNS)
@@ -90,6 +100,11 @@ def reconcile_send_log(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.reconcile_send_log(*read_each(spark, folder, SEND_LOG, LEDGER))
 
 
+def trace_senders(spark: SparkSession, folder: str, within_seconds: int = 60) -> DataFrame:
+    """The account that sent each mail of the ledger, by the nearest send log record for its address."""
+    return tracing.trace_senders(*read_each(spark, folder, LEDGER, SEND_LOG), within_seconds)
+
+
 def repeat_contact_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses that got a first mail more than once, or got one and are queued again."""
     return history.repeat_contacts(*read_each(spark, folder, LEDGER, COMPANIES))

@@ -9,7 +9,7 @@ from postwright.functions.numbers import ledger_counts
 from postwright.functions.text import or_default
 from postwright.operators import listings, reports
 from postwright.operators.relational import stack
-from postwright.plans import exports
+from postwright.plans import exports, recent
 from postwright.queries.snapshot import AS_OF, TODAY, read, read_each, trial_store
 from postwright.session import scratch_folder
 from postwright.sources.csv_files import read_csv
@@ -54,12 +54,12 @@ def sent_report(spark: SparkSession, folder: str, day: date | None = TODAY) -> D
 
 def latest_email_details(spark: SparkSession, folder: str) -> DataFrame:
     """The 1,000 newest e-mails across all campaigns."""
-    return listings.latest_emails(*read_each(spark, folder, LEDGER, CAMPAIGNS))
+    return recent.latest_emails(trial_store(spark, folder, LEDGER, CAMPAIGNS))
 
 
 def latest_failed_emails(spark: SparkSession, folder: str) -> DataFrame:
     """The 500 newest failed e-mails across all campaigns, with their errors."""
-    return listings.latest_failures(*read_each(spark, folder, LEDGER, CAMPAIGNS))
+    return recent.latest_failures(trial_store(spark, folder, LEDGER, CAMPAIGNS))
 
 
 def latest_sends(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwright.plans.run_state import whole_send_log
+from postwright.plans.setup import KNOWN_TABLES
 from postwright.session import scratch_folder
 from postwright.sources.filesystem import Location
 from postwright.sources.folders import Folder, restore_files
@@ -42,14 +43,16 @@ def read_each(spark: SparkSession, folder: str, *tables: Table) -> list[DataFram
 
 def trial_store(spark: SparkSession, folder: str, *tables: Table) -> Store:
     """A new store in the shared scratch folder that starts out on the folder's files and never changes them."""
-    trial = Store(spark, scratch_folder(spark, "store"))
+    given, trial = Store(spark, folder), Store(spark, scratch_folder(spark, "store"))
     with trial.transaction():
-        trial.attach_all(Store(spark, folder))
+        trial.state |= given.state
+        for table in filter(given.has, KNOWN_TABLES.values()):
+            trial.attach(table, *given.paths(table), columns=given.columns(table))
         for table in tables:
             if not _in_snapshot(spark, folder, table):
                 continue
             if table.file_format == "parquet":
-                trial.attach(table, table_path(folder, table), table.columns)
+                trial.attach(table, table_path(folder, table), columns=table.columns)
             else:
                 trial.replace(table, read(spark, folder, table))
     return trial

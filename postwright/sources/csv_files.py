@@ -48,6 +48,6 @@ def with_times(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({name: parse_time(F.col(name)) for name in _timestamps(table)})
 
 
-def read_csv(spark: SparkSession, table: Table, *folders: str) -> DataFrame:
+def read_csv(spark: SparkSession, table: Table, *folders: str, **options: str) -> DataFrame:
     """Read back what `write_csv` wrote."""
-    return with_times(csv_reader(spark.read, table).csv(list(folders), lineSep=LINE_END), table)
+    return with_times(csv_reader(spark.read.options(**options), table).csv(list(folders), lineSep=LINE_END), table)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def escape_glob(path: str) -> str:
+def _escape_glob(path: str) -> str:
     """A pattern that matches this path alone."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
@@ -51,7 +51,7 @@ class Location:
 
     def find(self, name_glob: str) -> Iterator["Location"]:
         """The files and folders at any depth whose names match. The search runs in the JVM and hands over only them."""
-        parents = escape_glob(str(self))
+        parents = _escape_glob(str(self))
         while len(self._glob(f"{parents}/*")):
             for entry in self._glob(f"{parents}/{name_glob}"):
                 yield Location(self._spark, entry.getPath().toString())

@@ -1,10 +1,10 @@
 """Folders of delivered files, and restoring such folders from an archive table."""
 
+import logging
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -14,53 +14,129 @@ from pyspark.sql import functions as F
 
 from postwright.operators.relational import stack
 from postwright.session import scratch_folder
+from postwright.sources.byte_ranges import BOOKKEEPING, File, Opener, escape, list_files
 from postwright.sources.filesystem import Location
+from postwright.sources.growing_files import GrowingFiles
 
-# What writers and desktops leave in a folder that is no part of a delivery.
-_BOOKKEEPING = re.compile(
-    r"(^|/)(_SUCCESS|_temporary|_(common_|spark_)?metadata|_(started_|committed_|draft-)[0-9a-f]+"
-    r"|\.[^/]*\.crc|\.DS_Store|\._[^/]*|__MACOSX|\.git\w*)(/|$)"
-)
+log = logging.getLogger(__name__)
 
-# File systems allow about 255 bytes in a name, so a longer escaped path continues in a subfolder.
-_NAME_LENGTH = 200
+_FILES = pa.schema(zip(File._fields, [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]))
+
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 1 << 16
+
+_NAMES_REPORTED = 20
+
+
+def report_passed_over(folder: str, names: Iterable[str]) -> None:
+    """Warn of files that a job leaves unread, other than the markers and checksums that every Spark writer leaves."""
+    if notable := [name for name in names if not name.endswith(("_SUCCESS", ".crc"))]:
+        log.warning("Passed over %d files in %s: %s", len(notable), folder, ", ".join(notable[:_NAMES_REPORTED]))
+
+
+def _refuse_unfinished(names: Iterable[str]) -> None:
+    for name in names:
+        if name.endswith("._COPYING_"):
+            raise ValueError(f"{name} is still being delivered")
 
 
 def _percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return re.sub("^s3a:", "s3:", Location(spark, path).uri)
+
+
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", spark.conf.get(name).lower()).groups()
+    return int(number) << 10 * ["", "k", "m", "g", "t"].index(unit)
+
+
+def task_bytes(spark: SparkSession, files: Sequence[File]) -> int:
+    """How many bytes one task should read, by the settings with which Spark cuts the files of its own readers."""
+    per_core = sum(file.end - file.start for file in files) // spark.sparkContext.defaultParallelism
+    least, most = (_byte_setting(spark, f"spark.sql.files.{name}") for name in ("openCostInBytes", "maxPartitionBytes"))
+    return min(max(least, per_core, 1), most)
+
+
+def dealt_out(spark: SparkSession, files: Sequence[File], block_bytes: int | None = None) -> DataFrame:
+    """A row per file, or per `block` of one with its distance from the start, over as many tasks as they call for."""
+    rows = spark.createDataFrame(pa.table(list(zip(*files)), _FILES) if files else _FILES.empty_table()).coalesce(1)
+    if block_bytes:
+        last = F.greatest(F.col("end") - F.col("start") - 1, F.lit(0))
+        rows = rows.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(block_bytes))))
+    cost = sum(file.end - file.start + _OPENING_BYTES for file in files)
+    parts = sum((file.end - file.start) // block_bytes + 1 if block_bytes else 1 for file in files)
+    tasks = max(cost // task_bytes(spark, files), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(min(tasks, parts), 1))
+
+
 @dataclass(frozen=True)
 class Folder:
     """The files under `path`, at any depth, whose names match the glob `pattern`.
 
     A file goes by its path relative to the folder. In an `escaped` folder, as `restore_files` writes it,
     a file goes by the path that its name encodes.
+
+    Any name will do. Only the bookkeeping of writers and desktops, such as `_temporary` or `.DS_Store`, is passed over
+    with a warning, unless a job asks for `everything`.
     """
 
     path: str
     pattern: str = "*"
     escaped: bool = False
 
+    def listing(self, spark: SparkSession, everything: bool = False) -> list[File]:
+        files, passed_over = list_files(_arrow_uri(spark, self.path), self.pattern, self.escaped, everything)
+        _refuse_unfinished(passed_over)
+        report_passed_over(self.path, passed_over)
+        return files
+
+    def files(self, spark: SparkSession, everything: bool = False) -> DataFrame:
+        """path, modified_at, size_bytes and content of the files. Content is read only if used, and null if empty."""
+
+        @F.arrow_udf("binary")
+        def content(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            opener = Opener()
+
+            def read(uri: str, size: int) -> bytes | None:
+                with opener.open(uri, 0, size) as stream:
+                    return stream.read(size) or None
+
+            for uris, sizes in batches:
+                yield pa.array(map(read, uris.to_pylist(), sizes.to_pylist()), pa.binary())
+
+        return dealt_out(spark, self.listing(spark, everything)).select(
+            "path",
+            F.timestamp_micros("modified_micros").alias("modified_at"),
+            F.col("end").alias("size_bytes"),
+            content("uri", "end").alias("content"),
+        )
+
+    def growth(self, spark: SparkSession, everything: bool = False) -> DataFrame:
+        """A stream of the ranges of bytes by which the files grow, in a session of its own."""
+        options = dict(uri=_arrow_uri(spark, self.path), pattern=self.pattern, escaped=self.escaped)
+        report_passed_over(self.path, list_files(**options, everything=everything)[1])
+        # Without the setting, a query that has a stopped batch to repeat would leave later bytes to its next start.
+        own = spark.newSession()
+        own.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
+        own.dataSource.register(GrowingFiles)
+        return own.readStream.format(GrowingFiles.name()).options(**options, everything=everything).load()
+
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
 
     def scan(self, spark: SparkSession, read: Callable[["Folder"], DataFrame]) -> DataFrame:
-        """What `read` gets from all the files, whatever their names.
-
-        Spark's readers pass over names that begin with '_' or '.'. Such files are copied to the shared folder under
-        other names and read from there. A file that cannot be read at all is an error, so none is lost in silence.
-        """
-        hidden = [] if self.escaped else self._hidden_files(spark)
-        if not hidden:
+        """What `read` gets from all the files with one of Spark's readers, which need copies of the `hidden_files`."""
+        if not (hidden := self.hidden_files(spark)):
             return read(self)
+        _refuse_unfinished(hidden)
         copies = Folder(scratch_folder(spark, "hidden"), escaped=True)
-        for name in hidden:
-            visible = "%2F/".join(f"f{part.replace('%', '%25')}" for part in name.split("/"))
-            Location(spark, f"{self.path}/{name}").copy_to(Location(spark, f"{copies.path}/{visible}"))
-        return stack(read(self), read(copies))
+        return stack(read(self), read(copies)) if self.copy_delivered(spark, hidden, copies) else read(self)
 
-    def _hidden_files(self, spark: SparkSession) -> list[str]:
+    def hidden_files(self, spark: SparkSession) -> list[str]:
+        """The files that Spark's readers pass over, because they or their folders begin with '_' or '.'."""
         root = Location(spark, self.path)
         if root.hides_non_ascii_names:
             for parent, folders, files in os.walk(str(root).removeprefix("file:")):
@@ -68,46 +144,34 @@ class Folder:
                     raise ValueError(f"{parent} holds names that are not ASCII; start Spark with LC_ALL=C.UTF-8")
         if root.is_file() and root.is_named("[_.]*"):
             raise ValueError(f"Spark cannot read {root} by its name; give the folder that holds it")
-        hidden = set()
-        for found in root.find("{[_.]*,*._COPYING_}"):
-            if found.is_named("*._COPYING_"):
-                raise ValueError(f"{found} is still being delivered")
-            if not _BOOKKEEPING.search(str(found).removeprefix(str(root))):
-                files = (file for file in (found, *found.find("*")) if file.is_file() and file.is_named(self.pattern))
-                hidden.update(str(file).removeprefix(f"{root}/") for file in files)
-        return sorted(name for name in hidden if not _BOOKKEEPING.search(name))
-
-    def name_of(self, spark: SparkSession, uri: str = "_metadata.file_path") -> Column:
-        """The name of the file that a row was read from."""
-        full = F.regexp_replace(_percent_decode(F.col(uri)), r"^(\w+):///", "$1:/")
+        entries = (entry for found in root.find("{[_.]*,*._COPYING_}") for entry in (found, *found.find("*")))
+        files = (entry for entry in entries if entry.is_file() and entry.is_named(self.pattern))
+        return sorted({str(file).removeprefix(f"{root}/") for file in files})
+
+    def copy_delivered(self, spark: SparkSession, names: Sequence[str], copies: "Folder") -> list[str]:
+        """Put those of the files that are not bookkeeping into an escaped folder, each whole and once. Returns them."""
+        report_passed_over(self.path, filter(BOOKKEEPING.search, names))
+        delivered = [name for name in names if not BOOKKEEPING.search(name)]
+        for name in delivered:
+            visible = "%2F/".join(f"f{part.replace('%', '%25')}" for part in name.split("/"))
+            if not (copy := Location(spark, f"{copies.path}/{visible}")).exists():
+                Location(spark, f"{self.path}/{name}").copy_to(draft := copy.draft())
+                draft.move_to(copy)
+        return delivered
+
+    def name_of(self, spark: SparkSession) -> Column:
+        """The name of the file from which one of Spark's readers took a row."""
+        full = F.regexp_replace(_percent_decode(F.col("_metadata.file_path")), r"^(\w+):///", "$1:/")
         relative = F.substr(full, F.lit(len(str(Location(spark, self.path))) + 2))
         if self.escaped:
             return _percent_decode(F.regexp_replace(relative, "(^|/).", ""))
         return F.when(relative == "", F.substring_index(full, "/", -1)).otherwise(relative)
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """path, modified_at, size_bytes and content of the files, with only a path for empty ones.
-
-        Content is read only if it is used.
-        """
-        return self.scan(spark, lambda part: part._visible_files(spark))
-
-    def _visible_files(self, spark: SparkSession) -> DataFrame:
-        """Spark gives no row for an empty file, so those are taken from its own listing, which stays in the JVM."""
-        found = self.reader(spark).format("binaryFile").load(self.path)
-        filled = found.select(
-            self.name_of(spark).alias("path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-            "content",
-        )
-        uris, jvm = found._jdf.inputFiles(), spark._jvm
-        if len(uris) == found.count():
-            return filled
-        sequence, as_text = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris), jvm.Encoders.STRING()
-        listed = DataFrame(spark._jsparkSession.createDataset(sequence, as_text).toDF(), spark)
-        paths = listed.select(self.name_of(spark, "value").alias("path"))
-        return stack(filled, paths.join(filled, "path", "left_anti"))
+    def as_files(self, rows: DataFrame) -> DataFrame:
+        """The fields of a `File` for rows that one of Spark's readers took from this folder."""
+        uri = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:")
+        files = rows.select(self.name_of(rows.sparkSession), uri, F.lit(0), "_metadata.file_size")
+        return files.toDF("path", "uri", "start", "end")
 
 
 def restore_files(archive: DataFrame, path: str) -> Folder:
@@ -116,23 +180,20 @@ def restore_files(archive: DataFrame, path: str) -> Folder:
     Archived paths are data, so they are escaped: none can leave the folder, or look hidden or compressed to Spark.
     A file appears only once it is whole, and a retried task writes the same files again.
     """
-    target = Location(archive.sparkSession, path)
-    target.create_folder()
-    uri = re.sub("^s3a:", "s3:", target.uri)
+    Location(archive.sparkSession, path).create_folder()
+    uri = _arrow_uri(archive.sparkSession, path)
 
     def write(batches):
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                escaped = quote(name.as_py(), safe="").replace(".", "%2E")
-                *above, last = [escaped[i : i + _NAME_LENGTH] for i in range(0, len(escaped) + 1, _NAME_LENGTH)]
-                parent = "/d".join([root, *above])
-                if above:
+                target = f"{root}/{escape(name.as_py())}"
+                if (parent := target.rpartition("/")[0]) != root:
                     system.create_dir(parent)
                 draft = f"{parent}/_draft-{uuid4().hex}"
                 with system.open_output_stream(draft, compression=None) as file:
                     file.write(content.as_py() or b"")
-                system.move(draft, f"{parent}/f{last}")
+                system.move(draft, target)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     archive.select("path", "content").mapInArrow(write, "files bigint").write.format("noop").mode("append").save()

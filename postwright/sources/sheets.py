@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from postwright.operators.relational import lookup
-from postwright.session import materialize, scratch_table
+from postwright.session import scratch_table
+from postwright.sources.byte_ranges import File
 from postwright.sources.folders import Folder
 from postwright.sources.layouts import ABSENT, required, schema_with_defaults
 from postwright.sources.text_files import ends_in_quotes, field_value, raw_fields, read_records
-from postwright.sources.workbooks import decode_workbooks, rejected_workbooks, workbook_contacts
+from postwright.sources.workbooks import read_workbooks
 from postwright.tables import CONTACT_KEY, RAW_CONTACTS, SHEET_COLUMNS, LayoutError
 
 
@@ -22,22 +23,26 @@ def read_sheets(spark: SparkSession, folder: Folder, file_format: str = "parquet
     A sheet without the name or the address column is an error. A Parquet or CSV file that consolidates several
     sheets may carry src_file and src_row itself.
     """
-    readers = {"parquet": _parquet_sheets, "csv": csv_sheets, "xlsx": _workbook_sheets}
+    readers = {"parquet": _parquet_sheets, "csv": _csv_folder, "xlsx": _workbook_sheets}
     if file_format not in readers:
         raise ValueError(f"Contact sheets are read from {' or '.join(readers)}, not from {file_format}")
     return readers[file_format](spark, folder).select(*RAW_CONTACTS.columns, "absent_columns")
 
 
-def stream_parquet_sheets(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
+def stream_parquet_sheets(spark: SparkSession, reader: DataStreamReader, folder: Folder) -> DataFrame:
     """As `read_sheets`, for Parquet sheets that arrive in a folder."""
-    return _parquet_rows(reader, path, Folder(path).name_of(spark))
+    return _parquet_rows(reader, folder.path, folder.name_of(spark))
 
 
 def _workbook_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
-    decoded = materialize(decode_workbooks(folder.files(spark)))
-    for bad in rejected_workbooks(decoded).take(1):
+    workbooks = read_workbooks(spark, folder)
+    for bad in workbooks.rejected.take(1):
         raise LayoutError(f"{bad.path}: {bad.reason}")
-    return workbook_contacts(decoded)
+    return workbooks.contacts
+
+
+def _csv_folder(spark: SparkSession, folder: Folder) -> DataFrame:
+    return csv_sheets(spark, folder.listing(spark))
 
 
 def _parquet_sheets(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -89,9 +94,9 @@ def _cells_by_header(records: DataFrame) -> DataFrame:
     )
 
 
-def csv_sheets(spark: SparkSession, folder: Folder, files: Sequence[str] | None = None) -> DataFrame:
-    """As `read_sheets`, for all CSV sheets of a folder or for the `files` with these full paths."""
-    records = read_records(spark, folder, files=files)
+def csv_sheets(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    """As `read_sheets`, for some CSV files."""
+    records = read_records(spark, files)
     firsts = records.groupBy("path").agg(F.min(F.struct("line_no", "record")).alias("first"))
     headers = firsts.select("path", F.col("first.line_no").alias("top"), _places(F.col("first.record")).alias("places"))
     return _cells_by_header(lookup(records, scratch_table(headers), "path").where(F.col("line_no") > F.col("top")))

@@ -1,300 +1,161 @@
 """A set of tables in plain Parquet and CSV folders, which a job changes together or not at all.
 
-Files cannot be updated in place, and a job such as recording a day's outcomes has to change several tables at
-once. So Spark always writes to a new folder, and the job ends by publishing one small pointer that lists the current
-folders of every table. Until then readers see the old tables. Nothing is overwritten or deleted.
-
-A table may be partitioned, as the ledger is by day, and an update rewrites only the partitions that it touches. A
-small update does not even do that: its rows wait in the table's one delta, which is folded in before it outgrows a
-broadcast. Reading a table therefore never shuffles it. A store takes one writer at a time.
+Files cannot be updated in place, and recording a day's outcomes changes several tables at once. So Spark always writes
+to a new folder, and the job ends by publishing one small pointer that lists the current folders of every table. Until
+then readers see the old tables. Nothing is overwritten or deleted. A store takes one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date, timedelta
+from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.functions.times import midnight
 from postwright.operators.relational import lookup, next_id, scalar, stack
-from postwright.session import preferring
-from postwright.sources.csv_files import read_csv, write_csv
+from postwright.session import Figures, scratch_table
 from postwright.sources.filesystem import Location
+from postwright.sources.table_files import may_hold, scan_table, write_table
 from postwright.tables import LayoutError, Table, require_columns
 
-MAX_DELTA_ROWS = 200_000
-
 
 class StaleStoreError(RuntimeError):
     """Another writer changed the store after this one opened it."""
 
 
-@dataclass
-class _Stored:
-    """A table's columns, and its folders with the partition that each holds. None stands for any rows."""
-
-    columns: list[str]
-    folders: dict[str, str | None] = field(default_factory=dict)
-    delta: str | None = None
-    next_id: int | None = None
-
-
 class Store:
     """The tables under `root`, as of the last pointer that this object has seen.
 
-    `replace`, `append` and `upsert` return the rows as they were written. Each takes effect at once, unless it is
-    part of a `transaction`.
+    A write returns its rows as they were written, and takes any `figures` from them on the way. It takes effect at
+    once, unless it is part of a `transaction`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(Location(spark, str(root)))
-        self._in_transaction = False
+        self.spark, self.root, self._in_transaction = spark, str(Location(spark, str(root))), False
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with the changes of other writers. The last pointer is searched for, as listing all is slow."""
-        beyond = 1
-        while self._pointer(beyond).exists():
-            beyond *= 2
-        self.version = bisect_left(range(1, beyond), True, key=lambda n: not self._pointer(n).exists())
-        saved = json.loads(self._pointer(self.version).read_text()) if self.version else {}
-        self.state: dict = saved.get("state", {})
-        self._tables = {name: _Stored(**stored) for name, stored in saved.get("tables", {}).items()}
+        """Catch up with other writers. Pointers are numbered, as only a new name can be claimed by one writer alone."""
+        beyond = next(1 << power for power in count() if not self._pointer(1 << power).exists())
+        self.version = bisect_left(range(1, beyond), True, key=lambda number: not self._pointer(number).exists())
+        saved = json.loads(self._pointer(self.version).read_text()) if self.version else defaultdict(dict)
+        self.state, self._next_ids = saved["state"], saved["next_ids"]
+        self._columns, self._folders = saved["columns"], saved["folders"]
 
     def has(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table.name in self._columns
 
     def require(self, *tables: Table) -> None:
         """Raise a LayoutError that names the absent tables, or else the absent columns of a table."""
-        absent = [table.name for table in tables if not self.has(table)]
-        if absent:
+        if absent := [table.name for table in tables if not self.has(table)]:
             raise LayoutError(f"{self.root}: missing tables {', '.join(absent)}")
         for table in tables:
-            require_columns(self._tables[table.name].columns, table.columns, table.name)
+            require_columns(self.columns(table), table.columns, table.name)
 
-    def paths(self, table: Table) -> list[str]:
-        """The folders that hold a table, without its delta."""
-        return [self._path(folder) for folder in self._tables.get(table.name, _Stored([])).folders]
+    def columns(self, table: Table) -> list[str]:
+        return self._columns[table.name]
 
-    def is_scattered(self, table: Table) -> bool:
-        """Whether a table has a delta, or a partition in several folders."""
-        stored = self._tables.get(table.name, _Stored([]))
-        return bool(stored.delta) or len(stored.folders) > len(set(stored.folders.values()))
+    def paths(self, table: Table) -> list[str]:
+        """The folders that hold a table. The pointer lists the store's own relative to its root, and others by URI."""
+        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in self._folders.get(table.name, [])]
 
     def read(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """A table with its declared schema. For a dated table, a first or last UTC day skips the other folders."""
-        rows = self._read(table, lambda day: str(first_day or day) <= day <= str(last_day or day))
-        if first_day:
-            rows = rows.where(F.col(table.day_column) >= midnight(first_day))
-        if last_day:
-            rows = rows.where(F.col(table.day_column) < midnight(last_day + timedelta(days=1)))
-        return rows
+        """A table with its declared schema, or some UTC days of a dated one."""
+        self.require(table)
+        return scan_table(self.spark, table, self.paths(table), first_day, last_day)
 
     def read_or_empty(self, table: Table, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         return self.read(table, first_day, last_day) if self.has(table) else table.empty(self.spark)
 
-    def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the given rows belong to."""
-        return self._read(table, _partitions_of(table, rows)) if self.has(table) else table.empty(self.spark)
-
-    def with_delta(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Bring rows that were read from a table's `paths` up to date."""
-        delta = self._tables[table.name].delta
-        return _updated(table, rows, self._scan(table, [delta]), F.broadcast) if delta else rows
+    def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """The rows of some partitions, and of any others that share files with them."""
+        return scan_table(self.spark, table, (path for path in self.paths(table) if may_hold(path, parts)))
 
     def next_id(self, table: Table) -> int:
-        """The id after a table's highest. The table is scanned for it once, and later writes keep count."""
-        stored = self._tables.get(table.name, _Stored([], next_id=1))
-        if stored.next_id is None:
-            stored.next_id = next_id(self._scan(table, filter(None, [*stored.folders, stored.delta])))
-        return stored.next_id
+        """The id after a table's highest. Writes keep count, so only attached files are ever scanned for it."""
+        if table.name not in self._next_ids:
+            self._next_ids[table.name] = next_id(self.read(table)) if self.paths(table) else 1
+        return self._next_ids[table.name]
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes made in the block at its end, or none if it raises. Blocks may be nested."""
-        if self._in_transaction:
-            yield
-            return
-        self._in_transaction = True
+        is_nested, self._in_transaction = self._in_transaction, True
         try:
             yield
-            self._publish()
+            if not is_nested:
+                self._publish()
         except BaseException:
-            self.refresh()
+            if not is_nested:
+                self.refresh()
             raise
         finally:
-            self._in_transaction = False
+            self._in_transaction = is_nested
 
     def save_state(self, name: str, value: int | str | None) -> None:
         """Keep a small value, such as a cursor, in `state`."""
         with self.transaction():
             self.state[name] = value
 
-    def clear(self, table: Table) -> None:
-        """Make a table empty, creating it if it is absent."""
+    def attach(self, table: Table, *paths: str, columns: Sequence[str] | None = None) -> None:
+        """Make existing files a table without copying them. Parquet files tell their `columns` if none are given."""
         with self.transaction():
-            self._tables[table.name] = _Stored(table.columns)
+            self._columns[table.name] = list(columns or self.spark.read.parquet(*paths, mergeSchema=True).columns)
+            self._folders[table.name] = [path if ":/" in path else str(Location(self.spark, path)) for path in paths]
+            self._next_ids.pop(table.name, None)
 
-    def attach(self, table: Table, path: str, columns: Sequence[str] | None = None) -> None:
-        """Make existing Parquet files the content of a table without copying them. They are only ever read.
-
-        Their `columns` are looked up in the files unless they are given.
-        """
-        columns = columns or self.spark.read.option("mergeSchema", True).parquet(path).columns
-        with self.transaction():
-            self._tables[table.name] = _Stored(list(columns), {str(Location(self.spark, path)): None})
+    def clear(self, table: Table) -> None:
+        """Make a table empty, creating it if it is absent."""
+        self.attach(table, columns=table.columns)
 
-    def attach_all(self, other: "Store") -> None:
-        """Start a new store out on the files of another, which is never changed through this one."""
-        if self.version:
-            raise FileExistsError(f"{self.root} holds a store already")
+    def append(self, table: Table, rows: DataFrame, *figures: Figures) -> DataFrame:
+        """Add rows, whose keys must be new."""
+        ids = Figures(after=F.max("id") + 1 if table.types.get("id") == "bigint" else F.lit(None).cast("bigint"))
+        path = f"{self.root}/{table.name}/write={self.version + 1:010}-{uuid.uuid4().hex[:12]}"
         with self.transaction():
-            self.state = dict(other.state)
-            for name, stored in other._tables.items():
-                folders = {other._path(folder): partition for folder, partition in stored.folders.items()}
-                self._tables[name] = replace(stored, folders=folders, delta=stored.delta and other._path(stored.delta))
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+            written, earlier = write_table(rows, table, path, ids, *figures), self._folders.get(table.name, [])
+            self._columns.setdefault(table.name, table.columns)
+            self._folders[table.name] = earlier + [folder.removeprefix(f"{self.root}/") for folder in written]
+            if ids["after"] is not None and (table.name in self._next_ids or not earlier):
+                self._next_ids[table.name] = max(ids["after"], self._next_ids.get(table.name, ids["after"]))
+        return scan_table(self.spark, table, written)
+
+    def replace(self, table: Table, rows: DataFrame, *figures: Figures) -> DataFrame:
         """Make the rows the whole table."""
         with self.transaction():
             self.clear(table)
-            return self.append(table, rows)
+            return self.append(table, rows, *figures)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, whose keys must be new, to their partitions."""
+    def rewrite(self, table: Table, parts: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put `change(rows)` in the place of the rows that `read_parts` gives."""
         with self.transaction():
-            stored, folders = self._tables.setdefault(table.name, _Stored(table.columns)), self._write(table, rows)
-            stored.folders |= folders
-            written = self._scan(table, folders)
-            if stored.next_id is not None and folders:
-                stored.next_id = max(stored.next_id, next_id(written))
-            return written
+            changed, folders = change(self.read_parts(table, parts)), self._folders.get(table.name, [])
+            self._folders[table.name] = [folder for folder in folders if not may_hold(folder, parts)]
+            self.append(table, changed)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, *figures: Figures) -> DataFrame:
         """Put rows in the place of all stored rows with the same key, and add those whose key is new."""
-        if not self.has(table):
-            return self.append(table, rows)
-        with self.transaction():
-            stored = self._tables[table.name]
-            earlier, stored.delta = stored.delta, self._write_whole(table, rows)
-            changed = delta = self._scan(table, [stored.delta])
-            if earlier:
-                stored.delta = self._write_whole(table, _updated(table, self._scan(table, [earlier]), changed))
-                delta = self._scan(table, [stored.delta])
-            highest_id = F.lit(None) if stored.next_id is None else F.greatest(F.max("id") + 1, F.lit(stored.next_id))
-            delta_rows, stored.next_id = scalar(delta, F.struct(F.count("*"), highest_id))
-            if delta_rows > MAX_DELTA_ROWS:
-                self._fold_delta(table)
-            elif not delta_rows:
-                stored.delta = None
-            return changed
-
-    def drop_days_before(self, table: Table, day: date) -> None:
-        """Forget the folders of a dated table's earlier days. Undated rows stay."""
-        expired = (F.col(table.day_column) < midnight(day)).eqNullSafe(True)
-        with self.transaction():
-            if not self.with_delta(table, table.empty(self.spark)).where(expired).isEmpty():
-                self._fold_delta(table)
-            taken = self._take_folders(table, lambda stored_day: stored_day < str(day))
-            if of_any_day := [folder for folder, stored_day in taken.items() if stored_day is None]:
-                self.append(table, self._scan(table, of_any_day).where(~expired))
-
-    def outdated_paths(self) -> list[str]:
-        """The folders that only earlier pointers list. They may be removed once no job or other store reads them."""
-        used = {folder for stored in self._tables.values() for folder in (*stored.folders, stored.delta or "")}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-
-        def unused_in(parent: str) -> Iterator[str]:
-            for folder in {f"{parent}/{name}" for name in Location(self.spark, self._path(parent)).folders()} - used:
-                yield from unused_in(folder) if folder in partly_used else [self._path(folder)]
-
-        return sorted(path for name in self._tables for path in unused_in(name))
+        arrived = Figures(parts=F.collect_set(table.partition()))
+        rows = scratch_table(table.project(rows), arrived, *figures)
+        keys, parts = rows.select(*table.key), arrived["parts"]
+        if table.partition_column not in (None, *table.key):
+            outdated = lookup(self.read_or_empty(table), keys, table.key, "left_semi")
+            parts = scalar(outdated, F.collect_set(table.partition()))
+        self.rewrite(table, parts, lambda stored: stack(lookup(stored, keys, table.key, "left_anti"), rows))
+        return rows
 
     def _pointer(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_pointers/{version:010}/tables.json")
 
     def _publish(self) -> None:
-        saved = {"tables": {name: asdict(stored) for name, stored in self._tables.items()}, "state": self.state}
+        saved = dict(state=self.state, columns=self._columns, folders=self._folders, next_ids=self._next_ids)
         try:
             self._pointer(self.version + 1).create_text(json.dumps(saved, indent=1))
         except FileExistsError as taken:
             raise StaleStoreError(f"{self.root} has moved past version {self.version}") from taken
         self.version += 1
-
-    def _path(self, folder: str) -> str:
-        """Foreign files are listed by URI, and the store's own folders relative to its root."""
-        return folder if ":/" in folder else f"{self.root}/{folder}"
-
-    def _folders(self, table: Table, is_wanted: Callable[[str], bool]) -> dict[str, str | None]:
-        listed = self._tables[table.name].folders.items()
-        return {folder: partition for folder, partition in listed if partition is None or is_wanted(partition)}
-
-    def _take_folders(self, table: Table, is_wanted: Callable[[str], bool]) -> dict[str, str | None]:
-        return {folder: self._tables[table.name].folders.pop(folder) for folder in self._folders(table, is_wanted)}
-
-    def _read(self, table: Table, is_wanted: Callable[[str], bool]) -> DataFrame:
-        self.require(table)
-        return self.with_delta(table, self._scan(table, self._folders(table, is_wanted)))
-
-    def _fold_delta(self, table: Table) -> None:
-        """Rewrite the partitions that hold an outdated row. The others only gain a folder, or nothing."""
-        stored = self._tables[table.name]
-        delta, stored.delta = self._scan(table, [stored.delta]), None
-        outdated = lookup(self._scan(table, stored.folders), delta.select(*table.key), table.key, "left_semi")
-        touched = self._scan(table, self._take_folders(table, _partitions_of(table, outdated)))
-        stored.folders |= self._write(table, _updated(table, touched, delta), regroup=True)
-
-    def _new_folder(self, table: Table) -> str:
-        return f"{table.name}/{self.version + 1:010}-{uuid.uuid4().hex[:12]}"
-
-    def _write_whole(self, table: Table, rows: DataFrame) -> str:
-        folder = self._new_folder(table)
-        table.project(rows).write.parquet(self._path(folder))
-        return folder
-
-    def _write(self, table: Table, rows: DataFrame, regroup: bool = False) -> dict[str, str | None]:
-        folder, rows, split_by = self._new_folder(table), table.project(rows), []
-        if table.is_partitioned:
-            rows, split_by = rows.withColumn("part", table.partition()), ["part"]
-            # New ids come in ranges already. Unlike a repartition, a rebalance splits a busy day over several tasks.
-            if regroup or table.day_column:
-                rows = rows.hint("rebalance", "part")
-        # A few rows of many days take long to write for their size, so they are not merged into one task.
-        smallest_task = "1k" if table.day_column else "1m"
-        with preferring(self.spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
-            if table.file_format == "csv":
-                write_csv(rows, table, self._path(folder), *split_by)
-            else:
-                rows.write.partitionBy(split_by).parquet(self._path(folder))
-        if not split_by:
-            return {folder: None}
-        names = Location(self.spark, self._path(folder)).folders()
-        return {f"{folder}/{name}": name.removeprefix("part=") for name in sorted(names)}
-
-    def _scan(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        paths = [self._path(folder) for folder in folders]
-        if not paths:
-            return table.empty(self.spark)
-        # By default, Spark lists many folders with a task for each.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with preferring(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            if table.file_format == "csv":
-                return read_csv(self.spark, table, *paths)
-            return self.spark.read.schema(table.ddl).parquet(*paths).select(*table.columns)
-
-
-def _updated(table: Table, rows: DataFrame, newer: DataFrame, prepare_keys=DataFrame.distinct) -> DataFrame:
-    """The newer rows, and the others whose key is not among them."""
-    return stack(lookup(rows, prepare_keys(newer.select(*table.key)), table.key, "left_anti"), newer)
-
-
-def _partitions_of(table: Table, rows: DataFrame) -> Callable[[str], bool]:
-    """A test for the partitions that the rows belong to. The calendar or the table's layout bounds their number."""
-    found = set(scalar(rows, F.collect_set(table.partition()))) if table.is_partitioned else set()
-    return lambda partition: partition in found

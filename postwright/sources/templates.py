@@ -28,7 +28,7 @@ class Template:
 def read_templates(spark: SparkSession, folder: Folder, subject: str = DEFAULT_SUBJECT) -> DataFrame:
     """One template per .html file, with its `path`, its `placeholders`, and a `reason` if it is unusable."""
     text = F.try_validate_utf8(F.coalesce(F.col("content").cast("string"), F.lit("")))
-    files = folder.files(spark).where(F.col("path").endswith(".html"))
+    files = folder.files(spark, everything=True).where(F.col("path").endswith(".html"))
     return files.withColumn("body", F.regexp_replace(text, "\r\n?", "\n")).select(
         "path",
         F.regexp_extract("path", r"([^/]*)\.html\z", 1).alias("name"),

@@ -1,70 +1,129 @@
-"""Contact workbooks. Executors only decode cells; Spark does the validating and counting."""
+"""Contact workbooks. Executors only decode cells; Spark does the validating and counting.
 
+A workbook is read as a stream, so it may be far larger than a task's memory. Its cells refer to one list of shared
+strings. A task holds the start of that list, where the often repeated texts are, and hands the rest to Spark as a table
+that is joined to the cells afterwards.
+"""
+
+import io
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postwright.operators.relational import lookup, stack
+from postwright.session import Figures, scratch_table
 from postwright.sources import xlsx
+from postwright.sources.byte_ranges import Opener
+from postwright.sources.folders import Folder, dealt_out
 from postwright.tables import CONTACT_KEY, RAW_CONTACTS, SHEET_COLUMNS
 
 # Cell texts that stand for no value.
 MISSING_MARKERS = frozenset({"", "NA", "N/A", "n/a", "NULL", "null"})
 
+# The memory that a task spends on a workbook's shared strings, and what each one takes beside its characters.
+HELD_STRING_BYTES, _BYTES_BESIDE_A_STRING = 16 << 20, 128
+
 # The decoder travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 _ROWS_PER_BATCH = 10_000
-_DECODED_DDL = f"{RAW_CONTACTS.ddl}, absent_columns array<string>, readable boolean"
+_DECODED_DDL = (
+    f"{RAW_CONTACTS.ddl}, absent_columns array<string>, string_nos array<bigint>, "
+    "string_no bigint, text string, readable boolean"
+)
 _DECODED = pa.schema(
     [("src_file", pa.string()), ("src_row", pa.int64())]
     + [(name, pa.string()) for name in SHEET_COLUMNS]
-    + [("absent_columns", pa.list_(pa.string())), ("readable", pa.bool_())]
+    + [("absent_columns", pa.list_(pa.string())), ("string_nos", pa.list_(pa.int64()))]
+    + [("string_no", pa.int64()), ("text", pa.string()), ("readable", pa.bool_())]
 )
 
 
+@dataclass(frozen=True)
+class Workbooks:
+    """The raw contact rows of the files that can be loaded, and the path and reason of every other."""
+
+    contacts: DataFrame
+    rejected: DataFrame
+
+
 def decode_workbooks(files: DataFrame, missing_markers: frozenset[str] = MISSING_MARKERS) -> DataFrame:
-    """Turn (path, content) rows into the first tabs' rows that hold any value, with columns found by name.
+    """Decode files that are given by path and content, or as `dealt_out` gives them, into rows of three kinds.
 
-    Every file also gives one closing row without `src_row`, whose `readable` tells whether the file could
-    be read to its end. Rows are streamed, so those of a damaged file may precede its closing row.
+    - With `src_row`: a row of the first tab that holds any value, with columns found by name. Cells whose text the
+      task did not hold are empty, and `string_nos` then has their numbers, column by column.
+    - With `string_no`: the `text` of such a number.
+    - With `readable`: one closing row per file, which tells whether it could be read to its end. The other rows of a
+      damaged file may precede it.
     """
-
-    def rows_of(path, content):
-        places, absent, readable = {}, list(SHEET_COLUMNS), True
-        try:
-            for number, cells in xlsx.first_tab_rows(content or b""):
-                values = {place: text for place, text in cells.items() if text not in missing_markers}
-                if number == 1:
-                    places = {text: place for place, text in sorted(cells.items(), reverse=True)}
-                    absent = [name for name in SHEET_COLUMNS if name not in places]
-                elif values:
-                    wanted = {name: values.get(places.get(name)) for name in SHEET_COLUMNS}
-                    yield {"src_file": path, "src_row": number, "absent_columns": absent, **wanted}
-        except xlsx.UNREADABLE:
-            readable = False
-        yield {"src_file": path, "absent_columns": absent, "readable": readable}
-
-    def decode(batches):
-        for batch in batches:
-            pairs = zip(batch["path"], batch["content"])
-            rows = (row for path, content in pairs for row in rows_of(path.as_py(), content.as_py()))
-            for some in batched(rows, _ROWS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(some, _DECODED)
-
-    return files.select("path", "content").mapInArrow(decode, _DECODED_DDL)
+    telling, held_bytes = missing_markers.union(SHEET_COLUMNS), HELD_STRING_BYTES
+
+    def contents_of(archive: BinaryIO) -> Iterator[dict]:
+        """Markers and column names are always held, as they decide which cells and rows there are."""
+        workbook, held, room, count = xlsx.Workbook(archive), {}, held_bytes, 0
+        for count, text in enumerate(workbook.shared_strings(), 1):
+            room -= len(text) + _BYTES_BESIDE_A_STRING
+            if room >= 0 or text in telling:
+                held[count - 1] = text
+            else:
+                yield {"string_no": count - 1, "text": text}
+
+        places = {}
+        for number, cells in workbook.rows():
+            cells = {place: held.get(cell, cell) for place, cell in cells.items()}
+            deferred = {place: cell for place, cell in cells.items() if isinstance(cell, int)}
+            if not all(0 <= string_no < count for string_no in deferred.values()):
+                raise LookupError("A cell refers to a shared string that is absent")
+            values = {place: cell for place, cell in cells.items() if cell not in missing_markers}
+            if number == 1:
+                places = {text: place for place, text in sorted(cells.items(), reverse=True)}
+                yield {"absent_columns": [name for name in SHEET_COLUMNS if name not in places]}
+            elif values:
+                values |= dict.fromkeys(deferred, "")
+                string_nos = [deferred.get(places.get(name)) for name in SHEET_COLUMNS]
+                wanted = {name: values.get(places.get(name)) for name in SHEET_COLUMNS}
+                yield {"src_row": number, "string_nos": string_nos if set(string_nos) != {None} else None, **wanted}
+
+    def rows_of(file: dict, opener: Opener) -> Iterator[dict]:
+        sheet, readable = {"src_file": file["path"], "absent_columns": SHEET_COLUMNS}, True
+        with opener.open(file["uri"], 0, file["end"]) if "uri" in file else io.BytesIO(file["content"]) as archive:
+            try:
+                for row in contents_of(archive):
+                    if "absent_columns" in row:
+                        sheet |= row
+                    else:
+                        yield sheet | row
+            except xlsx.UNREADABLE:
+                readable = False
+        yield sheet | {"readable": readable}
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opener = Opener()
+        files = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+        for some in batched((row for file in files for row in rows_of(file, opener)), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_DECODED)))
+
+    given = ["uri", "end"] if "uri" in files.columns else ["content"]
+    return files.select("path", *given).mapInArrow(decode, _DECODED_DDL)
+
+
+def decode_folder(spark: SparkSession, folder: Folder) -> DataFrame:
+    return decode_workbooks(dealt_out(spark, folder.listing(spark)))
 
 
 def workbook_verdicts(decoded: DataFrame) -> DataFrame:
     """Per file: 'unreadable', 'missing_columns' or 'ok', and for good files how many rows are complete."""
     complete = F.col("company_name").isNotNull() & F.col("hr_email").isNotNull()
+    lacks = {name: F.col("readable") & F.array_contains("absent_columns", name) for name in CONTACT_KEY}
     files = decoded.groupBy(F.col("src_file").alias("path")).agg(
         F.bool_and("readable").alias("readable"),
-        F.array_compact(
-            F.array(*(F.when(F.bool_or(F.array_contains("absent_columns", name)), name) for name in CONTACT_KEY))
-        ).alias("lacking"),
+        F.array_compact(F.array(*(F.when(F.bool_or(test), name) for name, test in lacks.items()))).alias("lacking"),
         F.count("src_row").alias("total_rows"),
         F.count_if(complete).alias("complete_rows"),
     )
@@ -78,15 +137,38 @@ def workbook_verdicts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def rejected_workbooks(decoded: DataFrame) -> DataFrame:
-    """path and reason of every file that cannot be loaded."""
-    bad = workbook_verdicts(decoded.where(F.col("src_row").isNull())).where(F.col("verdict") != "ok")
-    return bad.select("path", F.concat_ws(": ", "verdict", F.array_join("missing_columns", ", ")).alias("reason"))
-
-
-def workbook_contacts(decoded: DataFrame) -> DataFrame:
-    """The raw contact rows of the files that are not rejected."""
-    closing = decoded.where(F.col("src_row").isNull())
-    good = closing.where(F.col("readable") & ~F.arrays_overlap("absent_columns", F.lit(list(CONTACT_KEY))))
-    rows = decoded.where(F.col("src_row").isNotNull()).drop("readable")
-    return rows.join(good.select("src_file"), "src_file", "left_semi")
+def _with_shared_strings(rows: DataFrame, strings: DataFrame) -> DataFrame:
+    """Fill in the cells that have only a number. The first of a row's carries its rest through the join."""
+    first = F.array_position(F.transform("string_nos", lambda number: number.isNotNull()), True) - 1
+    cells = (
+        rows.select("*", F.posexplode("string_nos").alias("column", "string_no"))
+        .where(F.col("string_no").isNotNull())
+        .withColumn("row", F.when(F.col("column") == first, F.struct(*RAW_CONTACTS.columns, "absent_columns")))
+        .select("origin", "src_file", "string_no", "column", "row")
+    )
+    texts = (F.max(F.when(F.col("column") == at, F.col("text"))).alias(name) for at, name in enumerate(SHEET_COLUMNS))
+    joined = lookup(cells, strings, ["src_file", "string_no"])
+    found = joined.groupBy("origin").agg(F.first("row", ignorenulls=True).alias("row"), *texts)
+    filled = (F.coalesce(name, f"row.{name}").alias(name) for name in SHEET_COLUMNS)
+    return found.select("row.src_file", "row.src_row", *filled, "row.absent_columns")
+
+
+def read_workbooks(spark: SparkSession, folder: Folder) -> Workbooks:
+    """Decode a folder of workbooks once. A file that is unreadable or lacks a required column gives no contacts."""
+    is_bad = ~F.col("readable") | F.arrays_overlap("absent_columns", F.lit(list(CONTACT_KEY)))
+    found = Figures(deferred=F.count("string_nos"))
+    decoded = scratch_table(decode_folder(spark, folder), found)
+    bad = decoded.where(F.col("readable").isNotNull() & is_bad)
+
+    rows = decoded.where(F.col("src_row").isNotNull())
+    contacts = rows.where(F.col("string_nos").isNull()).select(*RAW_CONTACTS.columns, "absent_columns")
+    if found["deferred"]:
+        # A faulty sheet may repeat a row number, so a row goes by where it was stored.
+        origin = F.struct("_metadata.file_name", "_metadata.row_index").alias("origin")
+        deferred = rows.where(F.col("string_nos").isNotNull()).select(*contacts.columns, "string_nos", origin)
+        strings = decoded.where(F.col("string_no").isNotNull()).select("src_file", "string_no", "text")
+        contacts = stack(contacts, _with_shared_strings(deferred, strings))
+
+    reason = F.concat_ws(": ", "verdict", F.array_join("missing_columns", ", ")).alias("reason")
+    rejected = workbook_verdicts(bad).select("path", reason)
+    return Workbooks(contacts.join(bad.select("src_file"), "src_file", "left_anti"), rejected)

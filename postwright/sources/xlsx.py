@@ -1,11 +1,13 @@
 """The cells of a workbook's first tab, read with the standard library. Spark has no reader for xlsx."""
 
-import io
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 # What a damaged, encrypted or foreign file raises on the way from its bytes to its cells.
@@ -23,14 +25,24 @@ UNREADABLE = (
 
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
+_CHUNK_BYTES = 1 << 14
+
 
 def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """The elements with a tag, in any namespace, without holding the part in memory."""
+    """The elements with a tag, in any namespace, that share a parent. Each leaves the tree as soon as it is whole."""
+    builder, parent = ElementTree.TreeBuilder(), None
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
+        for chunk in chain(iter(partial(stream.read, _CHUNK_BYTES), b""), [None]):
+            if chunk:
+                parser.feed(chunk)
+            else:
+                parser.close()
+            parent = document.find(f".//{{*}}{tag}/..") if parent is None else parent
+            if parent is not None:
+                whole = parent[: -1 if chunk else None]
+                del parent[: len(whole)]
+                yield from (element for element in whole if element.tag.rpartition("}")[2] == tag)
 
 
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -45,17 +57,18 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 def _text(item: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic hints."""
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), "".join(run.text or "" for run in runs))
+    namespace = item.tag[: item.tag.rfind("}") + 1]
+    text = "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
+    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str:
+def _cell_value(cell: ElementTree.Element, namespace: str) -> str | int:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(_text(item) for item in cell.findall("{*}is"))
-    value = cell.findtext("{*}v") or ""
+        return "".join(map(_text, cell.findall(f"{namespace}is")))
+    value = cell.findtext(f"{namespace}v", "")
     if value and kind == "s":
-        return shared[int(value)]
+        return int(value)
     if value and kind == "b":
         return str(value == "1")
     if value and kind == "n" and not value.lstrip("-").isdigit():
@@ -65,28 +78,42 @@ def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str:
 
 
 def _column_number(cell_name: str) -> int:
-    letters = cell_name.rstrip("0123456789").upper()
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in cell_name.rstrip("0123456789").upper():
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
+
 
+class Workbook:
+    """An xlsx archive that is read as a stream. Neither its rows nor its shared strings are ever held together."""
 
-def first_tab_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """Each stored row of the first tab: its number and its cells' text by column number, both from 1."""
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        workbook = _links(package, "")["officeDocument"]
-        links = _links(package, workbook)
+    def __init__(self, archive: BinaryIO):
+        self._package = zipfile.ZipFile(archive)
+        main = _links(self._package, "")["officeDocument"]
+        links = _links(self._package, main)
         tabs = [
             links[link]
-            for tab in _elements(package, workbook, "sheet")
+            for tab in _elements(self._package, main, "sheet")
             for attribute, link in tab.attrib.items()
             if attribute.endswith("}id")
         ]
-        strings = links.get("sharedStrings", "xl/sharedStrings.xml")
-        shared = [_text(item) for item in _elements(package, strings, "si")] if strings in package.namelist() else []
+        self._first_tab, self._strings = tabs[0], links.get("sharedStrings", "xl/sharedStrings.xml")
+
+    def shared_strings(self) -> Iterator[str]:
+        """The texts that cells refer to by number, from 0."""
+        if self._strings in self._package.namelist():
+            yield from map(_text, _elements(self._package, self._strings, "si"))
+
+    def rows(self) -> Iterator[tuple[int, dict[int, str | int]]]:
+        """Each stored row of the first tab: its number and its cells by column number, both from 1.
+
+        A cell is its text, or the number of a shared string.
+        """
         row_number = 0
-        for row in _elements(package, tabs[0], "row"):
+        for row in _elements(self._package, self._first_tab, "row"):
             row_number = int(row.get("r", row_number + 1))
-            cells, column = {}, 0
-            for cell in row.findall("{*}c"):
-                column = _column_number(cell.get("r")) if cell.get("r") else column + 1
-                cells[column] = _cell_text(cell, shared)
+            cells, column, namespace = {}, 0, row.tag.removesuffix("row")
+            for cell in row.findall(f"{namespace}c"):
+                column = _column_number(cell.get("r", "")) or column + 1
+                cells[column] = _cell_value(cell, namespace)
             yield row_number, cells

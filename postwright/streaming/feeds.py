@@ -1,24 +1,47 @@
 """Following a folder of arriving files, and entering each micro-batch in a store exactly once."""
 
+import logging
+import time
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
+from threading import Thread
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from postwright.operators.relational import stack
+from postwright.session import preferring
 from postwright.sources.csv_files import csv_reader, with_times
 from postwright.sources.filesystem import Location
+from postwright.sources.folders import Folder, report_passed_over
 from postwright.sources.sheets import stream_parquet_sheets
 from postwright.sources.store import Store
 from postwright.tables import Table
 
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+log = logging.getLogger(__name__)
+
+# A query copies the session's settings when it starts, so these hold for that moment alone.
+_STREAM_SETTINGS = {
+    # By default, the state of an aggregate lies on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# How often a running job looks for files that Spark's own listing leaves out.
+_SECONDS_BETWEEN_LOOKS = 10
 
 
 @dataclass(frozen=True)
 class Feed:
     """A folder, at any depth, in which whole Parquet or CSV files arrive.
 
+    Writers give a file a name that begins with '_' or '.' until it is whole. Such a file counts only if it has the
+    feed's extension, and any other is reported as passed over.
+
     Without an `interval` such as '1 minute', a job works off what has arrived and then stops.
     """
 
@@ -27,35 +50,73 @@ class Feed:
     files_per_batch: int = 1000
     interval: str | None = None
 
-    def read(self, spark: SparkSession, table: Table) -> DataFrame:
+
+class Intake:
+    """What the job of this `name` takes from a feed into a store.
+
+    Spark's file source passes over names that begin with '_' or '.'. Those files are copied to a folder beside the
+    job's checkpoint under other names, and the job follows both folders.
+    """
+
+    def __init__(self, store: Store, feed: Feed, name: str):
+        self._store, self._feed, self._name, self._spark = store, feed, name, store.spark
+        self._arrivals, self._copies = Folder(feed.path), Folder(f"{store.root}/_streams/{name}-copies", escaped=True)
+        self._hidden: set[str] = set()
+
+    def rows(self, table: Table) -> DataFrame:
         """The arriving rows of a table. A CSV file whose header is not the table's stops the job."""
-        if self.file_format == "csv":
-            return with_times(csv_reader(self._reader(spark), table).csv(self.path, enforceSchema=False), table)
-        return self._reader(spark).schema(table.ddl).format(self.file_format).load(self.path)
 
-    def read_parquet_sheets(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet_sheets(spark, self._reader(spark), self.path)
+        def read(reader: DataStreamReader, folder: Folder) -> DataFrame:
+            if self._feed.file_format == "csv":
+                return with_times(csv_reader(reader, table).csv(folder.path, enforceSchema=False), table)
+            return reader.schema(table.ddl).format(self._feed.file_format).load(folder.path)
+
+        return self._from_both(read)
+
+    def parquet_sheets(self) -> DataFrame:
+        return self._from_both(lambda reader, folder: stream_parquet_sheets(self._spark, reader, folder))
+
+    def files(self) -> DataFrame:
+        """Each arriving file, with the fields of a `File`. None is opened."""
+
+        def read(reader: DataStreamReader, folder: Folder) -> DataFrame:
+            schema = "path string, modificationTime timestamp, length bigint, content binary"
+            return folder.as_files(reader.schema(schema).format("binaryFile").load(folder.path))
+
+        return self._from_both(read)
 
-    def read_paths(self, spark: SparkSession) -> DataFrame:
-        """The full `path` of each arriving file. No file is opened."""
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        return self._reader(spark).schema(schema).format("binaryFile").load(self.path).select("path")
+    def start(self, rows: DataFrame, enter: Callable[[DataFrame], object]) -> StreamingQuery:
+        """Let `enter` write each micro-batch of rows that were derived from this intake; see `follow`."""
+        self._copy_hidden_files()
+        query = follow(rows, self._store, self._name, enter, self._feed.interval)
+        if self._feed.interval:
+            Thread(target=self._watch, args=[query], daemon=True).start()
+        return query
 
-    def _reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+    def _from_both(self, read: Callable[[DataStreamReader, Folder], DataFrame]) -> DataFrame:
+        Location(self._spark, self._copies.path).create_folder()
         # By default Spark passes over a file that is a week older than the newest; a late one must count.
-        return reader.option("maxFileAge", "36500d")
+        options = dict(maxFilesPerTrigger=self._feed.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
+        return stack(*(read(self._spark.readStream.options(**options), at) for at in (self._arrivals, self._copies)))
 
+    def _copy_hidden_files(self) -> None:
+        new = set(self._arrivals.hidden_files(self._spark)) - self._hidden
+        delivered = {name for name in new if name.lower().endswith(f".{self._feed.file_format}")}
+        self._arrivals.copy_delivered(self._spark, sorted(delivered), self._copies)
+        report_passed_over(self._feed.path, sorted(new - delivered))
+        self._hidden |= new
 
-def _keep_state_on_disk(spark: SparkSession) -> None:
-    """State is never evicted, so Spark's default of keeping it on the executors' heaps is replaced."""
-    if spark.conf.get(_PROVIDER_SETTING).endswith(".HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-        spark.conf.set(_PROVIDER_SETTING, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    def _watch(self, query: StreamingQuery) -> None:
+        while query.isActive:
+            try:
+                self._copy_hidden_files()
+            except (OSError, Py4JError):
+                log.exception("Could not look for hidden files in %s; trying again", self._feed.path)
+            time.sleep(_SECONDS_BETWEEN_LOOKS)
 
 
 def follow(
-    rows: DataFrame, feed: Feed, store: Store, name: str, enter: Callable[[DataFrame], object]
+    rows: DataFrame, store: Store, name: str, enter: Callable[[DataFrame], object], interval: str | None
 ) -> StreamingQuery:
     """Start a query that lets `enter` write each micro-batch, resuming where the last query of its name stopped.
 
@@ -77,7 +138,9 @@ def follow(
             enter(batch)
             store.save_state(last_batch, number)
 
-    _keep_state_on_disk(rows.sparkSession)
-    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(enter_once).trigger(**trigger).start()
+    with ExitStack() as settings:
+        for setting, value in _STREAM_SETTINGS.items():
+            settings.enter_context(preferring(rows.sparkSession, setting, value))
+        return writer.foreachBatch(enter_once).trigger(**trigger).start()

@@ -1,24 +1,26 @@
 """The live jobs. Each runs the same operators as its batch counterpart and ends with the same result.
 
-A late row counts however late it is, so there are no watermarks: state grows with the number of keys, not with the
-number of rows. Aggregates combine each batch before the shuffle, so a hot key costs one row per task, and a batch
-writes only the keys that it changed.
+A late row counts however late it is, so there are no watermarks. Where keys keep coming, as days and messages do, the
+query holds no state: each batch is merged with the stored partitions that it touches. The other jobs are streaming
+aggregates. Either way a batch is combined before its shuffle, so a hot key costs one row per task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postwright.operators import audit, contacts, delivery, recording, reports
+from postwright.operators import audit, contacts, delivery, reports
 from postwright.operators.accounts import DEFAULT_SETTINGS, sender_states
-from postwright.operators.relational import in_range_of, lookup, stack
+from postwright.operators.relational import lookup, scalar, stack
 from postwright.operators.sending import sender_daily_counts
-from postwright.plans.ledger import record_results
-from postwright.session import materialize, scratch_table
+from postwright.plans.daily_run import record_arrivals
+from postwright.session import Figures, materialize, scratch_table
+from postwright.sources.byte_ranges import File
 from postwright.sources.folders import Folder
 from postwright.sources.sheets import csv_sheets
 from postwright.sources.store import Store
-from postwright.streaming.feeds import Feed, follow
+from postwright.streaming.feeds import Feed, Intake
+from postwright.streaming.send_logs import add_daily_counts, follow_send_logs
 from postwright.streaming.tables import (
     CAMPAIGN_WINDOWS,
     CURRENT_CONTACTS,
@@ -38,50 +40,55 @@ from postwright.tables import (
     SEND_LOG,
     SEND_OUTCOMES,
     SHEET_COLUMNS,
-    Table,
 )
 
 
-def _mirror(aggregate: DataFrame, feed: Feed, store: Store, table: Table) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate by upserting the rows that each batch changes."""
-    return follow(aggregate, feed, store, table.name, lambda changed: store.upsert(table, changed))
-
-
 def _with_stored(arrived: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The arrived rows together with the stored rows of the same keys."""
     return stack(arrived, lookup(stored, arrived.select(key).distinct(), key, "left_semi").select(*arrived.columns))
 
 
 def stream_daily_counts(store: Store, feed: Feed) -> StreamingQuery:
-    """Count sends per sender and day from arriving send log records."""
-    return _mirror(sender_daily_counts(feed.read(store.spark, SEND_LOG)), feed, store, SENDER_DAILY_COUNTS)
+    """Count sends per sender and day from arriving send log records. CSV logs may also grow in place.
+
+    Each batch's counts are added to the stored ones of its days, so a batch costs the same however old the log is.
+    """
+    if feed.file_format == "csv":
+        return follow_send_logs(store, Folder(feed.path), feed.interval, everything=False)
+
+    def enter(sends: DataFrame) -> None:
+        counted = Figures(days=F.collect_set(SENDER_DAILY_COUNTS.partition()))
+        counts = scratch_table(sender_daily_counts(sends), counted)
+        add_daily_counts(store, counts, counted["days"])
+
+    intake = Intake(store, feed, SENDER_DAILY_COUNTS.name)
+    return intake.start(intake.rows(SEND_LOG), enter)
 
 
 def stream_sender_states(store: Store, feed: Feed) -> StreamingQuery:
     """Track from arriving outcomes when each sender last hit a quota and when it is released."""
-    return _mirror(sender_states(feed.read(store.spark, SEND_OUTCOMES)), feed, store, SENDER_STATES)
+    intake = Intake(store, feed, SENDER_STATES.name)
+    return intake.start(sender_states(intake.rows(SEND_OUTCOMES)), lambda changed: store.upsert(SENDER_STATES, changed))
 
 
 def stream_contacts(store: Store, feed: Feed) -> StreamingQuery:
     """Keep each contact's first row in sheet order, whenever that row arrives. Sheets are read by their headers.
 
-    Of CSV sheets only the paths are streamed. Each batch reads its sheets in blocks and merges them with the table.
+    Of CSV sheets only the names are streamed. Each batch reads its sheets in blocks and merges them with the table.
     """
     cells = [name for name in SHEET_COLUMNS if name not in CONTACT_KEY]
 
     def enter(arrived: DataFrame) -> None:
-        if files := [row.path for row in arrived.collect()]:
-            rows = contacts.clean_contacts(csv_sheets(store.spark, Folder(feed.path), files))
-            new = scratch_table(contacts.first_per_contact(rows, cells))
-            known = lookup(store.read_or_empty(CURRENT_CONTACTS), new.select(*CONTACT_KEY), CONTACT_KEY, "left_semi")
-            store.upsert(CURRENT_CONTACTS, contacts.first_of_firsts(stack(new, known), cells))
-        elif not store.has(CURRENT_CONTACTS):
-            store.clear(CURRENT_CONTACTS)
+        rows = contacts.clean_contacts(csv_sheets(store.spark, [File(*file) for file in arrived.collect()]))
+        new = scratch_table(contacts.first_per_contact(rows, cells))
+        known = lookup(store.read_or_empty(CURRENT_CONTACTS), new.select(*CONTACT_KEY), CONTACT_KEY, "left_semi")
+        store.upsert(CURRENT_CONTACTS, contacts.first_of_firsts(stack(new, known), cells))
 
+    intake = Intake(store, feed, CURRENT_CONTACTS.name)
     if feed.file_format != "parquet":
-        return follow(feed.read_paths(store.spark), feed, store, CURRENT_CONTACTS.name, enter)
-    cleaned = contacts.clean_contacts(feed.read_parquet_sheets(store.spark))
-    return _mirror(contacts.first_per_contact(cleaned, cells), feed, store, CURRENT_CONTACTS)
+        return intake.start(intake.files(), enter)
+    firsts = contacts.first_per_contact(contacts.clean_contacts(intake.parquet_sheets()), cells)
+    return intake.start(firsts, lambda changed: store.upsert(CURRENT_CONTACTS, changed))
 
 
 def stream_campaign_windows(store: Store, feed: Feed) -> StreamingQuery:
@@ -91,17 +98,18 @@ def stream_campaign_windows(store: Store, feed: Feed) -> StreamingQuery:
         names = store.read(CAMPAIGNS).select(F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"))
         store.upsert(CAMPAIGN_WINDOWS, reports.with_success_rate(names.join(materialize(counts), "campaign_id")))
 
-    counts = reports.sliding_campaign_counts(feed.read(store.spark, LEDGER))
-    return follow(counts, feed, store, CAMPAIGN_WINDOWS.name, enter)
+    intake = Intake(store, feed, CAMPAIGN_WINDOWS.name)
+    return intake.start(reports.sliding_campaign_counts(intake.rows(LEDGER)), enter)
 
 
 def stream_outcomes(store: Store, feed: Feed) -> StreamingQuery:
-    """Apply arriving outcomes to companies and ledger.
+    """Record arriving outcomes in companies, ledger and send log, and rest the senders that hit a quota.
 
-    The query's state holds each company's last outcome by time, so an older one that arrives late loses.
+    Each company ends with its last outcome by time, so an older one that arrives late loses. Once every message of
+    the open run has an outcome, the run is closed and its companies are checked, and the next one can be planned.
     """
-    results = recording.last_results(feed.read(store.spark, SEND_OUTCOMES))
-    return follow(results, feed, store, "outcomes", lambda changed: record_results(store, changed))
+    intake = Intake(store, feed, "outcomes")
+    return intake.start(intake.rows(SEND_OUTCOMES), lambda outcomes: record_arrivals(store, outcomes))
 
 
 def stream_attempts(store: Store, feed: Feed, max_tries: int = DEFAULT_SETTINGS.max_retries) -> StreamingQuery:
@@ -112,12 +120,13 @@ def stream_attempts(store: Store, feed: Feed, max_tries: int = DEFAULT_SETTINGS.
     """
 
     def enter(attempts: DataFrame) -> None:
-        stored = in_range_of(store.read_beside(LEADING_TRIES, attempts), attempts, "message_id")
+        stored = store.read_parts(LEADING_TRIES, scalar(attempts, F.collect_set(LEADING_TRIES.partition())))
         tries = _with_stored(delivery.classified_tries(attempts), stored, "message_id").distinct()
         leading = store.upsert(LEADING_TRIES, delivery.leading_tries(tries, max_tries))
         store.upsert(MESSAGE_OUTCOMES, delivery.decide(leading))
 
-    return follow(feed.read(store.spark, DELIVERY_ATTEMPTS), feed, store, MESSAGE_OUTCOMES.name, enter)
+    intake = Intake(store, feed, MESSAGE_OUTCOMES.name)
+    return intake.start(intake.rows(DELIVERY_ATTEMPTS), enter)
 
 
 def stream_run_status(store: Store, feed: Feed) -> StreamingQuery:
@@ -128,4 +137,5 @@ def stream_run_status(store: Store, feed: Feed) -> StreamingQuery:
         current = store.upsert(CURRENT_RUN_EVENTS, audit.since_last_start(known))
         store.upsert(RUN_STATUS, audit.run_status(current))
 
-    return follow(audit.run_events(feed.read(store.spark, AUDIT_LINES)), feed, store, RUN_STATUS.name, enter)
+    intake = Intake(store, feed, RUN_STATUS.name)
+    return intake.start(audit.run_events(intake.rows(AUDIT_LINES)), enter)

@@ -12,8 +12,8 @@ from postwright.sources.store import Store
 from postwright.streaming.feeds import Feed
 
 
-def replay(rows: DataFrame, job: Callable[[Store, Feed], StreamingQuery], store: Store, deliveries: int = 3) -> None:
-    """Hand all rows, unchanged, to a job as files in several deliveries.
+def replay(rows: DataFrame, job: Callable[[Store, Feed], StreamingQuery], store: Store, deliveries: int = 3) -> Feed:
+    """Hand all rows, unchanged, to a job as files in several deliveries, and return the feed that has them.
 
     A hash decides each row's delivery, so rows arrive out of time order. The job stops before the last
     delivery and is started again for it, which takes it through a recovery from its checkpoint.
@@ -31,3 +31,4 @@ def replay(rows: DataFrame, job: Callable[[Store, Feed], StreamingQuery], store:
             if waiting[number].exists():
                 waiting[number].move_to(Location(spark, f"{feed.path}/{number}"))
         job(store, feed).awaitTermination()
+    return feed

@@ -1,13 +1,24 @@
 """The tables that the live jobs keep up to date."""
 
-from postwright.tables import CONTACT_KEY, RAW_CONTACTS, Table
+from postwright.tables import CONTACT_KEY, RAW_CONTACTS, SEND_LOG, Table
 
 SENDER_DAILY_COUNTS = Table(
     "sender_daily_counts",
     dict(sender_email="string", day="date", sends="bigint", failed="bigint"),
     key=("sender_email", "day"),
+    day_column="day",
 )
 
+# `last_settled` is the last send that later bytes of the log can no longer take back.
+LOG_COUNTS = Table(
+    "log_counts",
+    dict(path="string", **SENDER_DAILY_COUNTS.types, last_sent="timestamp", last_settled="timestamp"),
+    key=("path", "sender_email", "day"),
+    day_column="day",
+)
+BAD_LOG_RECORDS = Table("bad_log_records", dict(path="string", position="bigint", record="string", reason="string"))
+LOG_TAILS = Table("log_tails", BAD_LOG_RECORDS.types | SEND_LOG.types)
+
 SENDER_STATES = Table(
     "sender_states",
     dict(sender_email="string", last_seen="timestamp", last_exhausted_at="timestamp", blocked_until="timestamp"),
@@ -51,6 +62,9 @@ RUN_STATUS = Table(
 
 LIVE_TABLES = (
     SENDER_DAILY_COUNTS,
+    LOG_COUNTS,
+    BAD_LOG_RECORDS,
+    LOG_TAILS,
     SENDER_STATES,
     CURRENT_CONTACTS,
     CAMPAIGN_WINDOWS,

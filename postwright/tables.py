@@ -11,6 +11,9 @@ from postwright.functions.times import utc_day
 # Ranges of about a million ids take turns in this many partitions, so recent ids lie in one or two of them.
 _ID_RANGE_BITS, _ID_PARTITIONS = 20, 256
 
+# The partition of a dated table's rows that have no date.
+UNDATED = "undated"
+
 
 class LayoutError(ValueError):
     """A table or a column that a job needs is absent."""
@@ -29,7 +32,8 @@ class Table:
     """A table's name and column types, and how a store keeps it.
 
     An upsert replaces all rows that share a `key` with one of its rows. A table with `day_column` is
-    partitioned by the UTC day of that timestamp, and one with `range_column` by ranges of that id.
+    partitioned by the UTC day of that timestamp or date, and one with `range_column` by ranges of that id. Files are
+    sorted by a `lookup_column` and carry Bloom filters of it, so that its values are found without reading the rest.
     """
 
     name: str
@@ -37,17 +41,21 @@ class Table:
     key: tuple[str, ...] = ()
     day_column: str | None = None
     range_column: str | None = None
+    lookup_column: str | None = None
     file_format: str = "parquet"
 
     @property
-    def is_partitioned(self) -> bool:
-        return bool(self.day_column or self.range_column)
+    def partition_column(self) -> str | None:
+        return self.day_column or self.range_column
 
     def partition(self) -> Column:
         """The name of a row's partition. Days sort in time order, with undated rows last."""
         if self.day_column:
-            return F.coalesce(utc_day(self.day_column).cast("string"), F.lit("undated"))
-        return F.pmod(F.shiftright(self.range_column, _ID_RANGE_BITS), _ID_PARTITIONS).cast("string")
+            day = F.col(self.day_column) if self.types[self.day_column] == "date" else utc_day(self.day_column)
+            return F.coalesce(day.cast("string"), F.lit(UNDATED))
+        if self.range_column:
+            return F.pmod(F.shiftright(F.zeroifnull(self.range_column), _ID_RANGE_BITS), _ID_PARTITIONS).cast("string")
+        return F.lit("all")
 
     @property
     def columns(self) -> list[str]:
@@ -128,6 +136,7 @@ LEDGER = Table(
     ),
     key=("id",),
     day_column="sent_date",
+    lookup_column="company_id",
 )
 
 CAMPAIGNS = Table(
@@ -260,8 +269,26 @@ OUTBOX = Table(
     ),
 )
 
+# The messages of runs that were planned elsewhere, and so have their ids already and no place in the outbox.
+ADOPTED_MESSAGES = Table("adopted_messages", dict(run_at="timestamp", message_id="bigint", company_id="bigint"))
+
+# What companies and ledger said about each company of the run that was recorded last.
+RUN_CHECK = Table(
+    "run_check",
+    dict(
+        company_id="bigint",
+        company_status="string",
+        company_time="timestamp",
+        ledger_status="string",
+        ledger_time="timestamp",
+        ledger_rows="bigint",
+        ledger_mismatches="bigint",
+        verdict="string",
+    ),
+)
+
 # The messages that a job has entered already, so that neither a rerun nor a redelivery counts one twice.
-RECORDED_OUTCOMES = Table("recorded_outcomes", SEND_OUTCOMES.types)
+RECORDED_OUTCOMES = Table("recorded_outcomes", SEND_OUTCOMES.types, lookup_column="company_id")
 TRACKED_MESSAGES = Table("tracked_messages", dict(message_id="bigint", campaign_id="bigint", status="string"))
 TRACKED_DELIVERIES = Table("tracked_deliveries", dict(campaign_id="bigint", fingerprint="string"))
 
@@ -278,6 +305,7 @@ REJECTED_ACCOUNT_FILES = Table("rejected_account_files", dict(path="string", rea
 REJECTED_LOG_RECORDS = Table("rejected_log_records", dict(path="string", record="string", reason="string"))
 REJECTED_TEMPLATES = Table("rejected_templates", dict(path="string", reason="string"))
 REJECTED_SENDS = Table("rejected_sends", dict(campaign_id="bigint", **SEND_LOG.types, reason="string"))
+UNRECOVERED_SENDS = Table("unrecovered_sends", SEND_LOG.types | dict(reason="string"))
 QUARANTINED_LEDGER = Table("quarantined_sent_emails", LEDGER.types | dict(fault="string"))
 
 REPAIR_LOG = Table(
@@ -300,6 +328,8 @@ STORED_TABLES = (
     AUDIT_LINES,
     MAIL_TEMPLATES,
     OUTBOX,
+    ADOPTED_MESSAGES,
+    RUN_CHECK,
     RECORDED_OUTCOMES,
     TRACKED_MESSAGES,
     TRACKED_DELIVERIES,
@@ -311,6 +341,7 @@ STORED_TABLES = (
     REJECTED_LOG_RECORDS,
     REJECTED_TEMPLATES,
     REJECTED_SENDS,
+    UNRECOVERED_SENDS,
     QUARANTINED_LEDGER,
     REPAIR_LOG,
 )

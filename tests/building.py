@@ -61,6 +61,13 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def scan_metric(rows: DataFrame, name: str) -> int:
+    """Run a plan with one scan and no shuffle, and return one of Spark's metrics of that scan."""
+    fresh = rows.select("*")
+    fresh.collect()
+    return fresh._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
 def snapshot_rows(folder: str, table: Table) -> list[dict]:
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 
@@ -107,16 +114,23 @@ def workbook_from_xml(rows: str, shared_strings: str = "") -> bytes:
     return content.getvalue()
 
 
-def workbook(*rows: Sequence[str | float | None]) -> bytes:
-    """An xlsx file with the given rows of cells. None is an absent cell."""
+def workbook(*rows: Sequence[str | float | None], shared: bool = False) -> bytes:
+    """An xlsx file with the given rows of cells, and texts in them or `shared`. None is an absent cell."""
+    numbers: dict[str, int] = {}
+
+    def text(value: str) -> str:
+        return f"<t>{escape(value, {'\r': '&#13;'})}</t>"
 
     def cell(name: str, value: str | float) -> str:
+        if isinstance(value, str) and shared:
+            return f'<c r="{name}" t="s"><v>{numbers.setdefault(value, len(numbers))}</v></c>'
         if isinstance(value, str):
-            return f'<c r="{name}" t="inlineStr"><is><t>{escape(value, {"\r": "&#13;"})}</t></is></c>'
+            return f'<c r="{name}" t="inlineStr"><is>{text(value)}</is></c>'
         return f'<c r="{name}"><v>{value}</v></c>'
 
     def row(number: int, values: Sequence) -> str:
         cells = (cell(f"{chr(ord('A') + n)}{number}", value) for n, value in enumerate(values) if value is not None)
         return f'<row r="{number}">{"".join(cells)}</row>'
 
-    return workbook_from_xml("".join(row(number, values) for number, values in enumerate(rows, 1)))
+    sheet = "".join(row(number, values) for number, values in enumerate(rows, 1))
+    return workbook_from_xml(sheet, "".join(f"<si>{text(value)}</si>" for value in numbers))

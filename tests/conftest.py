@@ -1,13 +1,16 @@
 import os
 from collections.abc import Callable, Iterator
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from postwright import Store, build_session
-from postwright.tables import Table
+from postwright.streaming.feeds import Feed
+from postwright.tables import COMPANIES, MAIL_TEMPLATES, SENDER_ACCOUNTS, Table
 from tests import awkward
-from tests.building import arrow_table
+from tests.building import arrow_table, write_files
 
 # A session far from UTC, with partitions that are never merged, so that even a few rows cross task boundaries.
 # The larger code cache and the smaller memory pages only make many tiny jobs faster.
@@ -86,3 +89,34 @@ def frame(spark) -> Callable[..., DataFrame]:
         return spark.createDataFrame(arrow_table(table, rows), table.ddl)
 
     return build
+
+
+@pytest.fixture
+def desk(store, frame) -> Store:
+    """Ten queued companies, three accounts and one template."""
+    queue = (dict(id=n, company_name=f"Firm {n}", hr_email=f"hr@firm{n}.example") for n in range(1, 11))
+    accounts = (dict(pos=n, sender_email=sender) for n, sender in enumerate("abc"))
+    template = dict(name="job_inquiry", subject="{position}", body="Dear {company_name}")
+    store.append(COMPANIES, frame(COMPANIES, *queue))
+    store.append(SENDER_ACCOUNTS, frame(SENDER_ACCOUNTS, *accounts))
+    store.append(MAIL_TEMPLATES, frame(MAIL_TEMPLATES, template))
+    return store
+
+
+@pytest.fixture
+def feed(tmp_path) -> Feed:
+    return Feed(write_files(tmp_path / "inbox", {}), files_per_batch=1)
+
+
+@pytest.fixture
+def arrive(feed) -> Callable[..., str]:
+    """Put one more whole file of rows into the feed."""
+    numbers = count()
+
+    def write(table: Table, *rows: dict) -> str:
+        draft, path = f"{feed.path}/_draft", f"{feed.path}/{next(numbers)}.parquet"
+        pq.write_table(arrow_table(table, rows), draft)
+        os.rename(draft, path)
+        return path
+
+    return write

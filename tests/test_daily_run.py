@@ -29,18 +29,6 @@ from tests.stopping import stopped
 NINE, TEN = utc("2024-01-31 09:00"), utc("2024-01-31 10:00")
 
 
-@pytest.fixture
-def desk(store, frame) -> Store:
-    """Ten queued companies, three accounts and one template."""
-    queue = (dict(id=n, company_name=f"Firm {n}", hr_email=f"hr@firm{n}.example") for n in range(1, 11))
-    accounts = (dict(pos=n, sender_email=sender) for n, sender in enumerate("abc"))
-    template = dict(name="job_inquiry", subject="{position}", body="Dear {company_name}")
-    store.append(COMPANIES, frame(COMPANIES, *queue))
-    store.append(SENDER_ACCOUNTS, frame(SENDER_ACCOUNTS, *accounts))
-    store.append(MAIL_TEMPLATES, frame(MAIL_TEMPLATES, template))
-    return store
-
-
 def tries(*messages: tuple) -> list[dict]:
     """The tries of messages that are given as (company_id, sender, reply, further replies...)."""
     return [

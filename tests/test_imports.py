@@ -1,19 +1,23 @@
 """Importing operators' files. All file contents here, damaged ones and passwords included, are made up."""
 
+import bz2
 import csv
+import gzip
 import io
 import re
 from collections import Counter
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postwright.plans import daily_run, imports
 from postwright.plans.run_state import saved_cursor, whole_send_log
 from postwright.queries import files
-from postwright.sources.folders import Folder, restore_files
+from postwright.sources.folders import Folder, dealt_out, restore_files, task_bytes
 from postwright.sources.logs import read_send_log_records
 from postwright.tables import DATA_FILES, EXHAUSTED_SENDERS, HOST_FILES, MAIL_TEMPLATES, SEND_LOG, SENDER_ACCOUNTS
 from tests.building import records, snapshot_rows, tuples, utc, write_files
@@ -77,6 +81,14 @@ def test_a_whole_record_is_never_cut_up_even_after_a_torn_one(store, tmp_path):
     assert tuples(report.rejected, "record") == [(f'{start}"Torn',)]
 
 
+def test_a_record_torn_inside_a_quoted_time_does_not_swallow_good_ones(store, tmp_path):
+    start = "a@x.example,b@y.example,2024-01-30 10:00:00,success,"
+    lines = [HEADER, 'a@x.example,b@y.example,"2024-01-3', f"{start}One", f"{start}Two", f'{start}",Odd,Inc"']
+    report = imports.import_send_logs(store, Folder(write_files(tmp_path / "logs", {"log.csv": "\n".join(lines)})))
+    assert tuples(report.imported, "company_name") == [(",Odd,Inc",), ("One",), ("Two",)]
+    assert tuples(report.rejected, "record") == [(lines[1],)]
+
+
 FIELDS = st.lists(st.sampled_from([*'",\n\r \\xé😀', "\r\n", ",2024-01-29 09:00:00,"]), max_size=6).map("".join)
 
 
@@ -93,17 +105,55 @@ def test_whatever_the_csv_module_writes_reads_back_unchanged(spark, tmp_path_fac
     assert texts == Counter((*(field or None for field in row), None) for row in written * 2)
 
 
-def test_files_are_read_whatever_their_names_but_bookkeeping_is_not(spark, tmp_path):
+def test_files_are_read_whatever_their_names_but_bookkeeping_is_not(spark, tmp_path, caplog):
     delivered = ["a.txt", "_b 100%.txt", ".c.txt", "_old/[d].txt", "desk/_old/_e.txt"]
     others = ["_SUCCESS", "._a.txt", "_temporary/0/f.txt", "_g.other"]
     folder = write_files(tmp_path / "in", {name: name for name in delivered + others} | {"_empty.txt": ""})
     expected = [(name, name.encode()) for name in delivered] + [("_empty.txt", None)]
     assert tuples(Folder(folder, "*.txt").files(spark), "path", "content") == sorted(expected)
+    assert f"Passed over 2 files in {folder}: ._a.txt, _temporary/0/f.txt" in caplog.text
     write_files(tmp_path / "in", {"h.txt._COPYING_": "half"})
     with pytest.raises(ValueError, match="still being delivered"):
         Folder(folder).files(spark)
 
 
+ODD_NAMES = [".gitlab/run", "_temporary/run", "._run", "run 10:30", "100% [a]{b}*?#é", "run._COPYING_/run"]
+
+
+def test_audit_logs_and_templates_are_read_whatever_their_names_or_folders(store, tmp_path):
+    logs = Folder(write_files(tmp_path / "the: logs", {f"{name}.log": name for name in ODD_NAMES}))
+    expected = sorted((f"{name}.log", name) for name in ODD_NAMES)
+    assert tuples(imports.import_audit_logs(store, logs), "log_file", "line") == expected
+    templates = Folder(write_files(tmp_path / "templates", {f"{name}.html": name for name in ODD_NAMES}))
+    assert tuples(imports.import_templates(store, templates).imported, "body") == sorted(zip(ODD_NAMES))
+
+
+def test_compression_is_told_from_the_content_and_no_file_fails_the_others(store, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16"})
+    text = b"first\r\nsecond\n"
+    packed = {
+        "plain.log.gz": text,
+        "gzip.log": gzip.compress(text[:3]) + gzip.compress(text[3:]),
+        "bzip2.log.gz": bz2.compress(text),
+        **{f"{codec}.log": pa.compress(text, codec, asbytes=True) for codec in ("zstd", "lz4")},
+    }
+    others = {"lookalike.log": b"BZh is how this begins\nand ends", "cut.gz": gzip.compress(text, mtime=0)[:-9]}
+    lines = tuples(imports.import_audit_logs(store, Folder(write_files(tmp_path / "logs", packed | others))))
+    contents = dict.fromkeys(packed, text) | others
+    assert lines == [
+        (path, n, "run", line.decode(errors="replace"))
+        for path in sorted(contents)
+        for n, line in enumerate(contents[path].splitlines(), 1)
+    ]
+
+
+def test_a_large_log_is_spread_over_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "64k"})
+    log = Folder(write_files(tmp_path / "logs", {"run.log": "a line\n" * 200_000}), "*.{log,txt}").listing(spark)
+    blocks = dealt_out(spark, log, task_bytes(spark, log)).groupBy(F.spark_partition_id()).count()
+    assert tuples(blocks, "count") == [(1,)] * 22
+
+
 def test_the_sample_hosts_logs_and_templates_read_as_plain_python_reads_them(spark, sample_tables):
     lines, templates = [], []
     for path, kind, _, _, content in map(dict.values, snapshot_rows(sample_tables, HOST_FILES)):

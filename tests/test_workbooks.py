@@ -1,6 +1,8 @@
 """Workbooks are written by the tests from known cells, so the expected results do not rest on the decoder."""
 
+import io
 import re
+import tracemalloc
 from random import Random
 
 import pyarrow.parquet as pq
@@ -8,8 +10,9 @@ import pytest
 
 from postwright.plans import contacts
 from postwright.queries import files
+from postwright.sources import workbooks
 from postwright.sources.folders import Folder
-from postwright.sources.xlsx import first_tab_rows
+from postwright.sources.xlsx import Workbook
 from postwright.tables import COMPANIES, CONTACT_KEY, DATA_FILES, LEDGER, SHEET_COLUMNS
 from tests import awkward
 from tests.building import arrow_table, records, tuples, workbook, workbook_from_xml, write_files
@@ -74,7 +77,7 @@ def test_loading_and_validating_agree_with_plain_python(spark, tmp_path):
 def test_every_kind_of_cell_becomes_text():
     shared = "<si><t>plain</t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si>"
     cells = {
-        '<c r="A3" t="s"><v>1</v></c>': (1, "rich"),
+        '<c r="A3" t="s"><v>1</v></c>': (1, 1),
         '<c t="inlineStr"><is><t>a_x000D_b</t></is></c>': (2, "a\rb"),
         '<c r="D3"><v>1.998E3</v></c>': (4, "1998"),
         '<c r="E3"><v>12345678901234567890</v></c>': (5, "12345678901234567890"),
@@ -82,8 +85,41 @@ def test_every_kind_of_cell_becomes_text():
         '<c r="G3" t="b"><v>1</v></c>': (7, "True"),
         '<c r="AB3"/>': (28, ""),
     }
-    content = workbook_from_xml(f'<row r="3">{"".join(cells)}</row><row/>', shared)
-    assert list(first_tab_rows(content)) == [(3, dict(cells.values())), (4, {})]
+    book = Workbook(io.BytesIO(workbook_from_xml(f'<row r="3">{"".join(cells)}</row><row/>', shared)))
+    assert list(book.shared_strings()) == ["plain", "rich"]
+    assert list(book.rows()) == [(3, dict(cells.values())), (4, {})]
+
+
+@pytest.mark.parametrize("held_bytes", [0, 3000, 1 << 20], ids=["none held", "some held", "all held"])
+def test_shared_strings_give_the_same_contacts_whether_held_or_joined(store, tmp_path, monkeypatch, held_bytes):
+    monkeypatch.setattr(workbooks, "HELD_STRING_BYTES", held_bytes)
+    sheets = {f"{n:02}.xlsx": rows for n, rows in enumerate(random_sheets(seed=6).values())}
+    contents = {
+        path: workbook(list(rows[0]), *(list(row.values()) for row in rows), shared=True)
+        for path, rows in sheets.items()
+    }
+    # A made-up damaged file.
+    contents["dangling.xlsx"] = workbook_from_xml('<row><c t="s"><v>1</v></c></row>', "<si><t>one</t></si>")
+    folder = Folder(write_files(tmp_path / "delivery", contents))
+
+    assert ("dangling.xlsx", "unreadable") in tuples(contacts.load_workbooks(store, folder).rejected)
+    assert records(store.read(COMPANIES).orderBy("id")) == expected_companies(sheets)
+    verdicts = tuples(contacts.check_workbooks(store.spark, folder))
+    assert verdicts[:-1] == [(path, *expected_verdict(rows)) for path, rows in sheets.items()]
+
+
+def test_reading_a_workbook_takes_no_more_memory_as_it_grows():
+    def peak_bytes(rows: int) -> int:
+        archive = io.BytesIO(workbook(*([f"Firm {n}", f"hr@firm{n}.example"] for n in range(rows)), shared=True))
+        tracemalloc.start()
+        try:
+            book = Workbook(archive)
+            assert (sum(1 for _ in book.shared_strings()), sum(1 for _ in book.rows())) == (2 * rows, rows)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(40_000) < 1.5 * peak_bytes(2000)
 
 
 @pytest.fixture

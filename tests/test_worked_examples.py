@@ -257,3 +257,90 @@ def test_the_analysis_covers_every_column_and_ten_days(ask):
     assert len(analysis) == 33 and analysis["companies", "founded_year"] == ("int", 0, 0, 0, 0, 0, None)
     assert analysis["campaigns", "status"] == ("string", 6, 1, 2, 4, 2, utc("2024-01-31"))
     assert [analysis["campaigns", column][4] for column in ("start_date", "success_rate", "name")] == [6, 1, 0]
+
+
+def test_the_summary_goes_by_exact_status_and_the_report_of_attempts_by_time(ask):
+    companies = rows(
+        "id status sent_timestamp",
+        *[(1, "sent", NOON), (2, "sent", None), (3, "sent", after(DAY / 2)), (4, "Sent", NOON)],
+        *[(5, "failed", None), (6, None, after(-DAY))],
+    )
+    assert tuples(ask(reports.sent_summary, companies=companies)) == [(3, 1, 1, after(DAY / 2))]
+    assert tuples(ask(reports.attempted_report), "place", "id") == [(1, 3), (2, 4), (3, 1), (4, 6)]
+
+
+def test_the_latest_failures_need_a_campaign_and_undated_ones_come_last(ask):
+    sends = rows("id campaign_id sent_date", (1, 1, NOON), (2, 1, None), (3, 1, NOON), (4, 9, NOON), status="failed")
+    sends += rows("id status", (5, "FAILED"), (6, "sent"), campaign_id=1, sent_date=after(1))
+    latest = ask(reports.latest_failed_emails, sent_emails=sends, campaigns=rows("id name", (1, "spring")))
+    assert tuples(latest, "place", "id", "campaign_name") == [(1, 3, "spring"), (2, 1, "spring"), (3, 2, "spring")]
+
+
+def test_the_tails_of_the_logs_keep_repeats_and_end_with_the_newest(ask):
+    sends = rows("sender_email date_sent", *(("a", after(n)) for n in range(30)), ("a", after(29)), (None, after(29)))
+    latest = tuples(ask(reports.latest_sends, send_log=[*sends, {}]), "place", "sender_email", "date_sent")
+    assert latest[0] == (1, "a", after(12))
+    assert latest[17:] == [(18, None, after(29)), (19, "a", after(29)), (20, "a", after(29))]
+    tail = ask(audit.status_page_tail, audit_lines=log("run", *"abcdefghij", "", "a") + log("login", "x"))
+    assert tuples(tail, "place", "line_no", "line") == list(zip(range(1, 11), range(3, 13), [*"cdefghij", "", "a"]))
+
+
+def test_stored_campaign_totals_are_summed_listed_and_held_against_the_ledger(ask):
+    stored = rows(
+        "id name status start_date end_date total_sent total_failed success_rate",
+        (1, "one", "completed", after(-DAY), NOON, 2, 1, 90.0),
+        (2, "two", "completed", after(-DAY), None, 0, None, None),
+        (3, "three", "active", NOON, None, 0, 0, 0.0),
+    )
+    summary = ask(campaigns.all_campaigns_summary, campaigns=stored)
+    assert tuples(summary) == [("All Campaigns", after(-DAY), NOON, None, 2, 1, 45.0)]
+    assert tuples(ask(campaigns.recent_campaigns), "place", "name") == [(1, "two"), (2, "one")]
+    sends = [("sent", NOON), ("sent", None), ("failed", after(1)), ("bounced", after(1))]
+    drift = ask(campaigns.campaign_totals_drift, sent_emails=rows("status sent_date", *sends, campaign_id=1))
+    assert tuples(drift) == [(1, 2, 1, 2, 1, 2, True), (2, 0, None, 0, 0, 0, False)]
+
+
+def test_an_account_keeps_its_own_zeros_and_takes_its_providers_limit(ask):
+    accounts = rows(
+        "pos sender_email use_tls batch_delay enabled",
+        (0, "a@b@GMAIL.com", False, 0, None),
+        (1, "a@mail.outlook.com", None, None, True),
+        (2, "a@postbox.example", None, 5, True),
+        (3, "off@gmail.com", None, None, False),
+    )
+    shown = ("pos", "smtp_port", "use_tls", "batch_delay", "daily_limit")
+    expected = [(0, 587, False, 0, 500), (1, 587, True, 20, 100), (2, 587, True, 5, 300)]
+    assert tuples(ask(senders.account_settings, sender_accounts=accounts), *shown) == expected
+
+
+def test_an_address_is_a_repeat_after_two_first_mails_or_one_and_a_place_in_the_queue(ask):
+    sends = rows(
+        "hr_email campaign_id sent_date is_followup",
+        *[("twice", 1, NOON, None), (" TWICE", None, after(5), False), ("queued", 1, None, False)],
+        *[("followed", 1, NOON, False), ("followed", 2, NOON, True), ("", 1, NOON, False), (" ", 1, NOON, False)],
+        status="sent",
+    )
+    companies = rows("hr_email sent_timestamp", ("Queued", None), ("followed", NOON), ("never mailed", None))
+    repeats = ask(ledger.repeat_contact_audit, sent_emails=sends, companies=companies)
+    assert tuples(repeats) == [("queued", 1, 1, None, None, 1), ("twice", 2, 1, NOON, after(5), 0)]
+
+
+def test_each_listed_name_marks_the_first_company_of_exactly_that_name(ask):
+    names = rows("company_name", *zip(["B", "A", "B", "a", None]), status="success") + rows("company_name", ("A",))
+    companies = rows("id company_name", (1, "B"), (2, "A"), (3, "B"))
+    marked = ask(ledger.mark_sent_by_name, send_log=names, companies=companies, sent_emails=rows("id", (40,)))
+    assert tuples(marked, "id", "company_id") == [(41, 1), (42, 1), (43, 2)]
+    assert set(tuples(marked, "sent_date", "status", "is_followup")) == {(AS_OF, "success", False)}
+
+
+def test_a_domains_failure_rate_stands_beside_that_of_the_other_providers(ask):
+    sends = rows(
+        "sender_email recipient_email status",
+        *[("a@One", "x@to ", "failed"), ("b@one", "x@y@TO", "success"), ("a@two", "x@to", "failed")],
+        *[("a@two", "x@alone", "success"), ("a@two", "x@", "failed"), ("a@two", "x@to", "fail")],
+    )
+    assert tuples(ask(senders.domain_deliverability, send_log=sends)) == [
+        ("one", "to", 2, 1, 50.0, 100.0),
+        ("two", "alone", 1, 0, 0.0, None),
+        ("two", "to", 1, 1, 100.0, 50.0),
+    ]
