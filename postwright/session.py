@@ -90,13 +90,13 @@ def watched(rows: DataFrame, *figures: Figures) -> DataFrame:
     return rows
 
 
-def scratch_table(rows: DataFrame, *figures: Figures) -> DataFrame:
-    """Write `rows` as Parquet into the shared folder, taking any `figures` on the way, and read them back.
+def scratch_table(rows: DataFrame, *figures: Figures, folder: str | None = None) -> DataFrame:
+    """Write `rows` as Parquet, by default into the shared folder, taking any `figures` on the way, and read them back.
 
     This costs more than `materialize`, but Spark then knows their real size. If they turn out to be few, it
     broadcasts them, and the large table that they are joined to is never shuffled.
     """
-    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
+    spark, folder = rows.sparkSession, folder or scratch_folder(rows.sparkSession, "table")
     # By default, the shuffle files of a finished query stay on disk until some garbage collection.
     with preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         watched(rows, *figures).write.parquet(folder)
