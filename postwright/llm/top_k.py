@@ -1,153 +1,183 @@
 """Exact top-k inner-product search by distributed histogram selection.
 
-Queries and candidates are cut into blocks, and a task scores one block against another. The scores are far too many to
-store, so each pass computes them again and keeps only histograms. Summed over all tasks, a query's histogram tells in
-which bin its k-th best score lies, and the next pass looks into that bin alone. Once the bin is a single value, a last
-pass keeps the scores above it and fills up with the ties of smallest id.
+The candidates stay in their partitions, and the queries are passed over them in blocks of bounded size. The scores are
+far too many to store, so each pass computes them again and keeps only histograms. Summed over all tasks, a query's
+histogram tells in which bin its k-th best score lies, and the next pass looks into that bin alone. Once the bin is a
+single value, a last pass keeps the scores above it and fills up with the ties of smallest id.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwright.operators.relational import spread
-from postwright.session import scratch_table
+from postwright.llm.batches import gathered
+from postwright.operators.ordering import number_rows
+from postwright.session import Figures, scratch_folder, scratch_table
 
 _BIN_BITS = 8
 _BINS = 1 << _BIN_BITS
-_QUERIES_AT_ONCE = 256
 
-# Scores stop here in both directions, so that their differences fit 64 bits.
-MAX_SCORE = 2**61 - 1
+# A block of queries has at most this many components, which bounds what the driver holds and broadcasts.
+_BLOCK_COMPONENTS = 1 << 22
+_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 128, 8192
 
-# What a task makes of a few queries, the candidates' ids and their scores.
-_Reducer = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
+_FOUND = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """floor(scale * x) for each component, as a double. Components that are not finite become null."""
+    """floor(scale * x) for each component, as a double. One that is not finite is null, and one too large fails."""
 
     def level(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+        too_large = F.raise_error(F.format_string("The component %s does not fit 64 bits once it is scaled", component))
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).when(F.abs(scaled) < float("inf"), too_large)
 
     return F.transform(vector, level)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """The rows that take part, with their `norm` and a unique `row` number. Storing them makes the numbers stable."""
+    """The rows that take part, with their `norm`."""
     vector = F.col("vector").cast("array<bigint>")
     norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, component: total + F.pow(component, 2)))
-    measured = rows.select(F.col("vec_id").cast("bigint"), vector.alias("vector"), norm.alias("norm"))
-    return scratch_table(measured.dropna().withColumn("row", F.monotonically_increasing_id()))
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors as rows, filled up with zeros to the longest."""
-    vectors = rows["vector"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def _products(left: np.ndarray, right: np.ndarray, doubles_are_exact: bool) -> np.ndarray:
-    rough = left.astype(np.float64) @ right.astype(np.float64)
-    if doubles_are_exact:
-        return rough.astype(np.int64)
-    clamped = np.sign(rough).astype(np.int64) * MAX_SCORE
-    return np.where(np.abs(rough) < 2 * MAX_SCORE, np.clip(left @ right, -MAX_SCORE, MAX_SCORE), clamped)
-
-
-def _scored(queries: pa.Table, candidates: pa.Table, reducer: _Reducer) -> Iterator[pa.Table]:
-    """Score two blocks, with the candidates in order of id. A query's own id scores below every range."""
-    candidates = candidates.sort_by("vec_id")
-    # Doubles are multiplied much faster, and are exact as long as no partial sum can pass 2 ** 53.
-    exact = queries["norm"].to_numpy().max() * candidates["norm"].to_numpy().max() < 2**52
-    asking, offered = _matrix(queries), _matrix(candidates)
-    ids, width = candidates["vec_id"].to_numpy(), min(asking.shape[1], offered.shape[1])
-    for first in range(0, len(asking), _QUERIES_AT_ONCE):
-        some = slice(first, first + _QUERIES_AT_ONCE)
-        scores = _products(asking[some, :width], offered[:, :width].T, exact)
-        scores[_per_query(queries[some], "vec_id") == ids] = np.iinfo(np.int64).min
-        yield reducer(queries[some], ids, scores)
-
-
-def _per_query(queries: pa.Table, name: str) -> np.ndarray:
-    return queries[name].to_numpy()[:, None]
-
-
-def _histograms(queries: pa.Table, _: np.ndarray, scores: np.ndarray) -> pa.Table:
-    """Counts per query and bin. Bins below the one in which this block alone has enough scores cannot matter."""
-    low, shift = _per_query(queries, "low"), _per_query(queries, "shift")
-    bins = np.minimum((np.maximum(scores, low - 1) - low) >> shift, _BINS) + 1
-    bins += np.arange(len(queries))[:, None] * (_BINS + 2)
-    counts = np.bincount(bins.ravel(), minlength=len(queries) * (_BINS + 2)).reshape(len(queries), -1)[:, 1:-1]
-    above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-    query, bin_ = np.nonzero((counts > 0) & (above < _per_query(queries, "wanted")))
-    return pa.table({"row": queries["row"].take(query), "bin": bin_, "count": counts[query, bin_]})
-
-
-def _finalists(queries: pa.Table, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-    """The scores above each query's k-th value, and as many of this block's first ties as it still wants."""
-    kth = _per_query(queries, "low")
-    tied = scores == kth
-    query, candidate = np.nonzero((scores > kth) | (tied & (tied.cumsum(axis=1) <= _per_query(queries, "wanted"))))
-    asked = queries.select(["row", "vec_id"]).take(query).rename_columns(["row", "query_id"])
-    return asked.append_column("vec_id", [ids[candidate]]).append_column("score", [scores[query, candidate]])
-
-
-def _narrowed(ranges: DataFrame, histograms: DataFrame) -> DataFrame:
+    return rows.select(F.col("vec_id").cast("bigint"), vector.alias("vector"), norm.alias("norm")).dropna()
+
+
+@dataclass(frozen=True)
+class _Vectors:
+    """Vectors in order of their `ids`, as the rows of a `matrix` that zeros fill up to the longest."""
+
+    ids: np.ndarray
+    norms: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Vectors":
+        rows = rows.sort_by("vec_id")
+        vectors = rows["vector"].combine_chunks()
+        lengths = vectors.value_lengths().to_numpy()
+        matrix = np.zeros((len(lengths), lengths.max()), np.int64)
+        matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
+        return cls(rows["vec_id"].to_numpy(), rows["norm"].to_numpy(), matrix)
+
+
+def _products(queries: _Vectors, some: slice, candidates: _Vectors, counts: np.ndarray) -> np.ndarray:
+    """The exact scores of some queries, by the fastest arithmetic that the norms allow. Those that count must fit."""
+    width = min(queries.matrix.shape[1], candidates.matrix.shape[1])
+    left, right = queries.matrix[some, :width], candidates.matrix[:, :width]
+    if queries.norms[some].max() * candidates.norms.max() < 2**52:
+        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
+    scores = left @ right.T
+    for query, candidate in np.argwhere(counts & (np.outer(queries.norms[some], candidates.norms) > 2**62)):
+        if left[query].astype(object) @ right[candidate].astype(object) != int(scores[query, candidate]):
+            pair = queries.ids[some][query], candidates.ids[candidate]
+            raise OverflowError("The score of the vectors {} and {} does not fit 64 bits".format(*pair))
+    return scores
+
+
+def _scored(queries: _Vectors, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """A slice of the queries, some candidates' ids in order, their scores, and which of these count."""
+    for batch in gathered(batches, megabytes=16, rows=_CANDIDATES_AT_ONCE):
+        candidates = _Vectors.of(pa.table(batch))
+        for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            counts = queries.ids[some, None] != candidates.ids
+            yield some, candidates.ids, _products(queries, some, candidates, counts), counts
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Per query: the `low` end of the bins of 2 ** `shift` scores that hold its k-th, and how many are `wanted`."""
+
+    low: np.ndarray
+    wanted: np.ndarray
+    shift: int = 0
+
+    def bins_of(self, some: slice, scores: np.ndarray) -> np.ndarray:
+        """Distances are unsigned, so that they span all 64 bits and scores below the range lie beyond it too."""
+        return (scores - self.low[some, None]).view(np.uint64) >> np.uint64(self.shift)
+
+    def may_decide(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which filled bins have fewer scores above them than are wanted, and how many those are."""
+        above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
+        return (counts > 0) & (above < self.wanted[:, None]), above
+
+
+def _narrowed(candidates: DataFrame, queries: Broadcast, search: _Search) -> _Search:
     """Move each query's range to the bin of its k-th score, or of its lowest if it has fewer."""
-    totals = histograms.groupBy("row", "bin").agg(F.sum("count").alias("count"))
-    above = F.sum("count").over(Window.partitionBy("row").orderBy(F.desc("bin"))) - F.col("count")
-    reached = totals.withColumn("above", above).join(ranges.select("row", "wanted"), "row").where("above < wanted")
-    chosen = reached.groupBy("row").agg(F.min("bin").alias("bin"), F.max("above").alias("above"))
-    moved = {"low": F.expr("low + shiftleft(bin, shift)"), "wanted": F.col("wanted") - F.col("above")}
-    return ranges.join(chosen, "row").withColumns(moved).drop("bin", "above")
 
-
-def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
+    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Bins below the one in which this task alone has enough scores cannot matter."""
+        totals = np.zeros((len(search.low), _BINS + 1), np.int64)
+        for some, _, scores, counts in _scored(queries.value, batches):
+            bins = np.where(counts, np.minimum(search.bins_of(some, scores), _BINS), _BINS).view(np.int64)
+            bins += np.arange(len(bins))[:, None] * (_BINS + 1)
+            totals[some] += np.bincount(bins.ravel(), minlength=totals[some].size).reshape(len(bins), -1)
+        query, bin_ = np.nonzero(search.may_decide(totals[:, :-1])[0])
+        yield pa.record_batch({"query": query, "bin": bin_, "count": totals[query, bin_]})
+
+    partial = candidates.mapInArrow(histograms, "query bigint, bin bigint, count bigint")
+    query, bin_, count = (column.to_numpy() for column in partial.groupBy("query", "bin").sum("count").toArrow())
+    totals = np.zeros((len(search.low), _BINS), np.int64)
+    totals[query, bin_] = count
+    deciding, above = search.may_decide(totals)
+    chosen = deciding.argmax(axis=1)
+    return _Search(search.low + (chosen << search.shift), search.wanted - above[np.arange(len(chosen)), chosen])
+
+
+def _best(candidates: DataFrame, queries: Broadcast, search: _Search, k: int) -> DataFrame:
+    """The scores above each query's k-th value and its first ties. A task passes on at most k rows per query."""
+
+    def finalists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some, ids, scores, counts in _scored(queries.value, batches):
+            above, tied = (counts & test(scores, search.low[some, None]) for test in (np.greater, np.equal))
+            query, candidate = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= search.wanted[some, None])))
+            columns = [query + some.start, queries.value.ids[some][query], ids[candidate], scores[query, candidate]]
+            yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
+
+    found = candidates.mapInArrow(finalists, "query bigint, query_id bigint, vec_id bigint, score bigint")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 16_384) -> DataFrame:
     """query_id, `rank` from 1, vec_id and `score` of the k highest inner products of each query, or all if fewer.
 
     Both tables have a `vec_id` and an integer `vector`; see `quantize`. A query never finds its own id, and ties go to
-    the smaller id. Nothing is broadcast, and a task holds about `block_rows` rows of each side.
+    the smaller id. Candidates are never shuffled, and at most `block_rows` queries are broadcast at a time.
 
-    Rows take no part if their id, their vector or a component is null. Scores beyond MAX_SCORE count as that.
-    Vectors with fewer components are filled up with zeros. Repeated rows are separate queries and candidates. If
-    either table is empty, so is the result. Other columns are ignored.
+    Every score that fits 64 bits is exact, and any other is an error. Rows take no part if their id, their vector or a
+    component is null. Vectors with fewer components are filled up with zeros, and very long ones make the blocks
+    smaller. Repeated rows are separate queries and candidates. If either table is empty, so is the result. Other
+    columns are ignored.
     """
     if min(k, block_rows) < 1:
         raise ValueError("k and the block size must be positive")
-    queries, candidates = _usable(queries), _usable(candidates)
-    (query_count, query_norm), (candidate_count, candidate_norm) = (
-        rows.agg(F.count("*"), F.coalesce(F.max("norm"), F.lit(0.0))).first() for rows in (queries, candidates)
-    )
-    blocks = {"query_block": query_count // block_rows + 1, "candidate_block": candidate_count // block_rows + 1}
-
-    def tiled(rows: DataFrame, own: str, other: str):
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("row"), blocks[own]).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        return spread(copied, *blocks).groupBy(*blocks)
-
-    def score_all(ranges: DataFrame, reducer: _Reducer, *names: str) -> DataFrame:
-        def score_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            parts = _scored(asking, offered, reducer) if len(asking) and len(offered) else []
-            return pa.concat_tables([pa.schema((name, pa.int64()) for name in names).empty_table(), *parts])
-
-        tiles = tiled(ranges, *blocks).cogroup(tiled(candidates, *reversed(blocks)))
-        return tiles.applyInArrow(score_tile, ", ".join(f"{name} bigint" for name in names))
-
+    spark, measures = queries.sparkSession, dict(rows=F.count("*"), norm=F.max("norm"), width=F.max(F.size("vector")))
+    asked, offered = Figures(**measures), Figures(**measures)
+    queries, candidates = scratch_table(_usable(queries), asked), scratch_table(_usable(candidates), offered)
+    if not (asked["rows"] and offered["rows"]):
+        return spark.createDataFrame([], _FOUND)
+
+    # Each task sends a few counts per query, so their number is tied to the cluster and not to the table.
+    candidates = candidates.coalesce(4 * spark.sparkContext.defaultParallelism)
+    block_rows = max(min(block_rows, _BLOCK_COMPONENTS // (asked["width"] or 1)), 1)
+    queries = scratch_table(number_rows(queries, ["vec_id", "vector"], "row", start=0, at_most=asked["rows"]))
     # By Cauchy and Schwarz, all scores lie in a range of 2 ** bits around zero.
-    bits = min(int(1.001 * query_norm * candidate_norm) + 1, MAX_SCORE).bit_length() + 1
-    ranges = queries.withColumns({"low": F.lit(-(1 << bits - 1)).cast("bigint"), "wanted": F.lit(k).cast("bigint")})
-    for shift in reversed(range(0, bits, _BIN_BITS)):
-        ranges = ranges.withColumn("shift", F.lit(shift).cast("bigint"))
-        ranges = scratch_table(_narrowed(ranges, score_all(ranges, _histograms, "row", "bin", "count")))
-
-    finalists = score_all(ranges, _finalists, "row", "query_id", "vec_id", "score")
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    bits = min((int(1.001 * asked["norm"] * offered["norm"]) + 1).bit_length() + 1, 64)
+
+    folder = scratch_folder(spark, "top-k")
+    for first in range(0, asked["rows"], block_rows):
+        block = _Vectors.of(queries.where(F.col("row").between(first, first + block_rows - 1)).toArrow())
+        shared = spark.sparkContext.broadcast(block)
+        search = _Search(np.full(len(block.ids), -(1 << bits - 1)), np.full(len(block.ids), k))
+        for shift in reversed(range(0, bits, _BIN_BITS)):
+            search = _narrowed(candidates, shared, replace(search, shift=shift))
+        _best(candidates, shared, search, k).write.mode("append").parquet(folder)
+        shared.destroy()
+    return spark.read.schema(_FOUND).parquet(folder)

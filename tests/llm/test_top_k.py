@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postwright.llm import queries
-from postwright.llm.top_k import MAX_SCORE, quantize, top_k_search
+from postwright.llm.top_k import quantize, top_k_search
 from postwright.queries import sql_for
 from tests.comparing import assert_matches_sql
 
@@ -36,15 +36,22 @@ def test_odd_rows_and_empty_tables(spark):
     assert all(top_k_search(*sides, 3).isEmpty() for sides in ((odd, empty), (empty, odd), (single, single)))
 
 
-def test_scores_too_large_for_64_bits_are_clamped(spark):
-    huge = vectors(spark, [(0, [1 << 62]), (1, [-(1 << 62)]), (2, [1 << 40])])
-    found = top_k_search(huge.where("vec_id = 0"), huge, 2)
-    assert sorted(found.collect()) == [(0, 1, 2, MAX_SCORE), (0, 2, 1, -MAX_SCORE)]
+def test_scores_are_exact_over_all_64_bits_and_an_error_beyond(spark):
+    scores = [2**63 - 1, 2**63 - 2, 2**62, 3 * 2**60, 0, -(2**63) + 1, -(2**63)]
+    offered = [*((key, [score]) for key, score in enumerate(scores, 1)), (9, [7, 2**62, -(2**62)])]
+    asking = [(0, [1, 2**62, 2**62])]
+    for k in (3, 7):
+        found = top_k_search(vectors(spark, asking), vectors(spark, offered + asking), k)
+        assert sorted(found.collect()) == list(brute_force(asking, offered, k))
+    with pytest.raises(Exception, match="vectors 0 and 1 does not fit 64 bits"):
+        top_k_search(vectors(spark, asking), vectors(spark, [(1, [0, 1, 1])]), 1)
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
-    components = F.lit([-0.01, 0.5, float("nan"), float("inf"), float("-inf"), None, 3e38]).cast("array<float>")
-    assert spark.range(1).select(quantize(components, 64)).first()[0] == [-1, 32, None, None, None, None, 2**63 - 1]
+    components = F.lit([-0.01, 0.5, float("nan"), float("inf"), float("-inf"), None]).cast("array<float>")
+    assert spark.range(1).select(quantize(components, 64)).first()[0] == [-1, 32, None, None, None, None]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        spark.range(1).select(quantize(F.lit([3e38]), 64)).first()
 
 
 def test_the_query_matches_its_sql(spark, sample_tables):
