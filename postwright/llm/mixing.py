@@ -1,8 +1,8 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 Each source's documents are laid on a ring in a seeded order, and the ring is cut into blocks of equal words. Blocks
-are seats: each goes to the source with the highest quotient target / (2 * blocks held + 1), and the shards are filled
-one after the other. That gives whole quotas per shard, and any number of leading shards has the right proportions.
+are seats: each goes to the source with the highest quotient of the blocks in its target by 2 * blocks held + 1, and the
+shards are filled in turn. That gives whole quotas per shard, and any number of leading shards has the right shares.
 A source then hands over its quota of blocks from a seeded one onwards, going around again if it is repeated.
 """
 
@@ -22,14 +22,11 @@ from postwright.session import scratch_table
 
 Weights = Mapping[str | None, float] | DataFrame
 
-_LARGEST_BLOCK = 2048
-_FEWEST_BLOCKS = 1000
-
 _DRAW, _OFFSET, _BOUNDS = working_names("draw", "offset", "bounds")
 
 
 def _targets(outline: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
-    """Per weighted `source`: its `source_size`, the `most` words that it may give, and its `target`."""
+    """Per weighted `source`: its `source_size` and its `target`."""
     if isinstance(weights, Mapping):
         columns = {"source": pa.array(weights.keys(), pa.string()), "weight": pa.array(weights.values(), pa.float64())}
         weights = outline.sparkSession.createDataFrame(pa.table(columns))
@@ -40,14 +37,16 @@ def _targets(outline: DataFrame, weights: Weights, budget: float, max_epochs: in
     words, invalid = scalar(sources, F.struct(total("source_size"), F.count_if((weight < 0) | (weight >= math.inf))))
     if invalid:
         raise ValueError("Weights must be finite and cannot be negative")
-    return sources.withColumns({"most": most, "target": capped_share(sources, budget * words, weight, most)})
+    return sources.withColumn("target", capped_share(sources, budget * words, weight, most))
 
 
-def _quotas(sources: DataFrame, house: int, block: int, shards: int) -> DataFrame:
-    """Per source: the words it has handed over before each shard and after the last. Only a cap cuts a block short."""
-    parties = sources.select("source", "target", ceil_div(F.col("most"), block)).toDF("party", "votes", "cap")
+def _quotas(sources: DataFrame, block: int, shards: int) -> DataFrame:
+    """Per source: the words it has handed over before each shard and after the last. Its last block may be partial."""
+    words = F.round("target").cast("bigint")
+    parties = sources.select("source", *[ceil_div(words, block)] * 2).toDF("party", "votes", "cap")
+    house = scalar(parties, total("votes"))
     held = sainte_lague(parties, [house * filled // shards for filled in range(shards + 1)]).toDF("source", "blocks")
-    bounds = F.transform("blocks", lambda blocks: F.least(blocks * block, "most")).alias(_BOUNDS)
+    bounds = F.transform("blocks", lambda blocks: F.least(blocks * block, words)).alias(_BOUNDS)
     return scratch_table(lookup(held, sources, "source").select("source", "source_size", "target", bounds))
 
 
@@ -76,39 +75,35 @@ def mix_sources(
     budget: float = 1.0,
     max_epochs: int = 2,
     shards: int = 24,
-    block_words: int | None = None,
+    block_words: int = 512,
     seed: int = 0,
 ) -> DataFrame:
     """Add `size` in words, `source_size`, the source's `target`, and the `pieces` (shard, start, length) in the mix.
 
     The sources share `budget` times all their words by weight, and none gives more than `max_epochs` times its own.
-    `taken` adds up a document's pieces; per source it meets the target to within about a block. By default a block
-    has 2,048 words, or fewer if the smallest target would otherwise get under a thousand blocks.
+    `taken` adds up a document's pieces; per source it meets the target to the nearest word. All blocks have
+    `block_words`, whatever the sources' sizes are, except that each source's last block ends at its target.
 
     Weights are a mapping, or a table (source, weight) of any size whose repeated rows add up. Null is a source like
     any other. A source without a weight has no size, target or pieces, and null or empty texts have no pieces.
-    Repeated rows are separate documents. An empty table gives an empty result.
+    Repeated rows are separate documents, and a long text costs one pass to count. An empty table gives an empty result.
     """
-    if budget < 0 or min(max_epochs, shards, block_words or 1) < 1:
+    if budget < 0 or min(max_epochs, shards, block_words) < 1:
         raise ValueError("The budget cannot be negative, and epochs, shards and blocks must be positive")
     sized = documents.drop("source_size", "target").withColumns(
         {"size": word_count(whole_text()), _DRAW: F.xxhash64(F.lit(seed), "doc_id", "text")}
     )
     outline = scratch_table(sized.select("source", _DRAW, "size"))
-    sources = _targets(outline, weights, budget, max_epochs)
-    giving = F.col("target") > 0
-    totals = total("source_size"), total(F.when(giving, F.col("most"))), F.min(F.when(giving, F.col("target")))
-    words, most, smallest = scalar(sources, F.struct(*totals))
-    block = block_words or max(1, min(_LARGEST_BLOCK, int((smallest or 0) / _FEWEST_BLOCKS)))
-    quotas = _quotas(sources, round(min(budget * words, most) / block), block, shards)
+    quotas = _quotas(_targets(outline, weights, budget, max_epochs), block_words, shards)
 
     # Unlike the source, the name of its ring is never null.
     ring = F.concat_ws(" ", F.lit("ring"), "source")
     on_ring = with_offsets(sized, outline, ring, F.col(_DRAW), F.col("size"), _OFFSET)
-    first_block = F.pmod(F.xxhash64(F.lit(seed), "source"), F.greatest(F.expr(f"source_size div {block}"), F.lit(1)))
+    whole_blocks = F.greatest(F.expr(f"source_size div {block_words}"), F.lit(1))
+    first_block = F.pmod(F.xxhash64(F.lit(seed), "source"), whole_blocks)
     return (
         lookup(on_ring, quotas, "source")
-        .withColumn(_OFFSET, F.col(_OFFSET) - first_block * block)
+        .withColumn(_OFFSET, F.col(_OFFSET) - first_block * block_words)
         .withColumn("pieces", _pieces(shards, max_epochs))
         .withColumn("taken", F.aggregate("pieces", F.lit(0).cast("bigint"), lambda words, piece: words + piece.length))
         .drop(_DRAW, _OFFSET, _BOUNDS)
@@ -116,9 +111,17 @@ def mix_sources(
 
 
 def whole_documents(mix: DataFrame) -> DataFrame:
-    """One row, numbered in `epoch`, for each time that the mix takes a document.
+    """One row, numbered in `epoch`, for each time that the mix takes a document, with the `shard` where that begins.
 
-    At most two documents of a source are taken in part. They are taken whole if the part is at least half.
+    At most two documents of a source are taken in part. They are taken whole if the part is at least half. Null and
+    empty texts are never taken, and an empty mix gives an empty result.
     """
+
+    def passing(so_far: Column, piece: Column) -> Column:
+        shard = F.when(so_far["words"] <= F.col("epoch") * F.col("size"), piece["shard"]).otherwise(so_far["shard"])
+        return F.struct((so_far["words"] + piece["length"]).alias("words"), shard.alias("shard"))
+
     times = F.round(F.try_divide("taken", "size")).cast("int")
-    return mix.withColumn("epoch", F.explode(F.transform(F.array_repeat(F.lit(0), times), lambda _, epoch: epoch)))
+    epochs = F.transform(F.array_repeat(F.lit(0), times), lambda _, epoch: epoch)
+    reached = F.aggregate("pieces", F.expr("named_struct('words', 0L, 'shard', 0)"), passing)
+    return mix.withColumn("epoch", F.explode(epochs)).withColumn("shard", reached["shard"])
