@@ -23,11 +23,13 @@ def _hashed_lines(text: Column, host: Column) -> Column:
     return F.filter(F.transform(F.split(normalised, "\n"), describe), lambda line: line["length"] > 0)
 
 
-def _frequent_lines(pages: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent_lines(pages: DataFrame, max_documents: int, max_share: float | None) -> DataFrame:
     """The hashes of the lines that exceed either limit on their host."""
     over_count, is_shared = F.col("count") > max_documents, F.col("count") >= _FEWEST_FOR_SHARE
-    over_share = is_shared & (F.col("count") > max_share * F.col("pages"))
     on_pages = pages.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    if max_share is None:
+        return on_pages.groupBy("hash").count().where(over_count).select("hash")
+    over_share = is_shared & (F.col("count") > max_share * F.col("pages"))
     common = on_pages.groupBy("host", "hash").count().where(over_count | is_shared)
     hosts = pages.groupBy("host").agg(F.count("*").alias("pages"))
     return lookup(common, hosts, "host", "inner").where(over_count | over_share).select("hash")
@@ -45,19 +47,20 @@ def remove_frequent_lines(
     documents: DataFrame,
     host: Column | str = "source",
     max_documents: int = 5,
-    max_share: float = 0.01,
+    max_share: float | None = None,
     max_loss: float = 0.5,
 ) -> DataFrame:
     """Add `clean_text`, `n_removed_lines`, and `depleted` for texts that lose over `max_loss` of letters and digits.
 
-    A line goes if it is in more than `max_documents` distinct documents of the host, however large the host is.
-    On a small host it also goes if it is in more than `max_share` of them, and in at least three.
+    A line goes if it is in more than `max_documents` distinct documents of the host, so documents without it have
+    no say. If `max_share` is given, it also goes if it is in more than that share of them, and in at least three.
     Lines are compared by 64-bit hash, without regard to case, spacing, punctuation and the value of digits.
     For web pages, pass the host as `try_parse_url(url, 'HOST')`.
 
     Copies of a text, repeated rows among them, count as one document, and so does a line repeated in a text. Null is
     a host like any other. Lines without a letter or digit always stay. Null and empty texts stay as they are and are
-    not depleted. An empty table gives an empty result. Texts are shuffled only if the caller selects them.
+    not depleted. An empty table gives an empty result. A long text costs a hash per line, and texts are shuffled only
+    if the caller selects them.
     """
     text, host_hash = whole_text(), F.xxhash64(host)
     keyed = documents.withColumn(_PAGE, content_address(F.concat_ws(" ", host_hash, text)))

@@ -52,7 +52,8 @@ def with_text_metrics(documents: DataFrame, min_words: int = 50, max_repeat_perc
 
     The counts are `n_words`; `word_chars`, the code points in words; `n_symbols`; `n_dup_lines`, the lines with a word
     that equal an earlier line; and `n_repeat_words`, the words in three-word windows that occur more than once.
-    All are 0 for a null or empty text. Rows are judged singly, and nothing is shuffled.
+    All are 0 for a null or empty text. A long one has its words held and sorted by one task. Rows are judged singly,
+    so nothing is shuffled, and an empty table gives an empty result.
     """
     text, words = whole_text(), F.col(_WORDS)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

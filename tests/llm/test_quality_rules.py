@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from importlib import resources
 
 import pytest
@@ -73,7 +74,25 @@ def test_a_large_host_does_not_raise_the_limit(spark):
 
 def test_a_small_host_loses_its_footer_but_not_the_lines_of_one_or_two_documents(spark):
     texts = [prose(n, 5) + ("\nfooter" if n < 3 else "\na passage of two") for n in range(5)]
-    assert by_id(remove_frequent_lines(documents(spark, numbered(*texts))), "n_removed_lines") == [1, 1, 1, 0, 0]
+    cleaned = remove_frequent_lines(documents(spark, numbered(*texts)), max_share=0.01)
+    assert by_id(cleaned, "n_removed_lines") == [1, 1, 1, 0, 0]
+
+
+@pytest.mark.parametrize("others", [50, 400])
+def test_the_verdicts_equal_a_count_in_python_and_unrelated_documents_have_no_say(spark, tmp_path, others):
+    chooser = random.Random(3)
+    lines = [prose(1000 + n, chooser.randint(25, 60)) for n in range(40)]
+    texts = ["\n".join(chooser.sample(lines[: 5 + n // 2], 3)) for n in range(70)]
+    texts += [f"{prose(2000)}\n{prose(2001 + n, 5)}" for n in range(3)] + texts[:9]
+    frequency = Counter(line for text in set(texts) for line in text.split("\n"))
+
+    def is_kept(text: str) -> bool:
+        letters = {line: len(line.replace(" ", "")) for line in text.split("\n")}
+        return 2 * sum(count for line, count in letters.items() if frequency[line] > 5) <= sum(letters.values())
+
+    folder = corpus.write_documents(tmp_path, numbered(*texts, *map(prose, range(others))))
+    verdicts = by_id(queries.quality_rules(spark, folder), "kept")
+    assert verdicts == [*map(is_kept, texts), *[True] * others] and 10 < verdicts.count(False) < 70
 
 
 def test_odd_rows_and_empty_tables(spark):
