@@ -2,11 +2,11 @@
 
 The kernel of two texts is the number of character n-grams, of all lengths up to a limit, that occur in both, scaled so
 that a text has 1 with itself. Nyström's method keeps the model small: it is a weighted sum of kernels with a few
-landmark texts, fitted for each language against the rest. The kernel is an inner product of presence vectors, so the
-landmarks' weights fold into one matrix, and a batch of texts is scored with one product.
+landmark texts, fitted for each language against the rest. A text's n-grams are looked up in the landmarks' own
+vocabulary, so its kernels are exact at any length, and a batch of texts is scored with one matrix product.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,46 +22,65 @@ from postwright.session import scratch_table
 UNDETERMINED = "und"
 
 _LONGEST_GRAM = 4
-_HASH_BITS = 16
-# 2 ** 32 divided by the golden ratio, the usual multiplier for hashing into the leading bits.
-_MIXER = np.uint32(0x9E3779B1)
+# 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-# These bound a task's memory, however long or many the texts are.
 _CHARACTERS_AT_ONCE = 1 << 20
-_TEXTS_AT_ONCE = 64
 _FITTING_TASKS = 6
 
 (_GUESS,) = working_names("guess")
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """The languages, and for each of them a column with one weight per hashed n-gram."""
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return values[np.concatenate([[True], values[1:] != values[:-1]])]
 
-    languages: Sequence[str]
-    weights: np.ndarray
+
+def distinct_grams(text: str) -> np.ndarray:
+    """The sorted 64-bit hashes of a text's n-grams. It is read in stretches, so repeats take no memory."""
+    padded, found = f" {text.lower()} ", np.empty(0, np.uint64)
+    for first in range(0, len(padded), _CHARACTERS_AT_ONCE):
+        stretch = padded[first : first + _CHARACTERS_AT_ONCE + _LONGEST_GRAM - 1]
+        characters = np.frombuffer(stretch.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        by_length = [np.full(len(characters) + 1, _MIXER)]
+        for extra in range(_LONGEST_GRAM):
+            by_length.append((by_length[-1][:-1] ^ characters[extra:]) * _MIXER)
+        found = _distinct(np.concatenate([found, *by_length[1:]]))
+    return found
 
 
-def presence_vectors(texts: Sequence[str]) -> np.ndarray:
-    """One row of unit length per text, which marks its n-grams. The product of two rows is the texts' kernel."""
-    vectors = np.empty((len(texts), 1 << _HASH_BITS), np.float32)
-    for vector, text in zip(vectors, texts):
-        padded, present = f" {text.lower()} ", np.zeros(len(vector), bool)
-        for first in range(0, len(padded), _CHARACTERS_AT_ONCE):
-            stretch = padded[first : first + _CHARACTERS_AT_ONCE + _LONGEST_GRAM - 1]
-            characters = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)
-            grams = np.ones(len(characters) + 1, np.uint32)
-            for extra in range(_LONGEST_GRAM):
-                grams = (grams[:-1] ^ characters[extra:]) * _MIXER
-                present[(grams >> (32 - _HASH_BITS)).astype(np.intp)] = True
-        np.multiply(present, np.float32(np.count_nonzero(present) ** -0.5), out=vector)
-    return vectors
+class Landmarks:
+    """Sets of n-grams: their sorted vocabulary, and for each of its n-grams one bit per landmark."""
 
+    def __init__(self, gram_sets: Sequence[np.ndarray]):
+        self.sizes, self._vocabulary = np.array(list(map(len, gram_sets))), _distinct(np.concatenate(gram_sets))
+        self._bits = np.zeros((len(self._vocabulary), -(-len(gram_sets) // 8)), np.uint8)
+        for number, grams in enumerate(gram_sets):
+            self._bits[self._vocabulary.searchsorted(grams), number // 8] |= 0x80 >> number % 8
 
-def _products(texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
-    """The presence vectors of the texts times a matrix."""
-    batches = (texts[first : first + _TEXTS_AT_ONCE] for first in range(0, len(texts), _TEXTS_AT_ONCE))
-    return np.concatenate([presence_vectors(batch.to_pylist()) @ matrix for batch in batches]).astype(np.float64)
+    def kernels(self, gram_sets: Iterable[np.ndarray]) -> np.ndarray:
+        """One row per set, with its kernel with each landmark."""
+
+        def scaled_overlaps(grams: np.ndarray) -> np.ndarray:
+            places = np.minimum(self._vocabulary.searchsorted(grams), len(self._vocabulary) - 1)
+            bits = self._bits.take(places[self._vocabulary[places] == grams], axis=0)
+            shared = np.unpackbits(bits.ravel()).reshape(len(bits), 8 * bits.shape[1]).sum(axis=0, dtype=counter)
+            return shared[: len(self.sizes)] / np.sqrt(len(grams))
+
+        counter = np.min_scalar_type(self.sizes.max())
+        return np.array(list(map(scaled_overlaps, gram_sets))) / np.sqrt(self.sizes)
+
+    def kernels_of(self, texts: pa.Array) -> np.ndarray:
+        return self.kernels(distinct_grams(text.as_py()) for text in texts)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The languages, and for each of them a column with one coefficient per landmark."""
+
+    languages: Sequence[str]
+    landmarks: Landmarks
+    coefficients: np.ndarray
 
 
 def _training_sample(labelled: DataFrame, max_texts: int, seed: int) -> DataFrame:
@@ -77,69 +96,69 @@ def _training_sample(labelled: DataFrame, max_texts: int, seed: int) -> DataFram
     return scratch_table(drawn.join(F.broadcast(chosen), "draw").dropDuplicates(["draw"]))
 
 
-def _landmark_bits(sample: DataFrame, count: int) -> np.ndarray:
-    """The n-grams of the first texts of the sample, as one row of packed bits each."""
+def _landmark_grams(sample: DataFrame, count: int, most_grams: int) -> list[np.ndarray]:
+    """The n-grams of the first texts of the sample. Their lowest hashes are an even draw from all of a long text."""
 
     @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(presence_vectors([text]) > 0).tobytes() for text in texts.to_pylist()])
+    def grams(texts: pa.Array) -> pa.Array:
+        return pa.array([distinct_grams(text.as_py())[:most_grams].tobytes() for text in texts])
 
     first = sample.select("turn", "draw").orderBy("turn", "draw").limit(count)
-    rows = sample.join(F.broadcast(first), "draw", "left_semi").select("draw", packed("text")).collect()
-    return np.array([np.frombuffer(bits, np.uint8) for _, bits in sorted(rows)])
-
-
-def _as_columns(landmark_bits: np.ndarray) -> np.ndarray:
-    columns = np.unpackbits(landmark_bits, axis=1).astype(np.float32).T
-    columns /= np.sqrt(columns.sum(axis=0))
-    return columns
+    rows = sample.join(F.broadcast(first), "draw", "left_semi").select("draw", grams("text")).collect()
+    return [np.frombuffer(hashes, np.uint64) for _, hashes in sorted(rows)]
 
 
-def _normal_equations(sample: DataFrame, landmark_bits: np.ndarray, languages: list[str]) -> list[np.ndarray]:
+def _normal_equations(sample: DataFrame, landmarks: Landmarks, languages: list[str]) -> list[np.ndarray]:
     """K'K and K'Y, for the kernels K of the sample with the landmarks and the marks Y of its languages."""
+    count = len(landmarks.sizes)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = _as_columns(landmark_bits)
-        sums = np.zeros((len(landmark_bits), len(landmark_bits) + len(languages)))
+        sums = np.zeros((count, count + len(languages)))
         for batch in batches:
-            kernels = _products(batch["text"], columns)
+            kernels = landmarks.kernels_of(batch["text"])
             marks = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
             sums += kernels.T @ np.hstack([kernels, marks])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     parts = sample.repartition(_FITTING_TASKS).mapInArrow(summed, "sums binary").collect()
-    sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(landmark_bits), -1)
-    return np.hsplit(sums, [len(landmark_bits)])
+    return np.hsplit(sum(np.frombuffer(part.sums) for part in parts).reshape(count, -1), [count])
 
 
 def fit_language_model(
-    labelled: DataFrame, max_texts: int = 8000, landmarks: int = 256, ridge: float = 0.05, seed: int = 0
+    labelled: DataFrame,
+    max_texts: int = 8000,
+    landmarks: int = 256,
+    ridge: float = 0.05,
+    seed: int = 0,
+    landmark_grams: int = 8192,
 ) -> LanguageModel:
     """Learn from the whole `text` and the `lang` of at most `max_texts` rows, shared evenly among the languages.
 
     Rows without a language or a letter are ignored, and repeated ones count once. With none left, the model knows no
-    language. Allow a few dozen `landmarks` per language.
+    language. Allow a few dozen `landmarks` per language. Each keeps at most `landmark_grams` of its text's n-grams,
+    which bounds the model at 40 bytes for each of them.
     """
     sample = _training_sample(labelled, max_texts, seed)
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([UNDETERMINED], np.zeros((1 << _HASH_BITS, 1), np.float32))
-    bits = _landmark_bits(sample, landmarks)
-    (gram, moments), columns = _normal_equations(sample, bits, languages), _as_columns(bits)
-    coefficients = np.linalg.lstsq(gram + ridge * (columns.T @ columns), moments, rcond=1e-10)[0]
-    return LanguageModel(languages, columns @ coefficients.astype(np.float32))
+        return LanguageModel([UNDETERMINED], Landmarks([distinct_grams("")]), np.zeros((1, 1)))
+    chosen = Landmarks(gram_sets := _landmark_grams(sample, landmarks, landmark_grams))
+    gram, moments = _normal_equations(sample, chosen, languages)
+    coefficients = np.linalg.lstsq(gram + ridge * chosen.kernels(gram_sets), moments, rcond=1e-10)[0]
+    return LanguageModel(languages, chosen, coefficients)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score`, the language's share of all positive responses, from the whole text alone.
 
     A text that is null or has no letter is 'und' with score 0, as is every text if the model knows no language. Ties
-    go to the language that sorts first. Rows are judged singly, and nothing is shuffled.
+    go to the language that sorts first. A long text takes memory for its distinct n-grams. Rows are judged singly,
+    so nothing is shuffled, and an empty table gives an empty result.
     """
 
     @F.arrow_udf("lang string, score double")
     def guess(texts: pa.Array) -> pa.Array:
-        responses = _products(texts, model.weights)
+        responses = model.landmarks.kernels_of(texts) @ model.coefficients
         support = np.maximum(responses, 0)
         best = pa.array(model.languages).take(responses.argmax(axis=1))
         share = support.max(axis=1) / np.maximum(support.sum(axis=1), np.finfo(float).tiny)

@@ -1,25 +1,53 @@
+from random import Random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postwright.llm import language, queries
-from postwright.llm.language import fit_language_model, identify_language, presence_vectors
+from postwright.llm.language import Landmarks, distinct_grams, fit_language_model, identify_language
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents, numbered, odd_documents, passed_through, prose, read_rows
 
 
-def test_the_kernel_counts_shared_grams_of_every_length():
+def naive_kernels(texts: list[str], others: list[str]) -> np.ndarray:
     def grams(text: str) -> set[str]:
-        return {f" {text} "[at : at + size] for size in range(1, 5) for at in range(len(text) + 3 - size)}
+        padded = f" {text.lower()} "
+        return {padded[at : at + size] for size in range(1, 5) for at in range(len(padded) + 1 - size)}
+
+    ours, theirs = list(map(grams, texts)), list(map(grams, others))
+    return np.array([[len(own & other) / (len(own) * len(other)) ** 0.5 for other in theirs] for own in ours])
 
-    first, second = grams("the théâtre"), grams("then the")
-    vectors = presence_vectors(["The Théâtre", "then the"])
-    assert vectors[0] @ vectors[1] == pytest.approx(len(first & second) / (len(first) * len(second)) ** 0.5, rel=1e-5)
+
+def test_the_kernel_counts_shared_grams_of_every_length_however_long_the_texts_are():
+    han, hangul = ("".join(map(chr, Random(1).choices(range(at, at + 3000), k=100_000))) for at in (0x4E00, 0xAC00))
+    texts = ["The Théâtre", "then the", "", han, hangul, han[:50_000] + hangul[:50_000]]
+    landmarks = Landmarks(list(map(distinct_grams, texts[1:])))
+    assert landmarks.kernels_of(pa.array(texts)) == pytest.approx(naive_kernels(texts, texts[1:]), rel=1e-9)
 
 
 def test_reading_a_text_in_stretches_loses_no_gram(monkeypatch):
-    whole = presence_vectors([prose(1)])
+    whole = distinct_grams(prose(1))
     monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", 7)
-    assert np.array_equal(presence_vectors([prose(1)]), whole)
+    assert np.array_equal(distinct_grams(prose(1)), whole)
+
+
+def test_with_every_text_a_landmark_the_scores_are_those_of_plain_kernel_ridge_regression(spark):
+    texts = [prose(n, 30).replace("aei"[n % 3], "xyz"[n % 3]) for n in range(36)]
+    training, unseen = texts[:24], texts[24:]
+    rows = [{"text": text, "lang": "abc"[n % 3]} for n, text in enumerate(training)]
+    guesses = identify_language(documents(spark, numbered(*unseen)), fit_language_model(documents(spark, rows)))
+
+    duals = np.linalg.solve(naive_kernels(training, training) + 0.05 * np.eye(24), np.eye(3)[np.arange(24) % 3])
+    support = np.maximum(naive_kernels(unseen, training) @ duals, 0)
+    assert by_id(guesses, "lang_pred") == ["abc"[best] for best in support.argmax(axis=1)]
+    assert by_id(guesses, "score") == pytest.approx(support.max(axis=1) / support.sum(axis=1))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    rows = [{"text": "the same text", "lang": lang} for lang in ("fr", "de")]
+    guesses = identify_language(documents(spark, numbered("same")), fit_language_model(documents(spark, rows)))
+    assert guesses.select("lang_pred", "score").collect() == [("de", 0.5)]
 
 
 def test_held_out_documents_are_recognised_without_their_labels(spark, sample_tables, tmp_path):
