@@ -6,44 +6,84 @@ Merits have no natural zero, so the threshold is a quantile of the merits of the
 """
 
 import math
-import operator
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwright.llm.batches import list_array, releasing
-from postwright.llm.columns import whole_text
+from postwright.llm.batches import list_array, releasing, slices, split_words
+from postwright.llm.columns import content_address, whole_text, working_names
+from postwright.llm.joins import with_listed
+from postwright.operators.relational import lookup
+from postwright.session import scratch_table
 
 # Kinds of characters whose share of a text is a feature.
 _CHARACTER_CLASSES = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&@^~=_+", "|<>{}[]\\/", "\n")
-_IN_CLASS = np.array([[chr(byte) in members for members in _CHARACTER_CLASSES] for byte in range(256)], float)
+_CLASS_OF_BYTE = np.array(
+    [next((at for at, members in enumerate(_CHARACTER_CLASSES, 1) if chr(byte) in members), 0) for byte in range(256)],
+    np.uint8,
+)
 
 # Quantiles come from exact counts in bins of merit. Features and weights are bounded, and so is the number of bins.
 _BINS_PER_UNIT = 256
 _QUANTILE_LEVELS = np.linspace(0, 1, 10_001)
 
+# 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-def text_features(text: str) -> np.ndarray:
-    """Shares of character classes, of repetition and of short words, their square roots, and two lengths."""
-    data = text.encode()
-    words, lines = data.lower().split(), [line for line in data.split(b"\n") if line]
-    count = max(len(words), 1)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    word_shares = [
-        sum(map(operator.eq, words, words[1:])) / count,
-        (max(len(words) - 2, 0) - len(set(map(hash, zip(words, words[1:], words[2:]))))) / count,
-        (len(lines) - len(set(lines))) / max(len(lines), 1),
-        np.count_nonzero(lengths == 1) / count,
-        np.count_nonzero(lengths <= 3) / count,
-    ]
-    byte_shares = np.bincount(np.frombuffer(data, np.uint8), minlength=256) / max(len(data), 1)
-    shares = np.concatenate([byte_shares @ _IN_CLASS, word_shares])
-    return np.concatenate([shares, np.sqrt(shares), np.log1p([len(words), lengths.sum() / count]) / 10])
+_ADDRESS, _REJECTED = working_names("address", "rejected")
+
+
+def _repeats(owners: np.ndarray, *parts: np.ndarray) -> np.ndarray:
+    """The owner of each item that its owner has had before. An item is made of several numbers, and goes by a hash."""
+    hashes, owner_bits = np.zeros(len(owners), np.uint64), np.uint64(int(owners.max(initial=1)).bit_length())
+    for part in parts:
+        hashes = (hashes + part.astype(np.uint64)) * _MIXER
+    keys = np.sort(hashes >> owner_bits << owner_bits | owners.astype(np.uint64))
+    return (keys[1:][keys[1:] == keys[:-1]] % (1 << int(owner_bits))).astype(np.int64)
+
+
+def _character_shares(texts: pa.Array) -> np.ndarray:
+    sizes, columns = pc.binary_length(texts).to_numpy(), len(_CHARACTER_CLASSES) + 1
+    classes = _CLASS_OF_BYTE[np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)]
+    places = np.flatnonzero(classes)
+    cells = np.cumsum(sizes).searchsorted(places, "right") * columns + classes[places]
+    counts = np.bincount(cells, minlength=len(texts) * columns).reshape(-1, columns)
+    return counts[:, 1:] / np.maximum(sizes, 1)[:, None]
+
+
+def text_features(texts: pa.Array) -> np.ndarray:
+    """Per text: shares of character classes, of repetition and of short words, their square roots, and two lengths."""
+
+    def per_text(owners: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(owners, amounts, len(texts))
+
+    words, bounds = split_words(pc.ascii_lower(texts))
+    counts, ids = np.diff(bounds), words.indices.to_numpy()
+    owners, lengths = np.repeat(np.arange(len(texts)), counts), pc.binary_length(words.dictionary).to_numpy()[ids]
+    windows = np.flatnonzero(owners[2:] == owners[:-2])
+    doubled = owners[1:][(owners[1:] == owners[:-1]) & (ids[1:] == ids[:-1])]
+    recurring = _repeats(owners[windows], ids[windows], ids[windows + 1], ids[windows + 2])
+
+    split = pc.split_pattern(texts, "\n")
+    is_filled = pc.not_equal(split.flatten(), "")
+    line_owners = pc.list_parent_indices(split).filter(is_filled).to_numpy()
+    line_ids = split.flatten().filter(is_filled).dictionary_encode().indices.to_numpy()
+    line_share = per_text(_repeats(line_owners, line_ids)) / np.maximum(per_text(line_owners), 1)
+
+    divisors = np.maximum(counts, 1)
+    kinds = doubled, recurring, owners[lengths == 1], owners[lengths <= 3]
+    shares = np.column_stack([_character_shares(texts), line_share, *(per_text(kind) / divisors for kind in kinds)])
+    return np.column_stack([shares, np.sqrt(shares), *np.log1p([counts, per_text(owners, lengths) / divisors]) / 10])
+
+
+def _features_in_slices(texts: pa.Array) -> np.ndarray:
+    return np.concatenate([text_features(texts[part]) for part in slices(texts, 1)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -82,7 +122,8 @@ class Ranker:
         @releasing
         def merits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield pa.array([text_features(text.as_py()) @ weights for text in texts], pa.float64())
+                # Unlike a matrix product, this adds up a row in the same order wherever it stands in its batch.
+                yield pa.array((_features_in_slices(texts) * weights).sum(axis=1))
 
         return merits(text)
 
@@ -120,7 +161,7 @@ def fit_ranker(documents: DataFrame, preferences: DataFrame, max_pairs: int = 80
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        return list_array([text_features(text.as_py()) for text in texts])
+        return list_array(_features_in_slices(texts))
 
     sides = ["winner_id", "loser_id"]
     sample = preferences.select(sides).orderBy(F.xxhash64(F.lit(seed), *sides), *sides).limit(max_pairs)
@@ -129,22 +170,34 @@ def fit_ranker(documents: DataFrame, preferences: DataFrame, max_pairs: int = 80
     described = judged.select("doc_id", features("text").alias("features")).groupBy("doc_id").agg(F.min("features"))
     known = dict(described.collect())
     places = {doc_id: place for place, doc_id in enumerate(known)}
-    matrix = np.array(list(known.values())).reshape(-1, len(text_features("")))
+    matrix = np.array(list(known.values())).reshape(-1, text_features(pa.array([""])).size)
     pairs = [(places[won], places[lost]) for won, lost in sample.collect() if won in places and lost in places]
     winners, losers = np.array(pairs, np.int64).reshape(-1, 2).T
     weights = bradley_terry(matrix[winners] - matrix[losers])
     return Ranker(weights, *(np.sort(matrix[np.unique(side)] @ weights) for side in (winners, losers)))
 
 
-def _quantiles(documents: DataFrame, ranker: Ranker, levels: np.ndarray) -> np.ndarray:
+def _quantiles(merits: DataFrame, levels: np.ndarray) -> np.ndarray:
     """For each level, a merit that at most that share of all documents lie below, midway between two of them."""
-    binned = documents.select(F.floor(ranker.merit(whole_text()) * _BINS_PER_UNIT).alias("bin"))
-    bins, counts = np.array(sorted(binned.groupBy("bin").count().collect()) or [(0, 0)]).T
+    binned = merits.groupBy(F.floor(F.col("merit") * _BINS_PER_UNIT)).sum("copies")
+    bins, counts = np.array(sorted(binned.collect()) or [(0, 0)]).T
     padded = np.concatenate([bins[:1] - _BINS_PER_UNIT, bins, bins[-1:] + _BINS_PER_UNIT])
     edges = (padded[:-1] + 1 + padded[1:]) / 2 / _BINS_PER_UNIT
     return edges[np.searchsorted(np.cumsum(counts), np.round(levels * counts.sum(), 6), side="right")]
 
 
+def _scores(documents: DataFrame, ranker: Ranker, reject_share: float | None, pass_mark: float) -> DataFrame:
+    """The merit, score and verdict of each distinct text, by its `address`. Features are computed this once."""
+    if not 0 < pass_mark < 1 or not 0 <= (reject_share or 0) <= 1:
+        raise ValueError("The pass mark and the share to reject must lie between 0 and 1")
+    rated = documents.select(content_address(whole_text()).alias("address"), ranker.merit(whole_text()).alias("merit"))
+    merits = scratch_table(rated.groupBy("address").agg(F.min("merit").alias("merit"), F.count("*").alias("copies")))
+    levels = _QUANTILE_LEVELS if reject_share is None else np.array([reject_share])
+    threshold = ranker.best_of(_quantiles(merits, levels))
+    score = 1 / (1 + F.exp(-(F.col("merit") - threshold + math.log(pass_mark / (1 - pass_mark)))))
+    return merits.select("address", "merit", score.alias("score"), (score >= pass_mark).alias("accepted"))
+
+
 def score_quality(
     documents: DataFrame, ranker: Ranker, reject_share: float | None = None, pass_mark: float = 0.5
 ) -> DataFrame:
@@ -153,16 +206,17 @@ def score_quality(
     The threshold is the `reject_share` quantile of all documents' merits, and scores are scaled so that it has the
     score `pass_mark`. By default the share is chosen, in steps of 0.01%, to agree best with the training preferences.
 
-    A null text is scored as an empty one. Documents that tie at the quantile are all accepted, so an untrained ranker
-    accepts everything. Repeated rows each count towards the quantile. An empty table gives an empty result.
+    A null text is scored as an empty one, and a long one takes memory in proportion. Documents that tie at the quantile
+    are all accepted, so an untrained ranker accepts everything. Repeated rows each count towards the quantile. An empty
+    table gives an empty result. Texts are shuffled only if the caller selects them; to filter, use `drop_rejected`.
     """
-    if not 0 < pass_mark < 1 or not 0 <= (reject_share or 0) <= 1:
-        raise ValueError("The pass mark and the share to reject must lie between 0 and 1")
-    levels = _QUANTILE_LEVELS if reject_share is None else np.array([reject_share])
-    threshold = ranker.best_of(_quantiles(documents, ranker, levels))
-    log_odds = F.col("merit") - threshold + math.log(pass_mark / (1 - pass_mark))
-    return (
-        documents.withColumn("merit", ranker.merit(whole_text()))
-        .withColumn("score", 1 / (1 + F.exp(-log_odds)))
-        .withColumn("accepted", F.col("score") >= pass_mark)
-    )
+    scores = _scores(documents, ranker, reject_share, pass_mark).withColumnRenamed("address", _ADDRESS)
+    addressed = documents.drop(*scores.columns).withColumn(_ADDRESS, content_address(whole_text()))
+    return lookup(addressed, scores, _ADDRESS).drop(_ADDRESS)
+
+
+def drop_rejected(documents: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
+    """The documents that `score_quality` accepts, with their own columns. Hardly any of them is shuffled."""
+    rejected = _scores(documents, ranker, reject_share, 0.5).where("NOT accepted")
+    marked = with_listed(documents, rejected.select("address", F.lit(True).alias(_REJECTED)))
+    return marked.where(F.col(_REJECTED).isNull()).drop(_REJECTED)

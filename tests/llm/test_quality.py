@@ -1,10 +1,22 @@
+import string
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from postwright.llm import queries
-from postwright.llm.quality import bradley_terry, fit_ranker, preferences_from_labels, score_quality
+from postwright.llm.quality import (
+    bradley_terry,
+    drop_rejected,
+    fit_ranker,
+    preferences_from_labels,
+    score_quality,
+    text_features,
+)
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents, numbered, odd_documents, passed_through, prose, read_rows
 
@@ -17,6 +29,40 @@ def labels(spark, *rows):
     return spark.createDataFrame(list(rows), "doc_id bigint, quality int")
 
 
+def naive_features(text: str) -> list[float]:
+    data = text.encode()
+    words, lines = data.lower().split(), [line for line in data.split(b"\n") if line]
+    windows, count = list(zip(words, words[1:], words[2:])), max(len(words), 1)
+    classes = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&@^~=_+", "|<>{}[]\\/", "\n")
+    shares = [
+        *(sum(character in members for character in text) / max(len(data), 1) for members in classes),
+        (len(lines) - len(set(lines))) / max(len(lines), 1),
+        sum(word == following for word, following in pairwise(words)) / count,
+        (len(windows) - len(set(windows))) / count,
+        *(sum(len(word) <= most for word in words) / count for most in (1, 3)),
+    ]
+    return [*shares, *np.sqrt(shares), np.log1p(len(words)) / 10, np.log1p(sum(map(len, words)) / count) / 10]
+
+
+@given(st.lists(st.text("aAb  \n\t7#é", max_size=60), min_size=1, max_size=6))
+def test_a_batch_has_the_features_of_its_texts_one_by_one(texts):
+    assert text_features(pa.array(["skipped", *texts])[1:]) == pytest.approx(np.array(list(map(naive_features, texts))))
+
+
+def test_merits_have_the_least_pairwise_loss_and_the_lowest_are_dropped(spark):
+    # Texts with made-up noise, and preferences that sometimes contradict each other.
+    texts = [prose(n, 40) + " ### NOW" * (n % 7) for n in range(20)]
+    preferred = [(a, b) for a in range(20) for b in range(20) if a % 7 < b % 7 or a + 1 == 3 * b]
+    rows, features = documents(spark, numbered(*texts)), np.array(list(map(naive_features, texts)))
+    ranker = fit_ranker(rows, pairs(spark, *preferred))
+    merits = features @ ranker.weights
+    assert by_id(score_quality(rows, ranker), "merit") == pytest.approx(merits)
+
+    pulls = [(features[won] - features[lost]) / (1 + np.exp(merits[won] - merits[lost])) for won, lost in preferred]
+    assert np.mean(pulls, axis=0) == pytest.approx(1e-5 * ranker.weights, abs=1e-7)
+    assert by_id(drop_rejected(rows, ranker, 0.25), "doc_id") == sorted(np.argsort(merits)[5:])
+
+
 def test_the_fit_recovers_the_weights_behind_noisy_preferences():
     random, truth = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     differences = random.normal(size=(50_000, 3))
