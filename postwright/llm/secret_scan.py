@@ -42,12 +42,15 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]{32,}"),
 )
 
-_KEY_BEGIN, _KEY_END = (f"-----{word} [A-Z ]*PRIVATE KEY-----" for word in ("BEGIN", "END"))
+_KEY_BEGIN, _KEY_END = (f"-----{word} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----" for word in ("BEGIN", "END"))
+_KEY_HEADERS = r"(?:\s++[A-Z][\w-]*+: [^\n]*+)*+"
+_KEY_BODY = r"(?:\s*+[A-Za-z0-9+/=\\]{16,}+)++(?:\r?\n[A-Za-z0-9+/=]++(?![^\r\n]))*+"
 
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
     # If no END follows, the rest of the text is one match without a secret, so no later BEGIN searches it again.
     Rule("private_key", rf"(?s)({_KEY_BEGIN}.*?{_KEY_END})|{_KEY_BEGIN}.*+", 1),
+    Rule("cut_private_key", rf"{_KEY_BEGIN}{_KEY_HEADERS}{_KEY_BODY}(?!\s*+-----END)"),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
@@ -111,7 +114,7 @@ def scan_secrets(files: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -
 
     `files` has a `text` for every historical version, and any columns that name it, such as path and commit.
     Findings of rules that were since changed or dropped are left out. Null and empty texts have no spans, repeated
-    rows each get theirs, and an empty table gives an empty result.
+    rows each get theirs, and an empty table gives an empty result. A long text is matched whole, by one task.
     """
     update_ledger(files, ledger, rules)
     rule = (F.array_position(F.lit([rule.version for rule in rules]), F.col("version")) - 1).cast("int")
@@ -123,5 +126,8 @@ def scan_secrets(files: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -
 
 
 def redact_secrets(scanned: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """Put the mark into the `text` in place of the secrets that `scan_secrets` found."""
+    """Put the mark into the `text` in place of the secrets that `scan_secrets` found, in one pass over it.
+
+    Overlapping secrets share a mark. Texts without any, null ones too, stay as they are, and so does an empty table.
+    """
     return scanned.withColumn("text", splice(F.col("text"), F.col("secrets"), lambda _: F.lit(mark)))

@@ -73,6 +73,20 @@ def test_known_formats_and_overlapping_spans_are_redacted_once(spark, tmp_path):
     assert by_id(redacted, "text") == list(secrets.values())
 
 
+def test_a_key_that_breaks_off_and_a_pgp_block_are_redacted(spark, tmp_path):
+    # Made-up blocks: the body only spells "made up".
+    body, rsa = "bWFkZSB1cCBtYWRlIHVwIG1hZGUgdXAg\n" * 3, "-----BEGIN RSA PRIVATE KEY-----"
+    secrets = {
+        f"{rsa}\nProc-Type: 4,ENCRYPTED\n\n{body}bWFk\nThe log goes on.": "[SECRET]\nThe log goes on.",
+        f'"{rsa}\\n{body[:20]}\\n{body[:20]}", 1': '"[SECRET]", 1',
+        f"-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n{body}=bWFk\n-----END PGP PRIVATE KEY BLOCK-----.": "[SECRET].",
+        f"A key begins with {rsa} and goes on.": f"A key begins with {rsa} and goes on.",
+    }
+    redacted = redact_secrets(scan_secrets(documents(spark, numbered(*secrets)), str(tmp_path)))
+    assert by_id(redacted, "text") == list(secrets.values())
+    assert list(map(len, by_id(redacted, "secrets"))) == [1, 1, 1, 0]
+
+
 def test_a_private_key_is_redacted_whatever_its_length_and_body(spark, tmp_path):
     # Made-up blocks: the body only spells "made up".
     begin, end, body = "-----BEGIN PRIVATE KEY-----\n", "-----END PRIVATE KEY-----", "bWFkZSB1cA==\n"
