@@ -37,9 +37,16 @@ class CountTree:
             ordered = members[np.argsort(inside[:, np.argmax(self.upper - self.lower)])]
             self.children = [CountTree(points, part) for part in np.array_split(ordered, min(_FAN_OUT, len(members)))]
 
-    def candidates(self, points: np.ndarray, probes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each indexed point with those earlier probes that the bound cannot rule out."""
+    def candidates(
+        self, points: np.ndarray, probes: np.ndarray, percent: int, classes: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each indexed point with those earlier probes that the bound cannot rule out.
+
+        Given the points' `classes`, which may be merged meanwhile, a probe skips nodes that hold only its own class.
+        """
         probes = probes[probes < self.members.max()]
+        if classes is not None and not np.ptp(classes[self.members]):
+            probes = probes[classes[probes] != classes[self.members[0]]]
         minima = np.minimum(points[probes], self.upper)
         most_shared = np.minimum(minima[:, 0], minima[:, 1:].sum(axis=1, dtype=np.int64))
         probes = probes[is_similar(most_shared, points[probes, 0], self.lower[0], percent)]
@@ -47,20 +54,34 @@ class CountTree:
             if not self.children:
                 yield self.members[0], probes
             for child in self.children:
-                yield from child.candidates(points, probes, percent)
+                yield from child.candidates(points, probes, percent, classes)
 
 
 def similar_sets(
-    sets: Sequence[np.ndarray], probes: np.ndarray, indexed: np.ndarray, percent: int
+    sets: Sequence[np.ndarray], probes: np.ndarray, indexed: np.ndarray, percent: int, classes: np.ndarray | None = None
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each `indexed` set that has partners, with the earlier `probes` that reach the similarity, by position."""
+    """Each `indexed` set that has partners, with the earlier `probes` that reach the similarity, by position.
+
+    If the caller merges the `classes` of the partners that it is given, links within a class are not looked for. One
+    member of each class is then tried first, and the others only if that was in vain.
+    """
+
+    def verified(own: int, others: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        if len(others):
+            held[numbered[own]] = 1
+            shared = held[np.concatenate([numbered[other] for other in others.tolist()])]
+            held[numbered[own]] = 0
+            overlaps = np.add.reduceat(shared, bounds_of(sizes[others])[:-1])
+            if len(partners := others[is_similar(overlaps, sizes[others], sizes[own], percent)]):
+                yield own, partners
+
     points, sizes = count_vectors(sets), np.array([len(tokens) for tokens in sets])
     vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     numbered, held = np.split(numbers, bounds_of(sizes)[1:-1]), np.zeros(len(vocabulary), np.int64)
-    for own, others in CountTree(points, indexed).candidates(points, probes, percent):
-        held[numbered[own]] = 1
-        shared = held[np.concatenate([numbered[other] for other in others.tolist()])]
-        held[numbered[own]] = 0
-        overlaps = np.add.reduceat(shared, bounds_of(sizes[others])[:-1])
-        if len(partners := others[is_similar(overlaps, sizes[others], sizes[own], percent)]):
-            yield own, partners
+    for own, others in CountTree(points, indexed).candidates(points, probes, percent, classes):
+        if classes is not None:
+            firsts = np.unique(classes[others], return_index=True)[1]
+            yield from verified(own, others[firsts])
+            others = np.delete(others, firsts)
+            others = others[classes[others] != classes[own]]
+        yield from verified(own, others)

@@ -7,6 +7,9 @@
 4. A task indexes the count vectors of a tile in an R-tree, searches it for a bounded shift of visitors by the overlap
    bound, and verifies the pairs that survive. It returns counts and a spanning forest, not the pairs.
 
+In a large family of near copies, every node would visit every tile. Unless links are to be counted, such nodes are
+first linked up with their neighbours alone. Steps 3 and 4 then leave out what could only link a family with itself.
+
 Steps 2 and 3 rest on the prefix principle and lose no link. They only decide which trees a node has to visit: with
 hundreds of dimensions, a single tree over the corpus would be searched almost whole by every document.
 """
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +31,16 @@ from postwright.llm.joins import with_listed, with_texts
 from postwright.llm.shingles import shingle_sets
 from postwright.operators.components import connected_components
 from postwright.operators.ordering import running_totals
-from postwright.operators.relational import lookup, spread
-from postwright.session import materialize, scratch_table
+from postwright.operators.relational import lookup, spread, stack
+from postwright.session import Figures, materialize, scratch_table
 
 # A tile holds this many shingles, plus at most one set. Each set counts for some more, which bounds the pairs.
 _TILE_SHINGLES = 1 << 18
 _SET_OVERHEAD = 512
 
+# More nodes than this on one rare shingle fill several tiles, and are worth linking up beforehand.
+_CROWD_NODES = 1000
+
 (_KEEPER,) = working_names("keeper")
 
 
@@ -108,7 +115,8 @@ def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
 
     With shingles ranked from the commonest, the rarest one that two partners share has in each set a rank of at least
     their overlap. In the smaller set that is at least what it would need with a partner of its own size.
-    The anchor is the lowest shared hash, which most near copies have in common.
+    The anchor is the lowest shared hash, which most near copies have in common. If many nodes have even one of the
+    rare shingles, the node's `crowd` is the lowest hash that many have, and else null.
     """
     rank, size = F.col("rank"), F.col("size")
 
@@ -119,6 +127,9 @@ def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
     shared = lookup(entries, entries.groupBy("shingle").count().where(F.col("count") > 1), "shingle", "inner")
     commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("count"), "shingle")
     prefixes = {"as_larger": rare_enough_for(rank), "as_smaller": rare_enough_for(size), "anchor": F.min("shingle")}
+    is_common = F.col("count") > _CROWD_NODES
+    is_crowded = F.bool_or(is_common & is_similar(rank, size, rank, percent))
+    prefixes["crowd"] = F.when(is_crowded, F.min(F.when(is_common, F.col("shingle"))))
     return (
         shared.withColumn("rank", F.row_number().over(commonest_first).cast("bigint"))
         .groupBy("node", "size")
@@ -127,18 +138,37 @@ def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _visits(prefixes: DataFrame) -> DataFrame:
-    """One row for each `tile` that a node has to visit, with the node's `load` and the tile that is its `home`."""
+def _tiled(prefixes: DataFrame, *order: str) -> DataFrame:
+    """Add each node's `load`, and the tile that is its `home` when they are `filled` in this order."""
     loaded = prefixes.withColumn("load", F.col("size") + _SET_OVERHEAD)
-    filled = running_totals(loaded, ["anchor", "size", "node"], {"filled": F.col("load")})
-    homed = materialize(filled.withColumn("home", quotient(F.col("filled"), _TILE_SHINGLES)))
-    found_by = homed.select("home", F.explode("as_smaller").alias("shingle")).groupBy("shingle")
-    seeking = homed.select("node", "load", "home", F.explode("as_larger").alias("shingle"))
-    return (
-        lookup(seeking, found_by.agg(F.collect_set("home").alias("tiles")), "shingle", "inner")
-        .groupBy("node", "load", "home")
+    filled = running_totals(loaded, [*order, "size", "node"], {"filled": F.col("load")})
+    return materialize(filled.withColumn("home", quotient(F.col("filled"), _TILE_SHINGLES)))
+
+
+def _visits(prefixes: DataFrame) -> DataFrame:
+    """One row for each `tile` that a node has to visit, with the node's `load` and the tile that is its `home`.
+
+    A shingle does not send a node to a tile in which only its own `family` has that shingle.
+    """
+    homed, family = _tiled(prefixes, "family", "anchor"), F.col("family")
+    only_family = F.when((F.min(family) == F.max(family)) & (F.count(family) == F.count("*")), F.min(family))
+    findable = homed.select("home", family, F.explode("as_smaller").alias("shingle"))
+    found_in = findable.groupBy("shingle", "home").agg(only_family.alias("only"))
+    seeking = homed.select("node", "load", "home", family, F.explode("as_larger").alias("shingle"))
+    ways = (
+        lookup(seeking.select("shingle", family).distinct(), found_in, "shingle", "inner")
+        .where(~(family == F.col("only")).eqNullSafe(True))
+        .groupBy("shingle", family)
+        .agg(F.collect_set("home").alias("tiles"))
+    )
+    visits = materialize(
+        lookup(seeking, ways, ["shingle", "family"], "inner")
+        .groupBy("node", "load", "home", family)
         .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("tiles")))).alias("tile"))
     )
+    # A family may have no reason of its own to be at home, but must be there for the visitors.
+    hosts = homed.where(family.isNotNull()).withColumn("tile", F.col("home")).select(visits.columns)
+    return visits.unionByName(hosts.join(visits.select("tile").distinct(), "tile", "left_semi")).distinct()
 
 
 def _meetings(visits: DataFrame) -> DataFrame:
@@ -147,10 +177,11 @@ def _meetings(visits: DataFrame) -> DataFrame:
     own_shift, at_home = F.pmod(F.xxhash64("node"), F.col("shifts")), F.col("home") == F.col("tile")
     attended = F.when(at_home, F.sequence(F.lit(0), F.col("shifts") - 1)).otherwise(F.array(own_shift))
     roles = at_home.alias("indexed"), (F.col("shift") == own_shift).alias("probing")
-    return lookup(visits, busy, "tile").withColumn("shift", F.explode(attended)).select("node", "tile", "shift", *roles)
+    in_shifts = lookup(visits, busy, "tile").withColumn("shift", F.explode(attended))
+    return in_shifts.select("node", "family", "tile", "shift", *roles)
 
 
-def _search_trees(nodes: DataFrame, percent: int) -> DataFrame:
+def _search_trees(nodes: DataFrame, meetings: DataFrame, percent: int, count_links: bool) -> DataFrame:
     """Per meeting and linked `node`: a `root` that it is connected to, and how many documents it `links` there."""
 
     def search(meeting: pa.Table) -> pa.Table:
@@ -158,27 +189,52 @@ def _search_trees(nodes: DataFrame, percent: int) -> DataFrame:
         present = meeting.sort_by([("size", "descending"), ("node", "descending")])
         numbers, copies, sets = (present[name].to_numpy() for name in ("node", "copies", "shingles"))
         probing, indexed = (np.flatnonzero(present[role].to_numpy()) for role in ("probing", "indexed"))
-        roots, links = np.arange(len(numbers)), np.zeros(len(numbers), np.int64)
-        for own, partners in similar_sets(sets, probing, indexed, percent):
+        families = pc.coalesce(present["family"], present["node"]).combine_chunks()
+        roots, links = np.array(pc.index_in(families, families)), np.zeros(len(numbers), np.int64)
+        for own, partners in similar_sets(sets, probing, indexed, percent, None if count_links else roots):
             links[own] += copies[partners].sum()
             links[partners] += copies[own]
             roots[np.isin(roots, roots[partners], kind="table")] = roots[own]
         return pa.table({"node": numbers, "root": numbers[roots], "links": links}).filter(links > 0)
 
+    gathered = spread(nodes.drop("digest").join(meetings, "node"), "tile", "shift").groupBy("tile", "shift")
+    return scratch_table(gathered.applyInArrow(search, "node bigint, root bigint, links bigint"))
+
+
+def _families(nodes: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """The `family` of each crowded `node` that has a link near its own place in the order of the tiles.
+
+    Every tile is searched by itself, with the first few nodes of the next one to tie the two together.
+    """
+    is_early = F.col("filled") % _TILE_SHINGLES <= F.greatest("load", F.lit(_TILE_SHINGLES // 16))
+    tiles = F.sequence(F.col("home") - is_early.cast("int"), "home")
+    roles = {"shift": F.lit(0), "indexed": F.lit(True), "probing": F.lit(True), "family": F.col("node")}
+    meetings = _tiled(crowded, "crowd").select("node", F.explode(tiles).alias("tile")).withColumns(roles)
+    forest = _search_trees(nodes, meetings, percent, count_links=False)
+    return connected_components(forest.select("node", "root").toDF("a", "b")).withColumnRenamed("component", "family")
+
+
+def _forest(nodes: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Rows (node, root, links) that connect exactly the nodes that links connect."""
+    found = Figures(crowded=F.count("crowd"))
     # Ranking the shingles takes the largest shuffles, whose files only a written table sets free.
-    visits = materialize(_visits(scratch_table(_prefixes(nodes, percent))))
-    meetings = spread(nodes.drop("digest").join(_meetings(visits), "node"), "tile", "shift")
-    return meetings.groupBy("tile", "shift").applyInArrow(search, "node bigint, root bigint, links bigint")
+    prefixes = scratch_table(_prefixes(nodes, percent), found)
+    families = prefixes.select("node", F.col("node").alias("family")).limit(0)
+    if found["crowded"] and not count_links:
+        families = scratch_table(_families(nodes, prefixes.select("node", "size", "crowd").dropna(), percent))
+    visits = materialize(_visits(prefixes.join(families, "node", "left")))
+    within_families = families.select("node", F.col("family").alias("root"), F.lit(1).alias("links"))
+    return stack(_search_trees(nodes, _meetings(visits), percent, count_links), within_families)
 
 
-def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: doc_id, address, size, `n_links`, and the `first` (doc_id, address) of its class, if linked."""
+def _classified(documents: DataFrame, width: int, percent: int, count_links: bool = False) -> DataFrame:
+    """Per document: doc_id, address, size, and if it is linked, the `first` (doc_id, address) of its class."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs at least one word, and the similarity must be from 1 to 100 percent")
     with small_batches(documents.sparkSession):
         signatures = scratch_table(_signatures(documents, width, percent))
         nodes = _nodes(documents, scratch_table(_possible_partners(signatures, percent)), width)
-    forest = materialize(_search_trees(nodes, percent))
+    forest = _forest(nodes, percent, count_links)
     linked = (
         connected_components(forest.select("node", "root").toDF("a", "b"))
         .join(forest.groupBy("node").agg(F.sum("links").alias("links")), "node")
@@ -198,23 +254,22 @@ def _classified(documents: DataFrame, width: int, percent: int) -> DataFrame:
     return lookup(signatures, classes.select("digest", "first", "n_links"), "digest")
 
 
-def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_join(documents: DataFrame, width: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
     """Per document: doc_id, `n_shingles`, `component_id`, the smallest id that links reach, and `n_links`.
 
     Two documents link if their sets of `width`-word shingles have a Jaccard similarity of at least `percent`.
     Shingles are compared by 64-bit hash. Counting every link takes time quadratic in the size of a family of distinct
-    near copies, but that work is spread over tasks of bounded size.
+    near copies. Without `count_links` there is no `n_links`, the classes are the same, and a family costs about as
+    much as its size.
 
-    A text with fewer words is one shingle. Null, empty and blank texts link with nothing. Repeated rows are copies of
-    each other, and rows that only share an id are unrelated. A null id names its class only if no member has another.
-    An empty table gives an empty result. Other columns are ignored.
+    A text with fewer words is one shingle, and a long one takes 8 bytes per shingle in one task. Null, empty and blank
+    texts link with nothing. Repeated rows are copies of each other, and rows that only share an id are unrelated. A
+    null id names its class only if no member has another. An empty table gives an empty result. Other columns are
+    ignored.
     """
-    return _classified(documents, width, percent).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    classes = F.col("size").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id")
+    return _classified(documents, width, percent, count_links).select("doc_id", *classes, *n_links)
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
