@@ -4,30 +4,32 @@ A sequence has three limits at once: tokens, segments, and tokens that bear loss
 the dot-product heuristic (Panigrahy et al., Heuristics for Vector Bin Packing, 2011): of the pieces that still fit,
 take the one whose demands have the largest dot product with the room that is left, both as shares of the limits.
 Pieces are hashed into pools of a fixed size, and each pool is packed on its own. Where whole pieces would leave a pool
-with much padding, its emptiest sequences are cut up to fill the others.
+with much padding, its emptiest sequences are cut up to fill the others. Where another limit keeps sequences from
+filling up, they are closed at a power of two, which needs no padding.
 """
 
 import zlib
-from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass, replace
 from itertools import accumulate, batched
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from postwright.llm.batches import gathered, releasing, slices, small_batches
 from postwright.llm.columns import whole_text, working_names
 from postwright.llm.tokens import ID_TYPE, Encoder
+from postwright.operators.ordering import running_totals
 from postwright.operators.relational import lookup, spread
-from postwright.session import scratch_table
+from postwright.session import Figures, scratch_table
 
-_PIECE_COUNTS = ("doc_id", "start", "length", "loss_tokens", "doc_tokens")
-_PIECES = pa.schema([*((name, pa.int64()) for name in _PIECE_COUNTS), ("ids", pa.binary())])
+_PIECE_ORDER = ("doc_id", "start", "length", "loss_tokens")
+_PIECE_COUNTS = (*_PIECE_ORDER, "doc_tokens")
 
 # The more text is encoded at once, the more of its words repeat.
 _MEGABYTES_AT_ONCE = 40
@@ -75,22 +77,30 @@ def _cuts(tokens: int, prompt_tokens: int, limits: Limits) -> Iterator[tuple[int
 
 
 def tokenize_pieces(
-    examples: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), prompt: Column | str | None = None
+    examples: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    prompt: Column | str | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per piece: doc_id, `start`, `length`, `loss_tokens`, `doc_tokens`, and the `ids` as 32-bit integers.
 
     An example is its `prompt`, which bears no loss, then its text, then `end_id`. It is cut only if it exceeds a limit,
     and the last `loss_tokens` of a piece bear loss. Null counts as empty, so such an example is the end id alone.
-    Repeated rows each give their pieces, and other columns are ignored. Executors need no access to the file.
+    A long text is encoded whole by one task. Repeated rows each give their pieces, and an empty table gives none.
+    Of the other columns, only the whole numbers named in `carry` go with them. Executors need no access to the file.
     """
+    numbers = (*carry, *_PIECE_COUNTS)
+    schema = pa.schema([*((name, pa.int64()) for name in numbers), ("ids", pa.binary())])
     definition, end = zlib.compress(Path(tokenizer_file).read_bytes()), np.array(end_id, ID_TYPE).tobytes()
 
     def pieces_of(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[tuple]:
         prompts, answers = (encoder.encode(batch[name]) for name in ("prompt", "text"))
-        for doc_id, asked, answered in zip(batch["doc_id"].to_pylist(), prompts, answers):
+        for *labels, asked, answered in zip(*batch.select([*carry, "doc_id"]).to_pydict().values(), prompts, answers):
             ids = np.frombuffer(asked + answered + end, ID_TYPE)
             for start, length, loss_tokens in _cuts(len(ids), len(asked) // ID_TYPE.itemsize, limits):
-                yield doc_id, start, length, loss_tokens, len(ids), ids[start : start + length].tobytes()
+                yield *labels, start, length, loss_tokens, len(ids), ids[start : start + length].tobytes()
 
     @releasing
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,11 +109,12 @@ def tokenize_pieces(
             encoder = encoder or Encoder(zlib.decompress(definition).decode())
             for part in slices(batch["text"], _MEGABYTES_AT_ONCE):
                 for pieces in batched(pieces_of(batch[part], encoder), _PIECES_AT_ONCE):
-                    yield pa.record_batch(list(zip(*pieces)), _PIECES)
+                    yield pa.record_batch(list(zip(*pieces)), schema)
 
     asked = F.lit("") if prompt is None else F.make_valid_utf8(F.coalesce(prompt, F.lit("")))
-    texts = examples.select(F.col("doc_id").cast("bigint"), asked.alias("prompt"), whole_text().alias("text"))
-    return texts.mapInArrow(tokenize, ", ".join([*(f"{name} bigint" for name in _PIECE_COUNTS), "ids binary"]))
+    labels = (F.col(name).cast("bigint") for name in (*carry, "doc_id"))
+    texts = examples.select(*labels, asked.alias("prompt"), whole_text().alias("text"))
+    return texts.mapInArrow(tokenize, ", ".join([*(f"{name} bigint" for name in numbers), "ids binary"]))
 
 
 def dot_product_packing(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
@@ -157,6 +168,42 @@ def top_up(sequences: list[list[Segment]], limits: Limits, max_padding: float) -
     return min(sequences, fuller, key=len)
 
 
+def _padding(sequence: list[Segment], limits: Limits) -> int:
+    return 0 if (tokens := _tokens(sequence)).bit_count() == 1 else limits.tokens - tokens
+
+
+def close_short(sequences: list[list[Segment]], limits: Limits, max_padding: float) -> list[list[Segment]]:
+    """If segments or loss run out before the tokens do, lay the padded sequences out again at powers of two."""
+
+    def is_held_back(sequence: list[Segment]) -> bool:
+        return len(sequence) == limits.segments or sum(part.loss_tokens for part in sequence) == limits.loss_tokens
+
+    padded = [sequence for sequence in sequences if _padding(sequence, limits)]
+    padding = sum(_padding(sequence, limits) for sequence in padded)
+    if padding <= max_padding * (padding + sum(map(_tokens, sequences))) or not any(map(is_held_back, padded)):
+        return sequences
+    closed = [sequence for sequence in sequences if not _padding(sequence, limits)]
+    loose = [segment for sequence in padded for segment in sequence]
+    while loose:
+        most = max(_tokens(_filled([], loose[-limits.segments :], limits)), 1)
+        length = most if most == limits.tokens else 1 << most.bit_length() - 1
+        closed.append(_filled([], loose, replace(limits, tokens=length)))
+    return closed
+
+
+def _pooled(pieces: DataFrame, apart: Sequence[str], pool_size: int) -> tuple[DataFrame, int]:
+    """The pieces with the number of their pool, and how many pools there are. Each group has a range of its own."""
+    draw = F.xxhash64(*_PIECE_ORDER)
+    if not apart:
+        pools = pieces.count() // pool_size + 1
+        return pieces.withColumn(_POOL, F.pmod(draw, pools)), pools
+    groups = pieces.groupBy(*apart).agg(F.expr(f"count(*) div {pool_size} + 1").alias("pools"))
+    found = Figures(pools=F.max("beyond"))
+    ranges = scratch_table(running_totals(groups, apart, {"beyond": F.col("pools")}), found)
+    pooled = lookup(pieces, ranges, apart).withColumn(_POOL, F.col("beyond") - 1 - F.pmod(draw, F.col("pools")))
+    return pooled.drop("pools", "beyond"), found["pools"]
+
+
 def _some_ids(skipped: Column) -> Column:
     """As many of a row's ids as its length says, after the skipped ones."""
     first, size = (tokens.cast("int") * ID_TYPE.itemsize for tokens in (skipped, F.col("length")))
@@ -164,13 +211,18 @@ def _some_ids(skipped: Column) -> Column:
 
 
 def pack_pieces(
-    pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2048, max_padding: float | None = 0.02
+    pieces: DataFrame,
+    limits: Limits = Limits(),
+    pool_size: int = 2048,
+    max_padding: float | None = 0.02,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Add the `sequence_id` of each piece and its `offset` there, gapless from 0. Sequence ids may have gaps.
 
     Pieces need doc_id, start, length and loss_tokens. They stay whole if `max_padding` is None or their pool needs no
     larger share of padding. Otherwise some become several rows, with these columns and any `ids` to match. Larger
-    pools need fewer cuts and take longer.
+    pools need fewer cuts and take longer. Pieces that differ in a column named in `apart`, such as a shard or an epoch,
+    never share a sequence.
 
     Ties go to the smaller id and start, so reruns agree. Null counts are taken as 0, repeated rows are each placed,
     and an empty table gives an empty result.
@@ -181,19 +233,20 @@ def pack_pieces(
     given, added = pieces.drop("sequence_id", "offset"), (_SKIPPED, _LENGTH, _LOSS_TOKENS, "sequence_id", "offset")
     plain_names = (name if name in _PIECE_COUNTS else f"{_POOL}_{at}" for at, name in enumerate(given.columns))
     stored = scratch_table(given.toDF(*plain_names))
-    pools, capacity, order = stored.count() // pool_size + 1, np.array(astuple(limits)), _PIECE_COUNTS[:4]
+    pooled, pools = _pooled(stored, [stored.columns[given.columns.index(name)] for name in apart], pool_size)
+    capacity, order = np.array(astuple(limits)), [(name, "ascending") for name in _PIECE_ORDER]
 
     def sequences_of(batch: pa.RecordBatch) -> list[list[Segment]]:
         lengths, losses = (batch[name].fill_null(0).to_pylist() for name in ("length", "loss_tokens"))
         bins = dot_product_packing(np.array([lengths, np.ones_like(lengths), losses]), capacity)
         whole = [[Segment(piece, 0, lengths[piece], losses[piece]) for piece in placed] for placed in bins]
-        return whole if max_padding is None else top_up(whole, limits, max_padding)
+        return whole if max_padding is None else close_short(top_up(whole, limits, max_padding), limits, max_padding)
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A pool that many equal rows have swollen is packed in several parts, one by one."""
         sequence_id = key[0].as_py()
         for unordered in gathered(batches, _POOL_MEGABYTES):
-            batch, places = unordered.drop_columns(_POOL).sort_by([(name, "ascending") for name in order]), []
+            batch, places = unordered.drop_columns(_POOL).sort_by(order), []
             for sequence in sequences_of(batch):
                 offsets = accumulate((segment.length for segment in sequence), initial=0)
                 places += [(*segment, sequence_id, offset) for segment, offset in zip(sequence, offsets)]
@@ -202,7 +255,6 @@ def pack_pieces(
             yield pa.record_batch([*batch.take(rows).columns, *columns], [*batch.schema.names, *added])
 
     schema = StructType([*stored.schema, *(StructField(name, LongType()) for name in added)])
-    pooled = stored.withColumn(_POOL, F.pmod(F.xxhash64(*order), pools))
     packed = spread(pooled, _POOL).groupBy(_POOL).applyInArrow(pack, schema).toDF(*given.columns, *added)
     parts = {"start": F.col("start") + F.col(_SKIPPED), "length": F.col(_LENGTH), "loss_tokens": F.col(_LOSS_TOKENS)}
     ids = {"ids": _some_ids(F.col(_SKIPPED))} if "ids" in given.columns else {}
@@ -210,11 +262,17 @@ def pack_pieces(
 
 
 def plan_sequences(
-    examples: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), prompt: Column | str | None = None
+    examples: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    prompt: Column | str | None = None,
+    in_epochs: bool = False,
 ) -> DataFrame:
     """The result of `tokenize_pieces` and `pack_pieces`, with the checksum `ids_crc32` in place of the ids.
 
     Ids are neither stored nor shuffled for packing. Only examples that packing cuts are tokenized a second time.
+    Set `in_epochs` for a mix that repeats each example a few times, and its repeats are numbered and packed apart.
     """
 
     def pieces_of(rows: DataFrame) -> DataFrame:
@@ -222,7 +280,9 @@ def plan_sequences(
         return pieces.withColumn("origin", F.struct("doc_id", "start", "length", "ids_crc32"))
 
     with small_batches(examples.sparkSession):
-        plan = scratch_table(pack_pieces(pieces_of(examples).drop("ids"), limits))
+        epochs = {"epoch": F.row_number().over(Window.partitionBy("origin").orderBy("origin"))} if in_epochs else {}
+        pieces = pieces_of(examples).drop("ids").withColumns(epochs)
+        plan = scratch_table(pack_pieces(pieces, limits, apart=list(epochs)).drop(*epochs))
     is_whole = F.col("length") == F.col("origin.length")
     whole, parts = plan.where(is_whole).drop("origin"), plan.where(~is_whole)
     if parts.isEmpty():
@@ -233,14 +293,21 @@ def plan_sequences(
     return whole.unionByName(lookup(parts, ids, "origin").withColumn("ids_crc32", checksum).drop("origin", "ids"))
 
 
-def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
-    """Per sequence: its `ids`, padded to the limit unless they number a power of two, and its `segments` in order."""
+def assemble_sequences(
+    packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0, apart: Sequence[str] = ()
+) -> DataFrame:
+    """Per sequence: its `ids`, padded to the limit unless they number a power of two, and its `segments` in order.
+
+    The columns by which the pieces were packed `apart` come first. A sequence with a piece whose ids are null has null
+    ids, and no pieces give no sequences.
+    """
     segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start").alias("segment")
-    sequences = packed.groupBy("sequence_id").agg(
+    sequences = packed.groupBy(*apart, "sequence_id").agg(
         F.sort_array(F.collect_list(F.struct(segment, "ids"))).alias("parts"), F.sum("length").alias("tokens")
     )
     tokens = F.col("tokens")
     padded_tokens = F.when(F.bit_count(tokens) == 1, tokens).otherwise(limits.tokens).cast("int")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda earlier, ids: F.concat(earlier, ids))
     padded = F.rpad(joined, padded_tokens * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return sequences.select("sequence_id", "tokens", padded.alias("ids"), F.col("parts.segment").alias("segments"))
+    segments = F.col("parts.segment").alias("segments")
+    return sequences.select(*apart, "sequence_id", "tokens", padded.alias("ids"), segments)

@@ -16,6 +16,7 @@ from postwright.llm.packing import (
     Limits,
     Segment,
     assemble_sequences,
+    close_short,
     dot_product_packing,
     pack_pieces,
     tokenize_pieces,
@@ -73,6 +74,34 @@ def test_the_heuristic_pairs_items_whose_demands_complement_each_other():
         list(dot_product_packing(demands, np.array([7, 10])))
 
 
+def test_pieces_are_placed_as_by_trying_every_one_for_every_place(spark):
+    chooser, limits = random.Random(2), (64, 4, 32)
+    sizes = chooser.choices(range(1, 60), k=200)
+    waiting = {n: (size, 1, chooser.randint(0, min(size, 32))) for n, size in enumerate(sizes)}
+    rows = [(n, 0, length, loss_tokens) for n, (length, _, loss_tokens) in waiting.items()]
+    expected, sequence, room = [], 0, limits
+    while waiting:
+        fitting = [n for n, needs in waiting.items() if all(need <= left for need, left in zip(needs, room))]
+        if not fitting:
+            sequence, room = sequence + 1, limits
+            continue
+        best = max(fitting, key=lambda n: np.divide(waiting[n], limits) @ np.divide(room, limits))
+        expected.append((sequence, 64 - room[0], best))
+        room = [left - need for need, left in zip(waiting.pop(best), room)]
+    pieces = spark.createDataFrame(rows, "doc_id bigint, start bigint, length bigint, loss_tokens bigint")
+    packed = pack_pieces(pieces, Limits(*limits), max_padding=None)
+    assert sorted(packed.select("sequence_id", "offset", "doc_id").collect()) == expected
+
+
+def test_texts_of_a_few_words_need_no_padding_although_their_segments_run_out(spark, ids_of):
+    texts = [prose(n, 2 + n % 7) for n in range(6000)]
+    pieces = queries.plan_packing(documents(spark, numbered(*texts))).collect()
+    lengths, ids = sequence_lengths(pieces), [np.array([*ids_of(text), 1], ID_TYPE) for text in texts]
+    assert sum(lengths) == sum(map(len, ids)) > 0.98 * sum(n if n.bit_count() == 1 else 2048 for n in lengths)
+    assert max(Counter(piece.sequence_id for piece in pieces).values()) == 128 and len(lengths) < 100
+    assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in pieces)
+
+
 def test_instruction_examples_keep_all_three_limits_and_read_back_whole(spark, ids_of):
     # Made-up prompts and answers.
     chooser, limits = random.Random(1), Limits(tokens=100, segments=4, loss_tokens=30)
@@ -102,7 +131,10 @@ def test_topping_up_keeps_every_token_and_limit(examples, segments):
     alone = [[Segment(piece, 0, asked + answered, answered)] for piece, (asked, answered) in enumerate(examples)]
     fuller = top_up(alone, Limits(20, segments, 12), 0)
     assert tokens(fuller) == tokens(alone) and (fuller == alone or len(fuller) < len(alone))
-    for sequence in fuller:
+    closed = close_short(fuller, Limits(20, segments, 12), 0)
+    assert tokens(closed) == tokens(alone)
+    assert closed == fuller or {sum(part.length for part in sequence) for sequence in closed} <= {1, 2, 4, 8, 16, 20}
+    for sequence in fuller + closed:
         _, _, lengths, losses = zip(*sequence)
         assert min(lengths) > 0 and sum(lengths) <= 20 and len(sequence) <= segments and sum(losses) <= 12
 
