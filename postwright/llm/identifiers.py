@@ -1,6 +1,7 @@
 """Finding personal identifiers in a text, and drawing others of the same format."""
 
 import string
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from random import Random
@@ -11,15 +12,20 @@ _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _COUNTRY_CODE = r"\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})[ .-]?"
 
+# Milliseconds or nanoseconds from 2001 to 2033. The only cards that begin with 1 have 15 digits.
+_UNIX_TIME = r"1[0-9]{12}(?:[0-9]{6})?\b"
+
 # The group of each kind is the part that identifies someone. Top-level domains and country codes stay as they are.
 _EMAIL = r"(?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]+(?:\.[\w-]+)*)\.\p{L}{2,}"
-_CREDENTIAL = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?\K(?P<credential>[A-Za-z0-9+/_-]{8,})"""
+_CREDENTIAL_LABEL = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+_CREDENTIAL = _CREDENTIAL_LABEL + r"""\K(?P<credential>[^\s"',;&<>()]{7,}[\w+/=-])"""
 _NUMBERS = (
     r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)",
     rf"(?P<ipv6>(?:{_HEXTET}:){{7}}{_HEXTET}|(?=[23fF]\w{{3}}:)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})",
     rf"(?<![0-9]\.)(?P<ipv4>(?:{_OCTET}\.){{3}}{_OCTET})(?!\.[0-9])",
     r"(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})",
-    r"(?<![0-9][.,])(?P<card>[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})",
+    rf"(?<![0-9][.,])(?!{_UNIX_TIME})(?P<card>[0-9]{{13,19}})",
+    r"(?<![0-9][.,])(?P<card>[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})",
     rf"(?:{_COUNTRY_CODE})?(?P<phone>(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}})",
     rf"{_COUNTRY_CODE}(?P<phone>\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}})",
     r"(?<![0-9][ .,-])0(?P<phone>[0-9](?:[ .][0-9]{2}){4}|[0-9]{2,4}[ /-][0-9]{3,4} ?[0-9]{4})",
@@ -33,17 +39,11 @@ _HINT = regex.compile(IDENTIFIER_HINT)
 # In these kinds punctuation tells values apart. In the others it is a matter of layout.
 _PUNCTUATED = ("email", "credential", "ipv4", "ipv6")
 
-# The alphabets that replacements are drawn from. In a shape, the first character stands for any of them.
-_ALPHABETS = {
-    r"\p{N}": string.digits,
-    r"\p{Cyrillic}": "абвгдежзиклмнопрстуфхцчшэюя",
-    r"\p{Greek}": "αβγδεζηθικλμνξοπρστυφχψω",
-    r"\p{Han}": "".join(map(chr, range(0x4E00, 0x5200))),
-    r"\p{L}": string.ascii_lowercase,
-}
-_ANY_ALPHABET = regex.compile("|".join(f"({members})" for members in _ALPHABETS))
-_MARKS, _HEX_MARK = [alphabet[0] for alphabet in _ALPHABETS.values()], "f"
-_BY_MARK = dict(zip(_MARKS, _ALPHABETS.values())) | {_HEX_MARK: "abcdef"}
+# In a shape, a character stands for any of its alphabet, and this one for a hexadecimal letter.
+_HEX_MARK = "f"
+
+# Unicode gives scripts their blocks in multiples of this many code points.
+_BLOCK = 128
 
 # In a layout, these stand for a character of the value as it is and in upper case.
 _SLOT, _UPPER_SLOT = "#", "^"
@@ -55,6 +55,21 @@ ALL_CAPITALS, FIRST_CAPITAL = _UPPER_SLOT, _UPPER_SLOT + _SLOT
 _DRAWS_PER_WIDTH = 16
 
 
+def _alphabet(character: str) -> str:
+    """The letters, marks or digits of a character's own script, case and block. Any other character stands alone."""
+
+    def kind(member: str) -> tuple[str, str]:
+        return unicodedata.category(member), unicodedata.name(member, "").partition(" ")[0]
+
+    if character.isascii():
+        return next((members for members in (string.digits, string.ascii_lowercase) if character in members), character)
+    own, first = kind(character), ord(character) // _BLOCK * _BLOCK
+    if own[0][0] not in "LMN":
+        return character
+    members = (member for member in map(chr, range(first, first + _BLOCK)) if kind(member) == own)
+    return "".join(member for member in members if member.upper().lower() == member) or character
+
+
 @dataclass(frozen=True)
 class Identifier:
     """A mention. Its `value` is the same in every spelling, and its `layout` is all that the spelling adds."""
@@ -68,7 +83,7 @@ class Identifier:
     @property
     def shape(self) -> str:
         """The value with each letter and digit reduced to its alphabet. An account keeps its country."""
-        shape = _ANY_ALPHABET.sub(lambda match: _MARKS[match.lastindex - 1], self.value)
+        shape = "".join(_alphabet(character)[0] for character in self.value)
         if not self.value.strip(f"{string.hexdigits}:"):
             shape = shape.replace("a", _HEX_MARK)
         return self.value[:2].upper() + shape[2:] if self.kind == "iban" else shape
@@ -111,7 +126,8 @@ def draw_value(kind: str, shape: str, attempt: int, random: Random) -> str:
     if kind == "ipv4":
         ranges = ({1: (1, 10), 2: (10, 100), 3: (100, 256)}[len(octet)] for octet in shape.split("."))
         return ".".join(str(random.randrange(low, 256 * widening or high)) for low, high in ranges)
-    value = "".join(random.choice(_BY_MARK.get(mark, mark)) for mark in shape + "0" * widening)
+    alphabets = ("abcdef" if mark == _HEX_MARK else _alphabet(mark) for mark in shape + "0" * widening)
+    value = "".join(map(random.choice, alphabets))
     return {"card": _with_luhn_digit, "iban": _with_iban_digits}.get(kind, str)(value)
 
 

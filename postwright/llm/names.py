@@ -1,13 +1,17 @@
-"""Finding the people that a text names, and drawing other names of the same gender and script."""
+"""Finding what may be people's names in a text, and drawing other names of the same gender and script.
+
+A name is a short run of capitalised words. One that a title, a cue or a common given name announces is taken at once.
+Any other is a candidate unless its surroundings speak against it, and the corpus decides; see `surrogates`.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import dropwhile, takewhile
 from random import Random
+from typing import NamedTuple
 
 import regex
 
-from postwright.llm.identifiers import ALL_CAPITALS, FIRST_CAPITAL
-
 FEMALE, MALE, UNKNOWN = range(3)
 
 
@@ -65,17 +69,45 @@ _GENDERS = {
     name: gender for script in SCRIPTS for gender, names in enumerate(script.given_names) for name in names.split()
 }
 
-_NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-_PERSON = regex.compile(
-    rf"\b(?:(?P<title>\L<titles>)\.? (?:(?:Dr|Prof)\.? )*(?:(?P<given>{_NAME}) )?"
-    rf"|name is (?P<given>{_NAME}) |(?:(?P<given>\L<given>) ){{1,2}})(?:\p{{Lu}}\. )?(?P<family>{_NAME})\b",
+_PRONOUNS = dict.fromkeys(["she", "her", "hers"], FEMALE) | dict.fromkeys(["he", "him", "his"], MALE)
+
+# Small words that stand inside a name, before its family part.
+_PARTICLES = "al bin da de del della den der di dos du el ibn la le ten ter van von".split()
+
+# What follows an article, or has one of the nouns in it, is a thing, a place or a firm.
+_ARTICLES = "a an the".split()
+_NOT_PEOPLE = set(
+    "Agency Airport Association Avenue Bank Center Centre City College Committee Company Corp Corporation Council "
+    "County Department Foundation Group Hospital Hotel Inc Institute Island Kingdom Lake Licence License Ltd Ministry "
+    "Museum Office Policy Press Republic River Road School Society States Station Street University Version".split()
+)
+
+# Words that have their capital from the start of a sentence or from the calendar, and often stand before a name.
+_OPENERS = set(
+    "After Also And As Ask At Because Before But By Call Contact Dear For From Hello Hi If In Later Meet Now On Or "
+    "Please Since So Tell Thanks Then To Today When While With Yesterday "
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+)
+_MOST_WORDS = 4
+
+_NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)*+(?!\w)"
+_RUN = regex.compile(
+    r"(?<![\w-])(?=[\p{Lu}n])"
+    r"(?P<cue>(?:(?P<title>\L<titles>)\.? )++(?:\L<particles> ){0,2}|name is )?"
+    rf"(?P<word>{_NAME})(?: (?:\p{{Lu}}\. )*+(?:\L<particles> ){{0,2}}(?!\L<titles>\b)(?P<word>{_NAME}))*+",
     titles=list(_TITLE_GENDERS),
-    given=list(_GENDERS),
+    particles=_PARTICLES,
 )
-_CAPITALISED = regex.compile(r"\b(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?\b")
+_AFTER_ARTICLE = regex.compile(r"(?<=\b(?i:\L<articles>) (?:\p{Lu}{2,9} )?)", articles=_ARTICLES)
+_PRONOUN = regex.compile(r"[^\p{Lu}\n]{0,80}?\b(?i:(\L<pronouns>))\b", pronouns=list(_PRONOUNS))
+
+_CAPITALISED = regex.compile(r"\p{Lu}(?<![\p{L}\d_].)(?:['’]\p{Lu})?\p{L}++(?:-\p{Lu}\p{L}++)*+(?![\d_])")
 
-# Every text that names a person matches this cheap pattern.
-NAME_HINT = f"(?:{'|'.join([*_TITLE_GENDERS, *_GENDERS, 'name is'])})[. ]"
+# A capitalised word, or one in lower case that stands free. Inside an address or a path, names are in lower case too.
+TELLING_WORD = rf"(?<!\S)\p{{Ll}}++(?=\p{{P}}*+(?!\S))|{_CAPITALISED.pattern}"
+
+# Every text with a candidate matches this cheap pattern.
+NAME_HINT = rf"(?:{'|'.join(_TITLE_GENDERS)})\.? |name is |\p{{Lu}}\p{{Ll}}+ (?:(?:{'|'.join(_PARTICLES)}) )*\p{{Lu}}"
 
 _ENDINGS = tuple(ending for script in SCRIPTS for ending in (*script.given_endings, *script.family_endings))
 
@@ -84,40 +116,53 @@ _COMMON_DRAWS = 10
 _DRAWS_PER_SYLLABLE = 4
 
 
-@dataclass(frozen=True)
-class Name:
-    """One word of a name, in lower case. Its `shape` is 'role:gender:script', and its `layout` tells its capitals."""
+class NamePart(NamedTuple):
+    """A `word`, in lower case, at its `place` in the `run` that starts there. Its `shape` is 'role:gender:script'."""
 
-    start: int
-    end: int
-    value: str
+    run: int
+    place: int
+    word: str
     shape: str
-    layout: str
-    kind: str = "name"
+    announced: bool
 
 
-def _shapes(text: str) -> dict[str, str]:
-    """The shape of each word of a name, in lower case. Of several mentions, the one that tells most counts."""
-    shapes = {}
-    for person in _PERSON.finditer(text):
-        gender = min(_TITLE_GENDERS.get(person["title"], UNKNOWN), _GENDERS.get(person["given"], UNKNOWN))
-        for role in ("given", "family"):
-            for word in person.captures(role):
-                script = next(number for number, script in enumerate(SCRIPTS) if regex.match(script.pattern, word))
-                ranked = role != "given", f"{role}:{gender}:{script}"
-                shapes[word.lower()] = min(ranked, shapes.get(word.lower(), ranked))
-    return {word: shape for word, (_, shape) in shapes.items()}
+def _gender(run: "regex.Match", first_word: str) -> int:
+    """What the title or a common given name tells, or else a pronoun that follows before any other capital."""
+    told = min([_GENDERS.get(first_word, UNKNOWN), *map(_TITLE_GENDERS.get, run.captures("title"))])
+    pronoun = told == UNKNOWN and _PRONOUN.match(run.string, run.end())
+    return _PRONOUNS.get(pronoun[1].lower(), UNKNOWN) if pronoun else told
 
 
-def find_names(text: str) -> Iterator[Name]:
-    """Every word of a name, also where it stands alone or in capitals elsewhere in the text.
+def find_names(text: str) -> Iterator[NamePart]:
+    """The words of each announced name and of each candidate.
 
-    A person is known by a title, a common given name or the words "name is".
+    A candidate has two to four different words. It follows no article, names no institution, and is not a whole line
+    with a full stop, which is a slogan rather than a signature.
     """
-    if shapes := _shapes(text):
-        for word in _CAPITALISED.finditer(text):
-            if shape := shapes.get(value := word[0].lower()):
-                yield Name(*word.span(), value, shape, ALL_CAPITALS if word[0].isupper() else FIRST_CAPITAL)
+    for run in _RUN.finditer(text):
+        words = run.captures("word") if run["cue"] else list(dropwhile(_OPENERS.__contains__, run.captures("word")))
+        is_sentence = text[run.start() - 1 : run.start()] in "\n" and text[run.end() : run.end() + 2] in (".", ".\n")
+        known = next((at for at, word in enumerate(words[:-1]) if word in _GENDERS), None)
+        if run["cue"] or known is not None:
+            words, announced = words[0 if run["cue"] else known :][:_MOST_WORDS], True
+            words = list(takewhile(lambda word: word not in _NOT_PEOPLE, words)) or words
+        elif 2 <= len(set(words)) == len(words) <= _MOST_WORDS and _NOT_PEOPLE.isdisjoint(words):
+            is_thing = words[0].lower() in _ARTICLES or _AFTER_ARTICLE.match(text, run.start())
+            if is_thing or (is_sentence and words == run.captures("word")):
+                continue
+            announced = False
+        else:
+            continue
+        gender = _gender(run, words[0])
+        for place, word in enumerate(words):
+            script = next(number for number, script in enumerate(SCRIPTS) if regex.match(script.pattern, word))
+            role = "family" if place == len(words) - 1 else "given"
+            yield NamePart(run.start(), place, word.lower(), f"{role}:{gender}:{script}", announced)
+
+
+def capitalised_words(text: str) -> Iterator[tuple[int, int, str]]:
+    """The start, end and spelling of every word that could stand for a name."""
+    return ((*word.span(), word[0]) for word in _CAPITALISED.finditer(text))
 
 
 def lookalikes(text: str) -> set[str]:

@@ -4,88 +4,155 @@ An identifier or a word of a name is the same entity in every document, so its s
 corpus: each one draws candidates from its keyed digest until it has one that is neither a real entity of the corpus
 nor another's surrogate.
 
+Names are found over the whole corpus too. It tells which capitalised words are ordinary ones, by often writing them in
+lower case, and a name that is found in one document is then looked for in all.
+
 Intermediate tables hold keyed digests and formats, never the values that are being replaced.
 """
 
 import hmac
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 from random import Random
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from postwright.llm.batches import releasing, small_batches
 from postwright.llm.columns import content_address, splice, whole_text
-from postwright.llm.identifiers import IDENTIFIER_HINT, draw_value, find_identifiers, lay_out
+from postwright.llm.identifiers import (
+    ALL_CAPITALS,
+    FIRST_CAPITAL,
+    IDENTIFIER_HINT,
+    draw_value,
+    find_identifiers,
+    lay_out,
+)
 from postwright.llm.joins import with_listed
-from postwright.llm.names import NAME_HINT, draw_name, find_names, lookalikes
+from postwright.llm.names import NAME_HINT, TELLING_WORD, capitalised_words, draw_name, find_names, lookalikes
+from postwright.operators.reduction import bloom_filtered
 from postwright.operators.relational import lookup, stack
-from postwright.session import scratch_table
+from postwright.session import Figures, scratch_table
 
-_MENTIONS = pa.schema(
-    {"address": pa.binary(), "start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
-    | {"entity": pa.binary(), "shape": pa.string(), "layout": pa.string()}
+_PLACE = {"address": pa.binary(), "start": pa.int32(), "end": pa.int32()}
+_FINDS = pa.schema(
+    _PLACE
+    | {"kind": pa.string(), "entity": pa.binary(), "shape": pa.string(), "layout": pa.string()}
+    | {"run": pa.int32(), "place": pa.int32(), "word": pa.string(), "announced": pa.bool_()}
 )
+_WORDS = pa.schema(_PLACE | {"word": pa.string()})
 _CANDIDATES = pa.schema({"entity": pa.binary(), "attempt": pa.int32(), "value": pa.string(), "digest": pa.binary()})
 _SPANS = "array<struct<start int, end int, kind string, surrogate string>>"
 _ROWS_PER_BATCH = 10_000
 
+# A word is an ordinary one if more than this share of its uses are in lower case.
+_ORDINARY_SHARE = 1 / 3
+
+# A word that nothing announces is a name everywhere only if this share of its capitalised uses are in candidates.
+# That spares the towns and brands which now and then stand beside a name.
+_NAME_SHARE = 0.05
+
 
 def _digest(key: bytes, *parts: object) -> bytes:
     return hmac.digest(key, repr(parts).encode(), "sha256")[:16]
 
 
-def _mentions_in(text: str, key: bytes, may_name_people: bool) -> Iterator[dict]:
-    """Identifiers and the names outside of them, with their digest and format.
+def _word_hash(key: bytes) -> Column:
+    """A salted hash of the `word` in any case, which is cheap enough for every word of the corpus."""
+    return F.xxhash64(F.lit(_digest(key, "salt")), F.lower("word"))
+
+
+def _finds_in(text: str, key: bytes, may_name_people: bool) -> Iterator[dict]:
+    """Identifiers with their place, and the words of possible names, all with their digest and format.
 
     Words beside a name that could be mistaken for its surrogate follow with a digest alone, so that none is drawn.
     """
-    mentions = list(find_identifiers(text))
-    if names := may_name_people and list(find_names(text)):
-        covered = {place for found in mentions for place in range(found.start, found.end)}
-        mentions += [name for name in names if covered.isdisjoint(range(name.start, name.end))]
-    for found in mentions:
+    for found in find_identifiers(text):
         described = {"entity": _digest(key, found.kind, found.value), "shape": found.shape, "layout": found.layout}
         yield {"start": found.start, "end": found.end, "kind": found.kind, **described}
-    if names:
+    if parts := may_name_people and list(find_names(text)):
+        yield from (part._asdict() | {"entity": _digest(key, "name", part.word)} for part in parts)
         yield from ({"entity": _digest(key, "name", word)} for word in lookalikes(text))
 
 
-def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(some, schema) for some in batched(rows, _ROWS_PER_BATCH))
+def _mapped(table: DataFrame, rows_of: Callable[[pa.RecordBatch], Iterator], schema: pa.Schema) -> DataFrame:
+    @releasing
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched((row for batch in batches for row in rows_of(batch)), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
 
+    return table.mapInArrow(run, from_arrow_schema(schema))
 
-def _mentions(documents: DataFrame, key: bytes) -> DataFrame:
-    """One row per mention in each distinct text."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            named = pc.match_substring_regex(batch["text"], NAME_HINT)
-            suspect = pc.or_(named, pc.match_substring_regex(batch["text"], IDENTIFIER_HINT))
-            for address, text, may_name_people in zip(*batch.append_column("named", named).filter(suspect).columns):
-                for mention in _mentions_in(text.as_py(), key, may_name_people.as_py()):
-                    yield mention | {"address": address.as_py()}
+def _finds(texts: DataFrame, key: bytes) -> DataFrame:
+    """One row per find in each distinct text, with the number of the text's `copies`."""
 
-    texts = documents.select(content_address(whole_text()).alias("address"), whole_text().alias("text"))
-    return texts.mapInArrow(lambda batches: _batches(rows(batches), _MENTIONS), from_arrow_schema(_MENTIONS)).distinct()
+    def rows(batch: pa.RecordBatch) -> Iterator[dict]:
+        named = pc.match_substring_regex(batch["text"], NAME_HINT)
+        suspect = pc.or_(named, pc.match_substring_regex(batch["text"], IDENTIFIER_HINT))
+        for address, text, may_name_people in zip(*batch.append_column("named", named).filter(suspect).columns):
+            for found in _finds_in(text.as_py(), key, may_name_people.as_py()):
+                yield found | {"address": address.as_py()}
+
+    found = _mapped(texts, rows, _FINDS).withColumn("word", F.when(F.col("word").isNotNull(), _word_hash(key)))
+    return found.groupBy(*_FINDS.names).agg(F.count("*").alias("copies"))
+
+
+def _confirmed_names(texts: DataFrame, parts: DataFrame, count: int, key: bytes) -> DataFrame:
+    """Those of the `count` parts that the corpus bears out, with whether their word `is_ordinary`.
+
+    Ordinary words drop off the front of a candidate, which must keep two words. An ordinary word that stays, as in
+    Jessica Brown, is a name only in the texts that have it in one.
+    """
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TELLING_WORD), 0)).alias("word"))
+    uses = words.select(_word_hash(key).alias("word"), (F.col("word") == F.lower("word")).alias("is_lower"))
+    counts = F.count_if("is_lower").alias("lower"), F.count_if(~F.col("is_lower")).alias("capitalised")
+    usage = scratch_table(bloom_filtered(uses, parts, "word", count).groupBy("word").agg(*counts))
+
+    is_ordinary = (F.col("lower") > _ORDINARY_SHARE * (F.col("lower") + F.col("capitalised"))).eqNullSafe(True)
+    in_run = Window.partitionBy("address", "run")
+    first = F.min(F.when(~is_ordinary, F.col("place"))).over(in_run)
+    is_name = F.col("announced") | ((F.col("place") >= first) & (F.max("place").over(in_run) > first))
+    return lookup(parts, usage, "word").withColumns({"is_name": is_name, "is_ordinary": is_ordinary}).where("is_name")
+
+
+def _name_mentions(texts: DataFrame, parts: DataFrame, count: int, key: bytes) -> DataFrame:
+    """Every capitalised word of the corpus that stands for a confirmed name, with that name's digest and shapes."""
+    confirmed = scratch_table(_confirmed_names(texts, parts, count, key))
+    is_borne_out = F.bool_or("announced") | (F.sum("copies") >= _NAME_SHARE * F.max("capitalised"))
+    names = confirmed.groupBy("word").agg(
+        F.min("entity").alias("entity"),
+        F.array_join(F.sort_array(F.collect_set("shape")), " ").alias("shape"),
+        (is_borne_out & ~F.bool_or("is_ordinary")).alias("everywhere"),
+    )
+
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for address, text in zip(batch["address"].to_pylist(), batch["text"]):
+            yield from ((address, *word) for word in capitalised_words(text.as_py()))
+
+    layout = F.when(F.col("word") == F.upper("word"), ALL_CAPITALS).otherwise(FIRST_CAPITAL)
+    words = _mapped(texts, rows, _WORDS).withColumns({"word": _word_hash(key), "layout": layout, "kind": F.lit("name")})
+    named = lookup(bloom_filtered(words, confirmed, "word", count).distinct(), names, "word", "inner")
+    found_here = confirmed.select("address", "word", F.lit(True).alias("here")).distinct()
+    return named.join(found_here, ["address", "word"], "left").where("everywhere OR here").drop("word")
 
 
 def _candidates(entities: DataFrame, attempts: range, key: bytes) -> DataFrame:
     """For each entity and attempt: a `value`, and the `digest` that it would have as a real identifier."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+    def rows(batch: pa.RecordBatch) -> Iterator[dict]:
+        for row in batch.to_pylist():
             draw = draw_name if row["kind"] == "name" else partial(draw_value, row["kind"])
             for attempt in attempts:
                 random = Random(_digest(key, row["entity"], attempt))
                 value = draw(row["shape"], attempt, random)
                 yield row | {"attempt": attempt, "value": value, "digest": _digest(key, row["kind"], value)}
 
-    return entities.mapInArrow(lambda batches: _batches(rows(batches), _CANDIDATES), from_arrow_schema(_CANDIDATES))
+    return _mapped(entities, rows, _CANDIDATES)
 
 
 def _settle(entities: DataFrame, key: bytes) -> DataFrame:
@@ -115,7 +182,7 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     can test guesses, so keep it secret.
 
     Null and empty texts, and those without personal data, stay as they are and have no spans. Repeated rows are all
-    treated alike. An empty table gives an empty result.
+    treated alike, and a long text is searched whole by one task. An empty table gives an empty result.
     """
 
     @F.arrow_udf("string")
@@ -124,13 +191,22 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
 
     if not key:
         raise ValueError("Surrogates need a secret key")
-    mentions = scratch_table(_mentions(documents, key))
-    # An identifier has one shape, and a name at most one per role and gender.
-    shapes = F.array_join(F.sort_array(F.collect_set("shape")), " ").alias("shape")
-    values = _settle(scratch_table(mentions.groupBy("entity", "kind").agg(shapes)), key)
-    spelled = lookup(mentions.dropna(subset="kind"), values, "entity").withColumn("new", laid_out("value", "layout"))
-    spans = F.sort_array(F.collect_list(F.struct("start", "end", "kind", F.col("new").alias("surrogate"))))
-    listed = scratch_table(spelled.groupBy("address").agg(spans.alias("replaced")))
+    texts = documents.select(content_address(whole_text()).alias("address"), whole_text().alias("text"))
+    with small_batches(documents.sparkSession):
+        finds = scratch_table(_finds(texts, key), found := Figures(parts=F.count("word")))
+        mentions = finds.dropna(subset="kind")
+        if found["parts"]:
+            parts = finds.dropna(subset="word")
+            mentions = stack(mentions, scratch_table(_name_mentions(texts, parts, found["parts"], key)))
+
+    entities = stack(mentions.select("entity", "kind", "shape"), finds.select("entity")).distinct()
+    spelled = lookup(mentions, _settle(scratch_table(entities), key), "entity")
+    # A word of a name may lie inside an identifier, whose surrogate then covers it.
+    in_order = Window.partitionBy("address").orderBy("start", F.desc("end"), "kind")
+    covered = F.zeroifnull(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    apart = spelled.withColumn("is_apart", F.col("start") >= covered).where("is_apart")
+    spans = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("replaced")
+    listed = scratch_table(apart.withColumn("surrogate", laid_out("value", "layout")).groupBy("address").agg(spans))
     return (
         with_listed(documents, listed)
         .withColumn("replaced", F.coalesce("replaced", F.array().cast(_SPANS)))

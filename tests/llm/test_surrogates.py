@@ -3,7 +3,7 @@
 import ipaddress
 import re
 from collections import Counter
-from itertools import product
+from itertools import batched, product
 from random import Random
 
 import pytest
@@ -125,6 +125,62 @@ def test_a_name_that_is_used_for_both_genders_gets_a_neutral_one(spark):
     assert hers == his and hers.endswith("ley")
 
 
+# None of these is in any list of the operator.
+UNLISTED_NAMES = [
+    *("Kevin Miller", "Jessica Brown", "Wei Zhang", "Fatima Okafor", "Siobhan O'Dwyer", "Ragnhild van Aalst"),
+    *("Tariq J. Haddad", "Noor Anne Smith-Jones", "Zoë McTavish", "Тимур Хакимов", "Θάλεια Ρούσσου", "Duc Nguyễn"),
+]
+SENTENCES = ["{} signed it.", "Yesterday {} was late.", "Please write to {}, who knows.", "Regards,\n{}", "Seen ({})."]
+
+
+@pytest.mark.parametrize("sentence", SENTENCES)
+def test_unlisted_names_are_candidates_wherever_they_stand(sentence):
+    for name in UNLISTED_NAMES:
+        expected = [word.lower() for word in name.split() if word[0].isupper() and word[-1] != "."]
+        assert [part.word for part in find_names(sentence.format(name))] == expected
+
+
+def test_the_corpus_is_rewritten_as_by_one_table_of_its_names(spark):
+    """Every word of every planted name, and nothing else, has one surrogate of its own wherever it stands."""
+    random = Random(5)
+    invented = (corpus.prose(1000 + n, 3).replace(" ", "").title() for n in range(400))
+    names = [*UNLISTED_NAMES, *map(" ".join, batched(invented, 2)), "Mr. van der Berg", "Mr. Quillfeather"]
+    texts = [f"{corpus.prose(n, 20)}.\n{random.choice(SENTENCES).format(name)}" for n, name in enumerate(names)]
+    texts += [f"{name.split()[-1]} was absent." for name in names]
+    words = regex.compile(r"\w+(?:['-]\w+)*").findall
+    changes = set(zip(words(" ".join(texts)), words(" ".join(replaced(spark, *texts))), strict=True))
+    planted = {word for name in names for word in words(name) if word[0].isupper()} - {"Mr", "J"}
+    assert sorted(old for old, new in changes if old != new) == sorted(planted)
+    assert len({old for old, _ in changes}) == len({new for _, new in changes}) == len(changes)
+
+
+def test_the_corpus_tells_ordinary_words_and_places_from_names(spark):
+    named = ["Luckily Jessica Brown came, and Brown stayed.", "We met Tarquin Oslo."]
+    others = ["Brown bread is luckily brown, and luckily brown rice is brown.", "See Brown Bread for more."]
+    others += ["Ask the Morning Herald or Acme Corp.", *(f"Oslo has {n} parks." for n in range(30))]
+    first, second, *untouched = replaced(spark, *named, *others)
+    assert untouched == others and first.startswith("Luckily ")
+    assert not re.search("Jessica|Brown|Tarquin|Oslo", first + second)
+
+
+def test_a_pronoun_tells_the_gender_of_an_unlisted_name_and_an_address_covers_a_name_inside_it(spark):
+    (text,) = replaced(spark, "Fatima Okafor said that she reads fatima.okafor@mail.example and Okafor@mail.example")
+    assert text.split()[0] in SCRIPTS[-1].given_names[FEMALE].split()
+    assert outline(text.split()[-1]) == outline("Okafor@mail.example") and "Okafor" not in text
+
+
+@pytest.mark.parametrize("user, script", [("राम", "Devanagari"), ("سلمى", "Arabic"), ("민준", "Hangul"), ("李", "Han")])
+def test_an_address_keeps_any_script(user, script):
+    (found,) = find_identifiers(f"{user}@mail.example")
+    surrogate = draw_value(found.kind, found.shape, 0, Random(1)).partition("@")[0]
+    assert surrogate != user and regex.fullmatch(rf"\p{{{script}}}{{{len(user)}}}", surrogate)
+
+
+def test_a_credential_runs_to_its_end_and_a_time_is_no_card():
+    (found,) = find_identifiers("At 1700000000000 the password=hunter22.extra-secret-tail.")
+    assert found.value == "hunter22.extra-secret-tail"
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = corpus.passed_through(replace_personal_data(corpus.odd_documents(spark, "replaced"), KEY))
     assert Counter(row.text for row in rows) == Counter(row.get("text") for row in corpus.ODD_ROWS)
@@ -133,7 +189,7 @@ def test_odd_rows_and_empty_tables(spark):
     assert first == second and first.startswith(corpus.LONG_TEXT) and not first.endswith("192.0.2.1")
 
 
-def test_the_query_replaces_the_samples_personal_data_and_nothing_else(spark, sample_tables):
+def test_the_query_replaces_the_samples_personal_data_and_nothing_else(spark, sample_tables, caplog):
     personal = re.compile(r"\S+@\S+\w|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b[0-9a-fA-F]{40}\b|\b\d+\.\d+\.\d+\.\d+\b")
     texts = corpus.read_rows(sample_tables)
     for row in queries.surrogate_texts(spark, sample_tables).collect():
@@ -141,4 +197,4 @@ def test_the_query_replaces_the_samples_personal_data_and_nothing_else(spark, sa
         mentions = personal.findall(original)
         assert row.n_replaced == len(mentions) and len(row.text) == len(original)
         assert not any(mention in row.text for mention in mentions) if mentions else row.text == original
-    assert not texts
+    assert not texts and "public trial key" in caplog.text
