@@ -4,10 +4,13 @@ The folder holds the tables `documents`, `labels`, `embeddings` and `pages`, eac
 a query's result, a DuckDB file of the same name lies beside it, and the tests hold the query to it.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwright.llm import language, mixing, packing, quality, secret_scan, top_k, url_filter
+from postwright.llm.batches import small_batches
 from postwright.llm.columns import in_fold
 from postwright.llm.digests import EMPTY_SHA256, digests_of_ids
 from postwright.llm.line_frequency import remove_frequent_lines
@@ -19,7 +22,9 @@ from postwright.llm.surrogates import replace_personal_data
 from postwright.llm.text_metrics import with_text_metrics
 from postwright.llm.tokens import tokenizer_path
 from postwright.operators.ordering import number_rows
-from postwright.session import scratch_folder
+from postwright.session import scratch_folder, scratch_table
+
+log = logging.getLogger(__name__)
 
 SHARDS = 24
 QUALITY_PASS_MARK = 0.3
@@ -31,17 +36,17 @@ URL_RULES = ("allow org/", "block example.org/es/", "block example.org/en/1", "a
 SURROGATE_KEY_SETTING = "spark.postwright.surrogateSecret"
 _TRIAL_KEY = "for trials only"
 
+_PLACES = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
 
 def _read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def rate_quality(documents: DataFrame, folder: str) -> DataFrame:
-    """Score documents with a ranker that learns from the folder's labels, but for the fifth that is held out."""
-    spark = documents.sparkSession
+def quality_ranker(spark: SparkSession, folder: str) -> quality.Ranker:
+    """A ranker that learns from the folder's labels, but for the fifth that is held out."""
     preferences = quality.preferences_from_labels(_read(spark, folder, "labels").where(~in_fold(0, 5)))
-    ranker = quality.fit_ranker(_read(spark, folder), preferences)
-    return quality.score_quality(documents, ranker, pass_mark=QUALITY_PASS_MARK)
+    return quality.fit_ranker(_read(spark, folder), preferences)
 
 
 def mix_by_turns(documents: DataFrame) -> DataFrame:
@@ -51,10 +56,23 @@ def mix_by_turns(documents: DataFrame) -> DataFrame:
     return mixing.mix_sources(documents, weights, MIX_BUDGET, MAX_EPOCHS, SHARDS)
 
 
-def plan_packing(documents: DataFrame) -> DataFrame:
+def plan_packing(documents: DataFrame, in_epochs: bool = False) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    packed = packing.plan_sequences(documents, tokenizer_path(TOKENIZER), END_ID)
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packing.plan_sequences(documents, tokenizer_path(TOKENIZER), END_ID, in_epochs=in_epochs).select(*_PLACES)
+
+
+def write_sequences(mixed: DataFrame, output: str) -> DataFrame:
+    """Pack the `whole_documents` of a mix, write the sequences to a new folder by shard, and return each piece's place.
+
+    No sequence holds pieces of two shards or two epochs, so none holds a piece twice.
+    """
+    apart = ["shard", "epoch"]
+    pieces = packing.tokenize_pieces(mixed, tokenizer_path(TOKENIZER), END_ID, carry=apart)
+    with small_batches(mixed.sparkSession):
+        packed = scratch_table(packing.pack_pieces(pieces, apart=apart))
+        sequences = packing.assemble_sequences(packed.repartitionByRange("shard", "sequence_id"), apart=apart)
+        sequences.write.partitionBy("shard").parquet(output)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).select(*_PLACES)
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +83,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """The class and the number of links of each document, at a Jaccard similarity of 0.8 on five-word shingles."""
-    return jaccard_join(_read(spark, folder))
+    """The class of each document, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join(_read(spark, folder), count_links=False)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,14 +95,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes of each document."""
-    return mix_by_turns(_read(spark, folder)).select("doc_id", "size", "source_size", "target", "taken")
+    """How many words the mix takes of each document, and the first shard that gets any of them."""
+    first_shard = F.array_min("pieces.shard").alias("first_shard")
+    return mix_by_turns(_read(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", first_shard)
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each text with surrogates for its personal data, under the key that the session's settings hold."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
-    replaced = replace_personal_data(_read(spark, folder), key)
+    if (key := spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)) == _TRIAL_KEY:
+        log.warning("Using the public trial key, with which anyone can test guesses; set %s", SURROGATE_KEY_SETTING)
+    replaced = replace_personal_data(_read(spark, folder), key.encode())
     return replaced.select("doc_id", "text", F.size("replaced").cast("bigint").alias("n_replaced"), "replaced")
 
 
@@ -99,7 +119,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score and the predicted label of each document."""
     held_out, predicted = in_fold(0, 5).alias("held_out"), F.col("accepted").cast("int").alias("predicted")
-    return rate_quality(_read(spark, folder), folder).select("doc_id", held_out, "score", predicted)
+    scored = quality.score_quality(_read(spark, folder), quality_ranker(spark, folder), pass_mark=QUALITY_PASS_MARK)
+    return scored.select("doc_id", held_out, "score", predicted)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

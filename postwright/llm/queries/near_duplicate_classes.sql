@@ -23,6 +23,5 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id,
        (SELECT count(*) FROM shingles WHERE shingles.doc_id = documents.doc_id) AS n_shingles,
-       (SELECT min(other) FROM reached WHERE reached.doc_id = documents.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = documents.doc_id) AS n_links
+       (SELECT min(other) FROM reached WHERE reached.doc_id = documents.doc_id) AS component_id
 FROM documents

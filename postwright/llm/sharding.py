@@ -126,6 +126,9 @@ def assign_shards(documents: DataFrame, shards: int, group: Column | str = "text
 
 
 def write_shards(sharded: DataFrame, folder: str, slots_per_file: int = 100_000) -> None:
-    """Write the result of `assign_shards` to new folders `shard=N/part=M`, with one file in slot order in each."""
+    """Write the result of `assign_shards` to new folders `shard=N/part=M`, with one file in slot order in each.
+
+    Every row is written as it is, with its nulls and its whole text. An empty table gives a folder without shards.
+    """
     parts = sharded.withColumn("part", F.expr(f"slot div {slots_per_file:d}")).repartition("shard", "part")
     parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(folder)

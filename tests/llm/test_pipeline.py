@@ -1,11 +1,17 @@
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from postwright.llm.queries import TOKENIZER
+from postwright.llm.secret_scan import update_ledger
+from postwright.llm.tokens import ID_TYPE, tokenizer_path
 from postwright.session import scratch_table
-from tests.llm.corpus import CLASHING, edited, numbered, odd_documents, prose, write_documents
+from tests.llm.corpus import CLASHING, documents, edited, numbered, odd_documents, prose, write_documents
 
 
 def snapshot(folder, rows: list[dict], labels: dict[int, int]) -> str:
@@ -30,8 +36,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     texts = [*clean, *junk, clean[0], edited(clean[1], 50), f"{prose(42)} password=madeup-value"]
     rows = [row | {"source": "ab"[row["doc_id"] % 2], "n_chars": len(row["text"])} for row in numbered(*texts)]
     folder = snapshot(tmp_path, rows, {doc_id: int(doc_id < 30) for doc_id in range(15, 37)})
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    good, distinct, redacted, mixed, packed = results_by_stage(spark, documents, folder)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    good, distinct, redacted, mixed, packed = results_by_stage(spark, docs, folder)
 
     assert sorted(row.doc_id for row in good) == [*range(30), 40, 41, 42]
     assert sorted(row.doc_id for row in distinct) == [*range(30), 42]
@@ -39,9 +45,34 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert changed.text == f"{prose(42)} password=[SECRET]" and changed.n_chars == len(changed.text)
     assert set(mixed) <= set(redacted) and Counter(row.source for row in mixed) in ({"a": 32, "b": n} for n in (14, 15))
     assert Counter(piece.doc_id for piece in packed) == Counter(row.doc_id for row in mixed)
+    assert len({(piece.doc_id, piece.sequence_id) for piece in packed}) == len(packed)
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(packed)
 
 
+def test_the_written_sequences_hold_the_redacted_texts_shard_by_shard(spark, tmp_path):
+    # The password is made up.
+    texts = [*(prose(seed, 30 * seed + 5) for seed in range(40)), f"{prose(40)} password=madeup-value"]
+    rows = [row | {"source": "a" if row["doc_id"] % 4 < 2 else "b"} for row in numbered(*texts)]
+    output, ledger, work = (str(tmp_path / name) for name in ("sequences", "ledger", "work"))
+    settings = spark.conf.getAll
+    places = corpus_pipeline.run(spark, snapshot(tmp_path, rows, {}), output, ledger, work).collect()
+    assert spark.conf.getAll == settings and update_ledger(documents(spark, rows), ledger) == 0
+
+    written, pieces = defaultdict(list), []
+    for sequence in spark.read.parquet(output).collect():
+        ids = np.frombuffer(sequence.ids, ID_TYPE)
+        for offset, length, _, doc_id, start in sequence.segments:
+            written[doc_id, sequence.epoch, sequence.shard] += enumerate(ids[offset : offset + length], start)
+            pieces.append((doc_id, start, length, zlib.crc32(ids[offset : offset + length]), sequence.sequence_id))
+    assert sorted(pieces) == sorted((*place[:4], place.sequence_id) for place in places)
+
+    tokenizer, texts[-1] = Tokenizer.from_file(tokenizer_path(TOKENIZER)), f"{prose(40)} password=[SECRET]"
+    encoded = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    mixed = spark.read.parquet(f"{work}/source_mix").select("doc_id", "epoch", "shard").collect()
+    assert {key: sorted(ids) for key, ids in written.items()} == {row: [*enumerate(encoded[row[0]])] for row in mixed}
+    assert len({row.shard for row in mixed}) > 20 and (40, 1) in {row[:2] for row in mixed}
+
+
 def test_odd_rows_pass_through_with_their_extra_columns(spark, tmp_path):
     extra = ("score", "accepted", "secrets", "size", "taken", "epoch")
     results = results_by_stage(spark, odd_documents(spark, *extra), snapshot(tmp_path, [], {}))
