@@ -2,22 +2,29 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where the folder holds the original documents and their labels. All but the
 last return the columns that they were given. A stage's result is written to the shared folder and read again, so no
-later stage ever computes it a second time.
+later stage ever computes it a second time. Every stage takes each text whole, in memory proportional to its length, and
+passes an empty table through.
 
-The first stage switches the session to small batches, as the same executors have to hold the leftovers of all five.
+Texts move in small batches, as the same executors have to hold the leftovers of all five stages. `run` restores the
+session's settings afterwards. Whoever calls the stages one by one gets them from the first, for the whole session.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwright.llm.batches import keep_batches_small
+from postwright.llm.batches import keep_batches_small, small_batches
 from postwright.llm.columns import working_names
 from postwright.llm.mixing import whole_documents
 from postwright.llm.near_duplicates import drop_near_duplicates
-from postwright.llm.queries import mix_by_turns, plan_packing, rate_quality
+from postwright.llm.quality import drop_rejected
+from postwright.llm.queries import mix_by_turns, plan_packing, quality_ranker, write_sequences
 from postwright.llm.secret_scan import redact_secrets, scan_secrets
 from postwright.session import scratch_folder, scratch_table
 
+log = logging.getLogger(__name__)
+
 _OPERATOR_INPUTS = ("doc_id", "text", "source", "n_chars")
 (_ASIDE,) = working_names("aside")
 
@@ -34,7 +41,7 @@ def _columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality ranker accepts. Null texts are judged as empty, and without labels all stay."""
     keep_batches_small(spark)
-    return _columns_of(docs, rate_quality(_set_aside(docs), sf_dir).where("accepted"))
+    return drop_rejected(docs, quality_ranker(spark, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,21 +49,31 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_duplicates(docs)
 
 
-def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret and `n_chars` to match. The others are left as they are."""
-    redacted = redact_secrets(scan_secrets(_set_aside(docs), scratch_folder(spark, "ledger")))
+def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: str | None = None) -> DataFrame:
+    """All documents, with a mark in place of each secret and `n_chars` to match.
+
+    The others, null and empty texts among them, stay as they are. Texts that a `ledger` knows are not scanned again.
+    """
+    redacted = redact_secrets(scan_secrets(_set_aside(docs), ledger or scratch_folder(spark, "ledger")))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return _columns_of(docs, redacted.withColumn("n_chars", n_chars))
 
 
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, under its own id. Texts without words are never taken."""
-    return _columns_of(docs, whole_documents(mix_by_turns(_set_aside(docs))))
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str, for_output: bool = False) -> DataFrame:
+    """Each document as often as the mix takes it, under its own id. Texts without words are never taken.
+
+    `for_output`, the result has what writing sequences needs instead: doc_id, text, shard and epoch.
+    """
+    taken = whole_documents(mix_by_turns(_set_aside(docs)))
+    return taken.select("doc_id", "text", "shard", "epoch") if for_output else _columns_of(docs, taken)
+
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The place of every piece in the training sequences, which are written if an `output` folder is named.
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece in the training sequences. A document that was taken twice is placed twice."""
-    return plan_packing(docs)
+    A document that was taken twice is placed twice, never in one sequence. A null text is the end id alone.
+    """
+    return write_sequences(docs, output) if output else plan_packing(docs, in_epochs=True)
 
 
 STAGES = [
@@ -68,9 +85,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn to the folder's documents. An empty table passes through all of them."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, ledger: str | None = None, work: str | None = None
+) -> DataFrame:
+    """Apply the stages in turn to the folder's documents, and return the place of every piece.
+
+    `output` names a new folder for the training sequences, with a subfolder per shard of the mix. `ledger` names a
+    folder that keeps the secret scans from run to run. The stages' results go to the new folder `work`, by default in
+    the shared one. The first two still hold the secrets, so remove it once the result has been used.
+    """
+    work = work or scratch_folder(spark, "pipeline")
+    log.info("The stages' results, of which two are not redacted, go to %s", work)
+    options = {
+        hide_secrets: {"ledger": ledger or f"{work}/ledger"},
+        mix_to_weights: {"for_output": bool(output)},
+        pack_sequences: {"output": output},
+    }
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = scratch_table(stage(spark, docs, sf_dir, **options.get(stage, {})), folder=f"{work}/{name}")
     return docs
