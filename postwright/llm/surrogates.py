@@ -105,8 +105,8 @@ def _finds(texts: DataFrame, key: bytes) -> DataFrame:
 def _confirmed_names(texts: DataFrame, parts: DataFrame, count: int, key: bytes) -> DataFrame:
     """Those of the `count` parts that the corpus bears out, with whether their word `is_ordinary`.
 
-    Ordinary words drop off the front of a candidate, which must keep two words. An ordinary word that stays, as in
-    Jessica Brown, is a name only in the texts that have it in one.
+    Ordinary words drop off the front of a candidate, which must keep two words and at most one ordinary one. That one,
+    as in Jessica Brown, is a name only in the texts that have it in one.
     """
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TELLING_WORD), 0)).alias("word"))
     uses = words.select(_word_hash(key).alias("word"), (F.col("word") == F.lower("word")).alias("is_lower"))
@@ -116,7 +116,8 @@ def _confirmed_names(texts: DataFrame, parts: DataFrame, count: int, key: bytes)
     is_ordinary = (F.col("lower") > _ORDINARY_SHARE * (F.col("lower") + F.col("capitalised"))).eqNullSafe(True)
     in_run = Window.partitionBy("address", "run")
     first = F.min(F.when(~is_ordinary, F.col("place"))).over(in_run)
-    is_name = F.col("announced") | ((F.col("place") >= first) & (F.max("place").over(in_run) > first))
+    further, unusual = F.max("place").over(in_run) - first, F.count_if(~is_ordinary).over(in_run)
+    is_name = F.col("announced") | ((F.col("place") >= first) & further.between(1, unusual))
     return lookup(parts, usage, "word").withColumns({"is_name": is_name, "is_ordinary": is_ordinary}).where("is_name")
 
 
