@@ -20,6 +20,7 @@ from postwright.functions.numbers import floor_div, total
 from postwright.functions.text import fold, or_default, strip
 from postwright.functions.times import instant
 from postwright.operators.relational import stack
+from postwright.session import scratch_folder
 
 # 'general' comes first, so that it wins when a model has seen nothing.
 GROUP_LABELS = [GENERAL_GROUP, *INDUSTRY_GROUPS]
@@ -82,7 +83,9 @@ def fit_failure_model(labelled: DataFrame) -> PipelineModel:
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_RISK_FEATURES)
     regression = LogisticRegression(regParam=_RISK_PENALTY, standardization=False, maxIter=_RISK_ITERATIONS)
     rows = _training_rows(labelled, _risk_tokens(), F.col("failed"), [False, True])
-    return Pipeline(stages=[hashing, regression]).fit(rows)
+    # A fresh model's training summary holds the session, which cannot travel to a task once it has observed a write.
+    Pipeline(stages=[hashing, regression]).fit(rows).save(folder := scratch_folder(rows.sparkSession, "model"))
+    return PipelineModel.load(folder)
 
 
 def score_failures(model: PipelineModel, companies: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from postwright.functions.industries import ALL_GROUPS
 from postwright.plans import models
 from postwright.queries import insights
 from postwright.queries.snapshot import trial_store
+from postwright.session import Figures, scratch_table
 from postwright.tables import COMPANIES
 from tests.building import records, tuples, utc
 
@@ -20,6 +21,8 @@ RESULT_COLUMNS = ("email_sent", "sent_timestamp", "status", "error_message")
 
 @pytest.fixture
 def mailed(spark, data_dir):
+    """A store whose session has observed a write, as it has after any other job."""
+    scratch_table(spark.range(1), Figures(rows=F.count("*")))
     return trial_store(spark, f"{data_dir}/sf0.1", COMPANIES)
 
 
