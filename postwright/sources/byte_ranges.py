@@ -118,6 +118,8 @@ class _Range(io.RawIOBase):
             data = self._stored.read_at(wanted, self._start + self._position) if wanted > 0 else b""
         except OSError as error:
             raise StorageError(error) from error
+        if len(data) < wanted:
+            raise StorageError("A file has become shorter since it was listed")
         buffer[: len(data)], self._position = data, self._position + len(data)
         return len(data)
 

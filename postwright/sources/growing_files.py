@@ -5,26 +5,56 @@ returns the ranges of bytes that are new, and leaves reading them to as many tas
 """
 
 import sys
+import zlib
 from collections.abc import Iterator, Mapping
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from postwright.sources.byte_ranges import list_files
+from postwright.sources.byte_ranges import File, Opener, list_files
 
 # Spark runs the source in Python processes of its own, which need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A file is recognised by its first lines: a header, which many share, and the one after it.
+_HEAD_LINES, _HEAD_BYTES = 2, 4096
+
 _RANGES_PER_TASK = 100_000
 
 
+class _Position(NamedTuple):
+    """How far the file at `uri` reaches, and the checksums of those of its first lines that are whole."""
+
+    uri: str
+    size: int
+    head: list[int]
+
+    def continues(self, earlier: "_Position") -> bool:
+        return self.size >= earlier.size and self.head[: len(earlier.head)] == earlier.head
+
+
+def new_ranges(start: dict, end: dict) -> Iterator[tuple]:
+    """The source's rows between two offsets."""
+    before, after = ({path: _Position(*position) for path, position in offset.items()} for offset in (start, end))
+    stayed = {path for path in before.keys() & after.keys() if after[path].continues(before[path])}
+    left = {tuple(before[path].head): path for path in sorted(before.keys() - stayed)}
+    for path, now in sorted(after.items()):
+        origin = path if path in stayed else left.pop(tuple(now.head), None) if len(now.head) == _HEAD_LINES else None
+        if origin is None or not now.continues(before[origin]):
+            yield path, now.uri, 0, now.size, None
+        elif origin != path or now.size > before[origin].size:
+            yield path, now.uri, before[origin].size, now.size, origin
+
+
 class GrowingFiles(DataSource):
-    """One row for each file that has grown since the last batch, with the `start` and `end` of its new bytes.
+    """One row for each file that has grown or moved since the last batch, with the `start` and `end` of its new bytes.
 
-    The options are those of `list_files`. A file goes by its path. One that became shorter, or is back after it was
-    gone, was replaced, and starts at 0 again. Every offset lists all files, so move finished ones out of the folder.
+    The options are those of `list_files`. `origin` is the path under which the bytes before `start` were returned, so a
+    log that is rotated by renaming goes on where it was. A file that became shorter or begins differently was replaced.
+    Like a new one, it starts at 0 and has no origin. Every offset lists all files, so move finished ones away.
     """
 
     @classmethod
@@ -32,7 +62,7 @@ class GrowingFiles(DataSource):
         return "growing_files"
 
     def schema(self) -> str:
-        return "path string, uri string, start bigint, end bigint"
+        return "path string, uri string, start bigint, end bigint, origin string"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _Growth(self.options)
@@ -42,22 +72,24 @@ class _Growth(DataSourceStreamReader):
     def __init__(self, options: Mapping[str, str]):
         self._uri, self._pattern = options["uri"], options["pattern"]
         self._escaped, self._everything = (options[name] == "true" for name in ("escaped", "everything"))
+        self._heads: dict[File, list[int]] = {}
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
-        files, _ = list_files(self._uri, self._pattern, self._escaped, self._everything)
-        return {file.path: [file.uri, file.end] for file in files if file.end}
+        """Only the files whose size or time has changed since the last look are opened."""
+
+        def head_of(file: File) -> list[int]:
+            with opener.open(file.uri, 0, min(file.end, _HEAD_BYTES)) as stream:
+                return [zlib.crc32(line) for line in stream.read().split(b"\n", _HEAD_LINES)[:-1]]
+
+        (files, _), opener = list_files(self._uri, self._pattern, self._escaped, self._everything), Opener()
+        self._heads = {file: self._heads[file] if file in self._heads else head_of(file) for file in files if file.end}
+        return {file.path: _Position(file.uri, file.end, head) for file, head in self._heads.items()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        sizes = {path: size for path, (_, size) in start.items()}
-        grown = [
-            (path, uri, before if before < size else 0, size)
-            for path, (uri, size) in end.items()
-            if (before := sizes.get(path, 0)) != size
-        ]
-        return [InputPartition(ranges) for ranges in batched(grown, _RANGES_PER_TASK)] or [InputPartition(())]
+        return list(map(InputPartition, batched(new_ranges(start, end), _RANGES_PER_TASK))) or [InputPartition(())]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         return iter(partition.value)

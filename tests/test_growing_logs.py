@@ -64,7 +64,7 @@ def append(tmp_path, logs) -> Callable[[str, str | bytes], None]:
 
 def test_a_log_may_be_cut_at_any_byte(store, logs, append):
     names = ["Zoë 😀", '"Two\r\n\r\nLines, ""Ltd"""', "back\\"]
-    lines = ["﻿", HEADER, "\n", *(record("é", name=name) for name in names), "\n", record(""), "torn,\n"]
+    lines = ["\ufeff", HEADER, "\n", *(record("é", name=name) for name in names), "\n", record(""), "torn,\n"]
     content = "".join([*lines, record(at="2024-01-31 00:00:00", status="failed")]).encode()
     cuts = {f"_desk/{cut}: log": cut for cut in range(len(content) + 1)}
     for path, cut in cuts.items():
@@ -123,12 +123,25 @@ def test_after_a_stop_in_mid_batch_what_was_appended_meanwhile_counts_once(store
 
     # Settled bytes are never read again, so damage to them changes nothing.
     with (tmp_path / logs.path / "_log.csv").open("r+") as log:
+        log.seek(120)
         log.write('"' * 101)
     append("_log.csv", record()[20:])
     jobs.stream_daily_counts(store, feed).awaitTermination()
     assert tuples(store.read(SENDER_DAILY_COUNTS), "sends") == [(5,)]
 
 
+def test_a_rotated_log_is_read_on_and_its_longer_successor_from_its_start(store, logs, append, tmp_path):
+    append("log.csv", f"{HEADER}\n{record('old') * 2}{record('old')[:9]}")
+    follow_send_logs(store, logs).awaitTermination()
+    append("log.csv", record("old")[9:])
+    (tmp_path / logs.path / "log.csv").rename(tmp_path / logs.path / "log_old.csv")
+    append("log.csv", f"{HEADER}\n{record('new') * 5}")
+    follow_send_logs(store, logs).awaitTermination()
+    expected = [("log.csv", "new", 5), ("log.csv", "old", 2), ("log_old.csv", "old", 1)]
+    assert tuples(store.read(LOG_COUNTS), "path", "sender_email", "sends") == expected
+    assert store.read(LOG_TAILS).isEmpty() and store.read(BAD_LOG_RECORDS).isEmpty()
+
+
 def test_a_running_job_follows_replaced_logs_and_waits_for_compressed_ones(store, logs, append, tmp_path):
     packed = gzip.compress(record("zipped").encode() * 3)
     append("log.csv", record() * 2 + "half a rec")
