@@ -47,16 +47,17 @@ def staged(rows: DataFrame, key: str) -> Batch:
     return Batch(rows, written["size"], f"IN ({', '.join(f'{found:d}L' for found in ids) or 'NULL'})")
 
 
-def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str, count: int, passing: bool = True) -> DataFrame:
     """The rows whose `key` may be among the `count` wanted ones, by a broadcast filter of a few bytes for each.
 
-    The filter's size is fixed beforehand, so it stays bounded even if the count is wrong.
+    Without `passing`, the result is all other rows. The filter's size is fixed beforehand, so it stays bounded even if
+    the count is wrong.
     """
     if count > MAX_FILTERED_KEYS:
-        return rows
+        return rows if passing else rows.limit(0)
     word = F.pmod("_hash", min(count // _KEYS_PER_WORD + 1, _MAX_WORDS))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {58 - 6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
     rows, wanted = (side.withColumn("_hash", F.xxhash64(key)).withColumn("_word", word) for side in (rows, wanted))
     words = wanted.groupBy(F.col("_word").alias("_set_word")).agg(F.bit_or(bits).alias("_set_bits"))
     may_be_wanted = (F.col("_word") == F.col("_set_word")) & (bits.bitwiseAND(F.col("_set_bits")) == bits)
-    return rows.join(F.broadcast(words), may_be_wanted, "left_semi").drop("_hash", "_word")
+    return rows.join(F.broadcast(words), may_be_wanted, "left_semi" if passing else "left_anti").drop("_hash", "_word")
