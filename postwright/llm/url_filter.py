@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from postwright.functions.numbers import total
 from postwright.llm.columns import content_address, working_names
+from postwright.operators.reduction import bloom_filtered
 from postwright.operators.relational import lookup, scalar
-from postwright.session import scratch_table
+from postwright.session import Figures, scratch_table
 
 VERDICTS = ("allow", "block")
 
@@ -148,7 +149,7 @@ def judge_urls(
     A URL that is null or has no '://' fits no rule. However long a URL is, only as much of it as the longest rule is
     hashed for the join. Rules without a host are ignored, repeated ones count once, and one that is listed with both
     verdicts blocks. Any other verdict is an error. Repeated pages are each judged, and an empty table gives an empty
-    result. The pages' other columns are shuffled only if the caller selects them and many URLs have a rule.
+    result. The pages' other columns are shuffled only if the caller selects them; to filter, use `drop_blocked`.
     """
     if default not in VERDICTS or prefix_bytes < 1:
         raise ValueError(f"The default must be {' or '.join(VERDICTS)}, and a prefix needs at least one byte")
@@ -158,3 +159,16 @@ def judge_urls(
     decided = _deciding_rules(placed.select(_PLACE, "host", "path"), _usable(rules), prefix_bytes)
     judged = lookup(placed, scratch_table(decided), _PLACE).drop(_PLACE)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
+def drop_blocked(pages: DataFrame, rules: DataFrame, url: Column | str = "url", default: str = "allow") -> DataFrame:
+    """The pages that `judge_urls` allows, with their own columns.
+
+    A Bloom filter of the blocked URLs lets nearly all of them stay in their partitions. Beyond some tens of millions of
+    blocked URLs, it gives way to a plain join.
+    """
+    keyed = pages.select(F.struct("*").alias("page"), F.coalesce(url, F.lit("")).alias("url"))
+    blocked = judge_urls(keyed.select("url").distinct(), rules, default=default).where("verdict = 'block'")
+    blocked = scratch_table(blocked.select("url"), found := Figures(urls=F.count("*")))
+    suspect, clear = (bloom_filtered(keyed, blocked, "url", found["urls"], passing) for passing in (True, False))
+    return clear.unionByName(lookup(suspect, blocked, "url", "left_anti")).select("page.*")
