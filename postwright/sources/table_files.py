@@ -52,11 +52,12 @@ def write_table(rows: DataFrame, table: Table, path: str, *figures: Figures) ->
     if split_by:
         rows = rows.withColumn("part", table.partition())
     # Ids come in ranges already. Unlike a repartition, a rebalance splits a busy day over several tasks.
-    rows = watched(rows.hint("rebalance", "part") if table.day_column else rows, written, *figures)
+    is_scattered = table.day_column or table.hash_column
+    rows = watched(rows.hint("rebalance", "part") if is_scattered else rows, written, *figures)
     if table.lookup_column:
         rows = rows.sortWithinPartitions(*split_by, table.lookup_column)
-    # A few rows of many days take long to write for their size, so they are not merged into one task.
-    smallest_task = "1k" if table.day_column else "1m"
+    # A few rows of many partitions take long to write for their size, so they are not merged into one task.
+    smallest_task = "1k" if is_scattered else "1m"
     with preferring(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
         if table.file_format == "csv":
             write_csv(rows, table, path, *split_by)

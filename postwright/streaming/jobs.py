@@ -1,8 +1,9 @@
 """The live jobs. Each runs the same operators as its batch counterpart and ends with the same result.
 
-A late row counts however late it is, so there are no watermarks. Where keys keep coming, as days and messages do, the
-query holds no state: each batch is merged with the stored partitions that it touches. The other jobs are streaming
-aggregates. Either way a batch is combined before its shuffle, so a hot key costs one row per task.
+A late row counts however late it is, so there are no watermarks. Where keys keep coming, as days, windows, contacts
+and messages do, the query holds no state: each batch is merged with the stored partitions that it touches. Only the
+senders' states are a streaming aggregate. Either way a batch is combined before its shuffle, so a hot key costs one row
+per task.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postwright.operators import audit, contacts, delivery, reports
 from postwright.operators.accounts import DEFAULT_SETTINGS, sender_states
-from postwright.operators.relational import lookup, scalar, stack
+from postwright.operators.reduction import bloom_filtered
+from postwright.operators.relational import lookup, scalar, stack, totals_of
 from postwright.operators.sending import sender_daily_counts
 from postwright.plans.daily_run import record_arrivals
 from postwright.session import Figures, materialize, scratch_table
@@ -74,32 +76,48 @@ def stream_sender_states(store: Store, feed: Feed) -> StreamingQuery:
 def stream_contacts(store: Store, feed: Feed) -> StreamingQuery:
     """Keep each contact's first row in sheet order, whenever that row arrives. Sheets are read by their headers.
 
-    Of CSV sheets only the names are streamed. Each batch reads its sheets in blocks and merges them with the table.
+    New contacts only add files. Known ones are found in a scan of the stored keys, of which a Bloom filter lets little
+    else be shuffled, and rewrite the partitions of the sheets that first had them. Of CSV sheets only the names are
+    streamed, and each batch reads its sheets in blocks.
     """
     cells = [name for name in SHEET_COLUMNS if name not in CONTACT_KEY]
 
-    def enter(arrived: DataFrame) -> None:
-        rows = contacts.clean_contacts(csv_sheets(store.spark, [File(*file) for file in arrived.collect()]))
-        new = scratch_table(contacts.first_per_contact(rows, cells))
-        known = lookup(store.read_or_empty(CURRENT_CONTACTS), new.select(*CONTACT_KEY), CONTACT_KEY, "left_semi")
-        store.upsert(CURRENT_CONTACTS, contacts.first_of_firsts(stack(new, known), cells))
+    def enter(rows: DataFrame) -> None:
+        arrived = Figures(contacts=F.count("*"))
+        new = scratch_table(contacts.first_per_contact(contacts.clean_contacts(rows), cells), arrived)
+        suspects = bloom_filtered(store.read_or_empty(CURRENT_CONTACTS), new, "hr_email", arrived["contacts"])
+        known = lookup(suspects, new.select(*CONTACT_KEY), CONTACT_KEY, "left_semi")
+        parts = scalar(known, F.collect_set(CURRENT_CONTACTS.partition()))
+        store.rewrite(CURRENT_CONTACTS, parts, lambda stored: contacts.first_of_firsts(stack(stored, new), cells))
+
+    def enter_files(files: DataFrame) -> None:
+        enter(csv_sheets(store.spark, [File(*file) for file in files.collect()]))
 
     intake = Intake(store, feed, CURRENT_CONTACTS.name)
-    if feed.file_format != "parquet":
-        return intake.start(intake.files(), enter)
-    firsts = contacts.first_per_contact(contacts.clean_contacts(intake.parquet_sheets()), cells)
-    return intake.start(firsts, lambda changed: store.upsert(CURRENT_CONTACTS, changed))
+    if feed.file_format == "parquet":
+        return intake.start(intake.parquet_sheets(), enter)
+    return intake.start(intake.files(), enter_files)
 
 
 def stream_campaign_windows(store: Store, feed: Feed) -> StreamingQuery:
-    """Keep each stored campaign's success rate over sliding 24-hour windows of arriving ledger rows."""
+    """Keep each stored campaign's success rate over sliding 24-hour windows of arriving ledger rows.
+
+    Each batch's counts are added to the stored windows of its days. A row is ignored if it has no time, or if its
+    campaign is not in the store when it arrives.
+    """
 
-    def enter(counts: DataFrame) -> None:
+    def summed(counts: DataFrame) -> DataFrame:
+        name, totals = F.max("campaign_name").alias("campaign_name"), totals_of("total_sent", "successful", "failed")
+        return reports.with_success_rate(counts.groupBy(*CAMPAIGN_WINDOWS.key).agg(name, *totals))
+
+    def enter(sends: DataFrame) -> None:
         names = store.read(CAMPAIGNS).select(F.col("id").alias("campaign_id"), F.col("name").alias("campaign_name"))
-        store.upsert(CAMPAIGN_WINDOWS, reports.with_success_rate(names.join(materialize(counts), "campaign_id")))
+        counted = Figures(days=F.collect_set(CAMPAIGN_WINDOWS.partition()))
+        counts = scratch_table(names.join(reports.sliding_campaign_counts(sends), "campaign_id"), counted)
+        store.rewrite(CAMPAIGN_WINDOWS, counted["days"], lambda stored: summed(stack(stored, counts)))
 
     intake = Intake(store, feed, CAMPAIGN_WINDOWS.name)
-    return intake.start(reports.sliding_campaign_counts(intake.rows(LEDGER)), enter)
+    return intake.start(intake.rows(LEDGER), enter)
 
 
 def stream_outcomes(store: Store, feed: Feed) -> StreamingQuery:

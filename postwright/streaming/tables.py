@@ -25,7 +25,10 @@ SENDER_STATES = Table(
     key=("sender_email",),
 )
 
-CURRENT_CONTACTS = Table("current_contacts", RAW_CONTACTS.types | dict(times_seen="bigint"), key=CONTACT_KEY)
+# Contacts that came in one sheet tend to come again together, so they share a partition.
+CURRENT_CONTACTS = Table(
+    "current_contacts", RAW_CONTACTS.types | dict(times_seen="bigint"), key=CONTACT_KEY, hash_column="src_file"
+)
 
 CAMPAIGN_WINDOWS = Table(
     "campaign_windows",

@@ -11,6 +11,9 @@ from postwright.functions.times import utc_day
 # Ranges of about a million ids take turns in this many partitions, so recent ids lie in one or two of them.
 _ID_RANGE_BITS, _ID_PARTITIONS = 20, 256
 
+# The values of a hashed column are dealt into this many partitions.
+_HASH_PARTITIONS = 64
+
 # The partition of a dated table's rows that have no date.
 UNDATED = "undated"
 
@@ -32,8 +35,9 @@ class Table:
     """A table's name and column types, and how a store keeps it.
 
     An upsert replaces all rows that share a `key` with one of its rows. A table with `day_column` is
-    partitioned by the UTC day of that timestamp or date, and one with `range_column` by ranges of that id. Files are
-    sorted by a `lookup_column` and carry Bloom filters of it, so that its values are found without reading the rest.
+    partitioned by the UTC day of that timestamp or date, one with `range_column` by ranges of that id, and one with
+    `hash_column` by a hash of that value. Files are sorted by a `lookup_column` and carry Bloom filters of it, so that
+    its values are found without reading the rest.
     """
 
     name: str
@@ -41,12 +45,13 @@ class Table:
     key: tuple[str, ...] = ()
     day_column: str | None = None
     range_column: str | None = None
+    hash_column: str | None = None
     lookup_column: str | None = None
     file_format: str = "parquet"
 
     @property
     def partition_column(self) -> str | None:
-        return self.day_column or self.range_column
+        return self.day_column or self.range_column or self.hash_column
 
     def partition(self) -> Column:
         """The name of a row's partition. Days sort in time order, with undated rows last."""
@@ -55,6 +60,8 @@ class Table:
             return F.coalesce(day.cast("string"), F.lit(UNDATED))
         if self.range_column:
             return F.pmod(F.shiftright(F.zeroifnull(self.range_column), _ID_RANGE_BITS), _ID_PARTITIONS).cast("string")
+        if self.hash_column:
+            return F.pmod(F.xxhash64(self.hash_column), _HASH_PARTITIONS).cast("string")
         return F.lit("all")
 
     @property
