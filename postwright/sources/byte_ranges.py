@@ -135,12 +135,20 @@ class Opener:
         self._systems: dict[str, tuple[FileSystem, str]] = {}
 
     def open(self, uri: str, start: int, end: int) -> BinaryIO:
+        system, path = self._locate(uri)
+        return io.BufferedReader(_Range(system.open_input_file(path), start, end), min(end - start + 1, _CHUNK_BYTES))
+
+    def size(self, uri: str) -> int:
+        """A file's present size, or 0 if it is absent."""
+        system, path = self._locate(uri)
+        return system.get_file_info(path).size or 0
+
+    def _locate(self, uri: str) -> tuple[FileSystem, str]:
         scheme, host, path, *_ = urlsplit(uri)
         if (origin := f"{scheme}://{host}/") not in self._systems:
             self._systems[origin] = FileSystem.from_uri(origin)
         system, root = self._systems[origin]
-        stored = system.open_input_file(root.rstrip("/") + unquote(path))
-        return io.BufferedReader(_Range(stored, start, end), min(end - start + 1, _CHUNK_BYTES))
+        return system, root.rstrip("/") + unquote(path)
 
 
 def codec_of(stream: BinaryIO) -> str | None:

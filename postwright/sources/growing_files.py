@@ -20,13 +20,13 @@ from postwright.sources.byte_ranges import File, Opener, list_files
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A file is recognised by its first lines: a header, which many share, and the one after it.
-_HEAD_LINES, _HEAD_BYTES = 2, 4096
+HEAD_LINES, _HEAD_BYTES = 2, 4096
 
 _RANGES_PER_TASK = 100_000
 
 
 class _Position(NamedTuple):
-    """How far the file at `uri` reaches, and the checksums of those of its first lines that are whole."""
+    """How far the file at `uri` reaches, and the `head` by which it is recognised."""
 
     uri: str
     size: int
@@ -36,17 +36,23 @@ class _Position(NamedTuple):
         return self.size >= earlier.size and self.head[: len(earlier.head)] == earlier.head
 
 
+def head_of(opener: Opener, uri: str, size: int) -> list[int]:
+    """The checksums of those of a file's first lines that are whole."""
+    with opener.open(uri, 0, min(size, _HEAD_BYTES)) as stream:
+        return [zlib.crc32(line) for line in stream.read().split(b"\n", HEAD_LINES)[:-1]]
+
+
 def new_ranges(start: dict, end: dict) -> Iterator[tuple]:
     """The source's rows between two offsets."""
     before, after = ({path: _Position(*position) for path, position in offset.items()} for offset in (start, end))
     stayed = {path for path in before.keys() & after.keys() if after[path].continues(before[path])}
     left = {tuple(before[path].head): path for path in sorted(before.keys() - stayed)}
     for path, now in sorted(after.items()):
-        origin = path if path in stayed else left.pop(tuple(now.head), None) if len(now.head) == _HEAD_LINES else None
+        origin = path if path in stayed else left.pop(tuple(now.head), None) if len(now.head) == HEAD_LINES else None
         if origin is None or not now.continues(before[origin]):
-            yield path, now.uri, 0, now.size, None
+            yield path, now.uri, 0, now.size, None, now.head
         elif origin != path or now.size > before[origin].size:
-            yield path, now.uri, before[origin].size, now.size, origin
+            yield path, now.uri, before[origin].size, now.size, origin, now.head
 
 
 class GrowingFiles(DataSource):
@@ -54,7 +60,8 @@ class GrowingFiles(DataSource):
 
     The options are those of `list_files`. `origin` is the path under which the bytes before `start` were returned, so a
     log that is rotated by renaming goes on where it was. A file that became shorter or begins differently was replaced.
-    Like a new one, it starts at 0 and has no origin. Every offset lists all files, so move finished ones away.
+    Like a new one, it starts at 0 and has no origin. By its `head`, a file can be found if it moves before it is read.
+    Every offset lists all files, so move finished ones away.
     """
 
     @classmethod
@@ -62,7 +69,7 @@ class GrowingFiles(DataSource):
         return "growing_files"
 
     def schema(self) -> str:
-        return "path string, uri string, start bigint, end bigint, origin string"
+        return "path string, uri string, start bigint, end bigint, origin string, head array<bigint>"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _Growth(self.options)
@@ -79,13 +86,9 @@ class _Growth(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         """Only the files whose size or time has changed since the last look are opened."""
-
-        def head_of(file: File) -> list[int]:
-            with opener.open(file.uri, 0, min(file.end, _HEAD_BYTES)) as stream:
-                return [zlib.crc32(line) for line in stream.read().split(b"\n", _HEAD_LINES)[:-1]]
-
         (files, _), opener = list_files(self._uri, self._pattern, self._escaped, self._everything), Opener()
-        self._heads = {file: self._heads[file] if file in self._heads else head_of(file) for file in files if file.end}
+        known, filled = self._heads, (file for file in files if file.end)
+        self._heads = {file: known[file] if file in known else head_of(opener, file.uri, file.end) for file in filled}
         return {file.path: _Position(file.uri, file.end, head) for file, head in self._heads.items()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:

@@ -5,13 +5,14 @@ import gzip
 import io
 from collections import defaultdict
 from collections.abc import Callable, Mapping
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from postwright.plans import imports
 from postwright.sources.folders import Folder
-from postwright.streaming import jobs
+from postwright.streaming import jobs, send_logs
 from postwright.streaming.feeds import Feed
 from postwright.streaming.send_logs import follow_send_logs
 from postwright.streaming.tables import BAD_LOG_RECORDS, LOG_COUNTS, LOG_TAILS, SENDER_DAILY_COUNTS
@@ -142,6 +143,59 @@ def test_a_rotated_log_is_read_on_and_its_longer_successor_from_its_start(store,
     assert store.read(LOG_TAILS).isEmpty() and store.read(BAD_LOG_RECORDS).isEmpty()
 
 
+@pytest.mark.parametrize("successor", [1, 9], ids=["shorter", "longer"])
+def test_a_stopped_batch_finds_its_log_after_a_rotation(store, logs, append, successor):
+    append("log.csv", f"{HEADER}\n{record('old') * 3}{record('old')[:9]}")
+    with stopped():
+        follow_send_logs(store, logs).awaitTermination()
+    append("log.csv", record("old")[9:])
+    Path(logs.path, "log.csv").rename(Path(logs.path, "log.csv.1"))
+    append("log.csv", f"{HEADER}\n{record('new') * successor}")
+    follow_send_logs(store, logs).awaitTermination()
+    expected = [("log.csv", "new", successor), ("log.csv", "old", 3), ("log.csv.1", "old", 1)]
+    assert tuples(store.read(LOG_COUNTS), "path", "sender_email", "sends") == expected
+    assert store.read(LOG_TAILS).isEmpty() and store.read(BAD_LOG_RECORDS).isEmpty()
+
+
+def test_a_log_is_found_outside_the_pattern_if_it_is_rotated_as_it_is_read(store, logs, append, monkeypatch):
+    append("log.csv", f"{HEADER}\n{record('old') * 3}")
+    read, names = send_logs.read_growing_send_logs, ["log.csv", "log.csv.1", "log.csv.2"]
+
+    def rotate_and_read(*arguments):
+        if len(names) > 1:
+            Path(logs.path, names.pop(0)).rename(Path(logs.path, names[0]))
+        return read(*arguments)
+
+    monkeypatch.setattr(send_logs, "read_growing_send_logs", rotate_and_read)
+    follow_send_logs(store, Folder(logs.path, "*.csv")).awaitTermination()
+    assert tuples(store.read(LOG_COUNTS), "path", "sender_email", "sends") == [("log.csv", "old", 3)]
+
+
+def test_a_log_that_is_removed_before_it_is_read_is_reported_and_holds_up_no_other(store, logs, append, caplog):
+    first = f"{HEADER}\n{record('gone')}{record('gone', name='"Torn')}{record('gone')}"
+    append("gone.csv", first)
+    follow_send_logs(store, logs).awaitTermination()
+    append("gone.csv", record("gone"))
+    append("kept.csv", f"{HEADER}\n{record('kept') * 9}")
+    with stopped():
+        follow_send_logs(store, logs).awaitTermination()
+    Path(logs.path, "gone.csv").unlink()
+    follow_send_logs(store, logs).awaitTermination()
+    assert tuples(store.read(SENDER_DAILY_COUNTS), "sender_email", "sends") == [("gone", 2), ("kept", 9)]
+    assert tuples(store.read(BAD_LOG_RECORDS)) == [("gone.csv", len(first), None, "removed unread")]
+    assert "gone.csv" in caplog.text
+
+
+def test_a_failed_read_of_a_log_that_is_in_place_stops_the_job(store, logs, append, monkeypatch):
+    append("log.csv", record())
+    failing = store.spark.range(1).selectExpr("id = 0 AS settled", "string(raise_error('made-up outage')) AS reason")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
+        patch.setattr(send_logs, "read_growing_send_logs", lambda *_: failing)
+        follow_send_logs(store, logs).awaitTermination()
+    follow_send_logs(store, logs).awaitTermination()
+    assert tuples(store.read(SENDER_DAILY_COUNTS), "sends") == [(1,)]
+
+
 def test_a_running_job_follows_replaced_logs_and_waits_for_compressed_ones(store, logs, append, tmp_path):
     packed = gzip.compress(record("zipped").encode() * 3)
     append("log.csv", record() * 2 + "half a rec")
