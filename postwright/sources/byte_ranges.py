@@ -27,9 +27,14 @@ BOOKKEEPING = re.compile(
 )
 _CHECKSUM = re.compile(r"(?s)(.*/|)\.([^/]*)\.crc")
 
-# The bytes with which a compressed stream begins, by codec.
-_SIGNATURES = {"gzip": b"\x1f\x8b\x08", "bz2": b"BZh", "zstd": b"\x28\xb5\x2f\xfd", "lz4": b"\x04\x22\x4d\x18"}
-SIGNATURE_BYTES = max(map(len, _SIGNATURES.values()))
+# How a compressed stream begins, by codec. Names may begin with 'BZh' too, so the mark after it is included.
+_SIGNATURES = {
+    "gzip": rb"\x1f\x8b\x08",
+    "bz2": rb"BZh[1-9](1AY&SY|\x17rE8P\x90)",
+    "zstd": rb"\x28\xb5\x2f\xfd",
+    "lz4": rb"\x04\x22\x4d\x18",
+}
+_SIGNATURE_BYTES = 10
 
 # File systems allow about 255 bytes in a name, so a longer escaped path continues in a subfolder.
 _NAME_LENGTH = 200
@@ -38,12 +43,16 @@ _CHUNK_BYTES = 1 << 20
 
 
 class File(NamedTuple):
-    """The bytes from `start` to `end` of the file at `uri`, which goes by its `path` in its folder."""
+    """The bytes from `start` to `end` of the file at `uri`, which goes by its `path` in its folder.
+
+    A compressed file always starts at 0. Its lines are wanted from `unpacked_start` on.
+    """
 
     path: str
     uri: str
     start: int
     end: int
+    unpacked_start: int = 0
     modified_micros: int | None = None
 
 
@@ -89,7 +98,8 @@ def list_files(uri: str, pattern: str, escaped: bool, everything: bool) -> tuple
             passed_over.append(name)
             continue
         path = _unescape(name) if escaped else name
-        files.append(File(path, f"{uri}/{quote(name)}", 0, entry.size, entry.mtime_ns and entry.mtime_ns // 1000))
+        modified = entry.mtime_ns and entry.mtime_ns // 1000
+        files.append(File(path, f"{uri}/{quote(name)}", 0, entry.size, modified_micros=modified))
     return files, passed_over
 
 
@@ -143,6 +153,12 @@ class Opener:
         system, path = self._locate(uri)
         return system.get_file_info(path).size or 0
 
+    def codec(self, uri: str, size: int) -> str | None:
+        """The codec whose signature a file of this size begins with."""
+        with self.open(uri, 0, min(size, _SIGNATURE_BYTES)) as stream:
+            first = stream.read()
+        return next((codec for codec, signature in _SIGNATURES.items() if re.match(signature, first)), None)
+
     def _locate(self, uri: str) -> tuple[FileSystem, str]:
         scheme, host, path, *_ = urlsplit(uri)
         if (origin := f"{scheme}://{host}/") not in self._systems:
@@ -151,12 +167,6 @@ class Opener:
         return system, root.rstrip("/") + unquote(path)
 
 
-def codec_of(stream: BinaryIO) -> str | None:
-    """The codec whose signature a stream begins with."""
-    head = stream.read(SIGNATURE_BYTES)
-    return next((codec for codec, signature in _SIGNATURES.items() if head.startswith(signature)), None)
-
-
 def unpacks(stream: BinaryIO, codec: str) -> bool:
     """Whether a stream can be decompressed to its end."""
     unpacked = pa.CompressedInputStream(stream, codec)

@@ -20,7 +20,7 @@ from postwright.sources.growing_files import GrowingFiles
 
 log = logging.getLogger(__name__)
 
-_FILES = pa.schema(zip(File._fields, [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]))
+_FILES = pa.schema(zip(File._fields, [pa.string()] * 2 + [pa.int64()] * 4, strict=True))
 
 # Opening a file costs about as much as reading this many bytes.
 _OPENING_BYTES = 1 << 16

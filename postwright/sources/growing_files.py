@@ -6,10 +6,15 @@ returns the ranges of bytes that are new, and leaves reading them to as many tas
 
 import sys
 import zlib
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from itertools import batched
-from typing import NamedTuple
+from os.path import commonprefix
+from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
@@ -25,43 +30,91 @@ HEAD_LINES, _HEAD_BYTES = 2, 4096
 _RANGES_PER_TASK = 100_000
 
 
-class _Position(NamedTuple):
-    """How far the file at `uri` reaches, and the `head` by which it is recognised."""
+class Position(NamedTuple):
+    """How far the file at `uri` reaches, the `head` by which it is recognised, and whether it is compressed."""
 
     uri: str
     size: int
     head: list[int]
+    packed: bool = False
 
-    def continues(self, earlier: "_Position") -> bool:
-        return self.size >= earlier.size and self.head[: len(earlier.head)] == earlier.head
+    def begins_as(self, other: "Position") -> bool:
+        return self.head[: len(other.head)] == other.head
 
+    def continues(self, earlier: "Position") -> bool:
+        return self.begins_as(earlier) and (self.size >= earlier.size or self.packed != earlier.packed)
 
-def head_of(opener: Opener, uri: str, size: int) -> list[int]:
-    """The checksums of those of a file's first lines that are whole."""
-    with opener.open(uri, 0, min(size, _HEAD_BYTES)) as stream:
-        return [zlib.crc32(line) for line in stream.read().split(b"\n", HEAD_LINES)[:-1]]
+
+def _unpacked_head(stream: BinaryIO, codec: str) -> bytes:
+    """Bytes are taken singly, so that those before the place where an unfinished archive breaks off are kept."""
+    unpacked, first = pa.CompressedInputStream(stream, codec), b""
+    with suppress(OSError):
+        while first.count(b"\n") < HEAD_LINES and len(first) < _HEAD_BYTES and (byte := unpacked.read(1)):
+            first += byte
+    return first
+
+
+def position_of(opener: Opener, uri: str, size: int) -> Position:
+    """The head has the checksums of those of a file's first lines that are whole. Compression does not change it."""
+    codec = opener.codec(uri, size)
+    with opener.open(uri, 0, size if codec else min(size, _HEAD_BYTES)) as stream:
+        first = _unpacked_head(stream, codec) if codec else stream.read()
+    return Position(uri, size, [zlib.crc32(line) for line in first.split(b"\n", HEAD_LINES)[:-1]], bool(codec))
+
+
+def _without_second_forms(positions: Mapping[str, Position]) -> dict[str, Position]:
+    """While `log` is packed into `log.gz`, or unpacked from it, both are there. The plain one then stands for both."""
+
+    def has_plain_form(path: str, archive: Position) -> bool:
+        plain = positions.get(path.rpartition(".")[0])
+        return plain is not None and not plain.packed and plain.begins_as(archive)
+
+    return {path: now for path, now in positions.items() if not (now.packed and has_plain_form(path, now))}
+
+
+def _origins(before: Mapping[str, Position], after: Mapping[str, Position]) -> dict[str, str]:
+    """The path that each file had before, unless it is new.
+
+    A header alone proves nothing, as the log of a day without sends may have made way for any other. Of several logs
+    that have left their places and begin alike, a file continues the one whose path is most like its own.
+    """
+    origins = {path: path for path in before.keys() & after.keys() if after[path].continues(before[path])}
+    left = defaultdict(list)
+    for path in sorted(before.keys() - origins.keys()):
+        if len(before[path].head) == HEAD_LINES:
+            left[tuple(before[path].head)].append(path)
+    for path, now in sorted(after.items()):
+        if path not in origins or len(before[path].head) < HEAD_LINES:
+            alike = left[tuple(now.head)]
+            place = bisect(alike, path)
+            if nearest := [other for other in alike[max(place - 1, 0) : place + 1] if now.continues(before[other])]:
+                origins[path] = max(nearest, key=lambda other: len(commonprefix([other, path])))
+                alike.remove(origins[path])
+    return origins
 
 
 def new_ranges(start: dict, end: dict) -> Iterator[tuple]:
     """The source's rows between two offsets."""
-    before, after = ({path: _Position(*position) for path, position in offset.items()} for offset in (start, end))
-    stayed = {path for path in before.keys() & after.keys() if after[path].continues(before[path])}
-    left = {tuple(before[path].head): path for path in sorted(before.keys() - stayed)}
+    before, after = ({path: Position(*position) for path, position in offset.items()} for offset in (start, end))
+    origins = _origins(before, after)
     for path, now in sorted(after.items()):
-        origin = path if path in stayed else left.pop(tuple(now.head), None) if len(now.head) == HEAD_LINES else None
-        if origin is None or not now.continues(before[origin]):
-            yield path, now.uri, 0, now.size, None, now.head
-        elif origin != path or now.size > before[origin].size:
-            yield path, now.uri, before[origin].size, now.size, origin, now.head
+        origin = origins.get(path)
+        then = before.get(origin, Position(now.uri, 0, []))
+        changed = (now.size, now.packed) != (then.size, then.packed)
+        if changed or origin != path:
+            yield path, now.uri, None if then.packed else then.size, now.size, origin, now.head, now.packed, changed
 
 
 class GrowingFiles(DataSource):
-    """One row for each file that has grown or moved since the last batch, with the `start` and `end` of its new bytes.
+    """One row for each file that has `changed` or moved since the last batch, with the `start` of its new bytes.
 
     The options are those of `list_files`. `origin` is the path under which the bytes before `start` were returned, so a
-    log that is rotated by renaming goes on where it was. A file that became shorter or begins differently was replaced.
-    Like a new one, it starts at 0 and has no origin. By its `head`, a file can be found if it moves before it is read.
-    Every offset lists all files, so move finished ones away.
+    log that is rotated by renaming or compressing goes on where it was. A file that became shorter or begins
+    differently was replaced. Like a new one, it starts at 0 and has no origin. By its `head`, a file can be found if it
+    moves before it is read.
+
+    `end` is the file's size, while `start` counts unpacked bytes. If the file was `packed` before, only the task that
+    unpacked it knows how many those were, and `start` is null. Offsets list all files, so move finished ones away.
     """
 
     @classmethod
@@ -69,7 +122,10 @@ class GrowingFiles(DataSource):
         return "growing_files"
 
     def schema(self) -> str:
-        return "path string, uri string, start bigint, end bigint, origin string, head array<bigint>"
+        return (
+            "path string, uri string, start bigint, end bigint, "
+            "origin string, head array<bigint>, packed boolean, changed boolean"
+        )
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _Growth(self.options)
@@ -79,7 +135,7 @@ class _Growth(DataSourceStreamReader):
     def __init__(self, options: Mapping[str, str]):
         self._uri, self._pattern = options["uri"], options["pattern"]
         self._escaped, self._everything = (options[name] == "true" for name in ("escaped", "everything"))
-        self._heads: dict[File, list[int]] = {}
+        self._seen: dict[File, Position] = {}
 
     def initialOffset(self) -> dict:
         return {}
@@ -87,9 +143,9 @@ class _Growth(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         """Only the files whose size or time has changed since the last look are opened."""
         (files, _), opener = list_files(self._uri, self._pattern, self._escaped, self._everything), Opener()
-        known, filled = self._heads, (file for file in files if file.end)
-        self._heads = {file: known[file] if file in known else head_of(opener, file.uri, file.end) for file in filled}
-        return {file.path: _Position(file.uri, file.end, head) for file, head in self._heads.items()}
+        known, filled = self._seen, (file for file in files if file.end)
+        self._seen = {file: known.get(file) or position_of(opener, file.uri, file.end) for file in filled}
+        return _without_second_forms({file.path: position for file, position in self._seen.items()})
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return list(map(InputPartition, batched(new_ranges(start, end), _RANGES_PER_TASK))) or [InputPartition(())]
