@@ -24,7 +24,7 @@ from postwright.session import scratch_table
 # Turns are numbered through all conversations and worked on in blocks of this many.
 _BLOCK_TURNS = 1 << 15
 
-# The children of one node are spread over at most this many cells, block by block.
+# The forks of one node are spread over at most this many cells, block by block.
 _CELLS = 1 << 14
 
 # The two 64-bit halves of a node's name.
@@ -61,71 +61,109 @@ def _steps(turns: DataFrame, conversations: DataFrame | None, tokens: Column | s
     return number_rows(steps, ["conv_id", "turn", "digest"], "number", start=0).drop("turn")
 
 
+def _block(number: str = "number") -> Column:
+    return F.expr(f"{number} div {_BLOCK_TURNS}")
+
+
+def _term(half: str, depth: Column) -> Column:
+    return F.when(depth > 0, F.xxhash64(F.lit(half), depth, "digest")).otherwise(0)
+
+
+def _inherited(steps: DataFrame) -> DataFrame:
+    """For the one conversation that reaches into a block from before: its `first` step and its prefix's name so far."""
+    spans = steps.groupBy("conv_id").agg(F.min("number").alias("first"), F.max(_block()).alias("last_block"))
+    crossing = scratch_table(spans.where(_block("first") < F.col("last_block")))
+    up_to_block = Window.partitionBy("conv_id").orderBy("block")
+    return (
+        lookup(steps, crossing, "conv_id", "inner")
+        .where(_block() < F.col("last_block"))
+        .groupBy("conv_id", "first", (_block() + 1).alias("block"))
+        .agg(*(F.bit_xor(_term(half, F.col("number") - F.col("first"))).alias(half) for half in _HALVES))
+        .withColumns({f"earlier_{half}": F.bit_xor(half).over(up_to_block) for half in _HALVES})
+        .drop(*_HALVES)
+    )
+
+
 def _prefixes(steps: DataFrame) -> DataFrame:
     """Each step with its `depth`, the `node` that it reaches, the `parent` before it, and whether it `is_last`.
 
     A prefix is named by the exclusive or of a hash of each of its turns with that turn's depth. Unlike a chain of
     hashes, that can be taken block by block and put together afterwards.
     """
-    spans = steps.groupBy("conv_id").agg(F.min("number").alias("first"), F.max("number").alias("last"))
-    depth = F.col("number") - F.col("first")
-    terms = lookup(steps, spans, "conv_id").select(
-        "conv_id",
-        "number",
-        "tokens",
-        depth.alias("depth"),
-        (F.col("number") == F.col("last")).alias("is_last"),
-        F.expr(f"number div {_BLOCK_TURNS}").alias("block"),
-        *(F.when(depth > 0, F.xxhash64(F.lit(half), depth, "digest")).otherwise(0).alias(half) for half in _HALVES),
-        F.expr(f"last div {_BLOCK_TURNS}").alias("last_block"),
-    )
-
-    up_to_block = Window.partitionBy("conv_id").orderBy("block")
-    inherited = (
-        terms.where(F.col("block") < F.col("last_block"))
-        .groupBy("conv_id", (F.col("block") + 1).alias("block"))
-        .agg(*(F.bit_xor(half).alias(half) for half in _HALVES))
-        .select("conv_id", "block", *(F.bit_xor(half).over(up_to_block).alias(f"earlier_{half}") for half in _HALVES))
-    )
-    in_block = Window.partitionBy("conv_id", "block").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {half: F.bit_xor(half).over(in_block).bitwiseXOR(F.zeroifnull(f"earlier_{half}")) for half in _HALVES}
-    parent = F.struct(*(F.col("node")[half].bitwiseXOR(F.col(half)).alias(half) for half in _HALVES))
+    inherited = scratch_table(_inherited(steps))
+    handing_on = inherited.select("conv_id", (F.col("block") - 1).alias("block"), F.lit(True).alias("goes_on"))
+    in_order = Window.partitionBy("conv_id", "block").orderBy("number")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    depth = F.col("number") - F.coalesce("first", F.min("number").over(so_far))
+    is_last = F.lead("number").over(in_order).isNull() & F.col("goes_on").isNull()
+    node = (F.bit_xor(half).over(so_far).bitwiseXOR(F.zeroifnull(f"earlier_{half}")).alias(half) for half in _HALVES)
+    parent = (F.col("node")[half].bitwiseXOR(F.col(half)).alias(half) for half in _HALVES)
     return (
-        terms.join(inherited, ["conv_id", "block"], "left")
-        .withColumn("node", F.struct(*(value.alias(half) for half, value in so_far.items())))
-        .withColumn("parent", F.when(F.col("depth") > 0, parent))
+        steps.withColumn("block", _block())
+        .join(inherited, ["conv_id", "block"], "left")
+        .join(handing_on, ["conv_id", "block"], "left")
+        .withColumns({"depth": depth, "is_last": is_last})
+        .withColumns({half: _term(half, F.col("depth")) for half in _HALVES})
+        .withColumn("node", F.struct(*node))
+        .withColumn("parent", F.when(F.col("depth") > 0, F.struct(*parent)))
         .select("conv_id", "number", "depth", "tokens", "is_last", "node", "parent")
     )
 
 
-def _linked_nodes(prefixes: DataFrame) -> DataFrame:
-    """One row per node, under the `number` of its first step, with those of its parent, first child and next sibling.
+def _nodes(prefixes: DataFrame) -> DataFrame:
+    """One row per node, under the `number` of its first step.
 
-    Siblings are chained inside each of their cells, and the cells by their first members.
+    Once a conversation has left all earlier ones, each of its further steps is a new node. So nodes with consecutive
+    numbers are parent and child, which a block can see for itself: the one `is_followed`, and the other `follows`.
     """
-    nodes = prefixes.groupBy("node", "parent", "depth").agg(
-        *(F.min(name).alias(name) for name in ("number", "conv_id", "tokens")), F.count("*").alias("n_convs")
-    )
-    in_cell = Window.partitionBy("parent", "cell").orderBy("number")
-    celled = nodes.withColumn("cell", F.expr(f"number div {_BLOCK_TURNS} % {_CELLS}"))
-    nodes = scratch_table(celled.withColumn("next_in_cell", F.lead("number").over(in_cell)))
+    least = (F.zeroifnull(F.min(name)).alias(name) for name in ("number", "conv_id", "tokens"))
+    nodes = prefixes.groupBy("node", "parent", "depth").agg(*least, F.count("*").alias("n_convs"))
+    number, in_block = F.col("number"), Window.partitionBy("block").orderBy("number")
+    follows, is_followed = (F.lead(number, step).over(in_block).eqNullSafe(number + step) for step in (-1, 1))
+    return nodes.withColumn("block", _block()).withColumns({"follows": follows, "is_followed": is_followed})
+
 
-    cells = nodes.groupBy("parent", "cell").agg(F.min("number").alias("first"), F.count("*").alias("children"))
-    families = cells.groupBy(F.col("parent").alias("node")).agg(
-        F.min_by("first", "cell").alias("first_child"), F.sum("children").alias("n_children")
+def _forks(nodes: DataFrame) -> DataFrame:
+    """The nodes that have to find their parent and siblings by name: at most one per conversation and one per block.
+
+    The forks of a parent are chained inside each of their cells, and the cells by their first members.
+    """
+    forks = nodes.where("depth > 0 AND NOT follows").select("number", "parent", F.pmod("block", _CELLS).alias("cell"))
+    family, in_cell = Window.partitionBy("parent").orderBy("cell"), Window.partitionBy("parent", "cell")
+    whole_family = family.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cells = forks.groupBy("parent", "cell").agg(F.min("number").alias("first"), F.count("*").alias("forks"))
+    chained = cells.select(
+        "parent",
+        "cell",
+        F.lead("first").over(family).alias("next_cell"),
+        F.first("first").over(whole_family).alias("first_fork"),
+        F.sum("forks").over(whole_family).alias("n_forks"),
     )
-    parents = nodes.select("node", "number", "conv_id").toDF("parent", "parent_number", "parent_conv_id")
-    next_cell = F.lead("first").over(Window.partitionBy("parent").orderBy("cell")).alias("next_cell")
-    onward = cells.select("parent", "cell", next_cell).join(parents, "parent")
+    of_parent = (F.col(name).alias(f"parent_{name}") for name in ("number", "conv_id", "is_followed"))
+    parents = nodes.select(F.col("node").alias("parent"), *of_parent)
     return (
-        nodes.join(onward, ["parent", "cell"], "left")
-        .join(families, "node", "left")
-        .withColumn("next_sibling", F.coalesce("next_in_cell", "next_cell"))
-        .fillna(0, ["n_children", "tokens"])
-        .drop("cell", "next_in_cell", "next_cell")
+        forks.join(chained.join(parents, "parent"), ["parent", "cell"])
+        .withColumn("next_sibling", F.coalesce(F.lead("number").over(in_cell.orderBy("number")), "next_cell"))
+        .drop("parent", "cell", "next_cell")
     )
 
 
+def _linked(nodes: DataFrame, forks: DataFrame) -> DataFrame:
+    """The nodes with the numbers of their parent, first child and next sibling. A child that follows comes first."""
+    number, follows, is_followed = F.col("number"), F.col("follows"), F.col("is_followed")
+    families = forks.where("number = first_fork").withColumn("number", F.col("parent_number"))
+    followers = families.where("parent_is_followed").select(number + 1, "first_fork").toDF("number", "next_sibling")
+    siblings = stack(forks.select("number", "parent_number", "parent_conv_id", "next_sibling"), followers)
+    links = {
+        "parent_number": F.when(follows, number - 1).otherwise(F.col("parent_number")),
+        "parent_conv_id": F.when(follows, F.col("conv_id")).otherwise(F.col("parent_conv_id")),
+        "first_child": F.when(is_followed, number + 1).otherwise(F.col("first_fork")),
+        "n_children": is_followed.cast("bigint") + F.zeroifnull("n_forks"),
+    }
+    families = families.select("number", "first_fork", "n_forks")
+    return nodes.join(siblings, "number", "left").join(families, "number", "left").withColumns(links)
+
+
 def _arcs(nodes: DataFrame) -> DataFrame:
     """Arc 2n enters node number n and bears its weights, and arc 2n + 1 leaves it. Leaving the root ends the walk."""
 
@@ -174,7 +212,8 @@ def build_prefix_trie(
     as many short ones. Without any conversation there is no node, not even a root.
     """
     prefixes = scratch_table(_prefixes(_steps(turns, conversations, tokens)))
-    linked = scratch_table(_linked_nodes(prefixes))
+    numbered = scratch_table(_nodes(prefixes))
+    linked = _linked(numbered, scratch_table(_forks(numbered)))
     totals = _subtree_totals(rank_list(_arcs(linked), ["position", "leaves", "saved"], arcs_per_task))
     own = ("node", "parent", "depth", "tokens", "conv_id", "parent_conv_id", "n_convs", "n_children")
     nodes = linked.select("number", *own).join(totals, "number").drop("number")

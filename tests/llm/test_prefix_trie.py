@@ -62,6 +62,13 @@ def test_the_report_equals_brute_force_across_blocks_and_cells(spark, monkeypatc
     assert tuples(report_shared_prefixes(laid_out(spark, conversations), listed)) == sorted(brute_force(conversations))
 
 
+def test_conversations_that_extend_or_cut_short_earlier_ones(spark):
+    texts = ["", "ab", "abcd", "a", "abc", "abcdef", "abx", "", "y", "abcd"]
+    conversations = {conv_id: [("user", text) for text in said] for conv_id, said in enumerate(texts)}
+    listed = spark.range(len(texts)).toDF("conv_id")
+    assert tuples(report_shared_prefixes(laid_out(spark, conversations), listed)) == sorted(brute_force(conversations))
+
+
 def test_the_walk_encloses_every_subtree_and_uses_the_callers_sizes(spark):
     texts = {1: "sab", 2: "sac", 3: "sa", 4: "t", 5: "sab"}
     turns = laid_out(spark, {conv_id: [("user", text) for text in said] for conv_id, said in texts.items()})
