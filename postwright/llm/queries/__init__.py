@@ -5,6 +5,7 @@ a query's result, a DuckDB file of the same name lies beside it, and the tests h
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,7 +131,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
-    """The secrets in each document, counted and listed by place. Without a `ledger`, every blob is new."""
+    """The secrets in each document, counted and listed by place. Without a `ledger`, every blob is new.
+
+    The span of a base rule is its whole match, so that of an assignment starts at the keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -139,7 +143,8 @@ def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None)
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
-    return secret_scan.scan_secrets(_read(spark, folder), ledger or scratch_folder(spark, "ledger")).select(
+    rules = [*(replace(rule, whole_match=True) for rule in secret_scan.BASE_RULES), *secret_scan.FORMAT_RULES]
+    return secret_scan.scan_secrets(_read(spark, folder), ledger or scratch_folder(spark, "ledger"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listing(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -22,18 +22,22 @@ from postwright.sources.filesystem import Location
 class Rule:
     """A Java pattern whose leftmost matches, without overlaps, each end in a secret.
 
-    The secret is the pattern's `group`. A match whose secret is shorter than `min_length` is dropped.
+    The secret is the pattern's `group`. A match whose secret is shorter than `min_length` is dropped. A span covers the
+    secret alone, or with `whole_match` also what leads up to it, such as the keyword of an assignment.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """Changes with any part of the rule, so an edited rule sees all blobs again."""
-        return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
+        # `whole_match` counts only where it is set, so ledgers that were written without it stay valid.
+        parts = astuple(self) if self.whole_match else (self.kind, self.pattern, self.group, self.min_length)
+        return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
 BASE_RULES = (
@@ -81,15 +85,17 @@ def _findings(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         parts = F.arrays_zip(F.split("text", rule.pattern), matches, secrets)
         applies = F.array_contains("versions", rule.version) & F.col("text").rlike(rule.pattern)
         named = F.when(applies, parts).cast("array<struct<gap string, match string, secret string>>").alias("parts")
-        return F.struct(F.lit(rule.version).alias("version"), F.lit(rule.min_length).alias("least"), named)
+        least, whole = F.lit(rule.min_length).alias("least"), F.lit(rule.whole_match).alias("whole")
+        return F.struct(F.lit(rule.version).alias("version"), least, whole, named)
 
     lengths = (
         blobs.select("address", F.inline(F.array(*map(cut_by, rules))))
-        .select("address", "version", "least", F.posexplode("parts").alias("place", "part"))
+        .select("address", "version", "least", "whole", F.posexplode("parts").alias("place", "part"))
         .withColumns({"step": F.length("part.gap") + F.length("part.match"), "length": F.length("part.secret")})
+        .withColumn("width", F.when(F.col("whole"), F.length("part.match")).otherwise(F.col("length")))
     )
     end = F.sum("step").over(Window.partitionBy("address", "version").orderBy("place")).cast("int")
-    finding = F.struct("version", (F.col("end") - F.col("length")).alias("start"), "end")
+    finding = F.struct("version", (F.col("end") - F.col("width")).alias("start"), "end")
     found = lengths.withColumn("end", end).where(F.col("length") >= F.col("least"))
     return found.groupBy("address").agg(F.collect_list(finding).alias("findings"))
 

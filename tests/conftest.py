@@ -21,6 +21,8 @@ TEST_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
+    # Even without its web page, Spark keeps the plans of the last thousand queries on the heap that all tests share.
+    "spark.sql.ui.retainedExecutions": "20",
 }
 
 

@@ -17,7 +17,7 @@ BASE = (("assign", ASSIGNMENT, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "(
 
 def brute_force(row: dict) -> tuple:
     spans = sorted(
-        (match.start(1), order, match.end(1), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, pattern, least) in enumerate(BASE)
         for match in re.finditer(pattern, row.get("text") or "")
         if len(match[1]) >= least
@@ -38,6 +38,29 @@ def test_the_query_equals_brute_force_on_tricky_odd_and_sample_texts(spark, samp
     assert Counter(map(tuple, result.collect())) == Counter(map(brute_force, rows))
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_judged_by_its_value(spark, tmp_path):
+    listings = {
+        "😀 Password = 'madeup12'": "assign:2:22",
+        "password = 'madeup1'": "",
+        "token=secret: abcdefghij": "",
+        f"token={HEX}": "assign:0:38,hex:6:38",
+        f"secret:AKIA{'X' * 12}": "assign:0:23,access:7:23",
+        f"{HEX}api_key=madeup12": "hex:0:33,assign:32:48",
+    }
+    result = queries.secret_findings(spark, corpus.write_documents(tmp_path, numbered(*listings)))
+    assert by_id(result, "spans") == list(listings.values())
+    assert by_id(result, "base_sha256") == [hashlib.sha256(spans.encode()).hexdigest() for spans in listings.values()]
+
+
+def test_listing_and_redacting_share_a_ledger_and_keep_their_own_spans(spark, tmp_path):
+    ledger, rows = str(tmp_path / "ledger"), numbered("token=madeup12 db://admin:madeup@host.example")
+    update_ledger(documents(spark, rows), ledger)
+    listed = queries.secret_findings(spark, corpus.write_documents(tmp_path, rows), ledger)
+    assert by_id(listed, "spans") == ["assign:0:14,url_password:26:32"]
+    redacted = redact_secrets(scan_secrets(documents(spark, rows), ledger))
+    assert by_id(redacted, "text") == ["token=[SECRET] db://admin:[SECRET]@host.example"]
+
+
 def test_only_new_blobs_and_changed_rules_are_scanned(spark, tmp_path):
     ledger, pin, code = str(tmp_path / "ledger"), Rule("pin", "[0-9]{4}"), Rule("code", "X[A-Z]+")
     history = documents(spark, numbered("pin 1234", "XYZ", "pin 1234", "clean"))

@@ -35,5 +35,6 @@ def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("snapshot", ["awkward_tables", "sample_tables", "empty_tables"])
 def test_query_matches_its_sql(comparisons, snapshot, name):
-    plan = plan_of(comparisons[snapshot, name].result())
+    # A result holds on to its broadcast tables, so it is let go as soon as it is checked.
+    plan = plan_of(comparisons.pop((snapshot, name)).result())
     assert not [step for step in SLOW_STEPS if step in plan]
