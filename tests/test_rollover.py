@@ -15,11 +15,12 @@ from postwright.tables import (
     EXHAUSTED_SENDERS,
     LEDGER,
     OUTBOX,
+    RECORDED_OUTCOMES,
     RUN_CHECK,
     SEND_LOG,
     SEND_OUTCOMES,
 )
-from tests.building import tuples, utc
+from tests.building import plan_of, tuples, utc
 from tests.stopping import stopped
 
 NINE, TEN, TOMORROW = utc("2024-01-31 09:00"), utc("2024-01-31 10:00"), utc("2024-02-01 09:00")
@@ -64,6 +65,38 @@ def test_an_adopted_run_closes_with_its_last_message_and_reports_what_disagrees(
         assert tuples(desk.read(OUTBOX), "company_id", "sender_email") == [(2, "a"), (3, "c")]
 
 
+def test_the_outcomes_are_scanned_once_for_a_run_whose_messages_all_have_ids(store, frame):
+    run_state.adopt_run(store, frame(SEND_OUTCOMES, outcome(1, 1), outcome(2, 1), outcome(3, None)), NINE)
+    store.append(RECORDED_OUTCOMES, frame(SEND_OUTCOMES, outcome(1, 1)))
+    awaited = run_state.awaited_messages(store)
+    assert plan_of(awaited).count(") Scan parquet") == 2
+    assert tuples(awaited) == [(None, 3), (1, 2)]
+
+
+@pytest.mark.parametrize(
+    "messages, awaited",
+    [
+        ([], []),
+        ([(1, 1), (1, 2), (2, 1), (2, 1), (2, 2)], [(1, 2), (2, 2)]),
+        ([(None, 1), (None, 2), (None, None), (None, 3), (1, 4), (2, 1)], [(None, None), (1, 2), (2, None), (3, None)]),
+    ],
+    ids=["no messages", "repeated ids", "null ids"],
+)
+def test_a_message_is_answered_by_its_id_or_else_by_its_company(store, frame, messages, awaited):
+    run_state.adopt_run(store, frame(SEND_OUTCOMES, *(outcome(*message) for message in messages)), NINE)
+    before_the_run = outcome(7, 3) | dict(ts=NINE - timedelta(hours=1))
+    store.append(RECORDED_OUTCOMES, frame(SEND_OUTCOMES, outcome(1, 1), outcome(None, None), before_the_run))
+    assert tuples(run_state.awaited_messages(store), "company_id", "message_id") == awaited
+
+
+def test_a_planned_run_is_awaited_in_a_store_that_once_adopted_one(desk, frame):
+    run_state.adopt_run(desk, frame(SEND_OUTCOMES, outcome(1, 9)), NINE - timedelta(days=1))
+    run_state.abandon_run(desk)
+    daily_run.write_outbox(desk, NINE, 2)
+    desk.append(RECORDED_OUTCOMES, frame(SEND_OUTCOMES, outcome(5, 1)))
+    assert tuples(run_state.awaited_messages(desk)) == [(2, None)]
+
+
 def test_outcomes_that_were_streamed_are_not_recorded_again_from_their_tries(desk, frame, feed, arrive):
     arrive(SEND_OUTCOMES, outcome(1, 1))
     jobs.stream_outcomes(desk, feed).awaitTermination()
