trace_senders: count senders within reach after one shuffle by bucket

Symptom: Tracing 996,820 ledger rows shuffled 433 MB for 0.05 GB of input.
Evidence: Each log record was doubled before any shuffle, and a second scan of the log turned it into further step rows. 4.5 and 3.9 million rows then crossed two more shuffles, 302 MB together.
Fix: Merge repeated records and ledger times first, shuffle them once by address and bucket, and find the nearest record and the number of senders with windows there. Only matched instants are joined back. Buckets keep their width, and the join can still be split on a hot key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 830 -> 607 s, shuffle 4.60 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.45 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3969 -> 2212 s, shuffle 27.72 -> 13.06 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.72 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 899 -> 570 s, shuffle 4.58 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.45 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,17 +2,17 @@
 
 One address may have a large share of both tables, even within one minute, so no pair of rows is ever formed. A log
 record reaches as far to either side as the tolerance. Time is cut into buckets exactly as long as that reach, so a
-record opens in one bucket and closes in the next. Within an address's bucket, records and ledger times are merged per
-instant and swept once in each direction.
+record opens in one bucket and closes in the next. Repeated records and ledger times are merged first. One more shuffle
+brings an address's bucket together, where they are merged per instant and swept once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwright.functions.numbers import floor_div, total
+from postwright.functions.numbers import floor_div
 from postwright.functions.text import fold, or_default
 from postwright.functions.times import SECOND
-from postwright.operators.relational import lookup, stack
+from postwright.operators.relational import lookup, stack, totals_of
 
 _BUCKET = ("address", "bucket")
 
@@ -21,21 +21,18 @@ def _placed(address: str, ts: str) -> list[Column]:
     return [F.nullif(fold(address), F.lit("")).alias("address"), F.unix_micros(ts).alias("at")]
 
 
-def _sender_steps(reaches: DataFrame, width: int) -> DataFrame:
-    """Where in a bucket the number of senders within reach goes up or down by a `step`.
+def _sender_steps(points: DataFrame, tolerance: int) -> DataFrame:
+    """Add 1 or 0 for whether a record `opens` and whether it `closes` a stretch in which its sender is within reach.
 
-    A sender is within reach from the bucket's start until its last earlier record closes, and again from where its
-    first later one opens.
+    A sender's records belong to one stretch as long as their reaches overlap.
     """
+    at, of_sender = F.col("at"), Window.partitionBy(*_BUCKET, "sender_email").orderBy("at")
 
-    def step(at: Column, size: int, needs: str) -> Column:
-        return F.struct(F.when(F.col(needs).isNotNull(), at).alias("at"), F.lit(size).alias("step"))
+    def step(gap: Column) -> Column:
+        return (F.col("sender_email").isNotNull() & or_default(gap > 2 * tolerance, True)).cast("int")
 
-    edges = F.max("closes").alias("closes"), F.min("opens").alias("opens")
-    senders = reaches.groupBy(*_BUCKET, "sender_email").agg(*edges)
-    earlier = step(F.col("bucket") * width, 1, "closes"), step(F.col("closes"), -1, "closes")
-    later = step(F.greatest("opens", "closes"), 1, "opens")
-    return senders.select(*_BUCKET, F.inline(F.array(*earlier, later))).dropna()
+    previous, following = F.lag(at).over(of_sender), F.lead(at).over(of_sender)
+    return points.withColumns({"opens": step(at - previous), "closes": step(following - at)})
 
 
 def _nearest(before: Column, after: Column, tolerance: int) -> Column:
@@ -58,27 +55,35 @@ def trace_senders(ledger: DataFrame, send_log: DataFrame, within_seconds: int =
     width = 2 * tolerance + 1
 
     records = send_log.select(*_placed("recipient_email", "date_sent"), "sender_email").dropna()
-    edge, is_first = F.col("edge"), F.col("edge") <= at
-    reaches = records.withColumn("edge", F.explode(F.array(at - tolerance, at + tolerance + 1))).withColumns(
-        {"bucket": floor_div(edge, width), "opens": F.when(is_first, edge), "closes": F.when(~is_first, edge)}
-    )
     sends = ledger.select("id", "campaign_id", "company_id", *_placed("hr_email", "sent_date"))
-    asked = sends.select("address", "at", floor_div(at, width).alias("bucket"), F.lit(True).alias("is_asked")).dropna()
+    is_asked = F.col("sender_email").isNull()
+    reach = F.when(is_asked, 0).otherwise(tolerance)
+    points = (
+        stack(records, sends.select("address", "at").dropna())
+        .distinct()
+        .withColumn("bucket", F.explode(F.sequence(floor_div(at - reach, width), floor_div(at + reach, width))))
+        .repartition(*_BUCKET)
+    )
     instants = (
-        stack(reaches.select(*_BUCKET, "at", "sender_email"), _sender_steps(reaches, width), asked)
+        _sender_steps(points, tolerance)
         .groupBy(*_BUCKET, "at")
-        .agg(F.min("sender_email").alias("sender"), total("step").alias("step"), F.max("is_asked").alias("is_asked"))
+        .agg(F.min("sender_email").alias("sender"), F.max(is_asked).alias("is_asked"), *totals_of("opens", "closes"))
+        .withColumn("record", F.when(F.col("sender").isNotNull(), F.struct("at", "sender")))
     )
 
-    forwards, backwards = (
-        Window.partitionBy(*_BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0) for order in (at, -at)
-    )
-    latest = F.last(F.when(F.col("sender").isNotNull(), F.struct("at", "sender")), ignorenulls=True)
+    in_time = Window.partitionBy(*_BUCKET).orderBy("at")
+    opened = F.sum("opens").over(in_time.rangeBetween(Window.unboundedPreceding, tolerance))
+    closed = F.sum("closes").over(in_time.rangeBetween(Window.unboundedPreceding, -tolerance - 1))
     swept = instants.withColumns(
-        {"before": latest.over(forwards), "after": latest.over(backwards), "senders": F.sum("step").over(forwards)}
+        {
+            "before": F.last("record", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
+            "after": F.expr("lead(record) IGNORE NULLS").over(in_time),
+            "senders": opened - or_default(closed, 0),
+        }
     )
     nearest = _nearest(F.col("before"), F.col("after"), tolerance).alias("nearest")
-    return lookup(sends, swept.where("is_asked").select("address", "at", nearest, "senders"), ["address", "at"]).select(
+    matched = swept.where(F.col("is_asked") & (F.col("senders") > 0)).select("address", "at", nearest, "senders")
+    return lookup(sends, matched, ["address", "at"]).select(
         "id",
         "campaign_id",
         "company_id",

@@ -9,7 +9,7 @@ from postwright.operators.tracing import trace_senders
 from postwright.plans import contacts, daily_run, recovery
 from postwright.sources.folders import Folder
 from postwright.tables import COMPANIES, LEDGER, SEND_LOG, SEND_OUTCOMES, LayoutError
-from tests.building import tuples, utc, write_files
+from tests.building import plan_of, tuples, utc, write_files
 from tests.stopping import stopped
 
 NINE, TEN = utc("2024-01-31 09:00"), utc("2024-01-31 10:00")
@@ -46,6 +46,25 @@ def test_one_address_within_one_minute_makes_no_pairs(spark):
     assert tuples(traced.groupBy("is_own", "candidate_senders").count()) == [(True, 200_000, 200_000)]
 
 
+def test_tracing_scans_the_log_once_and_shuffles_its_records_twice(store, frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sends = store.append(LEDGER, frame(LEDGER, dict(id=1, hr_email="a", sent_date=NINE)))
+    log = store.append(SEND_LOG, frame(SEND_LOG, dict(sender_email="x", recipient_email="a", date_sent=NINE)))
+    plan = plan_of(trace_senders(sends, log))
+    assert plan.count(") Scan csv") == 1
+    assert plan.count("hashpartitioning(address") == 2
+
+
+def test_rows_without_an_address_time_or_sender_match_nothing_and_repeated_ones_each_count(frame):
+    sent = [(1, "a", NINE), (1, "a", NINE), (2, None, NINE), (3, " ", NINE), (4, "a", None), (5, "b", NINE)]
+    logged = [("", "a", NINE), ("", "A", NINE), ("x", None, NINE), ("x", "", NINE), ("x", "a", None), (None, "b", NINE)]
+    sends = frame(LEDGER, *(dict(zip(("id", "hr_email", "sent_date"), row)) for row in sent))
+    log = frame(SEND_LOG, *(dict(zip(("sender_email", "recipient_email", "date_sent"), row)) for row in logged))
+    unmatched = [(n, None, None, 0) for n in (2, 3, 4, 5)]
+    assert tuples(trace_senders(sends, log).drop("campaign_id", "company_id")) == [(1, "", NINE, 1)] * 2 + unmatched
+    assert tuples(trace_senders(sends, log.limit(0)), "sender_email", "candidate_senders") == [(None, 0)] * 6
+
+
 def test_the_history_comes_back_after_a_reload_under_the_new_ids(desk, frame, tmp_path):
     with pytest.raises(LayoutError, match="no send log"):
         recovery.rebuild_from_send_log(desk)
