@@ -57,11 +57,12 @@ def last_results(outcomes: DataFrame) -> DataFrame:
 
 
 def updated_companies(companies: DataFrame, results: DataFrame) -> DataFrame:
-    """The companies that have one of the `results`, with its time, status and error."""
+    """The companies that have one of the `results`, with its time, status and error, and their `previous_attempt`."""
     taken = results.select(
         F.col("company_id").alias("id"), F.col("sent_date").alias("sent_timestamp"), "status", "error_message"
     )
-    return COMPANIES.project(companies.drop("sent_timestamp", "status", "error_message").join(taken, "id"))
+    kept = companies.drop("status", "error_message").withColumnRenamed("sent_timestamp", "previous_attempt")
+    return kept.join(taken, "id").select(*COMPANIES.columns, "previous_attempt")
 
 
 def attempts_as_sends(companies: DataFrame) -> DataFrame:

@@ -7,18 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwright.functions.times import instant
+from postwright.functions.times import instant, utc_day
 from postwright.operators import recording
 from postwright.operators.reconcile import reconcile_batch
 from postwright.operators.reduction import Batch, staged
 from postwright.operators.relational import scalar, stack
 from postwright.operators.repair import repair
-from postwright.session import Figures, scratch_table, side_by_side
+from postwright.session import Figures, scratch_table, side_by_side, watched
 from postwright.sources.store import Store
 from postwright.tables import (
     CAMPAIGNS,
     COMPANIES,
-    CONTACT_KEY,
     LEDGER,
     QUARANTINED_LEDGER,
     REPAIR_LOG,
@@ -83,17 +82,30 @@ def _companies_after(store: Store, results: Batch) -> DataFrame:
     return recording.updated_companies(results.narrow(store.read(COMPANIES), "id"), results.rows)
 
 
-def _merge_into_ledger(store: Store, updated_companies: DataFrame, results: Batch, first_id: int) -> DataFrame:
-    """Rewrite the days on which the companies have rows, which are found by key. First mails only add a folder.
+def _stage_companies(store: Store, results: Batch, *figures: Figures) -> tuple[DataFrame, list[str]]:
+    """The updated companies, and the days of their previous attempts.
 
-    `updated_companies` come from files, whose size lets Spark broadcast a small batch to a huge ledger.
+    The companies are in files, whose size lets Spark broadcast a small batch to a huge ledger.
     """
-    sends, found = recording.attempts_as_sends(updated_companies), Figures(days=F.collect_set(LEDGER.partition()))
-    nearby = results.narrow(store.read_or_empty(LEDGER), "company_id").drop(*CONTACT_KEY, "status", "error_message")
-    outdated = scratch_table(nearby.join(sends, "company_id", "left_semi"), found)
-    updated_rows = recording.updated_ledger_rows(outdated, sends)
-    new_rows = stack(updated_rows, recording.first_ledger_rows(sends, outdated, results, first_id))
-    store.rewrite(LEDGER, found["days"], lambda stored: stack(stored.join(sends, "company_id", "left_anti"), new_rows))
+    previous = Figures(days=F.collect_set(utc_day("previous_attempt").cast("string")))
+    updated = scratch_table(COMPANIES.project(watched(_companies_after(store, results), previous)), *figures)
+    return updated, previous["days"]
+
+
+def _merge_into_ledger(store: Store, updated: DataFrame, results: Batch, attempted_days: list[str]) -> DataFrame:
+    """Rewrite the days on which the `updated` companies have rows. First mails only add a folder.
+
+    An attempt is recorded in both tables, so the `attempted_days` are rewritten without a search, and are read only
+    once. All other days are searched by key.
+    """
+    sends = recording.attempts_as_sends(updated)
+    nearby = results.narrow(store.read_other_parts(LEDGER, attempted_days), "company_id")
+    found_days = scalar(nearby.join(sends, "company_id", "left_semi"), F.collect_set(LEDGER.partition()))
+    with store.transaction():
+        outdated = store.take_out(LEDGER, {*attempted_days, *found_days}, sends.select("company_id").distinct())
+        updated_rows = recording.updated_ledger_rows(outdated, sends)
+        first_rows = recording.first_ledger_rows(sends, outdated, results, store.next_id(LEDGER))
+        store.append(LEDGER, stack(updated_rows, first_rows))
     return updated_rows
 
 
@@ -103,7 +115,7 @@ def record_results(store: Store, results: Batch, messages: DataFrame, *figures:
     The outcomes of the new `messages` go to the send log. Returns the updated companies, and takes `figures` from them.
     """
     touched = Figures(parts=F.collect_set(COMPANIES.partition()))
-    updated = scratch_table(_companies_after(store, results), touched, *figures)
+    updated, attempted_days = _stage_companies(store, results, touched, *figures)
 
     def with_updated(stored: DataFrame) -> DataFrame:
         return stack(stored.join(updated, "id", "left_anti"), updated)
@@ -112,7 +124,7 @@ def record_results(store: Store, results: Batch, messages: DataFrame, *figures:
         side_by_side(
             store.spark,
             lambda: store.rewrite(COMPANIES, touched["parts"], with_updated),
-            lambda: _merge_into_ledger(store, updated, results, store.next_id(LEDGER)),
+            lambda: _merge_into_ledger(store, updated, results, attempted_days),
             lambda: store.append(SEND_LOG, recording.send_log_records(recording.messages_as_sends(messages, updated))),
         )
     return updated
@@ -126,8 +138,8 @@ def apply_outcomes(store: Store, outcomes: DataFrame) -> DataFrame:
 def upsert_ledger(store: Store, outcomes: DataFrame) -> UpsertReport:
     """Write each company's last outcome to all of its ledger rows, or insert its first row."""
     results, first_id = staged(recording.last_results(outcomes), "company_id"), store.next_id(LEDGER)
-    with_results = scratch_table(_companies_after(store, results))
-    updated_rows = _merge_into_ledger(store, with_results, results, first_id)
+    with_results, attempted_days = _stage_companies(store, results)
+    updated_rows = _merge_into_ledger(store, with_results, results, attempted_days)
     skipped = recording.unknown_company_outcomes(outcomes, with_results).count()
     log.info("Skipped %d outcomes of unknown companies", skipped)
     return UpsertReport(updated_rows, first_id, skipped)

@@ -13,6 +13,7 @@ from postwright.operators.relational import stack
 from postwright.plans import daily_run, ledger, recent
 from postwright.queries import delivery
 from postwright.sources import table_files
+from postwright.sources.store import Store
 from postwright.tables import CAMPAIGNS, COMPANIES, LEDGER, SEND_OUTCOMES
 from tests.building import in_order, scan_metric, tuples, utc
 
@@ -64,6 +65,52 @@ def test_recording_rewrites_only_the_days_on_which_its_companies_have_rows(store
     assert store.read(LEDGER).count() == 51
 
 
+def results_of(frame, now, *company_ids: int | None):
+    sent = dict(ts=now, success=True, exhausted=False)
+    return frame(SEND_OUTCOMES, *(sent | dict(message_id=n, company_id=to) for n, to in enumerate(company_ids)))
+
+
+def rows_read(spark, tag: str) -> int:
+    """The rows that the tagged jobs took from files."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jobs = (spark.sparkContext.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_recording_reads_the_days_of_the_previous_attempts_once(store, frame):
+    spark, now = store.spark, START + timedelta(days=30)
+    store.append(COMPANIES, generated(spark, COMPANIES, 20, sent_timestamp=on_day("id % 3")))
+    store.append(LEDGER, generated(spark, LEDGER, 20_000, company_id="id", sent_date=on_day("id % 3")))
+    spark.sparkContext.addJobTag("reading")
+    try:
+        daily_run.record_arrivals(store, results_of(frame, now, *range(20)))
+    finally:
+        spark.sparkContext.removeJobTag("reading")
+    assert 20_000 <= rows_read(spark, "reading") < 21_000
+    assert store.read(LEDGER, now.date()).count() == 20
+
+
+def test_recording_finds_rows_on_any_day_and_keeps_those_of_unknown_companies(store, frame):
+    second, third, now = (START + timedelta(days=days) for days in (1, 2, 30))
+    attempts = [(1, START), (2, None), (2, None), (3, second), (None, None)]
+    store.append(COMPANIES, frame(COMPANIES, *(dict(id=n, sent_timestamp=at) for n, at in attempts)))
+    rows = [(1, 1, START), (2, None, START), (3, 99, START), (4, 2, second), (5, None, third), (9, 1, None)]
+    store.append(LEDGER, frame(LEDGER, *(dict(zip(("id", "company_id", "sent_date"), row)) for row in rows)))
+    # Attached folders do not tell their highest id, which here is on a row that is updated.
+    store.attach(LEDGER, *store.paths(LEDGER), columns=LEDGER.columns)
+    daily_run.record_arrivals(store, results_of(frame, now, 1, 2, 3, 99, None))
+    daily_run.record_arrivals(store, results_of(frame, now))
+
+    published = Store(store.spark, store.root)
+    states = tuples(published.read(COMPANIES), "id", "sent_timestamp")
+    assert states == [(None, None), (1, now), (2, now), (2, now), (3, now)]
+    updated = [(1, 1, now), (4, 2, now), (4, 2, now), (9, 1, now), (10, 3, now)]
+    expected = sorted([*updated, rows[1], rows[2], rows[4]])
+    assert tuples(published.read(LEDGER), "id", "company_id", "sent_date") == expected
+
+
 def test_recording_a_run_takes_few_spark_jobs(spark, sample_tables):
     spark.sparkContext.addJobTag("recording")
     try:
